@@ -1,7 +1,7 @@
 """Plain DuckDB SQL that states what the queries return, for checking them on small data.
 
 Each statement is a file in the ``sql`` folder beside its query, and is written for clarity and not
-for scale. It reads the input tables by name. A first line of ``-- uses: a, b`` lets it also read the
+for scale. It reads the input tables by name. A comment line ``-- uses: a, b`` lets it also read the
 results of other statements by their names.
 """
 
@@ -18,14 +18,17 @@ def names() -> frozenset[str]:
 
 def statement(name: str) -> str:
     """A self-contained SELECT, with the statements that it uses as common table expressions."""
-    steps = ",\n".join(f"{step} AS MATERIALIZED (\n{_texts()[step]})" for step in _steps(name))
-    return f"WITH {steps}\nSELECT * FROM {name}"
+    tables = ",\n".join(f"{step} AS MATERIALIZED (\n{text})" for step, text in steps(name).items())
+    return f"WITH {tables}\nSELECT * FROM {name}"
 
 
-def _steps(name: str) -> list[str]:
-    uses = re.match(r"-- uses: (.*)", _texts()[name])
-    earlier = [step for used in (uses[1].split(", ") if uses else []) for step in _steps(used)]
-    return list(dict.fromkeys([*earlier, name]))
+def steps(name: str) -> dict[str, str]:
+    """The text of a statement, preceded by everything that it uses."""
+    ordered: dict[str, str] = {}
+    for line in re.findall(r"^-- uses: (.*)", _texts()[name], re.MULTILINE):
+        for used in line.split(", "):
+            ordered |= steps(used)
+    return ordered | {name: _texts()[name]}
 
 
 @cache
