@@ -26,4 +26,4 @@ def year_month(day: str) -> str:
 
 
 def day_name(day: str) -> str:
-    return f"{literal(_DAY_NAMES)}[weekday({day})]"
+    return f"get({literal(_DAY_NAMES)}, weekday({day}))"

@@ -73,7 +73,8 @@ def _with_ranges(rows: DataFrame, order: Sequence[str], rows_per_range: int) ->
         step = max(len(sample) // n_ranges, 1)
         splits = sorted(set(sorted(map(tuple, sample))[step::step]))
     if not splits:
-        return derive(rows, _range="0")
+        # A literal 0 would let the optimizer turn the joins on it into nested loops.
+        return derive(rows, _range=f"pmod(hash({order[0]}), 1)")
 
     def position(values: Sequence[str]) -> str:
         return f"named_struct({', '.join(f'{literal(column)}, {value}' for column, value in zip(order, values))})"

@@ -48,8 +48,9 @@ def sampled_silhouettes(points: DataFrame, key: str, clusterings: list[str], siz
             step = mine[start : start + _POINTS_PER_STEP]
             for point, distances in zip(step, np.sqrt(vectors.squared_distances(block, block.T[step]))):
                 values.append([silhouette(distances, labels, labels[point]) for labels in labelings])
-        own_rows = sample.take(mine).select([key, "clusters"])
-        return own_rows.append_column("silhouettes", pa.array(values, pa.list_(pa.float64())))
+        own = sample.take(mine)
+        clusters, values = own["clusters"].cast(pa.list_(pa.int64())), pa.array(values, pa.list_(pa.float64()))
+        return pa.table({key: own[key], "clusters": clusters, "silhouettes": values})
 
     clusters = f"array({', '.join(f'bigint({formula})' for formula in clusterings)}) AS clusters"
     sample = sample_by_key(points, key, size, seed).selectExpr(key, "vector", clusters)

@@ -79,13 +79,14 @@ class PolygonIndex:
         in_rows = derive(self.chains, tile_y=_tiles(f"array_min(ys) - {pad}", f"array_max(ys) + {pad}"))
         chains = derive(in_rows, tile_x=_tiles(f"ring_west - {pad}", f"array_max(xs) + {pad}"))
 
-        tile, task = ["tile_y", "tile_x"], ["tile_y", "tile_x", "part"]
+        tile = ["tile_y", "tile_x"]
         # There are at most 721 x 721 tiles, whatever the data.
         tiles = spots.groupBy(*tile).agg(*named(n_parts=f"int(ceil(count(*) / {points_per_task}))"))
         tiles = F.broadcast(tiles.join(chains.select(*tile).distinct(), tile))
-        left = derive(spots.join(tiles, tile), part="pmod(hash(_spot, 0), n_parts)")
+        left = derive(spots.join(tiles, tile), part="pmod(hash(_spot), n_parts)")
         right = derive(chains.join(tiles, tile), part="explode(sequence(0, n_parts - 1))")
-        matches = left.groupBy(*task).cogroup(right.groupBy(*task)).applyInArrow(match_tile, f"{_MATCH}, _spot string")
+        left, right = (side.drop("n_parts").groupBy(*tile, "part") for side in (left, right))
+        matches = left.cogroup(right).applyInArrow(match_tile, f"{_MATCH}, _spot string")
         return lookup_join(keyed, matches, "_spot", broadcast=False).drop("_spot")
 
 

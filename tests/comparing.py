@@ -12,23 +12,28 @@ from paystrata import statements
 
 
 class Expected:
-    """The results of the SQL statements over one folder of tables, each computed once."""
+    """The results of the SQL statements over the tables in some folders, each computed once."""
 
-    def __init__(self, folder: str | Path):
+    def __init__(self, *folders: str | Path):
         self.connection = duckdb.connect()
         self._done: set[str] = set()
-        for table in Path(folder).glob("*.parquet"):
+        for table in (path for folder in folders for path in Path(folder).glob("*.parquet")):
             files = table / "*.parquet" if table.is_dir() else table
             self.connection.execute(f"CREATE VIEW {table.stem} AS FROM read_parquet('{files}')")
 
+    def __setitem__(self, name: str, table: pa.Table) -> None:
+        """Use ``table`` in place of a statement's result."""
+        self.connection.register(name, table)
+        self._done.add(name)
+
     def __getitem__(self, name: str) -> pa.Table:
-        for step, text in statements.steps(name).items():
+        return self.query(f"FROM {name}", uses=name)
+
+    def query(self, sql: str, uses: str | None = None) -> pa.Table:
+        for step, text in statements.steps(uses).items() if uses else ():
             if step not in self._done:
                 self.connection.execute(f"CREATE TABLE {step} AS {text}")
                 self._done.add(step)
-        return self.query(f"FROM {name}")
-
-    def query(self, sql: str) -> pa.Table:
         return self.connection.sql(sql).to_arrow_table()
 
 
