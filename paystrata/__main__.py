@@ -1,14 +1,16 @@
-"""The command line: ``python -m paystrata --config run.yaml [--stage NAME] [--resume]``."""
+"""The command line; see ``python -m paystrata --help``."""
 
 from __future__ import annotations
 
 import argparse
+import inspect
 import logging
 import sys
 from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
+from paystrata.catalog import all_queries
 from paystrata.plans.config import load_config
 from paystrata.plans.runner import STAGES, StageError, run_stages
 
@@ -16,24 +18,63 @@ log = logging.getLogger("paystrata")
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run the stages and return the exit status, which is 1 if a stage failed or lacked its input."""
-    parser = argparse.ArgumentParser("paystrata", description="Clean a payment export, segment its users and report.")
-    parser.add_argument("--config", required=True, help="YAML or JSON file with the inputs, the output and any settings")
-    parser.add_argument("--stage", choices=list(STAGES), help="run only this stage")
-    parser.add_argument("--resume", action="store_true", help="skip the stages that an earlier run finished")
-    options = parser.parse_args(arguments)
-
+    """Run one command and return the exit status, which is 1 if a stage failed or lacked its input."""
+    options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
-    config = load_config(options.config)
-    spark = SparkSession.builder.appName("paystrata").getOrCreate()
     try:
-        run_stages(spark, config, only=options.stage, resume=options.resume)
+        options.command(options)
     except StageError as error:
         log.error("%s", error, exc_info=error.__cause__)
         return 1
     return 0
 
 
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser("paystrata", description="Payment analytics on Spark.")
+    commands = parser.add_subparsers(required=True)
+
+    run = commands.add_parser("run", help="clean an export, build features, segment the users and report")
+    run.add_argument("--config", required=True, help="YAML or JSON file with the inputs, the output and any settings")
+    run.add_argument("--stage", choices=list(STAGES), help="run only this stage")
+    run.add_argument("--resume", action="store_true", help="skip the stages that an earlier run finished")
+    run.set_defaults(command=_run)
+
+    query = commands.add_parser("query", help="run one query on a folder of Parquet input tables")
+    query.add_argument("name", choices=list(all_queries()), metavar="name", help="see the list command")
+    query.add_argument("data_dir", help="the folder with raw_transactions.parquet and the other tables")
+    query.add_argument("--save", help="write the result to this new Parquet folder instead of showing its first rows")
+    query.add_argument("--output-dir", help="where a storing or streaming job keeps its tables between runs")
+    query.set_defaults(command=_query)
+
+    commands.add_parser("list", help="list the queries").set_defaults(command=_list)
+    return parser
+
+
+def _run(options: argparse.Namespace) -> None:
+    config = load_config(options.config)
+    run_stages(_session(), config, only=options.stage, resume=options.resume)
+
+
+def _query(options: argparse.Namespace) -> None:
+    query = all_queries()[options.name]
+    if options.output_dir and "output_dir" not in inspect.signature(query).parameters:
+        raise SystemExit(f"{options.name} stores nothing; use --save to keep its result")
+    result = query(_session(), options.data_dir, **({"output_dir": options.output_dir} if options.output_dir else {}))
+    if options.save:
+        result.write.parquet(options.save)
+    else:
+        result.show(truncate=40)
+
+
+def _list(_: argparse.Namespace) -> None:
+    for name, query in all_queries().items():
+        print(f"{name:<27} {inspect.getdoc(query).splitlines()[0]}")
+
+
+def _session() -> SparkSession:
+    return SparkSession.builder.appName("paystrata").getOrCreate()
+
+
 if __name__ == "__main__":
     sys.exit(main())

@@ -68,5 +68,18 @@ def promo_sources(
     )
 
 
+def promo_source_summary(classed_merchants: DataFrame) -> DataFrame:
+    """How many merchants each promo source has, and how many purchases and discounts they account for."""
+    sources = classed_merchants.groupBy("promo_source").agg(
+        *named(
+            n_merchants="count(*)",
+            n_transactions="sum(n_transactions)",
+            discount_rate="sum(n_discounted) / sum(n_transactions)",
+            platform_discount_rate="max(platform_discount_rate)",
+        )
+    )
+    return derive(sources, share_of_merchants="n_merchants / sum(n_merchants) OVER ()")
+
+
 def _eligible(merchants: DataFrame, analysis: Analysis) -> DataFrame:
     return merchants.where(f"merchant_id IS NOT NULL AND n_users >= {max(analysis.min_users_per_merchant, 1)}")

@@ -24,7 +24,8 @@ def payment_comparison(payments: DataFrame, analysis: Analysis = DEFAULTS.analys
             failure_rate="count_if(is_failed) / count(*)",
         )
     )
-    fee = f"coalesce(try_element_at(cast({literal(analysis.merchant_fees)} AS map<string, double>), payment_method), 0D)"
+    fees = f"cast({literal(analysis.merchant_fees)} AS map<string, double>)"
+    fee = f"coalesce(try_element_at({fees}, payment_method), 0D)"
     costed = derive(methods.where("n_valid > 0").drop("n_valid"), mdr_cost=f"aov * n_transactions * {fee}")
     return derive(costed, total_mdr_cost="coalesce(sum(mdr_cost) OVER (), 0D)")
 

@@ -45,6 +45,11 @@ def merchant_promo_source(spark: SparkSession, data_dir: str) -> DataFrame:
     return merchants.promo_sources(totals, merchants.platform_discount_rate(totals))
 
 
+def promo_source_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many merchants seem to fund their discounts and how many follow the platform, with their rates."""
+    return merchants.promo_source_summary(merchant_promo_source(spark, data_dir))
+
+
 def category_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Category groups by volume, revenue, reach, growth and holiday lift."""
     return categories.category_performance(Dataset.in_folder(spark, data_dir).payments(categories=True))

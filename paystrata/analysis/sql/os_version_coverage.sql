@@ -4,7 +4,8 @@ versions AS (
     SELECT
         os_major,
         count(DISTINCT user_id) AS n_users,
-        sum(count(DISTINCT user_id)) OVER (ORDER BY os_major DESC) / (SELECT count(DISTINCT user_id) FROM android) AS coverage,
+        sum(count(DISTINCT user_id)) OVER (ORDER BY os_major DESC)
+            / (SELECT count(DISTINCT user_id) FROM android) AS coverage,
         (SELECT count(DISTINCT user_id) FROM android AS newer WHERE newer.os_major >= android.os_major)
             / (SELECT count(DISTINCT user_id) FROM android) AS distinct_coverage
     FROM android

@@ -7,7 +7,8 @@ WITH methods AS (
         avg((discount_applied IS TRUE)::INT) FILTER (is_valid_purchase) AS discount_rate,
         avg((is_refunded IS TRUE)::INT) FILTER (is_completed) AS refund_rate,
         avg(is_failed::INT) AS failure_rate,
-        aov * n_transactions * CASE payment_method WHEN 'balance' THEN 0.007 WHEN 'credit_card' THEN 0.022 ELSE 0 END AS mdr_cost
+        aov * n_transactions
+            * CASE payment_method WHEN 'balance' THEN 0.007 WHEN 'credit_card' THEN 0.022 ELSE 0 END AS mdr_cost
     FROM enriched_payments
     WHERE payment_method IS NOT NULL
     GROUP BY payment_method

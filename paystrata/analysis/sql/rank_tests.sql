@@ -16,7 +16,8 @@ statistics AS (
         count(*) FILTER (is_first) AS n1,
         count(*) FILTER (NOT is_first) AS n2,
         n1 + n2 AS n,
-        CASE WHEN n1 * n2 > 0 THEN sum(lowest + (tied - 1) / 2) FILTER (is_first) - n1 * (n1 + 1) / 2 END AS u_statistic,
+        CASE WHEN n1 * n2 > 0
+            THEN sum(lowest + (tied - 1) / 2) FILTER (is_first) - n1 * (n1 + 1) / 2 END AS u_statistic,
         n1 * n2 / 12 * (n + 1 - sum(tied * tied - 1) / nullif(n * (n - 1), 0)) AS variance,
         (abs(u_statistic - n1 * n2 / 2) - 0.5) / sqrt(nullif(variance, 0)) AS z
     FROM (VALUES ('amount'), ('frequency')) AS tests(test) LEFT JOIN ranked USING (test)

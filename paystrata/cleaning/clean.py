@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from paystrata.cleaning.devices import DEVICE_COLUMNS, add_devices
 from paystrata.cleaning.flags import DUPLICATE_FLAG, QUALITY_FLAGS, any_of, flag_duplicates, flag_rows
 from paystrata.cleaning.geography import COORDINATE_COLUMNS, PLACE_COLUMNS, Locator, add_coordinates
-from paystrata.cleaning.standardize import STANDARD_COLUMNS, standardize
+from paystrata.cleaning.standardize import STANDARD_COLUMNS
 from paystrata.functions.sql import derive
 from paystrata.settings import DEFAULTS, Settings
 
@@ -25,15 +25,20 @@ ALL_FLAGS = tuple(name for name in CLEAN_COLUMNS if name.startswith("dq_"))
 ROW_COLUMNS = tuple(name for name in CLEAN_COLUMNS if name not in (DUPLICATE_FLAG, "dq_any_issue"))
 
 
-def clean(raw: DataFrame, locator: Locator, settings: Settings = DEFAULTS) -> DataFrame:
-    """Exactly one row of ``CLEAN_COLUMNS`` per raw row. A blank status or a legacy system is no issue."""
-    flagged = _inspect(flag_duplicates(standardize(raw, settings.cleaning)), locator, settings)
+def clean(
+    payments: DataFrame, locator: Locator, settings: Settings = DEFAULTS, repeated: DataFrame | None = None
+) -> DataFrame:
+    """Exactly one row of ``CLEAN_COLUMNS`` per standardized payment. A blank status or an old system is no issue.
+
+    ``repeated`` is the result of ``repeated_ids``, if the caller has it already.
+    """
+    flagged = _inspect(flag_duplicates(payments, repeated), locator, settings)
     return derive(flagged, dq_any_issue=any_of(ALL_FLAGS[:-1])).selectExpr(*CLEAN_COLUMNS)
 
 
-def clean_each_row(raw: DataFrame, locator: Locator, settings: Settings = DEFAULTS) -> DataFrame:
-    """The ``ROW_COLUMNS`` of ``clean``. They are final as soon as a row has arrived."""
-    return _inspect(standardize(raw, settings.cleaning), locator, settings).selectExpr(*ROW_COLUMNS)
+def clean_each_row(payments: DataFrame, locator: Locator, settings: Settings = DEFAULTS) -> DataFrame:
+    """The ``ROW_COLUMNS`` of ``clean``, which are final as soon as a row has arrived."""
+    return _inspect(payments, locator, settings).selectExpr(*ROW_COLUMNS)
 
 
 def _inspect(payments: DataFrame, locator: Locator, settings: Settings) -> DataFrame:

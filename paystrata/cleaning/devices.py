@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from paystrata.functions.sql import derive, literal
+from paystrata.functions.text import SPACE_PATTERN
 from paystrata.settings import DEFAULTS, Cleaning
 
 DEVICE_COLUMNS = ("os_family", "device_type", "os_major", "os_version", "info_legacy_os")
 
-_ANDROID = r"\AAndroid\p{IsWhite_Space}+([0-9.]+)\z"
+_ANDROID = rf"\AAndroid{SPACE_PATTERN}+([0-9.]+)\z"
 
 
 def add_devices(payments: DataFrame, cleaning: Cleaning = DEFAULTS.cleaning) -> DataFrame:

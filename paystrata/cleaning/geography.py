@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
-import numpy as np
 from pyspark.sql import DataFrame
 
-from paystrata.functions import text
+from paystrata.functions.distances import nearest_centre
 from paystrata.functions.sql import derive, literal, named
+from paystrata.functions.text import DECIMAL_PATTERN, SPACE_PATTERN, decimal_value
 from paystrata.operators.concurrency import concurrently
-from paystrata.operators.kmeans import nearest_centre
 from paystrata.operators.skew import lookup_join
 from paystrata.operators.spatial import PolygonIndex
 from paystrata.settings import DEFAULTS, Geography
@@ -21,6 +21,10 @@ from paystrata.sources.storage import records
 COORDINATE_COLUMNS = ("lat", "lon", "dq_geo_unparseable", "dq_geo_outside_indonesia")
 PLACE_COLUMNS = ("province", "city", "city_type", "geo_match_method", "region_group", "dq_geo_unmatched")
 
+# The first and the second comma-separated piece of a location, where that piece is a number.
+_PIECE = rf"{SPACE_PATTERN}*({DECIMAL_PATTERN}){SPACE_PATTERN}*(?:,|\z)"
+_AXES = {"lat": rf"\A{_PIECE}", "lon": rf"\A[^,]*,{_PIECE}"}
+
 
 def add_coordinates(payments: DataFrame, geography: Geography = DEFAULTS.geography) -> DataFrame:
     """Add ``COORDINATE_COLUMNS`` from the standardized ``geo_location``, written as ``lat, lon``.
@@ -28,13 +32,8 @@ def add_coordinates(payments: DataFrame, geography: Geography = DEFAULTS.geograp
     ``dq_geo_outside_indonesia`` needs both coordinates to be out of range, so it misses points due north
     or east of the country; ``outside_either_axis`` is the strict test. Swapped values are not repaired.
     """
-    pieces = derive(
-        payments,
-        lat="substring_index(geo_location, ',', 1)",
-        lon="if(contains(geo_location, ','), substring_index(substring_index(geo_location, ',', 2), ',', -1), NULL)",
-    )
-    trimmed = derive(pieces, **{axis: text.trimmed(f"trim({axis})") for axis in ("lat", "lon")})
-    numbers = derive(trimmed, lat=text.to_number("lat"), lon=text.to_number("lon"))
+    found = derive(payments, **{axis: f"regexp_extract(geo_location, {literal(at)}, 1)" for axis, at in _AXES.items()})
+    numbers = derive(found, **{axis: f"CASE WHEN {axis} != '' THEN {decimal_value(axis)} END" for axis in _AXES})
     lat_out, lon_out = (
         f"({axis} < {literal(low)} OR {axis} > {literal(high)})"
         for axis, (low, high) in (("lat", geography.lat_range), ("lon", geography.lon_range))
@@ -128,21 +127,20 @@ class BoundaryLocator:
 class CentroidLocator:
     """Places a point at the closest city centre in degrees, however far; the first listed wins a tie."""
 
-    centres: list[dict]
+    centres: Mapping[int, tuple[float, float]]
     places: DataFrame
 
     @classmethod
     def build(cls, city_centroids: DataFrame, region_groups: DataFrame) -> CentroidLocator:
-        centres = records(city_centroids.selectExpr("list_pos", "lat", "lon").orderBy("list_pos"))
+        centres = {row["list_pos"]: (row["lat"], row["lon"]) for row in records(city_centroids)}
         return cls(centres, _places(city_centroids, "list_pos", region_groups))
 
     def locate(self, points: DataFrame) -> DataFrame:
         """Add ``PLACE_COLUMNS`` to rows with ``lat`` and ``lon``."""
         place = "bigint(NULL)"
         if self.centres:
-            closest = nearest_centre("array(lat, lon)", np.array([[row["lat"], row["lon"]] for row in self.centres]))
-            positions = literal([row["list_pos"] for row in self.centres])
-            place = f"if(lat IS NULL OR lon IS NULL, NULL, bigint({positions}[{closest}.position]))"
+            closest = nearest_centre(["lat", "lon"], self.centres.values(), self.centres.keys())
+            place = f"if(lat IS NULL OR lon IS NULL, NULL, {closest}.id)"
         matched = derive(points, list_pos=place, geo_match_method="'centroid_fallback'")
         return _with_place(matched, "list_pos", self.places).drop("list_pos")
 
@@ -151,16 +149,18 @@ Locator = BoundaryLocator | CentroidLocator
 
 
 def choose_locator(
-    boundaries: DataFrame,
+    boundaries: DataFrame | None,
     province_aliases: DataFrame,
     region_groups: DataFrame,
     city_centroids: DataFrame,
     geography: Geography = DEFAULTS.geography,
 ) -> Locator:
     """Boundaries if there are any, otherwise city centres for the whole table; the two are never mixed."""
-    if boundaries.isEmpty():
-        return CentroidLocator.build(city_centroids, region_groups)
-    return BoundaryLocator.build(boundaries, province_aliases, region_groups, geography)
+    if boundaries is not None:
+        locator = BoundaryLocator.build(boundaries, province_aliases, region_groups, geography)
+        if locator.index.shared_chains is not None or not boundaries.isEmpty():
+            return locator
+    return CentroidLocator.build(city_centroids, region_groups)
 
 
 def _places(names: DataFrame, key: str, region_groups: DataFrame) -> DataFrame:

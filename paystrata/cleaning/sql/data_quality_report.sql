@@ -16,4 +16,5 @@ UNION ALL SELECT 'missing', column_name, n_missing_total, NULL FROM missing_audi
 UNION ALL SELECT 'status', transaction_status_clean, count(*), NULL FROM clean_transactions GROUP BY ALL
 UNION ALL SELECT 'flag', item, value, NULL FROM flags UNPIVOT (value FOR item IN (COLUMNS(*)))
 UNION ALL SELECT 'geo_method', geo_match_method, count(*), NULL FROM clean_transactions GROUP BY ALL
-UNION ALL SELECT 'city', province || ' / ' || city, count(*), NULL FROM clean_transactions WHERE city IS NOT NULL GROUP BY ALL
+UNION ALL SELECT 'city', province || ' / ' || city, count(*), NULL
+    FROM clean_transactions WHERE city IS NOT NULL GROUP BY ALL

@@ -9,4 +9,6 @@ SELECT
     coalesce(method, 'unmatched') AS geo_match_method,
     (SELECT arg_min(region_group, list_pos) FROM region_groups WHERE region_groups.city = place.city) AS region_group,
     feature_idx IS NULL AS dq_geo_unmatched
-FROM inspected_payments AS payment LEFT JOIN matches USING (lat, lon) LEFT JOIN read_boundaries AS place USING (feature_idx)
+FROM inspected_payments AS payment
+LEFT JOIN matches USING (lat, lon)
+LEFT JOIN read_boundaries AS place USING (feature_idx)

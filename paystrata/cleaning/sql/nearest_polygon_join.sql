@@ -14,11 +14,14 @@ edges AS MATERIALIZED (
     FROM boundary_edges
 ),
 feet AS (
-    SELECT *, if(dx = 0 AND dy = 0, 0, least(greatest(((x - ax) * dx + (y - ay) * dy) / (dx * dx + dy * dy), 0), 1)) AS t
+    SELECT
+        *, if(dx = 0 AND dy = 0, 0, least(greatest(((x - ax) * dx + (y - ay) * dy) / (dx * dx + dy * dy), 0), 1)) AS t
     FROM candidates JOIN edges USING (feature_idx)
 ),
 distances AS (
-    SELECT lat, lon, feature_idx, min(sqrt((x - ax - t * dx) ** 2 + (y - ay - t * dy) ** 2)) AS metres FROM feet GROUP BY ALL
+    SELECT lat, lon, feature_idx, min(sqrt((x - ax - t * dx) ** 2 + (y - ay - t * dy) ** 2)) AS metres
+    FROM feet
+    GROUP BY ALL
 ),
 winners AS (
     SELECT lat, lon, min(feature_idx) AS feature_idx, if(best < 0.001, 0, best) AS distance_m
@@ -26,5 +29,7 @@ winners AS (
     WHERE best <= 50000 AND metres <= best + 0.001
     GROUP BY lat, lon, best
 )
-SELECT lat, lon, if(feature_idx IS NULL, 'unmatched', 'nearest') AS geo_match_method, feature_idx, province, city, distance_m
+SELECT
+    lat, lon, if(feature_idx IS NULL, 'unmatched', 'nearest') AS geo_match_method,
+    feature_idx, province, city, distance_m
 FROM outside LEFT JOIN winners USING (lat, lon) LEFT JOIN read_boundaries USING (feature_idx)

@@ -33,7 +33,8 @@ SELECT
     transaction_id,
     user_id,
     CASE WHEN isfinite(transaction_amount) THEN transaction_amount END AS transaction_amount,
-    CASE WHEN regexp_full_match(transaction_date, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}') AND transaction_date NOT LIKE '%0000'
+    CASE WHEN regexp_full_match(transaction_date, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}')
+        AND transaction_date NOT LIKE '%0000'
         THEN try_strptime(transaction_date, '%d/%m/%Y')::DATE END AS transaction_date,
     merchant_id,
     merchant_name,

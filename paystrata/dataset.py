@@ -4,16 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from paystrata.cleaning.clean import clean
 from paystrata.cleaning.devices import DEVICE_COLUMNS, add_devices
+from paystrata.cleaning.flags import repeated_ids
 from paystrata.cleaning.geography import PLACE_COLUMNS, Locator, add_coordinates, choose_locator
 from paystrata.cleaning.standardize import standardize
 from paystrata.features.behaviour import measures_for, payment_columns, user_features
 from paystrata.features.payments import add_categories, add_purchase_features
+from paystrata.operators.concurrency import concurrently
 from paystrata.operators.skew import heavy_keys
 from paystrata.session import tune
 from paystrata.settings import DEFAULTS, Settings
@@ -48,17 +50,19 @@ class Dataset:
 
     @cached_property
     def locator(self) -> Locator:
-        tables = ("admin_boundaries", "province_aliases", "region_groups", "city_centroids")
-        return choose_locator(*map(self.table, tables), self.settings.geography)
+        tables = ("province_aliases", "region_groups", "city_centroids")
+        boundaries = self.table("admin_boundaries") if self.inputs.admin_boundaries else None
+        return choose_locator(boundaries, *map(self.table, tables), self.settings.geography)
 
     def clean(self) -> DataFrame:
-        return clean(self.raw, self.locator, self.settings)
+        """The whole clean table."""
+        jobs = {"locator": lambda: self.locator, "repeated": lambda: repeated_ids(self.standardized)}
+        ready = concurrently(self.spark, jobs)
+        return clean(self.standardized, ready["locator"], self.settings, ready["repeated"])
 
     def payments(self, *, categories: bool = False, devices: bool = False, places: bool = False) -> DataFrame:
         """Standardized payments with their purchase features, and with the parts that are switched on."""
-        payments = self.standardized
-        if places:
-            payments = self.locator.locate(add_coordinates(payments, self.settings.geography))
+        payments = self._located() if places else self.standardized
         if categories:
             payments = add_categories(payments, self.table("merchant_categories"), self.settings)
         if devices:
@@ -69,10 +73,17 @@ class Dataset:
         """``user_id`` and the given behavioural features. Ask for a ``stored`` result to read it more than once."""
         columns = list(columns)
         measures = measures_for(columns, self.settings)
-        payments = self.payments(
-            categories=bool(payment_columns(measures, ["mcc_group"])),
-            devices=bool(payment_columns(measures, DEVICE_COLUMNS)),
-            places=bool(payment_columns(measures, PLACE_COLUMNS)),
-        )
-        heavy = heavy_keys(self.standardized, "user_id") if measures.needs_lists else None
-        return user_features(payments, columns, self.settings, stored=stored, heavy_users=heavy)
+        parts = {"categories": ["mcc_group"], "devices": DEVICE_COLUMNS, "places": PLACE_COLUMNS}
+        needed = {part: bool(payment_columns(measures, provided)) for part, provided in parts.items()}
+        jobs = {"payments": partial(self.payments, **needed)}
+        if measures.needs_lists:
+            jobs["heavy_users"] = partial(heavy_keys, self.standardized, "user_id")
+        return user_features(columns=columns, settings=self.settings, stored=stored, **concurrently(self.spark, jobs))
+
+    def _located(self) -> DataFrame:
+        jobs = {
+            "locator": lambda: self.locator,
+            "points": lambda: add_coordinates(self.standardized, self.settings.geography),
+        }
+        ready = concurrently(self.spark, jobs)
+        return ready["locator"].locate(ready["points"])

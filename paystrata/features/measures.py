@@ -28,12 +28,13 @@ def user_measures(settings: Settings) -> Measures:
     day are gaps of 0, so the distinct days and the number of dated payments determine all gaps.
     """
     net, rating = _if_valid("net_amount"), "if(is_completed, merchant_rating, NULL)"
+    categories, proxies = settings.categories, settings.proxies
     code_sets = {
-        "social": settings.categories.social,
-        "essential": settings.categories.essential,
-        "female_lean": settings.proxies.female_lean_codes,
-        "male_lean": settings.proxies.male_lean_codes,
-        **{signal: getattr(settings.proxies.signals, signal) for signal in SIGNAL_NAMES},
+        "social": categories.social,
+        "essential": categories.essential,
+        "female_lean": proxies.female_lean_codes,
+        "male_lean": proxies.male_lean_codes,
+        **{signal: getattr(proxies.signals, signal) for signal in SIGNAL_NAMES},
     }
     totals = {
         "n_payments": "count(*)",
@@ -70,7 +71,7 @@ def user_measures(settings: Settings) -> Measures:
         "n_in_lebaran": _count_valid("is_lebaran_period"),
         "buying_days": f"datediff(max({_if_valid('transaction_date')}), min({_if_valid('transaction_date')})) + 1",
         **{f"n_{name}": _count_valid(one_of("merchant_category_id", codes)) for name, codes in code_sets.items()},
-        **{f"n_group_{slug(name)}": _count_valid(f"mcc_group = {literal(name)}") for name in settings.categories.groups},
+        **{f"n_group_{slug(name)}": _count_valid(f"mcc_group = {literal(name)}") for name in categories.groups},
     }
     tallies = {
         "categories": _if_valid("merchant_category_id"),

@@ -19,6 +19,7 @@ SIGNAL_COLUMNS = tuple(f"{name}_signal_{kind}" for name in SIGNAL_NAMES for kind
 LOCATION_INPUTS = ("primary_city", "primary_city_share", "is_multi_city", "weekday_cities")
 LOCATION_COLUMNS = ("home_city_estimate", "home_city_confidence", "work_location_estimate", "work_location_confidence")
 INCOME_INPUTS = ("avg_net_amount", "credit_card_share")
+SPEND_PERCENTILE = {"spend_percentile": "avg_net_amount"}
 LEAN_INPUTS = ("n_valid", "n_female_lean", "n_male_lean")
 LEAN_COLUMNS = ("gender_lean_signal", "gender_lean_confidence")
 LIFE_STAGE_INPUTS = (*SIGNAL_INPUTS, "payday_share", "weekend_share", "loyalty_member", "primary_city_share")
@@ -81,9 +82,12 @@ def add_home_and_work(users: DataFrame) -> DataFrame:
 
 
 def add_income_tier(users: DataFrame) -> DataFrame:
-    """High is a card user in the top third by average spend, low a user without a card in the bottom third."""
+    """High is a card user in the top third by average spend, low a user without a card in the bottom third.
+
+    ``spend_percentile`` is added too, unless the users have it already.
+    """
     return derive(
-        percentile_ranks(users, "user_id", {"spend_percentile": "avg_net_amount"}),
+        users if "spend_percentile" in users.columns else percentile_ranks(users, "user_id", SPEND_PERCENTILE),
         income_proxy_tier="""CASE WHEN credit_card_share > 0.5D AND spend_percentile >= 0.66D THEN 'high'
             WHEN credit_card_share = 0 AND spend_percentile <= 0.33D THEN 'low' ELSE 'medium' END""",
     )

@@ -12,7 +12,8 @@ WITH marks AS (
     FROM enriched_payments
 ),
 counts AS (
-    SELECT user_id, signal, count(*) FILTER (is_valid_purchase) AS n_valid, count(*) FILTER (is_valid_purchase AND hit) AS n
+    SELECT user_id, signal, count(*) FILTER (is_valid_purchase) AS n_valid,
+        count(*) FILTER (is_valid_purchase AND hit) AS n
     FROM marks UNPIVOT INCLUDE NULLS (hit FOR signal IN (COLUMNS(* EXCLUDE (user_id, is_valid_purchase))))
     GROUP BY ALL
 ),

@@ -5,7 +5,9 @@ WITH weekdays AS (
     WHERE is_completed AND is_refunded IS NOT TRUE AND city IS NOT NULL AND (isodow(transaction_date) >= 6) IS NOT TRUE
     GROUP BY ALL
 ),
-usual AS (SELECT user_id, first(city ORDER BY n DESC, city) AS city, max(n) / sum(n) AS share FROM weekdays GROUP BY ALL)
+usual AS (
+    SELECT user_id, first(city ORDER BY n DESC, city) AS city, max(n) / sum(n) AS share FROM weekdays GROUP BY ALL
+)
 SELECT
     user_id,
     primary_city AS home_city_estimate,

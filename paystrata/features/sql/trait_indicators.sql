@@ -1,4 +1,5 @@
--- uses: user_diversity, user_burstiness, user_quality, user_category_shares, user_time_patterns, user_geography, user_value
+-- uses: user_diversity, user_burstiness, user_quality, user_category_shares, user_time_patterns, user_geography
+-- uses: user_value
 -- One row per user and indicator, with its signed standardised value.
 WITH signs(trait, indicator, sign) AS (
     VALUES
@@ -22,6 +23,8 @@ filled AS (
         UNPIVOT INCLUDE NULLS (value FOR indicator IN (COLUMNS(* EXCLUDE (user_id))))
     JOIN signs USING (indicator)
 )
-SELECT user_id, trait, indicator, if(min(x) OVER w < max(x) OVER w, sign * (x - avg(x) OVER w) / stddev_samp(x) OVER w, 0) AS z
+SELECT
+    user_id, trait, indicator,
+    if(min(x) OVER w < max(x) OVER w, sign * (x - avg(x) OVER w) / stddev_samp(x) OVER w, 0) AS z
 FROM filled
 WINDOW w AS (PARTITION BY indicator)

@@ -1,6 +1,7 @@
 -- uses: trait_indicators
 WITH items AS (
-    SELECT trait, count(*)::INT AS k, sum(variance) AS item_variance, bool_or(variance IS NULL OR variance = 0) AS any_constant
+    SELECT trait, count(*)::INT AS k, sum(variance) AS item_variance,
+        bool_or(variance IS NULL OR variance = 0) AS any_constant
     FROM (SELECT trait, var_samp(z) AS variance FROM trait_indicators GROUP BY trait, indicator)
     GROUP BY trait
 ),

@@ -1,6 +1,7 @@
 -- uses: user_payments
 WITH gaps AS (
-    SELECT user_id, transaction_date - lag(transaction_date) OVER (PARTITION BY user_id ORDER BY transaction_date) AS gap
+    SELECT
+        user_id, transaction_date - lag(transaction_date) OVER (PARTITION BY user_id ORDER BY transaction_date) AS gap
     FROM user_payments
 )
 SELECT

@@ -6,6 +6,8 @@ indicators even move together. They describe segments and never form them.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 
 from paystrata.functions.sql import derive, literal, stacked
@@ -32,10 +34,14 @@ _NULLABLE = ("avg_rating", "cv_net_amount")
 _NO_VARIANCE = 1e-20
 
 
-def add_trait_scores(users: DataFrame) -> DataFrame:
-    """Add ``<trait>_raw``, the mean of the signed standardised indicators, and its percentile ``<trait>_score``."""
+def add_trait_scores(users: DataFrame, also_rank: Mapping[str, str] | None = None) -> DataFrame:
+    """Add ``<trait>_raw``, the mean of the signed standardised indicators, and its percentile ``<trait>_score``.
+
+    ``users`` should be stored. ``also_rank`` names further percentile ranks to compute in the same shuffle.
+    """
     raw = {f"{trait}_raw": f"({' + '.join(terms)}) / {len(terms)}" for trait, terms in _signed_z_scores(users).items()}
-    ranked = percentile_ranks(derive(users, **raw), "user_id", {f"{trait}_score": f"{trait}_raw" for trait in TRAITS})
+    scores = {f"{trait}_score": f"{trait}_raw" for trait in TRAITS}
+    ranked = percentile_ranks(derive(users, **raw), "user_id", {**scores, **(also_rank or {})})
     return derive(ranked, **{f"{trait}_score": f"100 * {trait}_score" for trait in TRAITS})
 
 

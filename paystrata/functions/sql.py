@@ -55,11 +55,6 @@ def finite(formula: str) -> str:
     return f"CASE WHEN abs(double({formula})) < double('inf') THEN double({formula}) END"
 
 
-def using(value: str, name: str, formula: str) -> str:
-    """``formula`` with ``name`` bound to ``value``, which is then computed once even if a loop uses it."""
-    return f"transform(array({value}), {name} -> {formula})[0]"
-
-
 def named(**formulas: str) -> list[Column]:
     """One aliased column per formula, for ``select``, ``groupBy`` and ``agg``."""
     return [F.expr(f"{formula} AS `{name}`") for name, formula in formulas.items()]

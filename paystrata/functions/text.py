@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
+from collections.abc import Collection
 
 from paystrata.functions.sql import finite, literal, one_of
 
@@ -11,26 +11,28 @@ from paystrata.functions.sql import finite, literal, one_of
 _SPACES = (*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)
 WHITE_SPACE = "".join(map(chr, _SPACES))
 
-_DECIMAL = r"\A[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\z"
+SPACE_PATTERN = r"\p{IsWhite_Space}"
+DECIMAL_PATTERN = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
+
 _DATE_FIELDS = {"year": "(?!0000)[0-9]{4}", "month": "[0-9]{1,2}", "day": "[0-9]{1,2}"}
 
 
 def trimmed(text: str) -> str:
     """``text`` without leading and trailing Unicode white space.
 
-    Few values are padded, and looking at both ends is much cheaper than ``btrim`` with a long list.
+    Most values start and end with a visible ASCII character, which is much cheaper to see than to trim.
     """
-    spaces = literal(WHITE_SPACE)
-    padded = f"contains({spaces}, substr({text}, 1, 1)) OR contains({spaces}, substr({text}, -1))"
-    return f"if({padded}, btrim({text}, {spaces}), {text})"
+    plain = " AND ".join(f"{end} >= '!' AND {end} < '~'" for end in (text, f"substr({text}, -1)"))
+    return f"if({plain}, {text}, btrim({text}, {literal(WHITE_SPACE)}))"
 
 
-def is_token(text: str, tokens: Iterable[str]) -> str:
-    """Whether trimmed ``text`` is one of ``tokens``, in any case."""
-    return one_of(f"lower({text})", [token.lower() for token in tokens])
+def is_token(text: str, tokens: Collection[str]) -> str:
+    """Whether trimmed ``text`` is one of ``tokens``, in any case. Longer text is not even lower-cased."""
+    longest = max(map(len, tokens), default=0)
+    return f"(length({text}) <= {longest} AND {one_of(f'lower({text})', [token.lower() for token in tokens])})"
 
 
-def unless_token(text: str, tokens: Iterable[str]) -> str:
+def unless_token(text: str, tokens: Collection[str]) -> str:
     """Trimmed ``text``, or null where it is one of ``tokens``."""
     return f"if({is_token(text, tokens)}, NULL, {text})"
 
@@ -41,11 +43,17 @@ def is_blank(text: str) -> str:
 
 
 def to_number(text: str) -> str:
-    """A finite ASCII decimal as a double. A plain cast would also take ``5d``, ``inf`` and hex floats.
+    """A finite ASCII decimal as a double. A plain cast would also take ``5d``, ``inf`` and hex floats."""
+    whole = literal(rf"\A{DECIMAL_PATTERN}\z")
+    return f"CASE WHEN {text} != '' AND {text} RLIKE {whole} THEN {decimal_value(text)} END"
+
+
+def decimal_value(text: str) -> str:
+    """Text that matches ``DECIMAL_PATTERN`` as a double, or null if it overflows.
 
     Adding zero turns -0.0 into 0.0, so that equal numbers also hash and print alike.
     """
-    return f"CASE WHEN {text} RLIKE {literal(_DECIMAL)} THEN {finite(text)} + 0D END"
+    return f"{finite(text)} + 0D"
 
 
 def to_date(text: str, layout: str) -> str:

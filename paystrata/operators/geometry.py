@@ -51,7 +51,8 @@ class _Grid:
             point, nth = _expand(counts[points])
             point = points[point]
             box = self._boxes[first[point] + nth]
-            inside = (west[box] <= x[point]) & (x[point] <= east[box]) & (south[box] <= y[point]) & (y[point] <= north[box])
+            at_x, at_y = x[point], y[point]
+            inside = (west[box] <= at_x) & (at_x <= east[box]) & (south[box] <= at_y) & (at_y <= north[box])
             yield point[inside], box[inside]
 
     @staticmethod

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from paystrata.functions.sql import derive, named
+from paystrata.functions.sql import derive, literal, named
 
 
 def uniform_hash(columns: Sequence[str], seed: int) -> str:
@@ -27,20 +27,22 @@ def sample_by_key(rows: DataFrame, key: str, size: int, seed: int) -> DataFrame:
     return shortlist.orderBy("_position", key).limit(size).drop("_position")
 
 
-def sample_rows(rows: DataFrame, size: int, seed: int) -> DataFrame:
-    """``size`` rows, or all if there are fewer, drawn without replacement; each copy of a row is a member.
+def sample_rows(rows: DataFrame, columns: Sequence[str], size: int, seed: int, among: str = "true") -> DataFrame:
+    """``columns`` of ``size`` of the rows where ``among`` holds, or of all such rows if there are fewer.
 
-    Copies are counted and then numbered. They are laid out ``size`` at a time in consecutive strata
-    of the unit interval, so that only the first strata of a row with very many copies are expanded.
+    The draw is without replacement, and each copy of a row is a member of its own. Copies are counted
+    and then numbered. They are laid out ``size`` at a time in consecutive strata of the unit interval,
+    so that only the first strata of a row with very many copies are expanded.
     """
-    counted = rows.groupBy(*rows.columns).agg(*named(_copies="count(*)"))
-    share = counted.selectExpr(f"least({_shortlist_size(size)} / sum(_copies), 1D)").scalar()
-    n_expanded = f"least(_copies, ceil(_copies * _share / {size}) * {size})"
-    copies = derive(counted.withColumn("_share", share), _copy=f"explode(sequence(0, {n_expanded} - 1))")
+    (n_members,) = rows.selectExpr(f"count_if({among})").first()
+    share = literal(min(_shortlist_size(size) / max(n_members, 1), 1.0))
+    counted = rows.groupBy(*columns).agg(*named(_copies=f"count_if({among})")).where("_copies > 0")
+    n_expanded = f"least(_copies, ceil(_copies * {share} / {size}) * {size})"
+    copies = derive(counted, _copy=f"explode(sequence(0, {n_expanded} - 1))")
     stratum = f"(_copy - _copy % {size})"
-    offset = f"{uniform_hash([*rows.columns, '_copy'], seed)} * least({size}, _copies - {stratum})"
-    shortlist = derive(copies, _position=f"({stratum} + {offset}) / _copies").where("_position <= _share")
-    return shortlist.orderBy("_position", *rows.columns).limit(size).selectExpr(*rows.columns)
+    offset = f"{uniform_hash([*columns, '_copy'], seed)} * least({size}, _copies - {stratum})"
+    shortlist = derive(copies, _position=f"({stratum} + {offset}) / _copies").where(f"_position <= {share}")
+    return shortlist.orderBy("_position", *columns).limit(size).selectExpr(*columns)
 
 
 def _shortlist_size(size: int) -> int:

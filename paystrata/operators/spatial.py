@@ -106,4 +106,5 @@ def _cut_into_chains(shapes: DataFrame) -> DataFrame:
     axes = {axis: f"transform({padded}, spot -> spot[{ordinate}])" for ordinate, axis in enumerate(("xs", "ys"))}
     whole = derive(derive(rings.where("size(ring) > 0"), **axes), ring_west="array_min(xs)")
     starts = derive(whole, start=f"explode(sequence(1, size(xs) - {_EDGES_PER_CHAIN}, {_EDGES_PER_CHAIN}))")
-    return derive(starts, **{axis: f"slice({axis}, start, {_EDGES_PER_CHAIN + 1})" for axis in axes}).drop("ring", "start")
+    pieces = {axis: f"slice({axis}, start, {_EDGES_PER_CHAIN + 1})" for axis in axes}
+    return derive(starts, **pieces).drop("ring", "start")

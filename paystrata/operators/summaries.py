@@ -75,27 +75,30 @@ def _from_lists(rows: DataFrame, key: str, measures: Measures) -> DataFrame:
         f"_ends_{name}": f"filter(sequence(1, size({name})), i -> NOT get({name}, i - 1) <=> get({name}, i))"
         for name in measures.tallies
     }
-    runs = {
-        name: f"""transform(_ends_{name}, (stop, i) ->
-            named_struct('n', bigint(stop - coalesce(get(_ends_{name}, i - 1), 0)), 'value', {name}[stop - 1]))"""
-        for name in measures.tallies
-    }
-    tallies = {
-        name: _tally(
-            n_rows=f"aggregate({name}, 0L, (total, run) -> total + run.n)",
-            n_distinct=f"size({name})",
-            n_repeated=f"size(filter({name}, run -> run.n > 1))",
-            best=f"array_min(transform({name}, run -> named_struct('minus_n', -run.n, 'value', run.value)))",
-            n_log_n=f"aggregate({name}, 0D, (total, run) -> total + run.n * ln(run.n))",
-        )
+    run_lengths = {
+        f"_counts_{name}": f"transform(_ends_{name}, (stop, i) -> stop - coalesce(get(_ends_{name}, i - 1), 0))"
         for name in measures.tallies
     }
+    tallies = {name: _tally_of_runs(name, f"_ends_{name}", f"_counts_{name}") for name in measures.tallies}
     medians = {
         name: f"(get({name}, int((size({name}) - 1) DIV 2)) + get({name}, int(size({name}) DIV 2))) / 2"
         for name in measures.medians
     }
-    summary = derive(derive(derive(summary, **run_ends), **runs), **tallies, **medians)
-    return _finish_tallies(summary, key, measures)
+    finished = (f"{formula} AS {name}" for name, formula in (tallies | medians).items())
+    return derive(derive(summary, **run_ends), **run_lengths).selectExpr(key, *measures.totals, *finished)
+
+
+def _tally_of_runs(values: str, ends: str, counts: str) -> str:
+    """From sorted ``values``, the positions where each run of equal ones ends, and the lengths of the runs."""
+    longest_run = f"int(array_position({counts}, array_max({counts}))) - 1"
+    return _tally(
+        n_rows=f"size({values})",
+        n_distinct=f"size({counts})",
+        n_repeated=f"size(array_remove({counts}, 1))",
+        top=f"get({values}, get({ends}, {longest_run}) - 1)",
+        top_rows=f"array_max({counts})",
+        n_log_n=f"aggregate(array_remove({counts}, 1), 0D, (total, n) -> total + n * ln(n))",
+    )
 
 
 def _from_partial_aggregates(rows: DataFrame, key: str, measures: Measures) -> DataFrame:
@@ -112,10 +115,11 @@ def _from_partial_aggregates(rows: DataFrame, key: str, measures: Measures) -> D
         for name in measures.tallies:
             own = f"FILTER (WHERE tally = {literal(name)} AND n > 0)"
             tallies[name] = _tally(
-                n_rows=f"coalesce(sum(n) {own}, 0)",
+                n_rows=f"sum(n) {own}",
                 n_distinct=f"count(*) {own}",
                 n_repeated=f"count_if(n > 1) {own}",
-                best=f"min(named_struct('minus_n', -n, 'value', value)) {own}",
+                top=f"(min(struct(-n, value)) {own}).value",
+                top_rows=f"max(n) {own}",
                 n_log_n=f"sum(n * ln(n)) {own}",
             )
         parts.append(counts.groupBy(key).agg(*named(**tallies)))
@@ -123,23 +127,12 @@ def _from_partial_aggregates(rows: DataFrame, key: str, measures: Measures) -> D
     summary, *others = parts
     for other in others:
         summary = summary.join(other.withColumnRenamed(key, "_key"), F.expr(f"{key} <=> _key")).drop("_key")
-    return _finish_tallies(summary, key, measures)
+    return summary.selectExpr(key, *measures.formulas)
 
 
-def _tally(**parts: str) -> str:
-    return f"named_struct({', '.join(f'{literal(name)}, {formula}' for name, formula in parts.items())})"
-
-
-def _finish_tallies(summary: DataFrame, key: str, measures: Measures) -> DataFrame:
-    tallies = {
-        name: _tally(
-            n_rows=f"{name}.n_rows",
-            n_distinct=f"bigint({name}.n_distinct)",
-            n_repeated=f"bigint({name}.n_repeated)",
-            top=f"{name}.best.value",
-            top_rows=f"coalesce(-{name}.best.minus_n, 0)",
-            entropy=f"if({name}.n_distinct > 1, ln({name}.n_rows) - {name}.n_log_n / {name}.n_rows, 0D)",
-        )
-        for name in measures.tallies
-    }
-    return summary.selectExpr(key, *(f"{tallies.get(name, name)} AS {name}" for name in measures.formulas))
+def _tally(n_rows: str, n_distinct: str, n_repeated: str, top: str, top_rows: str, n_log_n: str) -> str:
+    """``n_log_n`` is the sum of n ln(n) over the counts of the distinct values."""
+    return f"""named_struct(
+        'n_rows', coalesce({n_rows}, 0L), 'n_distinct', bigint({n_distinct}), 'n_repeated', bigint({n_repeated}),
+        'top', {top}, 'top_rows', coalesce({top_rows}, 0L),
+        'entropy', if({n_distinct} > 1, ln({n_rows}) - {n_log_n} / {n_rows}, 0D))"""

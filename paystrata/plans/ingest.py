@@ -13,7 +13,7 @@ from paystrata.sources.csv_exports import parse_export_lines, unexpected_headers
 from paystrata.sources.schemas import EXPORT_COLUMNS
 from paystrata.sources.storage import Store
 
-RAW_TABLE = "raw_transactions.parquet"
+RAW_TABLE = "raw_records"
 QUARANTINE = "rejected_lines"
 HEADER_REPORT = "unexpected_headers"
 

@@ -102,9 +102,9 @@ def _merchants(tables: _Tables) -> Sections:
     analysis = tables.settings.analysis
     with materialized(merchants.merchant_totals(tables.payments), "merchants") as totals:
         platform_rate = merchants.platform_discount_rate(totals)
-        classed = tables.store.write_table(outputs.PROMO_SOURCES, merchants.promo_sources(totals, platform_rate, analysis))
+        classed = merchants.promo_sources(totals, platform_rate, analysis)
+        sources = _all(merchants.promo_source_summary(tables.store.write_table(outputs.PROMO_SOURCES, classed)))
         top = records(merchants.top_repeat_merchants(totals, analysis).orderBy("merchant_rank"))
-    sources = dict(sorted(classed.groupBy("promo_source").count().collect()))
     return {"merchants": {"top_repeat": top, "platform_discount_rate": platform_rate, "promo_sources": sources}}
 
 
@@ -189,8 +189,8 @@ def _headlines(report: Mapping[str, Any]) -> dict[str, Any]:
         "largest_segment_share": largest and largest["n_users"] / sum(segment["n_users"] for segment in sizes),
         "best_selling": pick(groups, "mcc_group", is_best_selling=True),
         "rarely_ordered": pick(groups, "mcc_group", is_rarely_ordered=True),
-        "n_eligible_merchants": sum(sources.values()),
-        "n_merchant_funded": sources.get("merchant_funded", 0),
+        "n_eligible_merchants": sum(source["n_merchants"] for source in sources),
+        "n_merchant_funded": pick(sources, "n_merchants", promo_source="merchant_funded") or 0,
         "platform_discount_rate": report["merchants"]["platform_discount_rate"],
         "recommended_min_version": pick(report["devices"]["version_coverage"], "recommended_min_version"),
         "total_mdr_cost": pick(report["payment_methods"]["comparison"], "total_mdr_cost"),

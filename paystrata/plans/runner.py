@@ -11,6 +11,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from paystrata.functions.sql import literal
 from paystrata.plans import outputs, stages
 from paystrata.plans.config import RunConfig
 from paystrata.session import tune
@@ -78,26 +79,26 @@ def run_stages(spark: SparkSession, config: RunConfig, only: str | None = None,
 
 def describe_outputs(store: Store) -> DataFrame:
     """The numbers of rows, users and columns of the main outputs, to check that they agree with each other."""
-
-    def described(output: str, stage: str, stored: DataFrame, n_rows: str, n_users: str, n_columns: str) -> DataFrame:
-        return stored.selectExpr(
-            f"'{output.removesuffix('.json')}' AS output_name",
-            f"'{stage}' AS stage",
-            f"{n_rows} AS n_rows",
-            f"{n_users} AS n_users",
-            f"int({n_columns}) AS n_columns",
-        )
-
-    rows = []
+    described = []
     for output in (outputs.CLEAN, outputs.ENRICHED, outputs.USERS, outputs.SEGMENTS):
         table = store.read_table(output)
-        rows.append(described(output, _writer_of(output), table, "count(*)", "count(DISTINCT user_id)", str(len(table.columns))))
-    results = store.scan_document(
-        outputs.RESULTS, "headlines struct<n_transactions: bigint>, segments struct<sizes: array<struct<n_users: bigint>>>"
-    )
+        described.append(_describe(output, table, "count(*)", "count(DISTINCT user_id)", len(table.columns)))
+
+    schema = "headlines struct<n_transactions: bigint>, segments struct<sizes: array<struct<n_users: bigint>>>"
+    results = store.scan_document(outputs.RESULTS, schema)
     in_segments = "aggregate(segments.sizes.n_users, 0L, (total, size) -> total + size)"
-    rows.append(described(outputs.RESULTS, "report", results, "headlines.n_transactions", in_segments, "NULL"))
-    return reduce(DataFrame.union, rows)
+    described.append(_describe(outputs.RESULTS, results, "headlines.n_transactions", in_segments, None))
+    return reduce(DataFrame.union, described)
+
+
+def _describe(output: str, stored: DataFrame, n_rows: str, n_users: str, n_columns: int | None) -> DataFrame:
+    return stored.selectExpr(
+        f"{literal(output.removesuffix('.json'))} AS output_name",
+        f"{literal(_writer_of(output))} AS stage",
+        f"{n_rows} AS n_rows",
+        f"{n_users} AS n_users",
+        f"int({literal(n_columns)}) AS n_columns",
+    )
 
 
 def _check_inputs(store: Store, name: str) -> None:

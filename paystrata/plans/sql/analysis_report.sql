@@ -1,4 +1,5 @@
--- uses: label_segments, category_performance, merchant_promo_source, os_version_coverage, payment_comparison, loyalty_comparison, loyalty_frequency_test
+-- uses: label_segments, category_performance, merchant_promo_source, os_version_coverage, payment_comparison
+-- uses: loyalty_comparison, loyalty_frequency_test
 SELECT
     count(*) AS n_transactions,
     count(DISTINCT user_id) AS n_users,
@@ -16,6 +17,7 @@ SELECT
     (SELECT min(v.recommended_min_version) FROM os_version_coverage AS v) AS recommended_min_version,
     (SELECT min(m.total_mdr_cost) FROM payment_comparison AS m) AS total_mdr_cost,
     (SELECT avg_n_transactions FROM loyalty_comparison WHERE loyalty_group = 'members') AS members_avg_transactions,
-    (SELECT avg_n_transactions FROM loyalty_comparison WHERE loyalty_group = 'non_members') AS non_members_avg_transactions,
+    (SELECT avg_n_transactions FROM loyalty_comparison WHERE loyalty_group = 'non_members')
+        AS non_members_avg_transactions,
     (SELECT significant FROM loyalty_frequency_test) AS loyalty_significant
 FROM enriched_payments

@@ -8,7 +8,10 @@ WITH payments AS (
     FROM merged_payments
 ),
 pulled AS (SELECT transaction_id, user_id FROM merged_payments WHERE row_source != 'kept'),
-touched AS (SELECT user_id FROM pulled UNION SELECT user_id FROM standardize_transactions SEMI JOIN pulled USING (transaction_id))
+touched AS (
+    SELECT user_id FROM pulled
+    UNION SELECT user_id FROM standardize_transactions SEMI JOIN pulled USING (transaction_id)
+)
 SELECT
     user_id,
     CASE WHEN user_id NOT IN (SELECT user_id FROM standardize_transactions WHERE user_id IS NOT NULL) THEN 'new'

@@ -58,11 +58,14 @@ def segment_stage(spark: SparkSession, config: RunConfig) -> None:
     store, segmentation = Store(spark, config.output), config.settings.segmentation
     users = store.read_table(outputs.USERS)
     if config.saved_model:
-        model, k_scores = SegmentModel.load(spark, config.saved_model, segmentation), []
+        model, k_scores, fills = SegmentModel.load(spark, config.saved_model, segmentation), [], {}
     else:
         model, k_scores = train_model(users, segmentation)
+        fills = model.scaling.fills
+    # Names and profiles use the medians of the present users, which only a new model already holds.
+    if unfilled := [name for name in segmentation.inputs + LABEL_INPUTS if name not in fills]:
+        fills |= fill_values(users, unfilled)
 
-    fills = fill_values(users, list(dict.fromkeys(segmentation.inputs + LABEL_INPUTS)))
     labelled = add_labels(model.score(users), fills)
     sections = {
         "personas": profiles.segment_personas(labelled, fills),

@@ -67,5 +67,4 @@ def histogram(rows: DataFrame, column: str, n_bins: int = 30, count_name: str =
 
 def map_sample(payments: DataFrame, columns: Sequence[str], analysis: Analysis = DEFAULTS.analysis) -> DataFrame:
     """``columns`` of a repeatable uniform sample of the payments that have both coordinates."""
-    located = payments.where("NOT dq_geo_unparseable").selectExpr(*columns)
-    return sample_rows(located, analysis.map_sample, analysis.map_seed)
+    return sample_rows(payments, columns, analysis.map_sample, analysis.map_seed, among="NOT dq_geo_unparseable")

@@ -7,7 +7,8 @@ WITH cells(variable, value) AS (
     UNION ALL SELECT unnest(['lat', 'lon', 'daily_blank_share', 'lebaran_lift']), NULL
 )
 SELECT
-    variable, count(x) AS n, count(*) FILTER (isinf(value)) AS n_infinite, avg(x) AS mean_value, stddev_samp(x) AS sd_value,
+    variable, count(x) AS n, count(*) FILTER (isinf(value)) AS n_infinite,
+    avg(x) AS mean_value, stddev_samp(x) AS sd_value,
     min(x) AS min_value, quantile_cont(x, 0.25) AS p25, quantile_cont(x, 0.5) AS p50, quantile_cont(x, 0.75) AS p75,
     max(x) AS max_value
 FROM (SELECT *, CASE WHEN isfinite(value) THEN value END AS x FROM cells)

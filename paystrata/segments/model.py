@@ -8,9 +8,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from paystrata.functions.sql import derive, literal
-from paystrata.operators.kmeans import nearest_centre, refine
-from paystrata.segments.scaling import InputScaling, Scaling, with_vector
+from paystrata.functions.distances import nearest_centre
+from paystrata.functions.sql import derive
+from paystrata.operators.kmeans import refine
+from paystrata.segments.scaling import InputScaling, Scaling
 from paystrata.settings import DEFAULTS, Segmentation
 from paystrata.sources.files import child
 from paystrata.sources.schemas import ddl
@@ -51,15 +52,15 @@ class SegmentModel:
             raise ValueError(f"The model at {folder} lacks the inputs {lacking}")
         centres.sort(key=lambda row: row["segment_id"])
         return cls(
-            scaling=tuple(scaling[name] for name in inputs),
+            scaling=Scaling(tuple(scaling[name] for name in inputs)),
             segment_ids=tuple(row["segment_id"] for row in centres),
             centres=np.array([[row[name] for name in inputs] for row in centres]),
         )
 
     def save(self, spark: SparkSession, folder: str) -> None:
         store = Store(spark, folder)
-        scaling = pa.Table.from_pylist([asdict(item) for item in self.scaling])
-        coordinates = {item.feature: column for item, column in zip(self.scaling, self.centres.T)}
+        scaling = pa.Table.from_pylist([asdict(item) for item in self.scaling.inputs])
+        coordinates = {item.feature: column for item, column in zip(self.scaling.inputs, self.centres.T)}
         centres = pa.table({"segment_id": list(self.segment_ids), **coordinates})
         store.write_table(SCALING_TABLE, spark.createDataFrame(scaling).coalesce(1))
         store.write_table(CENTRES_TABLE, spark.createDataFrame(centres).coalesce(1))
@@ -69,15 +70,14 @@ class SegmentModel:
 
         Only the model's own fill values and scaling are used, so each user is scored on their own.
         """
-        nearest = derive(with_vector(users, self.scaling), _nearest=nearest_centre("vector", self.centres))
-        return derive(
-            nearest,
-            segment_id=f"bigint({literal(self.segment_ids)}[_nearest.position])",
-            sq_distance="_nearest.sq_distance",
-        ).drop("vector", "_nearest")
+        nearest = nearest_centre(self.scaling.coordinates, self.centres, self.segment_ids)
+        return derive(self.scaling.apply(users), _nearest=nearest).selectExpr(
+            f"* EXCEPT (_nearest, {', '.join(self.scaling.coordinates)})",
+            "_nearest.id AS segment_id",
+            "_nearest.sq_distance AS sq_distance",
+        )
 
     def refit(self, users: DataFrame, segmentation: Segmentation = DEFAULTS.segmentation) -> tuple[SegmentModel, int]:
         """The model adapted to ``users`` and the iterations that took. Scaling and segment ids carry over."""
-        points = with_vector(users, self.scaling)
-        fit = refine(points, self.centres, segmentation.max_iterations, segmentation.tolerance)
+        fit = refine(self.scaling.points(users), self.centres, segmentation.max_iterations, segmentation.tolerance)
         return replace(self, centres=fit.means), fit.n_iterations

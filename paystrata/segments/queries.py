@@ -10,9 +10,9 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from paystrata.dataset import Dataset
+from paystrata.features import proxies
 from paystrata.features.behaviour import user_features
 from paystrata.features.payments import add_purchase_features
-from paystrata.features.proxies import PROXY_INPUTS, add_proxies
 from paystrata.features.traits import INDICATORS, add_trait_scores
 from paystrata.operators.concurrency import concurrently
 from paystrata.operators.moments import correlations, principal_components
@@ -35,7 +35,7 @@ def impute_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The standardised inputs on which users are clustered."""
     users = _model_inputs(spark, data_dir)
-    return scaling.feature_matrix(users, scaling.fit_scaling(users))
+    return scaling.Scaling.fit(users).matrix(users)
 
 
 def kmeans_segments(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
@@ -46,7 +46,7 @@ def kmeans_segments(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame
 def select_k(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fits for three to six segments, compared by inertia and silhouette."""
     users = _model_inputs(spark, data_dir)
-    return training.compare_segment_counts(users, scaling.fit_scaling(users))
+    return training.compare_segment_counts(users, scaling.Scaling.fit(users))
 
 
 def pca_projection(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +71,7 @@ def refit_saved_model(spark: SparkSession, data_dir: str, output_dir: str | None
     saved, users = _model_and_users(spark, data_dir)
     refitted, n_iterations = saved.refit(users)
     refitted.save(spark, output_dir or scratch_folder(spark, "model"))
-    previous = saved.score(users).withColumnRenamed("segment_id", "previous_segment_id")
+    previous = saved.score(users).drop("sq_distance").withColumnRenamed("segment_id", "previous_segment_id")
     return refitted.score(previous).selectExpr(
         "user_id", "previous_segment_id", "segment_id", "sq_distance", f"{n_iterations} AS n_rounds"
     )
@@ -120,20 +120,22 @@ def segment_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_top_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three most common values of each descriptive attribute in each segment."""
-    users = _scored(spark, data_dir, profiles.PROFILE_HABITS + PROXY_INPUTS)
-    return profiles.top_values(add_proxies(labels.add_labels(users)))
+    users = _scored(spark, data_dir, profiles.PROFILE_HABITS + proxies.PROXY_INPUTS)
+    return profiles.top_values(proxies.add_proxies(labels.add_labels(users)))
 
 
 def segment_over_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The heuristic proxies that are notably more common in a segment than among all users."""
-    return profiles.standout_proxies(add_proxies(labels.add_labels(_scored(spark, data_dir, PROXY_INPUTS))))
+    users = labels.add_labels(_scored(spark, data_dir, proxies.LEAN_INPUTS + proxies.LIFE_STAGE_INPUTS))
+    described = proxies.add_life_stage(proxies.add_category_signals(proxies.add_gender_lean(users)))
+    return profiles.standout_proxies(described)
 
 
 def segment_personas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each segment in one row: typical city, income tier, payment habit, standout proxies and purchases."""
-    users = _scored(spark, data_dir, ("payment_profile", *PROXY_INPUTS))
+    users = _scored(spark, data_dir, ("payment_profile", *proxies.PROXY_INPUTS))
     fills = scaling.fill_values(users, labels.LABEL_INPUTS)
-    return profiles.segment_personas(add_proxies(labels.add_labels(users, fills)), fills)
+    return profiles.segment_personas(proxies.add_proxies(labels.add_labels(users, fills)), fills)
 
 
 def segment_rates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,25 +39,41 @@ class InputScaling:
         return Scale(self.shift, self.spread).standardize(_prepared(self.feature, self.fill_value, self.log_scaled))
 
 
-Scaling = tuple[InputScaling, ...]
+@dataclass(frozen=True)
+class Scaling:
+    """The scaling of every model input, in the order of the model's dimensions."""
+
+    inputs: tuple[InputScaling, ...]
 
+    @classmethod
+    def fit(cls, users: DataFrame, segmentation: Segmentation = DEFAULTS.segmentation) -> Scaling:
+        """The scaling that gives every input of the stored ``users`` mean 0 and population deviation 1."""
+        fills = fill_values(users, segmentation.inputs)
+        logged = {name: name in segmentation.log_inputs for name in fills}
+        prepared = {name: _prepared(name, fills[name], logged[name]) for name in fills}
+        scales = measure_scales(users, prepared, sample=False)
+        return cls(tuple(InputScaling(name, fills[name], logged[name], *scales[name]) for name in fills))
 
-def fit_scaling(users: DataFrame, segmentation: Segmentation = DEFAULTS.segmentation) -> Scaling:
-    """The scaling that gives every input of the stored ``users`` mean 0 and population deviation 1."""
-    fills = fill_values(users, segmentation.inputs)
-    logged = {name: name in segmentation.log_inputs for name in fills}
-    scales = measure_scales(users, {name: _prepared(name, fills[name], logged[name]) for name in fills}, sample=False)
-    return tuple(InputScaling(name, fills[name], logged[name], *scales[name]) for name in fills)
+    @property
+    def fills(self) -> dict[str, float]:
+        return {item.feature: item.fill_value for item in self.inputs}
 
+    @property
+    def coordinates(self) -> list[str]:
+        """The columns that ``apply`` adds."""
+        return [f"scaled_{item.feature}" for item in self.inputs]
 
-def feature_matrix(users: DataFrame, scaling: Scaling) -> DataFrame:
-    """``user_id`` and the scaled inputs. Outlying users are neither clipped nor removed."""
-    return users.selectExpr("user_id", *(f"{item.formula} AS {item.feature}" for item in scaling))
+    def apply(self, users: DataFrame) -> DataFrame:
+        """Add the scaled inputs beside the features. Outlying users are neither clipped nor removed."""
+        return derive(users, **{name: item.formula for name, item in zip(self.coordinates, self.inputs)})
 
+    def points(self, users: DataFrame) -> DataFrame:
+        """``apply``, and the coordinates once more as the array ``vector``, which clustering works on."""
+        return derive(self.apply(users), vector=f"array({', '.join(self.coordinates)})")
 
-def with_vector(users: DataFrame, scaling: Scaling) -> DataFrame:
-    """Add the scaled inputs as one array, ``vector``."""
-    return derive(users, vector=f"array({', '.join(item.formula for item in scaling)})")
+    def matrix(self, users: DataFrame) -> DataFrame:
+        """``user_id`` and the scaled inputs under their own names."""
+        return users.selectExpr("user_id", *(f"{item.formula} AS {item.feature}" for item in self.inputs))
 
 
 def _prepared(feature: str, fill_value: float, logged: bool) -> str:

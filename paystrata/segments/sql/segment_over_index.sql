@@ -4,7 +4,9 @@ WITH inside AS (
     FROM labelled_users JOIN proxy_holdings USING (user_id)
     GROUP BY ALL
 ),
-overall AS (SELECT proxy_value, count(*) FILTER (holds) AS all_holders, count(*) AS all_users FROM proxy_holdings GROUP BY ALL),
+overall AS (
+    SELECT proxy_value, count(*) FILTER (holds) AS all_holders, count(*) AS all_users FROM proxy_holdings GROUP BY ALL
+),
 factors AS (
     SELECT *, (holders * all_users) / (users * all_holders) AS factor
     FROM inside JOIN overall USING (proxy_value)

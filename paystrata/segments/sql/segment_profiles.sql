@@ -1,6 +1,7 @@
 -- uses: labelled_users, build_user_features
 WITH described AS (
-    SELECT user_id, COLUMNS('total_net_amount|is_legacy_os|is_promo_user|avg_rating|_score$')::DOUBLE FROM build_user_features
+    SELECT user_id, COLUMNS('total_net_amount|is_legacy_os|is_promo_user|avg_rating|_score$')::DOUBLE
+    FROM build_user_features
 ),
 cells AS (
     SELECT user_id, feature, 'input' AS feature_role, imputed AS value FROM model_inputs

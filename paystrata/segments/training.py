@@ -8,24 +8,25 @@ from typing import Any
 import numpy as np
 from pyspark.sql import DataFrame
 
+from paystrata.functions.distances import nearest_centre, squared_distance
 from paystrata.functions.sql import derive, literal, named
-from paystrata.operators.kmeans import Fit, fit_kmeans, nearest_centre, squared_distance
+from paystrata.operators.kmeans import Fit, fit_kmeans
 from paystrata.operators.silhouette import sampled_silhouettes
 from paystrata.segments.model import SegmentModel
-from paystrata.segments.scaling import Scaling, fit_scaling, with_vector
+from paystrata.segments.scaling import Scaling
 from paystrata.settings import DEFAULTS, Segmentation
 from paystrata.sources.storage import records
 
 
 def cluster_users(users: DataFrame, k: int, segmentation: Segmentation = DEFAULTS.segmentation) -> DataFrame:
     """Each user's ``segment_id`` among ``k`` new segments, and the ``sq_distance`` to that segment's mean."""
-    points = _points(users, fit_scaling(users, segmentation))
+    scaling = Scaling.fit(users, segmentation)
+    points = scaling.points(users)
     fit = _fit(points, [k], k, segmentation)[k]
-    assigned = derive(points, position=f"{nearest_centre('vector', fit.centres)}.position")
-    own_mean = f"{literal(fit.means.tolist())}[position]"
-    return assigned.selectExpr(
-        "user_id", "bigint(position) AS segment_id", f"{squared_distance('vector', own_mean)} AS sq_distance"
-    )
+    assigned = derive(points, segment_id=_segment_under(fit, scaling))
+    distance = squared_distance(scaling.coordinates, (f"own_mean[{axis}]" for axis in range(len(scaling.inputs))))
+    with_mean = derive(assigned, own_mean=f"{literal(fit.means.tolist())}[segment_id]")
+    return with_mean.selectExpr("user_id", "segment_id", f"{distance} AS sq_distance")
 
 
 def compare_segment_counts(
@@ -38,10 +39,10 @@ def compare_segment_counts(
     """
     if not 2 <= segmentation.k_min <= segmentation.k_max:
         raise ValueError("The numbers of segments to try need 2 <= k_min <= k_max")
-    points = _points(users, scaling)
+    points = scaling.points(users)
     ks = range(segmentation.k_min, segmentation.k_max + 1)
     fits = _fit(points, ks, segmentation.k_max + 1, segmentation).values()
-    clusterings = [f"{nearest_centre('vector', fit.centres)}.position" for fit in fits]
+    clusterings = [_segment_under(fit, scaling) for fit in fits]
     drawn = sampled_silhouettes(points, "user_id", clusterings, segmentation.silhouette_sample, segmentation.seed)
     means = drawn.selectExpr("posexplode(silhouettes)").groupBy("pos").agg(*named(silhouette="avg(col)"))
     return means.selectExpr(
@@ -57,7 +58,7 @@ def train_model(
     users: DataFrame, segmentation: Segmentation = DEFAULTS.segmentation
 ) -> tuple[SegmentModel, list[dict[str, Any]]]:
     """The model with the best number of segments, and the scores of every number tried."""
-    scaling = fit_scaling(users, segmentation)
+    scaling = Scaling.fit(users, segmentation)
     scores = records(compare_segment_counts(users, scaling, segmentation).orderBy("k"))
     centres = {score["k"]: score.pop("centres") for score in scores}
     k = next(score["k"] for score in scores if score["is_selected"])
@@ -66,13 +67,13 @@ def train_model(
 
 def segment_silhouettes(scored_users: DataFrame, segmentation: Segmentation = DEFAULTS.segmentation) -> DataFrame:
     """The ``silhouette`` of a repeatable sample of users who have a ``segment_id``, scaled as they are today."""
-    points = with_vector(scored_users, fit_scaling(scored_users, segmentation))
+    points = Scaling.fit(scored_users, segmentation).points(scored_users)
     drawn = sampled_silhouettes(points, "user_id", ["segment_id"], segmentation.silhouette_sample, segmentation.seed)
     return drawn.selectExpr("user_id", "clusters[0] AS segment_id", "silhouettes[0] AS silhouette")
 
 
-def _points(users: DataFrame, scaling: Scaling) -> DataFrame:
-    return with_vector(users, scaling).selectExpr("user_id", "vector")
+def _segment_under(fit: Fit, scaling: Scaling) -> str:
+    return f"{nearest_centre(scaling.coordinates, fit.centres, range(len(fit.centres)))}.id"
 
 
 def _fit(points: DataFrame, ks: Sequence[int], min_distinct: int, segmentation: Segmentation) -> dict[int, Fit]:

@@ -5,7 +5,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from paystrata.settings import DEFAULTS, Cleaning
 from paystrata.sources import files
@@ -14,7 +13,7 @@ from paystrata.sources.geojson import read_feature_collection
 from paystrata.sources.schemas import EXPORT_COLUMNS, INPUT_TABLES, require_columns
 
 # Without one of these there is simply nothing to look up.
-_OPTIONAL = ("admin_boundaries", "province_aliases", "region_groups", "city_centroids")
+_OPTIONAL = ("province_aliases", "region_groups", "city_centroids")
 _CSV_SUFFIXES = (".csv", ".csv.gz")
 
 
@@ -39,7 +38,8 @@ class Inputs:
     def in_folder(cls, spark: SparkSession, folder: str) -> Inputs:
         """The tables that ``folder`` holds as ``<name>.parquet``."""
         held = files.list_names(spark, folder)
-        return cls(**{name: files.child(folder, f"{name}.parquet") for name in INPUT_TABLES if f"{name}.parquet" in held})
+        present = [name for name in INPUT_TABLES if f"{name}.parquet" in held]
+        return cls(**{name: files.child(folder, f"{name}.parquet") for name in present})
 
     def path(self, name: str) -> str:
         if not getattr(self, name):
@@ -50,7 +50,7 @@ class Inputs:
         """A table under its declared schema. An export that lacks one of its 17 columns is a ``ValueError``."""
         schema = INPUT_TABLES[name]
         if name in _OPTIONAL and not getattr(self, name):
-            nulls = (f"cast(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in StructType.fromDDL(schema))
+            nulls = (f"cast(NULL AS {kind}) AS {column}" for column, kind in map(str.split, schema.split(",")))
             return spark.range(0).selectExpr(*nulls)
 
         path = self.path(name)

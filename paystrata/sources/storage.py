@@ -46,7 +46,11 @@ class Store:
     def write_table(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Store ``rows`` as Parquet and return the stored table."""
         rows.write.parquet(self.path(name), mode="overwrite", partitionBy=list(partition_by) or None)
-        return self.read_table(name, rows.schema).selectExpr(*rows.columns)
+        stored = self.read_table(name, rows.schema)
+        if partition_by and not stored.inputFiles():
+            # A partitioned write of no rows leaves no file that could tell a later reader the columns.
+            return self.write_table(name, rows.limit(0))
+        return stored.selectExpr(*rows.columns) if partition_by else stored
 
     def read_table(self, name: str, schema: StructType | str | None = None) -> DataFrame:
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)

@@ -53,7 +53,7 @@ def clean_payments(
     table = Store(arrivals.sparkSession, child(folder, "table"))
 
     def append(raw: DataFrame, batch_id: int) -> None:
-        table.write_table(f"batch={batch_id}", clean_each_row(raw, locator, settings))
+        table.write_table(f"batch={batch_id}", clean_each_row(standardize(raw, settings.cleaning), locator, settings))
 
     query = start(arrivals.writeStream.foreachBatch(append), folder, every)
     return RunningJob(query, lambda: table.spark.read.parquet(table.folder).drop("batch"))
@@ -113,9 +113,9 @@ def user_totals(
     """
     payments = add_purchase_features(standardize(arrivals, settings.cleaning), settings).where("user_id IS NOT NULL")
     visits = payments.where("is_valid_purchase AND merchant_id IS NOT NULL")
-    events = payments.selectExpr(
-        "user_id", "transaction_date", "is_failed", "loyalty_program", "is_valid_purchase", "net_amount"
-    ).unionByName(first_sightings(visits.selectExpr("user_id", "merchant_id AS new_merchant")), allowMissingColumns=True)
+    new_merchants = first_sightings(visits.selectExpr("user_id", "merchant_id AS new_merchant"))
+    counted = ("user_id", "transaction_date", "is_failed", "loyalty_program", "is_valid_purchase", "net_amount")
+    events = payments.selectExpr(*counted).unionByName(new_merchants, allowMissingColumns=True)
     n_transactions = "count_if(new_merchant IS NULL)"
     users = events.groupBy("user_id").agg(
         *named(

@@ -1,6 +1,6 @@
 -- uses: enriched_payments
 WITH payments AS (
-    SELECT *, list_bool_or([*COLUMNS(lambda c: c LIKE 'dq_%' AND c NOT LIKE 'dq_geo%' AND c NOT LIKE 'dq_duplicate%')]) AS flagged
+    SELECT *, list_bool_or([*COLUMNS(lambda c: c LIKE 'dq_%' AND NOT regexp_matches(c, 'geo|duplicate'))]) AS flagged
     FROM enriched_payments
 )
 SELECT

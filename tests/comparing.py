@@ -49,7 +49,7 @@ def assert_same_records(actual: list[dict], expected: list[dict]) -> None:
     for found, wanted in zip(sorted(actual, key=_sort_key), sorted(expected, key=_sort_key)):
         if found != wanted:
             assert found.keys() == wanted.keys()
-            wrong = {name: (found[name], wanted[name]) for name in wanted if not _close(name, found[name], wanted[name])}
+            wrong = {key: (found[key], wanted[key]) for key in wanted if not _close(key, found[key], wanted[key])}
             assert not wrong, f"(found, expected) {wrong} in {wanted}"
 
 

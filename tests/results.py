@@ -2,21 +2,14 @@
 
 from __future__ import annotations
 
-import importlib
-import inspect
 from concurrent.futures import Future, ThreadPoolExecutor
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-_PACKAGES = ("plans", "segments", "features", "streaming", "cleaning", "analysis", "profiling")
+from paystrata.catalog import all_queries
 
-QUERIES = {
-    name: function
-    for module in (importlib.import_module(f"paystrata.{package}.queries") for package in _PACKAGES)
-    for name, function in inspect.getmembers(module, inspect.isfunction)
-    if function.__module__ == module.__name__ and not name.startswith("_")
-}
+QUERIES = all_queries()
 
 
 def plan_of(rows: DataFrame) -> str:

@@ -45,7 +45,8 @@ def test_only_finite_ascii_decimals_are_numbers(spark):
 
 
 def test_dates_must_be_exact_and_real(spark):
-    unreadable = [" 1/3/2024", "1/3/2024\n", "31/04/2024", "29/2/2023", "1/3/24", "001/3/2024", "1/1/0000", "2024-03-01"]
+    unreadable = [" 1/3/2024", "1/3/2024\n", "31/04/2024", "29/2/2023", "1/1/0000"]
+    unreadable += ["1/3/24", "001/3/2024", "2024-03-01"]
     wanted = {"7/4/2024": date(2024, 4, 7), "29/02/2024": date(2024, 2, 29), **dict.fromkeys(unreadable)}
     assert read(spark, "transaction_date", list(wanted)) == wanted
 
@@ -99,7 +100,8 @@ def test_each_flaw_raises_only_its_own_flags(spark):
 def test_every_row_of_a_repeated_id_is_flagged_and_null_ids_equal_each_other(spark):
     ids = {"a": True, " a": True, "A": False, None: True, "null": True}
     rows = flag_duplicates(standardize(raw(spark, *(payment(transaction_id=i, user_id=f"<{i}>") for i in ids))))
-    assert {user: row[DUPLICATE_FLAG] for user, row in keyed(rows).items()} == {f"<{i}>": flag for i, flag in ids.items()}
+    found = keyed(rows)
+    assert {i: found[f"<{i}>"][DUPLICATE_FLAG] for i in ids} == ids
 
 
 def test_devices(spark):
@@ -128,5 +130,6 @@ def test_audit_of_an_empty_export_has_a_zero_row_per_column(spark):
 
 
 def test_literals_survive_the_sql_parser(spark):
-    values = ["it's \\n ${env:HOME} \\u0041 %_ \n\0", 0.1 + 0.2, -1e-300, float("-inf"), 2**40, True, None, date(1, 1, 1)]
+    text = "it's \\n ${env:HOME} \\u0041 %_ \n\0"
+    values = [text, 0.1 + 0.2, -1e-300, float("-inf"), 2**40, True, None, date(1, 1, 1)]
     assert list(spark.range(1).selectExpr(*map(literal, values)).first()) == values

@@ -22,10 +22,11 @@ _STAR = [
     [103 + radius * math.cos(n * math.tau / 70), radius * math.sin(n * math.tau / 70)]
     for n, radius in enumerate([0.9, 0.3] * 35)
 ]
+_OPEN_CONCAVE_WITH_HEIGHTS = [[101.75, 1.75, 12], [103, 1.75, 12], [103, 3, 12], [102.5, 2, 12], [101.75, 3, 12]]
 SHAPES = {
     7: [[box(100, 0, 102, 2), box(100.5, 0.5, 101.5, 1.5)[::-1]]],
     9: [[box(100.75, 0.75, 101, 1)]],
-    3: [[[[101.75, 1.75, 12], [103, 1.75, 12], [103, 3, 12], [102.5, 2, 12], [101.75, 3, 12]]], [box(99, -1, 99.25, -0.75)]],
+    3: [[_OPEN_CONCAVE_WITH_HEIGHTS], [box(99, -1, 99.25, -0.75)]],
     5: [[box(100, -1, 102, 0), box(101.5, -1.5, 101.75, -0.5), box(101, -0.75, 101.625, -0.25)]],
     8: [[_STAR]],
 }
@@ -42,11 +43,15 @@ def brute_force_match(lat, lon):
     ]
     if around:
         return min(around), None, None
-    metres = {i: min(metres_to_ring(lon, lat, ring) for rings in polygons for ring in rings) for i, polygons in SHAPES.items()}
+    metres = {
+        index: min(metres_to_ring(lon, lat, ring) for rings in polygons for ring in rings)
+        for index, polygons in SHAPES.items()
+    }
     best = min(metres.values())
     if best > 50_000:
         return None, None, None
-    return None, min(i for i in metres if metres[i] <= best + 0.001), pytest.approx(best if best >= 0.001 else 0, abs=1e-6)
+    nearest = min(index for index in metres if metres[index] <= best + 0.001)
+    return None, nearest, pytest.approx(best if best >= 0.001 else 0, abs=1e-6)
 
 
 @pytest.mark.parametrize("max_broadcast", [1000, 1], ids=["broadcast", "by tile"])
@@ -57,7 +62,7 @@ def test_spatial_join_equals_exact_arithmetic_on_edges_holes_and_overlaps(spark,
     shapes = parse_geometry(frame(spark, "admin_boundaries", [feature(i, *parts) for i, parts in SHAPES.items()]))
     matched = PolygonIndex.build(shapes, 50_000, max_broadcast).match(points, points_per_task=20)
 
-    found = {n: (row["containing_idx"], row["nearest_idx"], row["distance_m"]) for n, row in keyed(matched, "n").items()}
+    found = {n: tuple(row.values())[3:] for n, row in keyed(matched, "n").items()}
     assert found == {n: brute_force_match(*spot) for n, spot in enumerate(spots)}
     assert ("Exchange" in plan_of(matched)) == (max_broadcast == 1)
 
@@ -119,7 +124,8 @@ def test_a_feature_collection_reads_like_the_boundary_table(spark, tmp_path):
     ]
     (tmp_path / "areas.geojson").write_text(json.dumps({"type": "FeatureCollection", "features": features}, indent=1))
     from_file = Inputs(admin_boundaries=str(tmp_path / "areas.geojson")).read(spark, "admin_boundaries")
-    found, wanted = (parse_geometry(t).drop("geometry_json") for t in (from_file, frame(spark, "admin_boundaries", rows)))
+    from_table = frame(spark, "admin_boundaries", rows)
+    found, wanted = (parse_geometry(source).drop("geometry_json") for source in (from_file, from_table))
     assert records(found) == records(wanted)
 
 

@@ -11,6 +11,7 @@ from pyspark.errors import PySparkException, StreamingQueryException
 
 from paystrata.cleaning.clean import clean_each_row
 from paystrata.cleaning.geography import CentroidLocator
+from paystrata.cleaning.standardize import standardize
 from paystrata.features.behaviour import user_features
 from paystrata.features.payments import add_purchase_features
 from paystrata.plans.merge import PaymentStore, apply_pulls
@@ -122,7 +123,8 @@ def test_a_stopped_merge_leaves_the_table_readable_and_can_be_rerun(spark, store
 
 
 def test_streamed_pulls_survive_a_replay(store, interrupted):
-    interrupted(lambda pulls, _: jobs.merge_pulls(pulls, store), PaymentStore, "merge", [PULLS[:3], PULLS[2:]], "later_pulls")
+    overlapping = [PULLS[:3], PULLS[2:]]
+    interrupted(lambda pulls, _: jobs.merge_pulls(pulls, store), PaymentStore, "merge", overlapping, "later_pulls")
     assert merged_rows(store) == MERGED
     assert column(store.quarantine.read(), "pull_row_id") == [3]
 
@@ -131,7 +133,8 @@ def test_streamed_cleaning_neither_loses_nor_doubles_rows(spark, interrupted):
     centres = frame(spark, "city_centroids", [(0, "Kota Port", "Coast", "Kota", 1.0, 101.0)])
     locator = CentroidLocator.build(centres, frame(spark, "region_groups", []))
     table = interrupted(lambda arrivals, folder: jobs.clean_payments(arrivals, locator, folder), Store, "write_table")
-    assert_same_records(records(table), records(clean_each_row(raw(spark, *DELIVERIES[0], *DELIVERIES[1]), locator)))
+    at_once = clean_each_row(standardize(raw(spark, *DELIVERIES[0], *DELIVERIES[1])), locator)
+    assert_same_records(records(table), records(at_once))
 
 
 def test_a_late_row_updates_its_own_day_once(interrupted):

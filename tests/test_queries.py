@@ -8,6 +8,8 @@ import numpy as np
 import pytest
 
 from paystrata import statements
+from paystrata.dataset import Dataset
+from paystrata.features.behaviour import behaviour_columns, user_features
 from paystrata.sources.schemas import EXPORT_COLUMNS, PAYMENT_TYPES
 from tests.brute_force import split_csv_line
 from tests.comparing import Expected, assert_same_records, assert_same_rows
@@ -78,7 +80,8 @@ def test_migration_equals_scoring_the_merged_export_from_scratch(results, expect
     columns = (f"{written.get(kind, '{}::VARCHAR').format(name)} AS {name}" for name, kind in PAYMENT_TYPES.items())
     merged.connection.execute(f"CREATE OR REPLACE VIEW raw_transactions AS SELECT {', '.join(columns)} FROM typed")
     before, after = (
-        {row["user_id"]: row["segment_id"] for row in side["score_saved_model"].to_pylist()} for side in (expected, merged)
+        {row["user_id"]: row["segment_id"] for row in side["score_saved_model"].to_pylist()}
+        for side in (expected, merged)
     )
     moves = Counter((before.get(user, -1), after.get(user, -1)) for user in before | after)
     origins = Counter(origin for origin, _ in moves.elements())
@@ -101,12 +104,14 @@ def test_geo_sample_is_a_fair_draw_without_replacement(results, expected):
 
 def test_reach_estimates_are_within_five_percent(results, expected):
     exact = expected.query(
-        """SELECT coalesce(month, 'all'), coalesce(mcc_group, 'all'), count(*), count(DISTINCT user_id), count(DISTINCT merchant_id)
+        """SELECT coalesce(month, 'all'), coalesce(mcc_group, 'all'),
+            count(*), count(DISTINCT user_id), count(DISTINCT merchant_id)
         FROM (SELECT *, coalesce(year_month, 'unknown') AS month FROM enriched_payments WHERE is_valid_purchase)
         GROUP BY CUBE (month, mcc_group)""",
         uses="enriched_payments",
     )
-    found, wanted = (sorted(tuple(row.values()) for row in t.to_pylist()) for t in (results["approx_distinct_reach"], exact))
+    estimated = results["approx_distinct_reach"]
+    found, wanted = (sorted(tuple(row.values()) for row in table.to_pylist()) for table in (estimated, exact))
     assert [row[:3] for row in found] == [row[:3] for row in wanted]
     assert [row[3:] for row in found] == [pytest.approx(row[3:], rel=0.05, abs=3) for row in wanted]
 
@@ -125,3 +130,11 @@ def test_quantile_estimates_are_within_their_rank_error(results, expected):
         assert row["n"] == len(amounts) and row["approx_amount"] in amounts
         assert (amounts < row["approx_amount"]).sum() <= (p + 0.002) * len(amounts) + 1
         assert (amounts <= row["approx_amount"]).sum() >= (p - 0.002) * len(amounts) - 1
+
+
+def test_every_user_feature_is_the_same_on_the_route_for_heavy_users(spark, data_dir, expected):
+    wanted = expected["build_user_features"].select(["user_id", *behaviour_columns()])
+    busiest = wanted.sort_by([("n_transactions", "descending")])["user_id"].to_pylist()
+    payments = Dataset.in_folder(spark, data_dir).payments(categories=True, devices=True, places=True)
+    users = user_features(payments, behaviour_columns(), heavy_users=[None, *busiest[:50], *busiest[-200:]])
+    assert_same_rows(users.toArrow(), wanted)

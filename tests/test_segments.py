@@ -12,7 +12,7 @@ from paystrata.operators.moments import correlations, principal_components
 from paystrata.operators.silhouette import sampled_silhouettes
 from paystrata.segments.labels import LABEL_INPUTS, label_segments
 from paystrata.segments.model import SegmentModel
-from paystrata.segments.scaling import InputScaling, feature_matrix, fit_scaling
+from paystrata.segments.scaling import InputScaling, Scaling
 from paystrata.settings import DEFAULTS, Segmentation
 from tests import brute_force
 from tests.building import column, frame, keyed
@@ -55,7 +55,8 @@ def test_each_k_reports_its_true_inertia_and_silhouette(results, matrix):
         distances = brute_force.squared_distances(points, np.array(row["centres"]))
         assert row["inertia"] == pytest.approx(distances.min(axis=1).sum(), rel=1e-9)
         assert row["inertia"] <= 1.1 * brute_force.best_inertia(points, row["k"])
-        assert row["silhouette"] == pytest.approx(brute_force.silhouettes(points, distances.argmin(axis=1)).mean(), abs=0.05)
+        over_all_users = brute_force.silhouettes(points, distances.argmin(axis=1)).mean()
+        assert row["silhouette"] == pytest.approx(over_all_users, abs=0.05)
 
 
 def test_the_segment_stage_assigns_the_selected_fit_and_names_it_by_the_rule(results, matrix, data_dir):
@@ -97,12 +98,14 @@ def test_projection_equals_the_singular_value_decomposition(results, matrix):
     for number, direction in enumerate(directions[:2], 1):
         signed = direction * np.sign(direction[np.abs(direction).argmax()])
         np.testing.assert_allclose(found[f"pc{number}"], matrix @ signed, atol=1e-8)
-        np.testing.assert_allclose(found[f"explained_ratio_{number}"], strengths[number - 1] ** 2 / (strengths**2).sum())
+        explained = strengths[number - 1] ** 2 / (strengths**2).sum()
+        np.testing.assert_allclose(found[f"explained_ratio_{number}"], explained)
 
 
 def test_planted_clusters_and_a_lone_outlier_are_found_from_a_small_seeding_sample(spark, monkeypatch):
     draw = np.random.default_rng(6)
-    planted = [draw.normal(centre, 0.1, (size, 2)) for centre, size in (([0, 1], 1500), ([2, -1], 1000), ([-4, -1], 500))]
+    sizes = {(0, 1): 1500, (2, -1): 1000, (-4, -1): 500}
+    planted = [draw.normal(centre, 0.1, (size, 2)) for centre, size in sizes.items()]
     points = points_of(spark, np.vstack([*planted, [[300, 300]]]))
     direct = fit(points, [4], seeding_points=100)[4]
     assert direct.sizes.tolist() == [1500, 1000, 500, 1]
@@ -126,7 +129,8 @@ def test_silhouette_of_lone_identical_and_undivided_points(spark):
 
 
 def test_constant_columns_have_no_direction_and_no_correlation(spark):
-    rows = frame(spark, "n bigint, a double, b double, c double", [(1, 0.1, 0.7, 1.0), (2, 0.1, 0.7, 2.0), (3, 0.1, 0.7, np.inf)])
+    values = [(1, 0.1, 0.7, 1.0), (2, 0.1, 0.7, 2.0), (3, 0.1, 0.7, np.inf)]
+    rows = frame(spark, "n bigint, a double, b double, c double", values)
     assert {tuple(row)[1:] for row in principal_components(rows, "n", ["a", "b"]).collect()} == {(0, 0, None, None)}
     assert set(map(tuple, correlations(rows, ["a", "c"]).collect())) == {
         ("a", "a", 3, None),
@@ -139,14 +143,14 @@ def test_constant_columns_have_no_direction_and_no_correlation(spark):
 def test_scaling_fills_with_the_finite_median_and_zeroes_constants(spark):
     rows = [("a", 1.0, None, True), ("b", 3.0, None, True), ("c", np.inf, np.inf, True), ("d", None, None, True)]
     users = frame(spark, "user_id string, lift double, empty double, member boolean", rows)
-    scaling = fit_scaling(users, Segmentation(inputs=("lift", "empty", "member")))
-    assert [item.fill_value for item in scaling] == [2, 0, 1]
-    found = [tuple(row)[1:] for row in feature_matrix(users, scaling).collect()]
+    scaling = Scaling.fit(users, Segmentation(inputs=("lift", "empty", "member")))
+    assert scaling.fills == {"lift": 2, "empty": 0, "member": 1}
+    found = [tuple(row)[1:] for row in scaling.matrix(users).collect()]
     np.testing.assert_allclose(found, [(-(2**0.5), 0, 0), (2**0.5, 0, 0), (0, 0, 0), (0, 0, 0)])
 
 
 def test_a_reloaded_model_scores_alike_and_an_incomplete_one_is_refused(spark, tmp_path):
-    scaling = (InputScaling("spend", 0.0, True, 1.0, 0.5), InputScaling("fixed", 0.0, False, 9.0, 0.0))
+    scaling = Scaling((InputScaling("spend", 0.0, True, 1.0, 0.5), InputScaling("fixed", 0.0, False, 9.0, 0.0)))
     model = SegmentModel(scaling, (2, 5, 8), np.array([[-3.0, 0.0], [-1.0, 0.0], [4.0, 0.0]]))
     model.save(spark, str(tmp_path))
     segmentation = Segmentation(inputs=("spend", "fixed"), log_inputs=())

@@ -20,7 +20,8 @@ def chi_square(spark, table):
 
 def rank_test(spark, first, second, **options):
     rows = [(float(value), True) for value in first] + [(float(value), False) for value in second] + [(None, True)]
-    return tuple(mann_whitney_test(frame(spark, "x double, is_first boolean", rows), "x", "is_first", **options).first())
+    samples = frame(spark, "x double, is_first boolean", rows)
+    return tuple(mann_whitney_test(samples, "x", "is_first", **options).first())
 
 
 def p_values(spark, cases, rate):
@@ -31,7 +32,8 @@ def p_values(spark, cases, rate):
 def test_a_two_by_two_table_gets_the_continuity_correction(spark):
     chi2 = 50 * (abs(12 * 21 - 8 * 9) - 25) ** 2 / (20 * 30 * 21 * 29)
     wanted = {"n": 50, "n_groups": 2, "chi2": chi2, "dof": 1, "p_value": math.erfc(math.sqrt(chi2 / 2))}
-    assert chi_square(spark, [(20, 12), (30, 9), (0, 0)]) == pytest.approx({**wanted, "cramers_v": math.sqrt(chi2 / 50)})
+    found = chi_square(spark, [(20, 12), (30, 9), (0, 0)])
+    assert found == pytest.approx({**wanted, "cramers_v": math.sqrt(chi2 / 50)})
 
 
 def test_the_correction_never_overshoots(spark):
@@ -52,11 +54,13 @@ def test_one_group_or_one_outcome_leaves_nothing_to_test(spark, table):
 
 def test_rank_test_equals_counting_all_pairs(spark):
     draw = random.Random(4)
-    first, second = ([draw.choice([0, draw.randrange(top)]) for _ in range(size)] for top, size in ((300, 250), (200, 310)))
+    first = [draw.choice([0, draw.randrange(300)]) for _ in range(250)]
+    second = [draw.choice([0, draw.randrange(200)]) for _ in range(310)]
     u = sum((a > b) + (a == b) / 2 for a in first for b in second)
     ties = sum(t**3 - t for t in Counter(first + second).values())
     z = (abs(u - 250 * 310 / 2) - 0.5) / math.sqrt(250 * 310 / 12 * (561 - ties / (560 * 559)))
-    assert rank_test(spark, first, second, rows_per_range=20) == (250, 310, u, pytest.approx(math.erfc(z / math.sqrt(2))))
+    p_value = pytest.approx(math.erfc(z / math.sqrt(2)))
+    assert rank_test(spark, first, second, rows_per_range=20) == (250, 310, u, p_value)
 
 
 @pytest.mark.parametrize(

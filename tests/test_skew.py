@@ -8,7 +8,6 @@ import statistics
 from collections import Counter
 
 import numpy as np
-import pandas as pd
 import pytest
 
 from paystrata.operators import skew, summaries
@@ -24,7 +23,7 @@ def skewed():
     """Rows of key, label and amount in which the key "it's" and the null key hold a third each."""
     draw = random.Random(1)
     rows = [
-        (draw.choice(["it's", None, f"k{draw.randrange(40)}"]), draw.choice([None, *"abcé"]), float(draw.randrange(500)))
+        (draw.choice(["it's", None, f"k{draw.randrange(40)}"]), draw.choice([None, *"abcé"]), draw.randrange(500) / 4)
         for _ in range(900)
     ]
     return [*rows, ("empty", None, None), ("tied", "9", 1.0), ("tied", "10", 2.0)]
@@ -55,7 +54,8 @@ def test_a_large_lookup_table_is_not_broadcast_and_heavy_keys_are_spread(spark,
     "heavy", [[], ["it's", None, "empty", "tied"], ["k1"] * skew.MAX_HEAVY_KEYS], ids=["none", "some", "too many"]
 )
 def test_summaries_are_the_same_whichever_keys_count_as_heavy(spark, skewed, heavy):
-    measures = summaries.Measures({"n": "count(*)"}, {"labels": "label", "nothing": "string(NULL)"}, {"middle": "amount"})
+    tallies = {"labels": "label", "nothing": "string(NULL)"}
+    measures = summaries.Measures({"n": "count(*)"}, tallies, {"middle": "amount"})
     rows = frame(spark, "key string, label string, amount double", skewed)
     found = keyed(summaries.summarize_by(rows, "key", measures, heavy), "key")
 
@@ -101,8 +101,12 @@ def test_quantiles_stay_exact_while_brackets_narrow(spark, exact_values):
 @pytest.mark.parametrize("rows_per_range", [10**6, 60])
 def test_percentile_ranks_equal_average_ranks(spark, rows_per_range):
     draw = random.Random(3)
-    rows = [(n, draw.choice([0.0, 0.0, None, draw.random()]), draw.choice([0.3, 0.1 + 0.2, -1.0 * (n % 9)])) for n in range(700)]
-    ranked = percentile_ranks(frame(spark, "n bigint, a double, b double", rows), "n", {"pa": "a", "pb": "b"}, rows_per_range)
+    rows = [
+        (n, draw.choice([0.0, 0.0, None, draw.random()]), draw.choice([0.3, 0.1 + 0.2, -1.0 * (n % 9)]))
+        for n in range(700)
+    ]
+    table = frame(spark, "n bigint, a double, b double", rows)
+    ranked = percentile_ranks(table, "n", {"pa": "a", "pb": "b"}, rows_per_range)
     found = ranked.toArrow().to_pandas()
     assert len(found) == len(rows)
     np.testing.assert_array_equal(found[["pa", "pb"]], found[["a", "b"]].round(9).rank(pct=True))
@@ -117,15 +121,15 @@ def test_running_totals_cross_ranges_of_mixed_keys(spark):
 
 def test_a_sample_ignores_row_order_and_treats_copies_as_members(spark):
     rows = spark.range(30_000).selectExpr("CASE id % 3 WHEN 0 THEN -1 WHEN 1 THEN id END AS key")
-    drawn, again = (Counter(column(sample_rows(table, 900, seed=7), "key")) for table in (rows, rows.repartition(5)))
-    assert drawn == again != Counter(column(sample_rows(rows, 900, seed=8), "key"))
+    drawn, again = (Counter(column(sample_rows(t, ["key"], 900, seed=7), "key")) for t in (rows, rows.repartition(5)))
+    assert drawn == again != Counter(column(sample_rows(rows, ["key"], 900, seed=8), "key"))
     assert drawn.total() == 900
     assert drawn.pop(-1) == pytest.approx(300, abs=60) and drawn.pop(None) == pytest.approx(300, abs=60)
     assert set(drawn.values()) == {1}
 
 
 def test_a_sample_larger_than_the_table_is_the_table(spark):
-    assert sorted(column(sample_rows(spark.range(5).selectExpr("id % 2 AS id"), 9, 1), "id")) == [0, 0, 0, 1, 1]
+    assert sorted(column(sample_rows(spark.range(5).selectExpr("id % 2 AS id"), ["id"], 9, 1), "id")) == [0, 0, 0, 1, 1]
     assert sorted(column(sample_by_key(spark.range(5), "id", 9, 1), "id")) == [0, 1, 2, 3, 4]
 
 

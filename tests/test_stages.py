@@ -7,6 +7,7 @@ import json
 import random
 from dataclasses import replace
 from datetime import date
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -28,9 +29,9 @@ class FakeStages:
     def __init__(self, monkeypatch):
         self.broken = None
         for name, stage in runner.STAGES.items():
-            monkeypatch.setitem(runner.STAGES, name, replace(stage, run=lambda _, config, name=name: self.run(name, config)))
+            monkeypatch.setitem(runner.STAGES, name, replace(stage, run=partial(self.run, name)))
 
-    def run(self, name, config):
+    def run(self, name, spark, config):
         if name == self.broken:
             raise OSError("disk full")
         for output in runner.STAGES[name].writes:
@@ -78,7 +79,8 @@ def test_the_example_configuration_lists_the_defaults():
 
 
 def test_settings_take_the_type_of_their_default_and_refuse_typos():
-    settings = DEFAULTS.override({"calendar": {"lebaran_end": "2024-04-09"}, "proxies": {"signals": {"student": [8299]}}})
+    changes = {"calendar": {"lebaran_end": "2024-04-09"}, "proxies": {"signals": {"student": [8299]}}}
+    settings = DEFAULTS.override(changes)
     assert (settings.calendar.lebaran_end, settings.calendar.lebaran_days) == (date(2024, 4, 9), 3)
     assert (settings.proxies.signals.student, settings.proxies.signals.vehicle) == (("8299",), ("5541",))
     with pytest.raises(ValueError, match="alpah"):
@@ -87,10 +89,18 @@ def test_settings_take_the_type_of_their_default_and_refuse_typos():
 
 def test_the_command_line_reports_a_missing_input(spark, tmp_path, caplog):
     (tmp_path / "run.json").write_text(json.dumps({"inputs": {"raw_transactions": "absent.csv"}, "output": "out"}))
-    assert main(["--config", str(tmp_path / "run.json"), "--stage", "features"]) == 1
+    assert main(["run", "--config", str(tmp_path / "run.json"), "--stage", "features"]) == 1
     assert "run the clean stage first" in caplog.text
 
 
+def test_the_command_line_lists_and_saves_queries(spark, tmp_path, capsys):
+    assert main(["list"]) == 0
+    assert "Payments per day" in capsys.readouterr().out
+    folder = write_tables(tmp_path, raw_transactions=[payment()] * 2)
+    assert main(["query", "daily_volume", folder, "--save", str(tmp_path / "days")]) == 0
+    assert spark.read.parquet(str(tmp_path / "days")).first().n_transactions == 2
+
+
 @pytest.fixture(scope="module")
 def finished_run(spark, tmp_path_factory):
     folder, draw = tmp_path_factory.mktemp("run"), random.Random(7)
@@ -120,18 +130,24 @@ def finished_run(spark, tmp_path_factory):
     )
     with open(folder / "export.csv", "w", newline="") as export:
         csv.writer(export, delimiter=";").writerows([rows[0], *(row.values() for row in rows)])
-    (folder / "codes.csv").write_text("merchant_category_id,description,mcc_group\n5411,Food,Essentials\n5812,Meals,Food & Dining\n")
-    inputs = {"raw_transactions": "export.csv", "merchant_categories": "codes.csv", "admin_boundaries": "admin_boundaries.parquet"}
+    codes = ["merchant_category_id,description,mcc_group", "5411,Food,Essentials", "5812,Meals,Food & Dining"]
+    (folder / "codes.csv").write_text("\n".join(codes))
+    inputs = {
+        "raw_transactions": "export.csv",
+        "merchant_categories": "codes.csv",
+        "admin_boundaries": "admin_boundaries.parquet",
+    }
     settings = {"segmentation": {"k_min": 2, "k_max": 3, "n_starts": 2}}
     (folder / "run.json").write_text(json.dumps({"inputs": inputs, "output": "out", **settings}))
-    assert main(["--config", str(folder / "run.json")]) == 0
+    assert main(["run", "--config", str(folder / "run.json")]) == 0
     return folder
 
 
 def test_the_stored_model_reproduces_the_stored_segments(spark, finished_run):
     store = Store(spark, str(finished_run / "out"))
     scored = SegmentModel.load(spark, store.path(outputs.MODEL)).score(store.read_table(outputs.USERS))
-    found, wanted = (dict(t.select("user_id", "segment_id").collect()) for t in (scored, store.read_table(outputs.SEGMENTS)))
+    stored = store.read_table(outputs.SEGMENTS)
+    found, wanted = (dict(users.select("user_id", "segment_id").collect()) for users in (scored, stored))
     assert found == wanted
     described = store.read_document(outputs.SEGMENT_PROFILES)
     assert [score["k"] for score in described["k_scores"]] == [2, 3]
@@ -146,7 +162,10 @@ def test_every_section_of_the_report_equals_its_sql_statement(finished_run):
     sections = {
         "population_summary": [report["population"]["summary"]],
         "proxy_coverage": report["population"]["proxy_coverage"],
-        "daily_volume": [day | {"transaction_date": date.fromisoformat(day["transaction_date"])} for day in report["volume"]["by_day"]],
+        "daily_volume": [
+            day | {"transaction_date": date.fromisoformat(day["transaction_date"])}
+            for day in report["volume"]["by_day"]
+        ],
         "segment_overview": report["segments"]["overview"],
         "segment_personas": report["segments"]["personas"],
         "segment_profiles": report["segments"]["means"],
@@ -156,6 +175,7 @@ def test_every_section_of_the_report_equals_its_sql_statement(finished_run):
         "cohort_retention_by_city": report["retention"]["cohort_retention_by_city"],
         "repeat_city_test": [report["retention"]["city_test"]],
         "top_repeat_merchants": report["merchants"]["top_repeat"],
+        "promo_source_summary": report["merchants"]["promo_sources"],
         "category_performance": report["categories"]["performance"],
         "top_categories_by_segment": report["categories"]["by_segment"],
         "os_performance": report["devices"]["os_performance"],

@@ -60,13 +60,23 @@ def users(data):
     {
         "regular": {"avg_gap_days": 2, "burstiness": -1, "merchant_diversity": math.log(4), "category_entropy": 0},
         "bursty": {"burstiness": 1 / 3, "active_days": 2, "n_merchants": 1, "merchant_repeat_ratio": 5 / 6},
-        "once": {"cv_net_amount": None, "lebaran_lift": math.inf, "recency_days": 22, "avg_discount_rate_when_used": 0.2},
+        "once": {
+            "cv_net_amount": None,
+            "lebaran_lift": math.inf,
+            "recency_days": 22,
+            "avg_discount_rate_when_used": 0.2,
+        },
         "unreadable": {
             **dict.fromkeys(["avg_net_amount", "median_net_amount", "avg_discount_rate_when_used", "spend_percentile"]),
             **dict.fromkeys(["tenure_days", "recency_days", "primary_city", "work_location_estimate"]),
             **dict.fromkeys(["total_net_amount", "active_months", "primary_city_share", "lebaran_lift"], 0),
         },
-        "cancels": {"cv_net_amount": 0, "primary_city": "Home", "primary_province": "North", "income_proxy_tier": "low"},
+        "cancels": {
+            "cv_net_amount": 0,
+            "primary_city": "Home",
+            "primary_province": "North",
+            "income_proxy_tier": "low",
+        },
         "waiting": {"max_net_amount": 0, "avg_rating": None, "os_version": "10", "work_location_confidence": "none"},
         "parent": {
             "age_bracket_estimate": "25-45 (parent-leaning)",
