@@ -7,7 +7,9 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from paystrata.functions.sql import literal
+from pyspark.sql import DataFrame
+
+from paystrata.functions.sql import derive, literal
 
 
 def squared_distance(coordinates: Sequence[str], centre: Iterable[str]) -> str:
@@ -21,3 +23,15 @@ def nearest_centre(coordinates: Sequence[str], centres: Iterable[Iterable[float]
         for centre, centre_id in zip(centres, ids, strict=True)
     )
     return f"array_min(array({', '.join(candidates)}))"
+
+
+def with_nearest_centre(
+    rows: DataFrame, coordinates: Sequence[str], centres: Iterable[Iterable[float]], ids: Iterable[int], id_column: str
+) -> DataFrame:
+    """Add ``sq_distance`` and ``id_column`` from ``nearest_centre``.
+
+    They come out of a generator, which stops filters on them from being pushed into the formula. The
+    optimizer's work on such a filter doubles with every coordinate, and takes a minute for fifteen.
+    """
+    measured = derive(rows, _nearest=nearest_centre(coordinates, centres, ids))
+    return measured.selectExpr("* EXCEPT (_nearest)", f"inline(array(_nearest)) AS (sq_distance, {id_column})")

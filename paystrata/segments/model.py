@@ -8,8 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from paystrata.functions.distances import nearest_centre
-from paystrata.functions.sql import derive
+from paystrata.functions.distances import with_nearest_centre
 from paystrata.operators.kmeans import refine
 from paystrata.segments.scaling import InputScaling, Scaling
 from paystrata.settings import DEFAULTS, Segmentation
@@ -70,12 +69,9 @@ class SegmentModel:
 
         Only the model's own fill values and scaling are used, so each user is scored on their own.
         """
-        nearest = nearest_centre(self.scaling.coordinates, self.centres, self.segment_ids)
-        return derive(self.scaling.apply(users), _nearest=nearest).selectExpr(
-            f"* EXCEPT (_nearest, {', '.join(self.scaling.coordinates)})",
-            "_nearest.id AS segment_id",
-            "_nearest.sq_distance AS sq_distance",
-        )
+        coordinates = self.scaling.coordinates
+        scaled = self.scaling.apply(users)
+        return with_nearest_centre(scaled, coordinates, self.centres, self.segment_ids, "segment_id").drop(*coordinates)
 
     def refit(self, users: DataFrame, segmentation: Segmentation = DEFAULTS.segmentation) -> tuple[SegmentModel, int]:
         """The model adapted to ``users`` and the iterations that took. Scaling and segment ids carry over."""

@@ -8,7 +8,7 @@ from typing import Any
 import numpy as np
 from pyspark.sql import DataFrame
 
-from paystrata.functions.distances import nearest_centre, squared_distance
+from paystrata.functions.distances import nearest_centre, squared_distance, with_nearest_centre
 from paystrata.functions.sql import derive, literal, named
 from paystrata.operators.kmeans import Fit, fit_kmeans
 from paystrata.operators.silhouette import sampled_silhouettes
@@ -23,7 +23,7 @@ def cluster_users(users: DataFrame, k: int, segmentation: Segmentation = DEFAULT
     scaling = Scaling.fit(users, segmentation)
     points = scaling.points(users)
     fit = _fit(points, [k], k, segmentation)[k]
-    assigned = derive(points, segment_id=_segment_under(fit, scaling))
+    assigned = with_nearest_centre(points, scaling.coordinates, fit.centres, range(k), "segment_id")
     distance = squared_distance(scaling.coordinates, (f"own_mean[{axis}]" for axis in range(len(scaling.inputs))))
     with_mean = derive(assigned, own_mean=f"{literal(fit.means.tolist())}[segment_id]")
     return with_mean.selectExpr("user_id", "segment_id", f"{distance} AS sq_distance")
@@ -42,7 +42,7 @@ def compare_segment_counts(
     points = scaling.points(users)
     ks = range(segmentation.k_min, segmentation.k_max + 1)
     fits = _fit(points, ks, segmentation.k_max + 1, segmentation).values()
-    clusterings = [_segment_under(fit, scaling) for fit in fits]
+    clusterings = [f"{nearest_centre(scaling.coordinates, fit.centres, range(k))}.id" for k, fit in zip(ks, fits)]
     drawn = sampled_silhouettes(points, "user_id", clusterings, segmentation.silhouette_sample, segmentation.seed)
     means = drawn.selectExpr("posexplode(silhouettes)").groupBy("pos").agg(*named(silhouette="avg(col)"))
     return means.selectExpr(
@@ -72,10 +72,6 @@ def segment_silhouettes(scored_users: DataFrame, segmentation: Segmentation = DE
     return drawn.selectExpr("user_id", "clusters[0] AS segment_id", "silhouettes[0] AS silhouette")
 
 
-def _segment_under(fit: Fit, scaling: Scaling) -> str:
-    return f"{nearest_centre(scaling.coordinates, fit.centres, range(len(fit.centres)))}.id"
-
-
 def _fit(points: DataFrame, ks: Sequence[int], min_distinct: int, segmentation: Segmentation) -> dict[int, Fit]:
     return fit_kmeans(
         points,

@@ -17,6 +17,7 @@ from paystrata.settings import DEFAULTS, Segmentation
 from tests import brute_force
 from tests.building import column, frame, keyed
 from tests.comparing import Expected, assert_same_rows
+from tests.results import plan_of
 
 INPUTS = list(DEFAULTS.segmentation.inputs)
 
@@ -163,6 +164,12 @@ def test_a_reloaded_model_scores_alike_and_an_incomplete_one_is_refused(spark, t
         SegmentModel.load(spark, str(tmp_path), replace(segmentation, inputs=("spend", "age")))
 
 
+def test_a_filter_on_the_segment_is_not_pushed_into_the_distance_formula(spark, data_dir):
+    users = spark.range(3).selectExpr(*(f"id AS {name}" for name in INPUTS))
+    plan = plan_of(SegmentModel.load(spark, data_dir).score(users).where("segment_id = 1"))
+    assert all("POWER" not in line for line in plan.splitlines() if "Filter" in line) and "POWER" in plan
+
+
 @pytest.mark.parametrize(
     ("means", "wanted"),
     [
