@@ -135,10 +135,14 @@ def add_life_stage(users: DataFrame, proxies: Proxies = DEFAULTS.proxies) -> Dat
     )
 
 
+def add_telling_proxies(users: DataFrame, proxies: Proxies = DEFAULTS.proxies) -> DataFrame:
+    """Add the columns that hold the ``TELLING_VALUES``, and the category signals behind them."""
+    return add_life_stage(add_category_signals(add_gender_lean(users)), proxies)
+
+
 def add_proxies(users: DataFrame, proxies: Proxies = DEFAULTS.proxies) -> DataFrame:
     """Add all ``PROXY_COLUMNS`` to stored users who have the ``PROXY_INPUTS``."""
-    compared = add_income_tier(add_gender_lean(users))
-    return add_life_stage(add_home_and_work(add_category_signals(compared)), proxies)
+    return add_home_and_work(add_income_tier(add_telling_proxies(users, proxies)))
 
 
 def _tier(value: str, high: float, medium: float) -> str:

@@ -19,6 +19,9 @@ from paystrata.sources.scratch import materialize
 # The most values of one group that the exact step may hold.
 EXACT_VALUES = 250_000
 
+# One task merges all sketches of a group, so at most this many tasks make them, however large the input.
+MAX_SKETCHING_TASKS = 8192
+
 # A sketch reports this many evenly spaced quantiles, each off by at most a tenth of their spacing.
 _GRID = 500
 _SKETCH_ACCURACY = 10 * _GRID
@@ -88,5 +91,5 @@ def _narrowed(bracketed: DataFrame, key: str, value: str, probabilities: Sequenc
                 f"coalesce(get({old}.grid, int(least(greatest({last_step}, 0), {_GRID + 1}))), {old}.high)",
             )
         )
-    sketches = bracketed.groupBy(key).agg(*named(**aggregates))
+    sketches = bracketed.coalesce(MAX_SKETCHING_TASKS).groupBy(key).agg(*named(**aggregates))
     return sketches.selectExpr(key, f"array({', '.join(brackets)}) AS _brackets")

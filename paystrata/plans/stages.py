@@ -17,7 +17,7 @@ from paystrata.plans import outputs
 from paystrata.plans.config import RunConfig
 from paystrata.plans.report import build_report
 from paystrata.segments import profiles
-from paystrata.segments.labels import LABEL_INPUTS, USER_SEGMENT_COLUMNS, add_labels
+from paystrata.segments.labels import LABEL_INPUTS, USER_SEGMENT_COLUMNS, NamedSegments
 from paystrata.segments.model import SegmentModel
 from paystrata.segments.scaling import fill_values
 from paystrata.segments.training import train_model
@@ -66,7 +66,7 @@ def segment_stage(spark: SparkSession, config: RunConfig) -> None:
     if unfilled := [name for name in segmentation.inputs + LABEL_INPUTS if name not in fills]:
         fills |= fill_values(users, unfilled)
 
-    labelled = add_labels(model.score(users), fills)
+    labelled = NamedSegments.among(users, model, fills).assign(users)
     sections = {
         "personas": profiles.segment_personas(labelled, fills),
         "means": profiles.segment_means(labelled, {name: fills[name] for name in segmentation.inputs}),

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from paystrata.functions.sql import literal, named
+from paystrata.operators.quantiles import MAX_SKETCHING_TASKS
 
 # 2^14 HyperLogLog registers give a relative standard error of 0.8%.
 _LOG2_REGISTERS = 14
@@ -21,6 +22,7 @@ def distinct_reach(payments: DataFrame) -> DataFrame:
     """
     cells = (
         payments.where("is_valid_purchase")
+        .coalesce(MAX_SKETCHING_TASKS)
         .groupBy(*named(year_month="coalesce(year_month, 'unknown')", mcc_group="mcc_group"))
         .agg(
             *named(
@@ -44,7 +46,8 @@ def amount_quantiles(payments: DataFrame) -> DataFrame:
     """Estimated quartiles and upper percentiles of gross amounts by status and category group, or ``all``."""
     fractions = literal([percentile / 100 for percentile in _PERCENTILES])
     keys = ["transaction_status_clean", "mcc_group"]
-    groups = payments.groupingSets([keys, keys[:1]], *keys).agg(
+    grouped = payments.coalesce(MAX_SKETCHING_TASKS).groupingSets([keys, keys[:1]], *keys)
+    groups = grouped.agg(
         *named(
             n="count(transaction_amount)",
             amounts=f"percentile_approx(transaction_amount, {fractions}, {_RANK_ACCURACY})",

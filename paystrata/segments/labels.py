@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from paystrata.functions.sql import derive, literal, named, ratio
 from paystrata.operators.skew import lookup_join
-from paystrata.segments.scaling import fill_values, impute
+from paystrata.segments.model import SegmentModel
+from paystrata.segments.scaling import impute
 
 USER_SEGMENT_COLUMNS = ("user_id", "segment_id", "segment_label")
 
@@ -26,13 +28,12 @@ _NAMES = {
 _NAME_OF_THE_REST = "Regular / Steady Spenders"
 
 
-def label_segments(scored_users: DataFrame, fills: Mapping[str, float] | None = None) -> DataFrame:
+def label_segments(scored_users: DataFrame, fills: Mapping[str, float]) -> DataFrame:
     """One row of ``segment_id, n_users, value_score, segment_label`` per segment that has users.
 
     The score adds up the segment's means of ``LABEL_INPUTS``, standardised across segments. Missing
-    values take the median, or their entry in ``fills``. The windows see one row per segment.
+    values take their entry in ``fills``. The windows see one row per segment.
     """
-    fills = fill_values(scored_users, LABEL_INPUTS) if fills is None else fills
     means = (
         impute(scored_users, {name: fills[name] for name in LABEL_INPUTS})
         .groupBy("segment_id")
@@ -51,10 +52,23 @@ def label_segments(scored_users: DataFrame, fills: Mapping[str, float] | None =
     )
 
 
-def add_labels(scored_users: DataFrame, fills: Mapping[str, float] | None = None) -> DataFrame:
-    """Add ``segment_label`` to users. The names are worked out now, so later passes need no join."""
-    names = dict(label_segments(scored_users, fills).selectExpr("segment_id", "segment_label").collect())
-    return derive(scored_users, segment_label=f"cast({literal(names)} AS map<bigint, string>)[segment_id]")
+@dataclass(frozen=True)
+class NamedSegments:
+    """A model with the names that its segments earn among certain users, whose medians are ``fills``."""
+
+    model: SegmentModel
+    names: Mapping[int, str]
+    fills: Mapping[str, float]
+
+    @classmethod
+    def among(cls, users: DataFrame, model: SegmentModel, fills: Mapping[str, float]) -> NamedSegments:
+        labelled = label_segments(model.score(users), fills)
+        return cls(model, dict(labelled.selectExpr("segment_id", "segment_label").collect()), fills)
+
+    def assign(self, users: DataFrame) -> DataFrame:
+        """Add ``segment_id`` and ``segment_label``. Do this last, as every later pass scores the users again."""
+        names = f"cast({literal(self.names)} AS map<bigint, string>)"
+        return derive(self.model.score(users), segment_label=f"{names}[segment_id]")
 
 
 def attach_segments(rows: DataFrame, user_segments: DataFrame) -> DataFrame:

@@ -5,7 +5,8 @@ The queries that describe segments use the saved model whose two tables lie in t
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -63,7 +64,8 @@ def feature_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user's segment under the saved model, without refitting."""
-    return _scored(spark, data_dir).selectExpr("user_id", "segment_id", "sq_distance")
+    model, users = _model_and_users(spark, data_dir)
+    return model.score(users).selectExpr("user_id", "segment_id", "sq_distance")
 
 
 def refit_saved_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -79,12 +81,14 @@ def refit_saved_model(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def segment_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each of a repeatable sample of 5,000 users fits their segment."""
-    return training.segment_silhouettes(_scored(spark, data_dir))
+    model, users = _model_and_users(spark, data_dir)
+    return training.segment_silhouettes(users, model)
 
 
 def label_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The persona name of every segment that has users."""
-    return labels.label_segments(_scored(spark, data_dir))
+    model, users = _model_and_users(spark, data_dir)
+    return labels.label_segments(model.score(users), scaling.fill_values(users, labels.LABEL_INPUTS))
 
 
 def segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,39 +112,36 @@ def attach_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The named segments ranked by size, with their average purchase."""
-    return profiles.segment_overview(labels.add_labels(_scored(spark, data_dir)))
+    return profiles.segment_overview(_labelled(spark, data_dir))
 
 
 def segment_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each segment's size and its means of the clustering inputs and of nine descriptive features."""
-    users = _scored(spark, data_dir, profiles.PROFILE_BEHAVIOUR + INDICATORS)
-    fills = scaling.fill_values(users, _INPUTS)
-    return profiles.segment_means(add_trait_scores(labels.add_labels(users, fills)), fills)
+    more = profiles.PROFILE_BEHAVIOUR + INDICATORS
+    return profiles.segment_means(*_described(spark, data_dir, more, add_trait_scores, filled=_INPUTS))
 
 
 def segment_top_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three most common values of each descriptive attribute in each segment."""
-    users = _scored(spark, data_dir, profiles.PROFILE_HABITS + proxies.PROXY_INPUTS)
-    return profiles.top_values(proxies.add_proxies(labels.add_labels(users)))
+    users, _ = _described(spark, data_dir, profiles.PROFILE_HABITS + proxies.PROXY_INPUTS, proxies.add_proxies)
+    return profiles.top_values(users)
 
 
 def segment_over_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The heuristic proxies that are notably more common in a segment than among all users."""
-    users = labels.add_labels(_scored(spark, data_dir, proxies.LEAN_INPUTS + proxies.LIFE_STAGE_INPUTS))
-    described = proxies.add_life_stage(proxies.add_category_signals(proxies.add_gender_lean(users)))
-    return profiles.standout_proxies(described)
+    users, _ = _described(spark, data_dir, proxies.LEAN_INPUTS + proxies.LIFE_STAGE_INPUTS, proxies.add_telling_proxies)
+    return profiles.standout_proxies(users)
 
 
 def segment_personas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each segment in one row: typical city, income tier, payment habit, standout proxies and purchases."""
-    users = _scored(spark, data_dir, ("payment_profile", *proxies.PROXY_INPUTS))
-    fills = scaling.fill_values(users, labels.LABEL_INPUTS)
-    return profiles.segment_personas(proxies.add_proxies(labels.add_labels(users, fills)), fills)
+    more = ("payment_profile", *proxies.PROXY_INPUTS)
+    return profiles.segment_personas(*_described(spark, data_dir, more, proxies.add_proxies))
 
 
 def segment_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main measures of the business questions by segment, with the number of cases behind each."""
-    return splits.segment_rates(labels.add_labels(_scored(spark, data_dir, splits.RATE_INPUTS)))
+    return splits.segment_rates(_labelled(spark, data_dir, splits.RATE_INPUTS))
 
 
 def top_categories_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,18 +152,18 @@ def top_categories_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_mix_by_loyalty(spark: SparkSession, data_dir: str) -> DataFrame:
     """How loyalty members and non-members spread over the segments."""
-    return splits.mix_by_loyalty(labels.add_labels(_scored(spark, data_dir)))
+    return splits.mix_by_loyalty(_labelled(spark, data_dir))
 
 
 def segment_pending_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which segments consist of users whose payments never resolved."""
     classes = pending_classes(Dataset.in_folder(spark, data_dir).raw)
-    return splits.pending_overlap(labels.add_labels(_scored(spark, data_dir)), classes)
+    return splits.pending_overlap(_labelled(spark, data_dir), classes)
 
 
 def segment_purchase_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distribution of purchase counts in each segment, which exposes rates that rest on few purchases."""
-    return splits.purchase_counts(labels.add_labels(_scored(spark, data_dir)))
+    return splits.purchase_counts(_labelled(spark, data_dir))
 
 
 def _model_inputs(spark: SparkSession, data_dir: str, more: Iterable[str] = ()) -> DataFrame:
@@ -175,11 +176,27 @@ def _model_and_users(spark: SparkSession, data_dir: str, more: Iterable[str] = (
     return ready["model"], ready["users"]
 
 
-def _scored(spark: SparkSession, data_dir: str, more: Iterable[str] = ()) -> DataFrame:
+def _labelled(spark: SparkSession, data_dir: str, more: Iterable[str] = ()) -> DataFrame:
     model, users = _model_and_users(spark, data_dir, more)
-    return model.score(users)
+    return _named(model, users, labels.LABEL_INPUTS).assign(users)
+
+
+def _described(
+    spark: SparkSession,
+    data_dir: str,
+    more: Iterable[str],
+    describe: Callable[[DataFrame], DataFrame],
+    filled: Sequence[str] = labels.LABEL_INPUTS,
+) -> tuple[DataFrame, Mapping[str, float]]:
+    """Labelled users with what ``describe`` adds to them, and their medians of the ``filled`` inputs."""
+    model, users = _model_and_users(spark, data_dir, more)
+    ready = concurrently(spark, {"segments": partial(_named, model, users, filled), "users": partial(describe, users)})
+    return ready["segments"].assign(ready["users"]), ready["segments"].fills
+
+
+def _named(model: SegmentModel, users: DataFrame, filled: Sequence[str]) -> labels.NamedSegments:
+    return labels.NamedSegments.among(users, model, scaling.fill_values(users, filled))
 
 
 def _user_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    users = labels.add_labels(_scored(spark, data_dir))
-    return materialize(users.selectExpr(*labels.USER_SEGMENT_COLUMNS), "segments")
+    return materialize(_labelled(spark, data_dir).selectExpr(*labels.USER_SEGMENT_COLUMNS), "segments")

@@ -36,7 +36,9 @@ class InputScaling:
 
     @property
     def formula(self) -> str:
-        return Scale(self.shift, self.spread).standardize(_prepared(self.feature, self.fill_value, self.log_scaled))
+        """Never null. Saying so with ``coalesce`` spares the generated distance code a null check per term."""
+        prepared = _prepared(self.feature, self.fill_value, self.log_scaled)
+        return f"coalesce({Scale(self.shift, self.spread).standardize(prepared)}, 0D)"
 
 
 @dataclass(frozen=True)

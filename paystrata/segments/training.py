@@ -65,9 +65,11 @@ def train_model(
     return SegmentModel(scaling, tuple(range(k)), np.array(centres[k])), scores
 
 
-def segment_silhouettes(scored_users: DataFrame, segmentation: Segmentation = DEFAULTS.segmentation) -> DataFrame:
-    """The ``silhouette`` of a repeatable sample of users who have a ``segment_id``, scaled as they are today."""
-    points = Scaling.fit(scored_users, segmentation).points(scored_users)
+def segment_silhouettes(
+    users: DataFrame, model: SegmentModel, segmentation: Segmentation = DEFAULTS.segmentation
+) -> DataFrame:
+    """The ``silhouette`` of a repeatable sample of users under ``model``, with distances in their own scaling."""
+    points = Scaling.fit(users, segmentation).points(model.score(users))
     drawn = sampled_silhouettes(points, "user_id", ["segment_id"], segmentation.silhouette_sample, segmentation.seed)
     return drawn.selectExpr("user_id", "clusters[0] AS segment_id", "silhouettes[0] AS silhouette")
 

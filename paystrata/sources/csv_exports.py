@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from paystrata.functions.sql import derive, literal, named
 from paystrata.operators.skew import lookup_join
 from paystrata.settings import DEFAULTS, Cleaning
-from paystrata.sources.schemas import EXPORT_COLUMNS, require_columns
+from paystrata.sources.schemas import EXPORT_COLUMNS, as_export
 from paystrata.sources.scratch import materialize
 
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
@@ -24,7 +24,7 @@ def read_csv_export(spark: SparkSession, path: str, cleaning: Cleaning = DEFAULT
     """
     reader = spark.read.options(header=True, escape='"', enforceSchema=False)
     export = reader.csv(path, sep=cleaning.csv_separator, multiLine=cleaning.csv_multiline)
-    return require_columns(export, EXPORT_COLUMNS, f"The export at {path}").fillna("")
+    return as_export(export, path).fillna("")
 
 
 def read_export_lines(spark: SparkSession, path: str) -> DataFrame:

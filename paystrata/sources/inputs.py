@@ -10,7 +10,7 @@ from paystrata.settings import DEFAULTS, Cleaning
 from paystrata.sources import files
 from paystrata.sources.csv_exports import read_csv_export
 from paystrata.sources.geojson import read_feature_collection
-from paystrata.sources.schemas import EXPORT_COLUMNS, INPUT_TABLES, require_columns
+from paystrata.sources.schemas import INPUT_TABLES, as_export
 
 # Without one of these there is simply nothing to look up.
 _OPTIONAL = ("province_aliases", "region_groups", "city_centroids")
@@ -57,7 +57,7 @@ class Inputs:
         if name == "raw_transactions":
             if path.endswith(_CSV_SUFFIXES):
                 return read_csv_export(spark, path, cleaning)
-            return require_columns(spark.read.parquet(path), EXPORT_COLUMNS, f"The export at {path}")
+            return as_export(spark.read.parquet(path), path)
         if name == "admin_boundaries" and path.endswith((".json", ".geojson")):
             return read_feature_collection(spark, path)
         if path.endswith(_CSV_SUFFIXES):

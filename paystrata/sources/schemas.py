@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
@@ -48,9 +48,8 @@ INPUT_TABLES = {
 }
 
 
-def require_columns(table: DataFrame, columns: Iterable[str], source: str) -> DataFrame:
-    """Exactly ``columns`` of ``table``, or an error that names the absent ones."""
-    columns = list(columns)
-    if absent := [name for name in columns if name not in table.columns]:
-        raise ValueError(f"{source} lacks the required columns {absent}")
-    return table.selectExpr(*columns)
+def as_export(table: DataFrame, path: str) -> DataFrame:
+    """The 17 export columns of the table read from ``path``, as text, or an error that names the absent ones."""
+    if absent := [name for name in EXPORT_COLUMNS if name not in table.columns]:
+        raise ValueError(f"The export at {path} lacks the required columns {absent}")
+    return table.selectExpr(*(f"string({name}) AS {name}" for name in EXPORT_COLUMNS))

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
-import math
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 
 from paystrata import statements
 
+# Relative and absolute error. Tiny p-values must agree in their digits; distances are differences of large numbers.
+_TOLERANCES = {"p_value": (1e-8, 1e-300), "distance_m": (1e-9, 1e-6)}
+
 
 class Expected:
     """The results of the SQL statements over the tables in some folders, each computed once."""
@@ -38,34 +41,32 @@ class Expected:
 
 
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
-    assert [(field.name, _kind(field.type)) for field in actual.schema] == [
-        (field.name, _kind(field.type)) for field in expected.schema
-    ]
-    assert_same_records(actual.to_pylist(), expected.to_pylist())
+    """The same columns, types and rows."""
+    assert [(field.name, field.type) for field in actual.schema] == [(f.name, f.type) for f in expected.schema]
+    _assert_same_values(actual, expected)
 
 
 def assert_same_records(actual: list[dict], expected: list[dict]) -> None:
     assert len(actual) == len(expected)
-    for found, wanted in zip(sorted(actual, key=_sort_key), sorted(expected, key=_sort_key)):
-        if found != wanted:
-            assert found.keys() == wanted.keys()
-            wrong = {key: (found[key], wanted[key]) for key in wanted if not _close(key, found[key], wanted[key])}
-            assert not wrong, f"(found, expected) {wrong} in {wanted}"
-
-
-def _kind(arrow_type: pa.DataType) -> str:
-    return str(arrow_type).replace("large_", "").replace("_view", "")
-
-
-def _sort_key(row: dict) -> tuple:
-    """Exact values come first, so that rounding decides the order only among otherwise equal rows."""
-    exact = [repr(value) for value in row.values() if not isinstance(value, float)]
-    return exact, [round(value, 7) for value in row.values() if isinstance(value, float)]
-
-
-def _close(name: str, found: object, wanted: object) -> bool:
-    if not (isinstance(found, float) and isinstance(wanted, float)):
-        return found == wanted
-    if name == "p_value":
-        return math.isclose(found, wanted, rel_tol=1e-8, abs_tol=1e-300)
-    return math.isclose(found, wanted, rel_tol=1e-9, abs_tol=1e-6 if name == "distance_m" else 1e-9)
+    if expected:
+        _assert_same_values(pa.Table.from_pylist(actual), pa.Table.from_pylist(expected))
+
+
+def _assert_same_values(actual: pa.Table, expected: pa.Table) -> None:
+    assert (actual.num_rows, actual.column_names) == (expected.num_rows, expected.column_names)
+    actual, expected = _sorted(actual), _sorted(expected)
+    for name, found, wanted in zip(expected.column_names, actual.columns, expected.columns):
+        if found.equals(wanted):
+            continue
+        assert found.is_null().equals(wanted.is_null()), f"different nulls in {name}"
+        if pa.types.is_floating(wanted.type):
+            relative, absolute = _TOLERANCES.get(name, (1e-9, 1e-9))
+            np.testing.assert_allclose(found.drop_null(), wanted.drop_null(), relative, absolute, False, name)
+        else:
+            np.testing.assert_array_equal(found.drop_null(), wanted.drop_null(), name)
+
+
+def _sorted(table: pa.Table) -> pa.Table:
+    """Exact columns come first, so that rounding errors can only reorder otherwise equal rows."""
+    fields = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
+    return table.sort_by([(field.name, "ascending") for field in fields])
