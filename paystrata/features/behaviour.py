@@ -71,9 +71,15 @@ def user_features(
     user. ``heavy_users`` is the result of ``heavy_keys``, if the caller has it already.
     """
     formulas = _formulas_for(columns, settings)
-    measures, overall = measures_for(formulas, settings), _used(OVERALL, formulas)
+    measures = measures_for(formulas, settings)
     rows = payments.selectExpr("user_id", *payment_columns(measures, payments.columns))
-    users = summarize_by(rows, "user_id", measures, heavy_users)
+    summary = summarize_by(rows, "user_id", measures, heavy_users)
+
+    # Features that compare a user with the whole table must wait until all users are summarised and stored.
+    overall = _used(OVERALL, formulas)
+    waiting = {name: formula for name, formula in formulas.items() if _used(OVERALL, {name: formula})}
+    ready = {name: formula for name, formula in formulas.items() if name not in waiting}
+    users = _select(summary, ready | {name: name for name in _used(measures.formulas, waiting | overall)})
     if stored or overall:
         users = materialize(users, "users")
     if overall:
@@ -81,7 +87,7 @@ def user_features(
         users = derive(users, **dict(zip(overall, map(literal, figures))))
     if not keep_anonymous:
         users = users.where("user_id IS NOT NULL")
-    return users.selectExpr("user_id", *(f"{formula} AS {name}" for name, formula in formulas.items()))
+    return _select(users, {name: waiting.get(name, name) for name in formulas})
 
 
 def measures_for(columns: Iterable[str], settings: Settings = DEFAULTS) -> Measures:
@@ -97,7 +103,12 @@ def payment_columns(measures: Measures, candidates: Iterable[str]) -> list[str]:
     return list(_used(dict.fromkeys(candidates), measures.formulas))
 
 
+def _select(users: DataFrame, formulas: Mapping[str, str]) -> DataFrame:
+    return users.selectExpr("user_id", *(f"{formula} AS {name}" for name, formula in formulas.items()))
+
+
 def _used(definitions: Mapping[str, Any], formulas: Mapping[str, str]) -> dict[str, Any]:
+    """The ``definitions`` whose names occur in any of the ``formulas``."""
     words = set(re.findall(r"\w+", " ".join(formulas.values())))
     return {name: definition for name, definition in definitions.items() if name in words}
 

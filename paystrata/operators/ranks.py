@@ -29,9 +29,10 @@ def percentile_ranks(
     Tied rows share their average rank. Values are rounded to nine decimals first, so that the order of
     a floating-point sum cannot split a tie. ``key`` is unique and never null.
     """
-    values = ", ".join(f"round(double({formula}), 9)" for formula in formulas.values())
-    cells = rows.selectExpr(key, f"posexplode(array({values})) AS (measure, value)").where("value IS NOT NULL")
-    cells = _with_ranges(cells, ["measure", "value"], rows_per_range)
+    values = ", ".join(f"double({formula})" for formula in formulas.values())
+    exact = rows.selectExpr(key, f"posexplode(array({values})) AS (measure, value)").where("value IS NOT NULL")
+    rounded = derive(exact, value="if(abs(value) < 1e15, rint(value * 1e9) / 1e9, value)")
+    cells = _with_ranges(rounded, ["measure", "value"], rows_per_range)
 
     ranges = derive(
         cells.groupBy("measure", "_range").agg(*named(n_inside="count(*)")),
