@@ -111,9 +111,9 @@ class BoundaryLocator:
 
     def locate(self, points: DataFrame) -> DataFrame:
         """Add ``PLACE_COLUMNS`` to rows with ``lat`` and ``lon``."""
-        return self.explain(points).drop("feature_idx", "distance_m")
+        return self.match(points).drop("feature_idx", "distance_m")
 
-    def explain(self, points: DataFrame) -> DataFrame:
+    def match(self, points: DataFrame) -> DataFrame:
         """``locate``, and also the matched ``feature_idx`` and for a nearest match its ``distance_m``."""
         matched = self.index.match(points).selectExpr(
             "* EXCEPT (containing_idx, nearest_idx)",

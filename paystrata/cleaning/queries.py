@@ -102,4 +102,4 @@ def _matched_points(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = map(data.table, ("admin_boundaries", "province_aliases", "region_groups"))
     points = geography.add_coordinates(data.standardized).groupBy("lat", "lon")
     complete = points.agg(*named(n_transactions="count(lat, lon)")).where("n_transactions > 0")
-    return geography.BoundaryLocator.build(*tables).explain(complete)
+    return geography.BoundaryLocator.build(*tables).match(complete)

@@ -27,7 +27,10 @@ _PAIRS_PER_STEP = 250_000
 
 
 class _Grid:
-    """Finds the boxes that a point may lie in."""
+    """Finds the boxes that a point lies in.
+
+    A cell is half the root-mean-square box in size, so the boxes fill at most 16 cells each on average.
+    """
 
     def __init__(self, west: np.ndarray, east: np.ndarray, south: np.ndarray, north: np.ndarray):
         self._box = west, east, south, north
@@ -79,6 +82,7 @@ class ChainMatcher:
     def match(self, lat: pa.Array, lon: pa.Array) -> pa.StructArray:
         """Each point's ``containing_idx``, or failing that its ``nearest_idx`` and ``distance_m``."""
         with np.errstate(all="ignore"):
+            # A complex number holds both coordinates, so that repeated points can be matched once.
             written = lon.to_numpy(zero_copy_only=False) + 1j * lat.to_numpy(zero_copy_only=False)
             points, copy_of = np.unique(written, return_inverse=True)
             containing = self._containing(points.real, points.imag)

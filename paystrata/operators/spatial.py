@@ -34,6 +34,8 @@ _MATCH = "containing_idx bigint, nearest_idx bigint, distance_m double"
 
 @dataclass(frozen=True)
 class PolygonIndex:
+    """The chains of some polygons, with a broadcast copy in ``shared_chains`` if they were counted to be few."""
+
     chains: DataFrame
     reach_m: float
     shared_chains: Broadcast | None
@@ -66,6 +68,7 @@ class PolygonIndex:
         return points.withColumn("_match", match_points("lat", "lon")).selectExpr("* EXCEPT (_match)", "_match.*")
 
     def _match_by_tile(self, points: DataFrame, points_per_task: int) -> DataFrame:
+        """Each tile gets the chains within reach of it, and those that a ray to the east from it can meet."""
         reach_m = self.reach_m
 
         def match_tile(spots: pa.Table, chains: pa.Table) -> pa.Table:

@@ -48,9 +48,9 @@ class UserStore:
         if done == latest:
             return
 
-        changed_ids = payments.changed_keys(after=done, until=latest)
-        before_and_after = payments.read(done).union(payments.read(latest)).selectExpr("transaction_id", "user_id")
-        owners = with_key_in(before_and_after, changed_ids, "transaction_id").select("user_id").distinct()
+        pulled = payments.changes(after=done, until=latest)
+        replaced = with_key_in(payments.read(done), pulled.select("transaction_id").distinct(), "transaction_id")
+        owners = replaced.select("user_id").union(pulled.select("user_id")).distinct()
         with materialized(owners, "owners") as affected:
             exported = self.users.read(0).selectExpr("user_id", "true AS was_exported")
             recomputed = self._features(with_key_in(payments.read(latest), affected, "user_id"))

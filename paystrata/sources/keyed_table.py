@@ -67,11 +67,11 @@ class KeyedTable:
         newest = derive(changes, _age=age).where("_age = 1") if len(change_folders) > 1 else changes
         return unchanged.union(newest.where("NOT _deleted").selectExpr(*snapshot.columns))
 
-    def changed_keys(self, after: int, until: int) -> DataFrame:
-        """The distinct keys that the versions above ``after`` and up to ``until`` wrote or deleted."""
+    def changes(self, after: int, until: int) -> DataFrame:
+        """The rows that the versions above ``after`` and up to ``until`` wrote or deleted."""
         names = [name for name in files.list_names(self.spark, self.folder) if name.endswith(_CHANGES)]
         folders = [files.child(self.folder, name) for name in names if after < _version_of(name) <= until]
-        return self.spark.read.parquet(*folders).select(self.key).distinct()
+        return self.spark.read.parquet(*folders).drop("_deleted", "_version")
 
     def _folders(self, version: int | None) -> list[str]:
         """The newest snapshot up to ``version``, followed by the changes after it."""

@@ -152,6 +152,6 @@ def test_keyed_table_upserts_deletes_compacts_and_keeps_versions(spark, tmp_path
 
     assert (state(), state(1), state(0)) == ([5, 7, 8, 9], [3, 4, 5, 6], [1, 2, 3, 4])
     assert {Path(path).parent.name for path in table.read().inputFiles()} == {"0000000003.snapshot"}
-    assert set(column(table.changed_keys(after=1, until=3), "key")) == {"b", "c", None}
+    assert set(column(table.changes(after=1, until=3), "key")) == {"b", "c", None}
     with pytest.raises(ValueError, match="already at version 3"):
         table.upsert(frame(spark, schema, []), version=3)
