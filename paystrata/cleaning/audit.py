@@ -8,27 +8,18 @@ from typing import Any
 from pyspark.sql import DataFrame
 
 from paystrata.cleaning.clean import ALL_FLAGS
+from paystrata.cleaning.standardize import standardize
 from paystrata.functions import text
 from paystrata.functions.sql import derive, literal, named, ratio
 from paystrata.operators.concurrency import concurrently
 from paystrata.settings import DEFAULTS, Cleaning
 from paystrata.sources.schemas import EXPORT_COLUMNS
+from paystrata.sources.scratch import materialized
 from paystrata.sources.storage import records
 
 _DISTINCT_COUNTS = {"n_users": "user_id", "n_merchants": "merchant_id", "n_mcc_categories": "merchant_category_id"}
 _SUMMARY_ITEMS = ("n_transactions", *_DISTINCT_COUNTS, "geo_match_coverage_pct")
 
-# The columns of the clean table that the report reads.
-REPORTED_COLUMNS = (
-    *_DISTINCT_COUNTS.values(),
-    "transaction_date",
-    "transaction_status_clean",
-    "geo_match_method",
-    "province",
-    "city",
-    *ALL_FLAGS,
-)
-
 # What ``report_figures`` needs of a stored report.
 REPORT_SCHEMA = """
     summary map<string, double>,
@@ -46,6 +37,7 @@ def audit_missing(raw: DataFrame, cleaning: Cleaning = DEFAULTS.cleaning) -> Dat
     A padded token counts as both. Text that is nothing but white space is a token, not padding.
     """
     rows = raw.selectExpr(f"array({', '.join(EXPORT_COLUMNS)}) AS cells", "true AS is_row")
+    # One uncounted row makes every column appear even for an empty export.
     placeholder = raw.sparkSession.sql(f"SELECT array_repeat(string(NULL), {len(EXPORT_COLUMNS)}), false")
     cells = rows.union(placeholder).selectExpr("posexplode(cells) AS (position, written)", "is_row")
     counts = (
@@ -71,39 +63,60 @@ def audit_missing(raw: DataFrame, cleaning: Cleaning = DEFAULTS.cleaning) -> Dat
     )
 
 
-def dataset_summary(clean: DataFrame) -> DataFrame:
-    """One row: the number of payments, their first and last date, the located percentage and each flag's count."""
-    return clean.selectExpr(
-        "count(*) AS n_transactions",
-        "min(transaction_date) AS first_date",
-        "max(transaction_date) AS last_date",
-        "try_divide(100 * count_if(NOT dq_geo_unmatched), count(*)) AS geo_match_coverage_pct",
-        *(f"count_if({flag}) AS {flag}" for flag in ALL_FLAGS),
+def quality_cells(clean: DataFrame) -> DataFrame:
+    """Rows, dates and flag counts per status and place: all that the report needs of the clean table."""
+    return clean.groupBy("transaction_status_clean", "geo_match_method", "province", "city").agg(
+        *named(
+            n_rows="count(*)",
+            first_date="min(transaction_date)",
+            last_date="max(transaction_date)",
+            **{flag: f"count_if({flag})" for flag in ALL_FLAGS},
+        )
     )
 
 
-def distinct_counts(clean: DataFrame) -> DataFrame:
-    """One row with the exact numbers of users, merchants and category codes."""
-    return clean.selectExpr(*(f"count(DISTINCT {column}) AS {name}" for name, column in _DISTINCT_COUNTS.items()))
+def dataset_summary(cells: DataFrame) -> DataFrame:
+    """One row: the number of payments, their first and last date, the located percentage and each flag's count."""
+    return cells.selectExpr(
+        "coalesce(sum(n_rows), 0) AS n_transactions",
+        "min(first_date) AS first_date",
+        "max(last_date) AS last_date",
+        "100 * sum(n_rows - dq_geo_unmatched) / sum(n_rows) AS geo_match_coverage_pct",
+        *(f"coalesce(sum({flag}), 0) AS {flag}" for flag in ALL_FLAGS),
+    )
 
 
-def rows_by(clean: DataFrame, *columns: str) -> DataFrame:
+def rows_by(cells: DataFrame, *columns: str) -> DataFrame:
     """``n_rows`` per combination of non-null ``columns``, largest first."""
-    counts = clean.groupBy(*columns).agg(*named(n_rows="count(*)")).dropna()
+    counts = cells.groupBy(*columns).agg(*named(n_rows="sum(n_rows)")).dropna()
     return counts.orderBy(counts.n_rows.desc(), *columns)
 
 
+def distinct_counts(payments: DataFrame) -> DataFrame:
+    """One row with the exact numbers of users, merchants and category codes."""
+    return payments.selectExpr(*(f"count(DISTINCT {column}) AS {name}" for name, column in _DISTINCT_COUNTS.items()))
+
+
 def quality_report(raw: DataFrame, clean: DataFrame, cleaning: Cleaning = DEFAULTS.cleaning) -> dict[str, Any]:
-    """The report as a nested document. ``clean`` is read several times, so it should be stored."""
-    sections = {
-        "missing": audit_missing(raw, cleaning),
-        "summary": dataset_summary(clean),
-        "distinct": distinct_counts(clean),
-        "statuses": rows_by(clean, "transaction_status_clean"),
-        "geo_methods": rows_by(clean, "geo_match_method"),
-        "cities": rows_by(clean, "province", "city"),
+    """The report as a nested document. ``clean`` is read once, so it need not be stored."""
+
+    def from_clean() -> dict[str, list]:
+        with materialized(quality_cells(clean), "quality") as cells:
+            sections = {
+                "summary": dataset_summary(cells),
+                "statuses": rows_by(cells, "transaction_status_clean"),
+                "geo_methods": rows_by(cells, "geo_match_method"),
+                "cities": rows_by(cells, "province", "city"),
+            }
+            return concurrently(raw.sparkSession, {name: partial(records, rows) for name, rows in sections.items()})
+
+    jobs = {
+        "clean": from_clean,
+        "missing": lambda: records(audit_missing(raw, cleaning)),
+        "distinct": lambda: records(distinct_counts(standardize(raw, cleaning))),
     }
-    found = concurrently(raw.sparkSession, {name: partial(records, rows) for name, rows in sections.items()})
+    found = concurrently(raw.sparkSession, jobs)
+    found |= found.pop("clean")
     totals = found["summary"][0] | found["distinct"][0]
     missing = {row.pop("column_name"): row for row in found["missing"]}
     return {

@@ -10,7 +10,7 @@ from paystrata.cleaning.flags import QUALITY_FLAGS, flag_duplicates, flag_rows
 from paystrata.cleaning.standardize import STANDARD_COLUMNS
 from paystrata.dataset import Dataset
 from paystrata.functions.sql import named
-from paystrata.sources.scratch import materialize, scratch_folder
+from paystrata.sources.scratch import scratch_folder
 from paystrata.sources.storage import Store
 
 _FEATURE = ("feature_idx", "province", "city")
@@ -87,9 +87,8 @@ def enrich_geo(spark: SparkSession, data_dir: str) -> DataFrame:
 def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The figures of the export's quality report, read back from the JSON document that is published."""
     data = Dataset.in_folder(spark, data_dir)
-    clean = materialize(data.clean().selectExpr(*audit.REPORTED_COLUMNS), "clean")
     store = Store(spark, scratch_folder(spark, "quality"))
-    store.write_document("report.json", audit.quality_report(data.raw, clean))
+    store.write_document("report.json", audit.quality_report(data.raw, data.clean()))
     return audit.report_figures(store.scan_document("report.json", audit.REPORT_SCHEMA))
 
 

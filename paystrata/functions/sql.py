@@ -76,7 +76,7 @@ def stacked(columns: Iterable[str], rows: Iterable[Iterable[str]]) -> str:
 
 
 def count_up_to(value: str, sorted_array: str, size: int) -> str:
-    """How many elements of a sorted array of ``size`` elements are at most ``value``, by binary search."""
+    """How many of the ``size`` elements of a sorted array are at most ``value``, by binary search; never null."""
     steps = [2**power for power in reversed(range(max(size, 1).bit_length()))]
     advance = f"if(get({sorted_array}, _found + _step - 1) <= {value}, _found + _step, _found)"
-    return f"aggregate({literal(steps)}, 0, (_found, _step) -> {advance})"
+    return f"coalesce(aggregate({literal(steps)}, 0, (_found, _step) -> {advance}), 0)"

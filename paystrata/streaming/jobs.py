@@ -84,13 +84,15 @@ def duplicate_ids(
 ) -> RunningJob:
     """Keep a table of the ids that arrived more than once. One version means resends, more mean a conflict.
 
-    Every version is a state row of its own, holding a SHA-256 of the typed values, so no state row grows.
+    Every version is a state row of its own, holding a 128-bit hash of the typed values, so no state row grows.
     """
     payments = standardize(arrivals, settings.cleaning).where("transaction_id IS NOT NULL")
-    digest = f"unhex(sha2(to_json(struct({', '.join(EXPORT_COLUMNS)})), 256)) AS new_version"
-    events = payments.selectExpr("transaction_id", "transaction_date").unionByName(
-        first_sightings(payments.selectExpr("transaction_id", digest)), allowMissingColumns=True
-    )
+    # The hash skips nulls, so it is also told where they are.
+    values = ", ".join(f"{name}, isnull({name})" for name in EXPORT_COLUMNS)
+    halves = (f"xxhash64(1, {values}) AS new_version", f"xxhash64(2, {values}) AS second_half")
+    new_versions = first_sightings(payments.selectExpr("transaction_id", *halves))
+    dated = payments.selectExpr("transaction_id", "transaction_date")
+    events = dated.unionByName(new_versions, allowMissingColumns=True)
     ids = events.groupBy("transaction_id").agg(
         *named(
             n_rows="count_if(new_version IS NULL)",

@@ -20,8 +20,9 @@ from paystrata.sources.keyed_table import KeyedTable
 from paystrata.sources.schemas import INPUT_TABLES
 from paystrata.sources.storage import Store
 from paystrata.streaming import jobs
+from paystrata.streaming.queries import stream_duplicate_ids
 from paystrata.streaming.runtime import read_arrivals
-from tests.building import arrow_table, column, frame, keyed, payment, pending, pull, raw, records
+from tests.building import arrow_table, column, frame, keyed, payment, pending, pull, raw, records, write_tables
 from tests.comparing import assert_same_records
 
 EXPORT = [
@@ -152,6 +153,12 @@ def test_ids_are_remembered_across_a_restart(interrupted):
     ]
 
 
+def test_a_value_that_moves_to_the_next_column_makes_another_version(spark, tmp_path):
+    versions = [payment(merchant_id="x", merchant_name=""), payment(merchant_id="", merchant_name="x")]
+    folder = write_tables(tmp_path, raw_transactions=versions)
+    assert column(stream_duplicate_ids(spark, folder), "n_versions") == [2]
+
+
 def test_days_and_merchants_seen_in_two_batches_count_once(interrupted):
     assert sorted(map(tuple, interrupted(jobs.user_totals, KeyedTable, "upsert").collect())) == [
         ("ayu", 5, date(2024, 3, 1), date(2024, 3, 12), 2, 0, False, 4, 2, 4000),
