@@ -7,7 +7,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paystrata.functions.sql import derive, one_of
+from paystrata.functions.sql import derive, named, one_of
 from paystrata.sources.files import input_bytes
 
 # A key is heavy from about this many rows.
@@ -17,6 +17,8 @@ MAX_HEAVY_KEYS = 2_000
 BROADCAST_BYTES = 32 * 1024**2
 
 _HITS_OF_A_HEAVY_KEY = 100
+# The fixed size of a broadcast Bloom filter, in 64-bit words. With 20 million keys it lets 5% of others through.
+_BLOOM_WORDS = 2**21
 
 
 def heavy_keys(rows: DataFrame, key: str, heavy_rows: int = HEAVY_ROWS) -> list[Any]:
@@ -45,7 +47,7 @@ def lookup_join(
     table = table.withColumnRenamed(key, "_lookup_key")
     same_key = f"{key} <=> _lookup_key"
     if broadcast is None:
-        broadcast = input_bytes(table) <= BROADCAST_BYTES
+        broadcast = _fits_broadcast(table)
     if broadcast:
         return rows.join(F.broadcast(table), F.expr(same_key), "left").drop("_lookup_key")
 
@@ -61,10 +63,33 @@ def lookup_join(
 
 
 def with_key_in(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
-    """The ``rows`` whose key occurs in ``table``, which has one row per key. Null keys match."""
-    return lookup_join(rows, table.selectExpr(key, "true AS _listed"), key).where("_listed").drop("_listed")
+    """The ``rows`` whose key occurs in ``table``, which has one row per key. Null keys match.
+
+    If the table is too large to broadcast, only the rows that pass a Bloom filter of its keys are shuffled.
+    """
+    candidates = rows if _fits_broadcast(table) else _bloom_join(rows, table, key, "left_semi")
+    return _marked(candidates, table, key).where("_listed").drop("_listed")
 
 
 def with_key_not_in(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
-    """The other ``rows``."""
-    return lookup_join(rows, table.selectExpr(key, "true AS _listed"), key).where("_listed IS NULL").drop("_listed")
+    """The other ``rows``. With a large table they are read twice, so that most of them skip the shuffle."""
+    small = _fits_broadcast(table)
+    candidates = rows if small else _bloom_join(rows, table, key, "left_semi")
+    absent = _marked(candidates, table, key).where("_listed IS NULL").drop("_listed")
+    return absent if small else absent.union(_bloom_join(rows, table, key, "left_anti"))
+
+
+def _fits_broadcast(table: DataFrame) -> bool:
+    return input_bytes(table) <= BROADCAST_BYTES
+
+
+def _marked(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    return lookup_join(rows, table.selectExpr(key, "true AS _listed"), key)
+
+
+def _bloom_join(rows: DataFrame, table: DataFrame, key: str, how: str) -> DataFrame:
+    """A join that matches every key of ``table`` and a few others. Each key sets three bits of one word."""
+    word = f"(xxhash64({key}) & {_BLOOM_WORDS - 1})"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright(xxhash64({key}), {shift}) & 63))" for shift in (40, 48, 56))
+    words = table.groupBy(*named(_word=word)).agg(*named(_bits=f"bit_or({bits})"))
+    return rows.join(F.broadcast(words), F.expr(f"{word} = _word AND (({bits}) & ~_bits) = 0"), how)

@@ -77,7 +77,7 @@ class PaymentStore:
     def _upsert(self, pulls: DataFrame) -> None:
         with materialized(newest_versions(pulls, self.cleaning), "versions") as newest:
             held = (
-                with_key_in(self.payments.read(), newest, "transaction_id")
+                with_key_in(self.payments.unresolved(), newest, "transaction_id")
                 .groupBy("transaction_id")
                 .agg(*named(held_version=f"max({_VERSION})", was_exported="bool_or(row_source != 'inserted')"))
             )

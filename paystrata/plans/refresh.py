@@ -49,17 +49,18 @@ class UserStore:
             return
 
         pulled = payments.changes(after=done, until=latest)
-        replaced = with_key_in(payments.read(done), pulled.select("transaction_id").distinct(), "transaction_id")
+        ids = pulled.select("transaction_id").distinct()
+        replaced = payments.read(done, only=lambda rows: with_key_in(rows, ids, "transaction_id"))
         owners = replaced.select("user_id").union(pulled.select("user_id")).distinct()
         with materialized(owners, "owners") as affected:
             exported = self.users.read(0).selectExpr("user_id", "true AS was_exported")
-            recomputed = self._features(with_key_in(payments.read(latest), affected, "user_id"))
+            recomputed = self._features(payments.read(latest, only=lambda rows: with_key_in(rows, affected, "user_id")))
             changes = lookup_join(affected, exported, "user_id").join(
                 recomputed.withColumnRenamed("user_id", "_user"), F.expr("user_id <=> _user"), "left"
             )
             status = "if(was_exported, 'touched', 'new') AS refresh_status"
-            rows = changes.selectExpr("user_id", *_STORED_FEATURES, status)
-            self.users.upsert(rows, deleted="n_transactions IS NULL", version=latest)
+            upserts = changes.selectExpr("user_id", *_STORED_FEATURES, status)
+            self.users.upsert(upserts, deleted="n_transactions IS NULL", version=latest)
 
     def read(self) -> DataFrame:
         """One row per user with ``refresh_status``: new, touched or untouched since the first export."""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,8 @@ from paystrata.functions.sql import derive
 from paystrata.operators.skew import with_key_not_in
 from paystrata.sources import files
 
+RowFilter = Callable[[DataFrame], DataFrame]
+
 _SNAPSHOT, _CHANGES = "snapshot", "changes"
 
 
@@ -54,18 +57,25 @@ class KeyedTable:
         if len(self._folders(version)) > self.max_change_sets:
             self._write(self.read(), version, _SNAPSHOT)
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """The table as of ``version``, by default the latest."""
+    def read(self, version: int | None = None, only: RowFilter = lambda rows: rows) -> DataFrame:
+        """The table as of ``version``, by default the latest.
+
+        ``only`` filters the result, but is applied to the snapshot before its rows are checked for changes.
+        """
         snapshot_folder, *change_folders = self._folders(version)
         snapshot = self.spark.read.parquet(snapshot_folder)
         if not change_folders:
-            return snapshot
-        schema = derive(snapshot, _deleted="false", _version="0L").schema
-        changes = self.spark.read.schema(schema).parquet(*change_folders)
-        unchanged = with_key_not_in(snapshot, changes.select(self.key).distinct(), self.key)
-        age = f"row_number() OVER (PARTITION BY {self.key} ORDER BY _version DESC)"
-        newest = derive(changes, _age=age).where("_age = 1") if len(change_folders) > 1 else changes
-        return unchanged.union(newest.where("NOT _deleted").selectExpr(*snapshot.columns))
+            return only(snapshot)
+        newest = self.spark.read.parquet(*change_folders)
+        if len(change_folders) > 1:
+            age = f"row_number() OVER (PARTITION BY {self.key} ORDER BY _version DESC)"
+            newest = derive(newest, _age=age).where("_age = 1")
+        unchanged = with_key_not_in(only(snapshot), newest, self.key)
+        return unchanged.union(only(newest.where("NOT _deleted").selectExpr(*snapshot.columns)))
+
+    def unresolved(self) -> DataFrame:
+        """The current rows together with some that they replaced. Unlike ``read`` it needs no join."""
+        return self.spark.read.parquet(*self._folders(None)).drop("_deleted", "_version")
 
     def changes(self, after: int, until: int) -> DataFrame:
         """The rows that the versions above ``after`` and up to ``until`` wrote or deleted."""

@@ -14,6 +14,7 @@ from paystrata.cleaning.geography import CentroidLocator
 from paystrata.cleaning.standardize import standardize
 from paystrata.features.behaviour import user_features
 from paystrata.features.payments import add_purchase_features
+from paystrata.operators import skew
 from paystrata.plans.merge import PaymentStore, apply_pulls
 from paystrata.plans.refresh import REFRESHED_FEATURES, UserStore
 from paystrata.sources.keyed_table import KeyedTable
@@ -95,7 +96,9 @@ def interrupted(spark, tmp_path, monkeypatch):
     return run
 
 
-def test_refresh_after_split_and_repeated_merges_equals_a_rebuild(spark, store):
+@pytest.mark.parametrize("broadcast_bytes", [skew.BROADCAST_BYTES, 0], ids=["small pulls", "large pulls"])
+def test_refresh_after_split_and_repeated_merges_equals_a_rebuild(spark, store, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", broadcast_bytes)
     users = UserStore(store)
     store.merge(frame(spark, "later_pulls", PULLS[3:]))
     users.refresh()

@@ -50,6 +50,17 @@ def test_a_large_lookup_table_is_not_broadcast_and_heavy_keys_are_spread(spark,
     assert all(len({row["task"] for row in found if row["key"] == key}) > 3 for key in (-1, None))
 
 
+@pytest.mark.parametrize("n_words", [2**21, 16], ids=["roomy", "crowded"])
+def test_membership_in_a_large_table_is_exact_whatever_the_bloom_filter_lets_through(spark, monkeypatch, n_words):
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(skew, "_BLOOM_WORDS", n_words)
+    keys = [None, *map(str, range(2000))]
+    rows, listed = (frame(spark, "key string", [(key,) for key in some]) for some in (keys * 2, keys[::5]))
+    members = Counter(keys[::5] * 2)
+    assert Counter(column(skew.with_key_in(rows, listed, "key"), "key")) == members
+    assert Counter(column(skew.with_key_not_in(rows, listed, "key"), "key")) == Counter(keys * 2) - members
+
+
 @pytest.mark.parametrize(
     "heavy", [[], ["it's", None, "empty", "tied"], ["k1"] * skew.MAX_HEAVY_KEYS], ids=["none", "some", "too many"]
 )
