@@ -8,6 +8,7 @@ import time
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
+from json import JSONDecodeError
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -58,7 +59,7 @@ def run_stages(spark: SparkSession, config: RunConfig, only: str | None = None,
     tune(spark)
     store = Store(spark, config.output)
     fingerprint = hashlib.sha256(repr(config).encode()).hexdigest()
-    finished = store.read_document(outputs.PROGRESS) if store.has(outputs.PROGRESS) else {}
+    finished = _finished_stages(store)
 
     ran = []
     for position, (name, stage) in enumerate(STAGES.items()):
@@ -101,6 +102,14 @@ def _describe(output: str, stored: DataFrame, n_rows: str, n_users: str, n_colum
     )
 
 
+def _finished_stages(store: Store) -> dict[str, str]:
+    """The configuration that each stage finished under. A record that a crash cut short counts as none."""
+    try:
+        return store.read_document(outputs.PROGRESS)
+    except (FileNotFoundError, JSONDecodeError):
+        return {}
+
+
 def _check_inputs(store: Store, name: str) -> None:
     for needed in STAGES[name].reads:
         if not store.has(needed):

@@ -5,7 +5,7 @@ They go through the session's Hadoop configuration, so a path may be on any stor
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 
 def child(folder: str, *names: str) -> str:
@@ -27,6 +27,12 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return is_file(spark, path) or exists(spark, child(path, "_SUCCESS"))
 
 
+def replacing_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer that replaces a whole table and marks it complete, whatever the cluster's defaults are."""
+    options = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+    return rows.write.mode("overwrite").options(**options)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     file_system, target = _resolve(spark, folder)
     if not file_system.exists(target):

@@ -97,7 +97,7 @@ class KeyedTable:
         return name.endswith((_SNAPSHOT, _CHANGES)) and files.is_complete(self.spark, files.child(self.folder, name))
 
     def _write(self, rows: DataFrame, version: int, kind: str) -> None:
-        rows.write.mode("overwrite").parquet(files.child(self.folder, f"{version:010d}.{kind}"))
+        files.replacing_writer(rows).parquet(files.child(self.folder, f"{version:010d}.{kind}"))
 
 
 def _version_of(folder_name: str) -> int:

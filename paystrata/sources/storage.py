@@ -45,7 +45,7 @@ class Store:
 
     def write_table(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Store ``rows`` as Parquet and return the stored table."""
-        rows.write.parquet(self.path(name), mode="overwrite", partitionBy=list(partition_by) or None)
+        files.replacing_writer(rows).parquet(self.path(name), partitionBy=list(partition_by) or None)
         stored = self.read_table(name, rows.schema)
         if partition_by and not stored.inputFiles():
             # A partitioned write of no rows leaves no file that could tell a later reader the columns.
@@ -58,7 +58,7 @@ class Store:
 
     def write_csv(self, name: str, rows: DataFrame, compression: str = "gzip") -> None:
         """Comma-separated UTF-8 with a header. Every value survives, except that empty text becomes null."""
-        rows.write.mode("overwrite").options(compression=compression, **_LOSSLESS_CSV).csv(self.path(name))
+        files.replacing_writer(rows).options(compression=compression, **_LOSSLESS_CSV).csv(self.path(name))
 
     def read_csv(self, name: str, schema: StructType | str) -> DataFrame:
         """Load what ``write_csv`` stored. A header or a value that does not fit ``schema`` fails the read."""

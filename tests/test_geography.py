@@ -4,18 +4,22 @@ from __future__ import annotations
 
 import json
 import math
-from itertools import product
+from itertools import pairwise, product
 
+import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from paystrata.cleaning import geography
 from paystrata.cleaning.standardize import standardize
 from paystrata.dataset import Dataset
+from paystrata.operators.geometry import ChainMatcher
 from paystrata.operators.spatial import PolygonIndex
 from paystrata.sources.geojson import parse_geometry
 from paystrata.sources.inputs import Inputs
 from tests.brute_force import metres_to_ring, side_of_ring
-from tests.building import box, feature, frame, keyed, payment, raw, records, write_tables
+from tests.building import arrow_table, box, feature, frame, keyed, payment, raw, records, write_tables
 from tests.results import plan_of
 
 _STAR = [
@@ -32,12 +36,12 @@ SHAPES = {
 }
 
 
-def brute_force_match(lat, lon):
+def brute_force_match(lat, lon, shapes=SHAPES):
     if lat is None or lon is None or abs(lat) >= 90:
         return None, None, None
     around = [
         index
-        for index, polygons in SHAPES.items()
+        for index, polygons in shapes.items()
         for outline, *holes in polygons
         if side_of_ring(lon, lat, outline) == "inside" and all(side_of_ring(lon, lat, h) == "outside" for h in holes)
     ]
@@ -45,7 +49,7 @@ def brute_force_match(lat, lon):
         return min(around), None, None
     metres = {
         index: min(metres_to_ring(lon, lat, ring) for rings in polygons for ring in rings)
-        for index, polygons in SHAPES.items()
+        for index, polygons in shapes.items()
     }
     best = min(metres.values())
     if best > 50_000:
@@ -67,6 +71,26 @@ def test_spatial_join_equals_exact_arithmetic_on_edges_holes_and_overlaps(spark,
     assert ("Exchange" in plan_of(matched)) == (max_broadcast == 1)
 
 
+_ON_A_GRID = st.lists(st.integers(-4, 4).map(lambda step: step / 4), min_size=2, max_size=2)
+_POLYGON = st.lists(st.lists(_ON_A_GRID, min_size=1, max_size=7), min_size=1, max_size=3)
+
+
+@settings(deadline=None, derandomize=True, database=None)
+@given(st.lists(_POLYGON, min_size=1, max_size=3), st.lists(_ON_A_GRID, min_size=1, max_size=30))
+def test_matching_holds_for_any_tangle_of_rings(polygons, spots):
+    edges = [
+        (index, 0, ring_no, min(ring)[0], [start[0], end[0]], [start[1], end[1]])
+        for index, rings in enumerate(polygons)
+        for ring_no, ring in enumerate(rings)
+        for start, end in pairwise([*ring, ring[0]])
+    ]
+    of_ring = "feature_idx bigint, polygon_no bigint, ring_no bigint, ring_west double"
+    chains = arrow_table(f"{of_ring}, xs array<double>, ys array<double>", edges)
+    found = ChainMatcher(chains, 50_000).match(*map(pa.array, zip(*spots))).to_pylist()
+    shapes = {index: [rings] for index, rings in enumerate(polygons)}
+    assert [tuple(match.values()) for match in found] == [brute_force_match(*spot, shapes) for spot in spots]
+
+
 def test_coordinates(spark):
     wanted = {
         "-6.2, 106.8": (-6.2, 106.8, False, False, False),

@@ -7,6 +7,7 @@ import json
 from datetime import date
 from itertools import product
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 
@@ -17,7 +18,7 @@ from paystrata.sources.files import OwnFolder
 from paystrata.sources.inputs import Inputs
 from paystrata.sources.keyed_table import KeyedTable
 from paystrata.sources.schemas import EXPORT_COLUMNS
-from paystrata.sources.scratch import materialized
+from paystrata.sources.scratch import materialized, scratch_folder
 from paystrata.sources.storage import Store
 from tests.brute_force import split_csv_line
 from tests.building import column, frame, keyed, payment, pending, records
@@ -96,6 +97,16 @@ def test_csv_round_trip_changes_no_value(spark, tmp_path):
     assert list((tmp_path / "table").glob("*.csv.gz"))
 
 
+def test_a_table_is_replaced_whole_even_on_a_cluster_with_other_defaults(spark, tmp_path):
+    other = spark.newSession()
+    other.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    other.conf.set("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    store = Store(other, str(tmp_path))
+    for months in (["2024-03", None], ["2024-04"], []):
+        store.write_table("table", frame(other, "month string, n bigint", [(month, 1) for month in months]), ["month"])
+        assert set(column(store.read_table("table"), "month")) == set(months)
+
+
 def test_an_absent_or_unfinished_output_is_a_clear_error(spark, tmp_path):
     (tmp_path / "unfinished").mkdir()
     for name in ("absent", "unfinished"):
@@ -133,6 +144,13 @@ def test_scratch_tables_lie_in_the_checkpoint_folder_and_go_with_their_block(spa
     assert not folder.exists()
 
 
+def test_a_cluster_without_a_shared_folder_is_refused():
+    cluster = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
+    cluster.sparkContext.master = "yarn"
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_folder(cluster, "test")
+
+
 def test_an_existing_folder_is_never_adopted_for_removal(spark, tmp_path):
     with pytest.raises(FileExistsError):
         OwnFolder(spark, str(tmp_path))

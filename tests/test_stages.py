@@ -17,6 +17,7 @@ from paystrata.plans import outputs, runner
 from paystrata.plans.config import RunConfig, load_config
 from paystrata.segments.model import SegmentModel
 from paystrata.settings import DEFAULTS
+from paystrata.sources import files
 from paystrata.sources.inputs import Inputs
 from paystrata.sources.storage import Store
 from tests.building import box, feature, payment, write_tables
@@ -73,6 +74,12 @@ def test_resuming_redoes_what_a_rerun_or_a_new_setting_made_stale(spark, config,
     assert runner.run_stages(spark, changed, resume=True) == list(runner.STAGES)
 
 
+def test_a_cut_off_progress_record_means_starting_over(spark, config, fake):
+    runner.run_stages(spark, config)
+    files.write_text(spark, files.child(config.output, outputs.PROGRESS), '{"clean": ')
+    assert runner.run_stages(spark, config, resume=True) == list(runner.STAGES)
+
+
 def test_the_example_configuration_lists_the_defaults():
     pytest.importorskip("yaml")
     assert load_config(Path(__file__).parents[1] / "config.example.yaml").settings == DEFAULTS
