@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from paystrata.functions.distances import nearest_centre
 from paystrata.functions.sql import derive, literal, named
-from paystrata.functions.text import DECIMAL_PATTERN, SPACE_PATTERN, decimal_value
+from paystrata.functions.text import decimal_text, to_number
 from paystrata.operators.concurrency import concurrently
 from paystrata.operators.skew import lookup_join
 from paystrata.operators.spatial import PolygonIndex
@@ -21,9 +21,8 @@ from paystrata.sources.storage import records
 COORDINATE_COLUMNS = ("lat", "lon", "dq_geo_unparseable", "dq_geo_outside_indonesia")
 PLACE_COLUMNS = ("province", "city", "city_type", "geo_match_method", "region_group", "dq_geo_unmatched")
 
-# The first and the second comma-separated piece of a location, where that piece is a number.
-_PIECE = rf"{SPACE_PATTERN}*({DECIMAL_PATTERN}){SPACE_PATTERN}*(?:,|\z)"
-_AXES = {"lat": rf"\A{_PIECE}", "lon": rf"\A[^,]*,{_PIECE}"}
+# What stands before each coordinate in a location. Any further comma-separated pieces are ignored.
+_AXES = {"lat": "", "lon": "[^,]*,"}
 
 
 def add_coordinates(payments: DataFrame, geography: Geography = DEFAULTS.geography) -> DataFrame:
@@ -32,8 +31,8 @@ def add_coordinates(payments: DataFrame, geography: Geography = DEFAULTS.geograp
     ``dq_geo_outside_indonesia`` needs both coordinates to be out of range, so it misses points due north
     or east of the country; ``outside_either_axis`` is the strict test. Swapped values are not repaired.
     """
-    found = derive(payments, **{axis: f"regexp_extract(geo_location, {literal(at)}, 1)" for axis, at in _AXES.items()})
-    numbers = derive(found, **{axis: f"CASE WHEN {axis} != '' THEN {decimal_value(axis)} END" for axis in _AXES})
+    pieces = {axis: decimal_text("geo_location", before, after=r"(?:,|\z)") for axis, before in _AXES.items()}
+    numbers = derive(derive(payments, **pieces), **{axis: to_number(axis) for axis in _AXES})
     lat_out, lon_out = (
         f"({axis} < {literal(low)} OR {axis} > {literal(high)})"
         for axis, (low, high) in (("lat", geography.lat_range), ("lon", geography.lon_range))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame
 
 from paystrata.functions import text
@@ -30,6 +32,12 @@ def standardize(raw: DataFrame, cleaning: Cleaning = DEFAULTS.cleaning) -> DataF
         "transaction_status": cleaning.statuses,
         **dict.fromkeys(_YES_NO_COLUMNS, ("yes", "no")),
     }
+    numeric_tokens = [token for token in tokens if re.fullmatch(text.DECIMAL_PATTERN, token)]
+
+    def unpadded(name: str, kind: str) -> str:
+        if kind == "double":
+            return text.decimal_text(name)
+        return text.trimmed(name, usual=("", *vocabularies[name]) if name in vocabularies else ())
 
     def typed(name: str, kind: str) -> str:
         if kind == "date":
@@ -37,13 +45,13 @@ def standardize(raw: DataFrame, cleaning: Cleaning = DEFAULTS.cleaning) -> DataF
         if kind == "boolean":
             return text.to_boolean(name)
         if kind == "double":
-            return f"if({text.is_token(name, tokens)}, NULL, {text.to_number(name)})"
+            return f"if({text.is_token(name, numeric_tokens)}, NULL, {text.to_number(name)})"
         if name in vocabularies:
             return f"if({text.is_token(name, vocabularies[name])}, lower({name}), {text.unless_token(name, tokens)})"
         return text.unless_token(name, tokens)
 
     status = f"coalesce(lower({text.unless_token('transaction_status', tokens)}), 'pending')"
-    trimmed = derive(raw, **{name: text.trimmed(name) for name, kind in PAYMENT_TYPES.items() if kind != "date"})
+    trimmed = derive(raw, **{name: unpadded(name, kind) for name, kind in PAYMENT_TYPES.items() if kind != "date"})
     return derive(
         trimmed,
         **{name: typed(name, kind) for name, kind in PAYMENT_TYPES.items()},

@@ -51,8 +51,11 @@ def ratio(numerator: str, denominator: str) -> str:
 
 
 def finite(formula: str) -> str:
-    """``formula`` as a double, or null where it is infinite or not a number."""
-    return f"CASE WHEN abs(double({formula})) < double('inf') THEN double({formula}) END"
+    """``formula`` as a double, or null where it is infinite or not a number.
+
+    The remainder by infinity keeps a finite number and makes any other NaN, naming the formula only once.
+    """
+    return f"nanvl(double({formula}) % double('inf'), NULL)"
 
 
 def named(**formulas: str) -> list[Column]:

@@ -17,13 +17,14 @@ DECIMAL_PATTERN = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
 _DATE_FIELDS = {"year": "(?!0000)[0-9]{4}", "month": "[0-9]{1,2}", "day": "[0-9]{1,2}"}
 
 
-def trimmed(text: str) -> str:
+def trimmed(text: str, usual: Collection[str] = ()) -> str:
     """``text`` without leading and trailing Unicode white space.
 
-    Most values start and end with a visible ASCII character, which is much cheaper to see than to trim.
+    Trimming is slow and rarely needed, so it is skipped for text that is exactly one of the ``usual``
+    values or, if none are given, starts and ends with a visible ASCII character.
     """
-    plain = " AND ".join(f"{end} >= '!' AND {end} < '~'" for end in (text, f"substr({text}, -1)"))
-    return f"if({plain}, {text}, btrim({text}, {literal(WHITE_SPACE)}))"
+    visible_ends = " AND ".join(f"{end} >= '!' AND {end} < '~'" for end in (text, f"substr({text}, -1)"))
+    return f"if({one_of(text, usual) if usual else visible_ends}, {text}, btrim({text}, {literal(WHITE_SPACE)}))"
 
 
 def is_token(text: str, tokens: Collection[str]) -> str:
@@ -42,18 +43,21 @@ def is_blank(text: str) -> str:
     return f"(coalesce({text}, '') = '')"
 
 
-def to_number(text: str) -> str:
-    """A finite ASCII decimal as a double. A plain cast would also take ``5d``, ``inf`` and hex floats."""
-    whole = literal(rf"\A{DECIMAL_PATTERN}\z")
-    return f"CASE WHEN {text} != '' AND {text} RLIKE {whole} THEN {decimal_value(text)} END"
+def decimal_text(text: str, before: str = "", after: str = r"\z") -> str:
+    """The ASCII decimal, possibly padded, that stands between the two patterns in ``text``, or else empty text.
+
+    A plain cast would also take ``5d``, ``inf`` and hexadecimal floats for numbers.
+    """
+    pattern = rf"\A{before}{SPACE_PATTERN}*({DECIMAL_PATTERN}){SPACE_PATTERN}*{after}"
+    return f"regexp_extract({text}, {literal(pattern)}, 1)"
 
 
-def decimal_value(text: str) -> str:
-    """Text that matches ``DECIMAL_PATTERN`` as a double, or null if it overflows.
+def to_number(decimal: str) -> str:
+    """A result of ``decimal_text`` as a double, or null if it is empty or overflows.
 
     Adding zero turns -0.0 into 0.0, so that equal numbers also hash and print alike.
     """
-    return f"{finite(text)} + 0D"
+    return f"CASE WHEN {decimal} != '' THEN {finite(decimal)} + 0D END"
 
 
 def to_date(text: str, layout: str) -> str:
@@ -64,10 +68,12 @@ def to_date(text: str, layout: str) -> str:
     order, separator = parts.group(1, 3, 4), parts.group(2)
     shape = r"\A" + re.escape(separator).join(_DATE_FIELDS[name] for name in order) + r"\z"
     mark = literal(separator)
-    iso = ", ".join(
-        f"substring_index(substring_index({text}, {mark}, {order.index(name) + 1}), {mark}, -1)"
-        for name in _DATE_FIELDS
+    pieces = (
+        f"substring_index({text}, {mark}, 1)",
+        f"substring_index(substring_index({text}, {mark}, 2), {mark}, -1)",
+        f"substring_index({text}, {mark}, -1)",
     )
+    iso = ", ".join(pieces[order.index(name)] for name in _DATE_FIELDS)
     return f"CASE WHEN {text} RLIKE {literal(shape)} THEN try_cast(concat_ws('-', {iso}) AS date) END"
 
 

@@ -167,7 +167,8 @@ def test_a_reloaded_model_scores_alike_and_an_incomplete_one_is_refused(spark, t
 def test_a_filter_on_the_segment_is_not_pushed_into_the_distance_formula(spark, data_dir):
     users = spark.range(3).selectExpr(*(f"id AS {name}" for name in INPUTS))
     plan = plan_of(SegmentModel.load(spark, data_dir).score(users).select("segment_id").where("segment_id = 1"))
-    assert all("POWER" not in line for line in plan.splitlines() if "Filter" in line) and "POWER" in plan
+    with_formula = [line for line in plan.splitlines() if "pow(" in line.lower()]
+    assert with_formula and not any("Filter" in line for line in with_formula)
 
 
 @pytest.mark.parametrize(
