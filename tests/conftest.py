@@ -22,6 +22,7 @@ def pytest_addoption(parser: pytest.Parser) -> None:
 def spark() -> Iterator[SparkSession]:
     """Test jobs are too short to repay the JVM's optimising compiler, so it is switched off."""
     os.environ.setdefault("PYSPARK_PYTHON", sys.executable)
+    os.environ.setdefault("OMP_NUM_THREADS", "1")
     java_options = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
     os.environ.setdefault("SPARK_SUBMIT_OPTS", java_options)
     session = (
@@ -42,10 +43,16 @@ def spark() -> Iterator[SparkSession]:
 
 
 @pytest.fixture(scope="session")
-def data_dir(request: pytest.FixtureRequest, tmp_path_factory: pytest.TempPathFactory) -> str:
+def generated_dir(request: pytest.FixtureRequest) -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"]) / request.config.getoption("--tables")
+
+
+@pytest.fixture(scope="session")
+def data_dir(generated_dir: Path, tmp_path_factory: pytest.TempPathFactory) -> str:
     """The generated input tables, with hand-written odd rows added to them."""
-    source = Path(os.environ["TEST_DATA_DIR"]) / request.config.getoption("--tables")
-    return str(copy_with_odd_rows(source, tmp_path_factory.mktemp("tables")))
+    return str(copy_with_odd_rows(generated_dir, tmp_path_factory.mktemp("tables")))
 
 
 @pytest.fixture(scope="session")
