@@ -4,10 +4,8 @@ MLlib fits one start of one k per job and cannot begin from given centres, so ch
 values of k with ten starts each would scan the data over a thousand times. Here every pass over the
 data advances all unfinished fits together, each task returning only its sums per centre.
 
-A fit has three steps. Each start is seeded by k-means++ and iterated in a task of its own, on a small
-weighted sample that keeps outliers (a lightweight coreset; Bachem, Lucic and Krause, 2018). One pass
-then measures every start's inertia on all points. The best start for each k is iterated on all points
-until it converges.
+Every start is seeded by greedy k-means++ (Arthur and Vassilvitskii, 2007) and iterated to convergence, both
+on all points, and only then is the best start of each k chosen. No task holds more than one block of points.
 
 Points are rows with a ``vector`` column, an array of doubles of one length.
 """
@@ -18,16 +16,15 @@ import math
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from paystrata.functions.sql import derive, literal, named
 from paystrata.operators import vectors
-from paystrata.operators.sampling import uniform_hash
 
-SEEDING_POINTS = 10_000
 # Up to this many tasks hand in their sums directly; more are added up by a shuffle first.
 _MAX_DIRECT_PARTITIONS = 256
 
@@ -65,49 +62,47 @@ def fit_kmeans(
     max_iterations: int,
     tolerance: float,
     min_distinct: int | None = None,
-    seeding_points: int = SEEDING_POINTS,
 ) -> dict[int, Fit]:
     """The best converged fit for each of ``ks``, with clusters numbered from the largest.
 
-    The points should be centred, and ``key`` identifies them so that row order has no effect. Fewer than
+    ``key`` identifies the points, so that their order and partitioning have no effect. Fewer than
     ``min_distinct`` distinct points, by default the largest k, is a ``ValueError``.
     """
-    min_distinct = max(min_distinct or 0, *ks)
-
-    def seed_starts(group: pa.Table) -> pa.Table:
-        columns, weights = vectors.weighted_distinct(group["vector"], group["weight"], group[key])
-        random = np.random.default_rng([seed, group["start"][0].as_py()])
-        usable = ks if len(weights) >= min_distinct else []
-        starts = [vectors.local_kmeans(columns, weights, k, random, max_iterations, tolerance) for k in usable]
-        return pa.table({"centres": pa.array([start.tolist() for start in starts], pa.list_(pa.list_(pa.float64())))})
-
-    def starts_from(sample: DataFrame) -> list[np.ndarray]:
-        copies = derive(sample, start=f"explode(sequence(0, {n_starts - 1}))")
-        groups = copies.repartitionById(n_starts, "start").groupBy("start")
-        found = groups.applyInArrow(seed_starts, "centres array<array<double>>").collect()
-        return [np.array(centres) for centres in sorted(row.centres for row in found)]
-
-    sample = _coreset(points, key, seeding_points, seed)
-    starts = starts_from(sample)
-    if not starts:
-        rare = points.groupBy("vector").agg(*named(**{key: f"min({key})"})).orderBy(key).limit(min_distinct)
-        starts = starts_from(sample.unionByName(derive(rare, weight="1D")))
-    if not starts:
-        raise ValueError(f"Clustering needs at least {min_distinct} distinct rows")
+    with _packed(points, lot=f"xxhash64({seed}L, {key})") as blocks:
+        starts = _seed(blocks, n_starts, max(min_distinct or 0, *ks))
+        first_fits = blocks.assign([start[:k] for k in ks for start in starts])
+        fits = _converge(blocks, first_fits, max_iterations, tolerance)
+    fits.sort(key=lambda fit: (not fit.sizes.all(), _rounded_inertia(fit)))
+    return {k: _largest_first(next(fit for fit in fits if len(fit.centres) == k)) for k in ks}
+
+
+def _seed(blocks: _Blocks, n_starts: int, n_centres: int) -> list[np.ndarray]:
+    """The centres of each start in the order in which they were drawn, so that the first k serve a fit of k.
+
+    For each further centre, one pass draws a few candidates per start and another keeps the one with least inertia.
+    """
+    n_trials = 2 + int(math.log(n_centres))
+    starts: list[list[list[float]]] = [[] for _ in range(n_starts)]
+    for n_drawn in range(n_centres):
+        candidates = blocks.draw(starts, n_trials if n_drawn else 1)
+        if not candidates:
+            raise ValueError(f"Clustering needs at least {n_centres} distinct rows")
+        if not n_drawn:
+            starts = [[candidate] for candidate in candidates]
+            continue
+        trials = blocks.assign([np.array([*starts[n // n_trials], centre]) for n, centre in enumerate(candidates)])
+        starts = [min(fits, key=_rounded_inertia).centres.tolist() for fits in batched(trials, n_trials)]
+    return [np.array(start) for start in starts]
 
-    with _packed(points) as blocks:
-        judged = sorted(blocks.assign(starts), key=lambda fit: (not fit.sizes.all(), fit.inertia))
-        best = [next(fit for fit in judged if len(fit.centres) == k) for k in ks]
-        return dict(zip(ks, _converge(blocks, best, max_iterations, tolerance)))
 
+def _rounded_inertia(fit: Fit) -> float:
+    """Without the last digits, which depend on the order in which the tasks' sums were added."""
+    return float(f"{fit.inertia:.10g}")
 
-def _coreset(points: DataFrame, key: str, size: int, seed: int) -> DataFrame:
-    """About ``size`` points at most, half drawn uniformly and half by squared distance from the origin."""
-    measured = derive(points, _norm="aggregate(vector, 0D, (total, x) -> total + x * x)")
-    n_points, total = measured.selectExpr("count(*)", "sum(_norm)").first()
-    chance = f"least({size} * (1 / {max(n_points, 1)} + _norm / {literal(total or 1.0)}) / 2, 1D)"
-    drawn = derive(measured, _chance=chance).where(f"{uniform_hash([key], seed + 1)} < _chance")
-    return drawn.selectExpr(key, "vector", "1 / _chance AS weight")
+
+def _largest_first(fit: Fit) -> Fit:
+    order = np.argsort(-fit.sizes, kind="stable")
+    return replace(fit, centres=fit.centres[order], means=fit.means[order], sizes=fit.sizes[order])
 
 
 @dataclass(frozen=True)
@@ -117,6 +112,32 @@ class _Blocks:
     rows: DataFrame
     n_partitions: int
 
+    def draw(self, starts: Sequence[Sequence[Sequence[float]]], n_trials: int) -> list[list[float]]:
+        """One pass that draws ``n_trials`` points for each start, by their squared distance from its centres.
+
+        Each draw is a race that the earliest point wins, so a task reports only its own winners. The result is empty
+        if every point is a centre already.
+        """
+
+        def winners(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            best: dict[int, tuple[float, list[float]]] = {}
+            for batch in batches:
+                for block, lots in zip(batch["block"], batch["lots"]):
+                    lots = np.frombuffer(lots.as_buffer(), np.uint64)
+                    columns = np.frombuffer(block.as_buffer()).reshape(-1, len(lots))
+                    for race, times in enumerate(vectors.race_times(columns, lots, starts, n_trials)):
+                        if times.min() < best.get(race, (np.inf,))[0]:
+                            best[race] = times.min(), columns[:, times.argmin()].tolist()
+            if best:
+                times, points = zip(*best.values())
+                yield pa.record_batch({"race": list(best), "time": times, "vector": points})
+
+        entries = self.rows.mapInArrow(winners, "race bigint, time double, vector array<double>")
+        if self.n_partitions > _MAX_DIRECT_PARTITIONS:
+            entries = entries.groupBy("race").agg(F.min(F.struct("time", "vector")).alias("won")).select("race", "won.*")
+        earliest = {row.race: row.vector for row in sorted(entries.collect(), reverse=True)}
+        return [earliest[race] for race in sorted(earliest)]
+
     def assign(self, centre_sets: Sequence[np.ndarray]) -> list[Fit]:
         """One pass over all points for any number of sets of centres."""
         width = centre_sets[0].shape[1]
@@ -129,7 +150,7 @@ class _Blocks:
                     sums += np.vstack([vectors.cluster_sums(columns, centres) for centres in centre_sets])
             yield pa.record_batch({"sums": [sums.ravel()]})
 
-        partials = self.rows.mapInArrow(partial_sums, "sums array<double>")
+        partials = self.rows.select("block").mapInArrow(partial_sums, "sums array<double>")
         if self.n_partitions <= _MAX_DIRECT_PARTITIONS:
             cells = [cell for row in partials.collect() for cell in enumerate(row.sums)]
         else:
@@ -145,15 +166,16 @@ class _Blocks:
 
 
 @contextmanager
-def _packed(points: DataFrame) -> Iterator[_Blocks]:
-    """The cache keeps its lineage, so the blocks of a lost executor are simply packed again."""
+def _packed(points: DataFrame, lot: str = "0L") -> Iterator[_Blocks]:
+    """``lot`` is each point's random number. The cache keeps its lineage, so lost blocks are simply packed again."""
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                yield pa.record_batch({"block": [vectors.as_columns(batch["vector"]).tobytes()]})
+                block, lots = vectors.as_columns(batch["vector"]), batch["lot"].to_numpy()
+                yield pa.record_batch({"block": [block.tobytes()], "lots": [lots.tobytes()]})
 
-    blocks = points.select("vector").mapInArrow(pack, "block binary").persist()
+    blocks = points.selectExpr("vector", f"{lot} AS lot").mapInArrow(pack, "block binary, lots binary").persist()
     try:
         yield _Blocks(blocks, blocks.rdd.getNumPartitions())
     finally:

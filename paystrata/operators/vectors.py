@@ -6,6 +6,7 @@ A block is a matrix with one row per dimension and one column per point.
 from __future__ import annotations
 
 import sys
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -30,12 +31,12 @@ def squared_distances(block: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return distances
 
 
-def cluster_sums(block: np.ndarray, centres: np.ndarray, weights: np.ndarray | float = 1.0) -> np.ndarray:
+def cluster_sums(block: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """Per centre, over the points nearest to it: their coordinate sums, their number and their inertia."""
     distances = squared_distances(block, centres)
     nearest = distances.argmin(axis=0)
     terms = [*block, np.ones(len(nearest)), distances.min(axis=0)]
-    return np.column_stack([np.bincount(nearest, term * weights, len(centres)) for term in terms])
+    return np.column_stack([np.bincount(nearest, term, len(centres)) for term in terms])
 
 
 def moved_centres(centres: np.ndarray, sums: np.ndarray) -> np.ndarray:
@@ -44,33 +45,18 @@ def moved_centres(centres: np.ndarray, sums: np.ndarray) -> np.ndarray:
     return np.divide(sums[:, :-2], sizes, out=centres.astype(float), where=sizes > 0)
 
 
-def weighted_distinct(
-    arrays: pa.ChunkedArray, weights: pa.ChunkedArray, keys: pa.ChunkedArray
-) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct vectors as a block, in the order of their smallest keys, and their summed weights."""
-    by_key = pc.sort_indices(keys)
-    block, first, copy_of = np.unique(as_columns(arrays.take(by_key)), axis=1, return_index=True, return_inverse=True)
-    order = first.argsort()
-    return np.ascontiguousarray(block[:, order]), np.bincount(copy_of.ravel(), np.asarray(weights.take(by_key)))[order]
-
-
-def local_kmeans(
-    block: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator, max_iterations: int, tolerance: float
-) -> np.ndarray:
-    """One greedy k-means++ start on at least ``k`` distinct weighted points; the heaviest centre comes first."""
-    centres, closest = [], np.full(len(weights), np.inf)
-    for _ in range(k):
-        odds = weights * closest if centres else weights
-        candidates = block.T[random.choice(len(odds), 2 + int(np.log(k)) if centres else 1, p=odds / odds.sum())]
-        outcomes = np.minimum(squared_distances(block, candidates), closest)
-        best = (outcomes * weights).sum(axis=1).argmin()
-        centres.append(candidates[best])
-        closest = outcomes[best]
-
-    centres = np.array(centres)
-    for _ in range(max_iterations):
-        sums = cluster_sums(block, centres, weights)
-        previous, centres = centres, moved_centres(centres, sums)
-        if ((centres - previous) ** 2).sum() <= tolerance:
-            break
-    return centres[np.argsort(-sums[:, -2], kind="stable")]
+def race_times(
+    block: np.ndarray, lots: np.ndarray, starts: Sequence[Sequence[Sequence[float]]], n_trials: int
+) -> Iterator[np.ndarray]:
+    """For each start and trial, an exponential waiting time per point, fixed by the point's 64-bit lot.
+
+    A point's rate is its squared distance from the start's nearest centre, or 1 before the first centre, so it comes
+    first with a probability in proportion to that. A point that is a centre waits for ever.
+    """
+    for number, centres in enumerate(starts):
+        rates = squared_distances(block, np.array(centres)).min(axis=0) if centres else 1.0
+        for factor in np.random.default_rng([number, len(centres)]).integers(2**64, size=n_trials, dtype=np.uint64):
+            uniform = ((lots * (factor | 1) >> 12) + 0.5) / 2**52
+            with np.errstate(divide="ignore", over="ignore"):
+                times = -np.log(uniform) / rates
+            yield times

@@ -103,26 +103,43 @@ def test_projection_equals_the_singular_value_decomposition(results, matrix):
         np.testing.assert_allclose(found[f"explained_ratio_{number}"], explained)
 
 
-def test_planted_clusters_and_a_lone_outlier_are_found_from_a_small_seeding_sample(spark, monkeypatch):
+def test_planted_clusters_and_a_lone_outlier_are_found(spark, monkeypatch):
     draw = np.random.default_rng(6)
     sizes = {(0, 1): 1500, (2, -1): 1000, (-4, -1): 500}
     planted = [draw.normal(centre, 0.1, (size, 2)) for centre, size in sizes.items()]
     points = points_of(spark, np.vstack([*planted, [[300, 300]]]))
-    direct = fit(points, [4], seeding_points=100)[4]
+    direct = fit(points, [4])[4]
     assert direct.sizes.tolist() == [1500, 1000, 500, 1]
     np.testing.assert_allclose(direct.means[:3], [cluster.mean(axis=0) for cluster in planted])
 
     monkeypatch.setattr(kmeans, "_MAX_DIRECT_PARTITIONS", 0)
-    np.testing.assert_allclose(fit(points.repartition(3), [4], seeding_points=100)[4].centres, direct.centres)
+    np.testing.assert_allclose(fit(points.repartition(3), [4])[4].centres, direct.centres)
 
 
-def test_distinct_points_that_the_seeding_sample_misses_still_count(spark):
+def test_a_point_that_occurs_once_among_many_copies_still_counts(spark):
     points = points_of(spark, [[-1.0]] * 1000 + [[1.0]] * 1000 + [[0.0]])
-    assert sorted(fit(points, [3], seeding_points=20)[3].sizes) == [1, 1000, 1000]
+    assert sorted(fit(points, [3])[3].sizes) == [1, 1000, 1000]
     with pytest.raises(ValueError, match="at least 4 distinct"):
         fit(points, [3], min_distinct=4)
 
 
+def test_every_start_converges_on_all_of_many_points_whatever_their_partitioning(spark, monkeypatch):
+    draw = np.random.default_rng(8)
+    vectors = draw.normal(size=(12_000, 4)) + 3 * draw.normal(size=(4, 4))[draw.integers(4, size=12_000)]
+    converge, finished = kmeans._converge, []
+    monkeypatch.setattr(kmeans, "_converge", lambda *arguments: finished.extend(converge(*arguments)) or finished[-4:])
+    found, again = (fit(points_of(spark, vectors).repartition(n_tasks), [4])[4] for n_tasks in (2, 5))
+
+    assert [(start.sizes.sum(), start.movement <= 1e-4) for start in finished] == [(12_000, True)] * 8
+    assert found.inertia == pytest.approx(min(start.inertia for start in finished))
+    assert found.inertia <= 1.1 * brute_force.best_inertia(vectors, 4)
+    assigned, assigned_again, nearest_mean = (
+        brute_force.squared_distances(vectors, centres).argmin(axis=1)
+        for centres in (found.centres, again.centres, found.means)
+    )
+    assert (assigned == assigned_again).all() and (assigned == nearest_mean).mean() >= 0.99
+
+
 def test_silhouette_of_lone_identical_and_undivided_points(spark):
     points = points_of(spark, [[0], [0], [0], [3]])
     drawn = keyed(sampled_silhouettes(points, "n", ["n DIV 3", "greatest(n, 1)", "7"], size=10, seed=1), "n")
