@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from paystrata.cleaning.standardize import INVALID_VALUE_FLAGS
 from paystrata.functions.sql import derive
-from paystrata.operators.skew import lookup_join
+from paystrata.operators.skew import flag_key_in
 from paystrata.sources.scratch import materialize
 
 DUPLICATE_FLAG = "dq_duplicate_transaction_id"
@@ -41,14 +41,13 @@ def flag_rows(payments: DataFrame) -> DataFrame:
 def repeated_ids(payments: DataFrame) -> DataFrame:
     """The transaction ids that occur more than once, as a stored table. Null ids equal each other."""
     counts = payments.groupBy("transaction_id").count()
-    return materialize(counts.where("count > 1").selectExpr("transaction_id", f"true AS {DUPLICATE_FLAG}"), "ids")
+    return materialize(counts.where("count > 1").select("transaction_id"), "ids")
 
 
 def flag_duplicates(payments: DataFrame, repeated: DataFrame | None = None) -> DataFrame:
-    """Flag every row of a repeated id. Only the ids are shuffled to find them, not the payments."""
+    """Flag every row of a repeated id. All ids are shuffled to find them, but of the payments only likely repeats."""
     repeated = repeated_ids(payments) if repeated is None else repeated
-    joined = lookup_join(payments, repeated, "transaction_id")
-    return derive(joined, **{DUPLICATE_FLAG: f"{DUPLICATE_FLAG} IS NOT NULL"})
+    return flag_key_in(payments, repeated, "transaction_id", DUPLICATE_FLAG)
 
 
 def any_of(flags: Iterable[str]) -> str:

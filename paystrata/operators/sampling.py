@@ -27,16 +27,20 @@ def sample_by_key(rows: DataFrame, key: str, size: int, seed: int) -> DataFrame:
     return shortlist.orderBy("_position", key).limit(size).drop("_position")
 
 
-def sample_rows(rows: DataFrame, columns: Sequence[str], size: int, seed: int, among: str = "true") -> DataFrame:
+def sample_rows(
+    rows: DataFrame, columns: Sequence[str], size: int, seed: int, among: str = "true", may_repeat: str = "true"
+) -> DataFrame:
     """``columns`` of ``size`` of the rows where ``among`` holds, or of all such rows if there are fewer.
 
     The draw is without replacement, and each copy of a row is a member of its own. Copies are counted
     and then numbered. They are laid out ``size`` at a time in consecutive strata of the unit interval,
-    so that only the first strata of a row with very many copies are expanded.
+    so that only the first strata of a row with very many copies are expanded. Rows for which ``may_repeat``
+    is false must be unique; they need no counting, so all but the shortlist stay out of the shuffle.
     """
     (n_members,) = rows.selectExpr(f"count_if({among})").first()
     share = literal(min(_shortlist_size(size) / max(n_members, 1), 1.0))
-    counted = rows.groupBy(*columns).agg(*named(_copies=f"count_if({among})")).where("_copies > 0")
+    contenders = rows.where(f"{may_repeat} OR {uniform_hash([*columns, '0L'], seed)} <= {share}")
+    counted = contenders.groupBy(*columns).agg(*named(_copies=f"count_if({among})")).where("_copies > 0")
     n_expanded = f"least(_copies, ceil(_copies * {share} / {size}) * {size})"
     copies = derive(counted, _copy=f"explode(sequence(0, {n_expanded} - 1))")
     stratum = f"(_copy - _copy % {size})"

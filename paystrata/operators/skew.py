@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -9,10 +10,12 @@ from pyspark.sql import functions as F
 
 from paystrata.functions.sql import derive, named, one_of
 from paystrata.sources.files import input_bytes
+from paystrata.sources.scratch import materialize
 
 # A key is heavy from about this many rows.
 HEAVY_ROWS = 100_000
-MAX_HEAVY_KEYS = 2_000
+# So many of the heaviest keys are listed on the driver. Any others are told by a Bloom filter.
+LISTED_HEAVY_KEYS = 2_000
 # A table is broadcast only if all the files behind it add up to no more than this.
 BROADCAST_BYTES = 32 * 1024**2
 
@@ -25,15 +28,25 @@ def heavy_keys(rows: DataFrame, key: str, heavy_rows: int = HEAVY_ROWS) -> list[
     """The keys with about ``heavy_rows`` rows or more, heaviest first; null is a key like any other.
 
     They are estimated from a sample, which only decides how rows are routed and never changes a
-    result. A key of twice the size is missed with a chance below 1e-14. A list of ``MAX_HEAVY_KEYS``
+    result. A key of twice the size is missed with a chance below 1e-14. A list of ``LISTED_HEAVY_KEYS``
     keys means that there may be more, each holding less than one part in that many of the rows.
     """
-    hits = min(_HITS_OF_A_HEAVY_KEY, heavy_rows)
-    counts = rows.select(key).sample(hits / heavy_rows, seed=0).groupBy(key).count()
-    heaviest = counts.where(f"count >= {hits}").orderBy(F.desc("count")).limit(MAX_HEAVY_KEYS)
+    heaviest = _sampled_counts(rows, key, heavy_rows).orderBy(F.desc("count")).limit(LISTED_HEAVY_KEYS)
     return [row[0] for row in heaviest.collect()]
 
 
+def split_heavy(
+    rows: DataFrame, key: str, listed: Sequence[Any], heavy_rows: int = HEAVY_ROWS
+) -> tuple[DataFrame, DataFrame]:
+    """The rows of the light keys and those of the heavy ones, however many; ``listed`` comes from ``heavy_keys``."""
+    is_heavy = one_of(key, listed)
+    if len(listed) < LISTED_HEAVY_KEYS:
+        return rows.where(f"NOT {is_heavy}"), rows.where(is_heavy)
+    marked = _bloom_join(rows, materialize(_sampled_counts(rows, key, heavy_rows), "heavy"), key, "left")
+    is_heavy = f"({is_heavy} OR _bits IS NOT NULL)"
+    return marked.where(f"NOT {is_heavy}").drop("_word", "_bits"), marked.where(is_heavy).drop("_word", "_bits")
+
+
 def lookup_join(
     rows: DataFrame, table: DataFrame, key: str, broadcast: bool | None = None, heavy_rows: int = HEAVY_ROWS
 ) -> DataFrame:
@@ -56,8 +69,19 @@ def lookup_join(
         return rows.join(table, F.expr(same_key), "left").drop("_lookup_key")
 
     n_salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) * 4
-    salted = derive(rows, _salt=f"if({one_of(key, heavy)}, spark_partition_id() % {n_salts}, 0)")
-    copies = derive(table, _lookup_salt=f"explode(sequence(0, if({one_of('_lookup_key', heavy)}, {n_salts - 1}, 0)))")
+    other_salts = "1"
+    if len(heavy) == LISTED_HEAVY_KEYS:
+        # An unlisted key is smaller than every listed one, so far fewer salts bring it down to a task's share.
+        unlisted = materialize(_sampled_counts(rows, key, heavy_rows), "heavy")
+        other_salts = f"if(_bits IS NULL, 1, {n_salts // LISTED_HEAVY_KEYS + 4})"
+        rows = _bloom_join(rows, unlisted, key, "left")
+        table = _bloom_join(table, unlisted.withColumnRenamed(key, "_lookup_key"), "_lookup_key", "left")
+
+    def salts(column: str) -> str:
+        return f"if({one_of(column, heavy)}, {n_salts}, {other_salts})"
+
+    salted = derive(rows, _salt=f"spark_partition_id() % {salts(key)}").drop("_word", "_bits")
+    copies = derive(table, _lookup_salt=f"explode(sequence(0, {salts('_lookup_key')} - 1))").drop("_word", "_bits")
     joined = salted.join(copies, F.expr(f"{same_key} AND _salt = _lookup_salt"), "left")
     return joined.drop("_lookup_key", "_salt", "_lookup_salt")
 
@@ -72,11 +96,24 @@ def with_key_in(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
 
 
 def with_key_not_in(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
-    """The other ``rows``. With a large table they are read twice, so that most of them skip the shuffle."""
+    """The other ``rows``; see ``flag_key_in``."""
+    return flag_key_in(rows, table, key, "_listed").where("NOT _listed").drop("_listed")
+
+
+def flag_key_in(rows: DataFrame, table: DataFrame, key: str, flag: str) -> DataFrame:
+    """Add ``flag``: whether a row's key occurs in ``table``, which has one row per key. Null keys match.
+
+    With a large table the rows are read twice, so that all but the candidates of a Bloom filter skip the shuffle.
+    """
     small = _fits_broadcast(table)
     candidates = rows if small else _bloom_join(rows, table, key, "left_semi")
-    absent = _marked(candidates, table, key).where("_listed IS NULL").drop("_listed")
-    return absent if small else absent.union(_bloom_join(rows, table, key, "left_anti"))
+    flagged = _marked(candidates, table, key).selectExpr("* EXCEPT (_listed)", f"_listed IS NOT NULL AS {flag}")
+    return flagged if small else flagged.union(derive(_bloom_join(rows, table, key, "left_anti"), **{flag: "false"}))
+
+
+def _sampled_counts(rows: DataFrame, key: str, heavy_rows: int) -> DataFrame:
+    hits = min(_HITS_OF_A_HEAVY_KEY, heavy_rows)
+    return rows.select(key).sample(hits / heavy_rows, seed=0).groupBy(key).count().where(f"count >= {hits}")
 
 
 def _fits_broadcast(table: DataFrame) -> bool:

@@ -14,9 +14,9 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paystrata.functions.sql import derive, literal, named, one_of, stacked
+from paystrata.functions.sql import derive, literal, named, stacked
 from paystrata.operators.quantiles import exact_quantiles
-from paystrata.operators.skew import MAX_HEAVY_KEYS, heavy_keys
+from paystrata.operators.skew import heavy_keys, split_heavy
 from paystrata.sources.scratch import materialize
 
 
@@ -58,11 +58,9 @@ def summarize_by(rows: DataFrame, key: str, measures: Measures, heavy: Sequence[
     heavy = heavy_keys(rows, key) if heavy is None else heavy
     if not heavy:
         return _from_lists(rows, key, measures)
-    if len(heavy) >= MAX_HEAVY_KEYS:
-        return _from_partial_aggregates(materialize(rows, "heavy"), key, measures)
-    is_heavy = one_of(key, heavy)
-    of_heavy_keys = _from_partial_aggregates(materialize(rows.where(is_heavy), "heavy"), key, measures)
-    return _from_lists(rows.where(f"NOT {is_heavy}"), key, measures).unionByName(of_heavy_keys)
+    light_rows, heavy_rows = split_heavy(rows, key, heavy)
+    of_heavy_keys = _from_partial_aggregates(materialize(heavy_rows, "heavy"), key, measures)
+    return _from_lists(light_rows, key, measures).unionByName(of_heavy_keys)
 
 
 def _from_lists(rows: DataFrame, key: str, measures: Measures) -> DataFrame:
@@ -81,7 +79,7 @@ def _from_lists(rows: DataFrame, key: str, measures: Measures) -> DataFrame:
     }
     tallies = {name: _tally_of_runs(name, f"_ends_{name}", f"_counts_{name}") for name in measures.tallies}
     medians = {
-        name: f"(get({name}, int((size({name}) - 1) DIV 2)) + get({name}, int(size({name}) DIV 2))) / 2"
+        name: f"get({name}, int((size({name}) - 1) DIV 2)) / 2 + get({name}, int(size({name}) DIV 2)) / 2"
         for name in measures.medians
     }
     finished = (f"{formula} AS {name}" for name, formula in (tallies | medians).items())

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from paystrata.functions.sql import literal, named
 from paystrata.operators.quantiles import MAX_SKETCHING_TASKS
 
 # 2^14 HyperLogLog registers give a relative standard error of 0.8%.
 _LOG2_REGISTERS = 14
+# The sketches of a cell are merged in this many parts first, so that no task receives those of all tasks.
+_RELAYS = 256
 # A reported amount is off by at most one part in this many of its group, in rank.
 _RANK_ACCURACY = 2000
 _PERCENTILES = (25, 50, 75, 90, 99)
@@ -22,8 +25,8 @@ def distinct_reach(payments: DataFrame) -> DataFrame:
     """
     cells = (
         payments.where("is_valid_purchase")
-        .coalesce(MAX_SKETCHING_TASKS)
-        .groupBy(*named(year_month="coalesce(year_month, 'unknown')", mcc_group="mcc_group"))
+        .withColumn("relay", F.spark_partition_id() % _RELAYS)
+        .groupBy(*named(year_month="coalesce(year_month, 'unknown')"), "mcc_group", "relay")
         .agg(
             *named(
                 n="count(*)",

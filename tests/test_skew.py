@@ -10,6 +10,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from paystrata.cleaning.flags import DUPLICATE_FLAG, flag_duplicates
 from paystrata.operators import skew, summaries
 from paystrata.operators.quantiles import exact_quantiles
 from paystrata.operators.ranks import percentile_ranks, total_before
@@ -35,11 +36,59 @@ def test_heavy_keys_are_found_from_a_sample(spark):
     assert skew.heavy_keys(rows, "key") == []
 
 
-def test_a_large_lookup_table_is_not_broadcast_and_heavy_keys_are_spread(spark, monkeypatch):
+@pytest.fixture
+def shuffling(spark, monkeypatch):
+    """A session in which no table is small enough to broadcast."""
     monkeypatch.setattr(skew, "BROADCAST_BYTES", 0)
-    shuffling = spark.newSession()
-    shuffling.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    shuffling.conf.set("spark.sql.adaptive.enabled", "false")
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    return session
+
+
+def most_rows_shuffled(rows):
+    """The rows written by the largest shuffle of a plan that has run."""
+
+    def written(node):
+        own = node.metrics().get("shuffleRecordsWritten")
+        children = (node.children().apply(number) for number in range(node.children().size()))
+        return max([own.get().value() if own.isDefined() else 0, *map(written, children)])
+
+    return written(rows._jdf.queryExecution().executedPlan())
+
+
+def test_heavy_keys_beyond_the_listed_ones_are_spread_and_light_keys_stay_light(shuffling, monkeypatch):
+    monkeypatch.setattr(skew, "LISTED_HEAVY_KEYS", 2)
+    rows = shuffling.range(0, 6000, 1, 12).selectExpr("id", "if(id % 6 = 5, id + 10, nullif(id % 6, 0)) AS key")
+    table = shuffling.range(7000).selectExpr("nullif(id, 0) AS key", "id AS value")
+    found = keyed(skew.lookup_join(rows, table, "key", heavy_rows=200).selectExpr("*", "spark_partition_id() task"), "id")
+    assert len(found) == 6000 and all(row["value"] == (row["key"] or 0) for row in found.values())
+    assert all(len({row["task"] for row in found.values() if row["key"] == key}) > 1 for key in (None, 1, 2, 3, 4))
+
+    light, heavy = skew.split_heavy(rows, "key", skew.heavy_keys(rows, "key", 200), heavy_rows=200)
+    assert (light.count(), heavy.count(), set(column(heavy, "key"))) == (1000, 5000, {None, 1, 2, 3, 4})
+
+
+def test_only_likely_repeats_are_shuffled_to_flag_duplicates(shuffling):
+    ids = "CASE WHEN id < 3 THEN NULL WHEN id < 103 THEN string(id % 50) ELSE string(id) END AS transaction_id"
+    flagged = flag_duplicates(shuffling.range(20_000).selectExpr("id", ids))
+    assert {row["id"]: row[DUPLICATE_FLAG] for row in flagged.collect()} == {n: n < 103 for n in range(20_000)}
+    assert 103 <= most_rows_shuffled(flagged) < 150
+
+
+def test_unique_rows_are_sampled_before_the_shuffle_with_the_same_result(shuffling):
+    rows = shuffling.range(30_000).selectExpr("if(id % 3 = 0, -1, id) AS key")
+    screened = sample_rows(rows, ["key"], 900, seed=7, may_repeat="key < 0")
+    assert Counter(screened.collect()) == Counter(sample_rows(rows, ["key"], 900, seed=7).collect())
+    assert 0 < most_rows_shuffled(screened) < 1_200
+
+
+def test_the_median_of_huge_amounts_does_not_overflow(spark):
+    rows = frame(spark, "key string, amount double", [("a", 1e308)])
+    assert summaries.summarize_by(rows, "key", summaries.Measures(medians={"middle": "amount"})).first().middle == 1e308
+
+
+def test_a_large_lookup_table_is_not_broadcast_and_heavy_keys_are_spread(shuffling):
     rows = shuffling.range(0, 3000, 1, 12).selectExpr("id", "CASE id % 3 WHEN 0 THEN -1 WHEN 1 THEN id END AS key")
     names = {-1: "hot", None: "null", 4: "four", 5: "unused"}
     joined = skew.lookup_join(rows, frame(shuffling, "key bigint, name string", names.items()), "key", heavy_rows=200)
@@ -62,7 +111,7 @@ def test_membership_in_a_large_table_is_exact_whatever_the_bloom_filter_lets_thr
 
 
 @pytest.mark.parametrize(
-    "heavy", [[], ["it's", None, "empty", "tied"], ["k1"] * skew.MAX_HEAVY_KEYS], ids=["none", "some", "too many"]
+    "heavy", [[], ["it's", None, "empty", "tied"], ["k1"] * skew.LISTED_HEAVY_KEYS], ids=["none", "some", "many"]
 )
 def test_summaries_are_the_same_whichever_keys_count_as_heavy(spark, skewed, heavy):
     tallies = {"labels": "label", "nothing": "string(NULL)"}
