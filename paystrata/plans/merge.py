@@ -44,6 +44,20 @@ def apply_pulls(raw: DataFrame, pulls: DataFrame, cleaning: Cleaning = DEFAULTS.
     return with_key_not_in(exported, newest, "transaction_id").union(newest)
 
 
+def merged_export(raw: DataFrame, pulls: DataFrame, cleaning: Cleaning = DEFAULTS.cleaning) -> DataFrame:
+    """The export as it would have been written after ``pulls``: every row keeps its raw text, to be judged anew."""
+    exported, pulled = (derive(rows, payment_id=_standard_id(cleaning)) for rows in (raw, pulls))
+    record = f"max_by(struct({', '.join(EXPORT_COLUMNS)}), {_VERSION})"
+    winners = pulled.where("payment_id IS NOT NULL").groupBy("payment_id").agg(*named(newest=record))
+    newest = materialize(winners.select("newest.*", "payment_id"), "versions")
+    return with_key_not_in(exported, newest, "payment_id").unionByName(newest).drop("payment_id")
+
+
+def pulls_without_id(pulls: DataFrame, cleaning: Cleaning = DEFAULTS.cleaning) -> DataFrame:
+    """The pulled rows that cannot be merged, each resent row once."""
+    return pulls.where(f"isnull({_standard_id(cleaning)})").distinct()
+
+
 @dataclass(frozen=True)
 class PaymentStore:
     """The stored payments in ``folder``, and beside them the pulled rows that lack an id to merge on."""
@@ -86,5 +100,11 @@ class PaymentStore:
             self.payments.upsert(sourced.selectExpr(*_STORED_COLUMNS))
 
     def _set_aside(self, pulls: DataFrame) -> None:
-        transaction_id = text.unless_token(text.trimmed("transaction_id"), self.cleaning.missing_tokens)
-        self.quarantine.upsert(pulls.where(f"isnull({transaction_id})").distinct())
+        unmatched = pulls_without_id(pulls, self.cleaning)
+        if self.quarantine.version() is not None:
+            unmatched = unmatched.join(self.quarantine.unresolved().select("pull_row_id"), "pull_row_id", "left_anti")
+        self.quarantine.upsert(unmatched)
+
+
+def _standard_id(cleaning: Cleaning) -> str:
+    return text.unless_token(text.trimmed("transaction_id"), cleaning.missing_tokens)

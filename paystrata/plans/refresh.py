@@ -69,6 +69,10 @@ class UserStore:
         current = derive(dated, recency_days="bigint(datediff(overall_last_date, last_date))")
         return current.where("user_id IS NOT NULL").selectExpr("user_id", "refresh_status", *REFRESHED_FEATURES)
 
+    def superseded(self) -> list[str]:
+        """The folders of users and payments that neither a read nor the next refresh needs, for a retention job."""
+        return self.users.superseded() + self.source.payments.superseded(keep_from=self.users.version())
+
     def _features(self, payments: DataFrame) -> DataFrame:
         purchases = add_purchase_features(payments, self.settings)
         return user_features(purchases, _STORED_FEATURES, self.settings, keep_anonymous=True)

@@ -10,10 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from paystrata.functions.sql import derive
 from paystrata.operators.skew import with_key_not_in
 from paystrata.sources import files
+from paystrata.sources.scratch import materialized
 
 RowFilter = Callable[[DataFrame], DataFrame]
 
-_SNAPSHOT, _CHANGES = "snapshot", "changes"
+# The kinds of folder, in the order in which those of one version sort. A digest holds all changes since the snapshot.
+_CHANGES, _DIGEST, _SNAPSHOT = _KINDS = "changes", "digest", "snapshot"
 
 
 @dataclass(frozen=True)
@@ -21,15 +23,17 @@ class KeyedTable:
     """A table stored as numbered folders: a snapshot, then the rows that changed since.
 
     An upsert writes only its own rows, to a new folder that readers ignore until Spark has finished
-    it. So it costs no more on a large table, and stopping it leaves the table as it was. After
-    ``max_change_sets`` upserts the table is written out as a new snapshot, which keeps reads cheap.
-    Nothing is ever deleted, so earlier versions stay readable. There must be one writer at a time.
+    it. So it costs no more on a large table, and stopping it leaves the table as it was. Every
+    ``max_change_sets`` upserts the changes are merged among themselves, which keeps reads cheap. The
+    snapshot is rewritten only once they reach ``rewrite_share`` of its rows, so that cost too is in
+    proportion to what changed. Nothing is deleted; see ``superseded``. There must be one writer at a time.
     """
 
     spark: SparkSession
     folder: str
     key: str
     max_change_sets: int = 24
+    rewrite_share: float = 0.25
 
     def version(self) -> int | None:
         """The number of the last finished write, counting from 0; ``None`` before the first."""
@@ -44,18 +48,20 @@ class KeyedTable:
     def upsert(self, rows: DataFrame, deleted: str = "false", version: int | None = None) -> None:
         """Replace all rows of each key in ``rows`` by that one row, or by none where ``deleted`` holds.
 
-        ``version`` lets a derived table carry the number of the table that it follows.
+        ``version`` lets a derived table carry the number of the table that it follows. Without it, an upsert
+        of no rows makes no version.
         """
         current = self.version()
         if current is None:
             self._write(rows.where(f"NOT ({deleted})"), version or 0, _SNAPSHOT)
             return
-        version = current + 1 if version is None else version
-        if version <= current:
+        number = current + 1 if version is None else version
+        if number <= current:
             raise ValueError(f"{self.folder} is already at version {current}")
-        self._write(derive(rows, _deleted=deleted, _version=f"{version}L"), version, _CHANGES)
-        if len(self._folders(version)) > self.max_change_sets:
-            self._write(self.read(), version, _SNAPSHOT)
+        with materialized(derive(rows, _deleted=deleted, _version=f"{number}L"), "changes") as changes:
+            if version is not None or not changes.isEmpty():
+                self._write(changes, number, _CHANGES)
+                self._compact()
 
     def read(self, version: int | None = None, only: RowFilter = lambda rows: rows) -> DataFrame:
         """The table as of ``version``, by default the latest.
@@ -66,10 +72,7 @@ class KeyedTable:
         snapshot = self.spark.read.parquet(snapshot_folder)
         if not change_folders:
             return only(snapshot)
-        newest = self.spark.read.parquet(*change_folders)
-        if len(change_folders) > 1:
-            age = f"row_number() OVER (PARTITION BY {self.key} ORDER BY _version DESC)"
-            newest = derive(newest, _age=age).where("_age = 1")
+        newest = self._newest(change_folders)
         unchanged = with_key_not_in(only(snapshot), newest, self.key)
         return unchanged.union(only(newest.where("NOT _deleted").selectExpr(*snapshot.columns)))
 
@@ -83,21 +86,51 @@ class KeyedTable:
         folders = [files.child(self.folder, name) for name in names if after < _version_of(name) <= until]
         return self.spark.read.parquet(*folders).drop("_deleted", "_version")
 
+    def superseded(self, keep_from: int | None = None) -> list[str]:
+        """The folders that a retention job may remove, if versions before ``keep_from`` need not be read any more.
+
+        By default only the latest version is kept. The first snapshot is never listed.
+        """
+        keep_from = self.version() if keep_from is None else keep_from
+        names = [name for name in files.list_names(self.spark, self.folder) if self._is_complete(name)]
+        needed = self._folders(keep_from)
+        older = (files.child(self.folder, name) for name in names[1:] if _version_of(name) <= keep_from)
+        return [folder for folder in older if folder not in needed]
+
+    def _compact(self) -> None:
+        snapshot_folder, *change_folders = self._folders(None)
+        if len(change_folders) < self.max_change_sets:
+            return
+        n_stored, n_changed = (self.spark.read.parquet(*paths).count() for paths in ([snapshot_folder], change_folders))
+        if n_changed >= self.rewrite_share * n_stored:
+            self._write(self.read(), self.version(), _SNAPSHOT)
+        else:
+            self._write(self._newest(change_folders), self.version(), _DIGEST)
+
+    def _newest(self, change_folders: list[str]) -> DataFrame:
+        changes = self.spark.read.parquet(*change_folders)
+        age = f"row_number() OVER (PARTITION BY {self.key} ORDER BY _version DESC)"
+        return changes if len(change_folders) == 1 else derive(changes, _age=age).where("_age = 1").drop("_age")
+
     def _folders(self, version: int | None) -> list[str]:
-        """The newest snapshot up to ``version``, followed by the changes after it."""
+        """The newest snapshot up to ``version``, followed by the newest digest after it and the changes after that."""
         folders: list[str] = []
         for name in reversed(files.list_names(self.spark, self.folder)):
-            if self._is_complete(name) and (version is None or _version_of(name) <= version):
+            wanted = _SNAPSHOT if folders and folders[0].endswith(_DIGEST) else _KINDS
+            if name.endswith(wanted) and (version is None or _version_of(name) <= version) and self._is_complete(name):
                 folders.insert(0, files.child(self.folder, name))
                 if name.endswith(_SNAPSHOT):
                     return folders
         raise FileNotFoundError(f"No table is stored at {self.folder}")
 
     def _is_complete(self, name: str) -> bool:
-        return name.endswith((_SNAPSHOT, _CHANGES)) and files.is_complete(self.spark, files.child(self.folder, name))
+        return name.endswith(_KINDS) and files.is_complete(self.spark, files.child(self.folder, name))
+
+    def _path(self, version: int, kind: str) -> str:
+        return files.child(self.folder, f"{version:010d}.{kind}")
 
     def _write(self, rows: DataFrame, version: int, kind: str) -> None:
-        files.replacing_writer(rows).parquet(files.child(self.folder, f"{version:010d}.{kind}"))
+        files.replacing_writer(rows).parquet(self._path(version, kind))
 
 
 def _version_of(folder_name: str) -> int:

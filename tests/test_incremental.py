@@ -109,6 +109,7 @@ def test_refresh_after_split_and_repeated_merges_equals_a_rebuild(spark, store,
 
     assert merged_rows(store) == MERGED
     assert column(store.quarantine.read(), "pull_row_id") == [3]
+    assert (store.payments.version(), store.quarantine.version()) == (2, 1)
     refreshed = keyed(users.read())
     statuses = {user: row.pop("refresh_status") for user, row in refreshed.items()}
     assert statuses == {"stays": "touched", "idle": "untouched", "joins": "new"}
