@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from paystrata.functions.sql import derive, literal, named
+from paystrata.operators.ranks import total_before
 from paystrata.settings import DEFAULTS, Analysis
+from paystrata.sources.scratch import materialize
 
 
 def os_performance(payments: DataFrame) -> DataFrame:
@@ -27,7 +29,7 @@ def os_version_coverage(payments: DataFrame, analysis: Analysis = DEFAULTS.analy
     ``coverage`` counts a user once per version that they used, so it can exceed 1, and as it only grows
     towards older versions ``recommended_min_version`` is always the oldest. For a decision, use
     ``distinct_coverage``, which counts each user at their newest version, and
-    ``highest_version_meeting_target``. The windows see one row per version.
+    ``highest_version_meeting_target``.
     """
     uses = payments.selectExpr("user_id", "os_major").dropna().distinct()
     newest = uses.groupBy("user_id").agg(*named(os_major="max(os_major)", is_newest="true"))
@@ -37,17 +39,19 @@ def os_version_coverage(payments: DataFrame, analysis: Analysis = DEFAULTS.analy
         .groupBy("os_major")
         .agg(*named(n_users="count_if(NOT is_newest)", n_newest="count_if(is_newest)"))
     )
-    covered = derive(
-        versions,
-        coverage="sum(n_users) OVER (ORDER BY os_major DESC) / sum(n_newest) OVER ()",
-        distinct_coverage="sum(n_newest) OVER (ORDER BY os_major DESC) / sum(n_newest) OVER ()",
-    )
-    target = literal(analysis.os_coverage_target)
+    ranked = versions = materialize(derive(versions, age="-os_major"), "versions")
+    n_android = literal(versions.selectExpr("sum(n_newest)").first()[0])
+    for share, count in {"coverage": "n_users", "distinct_coverage": "n_newest"}.items():
+        ranked = derive(total_before(ranked, ["age"], count, share), **{share: f"({share} + {count}) / {n_android}"})
+    covered, target = materialize(ranked, "versions"), literal(analysis.os_coverage_target)
+    oldest, highest = covered.selectExpr(
+        f"min(if(coverage >= {target}, os_major, NULL))", f"max(if(distinct_coverage >= {target}, os_major, NULL))"
+    ).first()
     return covered.selectExpr(
         "os_major",
         "n_users",
         "coverage",
-        f"min(if(coverage >= {target}, os_major, NULL)) OVER () AS recommended_min_version",
+        f"double({literal(oldest)}) AS recommended_min_version",
         "distinct_coverage",
-        f"max(if(distinct_coverage >= {target}, os_major, NULL)) OVER () AS highest_version_meeting_target",
+        f"double({literal(highest)}) AS highest_version_meeting_target",
     )

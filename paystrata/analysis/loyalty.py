@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from paystrata.functions.sql import derive, named
+from paystrata.functions.sql import derive, literal, named
 from paystrata.operators.ranks import total_before
 from paystrata.operators.significance import mann_whitney_test, with_verdict
 from paystrata.settings import DEFAULTS, Analysis
@@ -25,8 +25,17 @@ def loyalty_frequency_test(users: DataFrame, analysis: Analysis = DEFAULTS.analy
 
 
 def top_decile_devices(users: DataFrame) -> DataFrame:
-    """The systems of exactly the tenth of the stored ``users`` with most payments; smaller ids win ties."""
-    ordered = users.selectExpr("-n_transactions AS idleness", "user_id", "os_family")
-    ranked = total_before(ordered, ["idleness", "user_id"], "1", "n_ahead")
-    top = ranked.where(f"n_ahead < {users.count() // 10} AND os_family IS NOT NULL")
-    return derive(top.groupBy("os_family").agg(*named(n_users="count(*)")), share="n_users / sum(n_users) OVER ()")
+    """The systems of exactly the tenth of the stored ``users`` with most payments; smaller ids win ties.
+
+    The cut is read off the users per number of payments, of which N payments allow only about sqrt(2N), and only
+    the users who are tied at the cut are ranked.
+    """
+    levels = users.groupBy("n_transactions").count()
+    n_ahead = "sum(count) OVER (ORDER BY n_transactions DESC) - count"
+    open_levels = derive(levels, places=f"sum(count) OVER () DIV 10 - ({n_ahead})").where("places >= 0")
+    cut, places = map(literal, open_levels.selectExpr("min(n_transactions)", "min(places)").first())
+    tied = users.where(f"n_transactions = {cut}").select("user_id", "os_family")
+    admitted = total_before(tied, ["user_id"], "1", "n_ahead").where(f"n_ahead < {places}")
+    top = users.where(f"n_transactions > {cut}").select("os_family").union(admitted.select("os_family"))
+    systems = top.dropna().groupBy("os_family").agg(*named(n_users="count(*)"))
+    return derive(systems, share="n_users / sum(n_users) OVER ()")

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from paystrata.functions.sql import derive, literal, named, ratio
 from paystrata.operators.significance import mann_whitney_test, with_verdict
 from paystrata.settings import DEFAULTS, Analysis
+from paystrata.sources.scratch import materialize
 
 
 def payment_comparison(payments: DataFrame, analysis: Analysis = DEFAULTS.analysis) -> DataFrame:
@@ -27,7 +28,8 @@ def payment_comparison(payments: DataFrame, analysis: Analysis = DEFAULTS.analys
     fees = f"cast({literal(analysis.merchant_fees)} AS map<string, double>)"
     fee = f"coalesce(try_element_at({fees}, payment_method), 0D)"
     costed = derive(methods.where("n_valid > 0").drop("n_valid"), mdr_cost=f"aov * n_transactions * {fee}")
-    return derive(costed, total_mdr_cost="coalesce(sum(mdr_cost) OVER (), 0D)")
+    costed = materialize(costed, "methods")
+    return costed.withColumn("total_mdr_cost", costed.selectExpr("coalesce(sum(mdr_cost), 0D)").scalar())
 
 
 def payment_amount_test(payments: DataFrame, analysis: Analysis = DEFAULTS.analysis) -> DataFrame:
