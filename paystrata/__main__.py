@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from paystrata.catalog import all_queries
-from paystrata.plans.config import load_config
+from paystrata.plans.config import load_config, load_settings
 from paystrata.plans.runner import STAGES, StageError, run_stages
 
 log = logging.getLogger("paystrata")
@@ -43,6 +43,7 @@ def _parser() -> argparse.ArgumentParser:
     query = commands.add_parser("query", help="run one query on a folder of Parquet input tables")
     query.add_argument("name", choices=list(all_queries()), metavar="name", help="see the list command")
     query.add_argument("data_dir", help="the folder with raw_transactions.parquet and the other tables")
+    query.add_argument("--config", help="YAML or JSON file whose settings replace the defaults")
     query.add_argument("--save", help="write the result to this new Parquet folder instead of showing its first rows")
     query.add_argument("--output-dir", help="where a storing or streaming job keeps its tables between runs")
     query.set_defaults(command=_query)
@@ -60,7 +61,8 @@ def _query(options: argparse.Namespace) -> None:
     query = all_queries()[options.name]
     if options.output_dir and "output_dir" not in inspect.signature(query).parameters:
         raise SystemExit(f"{options.name} stores nothing; use --save to keep its result")
-    result = query(_session(), options.data_dir, **({"output_dir": options.output_dir} if options.output_dir else {}))
+    chosen = {"output_dir": options.output_dir, "settings": options.config and load_settings(options.config)}
+    result = query(_session(), options.data_dir, **{name: value for name, value in chosen.items() if value})
     if options.save:
         result.write.parquet(options.save)
     else:

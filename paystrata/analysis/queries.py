@@ -6,102 +6,117 @@ from pyspark.sql import DataFrame, SparkSession
 
 from paystrata.analysis import categories, cities, devices, loyalty, merchants, payment_methods, ratings
 from paystrata.dataset import Dataset
+from paystrata.operators.crosstab import crosstab
+from paystrata.operators.significance import with_verdict
+from paystrata.settings import DEFAULTS, Settings
 from paystrata.sources.scratch import materialize
 
 
-def repeat_rate_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
+def repeat_rate_by_city(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How many of each city's buyers come back."""
-    return cities.repeat_rate_by_city(_city_visits(spark, data_dir))
+    return cities.repeat_rate_by_city(_city_visits(spark, data_dir, settings))
 
 
-def cohort_retention_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
+def cohort_retention_by_city(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How many of March's buyers bought again in April or May, by city."""
-    return cities.cohort_retention_by_city(_city_visits(spark, data_dir))
+    return cities.cohort_retention_by_city(_city_visits(spark, data_dir, settings))
 
 
-def repeat_city_test(spark: SparkSession, data_dir: str) -> DataFrame:
+def repeat_city_test(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Whether repeat buying depends on the city."""
-    return cities.repeat_city_test(repeat_rate_by_city(spark, data_dir))
+    return cities.repeat_city_test(repeat_rate_by_city(spark, data_dir, settings), settings.analysis)
 
 
-def never_promo_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
+def never_promo_by_city(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The share of each city's buyers who never used a discount."""
-    return cities.never_promo_by_city(_city_visits(spark, data_dir))
+    return cities.never_promo_by_city(_city_visits(spark, data_dir, settings))
 
 
-def promo_city_test(spark: SparkSession, data_dir: str) -> DataFrame:
+def promo_city_test(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Whether the use of discounts depends on the buyer's city."""
-    return cities.promo_city_test(never_promo_by_city(spark, data_dir))
+    return cities.promo_city_test(never_promo_by_city(spark, data_dir, settings), settings.analysis)
 
 
-def top_repeat_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_repeat_merchants(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The 15 merchants with the highest share of returning buyers."""
-    return merchants.top_repeat_merchants(merchants.merchant_totals(Dataset.in_folder(spark, data_dir).payments()))
+    totals = merchants.merchant_totals(Dataset.in_folder(spark, data_dir, settings).payments())
+    return merchants.top_repeat_merchants(totals, settings.analysis)
 
 
-def merchant_promo_source(spark: SparkSession, data_dir: str) -> DataFrame:
+def merchant_promo_source(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Which merchants seem to fund their own discounts, by an exact binomial test against the platform."""
-    totals = materialize(merchants.merchant_totals(Dataset.in_folder(spark, data_dir).payments()), "merchants")
-    return merchants.promo_sources(totals, merchants.platform_discount_rate(totals))
+    payments = Dataset.in_folder(spark, data_dir, settings).payments()
+    totals = materialize(merchants.merchant_totals(payments), "merchants")
+    return merchants.promo_sources(totals, merchants.platform_discount_rate(totals), settings.analysis)
 
 
-def promo_source_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def promo_source_summary(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How many merchants seem to fund their discounts and how many follow the platform, with their rates."""
-    return merchants.promo_source_summary(merchant_promo_source(spark, data_dir))
+    return merchants.promo_source_summary(merchant_promo_source(spark, data_dir, settings))
 
 
-def category_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_performance(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Category groups by volume, revenue, reach, growth and holiday lift."""
-    return categories.category_performance(Dataset.in_folder(spark, data_dir).payments(categories=True))
+    payments = Dataset.in_folder(spark, data_dir, settings).payments(categories=True)
+    return categories.category_performance(payments, settings)
 
 
-def os_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_status_crosstab(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Payments by category group and status, empty cells included, and whether the two are independent."""
+    payments = Dataset.in_folder(spark, data_dir, settings).payments(categories=True)
+    return with_verdict(crosstab(payments, "mcc_group", "transaction_status_clean"), settings.analysis.alpha)
+
+
+def os_performance(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Operating systems by buyers, revenue and failure rate."""
-    return devices.os_performance(Dataset.in_folder(spark, data_dir).payments(devices=True))
+    return devices.os_performance(Dataset.in_folder(spark, data_dir, settings).payments(devices=True))
 
 
-def os_version_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def os_version_coverage(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The share of Android users that each minimum version would cover."""
-    return devices.os_version_coverage(Dataset.in_folder(spark, data_dir).payments(devices=True))
+    payments = Dataset.in_folder(spark, data_dir, settings).payments(devices=True)
+    return devices.os_version_coverage(payments, settings.analysis)
 
 
-def payment_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+def payment_comparison(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Payment methods by order value, discounts, refunds, failures and fee cost."""
-    return payment_methods.payment_comparison(Dataset.in_folder(spark, data_dir).payments())
+    payments = Dataset.in_folder(spark, data_dir, settings).payments()
+    return payment_methods.payment_comparison(payments, settings.analysis)
 
 
-def payment_amount_test(spark: SparkSession, data_dir: str) -> DataFrame:
+def payment_amount_test(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Whether net amounts differ between balance and credit card purchases."""
-    return payment_methods.payment_amount_test(Dataset.in_folder(spark, data_dir).payments())
+    payments = Dataset.in_folder(spark, data_dir, settings).payments()
+    return payment_methods.payment_amount_test(payments, settings.analysis)
 
 
-def rating_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+def rating_drivers(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Mean ratings by payment method, category group and discount use."""
-    return ratings.rating_drivers(Dataset.in_folder(spark, data_dir).payments(categories=True))
+    return ratings.rating_drivers(Dataset.in_folder(spark, data_dir, settings).payments(categories=True))
 
 
-def refund_notes_test(spark: SparkSession, data_dir: str) -> DataFrame:
+def refund_notes_test(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Whether refunds and attached notes go together on rated payments."""
-    return ratings.refund_notes_test(Dataset.in_folder(spark, data_dir).standardized)
+    return ratings.refund_notes_test(Dataset.in_folder(spark, data_dir, settings).standardized)
 
 
-def loyalty_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+def loyalty_comparison(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Loyalty members against non-members by frequency, spend and active months."""
-    users = Dataset.in_folder(spark, data_dir).users(["loyalty_member", *loyalty.ENGAGEMENT])
+    users = Dataset.in_folder(spark, data_dir, settings).users(["loyalty_member", *loyalty.ENGAGEMENT])
     return loyalty.loyalty_comparison(users)
 
 
-def loyalty_frequency_test(spark: SparkSession, data_dir: str) -> DataFrame:
+def loyalty_frequency_test(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Whether loyalty members pay more or less often than non-members."""
-    users = Dataset.in_folder(spark, data_dir).users(["loyalty_member", "n_transactions"])
-    return loyalty.loyalty_frequency_test(users)
+    users = Dataset.in_folder(spark, data_dir, settings).users(["loyalty_member", "n_transactions"])
+    return loyalty.loyalty_frequency_test(users, settings.analysis)
 
 
-def top_decile_devices(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_decile_devices(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The operating systems of the most active tenth of users."""
-    users = Dataset.in_folder(spark, data_dir).users(["n_transactions", "os_family"], stored=True)
+    users = Dataset.in_folder(spark, data_dir, settings).users(["n_transactions", "os_family"], stored=True)
     return loyalty.top_decile_devices(users)
 
 
-def _city_visits(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cities.city_visits(Dataset.in_folder(spark, data_dir).payments(places=True))
+def _city_visits(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
+    return cities.city_visits(Dataset.in_folder(spark, data_dir, settings).payments(places=True), settings.analysis)

@@ -8,14 +8,13 @@ from typing import Any
 from pyspark.sql import DataFrame
 
 from paystrata.cleaning.clean import ALL_FLAGS
-from paystrata.cleaning.standardize import standardize
 from paystrata.functions import text
 from paystrata.functions.sql import derive, literal, named, ratio
 from paystrata.operators.concurrency import concurrently
 from paystrata.settings import DEFAULTS, Cleaning
 from paystrata.sources.schemas import EXPORT_COLUMNS
-from paystrata.sources.scratch import materialized
-from paystrata.sources.storage import records
+from paystrata.sources.scratch import materialize
+from paystrata.sources.storage import Section, records, section
 
 _DISTINCT_COUNTS = {"n_users": "user_id", "n_merchants": "merchant_id", "n_mcc_categories": "merchant_category_id"}
 _SUMMARY_ITEMS = ("n_transactions", *_DISTINCT_COUNTS, "geo_match_coverage_pct")
@@ -97,23 +96,28 @@ def distinct_counts(payments: DataFrame) -> DataFrame:
     return payments.selectExpr(*(f"count(DISTINCT {column}) AS {name}" for name, column in _DISTINCT_COUNTS.items()))
 
 
-def quality_report(raw: DataFrame, clean: DataFrame, cleaning: Cleaning = DEFAULTS.cleaning) -> dict[str, Any]:
-    """The report as a nested document. ``clean`` is read once, so it need not be stored."""
+def quality_report(
+    raw: DataFrame, clean: DataFrame, cleaning: Cleaning = DEFAULTS.cleaning, ids: DataFrame | None = None
+) -> dict[str, Any]:
+    """The report as a nested document for ``Store.write_document``.
 
-    def from_clean() -> dict[str, list]:
-        with materialized(quality_cells(clean), "quality") as cells:
-            sections = {
-                "summary": dataset_summary(cells),
-                "statuses": rows_by(cells, "transaction_status_clean"),
-                "geo_methods": rows_by(cells, "geo_match_method"),
-                "cities": rows_by(cells, "province", "city"),
-            }
-            return concurrently(raw.sparkSession, {name: partial(records, rows) for name, rows in sections.items()})
+    If ``clean`` is not stored, pass the standardized payments as ``ids``, so that it is computed only once.
+    """
+
+    def from_clean() -> dict[str, Section]:
+        cells = materialize(quality_cells(clean), "quality")
+        sections = {
+            "summary": dataset_summary(cells),
+            "statuses": rows_by(cells, "transaction_status_clean"),
+            "geo_methods": rows_by(cells, "geo_match_method"),
+            "cities": rows_by(cells, "province", "city"),
+        }
+        return concurrently(raw.sparkSession, {name: partial(section, rows) for name, rows in sections.items()})
 
     jobs = {
         "clean": from_clean,
         "missing": lambda: records(audit_missing(raw, cleaning)),
-        "distinct": lambda: records(distinct_counts(standardize(raw, cleaning))),
+        "distinct": lambda: records(distinct_counts(clean if ids is None else ids)),
     }
     found = concurrently(raw.sparkSession, jobs)
     found |= found.pop("clean")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from paystrata.cleaning.devices import DEVICE_COLUMNS, add_devices
@@ -26,14 +28,18 @@ ROW_COLUMNS = tuple(name for name in CLEAN_COLUMNS if name not in (DUPLICATE_FLA
 
 
 def clean(
-    payments: DataFrame, locator: Locator, settings: Settings = DEFAULTS, repeated: DataFrame | None = None
+    payments: DataFrame,
+    locator: Locator,
+    settings: Settings = DEFAULTS,
+    repeated: DataFrame | None = None,
+    carried: Sequence[str] = (),
 ) -> DataFrame:
     """Exactly one row of ``CLEAN_COLUMNS`` per standardized payment. A blank status or an old system is no issue.
 
-    ``repeated`` is the result of ``repeated_ids``, if the caller has it already.
+    ``repeated`` is the result of ``repeated_ids``, if the caller has it already. ``carried`` columns are kept too.
     """
     flagged = _inspect(flag_duplicates(payments, repeated), locator, settings)
-    return derive(flagged, dq_any_issue=any_of(ALL_FLAGS[:-1])).selectExpr(*CLEAN_COLUMNS)
+    return derive(flagged, dq_any_issue=any_of(ALL_FLAGS[:-1])).selectExpr(*CLEAN_COLUMNS, *carried)
 
 
 def clean_each_row(payments: DataFrame, locator: Locator, settings: Settings = DEFAULTS) -> DataFrame:

@@ -10,95 +10,98 @@ from paystrata.cleaning.flags import QUALITY_FLAGS, flag_duplicates, flag_rows
 from paystrata.cleaning.standardize import STANDARD_COLUMNS
 from paystrata.dataset import Dataset
 from paystrata.functions.sql import named
+from paystrata.settings import DEFAULTS, Settings
 from paystrata.sources.scratch import scratch_folder
 from paystrata.sources.storage import Store
 
 _FEATURE = ("feature_idx", "province", "city")
 
 
-def standardize_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+def standardize_transactions(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every raw payment with typed values, missing tokens as nulls and a blank status as pending."""
-    return Dataset.in_folder(spark, data_dir).standardized.selectExpr(*STANDARD_COLUMNS)
+    return Dataset.in_folder(spark, data_dir, settings).standardized.selectExpr(*STANDARD_COLUMNS)
 
 
-def missing_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def missing_audit(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The nulls, hidden missing tokens and padded values in each column of the export."""
-    return audit.audit_missing(Dataset.in_folder(spark, data_dir).raw)
+    return audit.audit_missing(Dataset.in_folder(spark, data_dir, settings).raw, settings.cleaning)
 
 
-def quality_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+def quality_flags(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every payment's flags for invalid values, repeated ids and contradictions."""
-    flagged = flag_duplicates(flag_rows(Dataset.in_folder(spark, data_dir).standardized))
+    flagged = flag_duplicates(flag_rows(Dataset.in_folder(spark, data_dir, settings).standardized))
     return flagged.selectExpr("transaction_id", "user_id", *QUALITY_FLAGS, "merchant_rating_clean")
 
 
-def parse_devices(spark: SparkSession, data_dir: str) -> DataFrame:
+def parse_devices(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every payment's operating system, device type, version and legacy marker."""
-    payments = add_devices(Dataset.in_folder(spark, data_dir).standardized)
+    payments = add_devices(Dataset.in_folder(spark, data_dir, settings).standardized, settings.cleaning)
     return payments.selectExpr("transaction_id", "user_agent", *DEVICE_COLUMNS)
 
 
-def store_table_as_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+def store_table_as_csv(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The standardized payments after a lossless round trip through gzip CSV."""
-    payments = standardize_transactions(spark, data_dir)
+    payments = standardize_transactions(spark, data_dir, settings)
     store = Store(spark, scratch_folder(spark, "csv"))
     store.write_csv("payments", payments)
     return store.read_csv("payments", payments.schema)
 
 
-def read_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_boundaries(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every boundary feature with its reported names and the size and bounds of its shape."""
-    data = Dataset.in_folder(spark, data_dir)
-    named_features = geography.name_boundaries(data.table("admin_boundaries"), data.table("province_aliases"))
-    return geography.describe_boundaries(named_features)
+    data = Dataset.in_folder(spark, data_dir, settings)
+    boundaries, aliases = data.table("admin_boundaries"), data.table("province_aliases")
+    return geography.describe_boundaries(geography.name_boundaries(boundaries, aliases, settings.geography))
 
 
-def validate_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
+def validate_coordinates(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every payment's coordinates, flagged where they are unreadable or abroad."""
-    payments = geography.add_coordinates(Dataset.in_folder(spark, data_dir).standardized)
+    payments = geography.add_coordinates(Dataset.in_folder(spark, data_dir, settings).standardized, settings.geography)
     return payments.selectExpr("transaction_id", "geo_location", *geography.COORDINATE_COLUMNS, "outside_either_axis")
 
 
-def point_in_polygon_join(spark: SparkSession, data_dir: str) -> DataFrame:
+def point_in_polygon_join(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every distinct payment location with the feature that contains it, if any."""
     if_within = (f"if(geo_match_method = 'within', {name}, NULL) AS {name}" for name in _FEATURE)
-    return _matched_points(spark, data_dir).selectExpr("lat", "lon", "n_transactions", *if_within)
+    return _matched_points(spark, data_dir, settings).selectExpr("lat", "lon", "n_transactions", *if_within)
 
 
-def nearest_polygon_join(spark: SparkSession, data_dir: str) -> DataFrame:
+def nearest_polygon_join(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every distinct location outside all shapes, such as at sea, with the nearest feature within reach."""
-    outside = _matched_points(spark, data_dir).where("geo_match_method != 'within'")
+    outside = _matched_points(spark, data_dir, settings).where("geo_match_method != 'within'")
     return outside.selectExpr("lat", "lon", "geo_match_method", *_FEATURE, "distance_m")
 
 
-def nearest_centroid_join(spark: SparkSession, data_dir: str) -> DataFrame:
+def nearest_centroid_join(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every payment placed at the closest configured city centre, as when there are no boundaries."""
-    data = Dataset.in_folder(spark, data_dir)
+    data = Dataset.in_folder(spark, data_dir, settings)
     locator = geography.CentroidLocator.build(data.table("city_centroids"), data.table("region_groups"))
     return _located(data, locator)
 
 
-def enrich_geo(spark: SparkSession, data_dir: str) -> DataFrame:
+def enrich_geo(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every payment's province, city and region group, and how they were found."""
-    data = Dataset.in_folder(spark, data_dir)
+    data = Dataset.in_folder(spark, data_dir, settings)
     return _located(data, data.locator)
 
 
-def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def data_quality_report(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The figures of the export's quality report, read back from the JSON document that is published."""
-    data = Dataset.in_folder(spark, data_dir)
+    data = Dataset.in_folder(spark, data_dir, settings)
     store = Store(spark, scratch_folder(spark, "quality"))
-    store.write_document("report.json", audit.quality_report(data.raw, data.clean()))
+    report = audit.quality_report(data.raw, data.clean(), settings.cleaning, ids=data.standardized)
+    store.write_document("report.json", report)
     return audit.report_figures(store.scan_document("report.json", audit.REPORT_SCHEMA))
 
 
 def _located(data: Dataset, locator: geography.Locator) -> DataFrame:
-    return locator.locate(geography.add_coordinates(data.standardized).selectExpr("transaction_id", "lat", "lon"))
+    payments = geography.add_coordinates(data.standardized, data.settings.geography)
+    return locator.locate(payments.selectExpr("transaction_id", "lat", "lon"))
 
 
-def _matched_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    data = Dataset.in_folder(spark, data_dir)
+def _matched_points(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
+    data = Dataset.in_folder(spark, data_dir, settings)
     tables = map(data.table, ("admin_boundaries", "province_aliases", "region_groups"))
-    points = geography.add_coordinates(data.standardized).groupBy("lat", "lon")
+    points = geography.add_coordinates(data.standardized, settings.geography).groupBy("lat", "lon")
     complete = points.agg(*named(n_transactions="count(lat, lon)")).where("n_transactions > 0")
-    return geography.BoundaryLocator.build(*tables).match(complete)
+    return geography.BoundaryLocator.build(*tables, settings.geography).match(complete)

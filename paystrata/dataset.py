@@ -20,6 +20,7 @@ from paystrata.operators.skew import heavy_keys
 from paystrata.session import tune
 from paystrata.settings import DEFAULTS, Settings
 from paystrata.sources.inputs import Inputs
+from paystrata.sources.schemas import EXPORT_COLUMNS
 
 
 @dataclass
@@ -38,7 +39,7 @@ class Dataset:
         return cls(spark, Inputs.in_folder(spark, folder), settings)
 
     def table(self, name: str) -> DataFrame:
-        return self.inputs.read(self.spark, name, self.settings.cleaning)
+        return self.inputs.read(self.spark, name, self.settings)
 
     @cached_property
     def raw(self) -> DataFrame:
@@ -54,11 +55,13 @@ class Dataset:
         boundaries = self.table("admin_boundaries") if self.inputs.admin_boundaries else None
         return choose_locator(boundaries, *map(self.table, tables), self.settings.geography)
 
-    def clean(self) -> DataFrame:
-        """The whole clean table."""
-        jobs = {"locator": lambda: self.locator, "repeated": lambda: repeated_ids(self.standardized)}
-        ready = concurrently(self.spark, jobs)
-        return clean(self.standardized, ready["locator"], self.settings, ready["repeated"])
+    def clean(self, raw: DataFrame | None = None) -> DataFrame:
+        """The whole clean table of the export, or of other ``raw`` rows, whose further columns are kept."""
+        raw = self.raw if raw is None else raw
+        payments = standardize(raw, self.settings.cleaning)
+        ready = concurrently(self.spark, {"locator": lambda: self.locator, "repeated": lambda: repeated_ids(payments)})
+        carried = [name for name in raw.columns if name not in EXPORT_COLUMNS]
+        return clean(payments, ready["locator"], self.settings, ready["repeated"], carried)
 
     def payments(self, *, categories: bool = False, devices: bool = False, places: bool = False) -> DataFrame:
         """Standardized payments with their purchase features, and with the parts that are switched on."""

@@ -33,7 +33,9 @@ LIFE_STAGE_COLUMNS = (
     "marital_family_proxy",
     "marital_family_confidence",
 )
-PROXY_INPUTS = LOCATION_INPUTS + INCOME_INPUTS + LEAN_INPUTS + LIFE_STAGE_INPUTS
+TELLING_INPUTS = LEAN_INPUTS + LIFE_STAGE_INPUTS
+TELLING_COLUMNS = SIGNAL_COLUMNS + LEAN_COLUMNS + LIFE_STAGE_COLUMNS
+PROXY_INPUTS = LOCATION_INPUTS + INCOME_INPUTS + TELLING_INPUTS
 PROXY_COLUMNS = (*SIGNAL_COLUMNS, *LOCATION_COLUMNS, "income_proxy_tier", *LEAN_COLUMNS, *LIFE_STAGE_COLUMNS)
 
 _STUDENT_AGE, _PARENT_AGE = "18-24 (student-leaning)", "25-45 (parent-leaning)"

@@ -7,119 +7,122 @@ from pyspark.sql import DataFrame, SparkSession
 from paystrata.dataset import Dataset
 from paystrata.features import behaviour, dictionary, population, proxies, traits
 from paystrata.features.user_table import complete_user_table, user_table_inputs
+from paystrata.settings import DEFAULTS, Settings
 from paystrata.sources.scratch import scratch_folder
 from paystrata.sources.storage import Store
 
 
-def user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_activity(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How much, for how long and how recently each user has paid."""
-    return Dataset.in_folder(spark, data_dir).users(behaviour.ACTIVITY)
+    return Dataset.in_folder(spark, data_dir, settings).users(behaviour.ACTIVITY)
 
 
-def user_burstiness(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_burstiness(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How each user's payments are spaced, from regular (-1) to bursty (towards 1)."""
-    return Dataset.in_folder(spark, data_dir).users(["n_gaps", *behaviour.RHYTHM])
+    return Dataset.in_folder(spark, data_dir, settings).users(["n_gaps", *behaviour.RHYTHM])
 
 
-def user_value(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_value(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The total, mean, exact median, maximum and variation of each user's net purchases."""
-    return Dataset.in_folder(spark, data_dir).users(behaviour.VALUE)
+    return Dataset.in_folder(spark, data_dir, settings).users(behaviour.VALUE)
 
 
-def user_diversity(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_diversity(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How widely each user spreads purchases over categories and merchants."""
-    return Dataset.in_folder(spark, data_dir).users(behaviour.DIVERSITY)
+    return Dataset.in_folder(spark, data_dir, settings).users(behaviour.DIVERSITY)
 
 
-def user_category_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_category_shares(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each user's purchases split over the category groups and the social and essential codes."""
-    return Dataset.in_folder(spark, data_dir).users(behaviour.category_shares())
+    return Dataset.in_folder(spark, data_dir, settings).users(behaviour.category_shares(settings))
 
 
-def user_geography(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_geography(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Where each user mostly pays, and in how many places."""
-    return Dataset.in_folder(spark, data_dir).users(behaviour.GEOGRAPHY)
+    return Dataset.in_folder(spark, data_dir, settings).users(behaviour.GEOGRAPHY)
 
 
-def user_payment_promo(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_payment_promo(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each user's mix of payment methods, use of discounts and loyalty membership."""
-    return Dataset.in_folder(spark, data_dir).users(behaviour.PAYMENT)
+    return Dataset.in_folder(spark, data_dir, settings).users(behaviour.PAYMENT)
 
 
-def user_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_quality(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each user's failures, refunds, ratings and notes."""
-    return Dataset.in_folder(spark, data_dir).users(behaviour.QUALITY)
+    return Dataset.in_folder(spark, data_dir, settings).users(behaviour.QUALITY)
 
 
-def user_time_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_time_patterns(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How much each user buys on weekends, around payday and in the holiday week."""
-    return Dataset.in_folder(spark, data_dir).users(behaviour.TIMING)
+    return Dataset.in_folder(spark, data_dir, settings).users(behaviour.TIMING)
 
 
-def user_devices(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_devices(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each user's usual system, device and version, and whether they ever used a legacy system."""
-    return Dataset.in_folder(spark, data_dir).users(behaviour.DEVICES)
+    return Dataset.in_folder(spark, data_dir, settings).users(behaviour.DEVICES)
 
 
-def trait_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def trait_scores(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Five heuristic personality proxies per user, raw and as percentiles."""
-    users = Dataset.in_folder(spark, data_dir).users(traits.INDICATORS, stored=True)
+    users = Dataset.in_folder(spark, data_dir, settings).users(traits.INDICATORS, stored=True)
     return traits.add_trait_scores(users).selectExpr("user_id", *traits.TRAIT_COLUMNS)
 
 
-def trait_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+def trait_reliability(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Whether the indicators behind each personality proxy move together."""
-    return traits.trait_reliability(Dataset.in_folder(spark, data_dir).users(traits.INDICATORS, stored=True))
+    return traits.trait_reliability(Dataset.in_folder(spark, data_dir, settings).users(traits.INDICATORS, stored=True))
 
 
-def category_signals(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_signals(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each user's purchases in six lifestyle categories, graded against chance."""
-    users = Dataset.in_folder(spark, data_dir).users(proxies.SIGNAL_INPUTS)
+    users = Dataset.in_folder(spark, data_dir, settings).users(proxies.SIGNAL_INPUTS)
     return proxies.add_category_signals(users).selectExpr("user_id", *proxies.SIGNAL_COLUMNS)
 
 
-def home_work_location(spark: SparkSession, data_dir: str) -> DataFrame:
+def home_work_location(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """A heuristic home and work city per user, each with a confidence tier."""
-    users = Dataset.in_folder(spark, data_dir).users(proxies.LOCATION_INPUTS)
+    users = Dataset.in_folder(spark, data_dir, settings).users(proxies.LOCATION_INPUTS)
     return proxies.add_home_and_work(users).selectExpr("user_id", *proxies.LOCATION_COLUMNS)
 
 
-def income_tier(spark: SparkSession, data_dir: str) -> DataFrame:
+def income_tier(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """A heuristic income tier per user, with the card share and spend percentile behind it."""
-    return proxies.add_income_tier(Dataset.in_folder(spark, data_dir).users(proxies.INCOME_INPUTS, stored=True))
+    users = Dataset.in_folder(spark, data_dir, settings).users(proxies.INCOME_INPUTS, stored=True)
+    return proxies.add_income_tier(users)
 
 
-def gender_lean(spark: SparkSession, data_dir: str) -> DataFrame:
+def gender_lean(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """An exploratory retail-category lean per user; it rests on stereotypes and identifies nobody."""
-    users = Dataset.in_folder(spark, data_dir).users(proxies.LEAN_INPUTS, stored=True)
+    users = Dataset.in_folder(spark, data_dir, settings).users(proxies.LEAN_INPUTS, stored=True)
     return proxies.add_gender_lean(users).selectExpr("user_id", "lean_score", "n_supporting", *proxies.LEAN_COLUMNS)
 
 
-def life_stage_proxies(spark: SparkSession, data_dir: str) -> DataFrame:
+def life_stage_proxies(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Heuristic age, education, working-status and family proxies per user."""
-    users = proxies.add_category_signals(Dataset.in_folder(spark, data_dir).users(proxies.LIFE_STAGE_INPUTS))
-    return proxies.add_life_stage(users).selectExpr("user_id", *proxies.LIFE_STAGE_COLUMNS)
+    users = proxies.add_category_signals(Dataset.in_folder(spark, data_dir, settings).users(proxies.LIFE_STAGE_INPUTS))
+    return proxies.add_life_stage(users, settings.proxies).selectExpr("user_id", *proxies.LIFE_STAGE_COLUMNS)
 
 
-def build_user_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_user_features(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The whole user table: 60 behavioural features, 10 trait columns and 27 proxy columns per user."""
-    return complete_user_table(Dataset.in_folder(spark, data_dir).users(user_table_inputs(), stored=True))
+    users = Dataset.in_folder(spark, data_dir, settings).users(user_table_inputs(settings), stored=True)
+    return complete_user_table(users, settings)
 
 
-def feature_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_dictionary(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The group, meaning, type and missing share of each user column, read back from the published CSV."""
     store = Store(spark, scratch_folder(spark, "dictionary"))
-    dictionary.publish(store, "dictionary", build_user_features(spark, data_dir))
+    dictionary.publish(store, "dictionary", build_user_features(spark, data_dir, settings), settings)
     return store.read_csv("dictionary", dictionary.DICTIONARY_SCHEMA)
 
 
-def population_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def population_summary(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The medians and shares that describe the user base as a whole."""
-    users = Dataset.in_folder(spark, data_dir).users(population.POPULATION_INPUTS, stored=True)
+    users = Dataset.in_folder(spark, data_dir, settings).users(population.POPULATION_INPUTS, stored=True)
     return population.population_summary(users)
 
 
-def proxy_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def proxy_coverage(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How many users each demographic proxy reaches, and the base rates of its values."""
-    users = Dataset.in_folder(spark, data_dir).users(proxies.PROXY_INPUTS, stored=True)
-    return population.proxy_coverage(proxies.add_proxies(users))
+    users = Dataset.in_folder(spark, data_dir, settings).users(proxies.PROXY_INPUTS, stored=True)
+    return population.proxy_coverage(proxies.add_proxies(users, settings.proxies))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from paystrata.features.behaviour import behaviour_columns, user_features
+from paystrata.features.behaviour import behaviour_columns
 from paystrata.features.proxies import PROXY_COLUMNS, PROXY_INPUTS, SPEND_PERCENTILE, add_proxies
 from paystrata.features.traits import TRAIT_COLUMNS, add_trait_scores
 from paystrata.settings import DEFAULTS, Settings
@@ -14,12 +14,7 @@ def user_table_inputs(settings: Settings = DEFAULTS) -> tuple[str, ...]:
     return behaviour_columns(settings) + PROXY_INPUTS
 
 
-def build_user_table(enriched: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """The whole table, 98 columns by default, from one aggregation of the enriched payments."""
-    return complete_user_table(user_features(enriched, user_table_inputs(settings), settings, stored=True), settings)
-
-
 def complete_user_table(users: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """The whole table from stored users who have the ``user_table_inputs``."""
+    """The whole table, 98 columns by default, from stored users who have the ``user_table_inputs``."""
     described = add_proxies(add_trait_scores(users, also_rank=SPEND_PERCENTILE), settings.proxies)
     return described.selectExpr("user_id", *behaviour_columns(settings), *TRAIT_COLUMNS, *PROXY_COLUMNS)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 from dataclasses import dataclass
 from pathlib import Path
+from typing import Any
 
 from paystrata.settings import DEFAULTS, Settings
 from paystrata.sources.inputs import Inputs
@@ -20,18 +21,16 @@ class RunConfig:
     settings: Settings = DEFAULTS
 
 
+def load_settings(path: str | Path, base: Settings = DEFAULTS) -> Settings:
+    """``base`` with the settings of a configuration file, which need not name any inputs or output."""
+    values = _read(Path(path))
+    return base.override({name: values[name] for name in values.keys() - {"inputs", "output", "saved_model"}})
+
+
 def load_config(path: str | Path) -> RunConfig:
     """Read a JSON file, or a YAML file if PyYAML is installed. Relative paths start at the file's folder."""
     path = Path(path).resolve()
-    text = path.read_text(encoding="utf-8")
-    if path.suffix == ".json":
-        values = json.loads(text)
-    else:
-        try:
-            import yaml
-        except ImportError as error:
-            raise RuntimeError("Reading YAML needs PyYAML; install it or write the configuration as JSON") from error
-        values = yaml.safe_load(text)
+    values = _read(path)
 
     def located(target: str | None) -> str | None:
         return target if not target or ":/" in target else str(path.parent / target)
@@ -41,3 +40,14 @@ def load_config(path: str | Path) -> RunConfig:
     inputs = Inputs(**{name: located(target) for name, target in values.pop("inputs").items()})
     output, saved_model = located(values.pop("output")), located(values.pop("saved_model", None))
     return RunConfig(inputs, output, saved_model, DEFAULTS.override(values))
+
+
+def _read(path: Path) -> dict[str, Any]:
+    text = path.read_text(encoding="utf-8")
+    if path.suffix == ".json":
+        return json.loads(text)
+    try:
+        import yaml
+    except ImportError as error:
+        raise RuntimeError("Reading YAML needs PyYAML; install it or write the configuration as JSON") from error
+    return yaml.safe_load(text) or {}

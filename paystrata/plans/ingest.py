@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
 
+from paystrata.functions.sql import named
 from paystrata.operators.concurrency import concurrently
 from paystrata.settings import DEFAULTS, Cleaning
-from paystrata.sources.csv_exports import parse_export_lines, unexpected_headers
+from paystrata.sources.csv_exports import IS_RECORD, parse_export_lines, unexpected_headers
 from paystrata.sources.schemas import EXPORT_COLUMNS
 from paystrata.sources.storage import Store
 
@@ -17,24 +19,47 @@ RAW_TABLE = "raw_records"
 QUARANTINE = "rejected_lines"
 HEADER_REPORT = "unexpected_headers"
 
-_LINE = ("line_id", "file_name", "line_status")
+LINE_COLUMNS = ("line_id", "file_name", "line_status")
 
 log = logging.getLogger(__name__)
 
 
-def ingest_lines(lines: DataFrame, store: Store, cleaning: Cleaning = DEFAULTS.cleaning) -> DataFrame:
+def ingest_lines(
+    lines: DataFrame, store: Store, cleaning: Cleaning = DEFAULTS.cleaning, header: Sequence[str] = EXPORT_COLUMNS
+) -> DataFrame:
     """Replace the raw table, the quarantine and the header report in ``store``; return every record's outcome.
 
     Short records are kept, since their last fields are often blank anyway. A rejected line is stored
     with its file, number and original text, so that it can be repaired and delivered again.
     """
-    parsed = parse_export_lines(lines, cleaning.csv_separator)
+    parsed = parse_export_lines(lines, cleaning.csv_separator, header)
     tables = {
-        RAW_TABLE: parsed.where("line_status != 'rejected'").selectExpr(*_LINE, *EXPORT_COLUMNS),
-        QUARANTINE: parsed.where("line_status = 'rejected'").selectExpr(*_LINE, "line_no", "line_text"),
-        HEADER_REPORT: unexpected_headers(lines, cleaning.csv_separator),
+        RAW_TABLE: parsed.where("line_status != 'rejected'").selectExpr(*LINE_COLUMNS, *EXPORT_COLUMNS),
+        QUARANTINE: parsed.where("line_status = 'rejected'").selectExpr(*LINE_COLUMNS, "line_no", "line_text"),
+        HEADER_REPORT: unexpected_headers(lines, cleaning.csv_separator, header),
     }
     stored = concurrently(store.spark, {name: partial(store.write_table, name, rows) for name, rows in tables.items()})
     if not stored[HEADER_REPORT].isEmpty():
         log.warning("Some files do not start with the 17 column names; see %s", store.path(HEADER_REPORT))
-    return stored[RAW_TABLE].unionByName(stored[QUARANTINE].selectExpr(*_LINE), allowMissingColumns=True)
+    return stored[RAW_TABLE].unionByName(stored[QUARANTINE].selectExpr(*LINE_COLUMNS), allowMissingColumns=True)
+
+
+def account_for_lines(lines: DataFrame, quarantine: DataFrame, clean: DataFrame) -> DataFrame:
+    """One row per delivered file: how many of its lines were skipped, quarantined and cleaned, and their quality.
+
+    Each number is counted in the table that holds those lines, so a line that got lost would show in the sums.
+    """
+    delivered = lines.groupBy("file_name").agg(*named(n_lines="count(*)", n_skipped=f"count_if(NOT ({IS_RECORD}))"))
+    rejected = quarantine.groupBy("file_name").agg(*named(n_quarantined="count(*)"))
+    cleaned = clean.groupBy("file_name").agg(
+        *named(
+            n_clean="count(*)",
+            n_short="count_if(line_status = 'short')",
+            n_pending="count_if(is_pending)",
+            n_duplicate_id="count_if(dq_duplicate_transaction_id)",
+            n_geo_unmatched="count_if(dq_geo_unmatched)",
+            n_any_issue="count_if(dq_any_issue)",
+            total_amount="sum(transaction_amount)",
+        )
+    )
+    return delivered.join(rejected, "file_name", "left").join(cleaned, "file_name", "left").fillna(0)

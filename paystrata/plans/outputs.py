@@ -5,6 +5,7 @@ QUALITY_REPORT = "data_quality_report.json"
 
 ENRICHED = "transactions_enriched"
 USERS = "user_features"
+USER_MEASURES = "user_measures"
 DICTIONARY = "feature_dictionary"
 FEATURE_META = "feature_meta.json"
 
@@ -15,5 +16,6 @@ SEGMENT_PROFILES = "segment_profiles.json"
 RESULTS = "analysis_results.json"
 PROMO_SOURCES = "merchant_promo_source"
 MAP_SAMPLE = "map_sample"
+METHODOLOGY = "methodology.json"
 
 PROGRESS = "progress.json"

@@ -7,87 +7,146 @@ folder that lasts until the application ends.
 from __future__ import annotations
 
 from dataclasses import replace
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from paystrata.dataset import Dataset
+from paystrata.features.methodology import METHODOLOGY_SCHEMA, feature_metadata
 from paystrata.features.payments import PAYMENT_FEATURES
 from paystrata.features.queries import build_user_features
-from paystrata.plans import outputs
-from paystrata.plans.config import RunConfig
-from paystrata.plans.ingest import ingest_lines
+from paystrata.plans import comparisons, outputs
+from paystrata.plans.config import RunConfig, load_settings
+from paystrata.plans.ingest import QUARANTINE, account_for_lines, ingest_lines
 from paystrata.plans.merge import MERGED_COLUMNS, PaymentStore
 from paystrata.plans.refresh import UserStore
-from paystrata.plans.report import HEADLINES_SCHEMA
+from paystrata.plans.report import HEADLINES_SCHEMA, publish_methodology
 from paystrata.plans.runner import describe_outputs, run_stages
-from paystrata.plans.stages import enrich_payments
+from paystrata.plans.stages import enrich_payments, segment_stage
+from paystrata.settings import DEFAULTS, Settings
 from paystrata.sources.inputs import Inputs
 from paystrata.sources.scratch import scratch_folder
 from paystrata.sources.storage import Store
 
+# A longer holiday, higher fees, stricter tests and other profile columns.
+EXAMPLE_CHANGES = Path(__file__).with_name("what_if.json")
 
-def run_all_stages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+
+def run_all_stages(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Clean, build features, segment and report; the result has the size of each main output."""
-    config, store = _run_in(spark, data_dir, output_dir)
+    config, store = _run_in(spark, data_dir, output_dir, settings)
     run_stages(spark, config)
     return describe_outputs(store)
 
 
-def clean_transactions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def clean_transactions(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The clean table: every raw payment typed, flagged, located and tagged with its device."""
-    config, store = _run_in(spark, data_dir, output_dir)
+    config, store = _run_in(spark, data_dir, output_dir, settings)
     run_stages(spark, config, only="clean")
     return store.read_table(outputs.CLEAN)
 
 
-def enrich_transactions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def enrich_transactions(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The category, amount, purchase and calendar features of every clean payment."""
-    config, store = _run_in(spark, data_dir, output_dir)
-    store.write_table(outputs.CLEAN, Dataset(spark, config.inputs).clean())
+    config, store = _run_in(spark, data_dir, output_dir, settings)
+    store.write_table(outputs.CLEAN, Dataset(spark, config.inputs, settings).clean())
     return enrich_payments(spark, config).selectExpr("transaction_id", "user_id", "transaction_date", *PAYMENT_FEATURES)
 
 
-def segment_users(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def segment_users(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Every user's named segment under a newly learned model."""
-    config, store = _run_in(spark, data_dir, output_dir)
-    store.write_table(outputs.USERS, build_user_features(spark, data_dir))
-    run_stages(spark, config, only="segment")
+    config, store = _run_in(spark, data_dir, output_dir, settings)
+    store.write_table(outputs.USERS, build_user_features(spark, data_dir, settings))
+    segment_stage(spark, config)
     return store.read_table(outputs.SEGMENTS)
 
 
-def analysis_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def analysis_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The headline figures of the full report, with the segments of the model saved beside the inputs."""
-    config, store = _run_in(spark, data_dir, output_dir)
+    config, store = _run_in(spark, data_dir, output_dir, settings)
     run_stages(spark, replace(config, saved_model=data_dir))
     return store.scan_document(outputs.RESULTS, HEADLINES_SCHEMA).select("headlines.*")
 
 
-def ingest_csv_exports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def ingest_csv_exports(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Every delivered CSV record as 17 text columns, marked ok, short or rejected."""
-    config, store = _run_in(spark, data_dir, output_dir)
-    return ingest_lines(config.inputs.read(spark, "export_lines"), store)
+    config, store = _run_in(spark, data_dir, output_dir, settings)
+    return ingest_lines(config.inputs.read(spark, "export_lines"), store, settings.cleaning)
+
+
+def clean_csv_deliveries(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Clean partly broken CSV deliveries, and count each file's cleaned, quarantined and skipped lines."""
+    config, store = _run_in(spark, data_dir, output_dir, settings)
+    lines = config.inputs.read(spark, "export_lines")
+    run_stages(spark, replace(config, inputs=replace(config.inputs, raw_transactions=None)), only="clean")
+    return account_for_lines(lines, store.read_table(QUARANTINE), store.read_table(outputs.CLEAN))
+
+
+def methodology_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """How each unvalidated trait and proxy is derived, with the traits' reliability and the proxies' coverage."""
+    _, store = _run_in(spark, data_dir, output_dir, settings)
+    users = store.write_table(outputs.USERS, build_user_features(spark, data_dir, settings))
+    store.write_document(outputs.FEATURE_META, feature_metadata(users))
+    publish_methodology(store)
+    return store.scan_document(outputs.METHODOLOGY, METHODOLOGY_SCHEMA).selectExpr("inline(attributes)")
+
+
+def compare_settings(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
+    """Holiday, fee, promo, matching and profile figures under the defaults and under changed settings.
+
+    Without ``settings``, the changes are those in the file ``EXAMPLE_CHANGES``.
+    """
+    return comparisons.compare_settings(spark, data_dir, DEFAULTS, settings or load_settings(EXAMPLE_CHANGES))
+
+
+def restate_after_pulls(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """The reported figures before and after the later pulls, with the segments of the model saved beside the inputs."""
+    config, _ = _run_in(spark, data_dir, output_dir, settings)
+    return comparisons.restate(spark, replace(config, saved_model=data_dir))
 
 
-def merge_later_pulls(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def merge_later_pulls(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The stored payments after the later pulls have been upserted."""
-    return _merged(spark, data_dir, output_dir).payments.read().selectExpr(*MERGED_COLUMNS)
+    return _merged(spark, data_dir, output_dir, settings).payments.read().selectExpr(*MERGED_COLUMNS)
 
 
-def refresh_user_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def refresh_user_features(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The stored activity, value and quality features, brought up to date after the later pulls."""
-    users = UserStore(_merged(spark, data_dir, output_dir))
+    users = UserStore(_merged(spark, data_dir, output_dir, settings), settings)
     users.refresh()
     return users.read()
 
 
-def _run_in(spark: SparkSession, data_dir: str, output_dir: str | None) -> tuple[RunConfig, Store]:
+def _run_in(spark: SparkSession, data_dir: str, output_dir: str | None, settings: Settings) -> tuple[RunConfig, Store]:
     folder = output_dir or scratch_folder(spark, "outputs")
-    return RunConfig(Inputs.in_folder(spark, data_dir), folder), Store(spark, folder)
+    return RunConfig(Inputs.in_folder(spark, data_dir), folder, settings=settings), Store(spark, folder)
 
 
-def _merged(spark: SparkSession, data_dir: str, output_dir: str | None) -> PaymentStore:
-    data = Dataset.in_folder(spark, data_dir)
-    store = PaymentStore(spark, output_dir or scratch_folder(spark, "payments"))
+def _merged(spark: SparkSession, data_dir: str, output_dir: str | None, settings: Settings) -> PaymentStore:
+    data = Dataset.in_folder(spark, data_dir, settings)
+    store = PaymentStore(spark, output_dir or scratch_folder(spark, "payments"), settings.cleaning)
     store.load_export(data.raw)
     store.merge(data.table("later_pulls"))
     return store

@@ -10,7 +10,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 
 from paystrata.analysis import categories, cities, devices, loyalty, merchants, payment_methods, ratings
-from paystrata.features.behaviour import user_features
+from paystrata.features.methodology import methodology
 from paystrata.features.population import population_summary, proxy_coverage
 from paystrata.functions.sql import named
 from paystrata.operators.concurrency import concurrently
@@ -21,7 +21,7 @@ from paystrata.segments.labels import attach_segments
 from paystrata.segments.profiles import segment_overview
 from paystrata.settings import Settings
 from paystrata.sources.scratch import materialized
-from paystrata.sources.storage import Store, records
+from paystrata.sources.storage import Section, Store, first_record, records, section
 
 HEADLINES_SCHEMA = """headlines struct<
     n_transactions: bigint, n_users: bigint, n_merchants: bigint, first_date: date, last_date: date,
@@ -31,6 +31,9 @@ HEADLINES_SCHEMA = """headlines struct<
     recommended_min_version: double, total_mdr_cost: double,
     members_avg_transactions: double, non_members_avg_transactions: double, loyalty_significant: boolean>"""
 
+_AUDIT_HEADLINES = """summary struct<n_transactions: bigint, n_users: bigint, n_merchants: bigint>,
+    date_range struct<first: string, last: string>"""
+
 # The question under which each metric of ``segment_rates`` is filed.
 _QUESTION_OF_METRIC = {
     "repeat_rate": "retention",
@@ -60,25 +63,32 @@ def build_report(store: Store, settings: Settings) -> dict[str, Any]:
     every merchant and the map sample, are stored beside it.
     """
     tables = _Tables(store, settings, *map(store.read_table, (outputs.ENRICHED, outputs.USERS, outputs.SEGMENTS)))
-    report: Sections = {
-        "audit": store.read_document(outputs.QUALITY_REPORT),
-        "segments": store.read_document(outputs.SEGMENT_PROFILES),
-    }
+    report: Sections = {"segments": store.read_document(outputs.SEGMENT_PROFILES)}
     for sections in concurrently(store.spark, {part: partial(part, tables) for part in _PARTS}).values():
         for question, results in sections.items():
             report.setdefault(question, {}).update(results)
-    return {"headlines": _headlines(report), **report}
+    (audit,) = records(store.scan_document(outputs.QUALITY_REPORT, _AUDIT_HEADLINES))
+    return {"headlines": _headlines(report, audit), "audit": store.include(outputs.QUALITY_REPORT), **report}
+
+
+def publish_methodology(store: Store) -> None:
+    """Write the report's methodology section as a document of its own, from the stored users and their metadata."""
+    metadata, users = store.read_document(outputs.FEATURE_META), store.read_table(outputs.USERS)
+    store.write_document(outputs.METHODOLOGY, methodology(metadata, records(proxy_coverage(users), sort=True)))
 
 
 def _population(tables: _Tables) -> Sections:
-    summary, coverage = _one(population_summary(tables.users)), _all(proxy_coverage(tables.users))
-    return {"population": {"summary": summary, "proxy_coverage": coverage}}
+    summary, coverage = _one(population_summary(tables.users)), records(proxy_coverage(tables.users), sort=True)
+    return {
+        "population": {"summary": summary, "proxy_coverage": coverage},
+        "methodology": methodology(tables.store.read_document(outputs.FEATURE_META), coverage),
+    }
 
 
 def _volume(tables: _Tables) -> Sections:
     sample = map_sample(tables.payments, ["transaction_id", "lat", "lon", "city"], tables.settings.analysis)
     tables.store.write_table(outputs.MAP_SAMPLE, sample)
-    return {"volume": {"by_day": _all(daily_volume(tables.payments, tables.settings.calendar))}}
+    return {"volume": {"by_day": _open_ended(daily_volume(tables.payments, tables.settings.calendar))}}
 
 
 def _cities(tables: _Tables) -> Sections:
@@ -110,24 +120,24 @@ def _merchants(tables: _Tables) -> Sections:
 
 def _categories(tables: _Tables) -> Sections:
     performance = _all(categories.category_performance(tables.payments, tables.settings))
-    by_segment = _all(splits.top_categories(attach_segments(tables.payments, tables.segments)))
+    by_segment = _all(splits.top_categories(tables.payments, tables.segments))
     return {"categories": {"performance": performance, "by_segment": by_segment}}
 
 
 def _devices(tables: _Tables) -> Sections:
-    coverage = _all(devices.os_version_coverage(tables.payments, tables.settings.analysis))
+    coverage = _open_ended(devices.os_version_coverage(tables.payments, tables.settings.analysis))
     return {"devices": {"os_performance": _all(devices.os_performance(tables.payments)), "version_coverage": coverage}}
 
 
 def _payment_methods(tables: _Tables) -> Sections:
-    comparison = _all(payment_methods.payment_comparison(tables.payments, tables.settings.analysis))
+    comparison = _open_ended(payment_methods.payment_comparison(tables.payments, tables.settings.analysis))
     test = _one(payment_methods.payment_amount_test(tables.payments, tables.settings.analysis))
     return {"payment_methods": {"comparison": comparison, "amount_test": test}}
 
 
 def _ratings(tables: _Tables) -> Sections:
     test = _one(ratings.refund_notes_test(tables.payments))
-    return {"ratings": {"by_factor": _all(ratings.rating_drivers(tables.payments)), "refund_notes_test": test}}
+    return {"ratings": {"by_factor": _open_ended(ratings.rating_drivers(tables.payments)), "refund_notes_test": test}}
 
 
 def _loyalty(tables: _Tables) -> Sections:
@@ -150,7 +160,7 @@ def _segment_sizes(tables: _Tables) -> Sections:
 
 
 def _segment_rates(tables: _Tables) -> Sections:
-    users = attach_segments(user_features(tables.payments, splits.RATE_INPUTS, tables.settings), tables.segments)
+    users = attach_segments(tables.store.read_table(outputs.USER_MEASURES), tables.segments)
     rates = _all(splits.segment_rates(users))
     return {
         question: {"by_segment": [rate for rate in rates if rate["metric"] == metric]}
@@ -173,15 +183,15 @@ _PARTS: tuple[Callable[[_Tables], Sections], ...] = (
 )
 
 
-def _headlines(report: Mapping[str, Any]) -> dict[str, Any]:
+def _headlines(report: Sections, audit: Mapping[str, Any]) -> dict[str, Any]:
     def pick(rows: list[dict[str, Any]], column: str, **where: Any) -> Any:
         return next((row[column] for row in rows if where.items() <= row.items()), None)
 
-    audit, sizes, sources = report["audit"], report["segments"]["sizes"], report["merchants"]["promo_sources"]
+    sizes, sources = report["segments"]["sizes"], report["merchants"]["promo_sources"]
     groups, members = report["categories"]["performance"], report["loyalty"]["comparison"]
     largest = max(sizes, key=lambda segment: (segment["n_users"], -segment["segment_id"]), default=None)
     return {
-        **{name: audit["summary"][name] for name in ("n_transactions", "n_users", "n_merchants")},
+        **audit["summary"],
         "first_date": audit["date_range"]["first"],
         "last_date": audit["date_range"]["last"],
         "n_segments": len(sizes),
@@ -192,8 +202,8 @@ def _headlines(report: Mapping[str, Any]) -> dict[str, Any]:
         "n_eligible_merchants": sum(source["n_merchants"] for source in sources),
         "n_merchant_funded": pick(sources, "n_merchants", promo_source="merchant_funded") or 0,
         "platform_discount_rate": report["merchants"]["platform_discount_rate"],
-        "recommended_min_version": pick(report["devices"]["version_coverage"], "recommended_min_version"),
-        "total_mdr_cost": pick(report["payment_methods"]["comparison"], "total_mdr_cost"),
+        "recommended_min_version": first_record(report["devices"]["version_coverage"]).get("recommended_min_version"),
+        "total_mdr_cost": first_record(report["payment_methods"]["comparison"]).get("total_mdr_cost"),
         "members_avg_transactions": pick(members, "avg_n_transactions", loyalty_group="members"),
         "non_members_avg_transactions": pick(members, "avg_n_transactions", loyalty_group="non_members"),
         "loyalty_significant": report["loyalty"]["frequency_test"]["significant"],
@@ -204,5 +214,10 @@ def _all(summary: DataFrame) -> list[dict[str, Any]]:
     return records(summary, sort=True)
 
 
+def _open_ended(summary: DataFrame) -> Section:
+    """For groups that come from the text of the export, of which a bad delivery can hold any number."""
+    return section(summary.orderBy(*summary.columns))
+
+
 def _one(summary: DataFrame) -> dict[str, Any] | None:
     return next(iter(records(summary)), None)

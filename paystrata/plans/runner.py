@@ -5,7 +5,7 @@ from __future__ import annotations
 import hashlib
 import logging
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from functools import reduce
 from json import JSONDecodeError
@@ -15,7 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from paystrata.functions.sql import literal
 from paystrata.plans import outputs, stages
 from paystrata.plans.config import RunConfig
+from paystrata.segments.model import CENTRES_TABLE, SCALING_TABLE
 from paystrata.session import tune
+from paystrata.sources import files
 from paystrata.sources.storage import Store
 
 log = logging.getLogger(__name__)
@@ -27,22 +29,45 @@ class StageError(RuntimeError):
 
 @dataclass(frozen=True)
 class Stage:
+    """``inputs`` names input tables, and ``reads`` and ``writes`` name outputs."""
+
     run: Callable[[SparkSession, RunConfig], None]
-    reads: tuple[str, ...]
     writes: tuple[str, ...]
+    reads: tuple[str, ...] = ()
+    inputs: tuple[str, ...] = ()
+
 
+_PLACE_TABLES = ("admin_boundaries", "province_aliases", "region_groups", "city_centroids")
+_MODEL_TABLES = (SCALING_TABLE, CENTRES_TABLE)
 
 STAGES = {
-    "clean": Stage(stages.clean_stage, reads=(), writes=(outputs.CLEAN, outputs.QUALITY_REPORT)),
+    "clean": Stage(
+        stages.clean_stage,
+        inputs=("raw_transactions", "export_lines", *_PLACE_TABLES),
+        writes=(outputs.CLEAN, outputs.QUALITY_REPORT),
+    ),
     "features": Stage(
         stages.features_stage,
+        inputs=("merchant_categories",),
         reads=(outputs.CLEAN,),
-        writes=(outputs.ENRICHED, outputs.USERS, outputs.DICTIONARY, outputs.FEATURE_META),
+        writes=(outputs.ENRICHED, outputs.USERS, outputs.USER_MEASURES, outputs.DICTIONARY, outputs.FEATURE_META),
+    ),
+    "segment": Stage(
+        stages.segment_stage,
+        reads=(outputs.USERS,),
+        writes=(outputs.SEGMENTS, outputs.SEGMENT_PROFILES, *(f"{outputs.MODEL}/{name}" for name in _MODEL_TABLES)),
     ),
-    "segment": Stage(stages.segment_stage, reads=(outputs.USERS,), writes=(outputs.SEGMENTS, outputs.SEGMENT_PROFILES)),
     "report": Stage(
         stages.report_stage,
-        reads=(outputs.QUALITY_REPORT, outputs.ENRICHED, outputs.USERS, outputs.SEGMENTS, outputs.SEGMENT_PROFILES),
+        reads=(
+            outputs.QUALITY_REPORT,
+            outputs.ENRICHED,
+            outputs.USERS,
+            outputs.USER_MEASURES,
+            outputs.FEATURE_META,
+            outputs.SEGMENTS,
+            outputs.SEGMENT_PROFILES,
+        ),
         writes=(outputs.RESULTS, outputs.PROMO_SOURCES, outputs.MAP_SAMPLE),
     ),
 }
@@ -51,24 +76,25 @@ STAGES = {
 def run_stages(spark: SparkSession, config: RunConfig, only: str | None = None, resume: bool = False) -> list[str]:
     """Run all stages, or ``only`` the named one, and return the names of those that ran.
 
-    With ``resume``, a stage is skipped if it has finished under this same configuration, its outputs are
-    still there, and no earlier stage has been started since.
+    With ``resume``, a stage is skipped if it has finished under this same configuration and with these same
+    input files, its outputs are still whole, and no earlier stage has been started since. A stage never
+    reads an output that the rerun of an earlier stage has made stale.
     """
     if only is not None and only not in STAGES:
         raise ValueError(f"Unknown stage {only!r}; the stages are {list(STAGES)}")
     tune(spark)
     store = Store(spark, config.output)
-    fingerprint = hashlib.sha256(repr(config).encode()).hexdigest()
     finished = _finished_stages(store)
 
     ran = []
     for position, (name, stage) in enumerate(STAGES.items()):
         if only not in (None, name):
             continue
+        fingerprint = _fingerprint(spark, config, name)
         if resume and finished.get(name) == fingerprint and all(map(store.has, stage.writes)):
             log.info("Stage %s is already done", name)
             continue
-        _check_inputs(store, name)
+        _check_inputs(store, name, finished)
         finished = {earlier: finished[earlier] for earlier in list(STAGES)[:position] if earlier in finished}
         store.write_document(outputs.PROGRESS, finished)
         _run(spark, config, name)
@@ -103,17 +129,28 @@ def _describe(output: str, stored: DataFrame, n_rows: str, n_users: str, n_colum
 
 
 def _finished_stages(store: Store) -> dict[str, str]:
-    """The configuration that each stage finished under. A record that a crash cut short counts as none."""
+    """The fingerprint that each stage finished with. A record that a crash cut short counts as none."""
     try:
         return store.read_document(outputs.PROGRESS)
     except (FileNotFoundError, JSONDecodeError):
         return {}
 
 
-def _check_inputs(store: Store, name: str) -> None:
+def _fingerprint(spark: SparkSession, config: RunConfig, name: str) -> str:
+    """A hash of the configuration and of the sizes and times of the files that a stage takes from outside."""
+    paths = [path for table in STAGES[name].inputs if (path := getattr(config.inputs, table))]
+    if name == "segment" and config.saved_model:
+        paths += [files.child(config.saved_model, table) for table in _MODEL_TABLES]
+    return hashlib.sha256(repr((config, files.signature(spark, paths))).encode()).hexdigest()
+
+
+def _check_inputs(store: Store, name: str, finished: Collection[str]) -> None:
     for needed in STAGES[name].reads:
         if not store.has(needed):
             raise StageError(f"Stage {name} needs {store.path(needed)}; run the {_writer_of(needed)} stage first")
+        if _writer_of(needed) not in finished:
+            rerun = next(stage for stage in STAGES if stage not in finished)
+            raise StageError(f"{store.path(needed)} may be from another export; rerun the {rerun} stage first")
 
 
 def _writer_of(output: str) -> str:

@@ -7,56 +7,85 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from paystrata.cleaning.audit import quality_report
+from paystrata.cleaning.clean import CLEAN_COLUMNS
 from paystrata.dataset import Dataset
 from paystrata.features import dictionary
+from paystrata.features.behaviour import user_features
+from paystrata.features.methodology import feature_metadata
 from paystrata.features.payments import enrich
-from paystrata.features.traits import trait_reliability
-from paystrata.features.user_table import build_user_table
+from paystrata.features.user_table import complete_user_table, user_table_inputs
 from paystrata.operators.concurrency import concurrently
-from paystrata.plans import outputs
+from paystrata.plans import ingest, outputs
 from paystrata.plans.config import RunConfig
 from paystrata.plans.report import build_report
 from paystrata.segments import profiles
 from paystrata.segments.labels import LABEL_INPUTS, USER_SEGMENT_COLUMNS, NamedSegments
 from paystrata.segments.model import SegmentModel
 from paystrata.segments.scaling import fill_values
+from paystrata.segments.splits import RATE_INPUTS
 from paystrata.segments.training import train_model
+from paystrata.sources.csv_exports import read_export_lines, usual_header
+from paystrata.sources.schemas import EXPORT_COLUMNS
 from paystrata.sources.storage import Store, records
 
+_SET_ASIDE = {"n_quarantined_lines": ingest.QUARANTINE, "n_unexpected_headers": ingest.HEADER_REPORT}
+
 
 def clean_stage(spark: SparkSession, config: RunConfig) -> None:
-    """Store the clean table and the quality report of the export."""
+    """Store the clean table and the quality report of the export.
+
+    CSV is ingested line by line first, so that a broken line is quarantined and counted without harming any other.
+    If the export is given as ``export_lines`` only, each clean row also keeps the file and line that it came from.
+    """
     store, data = Store(spark, config.output), Dataset(spark, config.inputs, config.settings)
-    clean = store.write_table(outputs.CLEAN, data.clean())
-    store.write_document(outputs.QUALITY_REPORT, quality_report(data.raw, clean, config.settings.cleaning))
+    raw, ingestion = _ingested(data, store)
+    clean = store.write_table(outputs.CLEAN, data.clean(raw))
+    report = quality_report(raw, clean, config.settings.cleaning)
+    store.write_document(outputs.QUALITY_REPORT, {"ingestion": ingestion, **report})
+
+
+def _ingested(data: Dataset, store: Store) -> tuple[DataFrame, dict[str, int]]:
+    """The raw rows, and how many lines and headers were set aside on the way."""
+    inputs, cleaning = data.inputs, data.settings.cleaning
+    if inputs.export_lines and not inputs.raw_transactions:
+        lines, header, carried = data.table("export_lines"), EXPORT_COLUMNS, ingest.LINE_COLUMNS
+    elif inputs.is_csv("raw_transactions") and not cleaning.csv_multiline:
+        lines = read_export_lines(data.spark, inputs.raw_transactions)
+        header, carried = usual_header(lines, cleaning.csv_separator), ()
+    else:
+        return data.raw, dict.fromkeys(_SET_ASIDE, 0)
+    ingest.ingest_lines(lines, store, cleaning, header)
+    raw = store.read_table(ingest.RAW_TABLE).select(*EXPORT_COLUMNS, *carried)
+    return raw, {item: store.read_table(table).count() for item, table in _SET_ASIDE.items()}
 
 
 def enrich_payments(spark: SparkSession, config: RunConfig) -> DataFrame:
     """Store the enriched table, partitioned by month, and return it."""
     store = Store(spark, config.output)
     categories = config.inputs.read(spark, "merchant_categories")
-    enriched = enrich(store.read_table(outputs.CLEAN), categories, config.settings)
+    enriched = enrich(store.read_table(outputs.CLEAN).select(*CLEAN_COLUMNS), categories, config.settings)
     return store.write_table(outputs.ENRICHED, enriched, partition_by=["year_month"])
 
 
 def features_stage(spark: SparkSession, config: RunConfig) -> None:
-    """Store the enriched payments, the user table, its dictionary and the reliability of the trait scores."""
-    store = Store(spark, config.output)
-    users = store.write_table(outputs.USERS, build_user_table(enrich_payments(spark, config), config.settings))
+    """Store the enriched payments, the user table with its dictionary and metadata, and the report's user measures."""
+    store, settings = Store(spark, config.output), config.settings
+    columns = user_table_inputs(settings) + RATE_INPUTS
+    measured = user_features(enrich_payments(spark, config), columns, settings, stored=True)
+    users = store.write_table(outputs.USERS, complete_user_table(measured, settings))
     jobs = {
-        "dictionary": partial(dictionary.publish, store, outputs.DICTIONARY, users, config.settings),
-        "n_users": users.count,
-        "traits": lambda: records(trait_reliability(users)),
+        "dictionary": partial(dictionary.publish, store, outputs.DICTIONARY, users, settings),
+        "measures": partial(store.write_table, outputs.USER_MEASURES, measured.select("user_id", *RATE_INPUTS)),
+        "metadata": lambda: store.write_document(outputs.FEATURE_META, feature_metadata(users)),
     }
-    done = concurrently(spark, jobs)
-    meta = {"n_users": done["n_users"], "n_features": len(users.columns) - 1, "trait_reliability": done["traits"]}
-    store.write_document(outputs.FEATURE_META, meta)
+    concurrently(spark, jobs)
 
 
 def segment_stage(spark: SparkSession, config: RunConfig) -> None:
     """Store the segment model, every user's segment and the profiles of the segments."""
     store, segmentation = Store(spark, config.output), config.settings.segmentation
     users = store.read_table(outputs.USERS)
+    profiles.require_columns(segmentation.profile_numbers + segmentation.profile_attributes, users.columns)
     if config.saved_model:
         model, k_scores, fills = SegmentModel.load(spark, config.saved_model, segmentation), [], {}
     else:
@@ -67,10 +96,11 @@ def segment_stage(spark: SparkSession, config: RunConfig) -> None:
         fills |= fill_values(users, unfilled)
 
     labelled = NamedSegments.among(users, model, fills).assign(users)
+    input_fills = {name: fills[name] for name in segmentation.inputs}
     sections = {
         "personas": profiles.segment_personas(labelled, fills),
-        "means": profiles.segment_means(labelled, {name: fills[name] for name in segmentation.inputs}),
-        "top_values": profiles.top_values(labelled),
+        "means": profiles.segment_means(labelled, input_fills, segmentation.profile_numbers),
+        "top_values": profiles.top_values(labelled, segmentation.profile_attributes),
     }
     jobs = {
         "model": partial(model.save, spark, store.path(outputs.MODEL)),

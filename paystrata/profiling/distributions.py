@@ -7,6 +7,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
+from paystrata.cleaning.flags import DUPLICATE_FLAG
 from paystrata.functions.calendar import in_lebaran
 from paystrata.functions.sql import count_up_to, derive, finite, literal, named, stacked
 from paystrata.operators.quantiles import exact_quantiles
@@ -66,5 +67,9 @@ def histogram(rows: DataFrame, column: str, n_bins: int = 30, count_name: str =
 
 
 def map_sample(payments: DataFrame, columns: Sequence[str], analysis: Analysis = DEFAULTS.analysis) -> DataFrame:
-    """``columns`` of a repeatable uniform sample of the payments that have both coordinates."""
-    return sample_rows(payments, columns, analysis.map_sample, analysis.map_seed, among="NOT dq_geo_unparseable")
+    """``columns`` of a repeatable uniform sample of the payments that have both coordinates.
+
+    ``columns`` include ``transaction_id``, and the payments have the flag that tells which ids repeat.
+    """
+    size, seed = analysis.map_sample, analysis.map_seed
+    return sample_rows(payments, columns, size, seed, among="NOT dq_geo_unparseable", may_repeat=DUPLICATE_FLAG)

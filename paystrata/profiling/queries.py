@@ -4,72 +4,76 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from paystrata.cleaning.flags import flag_duplicates
 from paystrata.cleaning.geography import add_coordinates
 from paystrata.dataset import Dataset
 from paystrata.profiling import blanks, distributions, sketches
+from paystrata.settings import DEFAULTS, Settings
 
 
-def daily_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_volume(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Payments per day, and the holiday week's lift in daily volume."""
-    return distributions.daily_volume(Dataset.in_folder(spark, data_dir).standardized)
+    return distributions.daily_volume(Dataset.in_folder(spark, data_dir, settings).standardized, settings.calendar)
 
 
-def co_missingness(spark: SparkSession, data_dir: str) -> DataFrame:
+def co_missingness(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Which raw columns are blank on the same rows as the status."""
-    return blanks.co_missingness(Dataset.in_folder(spark, data_dir).raw)
+    return blanks.co_missingness(Dataset.in_folder(spark, data_dir, settings).raw)
 
 
-def blank_rate_by_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+def blank_rate_by_dimension(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Whether blank statuses cluster on certain days, payment methods or categories."""
-    return blanks.blank_rate_by_dimension(Dataset.in_folder(spark, data_dir).raw)
+    return blanks.blank_rate_by_dimension(Dataset.in_folder(spark, data_dir, settings).raw, settings.cleaning)
 
 
-def amount_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
+def amount_by_status(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Whether payments with a blank status differ in amount from completed and failed ones."""
-    return blanks.amount_by_status(Dataset.in_folder(spark, data_dir).raw)
+    return blanks.amount_by_status(Dataset.in_folder(spark, data_dir, settings).raw, settings.cleaning)
 
 
-def user_pending_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_pending_classes(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How many users have only, some or no payments with a blank status."""
-    return blanks.users_by_pending_class(Dataset.in_folder(spark, data_dir).raw)
+    return blanks.users_by_pending_class(Dataset.in_folder(spark, data_dir, settings).raw, settings.cleaning)
 
 
-def raw_inconsistency_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def raw_inconsistency_counts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The contradictions in the untouched export."""
-    return blanks.raw_inconsistencies(Dataset.in_folder(spark, data_dir).raw)
+    return blanks.raw_inconsistencies(Dataset.in_folder(spark, data_dir, settings).raw)
 
 
-def numeric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def numeric_summary(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Exact quartiles and counts of infinities for the coordinates, the daily blank share and the holiday lift."""
-    data = Dataset.in_folder(spark, data_dir)
-    days = blanks.blank_rate_by_dimension(data.raw, dimensions=["day"])
+    data = Dataset.in_folder(spark, data_dir, settings)
+    days = blanks.blank_rate_by_dimension(data.raw, settings.cleaning, dimensions=["day"])
     return distributions.numeric_summary(
         [
-            add_coordinates(data.standardized).selectExpr("lat", "lon"),
+            add_coordinates(data.standardized, settings.geography).selectExpr("lat", "lon"),
             days.selectExpr("blank_share AS daily_blank_share"),
             data.users(["lebaran_lift"]).drop("user_id"),
         ]
     )
 
 
-def spend_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+def spend_histogram(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Users in 30 equal-width bins of their average net purchase."""
-    users = Dataset.in_folder(spark, data_dir).users(["avg_net_amount"], stored=True)
+    users = Dataset.in_folder(spark, data_dir, settings).users(["avg_net_amount"], stored=True)
     return distributions.histogram(users, "avg_net_amount", count_name="n_users")
 
 
-def geo_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+def geo_sample(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """A repeatable sample of 20,000 payments with coordinates, for mapping; only those are looked up."""
-    data = Dataset.in_folder(spark, data_dir)
-    sample = distributions.map_sample(add_coordinates(data.standardized), ["transaction_id", "lat", "lon"])
+    data = Dataset.in_folder(spark, data_dir, settings)
+    columns = ["transaction_id", "lat", "lon"]
+    points = add_coordinates(data.standardized, settings.geography).select(*columns, "dq_geo_unparseable")
+    sample = distributions.map_sample(flag_duplicates(points), columns, settings.analysis)
     return data.locator.locate(sample).selectExpr(*sample.columns, "city")
 
 
-def approx_distinct_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_distinct_reach(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Estimated buyers and merchants by month and category group, with all subtotals."""
-    return sketches.distinct_reach(Dataset.in_folder(spark, data_dir).payments(categories=True))
+    return sketches.distinct_reach(Dataset.in_folder(spark, data_dir, settings).payments(categories=True))
 
 
-def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_amount_quantiles(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Estimated quartiles and upper percentiles of amounts by status and category group."""
-    return sketches.amount_quantiles(Dataset.in_folder(spark, data_dir).payments(categories=True))
+    return sketches.amount_quantiles(Dataset.in_folder(spark, data_dir, settings).payments(categories=True))

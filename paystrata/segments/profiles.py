@@ -11,28 +11,24 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from paystrata.features.proxies import TELLING_VALUES
-from paystrata.features.traits import TRAITS
 from paystrata.functions.sql import derive, literal, named, stacked
 from paystrata.segments.scaling import impute
 
-# The columns that describe segments without having formed them.
-PROFILE_BEHAVIOUR = ("total_net_amount", "is_legacy_os", "is_promo_user", "avg_rating")
-PROFILE_NUMBERS = (*PROFILE_BEHAVIOUR, *(f"{trait}_score" for trait in TRAITS))
-PROFILE_HABITS = ("primary_city", "primary_province", "primary_region_group", "payment_profile", "os_family")
-PROFILE_ATTRIBUTES = (
-    *PROFILE_HABITS,
-    "income_proxy_tier",
-    "gender_lean_signal",
-    "age_bracket_estimate",
-    "education_signal",
-    "work_location_estimate",
-    "working_status_estimate",
-    "marital_family_proxy",
-)
+_USUAL_VALUES = {
+    "top_city": "primary_city",
+    "top_income_tier": "income_proxy_tier",
+    "top_payment_profile": "payment_profile",
+}
+PERSONA_COLUMNS = (*_USUAL_VALUES.values(), *TELLING_VALUES.values())
 
 _SEGMENT = ("segment_id", "segment_label")
 
 
+def require_columns(wanted: Sequence[str], available: Sequence[str]) -> None:
+    if unknown := [name for name in wanted if name not in available]:
+        raise ValueError(f"The profile columns {unknown} are not columns of the user table")
+
+
 def segment_overview(users: DataFrame) -> DataFrame:
     """The named segments ranked by size, with their mean purchase; segments that share a name are pooled."""
     sizes = users.groupBy("segment_label").agg(*named(n_users="count(*)", mean_avg_net_amount="avg(avg_net_amount)"))
@@ -45,9 +41,9 @@ def segment_overview(users: DataFrame) -> DataFrame:
     )
 
 
-def segment_means(users: DataFrame, fills: Mapping[str, float]) -> DataFrame:
-    """One row per segment and feature: the model inputs in ``fills``, imputed, and the ``PROFILE_NUMBERS``."""
-    roles = {**dict.fromkeys(PROFILE_NUMBERS, "profile"), **dict.fromkeys(fills, "input")}
+def segment_means(users: DataFrame, fills: Mapping[str, float], numbers: Sequence[str]) -> DataFrame:
+    """One row per segment and feature: the model inputs in ``fills``, imputed, and the descriptive ``numbers``."""
+    roles = {**dict.fromkeys(numbers, "profile"), **dict.fromkeys(fills, "input")}
     means = (
         impute(users, fills)
         .groupBy(*_SEGMENT)
@@ -60,10 +56,10 @@ def segment_means(users: DataFrame, fills: Mapping[str, float]) -> DataFrame:
     )
 
 
-def top_values(users: DataFrame, attributes: Sequence[str] = PROFILE_ATTRIBUTES, top_n: int = 3) -> DataFrame:
+def top_values(users: DataFrame, attributes: Sequence[str], top_n: int = 3) -> DataFrame:
     """Each segment's most common values of each attribute, as shares of its users who have a value."""
-    cells = stacked(["feature", "feature_value"], [(literal(name), name) for name in attributes])
-    values = users.selectExpr(*_SEGMENT, cells).where("feature_value IS NOT NULL")
+    cells = [(literal(name), f"string({name})") for name in attributes] or [("string(NULL)",) * 2]
+    values = users.selectExpr(*_SEGMENT, stacked(["feature", "feature_value"], cells)).dropna(subset="feature_value")
     counts = values.groupBy(*values.columns).agg(*named(n_users="count(*)"))
     return counts.selectExpr(
         "segment_id",
@@ -105,11 +101,7 @@ def standout_proxies(users: DataFrame, min_factor: float = 1.3, top_n: int = 2)
 
 def segment_personas(users: DataFrame, fills: Mapping[str, float]) -> DataFrame:
     """Each segment in one row: its usual city, income tier and payment habit, standouts and purchases."""
-    usual = {
-        "top_city": "primary_city",
-        "top_income_tier": "income_proxy_tier",
-        "top_payment_profile": "payment_profile",
-    }
+    usual = _USUAL_VALUES
     modes = (
         top_values(users, list(usual.values()), top_n=1)
         .groupBy("segment_id")

@@ -5,73 +5,74 @@ The queries that describe segments use the saved model whose two tables lie in t
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
-from functools import partial
+from collections.abc import Iterable, Mapping, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from paystrata.dataset import Dataset
 from paystrata.features import proxies
-from paystrata.features.behaviour import user_features
+from paystrata.features.behaviour import behaviour_columns, user_features
 from paystrata.features.payments import add_purchase_features
-from paystrata.features.traits import INDICATORS, add_trait_scores
+from paystrata.features.traits import INDICATORS, TRAIT_COLUMNS, add_trait_scores
 from paystrata.operators.concurrency import concurrently
 from paystrata.operators.moments import correlations, principal_components
 from paystrata.plans.merge import apply_pulls
 from paystrata.profiling.blanks import pending_classes
 from paystrata.segments import labels, profiles, scaling, splits, training
 from paystrata.segments.model import SegmentModel
-from paystrata.settings import DEFAULTS
+from paystrata.settings import DEFAULTS, Settings
 from paystrata.sources.scratch import materialize, scratch_folder
 
-_INPUTS = DEFAULTS.segmentation.inputs
 
-
-def impute_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def impute_features(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The 15 clustering inputs per user, with exact medians in place of nulls and infinities."""
-    users = _model_inputs(spark, data_dir)
-    return scaling.impute(users, scaling.fill_values(users, _INPUTS))
+    users = _model_inputs(spark, data_dir, settings)
+    return scaling.impute(users, scaling.fill_values(users, settings.segmentation.inputs))
 
 
-def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_matrix(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The standardised inputs on which users are clustered."""
-    users = _model_inputs(spark, data_dir)
-    return scaling.Scaling.fit(users).matrix(users)
+    users = _model_inputs(spark, data_dir, settings)
+    return scaling.Scaling.fit(users, settings.segmentation).matrix(users)
 
 
-def kmeans_segments(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+def kmeans_segments(spark: SparkSession, data_dir: str, k: int = 5, settings: Settings = DEFAULTS) -> DataFrame:
     """All users clustered into ``k`` segments, by the best of ten starts."""
-    return training.cluster_users(_model_inputs(spark, data_dir), k)
+    return training.cluster_users(_model_inputs(spark, data_dir, settings), k, settings.segmentation)
 
 
-def select_k(spark: SparkSession, data_dir: str) -> DataFrame:
+def select_k(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The fits for three to six segments, compared by inertia and silhouette."""
-    users = _model_inputs(spark, data_dir)
-    return training.compare_segment_counts(users, scaling.Scaling.fit(users))
+    users = _model_inputs(spark, data_dir, settings)
+    fitted = scaling.Scaling.fit(users, settings.segmentation)
+    return training.compare_segment_counts(users, fitted, settings.segmentation)
 
 
-def pca_projection(spark: SparkSession, data_dir: str) -> DataFrame:
+def pca_projection(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every user on the two principal components of the clustering inputs, for plotting segments."""
-    return principal_components(feature_matrix(spark, data_dir), "user_id", _INPUTS)
+    return principal_components(feature_matrix(spark, data_dir, settings), "user_id", settings.segmentation.inputs)
 
 
-def feature_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_correlation(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The correlations between the numeric clustering inputs as they are, to spot redundant ones."""
-    numeric = [name for name in _INPUTS if name != "loyalty_member"]
-    users = Dataset.in_folder(spark, data_dir).users(numeric)
+    numeric = [name for name in settings.segmentation.inputs if name != "loyalty_member"]
+    users = Dataset.in_folder(spark, data_dir, settings).users(numeric)
     return correlations(users, numeric).toDF("feature_a", "feature_b", "n_users", "correlation")
 
 
-def score_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_saved_model(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every user's segment under the saved model, without refitting."""
-    model, users = _model_and_users(spark, data_dir)
+    model, users = _model_and_users(spark, data_dir, settings)
     return model.score(users).selectExpr("user_id", "segment_id", "sq_distance")
 
 
-def refit_saved_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def refit_saved_model(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Every user's segment before and after adapting the saved model, which is saved anew in ``output_dir``."""
-    saved, users = _model_and_users(spark, data_dir)
-    refitted, n_iterations = saved.refit(users)
+    saved, users = _model_and_users(spark, data_dir, settings)
+    refitted, n_iterations = saved.refit(users, settings.segmentation)
     refitted.save(spark, output_dir or scratch_folder(spark, "model"))
     previous = saved.score(users).drop("sq_distance").withColumnRenamed("segment_id", "previous_segment_id")
     return refitted.score(previous).selectExpr(
@@ -79,124 +80,144 @@ def refit_saved_model(spark: SparkSession, data_dir: str, output_dir: str | None
     )
 
 
-def segment_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
+def segment_silhouette(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How well each of a repeatable sample of 5,000 users fits their segment."""
-    model, users = _model_and_users(spark, data_dir)
-    return training.segment_silhouettes(users, model)
+    model, users = _model_and_users(spark, data_dir, settings)
+    return training.segment_silhouettes(users, model, settings.segmentation)
 
 
-def label_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def label_segments(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The persona name of every segment that has users."""
-    model, users = _model_and_users(spark, data_dir)
+    model, users = _model_and_users(spark, data_dir, settings)
     return labels.label_segments(model.score(users), scaling.fill_values(users, labels.LABEL_INPUTS))
 
 
-def segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+def segment_migration(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How users move between segments once the later pulls have resolved their pending payments."""
-    data = Dataset.in_folder(spark, data_dir)
+    data = Dataset.in_folder(spark, data_dir, settings)
 
     def users_after_pulls() -> DataFrame:
-        return user_features(add_purchase_features(apply_pulls(data.raw, data.table("later_pulls"))), _INPUTS)
+        payments = add_purchase_features(apply_pulls(data.raw, data.table("later_pulls"), settings.cleaning), settings)
+        return user_features(payments, settings.segmentation.inputs, settings)
 
-    ready = concurrently(spark, {"before": lambda: _model_and_users(spark, data_dir), "after": users_after_pulls})
+    jobs = {"before": partial(_model_and_users, spark, data_dir, settings), "after": users_after_pulls}
+    ready = concurrently(spark, jobs)
     model, before = ready["before"]
     return profiles.segment_migration(model.score(before), model.score(ready["after"]))
 
 
-def attach_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def attach_segments(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every payment tagged with its user's segment."""
-    payments = Dataset.in_folder(spark, data_dir).payments()
+    payments = Dataset.in_folder(spark, data_dir, settings).payments()
     carried = ("transaction_id", "user_id", "transaction_date", "transaction_status_clean", "net_amount")
-    return labels.attach_segments(payments.selectExpr(*carried), _user_segments(spark, data_dir))
+    return labels.attach_segments(payments.selectExpr(*carried), _user_segments(spark, data_dir, settings))
 
 
-def segment_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+def segment_overview(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The named segments ranked by size, with their average purchase."""
-    return profiles.segment_overview(_labelled(spark, data_dir))
+    return profiles.segment_overview(_labelled(spark, data_dir, settings))
 
 
-def segment_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each segment's size and its means of the clustering inputs and of nine descriptive features."""
-    more = profiles.PROFILE_BEHAVIOUR + INDICATORS
-    return profiles.segment_means(*_described(spark, data_dir, more, add_trait_scores, filled=_INPUTS))
+def segment_profiles(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Each segment's size and its means of the clustering inputs and of the descriptive features."""
+    numbers, inputs = settings.segmentation.profile_numbers, settings.segmentation.inputs
+    return profiles.segment_means(*_described(spark, data_dir, settings, numbers, filled=inputs), numbers)
 
 
-def segment_top_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+def segment_top_categories(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The three most common values of each descriptive attribute in each segment."""
-    users, _ = _described(spark, data_dir, profiles.PROFILE_HABITS + proxies.PROXY_INPUTS, proxies.add_proxies)
-    return profiles.top_values(users)
+    attributes = settings.segmentation.profile_attributes
+    users, _ = _described(spark, data_dir, settings, attributes)
+    return profiles.top_values(users, attributes)
 
 
-def segment_over_index(spark: SparkSession, data_dir: str) -> DataFrame:
+def segment_over_index(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The heuristic proxies that are notably more common in a segment than among all users."""
-    users, _ = _described(spark, data_dir, proxies.LEAN_INPUTS + proxies.LIFE_STAGE_INPUTS, proxies.add_telling_proxies)
+    users, _ = _described(spark, data_dir, settings, proxies.TELLING_COLUMNS)
     return profiles.standout_proxies(users)
 
 
-def segment_personas(spark: SparkSession, data_dir: str) -> DataFrame:
+def segment_personas(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each segment in one row: typical city, income tier, payment habit, standout proxies and purchases."""
-    more = ("payment_profile", *proxies.PROXY_INPUTS)
-    return profiles.segment_personas(*_described(spark, data_dir, more, proxies.add_proxies))
+    users, fills = _described(spark, data_dir, settings, profiles.PERSONA_COLUMNS, filled=labels.LABEL_INPUTS)
+    return profiles.segment_personas(users, fills)
 
 
-def segment_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def segment_rates(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The main measures of the business questions by segment, with the number of cases behind each."""
-    return splits.segment_rates(_labelled(spark, data_dir, splits.RATE_INPUTS))
+    return splits.segment_rates(_labelled(spark, data_dir, settings, splits.RATE_INPUTS))
 
 
-def top_categories_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_categories_by_segment(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The two category groups that each segment buys from most."""
-    payments = Dataset.in_folder(spark, data_dir).payments(categories=True)
-    return splits.top_categories(labels.attach_segments(payments, _user_segments(spark, data_dir)))
+    payments = Dataset.in_folder(spark, data_dir, settings).payments(categories=True)
+    return splits.top_categories(payments, _user_segments(spark, data_dir, settings))
 
 
-def segment_mix_by_loyalty(spark: SparkSession, data_dir: str) -> DataFrame:
+def segment_mix_by_loyalty(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How loyalty members and non-members spread over the segments."""
-    return splits.mix_by_loyalty(_labelled(spark, data_dir))
+    return splits.mix_by_loyalty(_labelled(spark, data_dir, settings))
 
 
-def segment_pending_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+def segment_pending_overlap(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Which segments consist of users whose payments never resolved."""
-    classes = pending_classes(Dataset.in_folder(spark, data_dir).raw)
-    return splits.pending_overlap(_labelled(spark, data_dir), classes)
+    classes = pending_classes(Dataset.in_folder(spark, data_dir, settings).raw, settings.cleaning)
+    return splits.pending_overlap(_labelled(spark, data_dir, settings), classes)
 
 
-def segment_purchase_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def segment_purchase_counts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The distribution of purchase counts in each segment, which exposes rates that rest on few purchases."""
-    return splits.purchase_counts(_labelled(spark, data_dir))
+    return splits.purchase_counts(_labelled(spark, data_dir, settings))
 
 
-def _model_inputs(spark: SparkSession, data_dir: str, more: Iterable[str] = ()) -> DataFrame:
-    return Dataset.in_folder(spark, data_dir).users([*_INPUTS, *more], stored=True)
+def _model_inputs(spark: SparkSession, data_dir: str, settings: Settings, more: Iterable[str] = ()) -> DataFrame:
+    return Dataset.in_folder(spark, data_dir, settings).users([*settings.segmentation.inputs, *more], stored=True)
 
 
-def _model_and_users(spark: SparkSession, data_dir: str, more: Iterable[str] = ()) -> tuple[SegmentModel, DataFrame]:
-    jobs = {"model": lambda: SegmentModel.load(spark, data_dir), "users": lambda: _model_inputs(spark, data_dir, more)}
+def _model_and_users(
+    spark: SparkSession, data_dir: str, settings: Settings, more: Iterable[str] = ()
+) -> tuple[SegmentModel, DataFrame]:
+    jobs = {
+        "model": partial(SegmentModel.load, spark, data_dir, settings.segmentation),
+        "users": partial(_model_inputs, spark, data_dir, settings, [*labels.LABEL_INPUTS, *more]),
+    }
     ready = concurrently(spark, jobs)
     return ready["model"], ready["users"]
 
 
-def _labelled(spark: SparkSession, data_dir: str, more: Iterable[str] = ()) -> DataFrame:
-    model, users = _model_and_users(spark, data_dir, more)
+def _labelled(spark: SparkSession, data_dir: str, settings: Settings, more: Iterable[str] = ()) -> DataFrame:
+    model, users = _model_and_users(spark, data_dir, settings, more)
     return _named(model, users, labels.LABEL_INPUTS).assign(users)
 
 
 def _described(
-    spark: SparkSession,
-    data_dir: str,
-    more: Iterable[str],
-    describe: Callable[[DataFrame], DataFrame],
-    filled: Sequence[str] = labels.LABEL_INPUTS,
+    spark: SparkSession, data_dir: str, settings: Settings, columns: Sequence[str], filled: Sequence[str] = ()
 ) -> tuple[DataFrame, Mapping[str, float]]:
-    """Labelled users with what ``describe`` adds to them, and their medians of the ``filled`` inputs."""
-    model, users = _model_and_users(spark, data_dir, more)
-    ready = concurrently(spark, {"segments": partial(_named, model, users, filled), "users": partial(describe, users)})
-    return ready["segments"].assign(ready["users"]), ready["segments"].fills
+    """Labelled users with these ``columns`` of the user table, and their medians of the ``filled`` inputs.
+
+    Traits and proxies are worked out only if one of the columns needs them.
+    """
+    steps = [
+        (TRAIT_COLUMNS, INDICATORS, add_trait_scores),
+        (proxies.TELLING_COLUMNS, proxies.TELLING_INPUTS, partial(proxies.add_telling_proxies, proxies=settings.proxies)),
+        (("income_proxy_tier",), proxies.INCOME_INPUTS, proxies.add_income_tier),
+        (proxies.LOCATION_COLUMNS, proxies.LOCATION_INPUTS, proxies.add_home_and_work),
+    ]
+    profiles.require_columns(columns, behaviour_columns(settings) + TRAIT_COLUMNS + proxies.PROXY_COLUMNS)
+    needed = [(inputs, step) for added, inputs, step in steps if not set(added).isdisjoint(columns)]
+    more = [name for name in columns if name in behaviour_columns(settings)]
+    model, users = _model_and_users(spark, data_dir, settings, more + [name for inputs, _ in needed for name in inputs])
+    jobs = {
+        "segments": partial(_named, model, users, list(dict.fromkeys([*filled, *labels.LABEL_INPUTS]))),
+        "users": partial(reduce, DataFrame.transform, [step for _, step in needed], users),
+    }
+    ready = concurrently(spark, jobs)
+    return ready["segments"].assign(ready["users"]), {name: ready["segments"].fills[name] for name in filled}
 
 
 def _named(model: SegmentModel, users: DataFrame, filled: Sequence[str]) -> labels.NamedSegments:
     return labels.NamedSegments.among(users, model, scaling.fill_values(users, filled))
 
 
-def _user_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    return materialize(_labelled(spark, data_dir).selectExpr(*labels.USER_SEGMENT_COLUMNS), "segments")
+def _user_segments(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
+    return materialize(_labelled(spark, data_dir, settings).selectExpr(*labels.USER_SEGMENT_COLUMNS), "segments")

@@ -29,10 +29,13 @@ def segment_rates(users: DataFrame) -> DataFrame:
     return cases.groupBy("metric", "segment_label").agg(*named(n="sum(n)", value="sum(outcomes) / sum(n)"))
 
 
-def top_categories(tagged_payments: DataFrame, top_n: int = 2) -> DataFrame:
-    """The category groups that each named segment buys from most, as shares of its purchases."""
-    purchases = tagged_payments.where("is_valid_purchase AND segment_label IS NOT NULL")
-    counts = purchases.groupBy("segment_label", "mcc_group").agg(*named(n_transactions="count(*)"))
+def top_categories(payments: DataFrame, user_segments: DataFrame, top_n: int = 2) -> DataFrame:
+    """The category groups that each named segment buys from most, as shares of its purchases.
+
+    Purchases are counted per user before the join, so a user has a few rows in it however much they buy.
+    """
+    bought = payments.where("is_valid_purchase").groupBy("user_id", "mcc_group").count().join(user_segments, "user_id")
+    counts = bought.groupBy("segment_label", "mcc_group").agg(*named(n_transactions="sum(count)"))
     return counts.selectExpr(
         "segment_label",
         "row_number() OVER (PARTITION BY segment_label ORDER BY n_transactions DESC, mcc_group) AS group_rank",

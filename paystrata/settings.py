@@ -16,8 +16,8 @@ class Cleaning:
     """How the raw text of an export is read."""
 
     csv_separator: str = ";"
-    # Lets quoted fields hold line breaks, at the price that Spark cannot split a file between tasks.
-    csv_multiline: bool = True
+    # Lets quoted fields hold line breaks. A file is then read by one task, and a broken record fails the run.
+    csv_multiline: bool = False
     # Lower-case texts that stand for "no value".
     missing_tokens: tuple[str, ...] = ("", "na", "n/a", "null", "none", "nan", "-", "?")
     payment_methods: tuple[str, ...] = ("balance", "credit_card")
@@ -26,6 +26,15 @@ class Cleaning:
     legacy_android_below: float = 8.0
 
 
+@dataclass(frozen=True)
+class BoundaryProperties:
+    """The properties of a GeoJSON boundary feature that hold its names."""
+
+    province: str = "NAME_1"
+    city: str = "NAME_2"
+    city_type: str = "TYPE_2"
+
+
 @dataclass(frozen=True)
 class Geography:
     """Where payments are expected and how they are matched to regencies and cities."""
@@ -36,6 +45,7 @@ class Geography:
     nearest_max_km: float = 50.0
     # Kinds of area in the boundary file that are reported under another name.
     city_types: Mapping[str, str] = field(default_factory=lambda: {"Kotamadya": "Kota", "Unknown": "Kabupaten"})
+    boundary_properties: BoundaryProperties = BoundaryProperties()
 
 
 @dataclass(frozen=True)
@@ -124,6 +134,32 @@ class Segmentation:
         "loyalty_member",
     )
     log_inputs: tuple[str, ...] = ("avg_net_amount",)
+    # The user columns that profiles give the means of, and those that they give the most common values of.
+    profile_numbers: tuple[str, ...] = (
+        "total_net_amount",
+        "is_legacy_os",
+        "is_promo_user",
+        "avg_rating",
+        "openness_score",
+        "conscientiousness_score",
+        "extraversion_score",
+        "agreeableness_score",
+        "neuroticism_score",
+    )
+    profile_attributes: tuple[str, ...] = (
+        "primary_city",
+        "primary_province",
+        "primary_region_group",
+        "payment_profile",
+        "os_family",
+        "income_proxy_tier",
+        "gender_lean_signal",
+        "age_bracket_estimate",
+        "education_signal",
+        "work_location_estimate",
+        "working_status_estimate",
+        "marital_family_proxy",
+    )
     k_min: int = 3
     k_max: int = 6
     seed: int = 42

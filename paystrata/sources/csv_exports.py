@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from paystrata.functions.sql import derive, literal, named
 from paystrata.operators.skew import lookup_join
@@ -14,17 +16,37 @@ from paystrata.sources.scratch import materialize
 
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 _WITHOUT_CARRIAGE_RETURN = r"if(endswith(line_text, '\r'), left(line_text, length(line_text) - 1), line_text)"
+IS_RECORD = f"line_no != 1 AND trim({_WITHOUT_CARRIAGE_RETURN}) != ''"
 
 
 def read_csv_export(spark: SparkSession, path: str, cleaning: Cleaning = DEFAULTS.cleaning) -> DataFrame:
-    """Well-formed export files as the 17 text columns, a blank field being the empty string.
+    """Export files as the 17 text columns, found by their names, a blank field being the empty string.
 
-    Columns are found by their names in the header, and files with differing headers fail the read.
-    Use ``read_export_lines`` and ``parse_export_lines`` for deliveries that may hold broken lines.
+    A broken record fails the read, as there is nowhere to set it aside; the clean stage quarantines it instead.
+    With ``csv_multiline`` a file is read by one task, and a short record or a differing header fails the read too.
     """
-    reader = spark.read.options(header=True, escape='"', enforceSchema=False)
-    export = reader.csv(path, sep=cleaning.csv_separator, multiLine=cleaning.csv_multiline)
-    return as_export(export, path).fillna("")
+    if not cleaning.csv_multiline:
+        lines = read_export_lines(spark, path)
+        parsed = parse_export_lines(lines, cleaning.csv_separator, usual_header(lines, cleaning.csv_separator))
+        complaint = "concat('Line ', line_no, ' of ', file_name, ' is broken; the clean stage can set it aside')"
+        return parsed.where(f"isnull(assert_true(line_status != 'rejected', {complaint}))").select(*EXPORT_COLUMNS)
+
+    strict = {"mode": "FAILFAST", "unescapedQuoteHandling": "RAISE_ERROR", "columnPruning": False}
+    reader = spark.read.options(header=True, escape='"', enforceSchema=False, multiLine=True, **strict)
+    export = reader.csv(path, sep=cleaning.csv_separator).fillna("")
+    # A quote left open in the last field takes in the rest of the file without upsetting the number of fields.
+    closed = ~F.col(f"`{export.columns[-1]}`").contains("\n")
+    return as_export(export.where(F.assert_true(closed, f"A record in {path} has an unclosed quote").isNull()), path)
+
+
+def usual_header(lines: DataFrame, separator: str = DEFAULTS.cleaning.csv_separator) -> tuple[str, ...]:
+    """The column names that most files begin with. It is a ``ValueError`` if they lack one of the 17."""
+    headers = lines.where("line_no = 1").groupBy(*named(names=_header_names(separator))).count()
+    usual = headers.orderBy(F.desc("count"), F.expr(f"NOT names <=> {literal(EXPORT_COLUMNS)}"), "names").first()
+    names = tuple(usual.names or ()) if usual else EXPORT_COLUMNS
+    if absent := [name for name in EXPORT_COLUMNS if name not in names]:
+        raise ValueError(f"The export's header lacks the required columns {absent}")
+    return names
 
 
 def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -47,32 +69,39 @@ def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
     return numbered.selectExpr("line_id", "file_name", "line_id + id_to_no AS line_no", "line_text")
 
 
-def parse_export_lines(lines: DataFrame, separator: str = DEFAULTS.cleaning.csv_separator) -> DataFrame:
+def parse_export_lines(
+    lines: DataFrame, separator: str = DEFAULTS.cleaning.csv_separator, header: Sequence[str] = EXPORT_COLUMNS
+) -> DataFrame:
     """Add ``line_status`` and the 17 text columns to every line but headers and empty lines.
 
-    A line is ``ok`` with 17 fields and ``short`` with fewer, the rest being null. It is ``rejected``,
+    A line is ``ok`` with the fields of ``header`` and ``short`` with fewer, the rest being null. It is ``rejected``,
     with all columns null, if it has more, an unclosed quote, or text right after a closing quote.
     Spark's CSV reader repairs such lines silently, which is why it is not used here.
     """
-    content = derive(lines.where("line_no != 1"), _record=_WITHOUT_CARRIAGE_RETURN).where("trim(_record) != ''")
-    width = len(EXPORT_COLUMNS)
+    content = derive(lines.where(IS_RECORD), _record=_WITHOUT_CARRIAGE_RETURN)
+    width = len(header)
     split = derive(
         derive(content, _fields=_fields("_record", separator)),
         line_status=f"""CASE WHEN array_size(_fields) = {width} THEN 'ok'
             WHEN array_size(_fields) < {width} THEN 'short' ELSE 'rejected' END""",
         _fields=f"if(array_size(_fields) <= {width}, _fields, NULL)",
     )
-    columns = {name: f"get(_fields, {position})" for position, name in enumerate(EXPORT_COLUMNS)}
+    columns = {name: f"get(_fields, {header.index(name)})" for name in EXPORT_COLUMNS}
     return derive(split, **columns).drop("_record", "_fields")
 
 
-def unexpected_headers(lines: DataFrame, separator: str = DEFAULTS.cleaning.csv_separator) -> DataFrame:
-    """The files whose first line is not the 17 column names, a byte order mark aside."""
-    names = _fields(f"trim(LEADING {literal(_BYTE_ORDER_MARK)} FROM {_WITHOUT_CARRIAGE_RETURN})", separator)
-    wrong = lines.where("line_no = 1").where(f"NOT {names} <=> {literal(EXPORT_COLUMNS)}")
+def unexpected_headers(
+    lines: DataFrame, separator: str = DEFAULTS.cleaning.csv_separator, header: Sequence[str] = EXPORT_COLUMNS
+) -> DataFrame:
+    """The files whose first line is not ``header``, a byte order mark aside."""
+    wrong = lines.where("line_no = 1").where(f"NOT {_header_names(separator)} <=> {literal(header)}")
     return wrong.selectExpr("file_name", "line_text AS header")
 
 
+def _header_names(separator: str) -> str:
+    return _fields(f"trim(LEADING {literal(_BYTE_ORDER_MARK)} FROM {_WITHOUT_CARRIAGE_RETURN})", separator)
+
+
 def _fields(record: str, separator: str) -> str:
     """The fields of one CSV record as an array, or null if its quotes are broken."""
     mark = re.escape(separator)

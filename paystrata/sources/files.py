@@ -5,8 +5,13 @@ They go through the session's Hadoop configuration, so a path may be on any stor
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterable, Iterator
+
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
+_TRANSFER_BYTES = 2**20
+
 
 def child(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
@@ -46,24 +51,56 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(target))
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
+def write_text(spark: SparkSession, path: str, pieces: Iterable[str | bytes]) -> None:
+    """Write text or UTF-8 bytes as they come. The file takes the place of an earlier one only when it is whole."""
     file_system, target = _resolve(spark, path)
-    stream = file_system.create(target, True)
+    draft = target.suffix(f".{uuid.uuid4().hex}.tmp")
+    stream, waiting = file_system.create(draft, False), bytearray()
     try:
-        stream.write(text.encode("utf-8"))
+        try:
+            for piece in pieces:
+                waiting += piece.encode("utf-8") if isinstance(piece, str) else piece
+                if len(waiting) >= _TRANSFER_BYTES:
+                    stream.write(bytes(waiting))
+                    waiting.clear()
+            stream.write(bytes(waiting))
+        finally:
+            stream.close()
+        rename = getattr(spark._jvm, "org.apache.hadoop.fs.Options$Rename")
+        overwrite = spark.sparkContext._gateway.new_array(rename, 1)
+        overwrite[0] = rename.OVERWRITE
+        getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").rename(file_system, draft, target, overwrite)
     finally:
-        stream.close()
+        file_system.delete(draft, False)
 
 
-def read_text(spark: SparkSession, path: str) -> str:
+def read_bytes(spark: SparkSession, path: str, last: int | None = None) -> Iterator[bytes]:
+    """A file, or only its ``last`` bytes, in pieces of bounded size."""
     file_system, target = _resolve(spark, path)
     stream = file_system.open(target)
     try:
-        return bytes(stream.readAllBytes()).decode("utf-8")
+        if last is not None:
+            stream.seek(max(file_system.getFileStatus(target).getLen() - last, 0))
+        while piece := bytes(stream.readNBytes(_TRANSFER_BYTES)):
+            yield piece
     finally:
         stream.close()
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    return b"".join(read_bytes(spark, path)).decode("utf-8")
+
+
+def signature(spark: SparkSession, paths: Iterable[str]) -> int | None:
+    """A hash of the names, sizes and modification times of all files under some paths or globs; none is opened."""
+    resolved = {path: _resolve(spark, path) for path in paths}
+    present = [path for path, (file_system, target) in resolved.items() if file_system.globStatus(target)]
+    if not present:
+        return None
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(present)
+    return listing.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0]
+
+
 def input_bytes(table: DataFrame) -> int:
     """The whole size of the files or local rows that ``table`` reads; enormous if Spark does not know it."""
     leaves = table._jdf.queryExecution().analyzed().collectLeaves()

@@ -2,24 +2,33 @@
 
 from __future__ import annotations
 
+from dataclasses import astuple
+
 from pyspark.sql import DataFrame, SparkSession
 
-from paystrata.functions.sql import derive, finite
+from paystrata.functions.sql import derive, finite, literal
+from paystrata.settings import BoundaryProperties
 
-_FEATURE_COLLECTION = (
-    "features array<struct<properties: struct<NAME_1: string, NAME_2: string, TYPE_2: string>, geometry: string>>"
-)
+_FEATURE_COLLECTION = "features array<struct<properties: map<string, string>, geometry: string>>"
 _POLYGON = "array<array<array<double>>>"
 
 
-def read_feature_collection(spark: SparkSession, path: str) -> DataFrame:
-    """A FeatureCollection file in the layout of the ``admin_boundaries`` table, numbered from 0."""
+def read_feature_collection(
+    spark: SparkSession, path: str, properties: BoundaryProperties = BoundaryProperties()
+) -> DataFrame:
+    """A FeatureCollection file in the layout of the ``admin_boundaries`` table, numbered from 0.
+
+    It is a ``ValueError`` if the file has features and none of them has one of the ``properties``.
+    """
     document = spark.read.schema(_FEATURE_COLLECTION).json(path, multiLine=True, mode="FAILFAST")
-    return document.selectExpr("posexplode(features) AS (position, feature)").selectExpr(
+    features, names = document.selectExpr("posexplode(features) AS (position, feature)"), astuple(properties)
+    occurs = (f"bool_or(map_contains_key(feature.properties, {literal(name)}) <=> true)" for name in names)
+    if absent := [name for name, found in zip(names, features.selectExpr(*occurs).first()) if found is False]:
+        raise ValueError(f"No feature in {path} has the properties {absent}")
+    columns = zip(names, ("name_1", "name_2", "type_2"))
+    return features.selectExpr(
         "bigint(position) AS feature_idx",
-        "feature.properties.NAME_1 AS name_1",
-        "feature.properties.NAME_2 AS name_2",
-        "feature.properties.TYPE_2 AS type_2",
+        *(f"feature.properties[{literal(name)}] AS {column}" for name, column in columns),
         "feature.geometry AS geometry_json",
     )
 

@@ -6,9 +6,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paystrata.settings import DEFAULTS, Cleaning
+from paystrata.settings import DEFAULTS, Settings
 from paystrata.sources import files
-from paystrata.sources.csv_exports import read_csv_export
+from paystrata.sources.csv_exports import read_csv_export, read_export_lines
 from paystrata.sources.geojson import read_feature_collection
 from paystrata.sources.schemas import INPUT_TABLES, as_export
 
@@ -46,7 +46,10 @@ class Inputs:
             raise FileNotFoundError(f"The input table {name} was not supplied")
         return getattr(self, name)
 
-    def read(self, spark: SparkSession, name: str, cleaning: Cleaning = DEFAULTS.cleaning) -> DataFrame:
+    def is_csv(self, name: str) -> bool:
+        return self.path(name).endswith(_CSV_SUFFIXES)
+
+    def read(self, spark: SparkSession, name: str, settings: Settings = DEFAULTS) -> DataFrame:
         """A table under its declared schema. An export that lacks one of its 17 columns is a ``ValueError``."""
         schema = INPUT_TABLES[name]
         if name in _OPTIONAL and not getattr(self, name):
@@ -55,11 +58,13 @@ class Inputs:
 
         path = self.path(name)
         if name == "raw_transactions":
-            if path.endswith(_CSV_SUFFIXES):
-                return read_csv_export(spark, path, cleaning)
+            if self.is_csv(name):
+                return read_csv_export(spark, path, settings.cleaning)
             return as_export(spark.read.parquet(path), path)
         if name == "admin_boundaries" and path.endswith((".json", ".geojson")):
-            return read_feature_collection(spark, path)
-        if path.endswith(_CSV_SUFFIXES):
+            return read_feature_collection(spark, path, settings.geography.boundary_properties)
+        if name == "export_lines" and self.is_csv(name):
+            return read_export_lines(spark, path)
+        if self.is_csv(name):
             return spark.read.csv(path, schema, header=True, escape='"', enforceSchema=False, mode="FAILFAST")
         return spark.read.schema(schema).parquet(path)

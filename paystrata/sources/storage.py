@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import json
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
+from itertools import chain
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +25,20 @@ _LOSSLESS_CSV = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-MAX_SECTION_ROWS = 100_000
+# A longer section of a document is not held on the driver, but passes through it one partition at a time.
+ROWS_IN_MEMORY = 10_000
+
+Section = list[dict[str, Any]] | DataFrame
+
+# Only the brace that closes a whole document begins a line.
+_DOCUMENT_END = b"\n}\n"
+
+
+@dataclass(frozen=True)
+class Included:
+    """Stands for a stored document inside another, into which it is copied without being loaded."""
+
+    path: str
 
 
 @dataclass(frozen=True)
@@ -41,7 +55,10 @@ class Store:
 
     def has(self, name: str) -> bool:
         """Whether the output is there in full; a write that was stopped does not count."""
-        return files.is_complete(self.spark, self.path(name))
+        path = self.path(name)
+        if name.endswith(".json") and files.is_file(self.spark, path):
+            return b"".join(files.read_bytes(self.spark, path, last=len(_DOCUMENT_END))) == _DOCUMENT_END
+        return files.is_complete(self.spark, path)
 
     def write_table(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Store ``rows`` as Parquet and return the stored table."""
@@ -66,9 +83,14 @@ class Store:
         return reader.schema(schema).csv(self._existing(name))
 
     def write_document(self, name: str, document: Mapping[str, Any]) -> None:
-        """One nested UTF-8 JSON file. Dates become ISO text, and numbers that JSON lacks become null."""
-        text = json.dumps(_plain(document), indent=2, ensure_ascii=False)
-        files.write_text(self.spark, self.path(name), text + "\n")
+        """One nested UTF-8 JSON file. Dates become ISO text, and numbers that JSON lacks become null.
+
+        A value may also be a DataFrame of any size, which becomes the list of its rows, or an ``include``.
+        """
+        files.write_text(self.spark, self.path(name), chain(self._json(document, "\n"), "\n"))
+
+    def include(self, name: str) -> Included:
+        return Included(self._existing(name))
 
     def read_document(self, name: str) -> dict[str, Any]:
         return json.loads(files.read_text(self.spark, self._existing(name)))
@@ -77,6 +99,25 @@ class Store:
         """The parts of a document that ``schema`` names, as one nested row."""
         return self.spark.read.schema(schema).json(self._existing(name), multiLine=True, mode="FAILFAST")
 
+    def _json(self, value: Any, new_line: str) -> Iterator[str | bytes]:
+        indented = f"{new_line}  "
+        if isinstance(value, Included):
+            yield from (piece.replace(b"\n", new_line.encode()) for piece in files.read_bytes(self.spark, value.path))
+        elif isinstance(value, Mapping):
+            yield "{"
+            for position, (key, item) in enumerate(value.items()):
+                yield f"{',' if position else ''}{indented}{json.dumps(str(key), ensure_ascii=False)}: "
+                yield from self._json(item, indented)
+            yield f"{new_line}}}"
+        elif isinstance(value, (list, tuple, DataFrame)):
+            items = (row.asDict(True) for row in value.toLocalIterator()) if isinstance(value, DataFrame) else value
+            yield "["
+            for position, item in enumerate(items):
+                yield f"{',' if position else ''}{indented}{json.dumps(_plain(item), ensure_ascii=False)}"
+            yield f"{new_line}]"
+        else:
+            yield json.dumps(_plain(value), ensure_ascii=False)
+
     def _existing(self, name: str) -> str:
         if not self.has(name):
             raise FileNotFoundError(f"No complete output is stored at {self.path(name)}")
@@ -84,14 +125,22 @@ class Store:
 
 
 def records(summary: DataFrame, sort: bool = False) -> list[dict[str, Any]]:
-    """The rows of a small aggregate as dictionaries. One that is too large is an error, never cut short.
+    """The rows of an aggregate whose size the configuration bounds, as dictionaries.
 
     ``sort`` orders them by their columns from left to right, so that a document is the same on every run.
     """
-    rows = (summary.orderBy(*summary.columns) if sort else summary).limit(MAX_SECTION_ROWS + 1).collect()
-    if len(rows) > MAX_SECTION_ROWS:
-        raise ValueError(f"The summary of {summary.columns} has over {MAX_SECTION_ROWS} rows; store it as a table")
-    return [row.asDict(recursive=True) for row in rows]
+    return [row.asDict(recursive=True) for row in (summary.orderBy(*summary.columns) if sort else summary).collect()]
+
+
+def section(ordered: DataFrame) -> Section:
+    """Rows of any number for ``write_document``: the ``records`` of a few, or else the DataFrame itself."""
+    first_rows = records(ordered.limit(ROWS_IN_MEMORY + 1))
+    return first_rows if len(first_rows) <= ROWS_IN_MEMORY else ordered
+
+
+def first_record(rows: Section) -> dict[str, Any]:
+    """The first row of a section, or an empty dictionary."""
+    return next(iter(records(rows.limit(1)) if isinstance(rows, DataFrame) else rows), {})
 
 
 def _plain(value: Any) -> Any:

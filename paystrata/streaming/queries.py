@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from paystrata.dataset import Dataset
 from paystrata.plans.merge import MERGED_COLUMNS, PaymentStore
+from paystrata.settings import DEFAULTS, Settings
 from paystrata.sources.inputs import Inputs
 from paystrata.sources.schemas import INPUT_TABLES
 from paystrata.sources.scratch import scratch_folder
@@ -17,31 +18,41 @@ from paystrata.streaming import jobs
 from paystrata.streaming.runtime import read_arrivals
 
 
-def stream_clean_transactions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_clean_transactions(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Payments cleaned, flagged and located as they arrive, each appended exactly once."""
-    locator = Dataset.in_folder(spark, data_dir).locator
-    return jobs.clean_payments(_arrivals(spark, data_dir), locator, _folder(spark, output_dir)).result()
+    locator = Dataset.in_folder(spark, data_dir, settings).locator
+    return jobs.clean_payments(_arrivals(spark, data_dir), locator, _folder(spark, output_dir), settings).result()
 
 
-def stream_daily_quality(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_daily_quality(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Volume, revenue, pending share and quality issues per payment day."""
-    return jobs.daily_quality(_arrivals(spark, data_dir), _folder(spark, output_dir)).result()
+    return jobs.daily_quality(_arrivals(spark, data_dir), _folder(spark, output_dir), settings).result()
 
 
-def stream_duplicate_ids(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_duplicate_ids(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The transaction ids that arrived more than once, with their numbers of rows and of distinct versions."""
-    return jobs.duplicate_ids(_arrivals(spark, data_dir), _folder(spark, output_dir)).result()
+    return jobs.duplicate_ids(_arrivals(spark, data_dir), _folder(spark, output_dir), settings).result()
 
 
-def stream_user_totals(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_user_totals(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Each user's running activity, spend, failure rate and membership."""
-    return jobs.user_totals(_arrivals(spark, data_dir), _folder(spark, output_dir)).result()
+    return jobs.user_totals(_arrivals(spark, data_dir), _folder(spark, output_dir), settings).result()
 
 
-def stream_merge_pulls(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_merge_pulls(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The stored payments that came from pulls, after upserting the pulls as they arrive."""
-    store = PaymentStore(spark, _folder(spark, output_dir))
-    store.load_export(Dataset.in_folder(spark, data_dir).raw)
+    store = PaymentStore(spark, _folder(spark, output_dir), settings.cleaning)
+    store.load_export(Dataset.in_folder(spark, data_dir, settings).raw)
     merged = jobs.merge_pulls(_arrivals(spark, data_dir, "later_pulls"), store).result()
     return merged.where("pull_row_id IS NOT NULL").selectExpr(*MERGED_COLUMNS)
 

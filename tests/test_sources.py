@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import csv
 import json
+import shutil
 from datetime import date
 from itertools import product
 from pathlib import Path
@@ -11,7 +12,11 @@ from unittest.mock import Mock
 
 import pytest
 
+from paystrata.plans import outputs
+from paystrata.plans.config import RunConfig
 from paystrata.plans.ingest import HEADER_REPORT, QUARANTINE, RAW_TABLE, ingest_lines
+from paystrata.plans.stages import clean_stage
+from paystrata.settings import DEFAULTS
 from paystrata.sources import storage
 from paystrata.sources.csv_exports import parse_export_lines, read_export_lines
 from paystrata.sources.files import OwnFolder
@@ -24,6 +29,8 @@ from tests.brute_force import split_csv_line
 from tests.building import column, frame, keyed, payment, pending, records
 
 HEADER = ";".join(EXPORT_COLUMNS)
+RECORD = ";".join(payment().values())
+MULTILINE = DEFAULTS.override({"cleaning": {"csv_multiline": True}})
 
 
 def test_every_short_line_over_the_special_characters_parses_like_the_plain_parser(spark):
@@ -76,7 +83,45 @@ def test_a_csv_export_is_read_as_written_and_by_column_name(spark, tmp_path):
         writer = csv.DictWriter(export, [*reversed(EXPORT_COLUMNS), "extra"], delimiter=";")
         writer.writeheader()
         writer.writerows(rows)
-    assert records(Inputs(str(tmp_path / "export.csv")).read(spark, "raw_transactions")) == rows
+    assert records(Inputs(str(tmp_path / "export.csv")).read(spark, "raw_transactions", MULTILINE)) == rows
+
+
+@pytest.mark.parametrize("settings", [DEFAULTS, MULTILINE], ids=["by line", "multi-line"])
+@pytest.mark.parametrize("broken", ['t;"open' + ";" * 15, ";" * 16 + '"open', ";" * 17], ids=["quote", "last", "surplus"])
+def test_a_broken_record_fails_a_plain_read_instead_of_being_lost(spark, tmp_path, settings, broken):
+    (tmp_path / "export.csv").write_text("\n".join([HEADER, RECORD, broken, RECORD, ""]))
+    with pytest.raises(Exception, match="is broken|unclosed quote|MALFORMED|FAILED_READ_FILE"):
+        Inputs(str(tmp_path / "export.csv")).read(spark, "raw_transactions", settings).select("user_id").collect()
+
+
+def test_the_clean_stage_splits_a_csv_file_between_tasks_and_quarantines_its_broken_lines(spark, tmp_path):
+    def line(transaction_id):
+        return ";".join(reversed(payment(transaction_id=transaction_id).values()))
+
+    lines = [line(f"t{n}") for n in range(1000)]
+    lines[3], lines[500], lines[900] = f'"{lines[3]}', f"{lines[500]};surplus", "no;failed"
+    (tmp_path / "export.csv").write_text("\r\n".join([";".join(reversed(EXPORT_COLUMNS)), *lines, ""]))
+    small_blocks = spark.newSession()
+    small_blocks.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    clean_stage(small_blocks, RunConfig(Inputs(str(tmp_path / "export.csv")), str(tmp_path / "out")))
+
+    store = Store(spark, str(tmp_path / "out"))
+    clean = store.read_table(outputs.CLEAN)
+    assert keyed(clean, "transaction_id").keys() == {None, *(f"t{n}" for n in range(1000) if n not in (3, 500, 900))}
+    assert len(clean.columns) == 53 and sorted(column(store.read_table(QUARANTINE), "line_no")) == [5, 502]
+    assert store.read_document(outputs.QUALITY_REPORT)["ingestion"]["n_quarantined_lines"] == 2
+    assert len({line_id >> 33 for line_id in column(store.read_table(RAW_TABLE), "line_id")}) > 3
+
+
+def test_boundary_properties_are_configurable_and_must_exist(spark, tmp_path):
+    shape = {"properties": {"prov": "Upland", "name": "Port", "kind": None, "area": 7}, "geometry": None}
+    (tmp_path / "shapes.geojson").write_text(json.dumps({"features": [shape]}))
+    inputs = Inputs(admin_boundaries=str(tmp_path / "shapes.geojson"))
+    names = {"province": "prov", "city": "name", "city_type": "kind"}
+    renamed = DEFAULTS.override({"geography": {"boundary_properties": names}})
+    assert inputs.read(spark, "admin_boundaries", renamed).collect() == [(0, "Upland", "Port", None, None)]
+    with pytest.raises(ValueError, match="NAME_1"):
+        inputs.read(spark, "admin_boundaries")
 
 
 def test_an_export_without_a_required_column_is_refused(spark, tmp_path):
@@ -128,11 +173,19 @@ def test_a_document_is_one_strict_json_file(spark, tmp_path):
     assert json.loads((tmp_path / "report.json").read_text("utf-8")) == store.read_document("report.json") == wanted
 
 
-def test_a_section_that_is_too_large_fails_instead_of_being_cut(spark, monkeypatch):
-    monkeypatch.setattr(storage, "MAX_SECTION_ROWS", 3)
-    assert len(storage.records(spark.range(3))) == 3
-    with pytest.raises(ValueError, match="over 3 rows"):
-        storage.records(spark.range(4))
+def test_a_long_section_is_streamed_whole_and_a_failed_write_leaves_the_old_document(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(storage, "ROWS_IN_MEMORY", 3)
+    store = Store(spark, str(tmp_path))
+    short, long = (storage.section(spark.range(size)) for size in (3, 50))
+    assert isinstance(short, list) and storage.first_record(long) == {"id": 0}
+    store.write_document("inner.json", {"short": short, "long": long, "none": [], "text": "a\nb"})
+    store.write_document("outer.json", {"inner": store.include("inner.json")})
+    with pytest.raises(TypeError):
+        store.write_document("outer.json", {"long": long, "unwritable": object()})
+
+    wanted = {"short": short, "long": [{"id": n} for n in range(50)], "none": [], "text": "a\nb"}
+    assert store.read_document("outer.json") == {"inner": wanted}
+    assert sorted(path.name for path in tmp_path.glob("[!.]*")) == ["inner.json", "outer.json"]
 
 
 def test_scratch_tables_lie_in_the_checkpoint_folder_and_go_with_their_block(spark):
@@ -173,3 +226,19 @@ def test_keyed_table_upserts_deletes_compacts_and_keeps_versions(spark, tmp_path
     assert set(column(table.changes(after=1, until=3), "key")) == {"b", "c", None}
     with pytest.raises(ValueError, match="already at version 3"):
         table.upsert(frame(spark, schema, []), version=3)
+
+
+def test_small_upserts_never_rewrite_the_snapshot_and_empty_ones_make_no_version(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "id", max_change_sets=12)
+    table.create(spark.range(1000).selectExpr("id", "0 AS value"))
+    for step in range(1, 31):
+        table.upsert(spark.sql(f"SELECT {step % 20}L AS id, {step} AS value"), deleted="id = 11")
+    table.upsert(table.read().limit(0))
+
+    assert table.version() == 30 and len(list(tmp_path.glob("*.snapshot"))) == 1
+    for folder in table.superseded(keep_from=25):
+        shutil.rmtree(folder)
+    assert len(list(tmp_path.iterdir())) == 9 and table.read(25).count() == 999
+    assert table.changes(after=25, until=30).count() == 5
+    changed = {step % 20: step for step in range(12, 31)}
+    assert dict(table.read().collect()) == {key: changed.get(key, 0) for key in range(1000) if key != 11}

@@ -16,8 +16,9 @@ from paystrata.__main__ import main
 from paystrata.plans import outputs, runner
 from paystrata.plans.config import RunConfig, load_config
 from paystrata.segments.model import SegmentModel
+from paystrata.segments.queries import segment_profiles
 from paystrata.settings import DEFAULTS
-from paystrata.sources import files
+from paystrata.sources import files, storage
 from paystrata.sources.inputs import Inputs
 from paystrata.sources.storage import Store
 from tests.building import box, feature, payment, write_tables
@@ -36,7 +37,7 @@ class FakeStages:
         if name == self.broken:
             raise OSError("disk full")
         for output in runner.STAGES[name].writes:
-            Path(config.output, output).touch()
+            Store(spark, config.output).write_document(output, {})
 
 
 @pytest.fixture
@@ -46,7 +47,7 @@ def fake(monkeypatch):
 
 @pytest.fixture
 def config(tmp_path):
-    return RunConfig(Inputs("export.csv"), str(tmp_path))
+    return RunConfig(Inputs(str(tmp_path / "*.csv")), str(tmp_path / "out"))
 
 
 def test_a_stage_without_its_input_names_the_stage_to_run_first(spark, config, fake):
@@ -76,10 +77,38 @@ def test_resuming_redoes_what_a_rerun_or_a_new_setting_made_stale(spark, config,
 
 def test_a_cut_off_progress_record_means_starting_over(spark, config, fake):
     runner.run_stages(spark, config)
-    files.write_text(spark, files.child(config.output, outputs.PROGRESS), '{"clean": ')
+    files.write_text(spark, files.child(config.output, outputs.PROGRESS), ['{"clean": '])
     assert runner.run_stages(spark, config, resume=True) == list(runner.STAGES)
 
 
+def test_resuming_redoes_everything_once_the_export_is_replaced(spark, config, fake, tmp_path):
+    (tmp_path / "export.csv").write_text("first")
+    runner.run_stages(spark, config)
+    assert runner.run_stages(spark, config, resume=True) == []
+    (tmp_path / "export.csv").write_text("the second")
+    assert runner.run_stages(spark, config, resume=True) == list(runner.STAGES)
+
+
+def test_the_report_refuses_outputs_from_before_the_last_cleaning(spark, config, fake):
+    runner.run_stages(spark, config)
+    runner.run_stages(spark, config, only="clean")
+    with pytest.raises(runner.StageError, match="another export; rerun the features stage first"):
+        runner.run_stages(spark, config, only="report")
+
+
+def test_a_missing_model_or_a_cut_off_document_is_made_again(spark, config, fake):
+    runner.run_stages(spark, config)
+    Path(config.output, outputs.MODEL, "model_centres.parquet").unlink()
+    assert runner.run_stages(spark, config, resume=True) == ["segment", "report"]
+    files.write_text(spark, files.child(config.output, outputs.RESULTS), ['{\n  "headlines": {\n  }'])
+    assert runner.run_stages(spark, config, resume=True) == ["report"]
+
+
+def test_an_unknown_profile_column_is_refused(spark, tmp_path):
+    with pytest.raises(ValueError, match="shoe_size"):
+        segment_profiles(spark, str(tmp_path), DEFAULTS.override({"segmentation": {"profile_numbers": ["shoe_size"]}}))
+
+
 def test_the_example_configuration_lists_the_defaults():
     pytest.importorskip("yaml")
     assert load_config(Path(__file__).parents[1] / "config.example.yaml").settings == DEFAULTS
@@ -105,7 +134,13 @@ def test_the_command_line_lists_and_saves_queries(spark, tmp_path, capsys):
     assert "Payments per day" in capsys.readouterr().out
     folder = write_tables(tmp_path, raw_transactions=[payment()] * 2)
     assert main(["query", "daily_volume", folder, "--save", str(tmp_path / "days")]) == 0
-    assert spark.read.parquet(str(tmp_path / "days")).first().n_transactions == 2
+    assert spark.read.parquet(str(tmp_path / "days")).first()[1:3] == (2, False)
+
+    calendar = {"calendar": {"lebaran_start": "2024-03-10", "lebaran_end": "2024-03-16"}, "output": "unused"}
+    (tmp_path / "own.json").write_text(json.dumps(calendar))
+    options = ["--config", str(tmp_path / "own.json"), "--save", str(tmp_path / "own_days")]
+    assert main(["query", "daily_volume", folder, *options]) == 0
+    assert spark.read.parquet(str(tmp_path / "own_days")).first()[1:3] == (2, True)
 
 
 @pytest.fixture(scope="module")
@@ -146,7 +181,10 @@ def finished_run(spark, tmp_path_factory):
     }
     settings = {"segmentation": {"k_min": 2, "k_max": 3, "n_starts": 2}}
     (folder / "run.json").write_text(json.dumps({"inputs": inputs, "output": "out", **settings}))
-    assert main(["run", "--config", str(folder / "run.json")]) == 0
+    with pytest.MonkeyPatch.context() as patch:
+        # Every open-ended section of the reports is then streamed, as a long one would be.
+        patch.setattr(storage, "ROWS_IN_MEMORY", 1)
+        assert main(["run", "--config", str(folder / "run.json")]) == 0
     return folder
 
 
@@ -198,5 +236,9 @@ def test_every_section_of_the_report_equals_its_sql_statement(finished_run):
         "never_promo_by_city": report["promos"]["never_promo_by_city"],
         "promo_city_test": [report["promos"]["city_test"]],
     }
+    assert sum(status["n_rows"] for status in report["audit"]["statuses"]) == 200
+    alphas = {row["attribute"]: row["cronbach_alpha"] for row in report["methodology"]["attributes"][:5]}
+    assert alphas == pytest.approx({row["trait"]: row["cronbach_alpha"] for row in expected["trait_reliability"].to_pylist()})
+    assert report["headlines"]["total_mdr_cost"] == pytest.approx(expected["analysis_report"]["total_mdr_cost"][0].as_py())
     for name, rows in sections.items():
         assert_same_records(rows, expected[name].to_pylist())
