@@ -6,6 +6,8 @@ Every stage but the last returns the columns that it was given. Odd rows are tre
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -79,3 +81,15 @@ def _shielded(docs: DataFrame) -> DataFrame:
 
 def _restored(result: DataFrame, docs: DataFrame) -> DataFrame:
     return result.select(_shielded(docs).columns).toDF(*docs.columns)
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="From raw documents to packed training sequences.")
+    parser.add_argument("data_dir", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("output_dir", help="the folder for each stage's table")
+    options = parser.parse_args()
+    run(SparkSession.builder.appName("corpus pipeline").getOrCreate(), options.data_dir, options.output_dir)
+
+
+if __name__ == "__main__":
+    main()

@@ -108,7 +108,8 @@ class SubwordModel:
 def _sample(docs: DataFrame, labels: DataFrame, training: Training) -> DataFrame:
     """``text, label`` in one ordered partition. Ids are drawn first, so only the drawn texts leave their tasks."""
     valid = labels.selectExpr("bigint(doc_id) AS doc_id", "int(label) AS label").where("label IN (0, 1)")
-    labelled = valid.groupBy("doc_id").agg(*named(label="min(label)")).join(docs.select("doc_id"), "doc_id", "left_semi")
+    agreed = valid.groupBy("doc_id").agg(*named(label="min(label)"))
+    labelled = agreed.join(docs.select("doc_id"), "doc_id", "left_semi")
     drawn = labelled.withColumn("draw", F.xxhash64(F.lit(training.seed), "doc_id"))
     texts = docs.join(F.broadcast(drawn.orderBy("draw", "doc_id").limit(training.max_documents)), "doc_id")
     size = "coalesce(octet_length(text), 0) + 1"

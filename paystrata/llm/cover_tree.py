@@ -168,7 +168,7 @@ class DualTraversal:
 
 
 def _cover(points: np.ndarray, radius: float) -> np.ndarray:
-    """For each point its nearest centre. In order, a point is a centre unless an earlier centre is within ``radius``."""
+    """Each point's nearest centre. In order, a point is a centre unless an earlier centre is within ``radius``."""
     centres = np.zeros(0, np.int64)
     batches = np.split(np.arange(len(points)), range(_ROWS_PER_PRODUCT, len(points), _ROWS_PER_PRODUCT))
     for batch in batches:

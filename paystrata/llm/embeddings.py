@@ -60,7 +60,8 @@ def find_similar_embeddings(
 
     findings = _search(points, threshold, block_points)
     totals = findings.groupBy("node").agg(*named(n_links="sum(n_links)"))
-    linked = materialize(totals.join(connected_components(findings.select("node", "partner")), "node", "left"), "linked")
+    components = connected_components(findings.select("node", "partner"))
+    linked = materialize(totals.join(components, "node", "left"), "linked")
     placed = lookup_join(rows, points.where("weight > 1").select("vector", "node"), "vector")
     results = lookup_join(placed.selectExpr("vec_id", "coalesce(node, vec_id) AS node"), linked, "node")
     return results.selectExpr(

@@ -109,7 +109,7 @@ def tempered_weights(
     block_size: int = BLOCK_BYTES,
     size: Column | None = None,
 ) -> dict[str | None, int]:
-    """Weights for ``mix_sources`` in proportion to each source's blocks to the power ``exponent``, so large ones shrink.
+    """Weights for ``mix_sources`` that follow each source's blocks to the power ``exponent``, so large ones shrink.
 
     No source gets more than ``max_boost`` times its natural share, or a tiny one would end the mixture early. Those
     below ``min_share`` are pooled as ``OTHERS``, which bounds the number of weights; they add up to about ``period``.

@@ -115,7 +115,9 @@ class _OpenBins:
         self._by_room[open_bin.room].append(open_bin)
         self._rooms |= 1 << open_bin.room
 
-    def take(self, size: int, source: int, rivals: int, max_sources: int, cluster: int, aside: list[_Bin]) -> _Bin | None:
+    def take(
+        self, size: int, source: int, rivals: int, max_sources: int, cluster: int, aside: list[_Bin]
+    ) -> _Bin | None:
         """Remove and return the tightest compatible bin. Those that hold ``cluster`` are moved ``aside`` on the way."""
         room, found = size, None
         while found is None and (larger := self._rooms >> room):

@@ -30,17 +30,20 @@ _OPENS, _CLOSES = r"(?<![0-9A-Za-z])(?<![0-9][.-])", r"(?![0-9A-Za-z]|[.-][0-9])
 # What each kind of value looks like. At one place in a text, an earlier kind is tried first.
 _PATTERNS = {
     "email": r"(?<![\w.%+-])[\w.%+-]{1,64}@(?:[0-9A-Za-z-]{1,63}\.){1,8}[A-Za-z]{2,24}",
-    "secret": r"""(?i:(?:password|passwd|secret|token|api[_-]?key)["']?[ ]?(?:=[ ]?["']?|:[ ]?["']|:[ ]?(?=\S{0,64}[0-9])))
+    "secret": r"""(?i:password|passwd|secret|token|api[_-]?key)["']?[ ]?
+        (?: =[ ]?["']? | :[ ]?["'] | :[ ]?(?=\S{0,64}[0-9]) )
         (?P<assigned>[!#-&(-+\--:=?-~]{6,512})
         | (?<![0-9A-Za-z])(?:AKIA|ASIA|gh[pousr]_|sk_live_|xox[abp]-)(?P<issued>[0-9A-Za-z][0-9A-Za-z-]{15,255})""",
-    "iban": rf"{_OPENS}[A-Z]{{2}}[0-9]{{2}}(?:[0-9A-Z]{{11,30}}|(?:[ ][0-9A-Z]{{4}}){{2,7}}(?:[ ][0-9]{{1,3}})?){_CLOSES}",
+    "iban": rf"""{_OPENS}[A-Z]{{2}}[0-9]{{2}}
+        (?: [0-9A-Z]{{11,30}} | (?:[ ][0-9A-Z]{{4}}){{2,7}}(?:[ ][0-9]{{1,3}})? ){_CLOSES}""",
     "card": rf"""{_OPENS}(?:[0-9]{{13,19}}|[0-9]{{4}}(?:[ -][0-9]{{4}}){{3}}|[0-9]{{4}}[ -][0-9]{{6}}[ -][0-9]{{4,5}})
         {_CLOSES}""",
     "ssn": rf"{_OPENS}[0-9]{{3}}-[0-9]{{2}}-[0-9]{{4}}{_CLOSES}",
     "ip": rf"{_OPENS}(?:(?:0|[1-9][0-9]{{0,2}})\.){{3}}(?:0|[1-9][0-9]{{0,2}})(?![0-9A-Za-z]|\.[0-9])",
     "date": rf"""{_OPENS}(?:[0-9]{{4}}[-/][0-9]{{2}}[-/][0-9]{{2}}(?:(?=T[0-9])|{_CLOSES})
         | [0-9]{{1,2}}[./-][0-9]{{1,2}}[./-][0-9]{{4}}{_CLOSES})""",
-    "phone": rf"""{_OPENS}(?:(?:\+1[ .-]?|1[.-])?(?P<north>(?:\([0-9]{{3}}\)[ ]?|[0-9]{{3}}[ .-])[0-9]{{3}}[ .-][0-9]{{4}})
+    "phone": rf"""{_OPENS}(?:
+        (?:\+1[ .-]?|1[.-])?(?P<north>(?:\([0-9]{{3}}\)[ ]?|[0-9]{{3}}[ .-])[0-9]{{3}}[ .-][0-9]{{4}})
         | \+(?:[17]|[2-689][0-9])(?P<national>(?:[ .-]?[0-9]){{7,12}})){_CLOSES}""",
 }
 KINDS = tuple(_PATTERNS)
@@ -88,7 +91,7 @@ def pseudonymize(docs: DataFrame, key: bytes, reverse: bool = False) -> DataFram
 
 def corpus_key(docs: DataFrame) -> bytes:
     """A key that only a holder of all the original texts can compute. It changes with the corpus."""
-    parts = (f"sum(decimal(conv(substr(digest, {1 + 8 * part}, 8), 16, 10)))" for part in range(8))
+    parts = (f"sum(cast(conv(substr(digest, {1 + 8 * part}, 8), 16, 10) AS decimal(28)))" for part in range(8))
     totals = docs.selectExpr("sha2(string(text), 256) AS digest").selectExpr(*parts).first()
     return b"".join((int(total or 0) % 2**32).to_bytes(4) for total in totals)
 

@@ -82,7 +82,8 @@ def clean_lines(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFr
 
     Measured on the original text are ``n_words``, ``word_chars`` (their code points), ``n_symbols``, ``n_dup_lines``
     (lines with a word that equal an earlier one) and ``n_repeat_words``. ``n_navigation_lines``,
-    ``n_boilerplate_lines`` and ``n_punctuation_lines`` count the removed lines, and ``lost_chars`` their word characters.
+    ``n_boilerplate_lines`` and ``n_punctuation_lines`` count the removed lines, and ``lost_chars`` the code points of
+    their words.
 
     All rows and other columns are kept, and ids play no part. A null text stays null; like an empty one it counts 0
     everywhere and fails for lack of words. Blank lines stay. Texts of any length are judged whole.

@@ -23,7 +23,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Add the ``score`` of a classifier that has learned ``labels.quality`` from the documents that are not held out."""
+    """Add the ``score`` of a classifier that learns ``labels.quality`` from the documents that are not held out."""
     training_labels = labels.where(f"NOT ({HELD_OUT})").selectExpr("doc_id", "quality AS label")
     return SubwordModel.fit(docs, training_labels).score(docs)
 

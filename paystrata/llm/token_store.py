@@ -137,10 +137,13 @@ def _write_shard(
 
 def _may_hold(shard: dict, wanted: np.ndarray) -> bool:
     first, last = shard["first_doc_id"], shard["last_doc_id"]
-    return last is not None and wanted.searchsorted(last, "right") > (0 if first is None else wanted.searchsorted(first))
+    n_below = 0 if first is None else wanted.searchsorted(first)
+    return last is not None and wanted.searchsorted(last, "right") > n_below
 
 
-def _read_documents(shard: ShardReader, start: int, wanted: np.ndarray | None, packed: bool) -> Iterator[pa.RecordBatch]:
+def _read_documents(
+    shard: ShardReader, start: int, wanted: np.ndarray | None, packed: bool
+) -> Iterator[pa.RecordBatch]:
     positions = np.arange(len(shard.doc_ids))
     if wanted is not None:
         positions = positions[pc.is_in(shard.doc_ids, pa.array(wanted)).to_numpy(zero_copy_only=False)]

@@ -8,7 +8,14 @@ import numpy as np
 import pytest
 
 from paystrata.llm.classifier import SubwordModel, Training
-from tests.llm.corpora import ODD_DOCUMENTS, assert_clashing_columns_survive, bag, documents, records, with_clashing_columns
+from tests.llm.corpora import (
+    ODD_DOCUMENTS,
+    assert_clashing_columns_survive,
+    bag,
+    documents,
+    records,
+    with_clashing_columns,
+)
 
 TRAINING = Training(bucket_bits=16)
 
@@ -31,7 +38,8 @@ def labels(spark, rows):
 def model(spark):
     odd_labels = [(9_001, 1), (9_002, 0), (9_004, None), (9_005, 7), (9_006, 0), (9_006, 1), (None, 1), (5_555, 0)]
     known = labels(spark, [*((doc_id, doc_id % 2) for doc_id in range(300)), *odd_labels])
-    return SubwordModel.fit(with_clashing_columns(documents(spark, corpus(range(300)) + ODD_DOCUMENTS)), known, TRAINING)
+    docs = with_clashing_columns(documents(spark, corpus(range(300)) + ODD_DOCUMENTS))
+    return SubwordModel.fit(docs, known, TRAINING)
 
 
 def test_subwords_classify_documents_of_unseen_words(spark, model):

@@ -15,10 +15,8 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from paystrata.llm import queries
 from tests.comparing import Expected, assert_same_rows
-from tests.llm import test_lines, test_near_duplicates
+from tests.llm.brute_force import BASE_COLUMNS, base_measures, line_dedup, near_dedup, plain_ids
 from tests.llm.corpora import ODD_DOCUMENTS, bag, documents, records, with_clashing_columns, words_of
-from tests.llm.test_quality_rules import BASE_COLUMNS, base_measures
-from tests.llm.test_token_store import plain_ids
 
 
 def stored(path: Path) -> list[dict]:
@@ -55,14 +53,16 @@ def test_quality_rules_agree_with_the_labels(spark, generated_dir, quality):
 def test_classifier_is_accurate_on_held_out_labels_and_never_reads_them(spark, generated_dir, quality, tmp_path):
     found = records(queries.quality_scores(spark, str(generated_dir)))
     held_out = {row["doc_id"] for row in found if zlib.crc32(str(row["doc_id"]).encode()) % 5 == 0}
-    assert all(row["held_out"] == (row["doc_id"] in held_out) and row["predicted"] == (row["score"] >= 0.3) for row in found)
+    assert all(row["held_out"] == (row["doc_id"] in held_out) for row in found)
+    assert all(row["predicted"] == (row["score"] >= 0.3) for row in found)
     judged = [row for row in found if row["held_out"] and quality.get(row["doc_id"]) is not None]
     assert np.mean([row["predicted"] == quality[row["doc_id"]] for row in judged]) > 0.95
 
-    flipped = [{"doc_id": key, "quality": int(not label) if key in held_out else label} for key, label in quality.items()]
-    pq.write_table(pa.Table.from_pylist(flipped), tmp_path / "labels.parquet")
+    flipped = {key: int(not label) if key in held_out else label for key, label in quality.items()}
+    pq.write_table(pa.table({"doc_id": list(flipped), "quality": list(flipped.values())}), tmp_path / "labels.parquet")
     (tmp_path / "documents.parquet").symlink_to(generated_dir / "documents.parquet")
-    assert bag(records(queries.quality_scores(spark, str(tmp_path))), "doc_id", "score") == bag(found, "doc_id", "score")
+    again = records(queries.quality_scores(spark, str(tmp_path)))
+    assert bag(again, "doc_id", "score") == bag(found, "doc_id", "score")
 
 
 def test_each_pipeline_stage_acts_on_all_that_the_one_before_kept(spark, generated_dir, quality, tmp_path):
@@ -72,10 +72,10 @@ def test_each_pipeline_stage_acts_on_all_that_the_one_before_kept(spark, generat
     filtered, without_lines, distinct, mixed = ({row["doc_id"]: row["text"] for row in table} for table in tables)
 
     assert np.mean([(doc_id in filtered) == label for doc_id, label in quality.items() if label is not None]) > 0.97
-    deduplicated = test_lines.brute_force(filtered.items())
+    deduplicated = line_dedup(filtered.items())
     assert without_lines == {doc_id: text for doc_id, text, _, lost in deduplicated if words_of(text) or not lost}
     assert all(row["n_chars"] == (row["text"] and len(row["text"])) for row in tables[1] if row["text"] != "")
-    firsts = [doc_id for doc_id, *_, kept in test_near_duplicates.brute_force(without_lines.items()) if kept]
+    firsts = [doc_id for doc_id, *_, kept in near_dedup(without_lines.items()) if kept]
     assert distinct == {doc_id: without_lines[doc_id] for doc_id in firsts}
     assert mixed.items() < distinct.items() and len(mixed) > len(distinct) / 2
 

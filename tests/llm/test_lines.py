@@ -1,19 +1,18 @@
 from __future__ import annotations
 
 import random
-from collections import Counter, defaultdict
 
 import numpy as np
 
 from paystrata.llm import lines
 from paystrata.llm.cuckoo import CuckooFilter
 from paystrata.llm.lines import LineIndex, remove_duplicate_lines
+from tests.llm.brute_force import line_dedup
 from tests.llm.corpora import (
     ODD_DOCUMENTS,
     assert_clashing_columns_survive,
     bag,
     documents,
-    lower_ascii,
     records,
     with_clashing_columns,
 )
@@ -21,22 +20,6 @@ from tests.llm.corpora import (
 COLUMNS = ("doc_id", "text", "n_lines", "n_dropped")
 
 
-def brute_force(rows):
-    def keyed_lines(text):
-        return [(lower_ascii(line.strip(" \t\n\x0b\x0c\r")), line) for line in (text or "").split("\n")]
-
-    holders = defaultdict(set)
-    for doc_id, text in rows:
-        for key, _ in keyed_lines(text):
-            holders[key] |= {doc_id} - {None}
-    results = Counter()
-    for doc_id, text in rows:
-        before = keyed_lines(text)
-        kept = [line for key, line in before if doc_id is None or len(key) < 10 or min(holders[key]) == doc_id]
-        results[doc_id, text and "\n".join(kept), len(before), len(before) - len(kept)] += 1
-    return results
-
-
 def corpus(ids, seed=0):
     generator = random.Random(seed)
 
@@ -51,7 +34,7 @@ def test_result_equals_brute_force_on_odd_rows_and_crowded_shards(spark, monkeyp
     nine_and_ten_letters = "ééééééééé\néééééééééé\nÉÉÉÉÉÉÉÉÉÉ"
     rows = [*corpus(range(500)), *ODD_DOCUMENTS, (600, nine_and_ten_letters.lower()), (601, nine_and_ten_letters)]
     found = records(remove_duplicate_lines(with_clashing_columns(documents(spark, rows))))
-    assert bag(found, *COLUMNS) == brute_force(rows)
+    assert bag(found, *COLUMNS) == line_dedup(rows)
     assert bag(found, *COLUMNS)[601, "ééééééééé\nÉÉÉÉÉÉÉÉÉÉ", 3, 1] == 1
     assert_clashing_columns_survive(found)
 
@@ -65,7 +48,7 @@ def test_insertions_and_deletions_equal_indexing_the_remaining_documents(spark,
     index = index.delete(documents(spark, [*leaving, (777, None), (None, None)]))
 
     remaining = [row for row in few + many + late if row not in leaving]
-    assert bag(records(index.deduplicate(documents(spark, remaining))), *COLUMNS) == brute_force(remaining)
+    assert bag(records(index.deduplicate(documents(spark, remaining))), *COLUMNS) == line_dedup(remaining)
     assert sorted(index.counts.collect()) == sorted(LineIndex.build(documents(spark, remaining)).counts.collect())
 
 

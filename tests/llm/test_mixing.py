@@ -8,7 +8,14 @@ import pyarrow as pa
 import pytest
 
 from paystrata.llm.mixing import OTHERS, mix_sources, tempered_weights
-from tests.llm.corpora import ODD_DOCUMENTS, assert_clashing_columns_survive, bag, documents, records, with_clashing_columns
+from tests.llm.corpora import (
+    ODD_DOCUMENTS,
+    assert_clashing_columns_survive,
+    bag,
+    documents,
+    records,
+    with_clashing_columns,
+)
 from tests.results import plan_of
 
 

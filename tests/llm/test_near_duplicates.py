@@ -11,34 +11,21 @@ import pytest
 from paystrata.llm.components import connected_components
 from paystrata.llm.hamming import SYMBOL, MultiIndex, hamming_components
 from paystrata.llm.minhash import Similarity, drop_near_duplicates, find_near_duplicates
+from tests.llm.brute_force import near_dedup
 from tests.llm.corpora import (
     ODD_DOCUMENTS,
     assert_clashing_columns_survive,
     bag,
     documents,
-    lower_ascii,
     random_words,
     records,
     smallest_reachable,
     with_clashing_columns,
-    words_of,
 )
 
 COLUMNS = ("doc_id", "n_shingles", "component_id", "kept")
 
 
-def brute_force(rows):
-    def shingles(text):
-        words = words_of(lower_ascii(text or ""))
-        return {" ".join(words[start : start + 5]) for start in range(max(len(words) - 4, bool(words)))}
-
-    sets = [(doc_id, shingles(text)) for doc_id, text in rows]
-    linkable = [(doc_id, members) for doc_id, members in sets if doc_id is not None and members]
-    links = [(a, b) for (a, x), (b, y) in combinations(linkable, 2) if 7 * len(x & y) >= 3 * (len(x) + len(y))]
-    component = smallest_reachable((doc_id for doc_id, _ in rows), links)
-    return Counter((doc_id, len(members), component[doc_id], component[doc_id] == doc_id) for doc_id, members in sets)
-
-
 def edited(generator, words, n_edits):
     words = list(words)
     for place in generator.sample(range(len(words)), n_edits):
@@ -54,7 +41,7 @@ def test_components_equal_brute_force_with_groups_far_larger_than_a_tile(spark):
         texts.append(edited(generator, texts[-1], 3))
     texts += [texts[2][:80] + random_words(generator, 30) for _ in range(40)]
     rows = list(zip(generator.sample(range(1_000), len(texts)), map(" ".join, texts)))
-    assert bag(records(find_near_duplicates(documents(spark, rows), piece_rows=12)), *COLUMNS) == brute_force(rows)
+    assert bag(records(find_near_duplicates(documents(spark, rows), piece_rows=12)), *COLUMNS) == near_dedup(rows)
 
 
 def test_odd_rows_and_pairs_at_the_threshold(spark):
@@ -63,7 +50,7 @@ def test_odd_rows_and_pairs_at_the_threshold(spark):
     below = [(3, " ".join(words[150:228])), (4, " ".join(words[150:254]))]
     rows = [*ODD_DOCUMENTS, *at_threshold, *below]
     found = bag(records(find_near_duplicates(with_clashing_columns(documents(spark, rows)))), *COLUMNS)
-    assert found == brute_force(rows)
+    assert found == near_dedup(rows)
     assert found[2, 100, 1, False] == found[4, 100, 4, True] == 1
 
 

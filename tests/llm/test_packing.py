@@ -35,7 +35,7 @@ def test_every_token_is_placed_once_within_the_rules_whatever_the_row_order(spar
     generator = random.Random(0)
     rows = [(doc_id, generator.choice("aabcde"), generator.randrange(1, 260), None) for doc_id in range(1_000)]
     rows += [(doc_id, "a", 10, 42) for doc_id in range(1_000, 1_500)]
-    rows += [(None, None, 5, None), (7, "c", 100, 1), (7, "c", 100, 1), (8, "c", None, 2), (9, "c", 0, 3), (10, "d", 50_001, 4)]
+    rows += [(None, None, 5, None), *[(7, "c", 100, 1)] * 2, (8, "c", None, 2), (9, "c", 0, 3), (10, "d", 50_001, 4)]
 
     def packed(rows):
         docs = with_clashing_columns(spark.createDataFrame(rows, SCHEMA))

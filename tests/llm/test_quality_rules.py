@@ -4,6 +4,7 @@ import random
 from collections import Counter
 
 from paystrata.llm.quality_rules import clean_lines
+from tests.llm.brute_force import BASE_COLUMNS, base_measures
 from tests.llm.corpora import (
     ODD_DOCUMENTS,
     assert_clashing_columns_survive,
@@ -14,21 +15,9 @@ from tests.llm.corpora import (
     words_of,
 )
 
-BASE_COLUMNS = ("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
 PROSE = "The ferry left at dawn, and by noon we had passed three islands whose names nobody on board could tell us."
 
 
-def base_measures(doc_id, text):
-    words = words_of(text)
-    lines = [line for line in (text or "").split("\n") if words_of(line)]
-    windows = [tuple(words[start : start + 8]) for start in range(len(words) - 7)]
-    counts = Counter(windows)
-    repeated = {start + step for start, window in enumerate(windows) if counts[window] > 1 for step in range(8)}
-    n_symbols = sum(map((text or "").count, "#*$%&|<>"))
-    failed = len(words) < 20 or 100 * len(repeated) > 30 * len(words)
-    return doc_id, len(words), sum(map(len, words)), n_symbols, len(lines) - len(set(lines)), len(repeated), failed
-
-
 def test_base_measures_equal_brute_force_on_random_and_odd_rows(spark):
     generator = random.Random(0)
     parts = ["a ", "a ", "é# ", "a\n", "a\n", "\n", " \t", "<|>\r\n"]

@@ -19,7 +19,8 @@ def brute_force(rows, width):
         first_holder.update(dict.fromkeys(windows(text), doc_id))
     results = Counter()
     for doc_id, text in rows:
-        copied = [start for start, window in enumerate(windows(text)) if doc_id is not None and first_holder[window] < doc_id]
+        own = windows(None if doc_id is None else text)
+        copied = [start for start, window in enumerate(own) if first_holder[window] < doc_id]
         removed = {start + step for start in copied for step in range(width)}
         kept = tuple(word for place, word in enumerate(words_of(text)) if place not in removed)
         results[doc_id, len(kept) + len(removed), len(removed), kept, frozenset(removed), text is None] += 1

@@ -1,32 +1,21 @@
 from __future__ import annotations
 
 import io
-import os
 import random
 from itertools import pairwise
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pytest
 import zstandard
-from tokenizers import Tokenizer
 
 from paystrata.llm.seekable import CorruptShardError, ShardReader, ShardWriter
 from paystrata.llm.token_store import read_tokens, write_tokens
 from paystrata.llm.tokens import DEFAULT_TOKENIZER_FILE, Encoder, with_token_counts
+from tests.llm.brute_force import definition, plain_ids
 from tests.llm.corpora import ODD_DOCUMENTS, documents, random_words, records, with_clashing_columns
 
 
-def definition(name=DEFAULT_TOKENIZER_FILE):
-    return (Path(os.environ["TOKENIZER_DIR"]) / name).read_text(encoding="utf-8")
-
-
-def plain_ids(texts, name=DEFAULT_TOKENIZER_FILE):
-    encodings = Tokenizer.from_str(definition(name)).encode_batch([text or "" for text in texts], add_special_tokens=False)
-    return [encoding.ids for encoding in encodings]
-
-
 @pytest.mark.parametrize("name", [DEFAULT_TOKENIZER_FILE, "word_bpe_49k.json"])
 def test_encoder_equals_the_tokenizer_on_whole_texts(name):
     parts = [" ", " ", " ", "\n", "\t", " ", "　", "\x1c", "\x85", "a", "the", "'s", "'", "É", "7", "!", "🙂", "“"]
