@@ -71,7 +71,8 @@ def feature_metadata(users: DataFrame) -> dict[str, Any]:
     """The size of the stored user table, and each trait's indicators and reliability."""
     traits = records(trait_reliability(users))
     for trait in traits:
-        trait["indicators"] = ",".join(("-" if sign < 0 else "") + name for name, sign in TRAITS[trait["trait"]].items())
+        signs = TRAITS[trait["trait"]]
+        trait["indicators"] = ",".join(name if sign > 0 else f"-{name}" for name, sign in signs.items())
     return {"n_users": users.count(), "n_features": len(users.columns) - 1, "trait_reliability": traits}
 
 
@@ -91,7 +92,13 @@ def methodology(metadata: Mapping[str, Any], coverage: Iterable[Mapping[str, Any
         }
 
     reliability = {trait["trait"]: trait for trait in metadata["trait_reliability"]}
-    traits = [entry(name, f"{name}_score", _TRAIT_METHOD, _TRAIT_ASSUMPTIONS[name], reliability[name]) for name in TRAITS]
-    proxies = [entry(name, _WITHOUT_CONFIDENCE.get(name, f"{name}_confidence"), *_PROXIES[name], {}) for name in _PROXIES]
+    traits = [
+        entry(name, f"{name}_score", _TRAIT_METHOD, assumption, reliability[name])
+        for name, assumption in _TRAIT_ASSUMPTIONS.items()
+    ]
+    proxies = [
+        entry(name, _WITHOUT_CONFIDENCE.get(name, f"{name}_confidence"), method, assumption, {})
+        for name, (method, assumption) in _PROXIES.items()
+    ]
     tiers = {tier: share for (section, tier), share in shares.items() if section == "income_tier"}
     return {"attributes": traits + proxies, "income_tier_shares": tiers}

@@ -20,14 +20,16 @@ def crosstab(rows: DataFrame, down: str, across: str) -> DataFrame:
 
     ``rows`` is read once, and either column may have any number of levels.
     """
-    counts = materialize(rows.groupBy(*named(a=f"`{down}`", b=f"`{across}`")).agg(*named(n="count(*)")), "cells").dropna()
+    pairs = rows.groupBy(*named(a=f"`{down}`", b=f"`{across}`"))
+    counts = materialize(pairs.agg(*named(n="count(*)")), "cells").dropna()
     n_total, *n_levels = counts.selectExpr("coalesce(sum(n), 0)", "count(DISTINCT a)", "count(DISTINCT b)").first()
     margins = {side: counts.groupBy(side).agg(*named(**{f"n_{side}": "sum(n)"})) for side in "ab"}
     (n_fewer, fewer), (n_more, more) = sorted(zip(n_levels, "ab"))
 
     numbered = total_before(margins[fewer], [fewer], "1", "level")
     grid = lookup_join(derive(margins[more], level=f"explode(sequence(0L, {n_fewer - 1}L))"), numbered, "level")
-    filled = derive(grid.join(counts, ["a", "b"], "left"), n="coalesce(n, 0)", expected=f"double(n_a) * n_b / {n_total}")
+    expected = f"double(n_a) * n_b / {n_total}"
+    filled = derive(grid.join(counts, ["a", "b"], "left"), n="coalesce(n, 0)", expected=expected)
     cells = materialize(filled, "cells")
 
     dof = max(n_fewer - 1, 0) * (n_more - 1)

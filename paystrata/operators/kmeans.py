@@ -134,7 +134,7 @@ class _Blocks:
 
         entries = self.rows.mapInArrow(winners, "race bigint, time double, vector array<double>")
         if self.n_partitions > _MAX_DIRECT_PARTITIONS:
-            entries = entries.groupBy("race").agg(F.min(F.struct("time", "vector")).alias("won")).select("race", "won.*")
+            entries = entries.groupBy("race").agg(F.expr("min(struct(time, vector)) AS won")).select("race", "won.*")
         earliest = {row.race: row.vector for row in sorted(entries.collect(), reverse=True)}
         return [earliest[race] for race in sorted(earliest)]
 

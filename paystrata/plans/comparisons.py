@@ -65,8 +65,9 @@ def _sensitive_figures(spark: SparkSession, data_dir: str, settings: Settings) -
     queries = (daily_volume, payment_comparison, merchant_promo_source, enrich_geo, segment_profiles)
     jobs = {query: partial(query, spark, data_dir, settings=settings) for query in queries}
     days, methods, merchants, places, profiles = concurrently(spark, jobs).values()
+    holiday_cells = [(literal(name), f"max({name})") for name in _HOLIDAY_ITEMS]
     return _sections(
-        holiday=days.selectExpr(stacked(["item", "value"], [(literal(name), f"max({name})") for name in _HOLIDAY_ITEMS])),
+        holiday=days.selectExpr(stacked(["item", "value"], holiday_cells)),
         mdr_cost=methods.select("payment_method", "mdr_cost"),
         promo_source=merchants.groupBy("promo_source").count(),
         geo_method=places.groupBy("geo_match_method").count(),

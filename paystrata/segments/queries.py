@@ -197,9 +197,10 @@ def _described(
 
     Traits and proxies are worked out only if one of the columns needs them.
     """
+    add_telling_proxies = partial(proxies.add_telling_proxies, proxies=settings.proxies)
     steps = [
         (TRAIT_COLUMNS, INDICATORS, add_trait_scores),
-        (proxies.TELLING_COLUMNS, proxies.TELLING_INPUTS, partial(proxies.add_telling_proxies, proxies=settings.proxies)),
+        (proxies.TELLING_COLUMNS, proxies.TELLING_INPUTS, add_telling_proxies),
         (("income_proxy_tier",), proxies.INCOME_INPUTS, proxies.add_income_tier),
         (proxies.LOCATION_COLUMNS, proxies.LOCATION_INPUTS, proxies.add_home_and_work),
     ]

@@ -76,9 +76,9 @@ WORKED_OUT = {
     "category_status_crosstab": (
         "mcc_group transaction_status_clean n expected dof chi2 p_value",
         [
-            (group, status, n, expected, 2, 184 / 75, math.exp(-92 / 75))
+            (group, status, n, total * status_total / 8, 2, 184 / 75, math.exp(-92 / 75))
             for group, counts, total in (("Essentials", (4, 0, 1), 5), ("Food & Dining", (1, 1, 1), 3))
-            for status, n, expected in zip(("completed", "failed", "pending"), counts, (total * 5 / 8, total / 8, total / 4))
+            for status, n, status_total in zip(("completed", "failed", "pending"), counts, (5, 1, 2))
         ],
     ),
     "daily_volume": (
@@ -101,10 +101,18 @@ WORKED_OUT = {
         [("blank", 2, 750, 750), ("completed", 5, 1400, 1000), ("failed", 1, 1000, 1000)],
     ),
     "user_pending_classes": ("pending_class share", [("all_pending", 0.25), ("mixed", 0.25), ("no_pending", 0.5)]),
-    "raw_inconsistency_counts": ("n_failed failed_rating_share n_refund_on_failed n_discount_zero_promo", [(1, 1, 0, 0)]),
+    "raw_inconsistency_counts": (
+        "n_failed failed_rating_share n_refund_on_failed n_discount_zero_promo",
+        [(1, 1, 0, 0)],
+    ),
     "numeric_summary": (
         "variable n p50 max_value",
-        [("daily_blank_share", 3, 0, 0.5), ("lat", 8, 0.5, 0.5), ("lon", 8, 100.5, 101.5), ("lebaran_lift", 4, 0, 34 / 7)],
+        [
+            ("daily_blank_share", 3, 0, 0.5),
+            ("lat", 8, 0.5, 0.5),
+            ("lon", 8, 100.5, 101.5),
+            ("lebaran_lift", 4, 0, 34 / 7),
+        ],
     ),
 }
 
@@ -145,13 +153,19 @@ def test_merchants_need_twenty_buyers_and_the_smaller_id_wins_the_last_place(spa
 @pytest.mark.parametrize(("first_day", "lift"), [("4/4/2024", None), ("3/4/2024", 1 / 7)])
 def test_a_holiday_lift_needs_a_span_of_over_seven_days(spark, tmp_path, first_day, lift):
     rows = [payment(transaction_date=day) for day in (first_day, "10/4/2024")]
-    payments = Dataset.in_folder(spark, write_tables(tmp_path, raw_transactions=rows, **LOOKUPS)).payments(categories=True)
+    folder = write_tables(tmp_path, raw_transactions=rows, **LOOKUPS)
+    payments = Dataset.in_folder(spark, folder).payments(categories=True)
     assert_rows(categories.category_performance(payments).toArrow(), "lebaran_lift", [(lift,)])
 
 
 @pytest.mark.parametrize(
     ("n_idle", "wanted"),
-    [(4, []), (5, [("iOS", 1, 1)]), (25, [("Android", 1, 0.5), ("iOS", 1, 0.5)]), (44, [("Android", 2, 2 / 3), ("iOS", 1, 1 / 3)])],
+    [
+        (4, []),
+        (5, [("iOS", 1, 1)]),
+        (25, [("Android", 1, 0.5), ("iOS", 1, 0.5)]),
+        (44, [("Android", 2, 2 / 3), ("iOS", 1, 1 / 3)]),
+    ],
 )
 def test_smaller_ids_win_a_tie_at_the_decile_cut(spark, n_idle, wanted):
     active = [("z", 9, "iOS"), ("d", 5, "Unknown"), ("c", 5, "Android"), ("b", 5, "Android"), ("a", 5, None)]
@@ -162,8 +176,9 @@ def test_smaller_ids_win_a_tie_at_the_decile_cut(spark, n_idle, wanted):
 
 def test_a_proxy_stands_out_at_a_factor_of_exactly_the_limit(spark):
     others = (f"'no_signal' AS {name}" for name in set(TELLING_VALUES.values()) - {"gender_lean_signal"})
-    lean = "CASE WHEN id % 100 < if(id < 100, 13, 7) THEN 'female_lean' WHEN id % 100 > if(id < 100, 67, 81) THEN 'male_lean' END"
-    users = spark.range(200).selectExpr("id DIV 100 AS segment_id", "'any' AS segment_label", f"{lean} AS gender_lean_signal", *others)
+    lean = """CASE WHEN id % 100 < if(id < 100, 13, 7) THEN 'female_lean'
+        WHEN id % 100 > if(id < 100, 67, 81) THEN 'male_lean' END AS gender_lean_signal"""
+    users = spark.range(200).selectExpr("id DIV 100 AS segment_id", "'any' AS segment_label", lean, *others)
     assert_rows(profiles.standout_proxies(users).toArrow(), "segment_id proxy_value factor", [(0, "female_lean", 1.3)])
 
 
@@ -175,9 +190,11 @@ def test_splits_by_segment(spark):
     counts = [("Big", 0, 0.5), ("Big", 3, 0.5), ("Small", 1, 1)]
     assert_rows(splits.purchase_counts(users).toArrow(), "segment_label n_valid_purchases share", counts)
     classes = frame(spark, "user_id string, pending_class string", zip("abc", ["mixed", "all_pending", "no_pending"]))
-    assert_rows(splits.pending_overlap(users, classes).toArrow(), "segment_label all_pending_share", [("Big", 0.5), ("Small", 0)])
+    overlap = splits.pending_overlap(users, classes).toArrow()
+    assert_rows(overlap, "segment_label all_pending_share", [("Big", 0.5), ("Small", 0)])
 
-    bought = [("a", "Travel", True), ("a", "Home", True), ("a", "Retail", True), ("b", "Travel", False), (None, "Home", True)]
+    bought = [("a", group, True) for group in ("Travel", "Home", "Retail")]
+    bought += [("b", "Travel", False), (None, "Home", True)]
     payments = frame(spark, "user_id string, mcc_group string, is_valid_purchase boolean", bought)
     top = [("Big", 1, "Home", 1 / 3), ("Big", 2, "Retail", 1 / 3)]
     assert_rows(splits.top_categories(payments, users).toArrow(), "segment_label group_rank mcc_group share", top)
@@ -191,7 +208,8 @@ def test_splits_by_segment(spark):
     )
     rates = {"repeat_rate": (2, 0.5), "discount_rate": (3, 1 / 3), "card_share": (3, 1), "legacy_share": (2, 0.5)}
     rates |= {"never_promo_share": (1, 0), "mean_rating": (4, 3.75)}
-    assert_rows(splits.segment_rates(measured).toArrow(), "metric n value", [(name, *rate) for name, rate in rates.items()])
+    wanted = [(name, *rate) for name, rate in rates.items()]
+    assert_rows(splits.segment_rates(measured).toArrow(), "metric n value", wanted)
 
 
 def test_crosstab_corrects_two_by_two_tables_and_has_nothing_to_test_in_one_row(spark):
@@ -199,7 +217,8 @@ def test_crosstab_corrects_two_by_two_tables_and_has_nothing_to_test_in_one_row(
     rows = frame(spark, "kind string, flag boolean", pairs)
     corrected = [(n, n / 10, 16.2, 0.9) for n in (0, 0, 10, 10)]
     assert_rows(crosstab(rows, "kind", "flag").toArrow(), "n row_share chi2 cramers_v", corrected)
-    assert_rows(crosstab(rows.where("flag"), "kind", "flag").toArrow(), "n dof chi2 p_value cramers_v", [(10, 0, 0, 1, None)])
+    one_cell = crosstab(rows.where("flag"), "kind", "flag").toArrow()
+    assert_rows(one_cell, "n dof chi2 p_value cramers_v", [(10, 0, 0, 1, None)])
     assert crosstab(rows.limit(0), "kind", "flag").collect() == []
 
 
@@ -207,7 +226,7 @@ def test_the_map_sample_of_a_larger_table_is_fair_whatever_the_row_order(spark,
     rows = [payment(transaction_id=f"t{n}", **(_SHOP if n % 4 else {"geo_location": "5, 120"})) for n in range(40_000)]
     rows += [payment(transaction_id="resent", **_CAFE)] * 20_000 + [payment(geo_location="")] * 1_000
     drawn, again = (
-        Counter(map(tuple, geo_sample(spark, write_tables(tmp_path / name, raw_transactions=order, **LOOKUPS)).collect()))
+        Counter(geo_sample(spark, write_tables(tmp_path / name, raw_transactions=order, **LOOKUPS)).collect())
         for name, order in (("forward", rows), ("backward", rows[::-1]))
     )
     assert drawn == again and drawn.total() == 20_000 and drawn.most_common(2)[1][1] == 1

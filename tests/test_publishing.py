@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections import Counter
 
-import pyarrow as pa
 import pytest
 
 from paystrata import statements
@@ -13,7 +12,7 @@ from paystrata.plans.report import publish_methodology
 from paystrata.sources.schemas import EXPORT_COLUMNS
 from paystrata.sources.storage import Store
 from tests.brute_force import split_csv_line
-from tests.building import payment, write_tables
+from tests.building import arrow_table, payment, write_tables
 from tests.comparing import Expected
 
 # The example changes, as edits to the constants in the SQL statements.
@@ -44,7 +43,7 @@ def figures(section, table, item, value):
 
 def with_export(data_dir, rows):
     other = Expected(data_dir)
-    other.connection.register("export", pa.Table.from_pylist(rows, pa.schema(dict.fromkeys(EXPORT_COLUMNS, pa.string()))))
+    other.connection.register("export", arrow_table("raw_transactions", rows))
     other.connection.execute("CREATE OR REPLACE VIEW raw_transactions AS FROM export")
     return other
 
@@ -114,7 +113,8 @@ def test_each_side_of_a_comparison_follows_its_own_settings(query, results, expe
         found |= Counter(("geo_method", name) for name in stated["enrich_geo"]["geo_match_method"].to_pylist())
         return found | figures("mdr_cost", stated["payment_comparison"], "payment_method", "mdr_cost")
 
-    means = "SELECT segment_id || '/' || feature AS item, mean_value FROM segment_profiles WHERE feature_role = 'profile'"
+    means = """SELECT segment_id || '/' || feature AS item, mean_value
+        FROM segment_profiles WHERE feature_role = 'profile'"""
     defaults = sensitive(expected) | figures("profile", expected.query(means, "segment_profiles"), "item", "mean_value")
     assert side(results[query], "default_value") == pytest.approx(defaults, rel=1e-9)
 
@@ -128,7 +128,8 @@ def test_each_side_of_a_comparison_follows_its_own_settings(query, results, expe
         FROM (SELECT segment_id, lebaran_share, is_legacy_os::DOUBLE AS is_legacy_os
             FROM score_saved_model JOIN build_user_features USING (user_id))
         UNPIVOT (value FOR feature IN (lebaran_share, is_legacy_os)) GROUP BY ALL"""
-    changed = sensitive(configured) | figures("profile", configured.query(means, "segment_profiles"), "item", "mean_value")
+    changed = figures("profile", configured.query(means, "segment_profiles"), "item", "mean_value")
+    changed |= sensitive(configured)
     assert side(results[query], "configured_value") == pytest.approx(changed, rel=1e-9)
 
 

@@ -61,7 +61,8 @@ def test_heavy_keys_beyond_the_listed_ones_are_spread_and_light_keys_stay_light(
     monkeypatch.setattr(skew, "LISTED_HEAVY_KEYS", 2)
     rows = shuffling.range(0, 6000, 1, 12).selectExpr("id", "if(id % 6 = 5, id + 10, nullif(id % 6, 0)) AS key")
     table = shuffling.range(7000).selectExpr("nullif(id, 0) AS key", "id AS value")
-    found = keyed(skew.lookup_join(rows, table, "key", heavy_rows=200).selectExpr("*", "spark_partition_id() task"), "id")
+    joined = skew.lookup_join(rows, table, "key", heavy_rows=200)
+    found = keyed(joined.selectExpr("*", "spark_partition_id() AS task"), "id")
     assert len(found) == 6000 and all(row["value"] == (row["key"] or 0) for row in found.values())
     assert all(len({row["task"] for row in found.values() if row["key"] == key}) > 1 for key in (None, 1, 2, 3, 4))
 

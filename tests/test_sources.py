@@ -87,7 +87,7 @@ def test_a_csv_export_is_read_as_written_and_by_column_name(spark, tmp_path):
 
 
 @pytest.mark.parametrize("settings", [DEFAULTS, MULTILINE], ids=["by line", "multi-line"])
-@pytest.mark.parametrize("broken", ['t;"open' + ";" * 15, ";" * 16 + '"open', ";" * 17], ids=["quote", "last", "surplus"])
+@pytest.mark.parametrize("broken", ['t;"x' + ";" * 15, ";" * 16 + '"x', ";" * 17], ids=["quote", "last", "surplus"])
 def test_a_broken_record_fails_a_plain_read_instead_of_being_lost(spark, tmp_path, settings, broken):
     (tmp_path / "export.csv").write_text("\n".join([HEADER, RECORD, broken, RECORD, ""]))
     with pytest.raises(Exception, match="is broken|unclosed quote|MALFORMED|FAILED_READ_FILE"):

@@ -238,7 +238,9 @@ def test_every_section_of_the_report_equals_its_sql_statement(finished_run):
     }
     assert sum(status["n_rows"] for status in report["audit"]["statuses"]) == 200
     alphas = {row["attribute"]: row["cronbach_alpha"] for row in report["methodology"]["attributes"][:5]}
-    assert alphas == pytest.approx({row["trait"]: row["cronbach_alpha"] for row in expected["trait_reliability"].to_pylist()})
-    assert report["headlines"]["total_mdr_cost"] == pytest.approx(expected["analysis_report"]["total_mdr_cost"][0].as_py())
+    traits = expected["trait_reliability"].to_pylist()
+    assert alphas == pytest.approx({row["trait"]: row["cronbach_alpha"] for row in traits})
+    (headlines,) = expected["analysis_report"].to_pylist()
+    assert report["headlines"]["total_mdr_cost"] == pytest.approx(headlines["total_mdr_cost"])
     for name, rows in sections.items():
         assert_same_records(rows, expected[name].to_pylist())
