@@ -34,8 +34,8 @@ def embedding_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place in a fair interleaving of the sources, and whether the mixture includes it."""
-    scheduled = recipe.schedule_mixture(_documents(spark, data_dir, "source"))
-    return scheduled.selectExpr("* EXCEPT (text)", "bigint(coalesce(octet_length(text), 0)) AS n_bytes")
+    sized = _documents(spark, data_dir, "source").selectExpr("*", "bigint(coalesce(octet_length(text), 0)) AS n_bytes")
+    return recipe.schedule_mixture(sized).drop("text")
 
 
 def token_shards(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
