@@ -27,7 +27,7 @@ from paystrata.llm.frames import count_groups, dealt
 from paystrata.operators.skew import lookup_join
 from paystrata.sources.scratch import materialize, materialized
 
-BLOCK_POINTS = 4_096
+BLOCK_POINTS = 8_192
 MAX_CENTRES = 1_024
 
 _SAMPLES_PER_CENTRE = 8
@@ -76,7 +76,10 @@ def _search(points: DataFrame, threshold: float, block_points: int) -> DataFrame
     """Stored rows whose ``n_links`` add up to each node's linked weight, its own included, and that span the links."""
     spark, reach = points.sparkSession, math.acos(threshold)
     centres = _top_centres(points, block_points, reach)
-    with materialized(_in_cells(points, centres, reach), "cells") as members:
+    with materialized(_in_cells(points, centres, reach), "cells") as placed:
+        # A nearly empty inner cell would meet as many blocks as a full one, so it joins the outer cell around it.
+        sparse = placed.groupBy("cell").agg(*named(is_sparse=f"count(*) < {block_points // 16}"))
+        members = derive(placed.join(F.broadcast(sparse), "cell"), cell="cell | int(is_sparse)")
         sizes = named(
             radius="max(angle)", weight="sum(weight)", leader="min(node)", n_blocks=f"ceil(count(*) / {block_points})"
         )
