@@ -32,6 +32,13 @@ def chunks(texts: pa.Array | pa.ChunkedArray, chunk_bytes: int = CHUNK_BYTES) ->
     cuts = run_starts(offsets[:-1] // chunk_bytes)[1:]
     for first, end in pairwise([0, *cuts.tolist(), len(values)]):
         yield values[first:end]
+    release_memory()
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system, or a Python worker would hold its peak while it waits for a task."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def unpack(values: pa.LargeBinaryArray) -> tuple[np.ndarray, np.ndarray]:

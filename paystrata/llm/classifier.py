@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paystrata.functions.sql import named
-from paystrata.llm.arrays import chunks, from_blob, run_starts, scramble, to_blob
+from paystrata.llm.arrays import chunks, from_blob, release_memory, run_starts, scramble, to_blob
 from paystrata.llm.frames import ids_and_texts
 from paystrata.llm.words import Words
 from paystrata.sources.storage import Store
@@ -63,12 +63,14 @@ class SubwordModel:
         """
 
         def train(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            examples = [
+            examples = (
                 (*bag, label)
                 for batch in batches
                 for bag, label in zip(_bags(batch["text"], training), batch["label"].to_pylist())
-            ]
-            yield pa.record_batch({"model": [to_blob(_descend(examples, training))]})
+            )
+            model = to_blob(_descend(list(examples), training))
+            release_memory()
+            yield pa.record_batch({"model": [model]})
 
         trained = _sample(ids_and_texts(docs), labels, training).mapInArrow(train, "model binary").collect()
         return cls(**(from_blob(trained[0].model) if trained else _descend([], training)))

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +13,7 @@ from paystrata.llm.frames import dealt
 from paystrata.operators.skew import lookup_join
 from paystrata.sources.scratch import materialize, materialized
 
-LINKS_PER_TASK = 1_000_000
+LINKS_PER_TASK = 500_000
 
 _LINKS = "node bigint, component bigint"
 
@@ -28,21 +27,21 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
     component's size, and each round is stored. A hub is split over the buckets of its neighbours.
     """
     pairs = links.toDF("one", "other").where("one != other").selectExpr("bigint(one)", "bigint(other)")
-    stars = materialize(pairs.mapInArrow(_stars_of_batches, _LINKS), "links")
-    n_buckets = max(math.ceil(stars.count() / links_per_task), 1)
+    pairs = materialize(pairs, "links")
+    n_buckets = max(math.ceil(pairs.count() / links_per_task), 1)
 
-    def contracted(links: DataFrame) -> DataFrame:
-        buckets = links.withColumn("bucket", dealt(n_buckets, "node")).groupBy("bucket")
+    def contracted(links: DataFrame, *keys: str) -> DataFrame:
+        buckets = links.withColumn("bucket", dealt(n_buckets, *keys)).groupBy("bucket")
         return materialize(buckets.applyInArrow(_stars, _LINKS), "components")
 
-    stars = contracted(stars)
+    stars = contracted(pairs, "one", "other")
     while n_buckets > 1:
         smallest = stars.groupBy("node").agg(*named(onward="min(component)", n_links="count(*)"))
         onward = smallest.selectExpr("node AS component", "onward")
         with materialized(lookup_join(stars, onward, "component"), "links") as moved:
             if moved.where("onward IS NOT NULL").isEmpty() and smallest.where("n_links > 1").isEmpty():
                 break
-            stars = contracted(moved.selectExpr("node", "coalesce(onward, component) AS component"))
+            stars = contracted(moved.selectExpr("node", "coalesce(onward, component) AS component"), "node")
     return stars
 
 
@@ -62,8 +61,3 @@ def _stars(links: pa.Table) -> pa.Table:
     nodes, ends = np.unique(np.concatenate([links[0].to_numpy(), links[1].to_numpy()]), return_inverse=True)
     smallest = nodes[merge_labels(np.arange(len(nodes)), *np.split(ends, 2))]
     return pa.table({"node": nodes, "component": smallest}).filter(nodes != smallest)
-
-
-def _stars_of_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        yield from _stars(pa.table(batch)).to_batches()

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Collection, Iterable, Iterator
+from contextlib import closing
 from itertools import chain, pairwise
 
 import numpy as np
@@ -71,14 +72,14 @@ def write_tokens(
         batches = iter(batches)
         if (first_batch := next(batches, None)) is None:
             return
-        encoder = Encoder(definition.value)
-        id_bytes = 2 if max(encoder.n_ids - 1, end_id) < 2**16 else 4
-        documents = _encoded(chain([first_batch], batches), encoder, end_id)
-        for number, first in enumerate(documents):
-            name = f"tokens-{TaskContext.get().partitionId():07d}-{number:05d}.zst"
-            shard = _write_shard(location, name, chain([first], documents), shard_tokens, id_bytes, level)
-            summary = (name, len(shard.doc_ids), shard.n_tokens, shard.doc_ids[0], shard.doc_ids[-1])
-            yield pa.record_batch([[value] for value in summary], schema=_SHARD)
+        with closing(Encoder(definition.value)) as encoder:
+            id_bytes = 2 if max(encoder.n_ids - 1, end_id) < 2**16 else 4
+            documents = _encoded(chain([first_batch], batches), encoder, end_id)
+            for number, first in enumerate(documents):
+                name = f"tokens-{TaskContext.get().partitionId():07d}-{number:05d}.zst"
+                shard = _write_shard(location, name, chain([first], documents), shard_tokens, id_bytes, level)
+                summary = (name, len(shard.doc_ids), shard.n_tokens, shard.doc_ids[0], shard.doc_ids[-1])
+                yield pa.record_batch([[value] for value in summary], schema=_SHARD)
 
     ordered = ids_and_texts(docs).repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
     with materialized(ordered.mapInArrow(write_shards, from_arrow_schema(_SHARD)), "shards") as shards:

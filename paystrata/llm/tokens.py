@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Iterator
+from contextlib import closing
 
 import numpy as np
 import pyarrow as pa
@@ -14,12 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from paystrata.llm.arrays import chunks, offsets_of, pack, unpack
+from paystrata.llm.arrays import chunks, offsets_of, pack, release_memory, unpack
 from paystrata.sources import files
 
 DEFAULT_TOKENIZER_FILE = "byte_bpe_50k.json"
 
-_CHUNK_BYTES = 4 * 2**20
+_CHUNK_BYTES = 3 * 2**20
 _MAX_REMEMBERED_BYTES = 48 * 2**20
 _PIECES_PER_CALL = 200
 # The bytes that a white-space character can begin with in UTF-8.
@@ -44,9 +45,9 @@ def with_token_counts(docs: DataFrame, tokenizer_path: str | None = None) -> Dat
 
     @F.arrow_udf("bigint")
     def count_tokens(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = Encoder(definition.value)
-        for texts in batches:
-            yield pa.array(np.concatenate([np.diff(offsets) for offsets, _ in encoder.encode(texts)]) + 1)
+        with closing(Encoder(definition.value)) as encoder:
+            for texts in batches:
+                yield pa.array(np.concatenate([np.diff(offsets) for offsets, _ in encoder.encode(texts)]) + 1)
 
     # Marked so that the optimizer does not copy the costly call into the filters that it infers.
     return docs.withColumn("n_tokens", count_tokens.asNondeterministic()(F.col("text").cast("string")))
@@ -85,6 +86,11 @@ class Encoder:
             else:
                 ids = self._call([text.decode(errors="replace") for text in chunk.to_pylist()])
                 yield ids.offsets.to_numpy(), ids.values.to_numpy()
+            release_memory()
+
+    def close(self) -> None:
+        del self._tokenizer, self._pieces, self._piece_ids
+        release_memory()
 
     def _encode_by_piece(self, texts: pa.LargeBinaryArray) -> tuple[np.ndarray, np.ndarray]:
         offsets, data = unpack(texts)
