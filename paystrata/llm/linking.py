@@ -1,7 +1,7 @@
 """Connecting the related members of groups, without listing their pairs and whatever the size of a group.
 
 A task searches a bounded tile of a group breadth first and returns one link per member at most. A group too large
-for a tile is dealt into overlapping pieces, which connects a mass of near copies in linear work. Members that
+for a tile is dealt into overlapping tiles, which connects a mass of near copies in linear work. Members that
 this leaves outside the group's main component then meet all others, tile by tile, so no connection is missed.
 """
 
@@ -27,6 +27,9 @@ Comparer = Callable[[pa.LargeBinaryArray], Callable[[int, np.ndarray], np.ndarra
 PIECE_ROWS = 1_024
 PIECE_BYTES = 4 * 2**20
 
+# Each member of a large group starts in two tiles, so this makes them a quarter of a piece in size.
+_TILES_PER_PIECE = 8
+
 
 def link_within_groups(members: DataFrame, comparer: Comparer, piece_rows: int = PIECE_ROWS) -> DataFrame:
     """The ``connected_components`` of the related pairs of ``members`` that share a group.
@@ -37,8 +40,9 @@ def link_within_groups(members: DataFrame, comparer: Comparer, piece_rows: int =
         load = f"greatest(count(*) / {piece_rows}, sum(size) / {PIECE_BYTES})"
         oversized = oversized_groups(stored, "group", load)
         sized = with_piece_counts(stored, oversized, "group")
-        two_pieces = "array(pmod(xxhash64(node, 1), n_pieces), pmod(xxhash64(node, 2), n_pieces))"
-        tiles = derive(sized, tile=f"explode(array_distinct({two_pieces}))")
+        n_tiles = f"if(n_pieces = 1, 1, {_TILES_PER_PIECE} * n_pieces)"
+        two_tiles = f"array(pmod(xxhash64(node, 1), {n_tiles}), pmod(xxhash64(node, 2), {n_tiles}))"
+        tiles = derive(sized, tile=f"explode(array_distinct({two_tiles}))")
         components = connected_components(_search(tiles, comparer))
         if oversized.isEmpty():
             return components
@@ -78,10 +82,13 @@ def _search(tiles: DataFrame, comparer: Comparer) -> DataFrame:
         for first, end in pairwise([*firsts.tolist(), len(nodes)]):
             if end - first > 1:
                 roots[first:end] = nodes[first + _roots(end - first, comparer(payloads[first:end]))]
-        return pa.table({"node": nodes, "component": roots}).filter(nodes != roots)
+        links = pa.table({"node": nodes, "component": roots}).filter(nodes != roots)
+        return links.group_by(links.column_names, use_threads=False).aggregate([])
 
     n_batches = count_groups(tiles, tiles.selectExpr("sum(size)").first()[0], 2 * PIECE_BYTES)
-    batches = tiles.select("group", "tile", "node", "payload", dealt(n_batches, "group", "tile").alias("batch"))
+    n_tasks = min(n_batches, int(tiles.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    batch = dealt(n_batches, "group", "tile").cast("int").alias("batch")
+    batches = tiles.select("group", "tile", "node", "payload", batch).repartitionById(n_tasks, "batch")
     return batches.groupBy("batch").applyInArrow(search, "node bigint, component bigint")
 
 
