@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from paystrata.functions.sql import named
 from paystrata.llm.arrays import chunks, from_blob, release_memory, run_starts, scramble, to_blob
-from paystrata.llm.frames import ids_and_texts
+from paystrata.llm.frames import ids_and_texts, text_column
 from paystrata.llm.words import Words
 from paystrata.sources.storage import Store
 
@@ -97,7 +97,7 @@ class SubwordModel:
             return pa.array(np.concatenate([probabilities(chunk) for chunk in chunks(texts, 2**17)]))
 
         # Marked so that a filter on the score does not make the optimizer compute it twice.
-        return docs.withColumn("score", subword_score.asNondeterministic()(F.col("text").cast("string")))
+        return docs.withColumn("score", subword_score.asNondeterministic()(text_column(docs)))
 
     def save(self, spark: SparkSession, folder: str) -> None:
         Store(spark, folder).write_table(_TABLE, spark.createDataFrame(pa.table({"model": [to_blob(vars(self))]})))

@@ -8,11 +8,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paystrata.operators.skew import lookup_join
+from paystrata.session import set_defaults
 from paystrata.sources.scratch import materialize
 
+# A batch of texts is buffered several times on both sides of a Python call, all of it outside the JVM's heap.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "6m"}
+
+
+def text_column(docs: DataFrame) -> Column:
+    """``text`` for a Python step. Unless the session says otherwise, it will arrive there in small batches."""
+    set_defaults(docs.sparkSession, _SMALL_BATCHES)
+    return F.col("text").cast("string")
+
 
 def ids_and_texts(docs: DataFrame) -> DataFrame:
-    return docs.selectExpr("bigint(doc_id) AS doc_id", "string(text) AS text")
+    return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), text_column(docs).alias("text"))
 
 
 def unused_names(rows: DataFrame, *names: str) -> list[str]:

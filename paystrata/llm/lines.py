@@ -23,7 +23,15 @@ from pyspark.sql import functions as F
 from paystrata.functions.sql import derive, named
 from paystrata.llm.arrays import as_bytes, as_text, chunks, unpack
 from paystrata.llm.cuckoo import CuckooFilter
-from paystrata.llm.frames import count_groups, dealt, ids_and_texts, oversized_groups, unused_names, with_piece_counts
+from paystrata.llm.frames import (
+    count_groups,
+    dealt,
+    ids_and_texts,
+    oversized_groups,
+    text_column,
+    unused_names,
+    with_piece_counts,
+)
 from paystrata.operators.skew import lookup_join, with_key_in
 from paystrata.sources import files
 from paystrata.sources.scratch import materialize, materialized
@@ -224,6 +232,6 @@ def _without_lines(docs: DataFrame, surplus: DataFrame, min_chars: int) -> DataF
     loser, lost, result = unused_names(docs, "loser", "lost", "result")
     losses = surplus.groupBy(F.col("doc_id").alias(loser)).agg(F.collect_list("key").alias(lost))
     joined = docs.join(losses, F.col("doc_id") == F.col(loser), "left")
-    cleaned = joined.withColumn(result, drop_lines(F.col("text").cast("string"), lost))
+    cleaned = joined.withColumn(result, drop_lines(text_column(docs), lost))
     outputs = {name: F.col(result)[name] for name in ("text", "n_lines", "n_dropped")}
     return cleaned.withColumns(outputs).drop(loser, lost, result)

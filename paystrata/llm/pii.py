@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from paystrata.llm.arrays import as_text, chunks
 from paystrata.llm.feistel import Permutation
-from paystrata.llm.frames import unused_names
+from paystrata.llm.frames import text_column, unused_names
 
 MIN_KEY_BYTES = 16
 
@@ -84,7 +84,7 @@ def pseudonymize(docs: DataFrame, key: bytes, reverse: bool = False) -> DataFram
         return pa.concat_arrays(results)
 
     (result,) = unused_names(docs, "result")
-    replaced = docs.withColumn(result, replace.asNondeterministic()(F.col("text").cast("string")))
+    replaced = docs.withColumn(result, replace.asNondeterministic()(text_column(docs)))
     text = F.when(F.col("text").isNotNull(), F.col(result)["text"])
     return replaced.withColumns({"text": text} | {name: F.col(result)[name] for name in names}).drop(result)
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paystrata.llm.arrays import as_text, chunks, covered, offsets_of, scramble, sums_between
-from paystrata.llm.frames import unused_names
+from paystrata.llm.frames import text_column, unused_names
 from paystrata.llm.words import Words, window_hashes
 
 SYMBOLS = b"#*$%&|<>"
@@ -94,7 +94,7 @@ def clean_lines(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFr
         return pa.concat_arrays([_judge(chunk, rules) for chunk in chunks(texts)])
 
     (result,) = unused_names(docs, "result")
-    judged = docs.withColumn(result, judge.asNondeterministic()(F.col("text").cast("string")))
+    judged = docs.withColumn(result, judge.asNondeterministic()(text_column(docs)))
     counts = {name: F.col(result)[name] for name in _COUNTS}
     repetitive = 100 * counts["n_repeat_words"] > rules.max_repeat_percent * counts["n_words"]
     base_failed = (counts["n_words"] < rules.min_words) | repetitive

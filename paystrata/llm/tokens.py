@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from paystrata.llm.arrays import chunks, offsets_of, pack, release_memory, unpack
+from paystrata.llm.frames import text_column
 from paystrata.sources import files
 
 DEFAULT_TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -50,7 +51,7 @@ def with_token_counts(docs: DataFrame, tokenizer_path: str | None = None) -> Dat
                 yield pa.array(np.concatenate([np.diff(offsets) for offsets, _ in encoder.encode(texts)]) + 1)
 
     # Marked so that the optimizer does not copy the costly call into the filters that it infers.
-    return docs.withColumn("n_tokens", count_tokens.asNondeterministic()(F.col("text").cast("string")))
+    return docs.withColumn("n_tokens", count_tokens.asNondeterministic()(text_column(docs)))
 
 
 class Encoder:
