@@ -51,7 +51,9 @@ def test_every_token_is_placed_once_within_the_rules_whatever_the_row_order(spar
         held.append((piece["n_tokens"], piece["source"], piece["cluster"]))
     assert all(map(allowed, sequences.values()))
     assert all(piece["sequence_tokens"] == sum(size for size, *_ in sequences[piece["sequence_id"]]) for piece in found)
-    assert sum(size for *_, size in wanted) > 0.98 * 100 * len(sequences)
+    # Each of the 500 copies needs a sequence, which pieces of over 90 tokens or of source b cannot join.
+    shut_out = sum(piece["n_tokens"] for piece in found if piece["n_tokens"] > 90 or piece["source"] == "b")
+    assert 500 + shut_out / 100 > 0.98 * len(sequences)
     assert bag(packed(rows[::-1]), *found[0]) == bag(found, *found[0])
 
 
