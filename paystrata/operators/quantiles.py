@@ -13,18 +13,14 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from paystrata.functions.sql import derive, literal, named, stacked
+from paystrata.operators.rank_sketches import RANK_ERROR, by_relay, ranked_points, sketch_of
 from paystrata.operators.skew import lookup_join
 from paystrata.sources.scratch import materialize
 
 # The most values of one group that the exact step may hold.
 EXACT_VALUES = 250_000
 
-# One task merges all sketches of a group, so at most this many tasks make them, however large the input.
-MAX_SKETCHING_TASKS = 8192
-
-# A sketch reports this many evenly spaced quantiles, each off by at most a tenth of their spacing.
-_GRID = 500
-_SKETCH_ACCURACY = 10 * _GRID
+# A new bracket spans four rank errors and two points of a sketch at most, which is under a hundredth of the old one.
 _NARROWING = 100
 
 
@@ -71,25 +67,19 @@ def _bracket(low: str, high: str) -> str:
 
 
 def _narrowed(bracketed: DataFrame, key: str, value: str, probabilities: Sequence[float]) -> DataFrame:
-    """Sketch the values strictly inside each bracket and keep the few grid steps around the wanted rank."""
-    steps = literal([step / _GRID for step in range(_GRID + 1)])
-    aggregates, brackets = {"_n": f"count({value})"}, []
-    for index, probability in enumerate(probabilities):
-        low, high = f"_brackets[{index}].low", f"_brackets[{index}].high"
-        inner = f"if({value} <= {low} OR {value} >= {high}, NULL, double({value}))"
-        aggregates[f"_{index}"] = f"""named_struct(
-            'low', first({low}), 'high', first({high}), 'below', count_if({value} <= {low}), 'inside', count({inner}),
-            'grid', percentile_approx({inner}, {steps}, {_SKETCH_ACCURACY}))"""
-
-        old = f"_{index}"
-        rank = f"((_n - 1) * {literal(float(probability))} - {old}.below)"
-        first_step = f"floor({_GRID} * ({rank} - 2) / greatest({old}.inside, 1)) - 1"
-        last_step = f"ceil({_GRID} * ({rank} + 3) / greatest({old}.inside, 1)) + 1"
-        brackets.append(
-            _bracket(
-                f"coalesce(get({old}.grid, int(greatest(least({first_step}, {_GRID}), -1))), {old}.low)",
-                f"coalesce(get({old}.grid, int(least(greatest({last_step}, 0), {_GRID + 1}))), {old}.high)",
-            )
-        )
-    sketches = bracketed.coalesce(MAX_SKETCHING_TASKS).groupBy(key).agg(*named(**aggregates))
-    return sketches.selectExpr(key, f"array({', '.join(brackets)}) AS _brackets")
+    """Sketch the values strictly inside each bracket, and keep the nearest points that surely enclose the answer."""
+    parts = []
+    for index in range(len(probabilities)):
+        old = f"_brackets[{index}]"
+        inner = f"if({value} <= {old}.low OR {value} >= {old}.high, NULL, double({value}))"
+        below, inside = f"count_if({value} <= {old}.low)", sketch_of(inner)
+        parts.append(f"struct({index} AS _index, first({old}) AS _old, {below} AS _below, {inside} AS _sketch)")
+    relays = by_relay(bracketed, key).agg(*named(_n=f"count({value})", _parts=f"array({', '.join(parts)})"))
+    points = ranked_points(relays.selectExpr(key, "_n", "inline(_parts)"), [key, "_index"], counts=["_n", "_below"])
+
+    wanted = f"(_n - 1) * {literal(map(float, probabilities))}[_index] - _below"
+    margin = f"({literal(RANK_ERROR)} * _total + 3)"
+    low = f"coalesce(max(if(_rank + {margin} <= {wanted}, _point, NULL)), first(_old).low)"
+    high = f"coalesce(min(if(_rank - {margin} >= {wanted}, _point, NULL)), first(_old).high)"
+    brackets = points.groupBy(key, "_index").agg(*named(_new=_bracket(low, high)))
+    return brackets.groupBy(key).agg(*named(_brackets="sort_array(collect_list(struct(_index, _new)))._new"))

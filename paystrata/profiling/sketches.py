@@ -5,15 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paystrata.functions.sql import literal, named
-from paystrata.operators.quantiles import MAX_SKETCHING_TASKS
+from paystrata.functions.sql import derive, literal, named
+from paystrata.operators.rank_sketches import by_relay, ranked_points, sketch_of
 
 # 2^14 HyperLogLog registers give a relative standard error of 0.8%.
 _LOG2_REGISTERS = 14
 # The sketches of a cell are merged in this many parts first, so that no task receives those of all tasks.
 _RELAYS = 256
-# A reported amount is off by at most one part in this many of its group, in rank.
-_RANK_ACCURACY = 2000
 _PERCENTILES = (25, 50, 75, 90, 99)
 
 
@@ -46,16 +44,15 @@ def distinct_reach(payments: DataFrame) -> DataFrame:
 
 
 def amount_quantiles(payments: DataFrame) -> DataFrame:
-    """Estimated quartiles and upper percentiles of gross amounts by status and category group, or ``all``."""
-    fractions = literal([percentile / 100 for percentile in _PERCENTILES])
+    """Estimated quartiles and upper percentiles of gross amounts by status and category group, or ``all``.
+
+    Each is an amount of its group, off by at most ``RANK_ERROR`` in rank. Subtotals reuse the sketches of the cells.
+    """
     keys = ["transaction_status_clean", "mcc_group"]
-    grouped = payments.coalesce(MAX_SKETCHING_TASKS).groupingSets([keys, keys[:1]], *keys)
-    groups = grouped.agg(
-        *named(
-            n="count(transaction_amount)",
-            amounts=f"percentile_approx(transaction_amount, {fractions}, {_RANK_ACCURACY})",
-        )
-    )
+    cells = by_relay(payments, *keys).agg(*named(_sketch=sketch_of("transaction_amount"))).where("_sketch.size > 0")
+    points = ranked_points(derive(cells, mcc_group="explode(array(mcc_group, NULL))"), keys)
+    reached = (f"min(if(100 * _rank >= {percentile} * _total, _point, NULL))" for percentile in _PERCENTILES)
+    groups = points.groupBy(*keys).agg(*named(n="first(_total)", amounts=f"array({', '.join(reached)})"))
     return groups.selectExpr("*", "posexplode(amounts) AS (position, approx_amount)").selectExpr(
         "transaction_status_clean",
         "coalesce(mcc_group, 'all') AS mcc_group",

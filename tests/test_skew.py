@@ -11,10 +11,11 @@ import numpy as np
 import pytest
 
 from paystrata.cleaning.flags import DUPLICATE_FLAG, flag_duplicates
-from paystrata.operators import skew, summaries
+from paystrata.operators import rank_sketches, skew, summaries
 from paystrata.operators.quantiles import exact_quantiles
 from paystrata.operators.ranks import percentile_ranks, total_before
 from paystrata.operators.sampling import sample_by_key, sample_rows
+from paystrata.profiling.sketches import amount_quantiles
 from tests.building import column, frame, keyed
 from tests.results import plan_of
 
@@ -136,8 +137,13 @@ def test_summaries_are_the_same_whichever_keys_count_as_heavy(spark, skewed, hea
         }
 
 
-@pytest.mark.parametrize("exact_values", [10**6, 1000, 5], ids=["direct", "one pass", "two passes"])
-def test_quantiles_stay_exact_while_brackets_narrow(spark, exact_values):
+@pytest.mark.parametrize(
+    ("exact_values", "tasks_per_relay"),
+    [(10**6, 100), (1000, 100), (5, 100), (5, 2)],
+    ids=["direct", "one pass", "two passes", "several relays"],
+)
+def test_quantiles_stay_exact_while_brackets_narrow(spark, monkeypatch, exact_values, tasks_per_relay):
+    monkeypatch.setattr(rank_sketches, "TASKS_PER_RELAY", tasks_per_relay)
     draw = np.random.default_rng(2)
     groups = {
         "skewed": draw.lognormal(0, 4, 30_000),
@@ -149,7 +155,7 @@ def test_quantiles_stay_exact_while_brackets_narrow(spark, exact_values):
     }
     rows = [("no values", None), *((key, value) for key, values in groups.items() for value in [None, *values])]
     probabilities = {"low": 0.0, "p25": 0.25, "p50": 0.5, "p999": 0.999}
-    table = frame(spark, "key string, value double", rows)
+    table = frame(spark, "key string, value double", rows).repartition(7, "value")
     found = keyed(exact_quantiles(table, "key", "value", probabilities, exact_values=exact_values), "key")
 
     assert found.pop("no values")["p50"] is None
@@ -159,6 +165,18 @@ def test_quantiles_stay_exact_while_brackets_narrow(spark, exact_values):
     }
 
 
+def test_estimated_quantiles_weigh_relays_of_unequal_size_and_range(spark, monkeypatch):
+    monkeypatch.setattr(rank_sketches, "TASKS_PER_RELAY", 3)
+    columns = "'completed' AS transaction_status_clean", "if(id < 4, 'Home', 'Retail') AS mcc_group"
+    payments = spark.range(0, 70_000, 1, 7).selectExpr(*columns, "double(id) AS transaction_amount")
+    found = {(group, p): (n, amount) for _, group, p, n, amount in amount_quantiles(payments).collect()}
+
+    assert [found["Home", percentile] for percentile in (25, 50, 75, 90)] == [(4, 0), (4, 1), (4, 2), (4, 3)]
+    for percentile in (25, 50, 75, 90, 99):
+        n, amount = found["all", percentile]
+        assert n == 70_000 and amount.is_integer() and abs(amount / n - percentile / 100) <= rank_sketches.RANK_ERROR
+
+
 @pytest.mark.parametrize("rows_per_range", [10**6, 60])
 def test_percentile_ranks_equal_average_ranks(spark, rows_per_range):
     draw = random.Random(3)
