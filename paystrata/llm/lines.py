@@ -232,6 +232,7 @@ def _without_lines(docs: DataFrame, surplus: DataFrame, min_chars: int) -> DataF
     loser, lost, result = unused_names(docs, "loser", "lost", "result")
     losses = surplus.groupBy(F.col("doc_id").alias(loser)).agg(F.collect_list("key").alias(lost))
     joined = docs.join(losses, F.col("doc_id") == F.col(loser), "left")
-    cleaned = joined.withColumn(result, drop_lines(text_column(docs), lost))
+    # Marked so that a filter on the result does not repeat the call, in a second Python worker per task.
+    cleaned = joined.withColumn(result, drop_lines.asNondeterministic()(text_column(docs), lost))
     outputs = {name: F.col(result)[name] for name in ("text", "n_lines", "n_dropped")}
     return cleaned.withColumns(outputs).drop(loser, lost, result)

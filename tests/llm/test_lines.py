@@ -16,6 +16,7 @@ from tests.llm.corpora import (
     records,
     with_clashing_columns,
 )
+from tests.results import plan_of
 
 COLUMNS = ("doc_id", "text", "n_lines", "n_dropped")
 
@@ -52,6 +53,11 @@ def test_insertions_and_deletions_equal_indexing_the_remaining_documents(spark,
     assert sorted(index.counts.collect()) == sorted(LineIndex.build(documents(spark, remaining)).counts.collect())
 
 
+def test_a_filter_on_the_result_does_not_send_the_texts_to_python_twice(spark):
+    remaining = remove_duplicate_lines(documents(spark, corpus(range(20)))).where("n_dropped = 0 OR text != ''")
+    assert plan_of(remaining).count("ArrowEvalPython") == 1
+
+
 def test_no_documents(spark):
     assert remove_duplicate_lines(documents(spark, [])).count() == 0
 
