@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Collection, Iterable, Iterator
-from contextlib import closing
 from itertools import chain, pairwise
 
 import numpy as np
@@ -24,7 +23,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from paystrata.llm.arrays import offsets_of, pack, run_starts
 from paystrata.llm.frames import count_groups, ids_and_texts
 from paystrata.llm.seekable import ShardReader, ShardWriter
-from paystrata.llm.tokens import Encoder, broadcast_tokenizer
+from paystrata.llm.tokens import Encoder, broadcast_tokenizer, worker_encoder
 from paystrata.operators.ranks import total_before
 from paystrata.sources import files
 from paystrata.sources.scratch import materialized
@@ -66,20 +65,20 @@ def write_tokens(
         raise ValueError("end_id must be a token id")
     if files.list_names(spark, folder):
         raise FileExistsError(f"{folder} is not empty")
-    definition, location = broadcast_tokenizer(spark, tokenizer_path), files.uri(spark, folder)
+    tokenizer, location = broadcast_tokenizer(spark, tokenizer_path), files.uri(spark, folder)
 
     def write_shards(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         batches = iter(batches)
         if (first_batch := next(batches, None)) is None:
             return
-        with closing(Encoder(definition.value)) as encoder:
-            id_bytes = 2 if max(encoder.n_ids - 1, end_id) < 2**16 else 4
-            documents = _encoded(chain([first_batch], batches), encoder, end_id)
-            for number, first in enumerate(documents):
-                name = f"tokens-{TaskContext.get().partitionId():07d}-{number:05d}.zst"
-                shard = _write_shard(location, name, chain([first], documents), shard_tokens, id_bytes, level)
-                summary = (name, len(shard.doc_ids), shard.n_tokens, shard.doc_ids[0], shard.doc_ids[-1])
-                yield pa.record_batch([[value] for value in summary], schema=_SHARD)
+        encoder = worker_encoder(tokenizer)
+        id_bytes = 2 if max(encoder.n_ids - 1, end_id) < 2**16 else 4
+        documents = _encoded(chain([first_batch], batches), encoder, end_id)
+        for number, first in enumerate(documents):
+            name = f"tokens-{TaskContext.get().partitionId():07d}-{number:05d}.zst"
+            shard = _write_shard(location, name, chain([first], documents), shard_tokens, id_bytes, level)
+            summary = (name, len(shard.doc_ids), shard.n_tokens, shard.doc_ids[0], shard.doc_ids[-1])
+            yield pa.record_batch([[value] for value in summary], schema=_SHARD)
 
     ordered = ids_and_texts(docs).repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
     with materialized(ordered.mapInArrow(write_shards, from_arrow_schema(_SHARD)), "shards") as shards:

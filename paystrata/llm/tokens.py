@@ -5,7 +5,6 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Iterator
-from contextlib import closing
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +21,7 @@ from paystrata.sources import files
 DEFAULT_TOKENIZER_FILE = "byte_bpe_50k.json"
 
 _CHUNK_BYTES = 3 * 2**20
-_MAX_REMEMBERED_BYTES = 48 * 2**20
+_REMEMBERED_BYTES = 48 * 2**20
 _PIECES_PER_CALL = 200
 # The bytes that a white-space character can begin with in UTF-8.
 _SPACE_LEADS = (*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3)
@@ -37,18 +36,26 @@ def broadcast_tokenizer(spark: SparkSession, path: str | None = None) -> Broadca
         if "TOKENIZER_DIR" not in os.environ:
             raise ValueError("Give the path of a tokenizer file, or set TOKENIZER_DIR")
         path = files.child(f"file://{os.path.abspath(os.environ['TOKENIZER_DIR'])}", DEFAULT_TOKENIZER_FILE)
-    return spark.sparkContext.broadcast(files.read_text(spark, path))
+    return spark.sparkContext.broadcast({"definition": files.read_text(spark, path)})
+
+
+def worker_encoder(tokenizer: Broadcast) -> Encoder:
+    """The encoder of a ``broadcast_tokenizer``, which a Python worker keeps for as long as its tasks use that."""
+    held = tokenizer.value
+    if "encoder" not in held:
+        held["encoder"] = Encoder(held["definition"])
+    return held["encoder"]
 
 
 def with_token_counts(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
     """Add ``n_tokens``: the ids of the whole ``text``, a null being empty, and one for the end of the document."""
-    definition = broadcast_tokenizer(docs.sparkSession, tokenizer_path)
+    tokenizer = broadcast_tokenizer(docs.sparkSession, tokenizer_path)
 
     @F.arrow_udf("bigint")
     def count_tokens(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        with closing(Encoder(definition.value)) as encoder:
-            for texts in batches:
-                yield pa.array(np.concatenate([np.diff(offsets) for offsets, _ in encoder.encode(texts)]) + 1)
+        encoder = worker_encoder(tokenizer)
+        for texts in batches:
+            yield pa.array(np.concatenate([np.diff(offsets) for offsets, _ in encoder.encode(texts)]) + 1)
 
     # Marked so that the optimizer does not copy the costly call into the filters that it infers.
     return docs.withColumn("n_tokens", count_tokens.asNondeterministic()(text_column(docs)))
@@ -58,10 +65,11 @@ class Encoder:
     """Gives the ids that the tokenizer gives for each whole text, with no special tokens added.
 
     A plain byte-level BPE never merges across the space before a word, so its texts are cut there and each
-    distinct piece is encoded once, which is several times faster. Any other tokenizer gets whole texts.
+    distinct piece is encoded once, which is several times faster. Any other tokenizer gets whole texts. When the
+    known pieces exceed ``remembered_bytes``, those that have not come again since the last such time are forgotten.
     """
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, remembered_bytes: int = _REMEMBERED_BYTES):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
@@ -77,7 +85,10 @@ class Encoder:
         for token in parts["added_tokens"]:
             self._token_bytes[token["id"]] = len(token["content"].encode())
             self._begins_word[token["content"].encode()[0]] = False
-        self._forget()
+
+        self._remembered_bytes = remembered_bytes
+        self._pieces, self._piece_ids = pa.array([], pa.large_binary()), self._call([])
+        self._came_again = np.zeros(0, bool)
 
     def encode(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For one chunk of texts after another: where each text's ids begin and end, and the ids."""
@@ -85,14 +96,10 @@ class Encoder:
             if self._by_piece:
                 yield self._encode_by_piece(chunk)
             else:
-                ids = self._call([text.decode(errors="replace") for text in chunk.to_pylist()])
+                ids = self._call(_decoded(chunk).to_pylist())
                 yield ids.offsets.to_numpy(), ids.values.to_numpy()
             release_memory()
 
-    def close(self) -> None:
-        del self._tokenizer, self._pieces, self._piece_ids
-        release_memory()
-
     def _encode_by_piece(self, texts: pa.LargeBinaryArray) -> tuple[np.ndarray, np.ndarray]:
         offsets, data = unpack(texts)
         is_cut = np.zeros(len(data) + 1, bool)
@@ -105,8 +112,8 @@ class Encoder:
         return ids.offsets.to_numpy()[np.searchsorted(cuts, offsets)], ids.values.to_numpy()
 
     def _ids_of(self, distinct: pa.LargeBinaryArray) -> pa.LargeListArray:
-        if self._pieces.nbytes + self._piece_ids.nbytes > _MAX_REMEMBERED_BYTES:
-            self._forget()
+        if self._pieces.nbytes + self._piece_ids.nbytes > self._remembered_bytes:
+            self._forget_rare_pieces()
         wanted_as = pc.index_in(self._pieces, value_set=distinct).fill_null(-1).to_numpy()
         places = np.full(len(distinct), -1)
         places[wanted_as[wanted_as >= 0]] = np.flatnonzero(wanted_as >= 0)
@@ -114,16 +121,15 @@ class Encoder:
         places[places < 0] = len(self._pieces) + np.arange(len(new))
         self._pieces = pa.concat_arrays([self._pieces, new])
         self._piece_ids = pa.concat_arrays([self._piece_ids, self._encode_pieces(new)])
+        self._came_again = np.pad(self._came_again | (wanted_as >= 0), (0, len(new)))
         return self._piece_ids.take(places)
 
     def _encode_pieces(self, pieces: pa.LargeBinaryArray) -> pa.LargeListArray:
         """Pieces that begin at a cut share calls, and the lengths of the tokens tell whose they are."""
-        texts = [piece.decode(errors="replace") for piece in pieces.to_pylist()]
-        offsets, data = unpack(pa.array(texts, pa.large_string()).view(pa.large_binary()))
+        offsets, data = unpack(_decoded(pieces).view(pa.large_binary()))
         begins_word = self._begins_word[data.take(offsets[:-1] + 1, mode="clip")] & (np.diff(offsets) > 1)
-        joins = (data[offsets[:-1]] == 0x20) & begins_word & (np.arange(len(texts)) % _PIECES_PER_CALL > 0)
-        firsts = np.flatnonzero(~joins).tolist()
-        ids = self._call(["".join(texts[first:end]) for first, end in zip(firsts, [*firsts[1:], len(texts)])]).values
+        joins = (data[offsets[:-1]] == 0x20) & begins_word & (np.arange(len(pieces)) % _PIECES_PER_CALL > 0)
+        ids = self._call(pack(offsets[np.append(~joins, True)], data).view(pa.large_string()).to_pylist()).values
         token_offsets = offsets_of(self._token_bytes[ids.to_numpy()])
         return pa.LargeListArray.from_arrays(np.searchsorted(token_offsets, offsets), ids)
 
@@ -131,8 +137,17 @@ class Encoder:
         encode = self._tokenizer.encode_batch_fast
         return pa.array((encode([text], add_special_tokens=False)[0].ids for text in texts), pa.large_list(pa.uint32()))
 
-    def _forget(self) -> None:
-        self._pieces, self._piece_ids = pa.array([], pa.large_binary()), self._call([])
+    def _forget_rare_pieces(self) -> None:
+        self._pieces, self._piece_ids = self._pieces.filter(self._came_again), self._piece_ids.filter(self._came_again)
+        self._came_again = np.zeros(len(self._pieces), bool)
+
+
+def _decoded(texts: pa.LargeBinaryArray) -> pa.LargeStringArray:
+    """Bytes as text, with a replacement character for each broken UTF-8 sequence."""
+    try:
+        return texts.cast(pa.large_string())
+    except pa.ArrowInvalid:
+        return pa.array([text.decode(errors="replace") for text in texts.to_pylist()], pa.large_string())
 
 
 def _splits_before_words(parts: dict) -> bool:

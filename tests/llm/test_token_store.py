@@ -79,3 +79,15 @@ def test_damage_is_detected_and_confined_to_its_frame():
     for cut_off in (sink.getvalue()[:-3], sink.getvalue()[-20:], b""):
         with pytest.raises(CorruptShardError):
             ShardReader(pa.BufferReader(cut_off))
+
+
+def test_ids_do_not_depend_on_what_the_encoder_remembers():
+    generator, encoder = random.Random(1), Encoder(definition(DEFAULT_TOKENIZER_FILE), remembered_bytes=3_000)
+    # Broken UTF-8, made up for this test.
+    broken = [b"\xff", b"caf\xc3", b"\xe2\x82 \x80"]
+    for turn in range(30):
+        words = [b"w%d" % generator.paretovariate(0.3) for _ in range(300)] + broken * (turn % 3 == 0)
+        texts = [b" ".join(generator.sample(words, 80)) for _ in range(5)]
+        ((offsets, ids),) = encoder.encode(pa.array(texts))
+        found = [ids[first:end].tolist() for first, end in pairwise(offsets)]
+        assert found == plain_ids([text.decode(errors="replace") for text in texts])
