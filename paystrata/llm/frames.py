@@ -7,10 +7,13 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paystrata.operators.skew import lookup_join
+from paystrata.functions.sql import derive
+from paystrata.operators.skew import lookup_join, with_key_in, with_key_not_in
 from paystrata.session import set_defaults
 from paystrata.sources.scratch import materialize
 
+RUN_COPIES = 4_096
+
 # A batch of texts is buffered several times on both sides of a Python call, all of it outside the JVM's heap.
 _SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "6m"}
 
@@ -42,6 +45,30 @@ def dealt(n_groups: int | Column, *keys: str | Column) -> Column:
     return F.pmod(F.xxhash64(*keys), n_groups)
 
 
+def in_runs_of_copies(rows: DataFrame, run_copies: int = RUN_COPIES) -> DataFrame:
+    """Equal rows as runs of at most ``run_copies``: one row with their ``n_copies`` and the number of the first.
+
+    No hash tells equal rows apart, but ``first_copy`` tells their runs apart, so these can be dealt over groups.
+    Only ids are counted, and only the rows of a repeated ``doc_id`` are shuffled, after each task has merged its own.
+    """
+    repeated = materialize(rows.groupBy("doc_id").count().where("count > 1"), "repeated-ids")
+    single = {"first_copy": "0L", "n_copies": "1L"}
+    if repeated.isEmpty():
+        return derive(rows, **single)
+    runs = derive(
+        materialize(with_key_in(rows, repeated, "doc_id").groupBy(rows.columns).count(), "repeated-rows"),
+        first_copy=f"explode(sequence(0, count - 1, {run_copies}))",
+        n_copies=f"least(count - first_copy, {run_copies})",
+    )
+    return derive(with_key_not_in(rows, repeated, "doc_id"), **single).unionByName(runs.drop("count"))
+
+
+def with_each_copy(runs: DataFrame) -> DataFrame:
+    """Undo ``in_runs_of_copies``; ``copy`` numbers equal rows from 0."""
+    copies = "explode(sequence(first_copy, first_copy + n_copies - 1)) AS copy"
+    return runs.selectExpr("* EXCEPT (first_copy, n_copies)", copies)
+
+
 def oversized_groups(rows: DataFrame, key: str, load: str) -> DataFrame:
     """The stored table of ``key, n_pieces`` for the groups whose aggregate ``load`` is above 1."""
     sizes = rows.groupBy(key).agg(F.expr(f"bigint(ceil({load})) AS n_pieces"))

@@ -23,7 +23,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 
 from paystrata.llm.arrays import as_bytes, as_text, covered, offsets_of, pack, run_starts, scramble, sums_between
-from paystrata.llm.frames import count_groups, dealt, ids_and_texts
+from paystrata.llm.frames import count_groups, dealt, ids_and_texts, in_runs_of_copies, with_each_copy
 from paystrata.llm.tally import Tally, apply_with_tally
 from paystrata.llm.words import Words, window_hashes
 
@@ -35,7 +35,7 @@ _WORDS_PER_COMPARISON = 8
 _STRETCHES = "block bigint, home bigint, position bigint, doc_id bigint, n_words int, words binary"
 _FACTORS = "home bigint, position bigint, n_words int"
 _RESULT = """doc_id bigint, text string, n_words bigint, n_removed bigint,
-    spans array<struct<first_word: bigint, n_words: bigint>>"""
+    spans array<struct<first_word: bigint, n_words: bigint>>, first_copy bigint, n_copies bigint"""
 
 
 def remove_repeated_passages(
@@ -49,22 +49,22 @@ def remove_repeated_passages(
 
     A null text stays null and has no words. A row without an id is left whole and matches nothing. Rows that
     share an id are each judged on their own text, and not against one another. A task's memory is in proportion
-    to ``block_bytes`` plus the longest text.
+    to ``block_bytes`` plus the longest text, however many rows share an id or a text.
     """
     if min_words < 2:
         raise ValueError("min_words must be at least 2")
     docs = ids_and_texts(docs)
     n_bytes = docs.selectExpr("sum(coalesce(octet_length(text), 0) + 16L)").first()[0] or 0
     n_blocks = count_groups(docs, n_bytes, block_bytes)
-    spread = docs.selectExpr("*", "coalesce(doc_id, xxhash64(text)) AS group")
-    grouped = spread.withColumn("group", dealt(n_blocks, "group"))
+    grouped = in_runs_of_copies(docs).withColumn("group", dealt(n_blocks, "doc_id", "text", "first_copy"))
 
     # A word takes some six bytes, and a window shares its anchor with a quarter of its length in neighbours.
     n_anchors = n_bytes / 6 / (1 + min_words / 4)
     route = partial(_route_stretches, width=min_words, n_blocks=n_blocks, frequent=frequent_anchor)
     stretches = apply_with_tally(grouped, n_anchors, partial(_stretch_anchors, width=min_words), route, _STRETCHES)
     factors = stretches.groupBy("block").applyInArrow(lambda block: _factor_block(block, min_words), _FACTORS)
-    return grouped.groupBy("group").cogroup(factors.groupBy("home")).applyInArrow(_cut_spans, _RESULT)
+    remaining = grouped.groupBy("group").cogroup(factors.groupBy("home")).applyInArrow(_cut_spans, _RESULT)
+    return with_each_copy(remaining).drop("copy")
 
 
 def _read_group(group: pa.Table) -> tuple[pa.Table, Words]:
@@ -215,5 +215,7 @@ def _cut_spans(group: pa.Table, factors: pa.Table) -> pa.Table:
             "n_words": words.counts,
             "n_removed": sums_between(removed, words.first),
             "spans": pa.ListArray.from_arrays(spans_before.astype(np.int32), spans),
+            "first_copy": docs["first_copy"],
+            "n_copies": docs["n_copies"],
         }
     )
