@@ -2,7 +2,7 @@
 
 A document longer than a sequence is cut into full sequences and a remainder, and no other document is cut
 (Ding et al., 2024). The pieces are dealt by hash into shards of bounded size, which spreads a dominant source or
-cluster evenly, and each shard is packed by one task.
+cluster evenly; copies of one row go round the shards in turn. Each shard is packed by one task.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paystrata.llm.frames import dealt
+from paystrata.llm.frames import dealt, in_runs_of_copies, with_each_copy
 from paystrata.sources.scratch import materialize
 
 SHARD_PIECES = 20_000
@@ -63,10 +63,12 @@ def pack_sequences(
     sized = materialize(docs.select(*columns, cluster), "lengths").where("n_tokens > 0")
     last_piece = f"(n_tokens - 1) DIV {rules.capacity}"
     n_shards = math.ceil((sized.selectExpr(f"sum({last_piece} + 1)").first()[0] or 1) / shard_pieces)
-    pieces = sized.selectExpr("*", f"explode(sequence(0, {last_piece})) AS piece").selectExpr(
+    numbered = with_each_copy(in_runs_of_copies(sized))
+    pieces = numbered.selectExpr("*", f"explode(sequence(0, {last_piece})) AS piece").selectExpr(
         *_PIECE_COLUMNS[:4],
         f"piece * {rules.capacity} AS token_start",
         f"least(n_tokens - piece * {rules.capacity}, {rules.capacity}) AS n_tokens",
+        "copy",
     )
 
     def pack_shard(shard: pa.Table) -> pa.Table:
@@ -80,7 +82,8 @@ def pack_sequences(
         }
         return pa.table({name: shard[name] for name in _PIECE_COLUMNS} | placement)
 
-    shards = pieces.withColumn("shard", dealt(n_shards, "doc_id", "piece", "cluster", "n_tokens"))
+    first_shard = dealt(n_shards, "doc_id", "piece", "cluster", "n_tokens")
+    shards = pieces.withColumn("shard", (first_shard + F.col("copy")) % n_shards).drop("copy")
     return shards.groupBy("shard").applyInArrow(pack_shard, _RESULT)
 
 
