@@ -34,14 +34,16 @@ _TILES_PER_PIECE = 8
 def link_within_groups(members: DataFrame, comparer: Comparer, piece_rows: int = PIECE_ROWS) -> DataFrame:
     """The ``connected_components`` of the related pairs of ``members`` that share a group.
 
-    ``members`` has a ``group``, an integer ``node`` and a binary ``payload``. A node may be in many groups.
+    ``members`` has a ``group``, an integer ``node`` and a binary ``payload``. A node may be in many groups, and in
+    one with many different payloads.
     """
-    with materialized(members.selectExpr("group", "node", "payload", "length(payload) AS size"), "members") as stored:
+    measured = derive(members.select("group", "node", "payload"), size="length(payload)", draw="hash(node, payload)")
+    with materialized(measured, "members") as stored:
         load = f"greatest(count(*) / {piece_rows}, sum(size) / {PIECE_BYTES})"
         oversized = oversized_groups(stored, "group", load)
         sized = with_piece_counts(stored, oversized, "group")
         n_tiles = f"if(n_pieces = 1, 1, {_TILES_PER_PIECE} * n_pieces)"
-        two_tiles = f"array(pmod(xxhash64(node, 1), {n_tiles}), pmod(xxhash64(node, 2), {n_tiles}))"
+        two_tiles = f"array(pmod(xxhash64(draw, 1), {n_tiles}), pmod(xxhash64(draw, 2), {n_tiles}))"
         tiles = derive(sized, tile=f"explode(array_distinct({two_tiles}))")
         components = connected_components(_search(tiles, comparer))
         if oversized.isEmpty():
@@ -65,7 +67,7 @@ def _remaining_tiles(members: DataFrame, components: DataFrame, load: str) -> Da
     unfinished = materialize(split.where("n_components > 1"), "unfinished")
     pieces = derive(
         lookup_join(labelled, unfinished, "group").where("main IS NOT NULL"),
-        piece="if(component = main, n_stray + pmod(xxhash64(node), n_main), pmod(xxhash64(node), n_stray))",
+        piece="if(component = main, n_stray + pmod(draw, n_main), pmod(draw, n_stray))",
         partner="explode(sequence(0, n_stray + if(component = main, 0, n_main) - 1))",
     )
     return derive(pieces.where("piece != partner"), tile="greatest(piece, partner) * n_stray + least(piece, partner)")

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from paystrata.functions.sql import named
 from paystrata.llm.arrays import chunks, offsets_of, pack, ranges, run_starts, scramble, sums_between, unpack
 from paystrata.llm.components import connected_components
-from paystrata.llm.frames import ids_and_texts
+from paystrata.llm.frames import ids_and_texts, in_runs_of_copies
 from paystrata.llm.hamming import SYMBOL, MultiIndex, hamming_components
 from paystrata.llm.linking import PIECE_ROWS, link_within_groups
 from paystrata.llm.words import Words, lower_ascii, window_hashes
@@ -99,7 +99,8 @@ def _confirm(docs: DataFrame, nearby: DataFrame, similarity: Similarity, piece_r
 
     firsts = nearby.selectExpr("component AS node", "component").distinct()
     neighbours = materialize(nearby.union(firsts).toDF("doc_id", "group"), "neighbours")
-    texts = with_key_in(docs, neighbours, "doc_id").join(neighbours, "doc_id")
+    distinct = in_runs_of_copies(with_key_in(docs, neighbours, "doc_id")).where("first_copy = 0")
+    texts = distinct.join(neighbours, "doc_id")
     members = texts.select("group", F.col("doc_id").alias("node"), shingle_set("text").alias("payload"))
     threshold = Fraction(similarity.threshold).limit_denominator(10**6)
     return link_within_groups(members, partial(_set_comparer, threshold=threshold), piece_rows)
