@@ -58,8 +58,9 @@ class SubwordModel:
     def fit(cls, docs: DataFrame, labels: DataFrame, training: Training = Training()) -> SubwordModel:
         """Learn the ``label``, 0 or 1, that ``labels`` gives a ``doc_id``, from the ``text`` alone.
 
-        Null and other labels are ignored, and an id with both labels counts as 0. Without any labelled document
-        the model scores everything 0.5. The result does not depend on the order or partitioning of the rows.
+        Null and other labels are ignored, and an id with both labels counts as 0. Rows that share an id are one
+        example, with the smallest of their texts. Without any labelled document the model scores everything 0.5.
+        The result does not depend on the order or partitioning of the rows.
         """
 
         def train(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -113,9 +114,10 @@ def _sample(docs: DataFrame, labels: DataFrame, training: Training) -> DataFrame
     agreed = valid.groupBy("doc_id").agg(*named(label="min(label)"))
     labelled = agreed.join(docs.select("doc_id"), "doc_id", "left_semi")
     drawn = labelled.withColumn("draw", F.xxhash64(F.lit(training.seed), "doc_id"))
-    texts = docs.join(F.broadcast(drawn.orderBy("draw", "doc_id").limit(training.max_documents)), "doc_id")
+    rows = docs.join(F.broadcast(drawn.orderBy("draw", "doc_id").limit(training.max_documents)), "doc_id")
+    texts = rows.groupBy("draw", "doc_id", "label").agg(*named(text="min(text)"))
     size = "coalesce(octet_length(text), 0) + 1"
-    bytes_before = f"sum({size}) OVER (ORDER BY draw, doc_id, text ROWS UNBOUNDED PRECEDING) - ({size})"
+    bytes_before = f"sum({size}) OVER (ORDER BY draw, doc_id ROWS UNBOUNDED PRECEDING) - ({size})"
     sized = texts.selectExpr("text", "label", f"{bytes_before} AS bytes_before")
     return sized.where(f"bytes_before < {training.max_bytes}")
 
