@@ -4,31 +4,49 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from paystrata.functions.sql import derive, literal, named, ratio
+from paystrata.functions.sql import derive, literal, ratio
 from paystrata.operators.significance import mann_whitney_test, with_verdict
+from paystrata.operators.subtotals import Subtotals
 from paystrata.settings import DEFAULTS, Analysis
 from paystrata.sources.scratch import materialize
 
+METHOD_TOTALS = Subtotals(
+    ["payment_method"],
+    {
+        "n_payments": "count(*)",
+        "n_valid": "count_if(is_valid_purchase AND payment_method IS NOT NULL)",
+        "n_transactions": "count_if(is_valid_purchase AND transaction_id IS NOT NULL)",
+        "n_amounts": "count_if(is_valid_purchase AND net_amount IS NOT NULL)",
+        "net_total": "sum(if(is_valid_purchase, net_amount, NULL))",
+        "n_discounted": "count_if(is_valid_purchase AND discount_applied)",
+        "n_completed": "count_if(is_completed)",
+        "n_refunded": "count_if(is_completed AND is_refunded)",
+        "n_failed": "count_if(is_failed)",
+    },
+)
+
 
 def payment_comparison(payments: DataFrame, analysis: Analysis = DEFAULTS.analysis) -> DataFrame:
     """Order value, discounts, refunds, failures and merchant fees of each method that has a purchase.
 
     ``n_transactions`` counts only purchases that have an id. A method without a configured fee is free.
     """
-    methods = payments.groupBy("payment_method").agg(
-        *named(
-            n_valid="count_if(is_valid_purchase AND payment_method IS NOT NULL)",
-            n_transactions="count_if(is_valid_purchase AND transaction_id IS NOT NULL)",
-            aov="avg(if(is_valid_purchase, net_amount, NULL))",
-            discount_rate=ratio("count_if(is_valid_purchase AND discount_applied)", "count_if(is_valid_purchase)"),
-            refund_rate=ratio("count_if(is_completed AND is_refunded)", "count_if(is_completed)"),
-            failure_rate="count_if(is_failed) / count(*)",
-        )
+    return compare_methods(METHOD_TOTALS.of(payments), analysis)
+
+
+def compare_methods(totals: DataFrame, analysis: Analysis = DEFAULTS.analysis) -> DataFrame:
+    """``payment_comparison`` from the ``METHOD_TOTALS``."""
+    methods = totals.where("n_valid > 0").selectExpr(
+        "payment_method",
+        "n_transactions",
+        f"{ratio('net_total', 'n_amounts')} AS aov",
+        f"{ratio('n_discounted', 'n_valid')} AS discount_rate",
+        f"{ratio('n_refunded', 'n_completed')} AS refund_rate",
+        "n_failed / n_payments AS failure_rate",
     )
     fees = f"cast({literal(analysis.merchant_fees)} AS map<string, double>)"
     fee = f"coalesce(try_element_at({fees}, payment_method), 0D)"
-    costed = derive(methods.where("n_valid > 0").drop("n_valid"), mdr_cost=f"aov * n_transactions * {fee}")
-    costed = materialize(costed, "methods")
+    costed = materialize(derive(methods, mdr_cost=f"aov * n_transactions * {fee}"), "methods")
     return costed.withColumn("total_mdr_cost", costed.selectExpr("coalesce(sum(mdr_cost), 0D)").scalar())
 
 

@@ -6,14 +6,24 @@ from pyspark.sql import DataFrame
 
 from paystrata.functions.sql import literal, named, stacked
 from paystrata.operators.significance import chi_square_test
+from paystrata.operators.subtotals import Subtotals
 
 _RATED = "is_completed AND merchant_rating IS NOT NULL"
 _FACTORS = ("payment_method", "mcc_group", "discount_applied")
 
+RATING_TOTALS = Subtotals(_FACTORS, {"n": "count(*)", "total": "sum(merchant_rating)"}, _RATED)
+NOTE_TOTALS = Subtotals(
+    ["is_refunded <=> true AS refunded"], {"n_rated": "count(*)", "n_noted": "count_if(transaction_notes)"}, _RATED
+)
+
 
 def rating_drivers(payments: DataFrame) -> DataFrame:
     """The mean rating at each level of payment method, category group and discount use."""
-    combinations = payments.where(_RATED).groupBy(*_FACTORS).agg(*named(n="count(*)", total="sum(merchant_rating)"))
+    return compare_levels(RATING_TOTALS.of(payments))
+
+
+def compare_levels(combinations: DataFrame) -> DataFrame:
+    """``rating_drivers`` from the ``RATING_TOTALS``."""
     cells = stacked(["factor", "level"], [(literal(name), f"string({name})") for name in _FACTORS])
     levels = combinations.selectExpr(cells, "n", "total").where("level IS NOT NULL")
     return levels.groupBy("factor", "level").agg(*named(n="sum(n)", mean_rating="sum(total) / sum(n)"))
@@ -21,11 +31,11 @@ def rating_drivers(payments: DataFrame) -> DataFrame:
 
 def refund_notes_test(payments: DataFrame) -> DataFrame:
     """The two-by-two table of refunds against notes with its chi-square test, null if either never varies."""
-    groups = (
-        payments.where(_RATED)
-        .groupBy(*named(refunded="is_refunded <=> true"))
-        .agg(*named(n_rated="count(*)", n_noted="count_if(transaction_notes)"))
-    )
+    return compare_notes(NOTE_TOTALS.of(payments))
+
+
+def compare_notes(groups: DataFrame) -> DataFrame:
+    """``refund_notes_test`` from the ``NOTE_TOTALS``."""
     cells = {
         "n_neither": "if(refunded, 0, n_rated - n_noted)",
         "n_notes_only": "if(refunded, 0, n_noted)",

@@ -14,8 +14,9 @@ from paystrata.features.methodology import methodology
 from paystrata.features.population import population_summary, proxy_coverage
 from paystrata.functions.sql import named
 from paystrata.operators.concurrency import concurrently
+from paystrata.operators.subtotals import in_one_pass
 from paystrata.plans import outputs
-from paystrata.profiling.distributions import daily_volume, map_sample
+from paystrata.profiling.distributions import DAY_TOTALS, compare_days, map_sample
 from paystrata.segments import splits
 from paystrata.segments.labels import attach_segments
 from paystrata.segments.profiles import segment_overview
@@ -85,10 +86,24 @@ def _population(tables: _Tables) -> Sections:
     }
 
 
-def _volume(tables: _Tables) -> Sections:
+def _map(tables: _Tables) -> Sections:
     sample = map_sample(tables.payments, ["transaction_id", "lat", "lon", "city"], tables.settings.analysis)
     tables.store.write_table(outputs.MAP_SAMPLE, sample)
-    return {"volume": {"by_day": _open_ended(daily_volume(tables.payments, tables.settings.calendar))}}
+    return {}
+
+
+def _days_methods_and_ratings(tables: _Tables) -> Sections:
+    wanted = DAY_TOTALS, payment_methods.METHOD_TOTALS, ratings.RATING_TOTALS, ratings.NOTE_TOTALS
+    days, methods, levels, notes = in_one_pass(tables.payments, *wanted)
+    comparison = payment_methods.compare_methods(methods, tables.settings.analysis)
+    return {
+        "volume": {"by_day": _open_ended(compare_days(days, tables.settings.calendar))},
+        "payment_methods": {"comparison": _open_ended(comparison)},
+        "ratings": {
+            "by_factor": _open_ended(ratings.compare_levels(levels)),
+            "refund_notes_test": _one(ratings.compare_notes(notes)),
+        },
+    }
 
 
 def _cities(tables: _Tables) -> Sections:
@@ -129,15 +144,9 @@ def _devices(tables: _Tables) -> Sections:
     return {"devices": {"os_performance": _all(devices.os_performance(tables.payments)), "version_coverage": coverage}}
 
 
-def _payment_methods(tables: _Tables) -> Sections:
-    comparison = _open_ended(payment_methods.payment_comparison(tables.payments, tables.settings.analysis))
+def _amount_test(tables: _Tables) -> Sections:
     test = _one(payment_methods.payment_amount_test(tables.payments, tables.settings.analysis))
-    return {"payment_methods": {"comparison": comparison, "amount_test": test}}
-
-
-def _ratings(tables: _Tables) -> Sections:
-    test = _one(ratings.refund_notes_test(tables.payments))
-    return {"ratings": {"by_factor": _open_ended(ratings.rating_drivers(tables.payments)), "refund_notes_test": test}}
+    return {"payment_methods": {"amount_test": test}}
 
 
 def _loyalty(tables: _Tables) -> Sections:
@@ -173,12 +182,12 @@ _PARTS: tuple[Callable[[_Tables], Sections], ...] = (
     _cities,
     _merchants,
     _loyalty,
-    _volume,
-    _payment_methods,
+    _days_methods_and_ratings,
+    _map,
+    _amount_test,
     _population,
     _categories,
     _devices,
-    _ratings,
     _segment_sizes,
 )
 

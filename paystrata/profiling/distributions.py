@@ -12,13 +12,20 @@ from paystrata.functions.calendar import in_lebaran
 from paystrata.functions.sql import count_up_to, derive, finite, literal, named, stacked
 from paystrata.operators.quantiles import exact_quantiles
 from paystrata.operators.sampling import sample_rows
+from paystrata.operators.subtotals import Subtotals
 from paystrata.settings import DEFAULTS, Analysis, Calendar
 from paystrata.sources.scratch import materialize
 
+DAY_TOTALS = Subtotals(["transaction_date"], {"n_transactions": "count(transaction_date)"})
+
 
 def daily_volume(payments: DataFrame, calendar: Calendar = DEFAULTS.calendar) -> DataFrame:
     """Payments of any status per observed day, and the holiday's mean day over the mean of the other days."""
-    days = payments.groupBy("transaction_date").agg(*named(n_transactions="count(transaction_date)"))
+    return compare_days(DAY_TOTALS.of(payments), calendar)
+
+
+def compare_days(days: DataFrame, calendar: Calendar = DEFAULTS.calendar) -> DataFrame:
+    """``daily_volume`` from the ``DAY_TOTALS``."""
     holiday, other = (f"avg(if({test}is_lebaran_period, n_transactions, NULL)) OVER ()" for test in ("", "NOT "))
     marked = derive(days.where("n_transactions > 0"), is_lebaran_period=in_lebaran("transaction_date", calendar))
     return derive(marked, holiday_daily_mean=holiday, other_daily_mean=other, holiday_lift=f"{holiday} / {other}")
