@@ -7,10 +7,12 @@ columns, and has a size that can be checked before a broadcast.
 
 from __future__ import annotations
 
+import atexit
 import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -52,5 +54,12 @@ def _shared_root(spark: SparkSession) -> str:
         return root
     if context.master.split("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="paystrata-"))
-    return context.getCheckpointDir()
+    return _local_root()
+
+
+@cache
+def _local_root() -> str:
+    """A private folder for a session on one machine, which goes when the process ends."""
+    folder = tempfile.TemporaryDirectory(prefix="paystrata-", ignore_cleanup_errors=True)
+    atexit.register(folder.cleanup)
+    return f"file:{folder.name}"

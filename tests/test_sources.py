@@ -5,6 +5,8 @@ from __future__ import annotations
 import csv
 import json
 import shutil
+import subprocess
+import sys
 from datetime import date
 from itertools import product
 from pathlib import Path
@@ -188,7 +190,8 @@ def test_a_long_section_is_streamed_whole_and_a_failed_write_leaves_the_old_docu
     assert sorted(path.name for path in tmp_path.glob("[!.]*")) == ["inner.json", "outer.json"]
 
 
-def test_scratch_tables_lie_in_the_checkpoint_folder_and_go_with_their_block(spark):
+def test_scratch_tables_lie_in_the_checkpoint_folder_and_go_with_their_block(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: str(tmp_path))
     with materialized(spark.range(3), "test") as stored:
         folder = Path(stored.inputFiles()[0].removeprefix("file://")).parent
         assert stored.count() == 3
@@ -197,6 +200,18 @@ def test_scratch_tables_lie_in_the_checkpoint_folder_and_go_with_their_block(spa
     assert not folder.exists()
 
 
+def test_a_local_session_keeps_its_checkpoint_folder_unset(spark):
+    scratch_folder(spark, "test")
+    assert spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir() is None
+
+
+def test_the_local_scratch_folder_goes_with_its_process():
+    program = "from paystrata.sources.scratch import _local_root; print(_local_root())"
+    root = subprocess.check_output([sys.executable, "-c", program], text=True, cwd=Path(__file__).parents[1])
+    folder = Path(root.strip().removeprefix("file:"))
+    assert folder.parent.is_dir() and not folder.exists()
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
     cluster.sparkContext.master = "yarn"
