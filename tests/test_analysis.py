@@ -12,7 +12,9 @@ from paystrata.analysis import categories, loyalty, merchants
 from paystrata.dataset import Dataset
 from paystrata.features.proxies import TELLING_VALUES
 from paystrata.operators.crosstab import crosstab
+from paystrata.profiling.distributions import histogram
 from paystrata.profiling.queries import geo_sample
+from paystrata.profiling.sketches import amount_quantiles, distinct_reach
 from paystrata.segments import profiles, splits
 from tests.building import box, feature, frame, payment, pending, write_tables
 from tests.results import Results
@@ -222,6 +224,33 @@ def test_crosstab_corrects_two_by_two_tables_and_has_nothing_to_test_in_one_row(
     assert crosstab(rows.limit(0), "kind", "flag").collect() == []
 
 
+def test_a_bin_holds_its_lower_edge_and_the_last_one_the_maximum(spark):
+    rows = frame(spark, "spend double", [(value,) for value in (0.0, 1.9, 2.0, 8.0, None, math.inf)])
+    wanted = [(1, 0, 2, 2), (2, 2, 4, 1), (3, 4, 6, 0), (4, 6, 8, 1)]
+    assert_rows(histogram(rows, "spend", n_bins=4).toArrow(), "bin_no bin_low bin_high n_rows", wanted)
+
+
+def test_a_buyer_in_two_months_counts_once_in_the_subtotals(spark):
+    schema = "year_month string, user_id string, is_valid_purchase boolean, mcc_group string, merchant_id string"
+    visits = [("2024-03", "ayu", True), ("2024-03", "budi", True), (None, "ayu", True), (None, "citra", False)]
+    reach = distinct_reach(frame(spark, schema, [(*visit, "Home", "shop") for visit in visits]))
+    months = {"2024-03": (2, 2, 1), "unknown": (1, 1, 1), "all": (3, 2, 1)}
+    wanted = [(month, group, *counts) for month, counts in months.items() for group in ("Home", "all")]
+    assert Counter(reach.collect()) == Counter(wanted)
+
+
+def test_a_percentile_is_the_first_amount_that_reaches_its_rank(spark):
+    rows = [("completed", "Home", amount) for amount in (10.0, 20.0, 30.0, 40.0, None)] + [("completed", "Travel", 5.0)]
+    payments = frame(spark, "transaction_status_clean string, mcc_group string, transaction_amount double", rows)
+    groups = {("Home", 4): (10, 20, 30, 40, 40), ("Travel", 1): (5,) * 5, ("all", 5): (10, 20, 30, 40, 40)}
+    wanted = [
+        ("completed", group, percentile, n, amount)
+        for (group, n), amounts in groups.items()
+        for percentile, amount in zip((25, 50, 75, 90, 99), amounts)
+    ]
+    assert Counter(amount_quantiles(payments).collect()) == Counter(wanted)
+
+
 def test_the_map_sample_of_a_larger_table_is_fair_whatever_the_row_order(spark, tmp_path):
     rows = [payment(transaction_id=f"t{n}", **(_SHOP if n % 4 else {"geo_location": "5, 120"})) for n in range(40_000)]
     rows += [payment(transaction_id="resent", **_CAFE)] * 20_000 + [payment(geo_location="")] * 1_000
