@@ -5,8 +5,9 @@ weight ``w``, block ``j`` (from 0) is released at slot ``floor(j / w)`` and must
 Each slot takes the released block with the earliest deadline. No deadline is missed, so after any number of slots
 every source is less than one block away from its share.
 
-Weights are whole numbers of slots per period and the schedule repeats with that period, so one period is worked
-out and every block finds its slot by arithmetic. No step puts a whole source into one task.
+Weights are whole numbers of slots per period and the schedule repeats with that period. Listed weights have a short
+one, which is worked out once, and every block finds its slot by arithmetic. A table of weights may have any number
+of sources and any period, so all its blocks are scheduled. No step puts a whole source into one task.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paystrata.functions.sql import derive, literal, named
+from paystrata.llm.deadlines import earliest_deadline_first
 from paystrata.llm.frames import unused_names
 from paystrata.sources.scratch import materialize
 
@@ -25,14 +27,20 @@ from paystrata.sources.scratch import materialize
 OTHERS = None
 BLOCK_BYTES = 8_192
 MAX_PERIOD = 10_000
+# What tempered weights add up to, so that making them whole numbers loses no more than a double does.
+WHOLE_WEIGHT = 10**15
 
 _RANGES_PER_PARTITION = 8
 _MAX_RANGE_BITS = 18
+_RUN_BLOCKS = 8_192
+_UNUSABLE = "Weights must be whole numbers that are not negative, and blocks need a size"
+# A key that is never null, and sorts the rows without a source last.
+_OWN_STREAM = "coalesce(concat('=', string(source)), '~')"
 
 
 def mix_sources(
     docs: DataFrame,
-    weights: Mapping[str | None, int],
+    weights: Mapping[str | None, int] | DataFrame,
     block_size: int = BLOCK_BYTES,
     size: Column | None = None,
     seed: int = 0,
@@ -45,12 +53,17 @@ def mix_sources(
     first slot whose source has run out; the rows before it are selected and have the target shares. Later rows are
     the surplus, and their positions continue the schedule with gaps.
 
+    As a table, ``weights`` has one row of ``source, weight`` per source; a null stands for the rows without a source.
+    The mixture is the same, but the surplus may then also take the slots of sources that have run out.
+
     A source without a weight has null places and is not selected. A null or empty text has size 1, and a long one
     fills as many of its source's blocks as it needs. Rows that share an id or lack one are placed like any others.
     All rows and columns are kept, and the result does not depend on their order or partitioning.
     """
+    if isinstance(weights, DataFrame):
+        return _mix_by_table(docs, weights, block_size, size, seed)
     if block_size < 1 or any(weight < 0 or weight != int(weight) for weight in weights.values()):
-        raise ValueError("Weights must be whole numbers that are not negative, and blocks need a size")
+        raise ValueError(_UNUSABLE)
     sources = sorted((source for source in weights if weights[source]), key=lambda name: (name is OTHERS, name))
     divisor = math.gcd(*(int(weights[source]) for source in sources))
     quotas = [int(weights[source]) // divisor for source in sources]
@@ -58,35 +71,19 @@ def mix_sources(
     if not 0 < period <= MAX_PERIOD:
         raise ValueError(f"In lowest terms, the weights must add up to between 1 and {MAX_PERIOD}")
 
-    working = unused_names(docs, "stream", "length", "draw", "part", "before", "begin", "slots")
-    stream, length, draw, part, before, begin, slots = working
-    n_parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")) * _RANGES_PER_PARTITION
-    rows = docs.withColumns(
-        {
-            stream: _stream_numbers(dict.fromkeys(weights, -1) | {name: number for number, name in enumerate(sources)}),
-            length: _size(size),
-            draw: F.expr(f"xxhash64({seed}L, coalesce(bigint(doc_id), xxhash64(text)))"),
-        }
-    ).withColumn(part, F.shiftright(draw, 64 - min(n_parts.bit_length(), _MAX_RANGE_BITS)))
-
-    # A row's offset is the size of the earlier ranges of draws plus that of the earlier rows in its own range.
-    totals = materialize(rows.groupBy(stream, part).agg(*named(total=f"sum({length})")), "mixture-ranges")
-    earlier = f"sum(total) OVER (PARTITION BY {stream} ORDER BY {part}) - total"
-    inside = f"sum({length}) OVER (PARTITION BY {stream}, {part} ORDER BY {draw}, {length} ROWS UNBOUNDED PRECEDING)"
-    ranged = derive(rows, **{begin: f"{inside} - {length}"}).join(
-        totals.selectExpr(stream, part, f"{earlier} AS {before}"), [stream, part]
-    )
-
+    stream, begin, slots = working = unused_names(docs, "stream", "begin", "slots")
+    numbers = _stream_numbers(dict.fromkeys(weights, -1) | {name: number for number, name in enumerate(sources)})
+    laid, totals = _laid_end_to_end(docs.withColumn(stream, numbers), stream, begin, size, seed)
     timetable = materialize(_timetable(docs, quotas).toDF(stream, slots), "mixture-period")
 
     def slot_of(block: str) -> str:
         return f"({block}) DIV size({slots}) * {period} + {slots}[int(({block}) % size({slots}))]"
 
-    supply = timetable.join(totals.groupBy(stream).agg(*named(total="sum(total)")), stream, "left")
+    supply = timetable.join(totals, stream, "left")
     n_blocks = f"(coalesce(total, 0) + {block_size - 1}) DIV {block_size}"
     end = supply.selectExpr(f"min({slot_of(n_blocks)})").first()[0]
-    offset = F.expr(f"if({slots} IS NULL, NULL, {before} + {begin})")
-    placed = ranged.join(F.broadcast(timetable), stream, "left").withColumn(begin, offset)
+    offset = F.expr(f"if({slots} IS NULL, NULL, {begin})")
+    placed = laid.join(F.broadcast(timetable), stream, "left").withColumn(begin, offset)
     block, quota = f"({begin} DIV {block_size})", f"array_size({slots})"
     outputs = {
         "target_weight": f"{quota} / {period}",
@@ -104,32 +101,96 @@ def tempered_weights(
     docs: DataFrame,
     exponent: float = 0.5,
     max_boost: float = 1.5,
-    min_share: float = 0.005,
-    period: int = 2_000,
     block_size: int = BLOCK_BYTES,
     size: Column | None = None,
-) -> dict[str | None, int]:
+) -> DataFrame:
     """Weights for ``mix_sources`` that follow each source's blocks to the power ``exponent``, so large ones shrink.
 
-    No source gets more than ``max_boost`` times its natural share, or a tiny one would end the mixture early. Those
-    below ``min_share`` are pooled as ``OTHERS``, which bounds the number of weights; they add up to about ``period``.
+    No source gets more than ``max_boost`` times its natural share, or a tiny one would end the mixture early. Every
+    source has a row of ``source, weight``, however small it is; the weights add up to about ``WHOLE_WEIGHT``.
     """
     sizes = docs.groupBy(F.col("source").cast("string").alias("source")).agg(F.sum(_size(size)).alias("total"))
+    sizes = sizes.selectExpr("source", f"(total + {block_size - 1}) DIV {block_size} AS blocks")
     sizes = materialize(sizes, "source-sizes")
-    whole = sizes.selectExpr("sum(total)").first()[0]
-    if not whole:
-        return {OTHERS: 1}
-    totals = dict(sizes.where(f"source IS NOT NULL AND total >= {literal(min_share * whole)}").collect())
-    totals[OTHERS] = whole - sum(totals.values())
-    blocks = {source: math.ceil(total / block_size) for source, total in totals.items() if total}
-
-    weights, share_left, power_left = {}, 1.0, math.fsum(count**exponent for count in blocks.values())
-    for source in sorted(blocks, key=lambda name: (blocks[name] ** (1 - exponent), str(name))):
-        power = blocks[source] ** exponent
-        share = min(share_left * power / power_left, max_boost * blocks[source] / sum(blocks.values()))
-        weights[source] = round(share * period)
-        share_left, power_left = share_left - share, power_left - power
-    return weights
+
+    # One row per distinct size, of which n blocks allow fewer than the square root of 2n.
+    kinds = derive(
+        sizes.groupBy("blocks").count(),
+        power=f"pow(blocks, {literal(exponent)})",
+        most=f"{literal(max_boost)} * blocks / sum(count * blocks) OVER ()",
+    )
+    # What the capped sources leave goes to the others. The scale rises with each cap that binds, and falls after.
+    order = f"ORDER BY pow(blocks, {literal(1 - exponent)}), blocks"
+    reverse = f"ORDER BY pow(blocks, {literal(1 - exponent)}) DESC, blocks DESC"
+    share_left = f"1 - sum(count * most) OVER ({order}) + count * most"
+    kinds = derive(kinds, scale=f"({share_left}) / sum(count * power) OVER ({reverse})")
+    weight = f"ceil(least(power * max(scale) OVER (), most) * {WHOLE_WEIGHT}) AS weight"
+    return sizes.join(kinds.selectExpr("blocks", weight), "blocks").select("source", "weight")
+
+
+def _mix_by_table(docs: DataFrame, weights: DataFrame, block_size: int, size: Column | None, seed: int) -> DataFrame:
+    quotas = materialize(weights.selectExpr(f"{_OWN_STREAM} AS stream", "weight"), "mixture-weights")
+    period, n_unusable, n_repeated = quotas.selectExpr(
+        "sum(bigint(weight))", "count_if(weight < 0 OR weight != bigint(weight))", "count(*) - count(DISTINCT stream)"
+    ).first()
+    if block_size < 1 or n_unusable:
+        raise ValueError(_UNUSABLE)
+    if n_repeated or period == 0:
+        raise ValueError("Weights must name each source once, and cannot all be 0")
+
+    stream, begin, block, place = working = unused_names(docs, "stream", "begin", "block", "place")
+    laid, totals = _laid_end_to_end(derive(docs, **{stream: _OWN_STREAM}), stream, begin, size, seed)
+    supply = quotas.where("weight > 0").join(totals.toDF("stream", "total"), "stream", "left")
+    n_blocks = f"(coalesce(total, 0) + {block_size - 1}) DIV {block_size} AS n_blocks"
+    supply = supply.selectExpr("stream", "bigint(weight) AS quota", n_blocks)
+    timetable = materialize(_block_timetable(supply, period or 1), "mixture-blocks")
+    end = timetable.where("block = n_blocks").selectExpr("min(slot)").first()[0]
+
+    places = timetable.selectExpr("stream", "block", "struct(quota, release, deadline, slot)")
+    blocked = derive(laid, **{block: f"{begin} DIV {block_size}"})
+    placed = blocked.join(places.toDF(stream, block, place), [stream, block], "left")
+    outputs = {
+        "target_weight": f"{place}.quota / {period or 1}",
+        "block": f"if({place} IS NULL, NULL, {block})",
+        "release": f"{place}.release",
+        "deadline": f"{place}.deadline",
+        "slot": f"{place}.slot",
+        "position": f"{place}.slot * {block_size} + {begin} % {block_size}",
+        "selected": f"coalesce({place}.slot < {literal(end)}, false)",
+    }
+    return placed.withColumns({name: F.expr(formula) for name, formula in outputs.items()}).drop(*working)
+
+
+def _block_timetable(supply: DataFrame, period: int) -> DataFrame:
+    """The slot of each stream's ``n_blocks`` blocks, and of one more, at which the stream has run out."""
+    runs = derive(supply, start=f"explode(sequence(0L, n_blocks, {_RUN_BLOCKS}))")
+    n_parts = int(supply.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    each_block = f"explode(sequence(start, least(start + {_RUN_BLOCKS - 1}, n_blocks)))"
+    blocks = derive(runs.repartition(n_parts, "stream", "start"), block=each_block).drop("start")
+    slots = f"cast({period} AS decimal(19))"
+    release, deadline = f"block * {slots} DIV quota", f"((block + 1) * {slots} + quota - 1) DIV quota"
+    return earliest_deadline_first(derive(blocks, release=release, deadline=deadline), ["stream"])
+
+
+def _laid_end_to_end(
+    docs: DataFrame, stream: str, begin: str, size: Column | None, seed: int
+) -> tuple[DataFrame, DataFrame]:
+    """``docs`` with the offset ``begin`` of each row in its ``stream``, and the ``total`` size of each stream."""
+    length, draw, part, before = working = unused_names(docs, "length", "draw", "part", "before")
+    n_parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")) * _RANGES_PER_PARTITION
+    rows = docs.withColumns(
+        {length: _size(size), draw: F.expr(f"xxhash64({seed}L, coalesce(bigint(doc_id), xxhash64(text)))")}
+    ).withColumn(part, F.shiftright(draw, 64 - min(n_parts.bit_length(), _MAX_RANGE_BITS)))
+
+    # A row's offset is the size of the earlier ranges of draws plus that of the earlier rows in its own range.
+    totals = materialize(rows.groupBy(stream, part).agg(*named(total=f"sum({length})")), "mixture-ranges")
+    earlier = f"sum(total) OVER (PARTITION BY {stream} ORDER BY {part}) - total"
+    inside = f"sum({length}) OVER (PARTITION BY {stream}, {part} ORDER BY {draw}, {length} ROWS UNBOUNDED PRECEDING)"
+    ranged = derive(rows, **{begin: f"{inside} - {length}"}).join(
+        totals.selectExpr(stream, part, f"{earlier} AS {before}"), [stream, part]
+    )
+    laid = ranged.withColumn(begin, F.expr(f"{before} + {begin}")).drop(*working)
+    return laid, totals.groupBy(stream).agg(*named(total="sum(total)"))
 
 
 def _size(size: Column | None) -> Column:

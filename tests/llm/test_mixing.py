@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import math
 import random
 from collections import Counter
 from fractions import Fraction
@@ -7,7 +8,8 @@ from fractions import Fraction
 import pyarrow as pa
 import pytest
 
-from paystrata.llm.mixing import OTHERS, mix_sources, tempered_weights
+from paystrata.llm import deadlines, recipe
+from paystrata.llm.mixing import BLOCK_BYTES, OTHERS, mix_sources, tempered_weights
 from tests.llm.corpora import (
     ODD_DOCUMENTS,
     assert_clashing_columns_survive,
@@ -69,7 +71,53 @@ def test_odd_rows_are_placed_and_unlisted_sources_pool_or_stay_out(spark):
 def test_tempered_weights_shrink_large_sources_and_limit_the_boost_of_small_ones(spark):
     sizes = {"large": 6_400, "medium": 3_500, "small": 70, "rare": 20, None: 10}
     docs = sourced(spark, [(0, "x" * size, source) for source, size in sizes.items()])
-    assert tempered_weights(docs, block_size=1) == {"large": 1_133, "medium": 837, "small": 21, OTHERS: 9}
+    weights = dict(tempered_weights(docs, block_size=1).collect())
+    large = 0.985 * 80 / (80 + 3_500**0.5)
+    wanted = {"large": large, "medium": 0.985 - large, "small": 0.0105, "rare": 0.003, None: 0.0015}
+    assert {source: weight / sum(weights.values()) for source, weight in weights.items()} == pytest.approx(wanted)
+
+
+def test_every_source_of_a_long_tail_keeps_to_a_weight_of_its_own(spark):
+    sources = ["hot"] * 500 + [f"small {n}" for n in range(1_000)]
+    docs = sourced(spark, [(doc_id, "x" * BLOCK_BYTES, source) for doc_id, source in enumerate(sources)])
+    found = sorted(records(recipe.schedule_mixture(docs).drop("text")), key=lambda row: row["slot"])
+    assert len(found) == len(sources)
+    for row in found:
+        weight = (500**0.5 if row["source"] == "hot" else 1) / (500**0.5 + 1_000)
+        assert row["target_weight"] == pytest.approx(weight) and row["release"] <= row["slot"] < row["deadline"]
+        assert weight * row["slot"] - row["block"] < 1 and row["block"] + 1 - weight * (row["slot"] + 1) < 1
+    mixture = [row for row in found if row["selected"]]
+    assert [row["slot"] for row in mixture] == list(range(len(mixture)))
+    assert Counter(row["source"] == "hot" for row in mixture) == {True: 23, False: 1_000}
+
+
+def test_a_table_of_weights_gives_the_mixture_of_the_same_weights_listed(spark, monkeypatch):
+    monkeypatch.setattr(deadlines, "GROUP_BITS", 5)
+    monkeypatch.setattr(deadlines, "SPAN_SLOTS", 23)
+    generator = random.Random(0)
+    weights = {"a": 89, "b": 31, **dict.fromkeys("cdef", 7), "g": 2, "absent": 1, "banned": 0, None: 3}
+    sources = [source for source in weights if source != "absent"]
+    rows = [(doc_id, "x" * generator.randrange(25), generator.choice(sources)) for doc_id in range(350)]
+    docs = with_clashing_columns(sourced(spark, rows))
+    table = spark.createDataFrame(list(weights.items()), "source string, weight int")
+    found, wanted = (records(mix_sources(docs, given, block_size=10)) for given in (table, weights))
+    shared = ["doc_id", "target_weight", "block", "release", "deadline", "selected"]
+    assert bag(found, *shared) == bag(wanted, *shared)
+    mixture, listed = ({row["doc_id"]: row for row in result if row["selected"]} for result in (found, wanted))
+    assert mixture == listed and len(mixture) > 50
+
+    # The surplus too, slot by slot. Each source has one block more than it fills, at which it has run out.
+    waiting, slots, period = [], {}, sum(weights.values())
+    for rank, (source, weight) in enumerate(sorted(weights.items(), key=lambda item: item[0] or "~")):
+        total = sum(len(text) or 1 for _, text, name in rows if name == source)
+        for block in range(math.ceil(total / 10) + 1 if weight else 0):
+            waiting.append((-(-(block + 1) * period // weight), rank, block * period // weight, source, block))
+    slot = -1
+    while waiting:
+        slot = max(slot + 1, min(job[2] for job in waiting))
+        waiting.remove(chosen := min(job for job in waiting if job[2] <= slot))
+        slots[chosen[3:]] = slot
+    assert all(row["slot"] == slots.get((row["source"], row["block"])) for row in found)
 
 
 def test_no_documents(spark):
