@@ -61,8 +61,8 @@ def near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where every piece of every document lies in training sequences of 2,048 tokens."""
-    return recipe.pack_documents(_documents(spark, data_dir, "source"))
+    """Where every piece of every document lies in training sequences of 2,048 tokens, with near copies apart."""
+    return recipe.pack_near_copies_apart(_documents(spark, data_dir, "source"))
 
 
 def pseudonymized_documents(spark: SparkSession, data_dir: str) -> DataFrame:

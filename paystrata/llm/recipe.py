@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paystrata.llm.classifier import SubwordModel
+from paystrata.llm.minhash import find_near_duplicates
 from paystrata.llm.mixing import mix_sources, tempered_weights
 from paystrata.llm.packing import SequenceRules, pack_sequences
 from paystrata.llm.tokens import with_token_counts
+from paystrata.operators.skew import lookup_join
 from paystrata.sources import files
+from paystrata.sources.scratch import materialize
 
 END_ID = 2
 MIN_QUALITY_SCORE = 0.3
@@ -36,3 +39,16 @@ def schedule_mixture(docs: DataFrame) -> DataFrame:
 def pack_documents(docs: DataFrame) -> DataFrame:
     """Pack by token counts; documents with the same text never share a sequence."""
     return pack_sequences(with_token_counts(docs), SEQUENCE_RULES, cluster=F.xxhash64("text"))
+
+
+def pack_near_copies_apart(docs: DataFrame) -> DataFrame:
+    """``pack_documents`` for a corpus that still has near copies; these never share a sequence either."""
+    # A row without an id takes a large one from its text, so that it too is compared with the others.
+    node = f"coalesce(bigint(doc_id), shiftrightunsigned(xxhash64(text), 2) + {2**62})"
+    groups = find_near_duplicates(docs.selectExpr(f"{node} AS doc_id", "text")).where("NOT kept")
+    groups = materialize(groups.selectExpr("doc_id AS node", "component_id").distinct(), "near-copies")
+    # Texts without a word link with nothing, but equal ones are copies all the same.
+    wordless = r"if(text RLIKE '[^ \\t-\\r]', NULL, xxhash64(text)) AS wordless"
+    sized = with_token_counts(docs).selectExpr("doc_id", "source", "n_tokens", f"{node} AS node", wordless)
+    clustered = lookup_join(materialize(sized, "token-counts"), groups, "node")
+    return pack_sequences(clustered, SEQUENCE_RULES, cluster=F.coalesce("wordless", "component_id", "node"))

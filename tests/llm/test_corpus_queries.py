@@ -42,6 +42,20 @@ def test_token_shards_hold_the_ids_of_the_tokenizer(spark, generated_dir):
     assert sorted(map(tuple, queries.token_shards(spark, str(generated_dir)).collect())) == wanted
 
 
+def test_near_copies_never_share_a_sequence(spark, tmp_path):
+    shared = " ".join(f"w{n}" for n in range(60))
+    near = [(doc_id, f"{shared} end{n}", "a") for n, doc_id in enumerate([1, 2, 2, 3, None])]
+    rows = [*near, (7, "quite another text", "a"), (8, "", "a"), (9, "", "a")]
+    documents(spark, rows, source=pa.string()).write.parquet(str(tmp_path / "documents.parquet"))
+    pieces = records(queries.packed_sequences(spark, str(tmp_path)))
+    lengths = [len(ids) + 1 for ids in plain_ids([text for _, text, _ in rows])]
+    assert bag(pieces, "doc_id", "n_tokens") == Counter(zip((row[0] for row in rows), lengths))
+    copies = [piece for piece in pieces if piece["doc_id"] in (1, 2, 3, None)]
+    assert len({piece["sequence_id"] for piece in copies}) == len(near)
+    assert {piece["cluster"] for piece in copies} == {1}
+    assert len({piece["sequence_id"] for piece in pieces if piece["doc_id"] in (8, 9)}) == 2
+
+
 def test_quality_rules_agree_with_the_labels(spark, generated_dir, quality):
     found = records(queries.quality_verdicts(spark, str(generated_dir)))
     docs = stored(generated_dir / "documents.parquet")
