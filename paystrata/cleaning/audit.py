@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import partial
+from functools import partial, reduce
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -12,6 +12,7 @@ from paystrata.functions import text
 from paystrata.functions.sql import derive, literal, named, ratio
 from paystrata.operators.concurrency import concurrently
 from paystrata.settings import DEFAULTS, Cleaning
+from paystrata.sources.documents import DocumentLines
 from paystrata.sources.schemas import EXPORT_COLUMNS
 from paystrata.sources.scratch import materialize
 from paystrata.sources.storage import Section, records, section
@@ -19,15 +20,12 @@ from paystrata.sources.storage import Section, records, section
 _DISTINCT_COUNTS = {"n_users": "user_id", "n_merchants": "merchant_id", "n_mcc_categories": "merchant_category_id"}
 _SUMMARY_ITEMS = ("n_transactions", *_DISTINCT_COUNTS, "geo_match_coverage_pct")
 
-# What ``report_figures`` needs of a stored report.
-REPORT_SCHEMA = """
+# What ``report_figures`` needs of a stored report, apart from its open-ended lists.
+_FIXED_PARTS = """
     summary map<string, double>,
     date_range map<string, date>,
     missing_values map<string, struct<n_missing_total: double>>,
-    statuses array<struct<transaction_status_clean: string, n_rows: double>>,
-    flags map<string, double>,
-    geo_methods array<struct<geo_match_method: string, n_rows: double>>,
-    cities array<struct<province: string, city: string, n_rows: double>>"""
+    flags map<string, double>"""
 
 
 def audit_missing(raw: DataFrame, cleaning: Cleaning = DEFAULTS.cleaning) -> DataFrame:
@@ -134,20 +132,31 @@ def quality_report(
     }
 
 
-def report_figures(report: DataFrame) -> DataFrame:
-    """A report read under ``REPORT_SCHEMA`` as rows of ``section, item, value, date_value``."""
+def report_figures(report: DocumentLines) -> DataFrame:
+    """A stored report as rows of ``section, item, value, date_value``."""
 
-    def figures(section: str, entries: str, item: str, value: str = "NULL", day: str = "NULL") -> str:
-        figure = f"'section', '{section}', 'item', {item}, 'value', double({value}), 'date_value', date({day})"
-        return f"transform({entries}, e -> named_struct({figure}))"
+    def figure(section: str, item: str, value: str = "NULL", day: str = "NULL") -> str:
+        fields = f"'section', '{section}', 'item', {item}, 'value', double({value}), 'date_value', date({day})"
+        return f"named_struct({fields})"
 
+    def entries(section: str, part: str, value: str = "NULL", day: str = "NULL") -> str:
+        return f"transform(map_entries({part}), e -> {figure(section, 'e.key', value, day)})"
+
+    def listed(section: str, part: str, *columns: str) -> DataFrame:
+        rows = report.items([part], ", ".join([*(f"{column} string" for column in columns), "n_rows double"]))
+        item = f"concat_ws(' / ', {', '.join(columns)})"
+        return rows.selectExpr(f"{figure(section, item, 'n_rows')} AS figure").select("figure.*")
+
+    fixed = (
+        entries("summary", "summary", "e.value"),
+        entries("date_range", "date_range", day="e.value"),
+        entries("missing", "missing_values", "e.value.n_missing_total"),
+        entries("flag", "flags", "e.value"),
+    )
     sections = (
-        figures("summary", "map_entries(summary)", "e.key", "e.value"),
-        figures("date_range", "map_entries(date_range)", "e.key", day="e.value"),
-        figures("missing", "map_entries(missing_values)", "e.key", "e.value.n_missing_total"),
-        figures("status", "statuses", "e.transaction_status_clean", "e.n_rows"),
-        figures("flag", "map_entries(flags)", "e.key", "e.value"),
-        figures("geo_method", "geo_methods", "e.geo_match_method", "e.n_rows"),
-        figures("city", "cities", "concat(e.province, ' / ', e.city)", "e.n_rows"),
+        report.parts(_FIXED_PARTS).selectExpr(f"inline(concat({', '.join(fixed)}))"),
+        listed("status", "statuses", "transaction_status_clean"),
+        listed("geo_method", "geo_methods", "geo_match_method"),
+        listed("city", "cities", "province", "city"),
     )
-    return report.selectExpr(f"inline(concat({', '.join(sections)}))")
+    return reduce(DataFrame.union, sections)

@@ -91,7 +91,7 @@ def data_quality_report(spark: SparkSession, data_dir: str, settings: Settings =
     store = Store(spark, scratch_folder(spark, "quality"))
     report = audit.quality_report(data.raw, data.clean(), settings.cleaning, ids=data.standardized)
     store.write_document("report.json", report)
-    return audit.report_figures(store.scan_document("report.json", audit.REPORT_SCHEMA))
+    return audit.report_figures(store.open_document("report.json"))
 
 
 def _located(data: Dataset, locator: geography.Locator) -> DataFrame:

@@ -8,7 +8,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from paystrata.analysis.queries import merchant_promo_source, payment_comparison
-from paystrata.cleaning.audit import REPORT_SCHEMA, report_figures
+from paystrata.cleaning.audit import report_figures
 from paystrata.cleaning.queries import enrich_geo
 from paystrata.dataset import Dataset
 from paystrata.functions.sql import literal, stacked
@@ -78,7 +78,7 @@ def _sensitive_figures(spark: SparkSession, data_dir: str, settings: Settings) -
 def _reported_figures(spark: SparkSession, config: RunConfig) -> DataFrame:
     run_stages(spark, config, resume=True)
     store = Store(spark, config.output)
-    quality = report_figures(store.scan_document(outputs.QUALITY_REPORT, REPORT_SCHEMA))
+    quality = report_figures(store.open_document(outputs.QUALITY_REPORT))
     results = store.scan_document(outputs.RESULTS, _RESULTS_SCHEMA)
     headlines = results.select("headlines.*")
     numbers = [(literal(name), f"double({name})") for name, kind in headlines.dtypes if kind in ("bigint", "double")]

@@ -32,9 +32,16 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 @contextmanager
 def materialized(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
     """``materialize`` for a block only, so that a job that runs for weeks does not pile up copies."""
-    folder = _new_folder(rows.sparkSession, purpose)
+    with temporary_folder(rows.sparkSession, purpose) as folder:
+        yield _store(rows, folder)
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A ``scratch_folder`` for a block only."""
+    folder = _new_folder(spark, purpose)
     try:
-        yield _store(rows, folder.path)
+        yield folder.path
     finally:
         folder.remove()
 

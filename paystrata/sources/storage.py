@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from paystrata.sources import files
+from paystrata.sources.documents import DocumentLines, rendered_items
 
 # RFC 4180 quoting. Spark's defaults would trim values, treat backslashes as escapes and rewrite line breaks.
 _LOSSLESS_CSV = {
@@ -25,7 +26,7 @@ _LOSSLESS_CSV = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-# A longer section of a document is not held on the driver, but passes through it one partition at a time.
+# A longer section of a document is not collected: tasks render it, and its bytes are copied into the file.
 ROWS_IN_MEMORY = 10_000
 
 Section = list[dict[str, Any]] | DataFrame
@@ -96,8 +97,12 @@ class Store:
         return json.loads(files.read_text(self.spark, self._existing(name)))
 
     def scan_document(self, name: str, schema: str) -> DataFrame:
-        """The parts of a document that ``schema`` names, as one nested row."""
-        return self.spark.read.schema(schema).json(self._existing(name), multiLine=True, mode="FAILFAST")
+        """The parts of a document that ``schema`` names, as one nested row. For long lists, see ``open_document``."""
+        return self.open_document(name).parts(schema)
+
+    def open_document(self, name: str) -> DocumentLines:
+        """A document whose lists can be read as tables."""
+        return DocumentLines(self.spark, self._existing(name))
 
     def _json(self, value: Any, new_line: str) -> Iterator[str | bytes]:
         indented = f"{new_line}  "
@@ -109,10 +114,13 @@ class Store:
                 yield f"{',' if position else ''}{indented}{json.dumps(str(key), ensure_ascii=False)}: "
                 yield from self._json(item, indented)
             yield f"{new_line}}}"
-        elif isinstance(value, (list, tuple, DataFrame)):
-            items = (row.asDict(True) for row in value.toLocalIterator()) if isinstance(value, DataFrame) else value
+        elif isinstance(value, DataFrame):
+            yield "["
+            yield from rendered_items(value, indented.encode())
+            yield f"{new_line}]"
+        elif isinstance(value, (list, tuple)):
             yield "["
-            for position, item in enumerate(items):
+            for position, item in enumerate(value):
                 yield f"{',' if position else ''}{indented}{json.dumps(_plain(item), ensure_ascii=False)}"
             yield f"{new_line}]"
         else:

@@ -175,6 +175,32 @@ def test_a_document_is_one_strict_json_file(spark, tmp_path):
     assert json.loads((tmp_path / "report.json").read_text("utf-8")) == store.read_document("report.json") == wanted
 
 
+def test_long_sections_are_rendered_and_read_back_by_many_tasks(spark, tmp_path, monkeypatch):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "16k")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rows = session.range(2_000).orderBy("id", ascending=False)
+    rows = rows.selectExpr("id", r"'Bén\n\": [' AS text", "DATE '2024-03-01' AS day", "array(double('nan'), .5D) AS x")
+    monkeypatch.setattr(type(rows), "toLocalIterator", Mock(side_effect=AssertionError("Rows left the tasks")))
+    monkeypatch.setattr(storage.files, "_TRANSFER_BYTES", 1_001)
+    store = Store(session, str(tmp_path))
+    others = {"rows": [{"id": -1}], "none": rows.limit(0), "names": ['a": [', "]"], "note": "{"}
+    store.write_document("report.json", {"nested": {"rows": rows, "n": 7}, **others})
+
+    wanted = [{"id": n, "text": 'Bén\n": [', "day": "2024-03-01", "x": [None, 0.5]} for n in reversed(range(2_000))]
+    assert store.read_document("report.json") == {"nested": {"rows": wanted, "n": 7}, **others, "none": []}
+    report = store.open_document("report.json")
+    items = report.items(["nested", "rows"], "id bigint, text string, day string, x array<double>")
+    assert storage.records(items, sort=True) == wanted[::-1]
+    assert items.selectExpr("spark_partition_id()").distinct().count() > 1
+    assert report.items(["none"], "id bigint").isEmpty()
+    parts = report.parts("nested struct<n: int>, rows array<struct<id: int>>, names array<string>")
+    assert storage.records(parts) == [{"nested": {"n": 7}, "rows": [{"id": -1}], "names": others["names"]}]
+    store.write_document("outer.json", {"inner": store.include("report.json"), "after": 1})
+    parts = store.scan_document("outer.json", "inner struct<rows: array<struct<id: int>>>, after int")
+    assert storage.records(parts) == [{"inner": {"rows": [{"id": -1}]}, "after": 1}]
+
+
 def test_a_long_section_is_streamed_whole_and_a_failed_write_leaves_the_old_document(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(storage, "ROWS_IN_MEMORY", 3)
     store = Store(spark, str(tmp_path))
