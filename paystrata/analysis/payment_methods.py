@@ -29,7 +29,8 @@ METHOD_TOTALS = Subtotals(
 def payment_comparison(payments: DataFrame, analysis: Analysis = DEFAULTS.analysis) -> DataFrame:
     """Order value, discounts, refunds, failures and merchant fees of each method that has a purchase.
 
-    ``n_transactions`` counts only purchases that have an id. A method without a configured fee is free.
+    ``n_transactions`` counts only purchases that have an id. A method without a configured fee is free. One
+    without any readable amount has a null ``aov`` and ``mdr_cost``, and adds nothing to ``total_mdr_cost``.
     """
     return compare_methods(METHOD_TOTALS.of(payments), analysis)
 
@@ -39,7 +40,7 @@ def compare_methods(totals: DataFrame, analysis: Analysis = DEFAULTS.analysis) -
     methods = totals.where("n_valid > 0").selectExpr(
         "payment_method",
         "n_transactions",
-        f"{ratio('net_total', 'n_amounts')} AS aov",
+        "try_divide(net_total, n_amounts) AS aov",
         f"{ratio('n_discounted', 'n_valid')} AS discount_rate",
         f"{ratio('n_refunded', 'n_completed')} AS refund_rate",
         "n_failed / n_payments AS failure_rate",

@@ -19,6 +19,7 @@ _PAYMENTS = [
     payment(transaction_id="undated", user_id="undated", transaction_date="30/02/2024"),
     payment(transaction_id="old", user_id="old", transaction_date="29/2/2020"),
     payment(transaction_id="no amount", user_id="no amount", transaction_amount="1e999", discount_applied="YES"),
+    payment(transaction_id="unpriced", user_id="no amount", transaction_amount="n/a", payment_method="barter"),
     payment(transaction_id="plus", user_id="even", transaction_amount="+.5e3"),
     payment(transaction_id="minus", user_id="even", transaction_amount="-500."),
     payment(transaction_id="holiday", user_id="holiday", transaction_date="7/4/2024", user_agent="Android 07..1"),

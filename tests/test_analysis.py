@@ -9,6 +9,7 @@ from datetime import date
 import pytest
 
 from paystrata.analysis import categories, loyalty, merchants
+from paystrata.analysis.queries import payment_comparison
 from paystrata.dataset import Dataset
 from paystrata.features.proxies import TELLING_VALUES
 from paystrata.operators.crosstab import crosstab
@@ -138,6 +139,13 @@ def test_query_gives_the_values_worked_out_by_hand(answers, name):
     assert_rows(answers[name], *WORKED_OUT[name])
 
 
+def test_a_method_without_a_readable_amount_has_no_order_value_and_no_cost(spark, tmp_path):
+    rows = [payment(), payment(payment_method="credit_card", transaction_amount="n/a")]
+    methods = payment_comparison(spark, write_tables(tmp_path, raw_transactions=rows))
+    found = methods.select("payment_method", "aov", "mdr_cost", "total_mdr_cost").collect()
+    assert sorted(found) == [("balance", 1000, 7, 7), ("credit_card", None, None, 7)]
+
+
 def test_merchants_need_twenty_buyers_and_the_smaller_id_wins_the_last_place(spark):
     leaders = [(f"top{n:02d}", 40, 39 - n, 100, 10) for n in range(14)]
     others = [("tie-b", 20, 10, 10, 10), ("tie-a", 40, 20, 100, 0), ("small", 19, 19, 50, 50), (None, 50, 50, 100, 0)]
