@@ -16,7 +16,7 @@ from paystrata.cleaning.standardize import STANDARD_COLUMNS, standardize
 from paystrata.functions import text
 from paystrata.functions.sql import derive, named
 from paystrata.operators.concurrency import concurrently
-from paystrata.operators.skew import with_key_in, with_key_not_in
+from paystrata.operators.skew import with_key_not_in
 from paystrata.settings import DEFAULTS, Cleaning
 from paystrata.sources.files import child
 from paystrata.sources.keyed_table import KeyedTable
@@ -25,6 +25,7 @@ from paystrata.sources.scratch import materialize, materialized
 
 # ``row_source`` is kept, updated or inserted, always in comparison with the first export.
 MERGED_COLUMNS = (*EXPORT_COLUMNS, "transaction_status_clean", "row_source", "pull_row_id")
+CHANGE_COLUMNS = ("change", *EXPORT_COLUMNS, "transaction_status_clean", "pull_row_id")
 
 _VERSION = "struct(pulled_at, pull_row_id)"
 _STORED_COLUMNS = (*STANDARD_COLUMNS, "pulled_at", "pull_row_id", "row_source")
@@ -60,7 +61,10 @@ def pulls_without_id(pulls: DataFrame, cleaning: Cleaning = DEFAULTS.cleaning) -
 
 @dataclass(frozen=True)
 class PaymentStore:
-    """The stored payments in ``folder``, and beside them the pulled rows that lack an id to merge on."""
+    """The stored payments in ``folder``, and beside them the pulled rows that lack an id to merge on.
+
+    Both are bucketed by their ids, so a merge opens only the files that can hold the ids that it brings.
+    """
 
     spark: SparkSession
     folder: str
@@ -68,11 +72,11 @@ class PaymentStore:
 
     @property
     def payments(self) -> KeyedTable:
-        return KeyedTable(self.spark, child(self.folder, "payments"), "transaction_id")
+        return KeyedTable(self.spark, child(self.folder, "payments"), "transaction_id", bucket_by="transaction_id")
 
     @property
     def quarantine(self) -> KeyedTable:
-        return KeyedTable(self.spark, child(self.folder, "pulls_without_id"), "pull_row_id")
+        return KeyedTable(self.spark, child(self.folder, "pulls_without_id"), "pull_row_id", bucket_by="pull_row_id")
 
     def load_export(self, raw: DataFrame) -> None:
         """Store the first export, repeats and null ids included. Does nothing if it is stored already."""
@@ -88,10 +92,14 @@ class PaymentStore:
         """Upsert the versions in ``pulls`` that are newer than the stored ones. A stopped merge can be rerun."""
         concurrently(self.spark, {"upsert": lambda: self._upsert(pulls), "quarantine": lambda: self._set_aside(pulls)})
 
+    def change_feed(self, after: int = 0) -> DataFrame:
+        """The rows that the merges since version ``after`` removed and added, for systems that keep a copy."""
+        return self.payments.differences(after, self.payments.version()).selectExpr(*CHANGE_COLUMNS)
+
     def _upsert(self, pulls: DataFrame) -> None:
         with materialized(newest_versions(pulls, self.cleaning), "versions") as newest:
             held = (
-                with_key_in(self.payments.unresolved(), newest, "transaction_id")
+                self.payments.unresolved(among=newest)
                 .groupBy("transaction_id")
                 .agg(*named(held_version=f"max({_VERSION})", was_exported="bool_or(row_source != 'inserted')"))
             )
@@ -102,7 +110,8 @@ class PaymentStore:
     def _set_aside(self, pulls: DataFrame) -> None:
         unmatched = pulls_without_id(pulls, self.cleaning)
         if self.quarantine.version() is not None:
-            unmatched = unmatched.join(self.quarantine.unresolved().select("pull_row_id"), "pull_row_id", "left_anti")
+            held = self.quarantine.unresolved(among=unmatched.select("pull_row_id").distinct())
+            unmatched = unmatched.join(held.select("pull_row_id"), "pull_row_id", "left_anti")
         self.quarantine.upsert(unmatched)
 
 

@@ -130,6 +130,13 @@ def merge_later_pulls(
     return _merged(spark, data_dir, output_dir, settings).payments.read().selectExpr(*MERGED_COLUMNS)
 
 
+def payment_change_feed(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Every stored row that the later pulls removed, and every version that they added."""
+    return _merged(spark, data_dir, output_dir, settings).change_feed()
+
+
 def refresh_user_features(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:

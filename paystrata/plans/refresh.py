@@ -1,4 +1,4 @@
-"""Keeping per-user features in step with the stored payments, without rebuilding every user."""
+"""Keeping per-user features in step with the stored payments, without rebuilding or even reading every user."""
 
 from __future__ import annotations
 
@@ -7,10 +7,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paystrata.features.behaviour import ACTIVITY, QUALITY, VALUE, user_features
+from paystrata.features.behaviour import ACTIVITY, QUALITY, VALUE, measures_for, payment_columns, user_features
 from paystrata.features.payments import add_purchase_features
 from paystrata.functions.sql import derive
-from paystrata.operators.skew import lookup_join, with_key_in
+from paystrata.operators.skew import lookup_join
 from paystrata.plans.merge import PaymentStore
 from paystrata.settings import DEFAULTS, Settings
 from paystrata.sources.files import child
@@ -21,12 +21,17 @@ REFRESHED_FEATURES = ACTIVITY + VALUE + QUALITY
 
 # Recency moves for everyone whenever the last date does, so the date is stored and recency derived on reading.
 _STORED_FEATURES = tuple("last_date" if name == "recency_days" else name for name in REFRESHED_FEATURES)
+# One payment of one user. It is null for a payment without an id, which no pull can replace.
+_ENTRY = "concat(length(transaction_id), ':', transaction_id, coalesce(concat(':', user_id), ''))"
 
 
 @dataclass(frozen=True)
 class UserStore:
     """Activity, value and quality features, stored beside the payments that they describe.
 
+    The payments are bucketed by id, so the few columns behind the features are kept once more as a ``ledger``,
+    bucketed by user. A refresh opens only the buckets of the changed payments and of their users.
+
     Each version carries the number of the payments version that it reflects, so a refresh that is
     stopped, repeated or run after several merges always picks up exactly the outstanding changes.
     Payments without a user have a hidden row of their own, as they can hold the table's last date.
@@ -37,24 +42,24 @@ class UserStore:
 
     @property
     def users(self) -> KeyedTable:
-        return KeyedTable(self.source.spark, child(self.source.folder, "users"), "user_id")
+        return KeyedTable(self.source.spark, child(self.source.folder, "users"), "user_id", bucket_by="user_id")
+
+    @property
+    def ledger(self) -> KeyedTable:
+        return KeyedTable(self.source.spark, child(self.source.folder, "user_ledger"), "entry", bucket_by="user_id")
 
     def refresh(self) -> None:
         """Recompute the users who lost or gained a row since the last refresh, and delete those left with none."""
-        payments = self.source.payments
+        latest = self._update_ledger()
         if self.users.version() is None:
-            self.users.create(derive(self._features(payments.read(0)), refresh_status="'untouched'"))
-        done, latest = self.users.version(), payments.version()
-        if done == latest:
+            with materialized(self._features(self.ledger.read(0)), "users") as exported:
+                self.users.create(derive(exported, refresh_status="'untouched'"))
+        if (done := self.users.version()) == latest:
             return
 
-        pulled = payments.changes(after=done, until=latest)
-        ids = pulled.select("transaction_id").distinct()
-        replaced = payments.read(done, only=lambda rows: with_key_in(rows, ids, "transaction_id"))
-        owners = replaced.select("user_id").union(pulled.select("user_id")).distinct()
-        with materialized(owners, "owners") as affected:
-            exported = self.users.read(0).selectExpr("user_id", "true AS was_exported")
-            recomputed = self._features(payments.read(latest, only=lambda rows: with_key_in(rows, affected, "user_id")))
+        with materialized(self.ledger.changes(done, latest).select("user_id").distinct(), "owners") as affected:
+            exported = self.users.read(0, among=affected).selectExpr("user_id", "true AS was_exported")
+            recomputed = self._features(self.ledger.read(latest, among=affected))
             changes = lookup_join(affected, exported, "user_id").join(
                 recomputed.withColumnRenamed("user_id", "_user"), F.expr("user_id <=> _user"), "left"
             )
@@ -70,9 +75,30 @@ class UserStore:
         return current.where("user_id IS NOT NULL").selectExpr("user_id", "refresh_status", *REFRESHED_FEATURES)
 
     def superseded(self) -> list[str]:
-        """The folders of users and payments that neither a read nor the next refresh needs, for a retention job."""
-        return self.users.superseded() + self.source.payments.superseded(keep_from=self.users.version())
-
-    def _features(self, payments: DataFrame) -> DataFrame:
+        """The folders that neither a read nor the next refresh needs, for a retention job."""
+        return [
+            *self.users.superseded(),
+            *self.ledger.superseded(keep_from=self.users.version()),
+            *self.source.payments.superseded(keep_from=self.ledger.version()),
+        ]
+
+    def _update_ledger(self) -> int:
+        """Follow the payments to their latest version, and return that. A payment that changes hands moves along."""
+        payments = self.source.payments
+        if self.ledger.version() is None:
+            first = self.users.version() or 0
+            self.ledger.create(self._entries(payments.read(first)), first)
+        done, latest = self.ledger.version(), payments.version()
+        if done < latest:
+            entries = self._entries(payments.differences(done, latest), "change")
+            added_first = derive(entries, _rank="row_number() OVER (PARTITION BY entry ORDER BY change)")
+            self.ledger.upsert(added_first.where("_rank = 1").drop("_rank"), "change = 'removed'", version=latest)
+        return latest
+
+    def _entries(self, payments: DataFrame, *carried: str) -> DataFrame:
         purchases = add_purchase_features(payments, self.settings)
-        return user_features(purchases, _STORED_FEATURES, self.settings, keep_anonymous=True)
+        needed = payment_columns(measures_for(_STORED_FEATURES, self.settings), purchases.columns)
+        return purchases.selectExpr(f"{_ENTRY} AS entry", "user_id", *needed, *carried)
+
+    def _features(self, entries: DataFrame) -> DataFrame:
+        return user_features(entries, _STORED_FEATURES, self.settings, keep_anonymous=True)

@@ -48,7 +48,10 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     file_system, target = _resolve(spark, folder)
     if not file_system.exists(target):
         return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(target))
+    # The JVM joins the paths, as a call per name would take seconds in a folder of many buckets.
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.listStatus(target))
+    joined = getattr(spark._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(paths).mkString("\0")
+    return sorted(path.rpartition("/")[2] for path in joined.split("\0") if path)
 
 
 def write_text(spark: SparkSession, path: str, pieces: Iterable[str | bytes]) -> None:

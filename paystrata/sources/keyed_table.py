@@ -2,20 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 
 from paystrata.functions.sql import derive
-from paystrata.operators.skew import with_key_not_in
+from paystrata.operators.skew import with_key_in, with_key_not_in
 from paystrata.sources import files
+from paystrata.sources.buckets import count_buckets, paths_holding, read_buckets, write_buckets
 from paystrata.sources.scratch import materialized
 
-RowFilter = Callable[[DataFrame], DataFrame]
-
 # The kinds of folder, in the order in which those of one version sort. A digest holds all changes since the snapshot.
 _CHANGES, _DIGEST, _SNAPSHOT = _KINDS = "changes", "digest", "snapshot"
+_BOOKKEEPING = ("_deleted", "_version")
 
 
 @dataclass(frozen=True)
@@ -27,11 +27,15 @@ class KeyedTable:
     ``max_change_sets`` upserts the changes are merged among themselves, which keeps reads cheap. The
     snapshot is rewritten only once they reach ``rewrite_share`` of its rows, so that cost too is in
     proportion to what changed. Nothing is deleted; see ``superseded``. There must be one writer at a time.
+
+    With ``bucket_by``, which is the key or a column that the key determines, every folder is divided into
+    buckets. A read ``among`` some values of that column then opens only their buckets.
     """
 
     spark: SparkSession
     folder: str
     key: str
+    bucket_by: str | None = None
     max_change_sets: int = 24
     rewrite_share: float = 0.25
 
@@ -40,10 +44,10 @@ class KeyedTable:
         names = reversed(files.list_names(self.spark, self.folder))
         return next((_version_of(name) for name in names if self._is_complete(name)), None)
 
-    def create(self, rows: DataFrame) -> None:
+    def create(self, rows: DataFrame, version: int = 0) -> None:
         """Store the first version, whose keys may repeat or be null. Does nothing if there is one."""
         if self.version() is None:
-            self._write(rows, 0, _SNAPSHOT)
+            self._write(rows, version, _SNAPSHOT)
 
     def upsert(self, rows: DataFrame, deleted: str = "false", version: int | None = None) -> None:
         """Replace all rows of each key in ``rows`` by that one row, or by none where ``deleted`` holds.
@@ -63,28 +67,38 @@ class KeyedTable:
                 self._write(changes, number, _CHANGES)
                 self._compact()
 
-    def read(self, version: int | None = None, only: RowFilter = lambda rows: rows) -> DataFrame:
+    def read(self, version: int | None = None, among: DataFrame | None = None) -> DataFrame:
         """The table as of ``version``, by default the latest.
 
-        ``only`` filters the result, but is applied to the snapshot before its rows are checked for changes.
+        ``among`` has one row for each wanted value of the ``bucket_by`` column, or else of the key.
         """
-        snapshot_folder, *change_folders = self._folders(version)
-        snapshot = self.spark.read.parquet(snapshot_folder)
-        if not change_folders:
-            return only(snapshot)
-        newest = self._newest(change_folders)
-        unchanged = with_key_not_in(only(snapshot), newest, self.key)
-        return unchanged.union(only(newest.where("NOT _deleted").selectExpr(*snapshot.columns)))
-
-    def unresolved(self) -> DataFrame:
-        """The current rows together with some that they replaced. Unlike ``read`` it needs no join."""
-        return self.spark.read.parquet(*self._folders(None)).drop("_deleted", "_version")
+        folders = self._folders(version)
+        snapshot, changes = self._scan(folders, among)
+        if changes is None:
+            return snapshot
+        newest = changes if len(folders) == 2 else self._newest(changes)
+        unchanged = with_key_not_in(snapshot, newest, self.key)
+        return unchanged.union(newest.where("NOT _deleted").selectExpr(*snapshot.columns))
+
+    def unresolved(self, among: DataFrame | None = None) -> DataFrame:
+        """The current rows together with some that they replaced. Unlike ``read`` it does not join the versions."""
+        snapshot, changes = self._scan(self._folders(None), among)
+        return snapshot if changes is None else snapshot.union(changes.selectExpr(*snapshot.columns))
 
     def changes(self, after: int, until: int) -> DataFrame:
         """The rows that the versions above ``after`` and up to ``until`` wrote or deleted."""
-        names = [name for name in files.list_names(self.spark, self.folder) if name.endswith(_CHANGES)]
-        folders = [files.child(self.folder, name) for name in names if after < _version_of(name) <= until]
-        return self.spark.read.parquet(*folders).drop("_deleted", "_version")
+        return self._written(after, until).drop(*_BOOKKEEPING)
+
+    def differences(self, after: int, until: int) -> DataFrame:
+        """What turns version ``after`` into version ``until``: rows whose ``change`` is removed or added.
+
+        If the table is bucketed by its key, only the buckets of the changed keys are read.
+        """
+        newest = self._newest(self._written(after, until))
+        removed = derive(self.read(after, among=newest.select(self._looked_up_by).distinct()), change="'removed'")
+        if self._looked_up_by != self.key:
+            removed = with_key_in(removed, newest, self.key)
+        return removed.union(derive(newest.where("NOT _deleted"), change="'added'").selectExpr(*removed.columns))
 
     def superseded(self, keep_from: int | None = None) -> list[str]:
         """The folders that a retention job may remove, if versions before ``keep_from`` need not be read any more.
@@ -97,20 +111,42 @@ class KeyedTable:
         older = (files.child(self.folder, name) for name in names[1:] if _version_of(name) <= keep_from)
         return [folder for folder in older if folder not in needed]
 
+    @property
+    def _looked_up_by(self) -> str:
+        return self.bucket_by or self.key
+
+    def _scan(self, folders: list[str], among: DataFrame | None) -> tuple[DataFrame, DataFrame | None]:
+        """The wanted rows of the snapshot, and those of the later folders if any can hold one."""
+        whole = [[folder] for folder in folders]
+        in_snapshot, *in_changes = whole if among is None else paths_holding(among, self._looked_up_by, folders)
+
+        def wanted(paths: list[str]) -> DataFrame:
+            rows = read_buckets(self.spark, paths)
+            return rows if among is None else with_key_in(rows, among, self._looked_up_by)
+
+        snapshot = wanted(in_snapshot) if in_snapshot else read_buckets(self.spark, whole[0]).limit(0)
+        return snapshot, wanted(list(chain(*in_changes))) if any(in_changes) else None
+
+    def _written(self, after: int, until: int) -> DataFrame:
+        names = [name for name in files.list_names(self.spark, self.folder) if name.endswith(_CHANGES)]
+        names = [name for name in names if after < _version_of(name) <= until and self._is_complete(name)]
+        if not names:
+            return derive(self.read(after).limit(0), _deleted="false", _version="0L")
+        return read_buckets(self.spark, [files.child(self.folder, name) for name in names])
+
     def _compact(self) -> None:
         snapshot_folder, *change_folders = self._folders(None)
         if len(change_folders) < self.max_change_sets:
             return
-        n_stored, n_changed = (self.spark.read.parquet(*paths).count() for paths in ([snapshot_folder], change_folders))
-        if n_changed >= self.rewrite_share * n_stored:
+        snapshot, changes = (read_buckets(self.spark, paths) for paths in ([snapshot_folder], change_folders))
+        if changes.count() >= self.rewrite_share * snapshot.count():
             self._write(self.read(), self.version(), _SNAPSHOT)
         else:
-            self._write(self._newest(change_folders), self.version(), _DIGEST)
+            self._write(self._newest(changes), self.version(), _DIGEST)
 
-    def _newest(self, change_folders: list[str]) -> DataFrame:
-        changes = self.spark.read.parquet(*change_folders)
+    def _newest(self, changes: DataFrame) -> DataFrame:
         age = f"row_number() OVER (PARTITION BY {self.key} ORDER BY _version DESC)"
-        return changes if len(change_folders) == 1 else derive(changes, _age=age).where("_age = 1").drop("_age")
+        return derive(changes, _age=age).where("_age = 1").drop("_age")
 
     def _folders(self, version: int | None) -> list[str]:
         """The newest snapshot up to ``version``, followed by the newest digest after it and the changes after that."""
@@ -126,11 +162,9 @@ class KeyedTable:
     def _is_complete(self, name: str) -> bool:
         return name.endswith(_KINDS) and files.is_complete(self.spark, files.child(self.folder, name))
 
-    def _path(self, version: int, kind: str) -> str:
-        return files.child(self.folder, f"{version:010d}.{kind}")
-
     def _write(self, rows: DataFrame, version: int, kind: str) -> None:
-        files.replacing_writer(rows).parquet(self._path(version, kind))
+        n_buckets = count_buckets(rows.count()) if self.bucket_by else 1
+        write_buckets(rows, files.child(self.folder, f"{version:010d}.{kind}"), self._looked_up_by, n_buckets)
 
 
 def _version_of(folder_name: str) -> int:
