@@ -12,7 +12,10 @@ from pyspark.sql import SparkSession
 
 from paystrata.catalog import all_queries
 from paystrata.plans.config import load_config, load_settings
+from paystrata.plans.ingest import ingest_export
 from paystrata.plans.runner import STAGES, StageError, run_stages
+from paystrata.settings import DEFAULTS
+from paystrata.sources.storage import Store
 
 log = logging.getLogger("paystrata")
 
@@ -40,6 +43,12 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--resume", action="store_true", help="skip the stages that an earlier run finished")
     run.set_defaults(command=_run)
 
+    ingest = commands.add_parser("ingest", help="store a CSV export as a Parquet table, and quarantine broken records")
+    ingest.add_argument("export", help="a file, folder or glob")
+    ingest.add_argument("output_dir", help="the folder for raw_records, rejected_lines and unexpected_headers")
+    ingest.add_argument("--config", help="YAML or JSON file whose settings replace the defaults")
+    ingest.set_defaults(command=_ingest)
+
     query = commands.add_parser("query", help="run one query on a folder of Parquet input tables")
     query.add_argument("name", choices=list(all_queries()), metavar="name", help="see the list command")
     query.add_argument("data_dir", help="the folder with raw_transactions.parquet and the other tables")
@@ -57,6 +66,12 @@ def _run(options: argparse.Namespace) -> None:
     run_stages(_session(), config, only=options.stage, resume=options.resume)
 
 
+def _ingest(options: argparse.Namespace) -> None:
+    settings = load_settings(options.config) if options.config else DEFAULTS
+    outcomes = ingest_export(options.export, Store(_session(), options.output_dir), settings.cleaning)
+    outcomes.groupBy("line_status").count().orderBy("line_status").show()
+
+
 def _query(options: argparse.Namespace) -> None:
     query = all_queries()[options.name]
     if options.output_dir and "output_dir" not in inspect.signature(query).parameters:

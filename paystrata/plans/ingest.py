@@ -1,4 +1,4 @@
-"""Turning delivered CSV lines into the raw table, with broken lines set aside."""
+"""Turning CSV exports and delivered lines into the raw table, with broken records set aside."""
 
 from __future__ import annotations
 
@@ -11,7 +11,13 @@ from pyspark.sql import DataFrame
 from paystrata.functions.sql import named
 from paystrata.operators.concurrency import concurrently
 from paystrata.settings import DEFAULTS, Cleaning
-from paystrata.sources.csv_exports import IS_RECORD, parse_export_lines, unexpected_headers
+from paystrata.sources.csv_exports import (
+    IS_RECORD,
+    parse_export_lines,
+    read_unparsed_export,
+    unexpected_headers,
+    usual_header,
+)
 from paystrata.sources.schemas import EXPORT_COLUMNS
 from paystrata.sources.storage import Store
 
@@ -24,24 +30,31 @@ LINE_COLUMNS = ("line_id", "file_name", "line_status")
 log = logging.getLogger(__name__)
 
 
+def ingest_export(path: str, store: Store, cleaning: Cleaning = DEFAULTS.cleaning) -> DataFrame:
+    """``ingest_lines`` for the export files at ``path``, whose columns are found by name. Many tasks read one file."""
+    records = read_unparsed_export(store.spark, path, cleaning)
+    return ingest_lines(records, store, cleaning, usual_header(records, cleaning.csv_separator))
+
+
 def ingest_lines(
     lines: DataFrame, store: Store, cleaning: Cleaning = DEFAULTS.cleaning, header: Sequence[str] = EXPORT_COLUMNS
 ) -> DataFrame:
     """Replace the raw table, the quarantine and the header report in ``store``; return every record's outcome.
 
-    Short records are kept, since their last fields are often blank anyway. A rejected line is stored
-    with its file, number and original text, so that it can be repaired and delivered again.
+    Short records are kept, since their last fields are often blank anyway. A rejected one is stored
+    with its file, first line number and original text, so that it can be repaired and delivered again.
     """
     parsed = parse_export_lines(lines, cleaning.csv_separator, header)
+    outcome = (*LINE_COLUMNS, "n_lines")
     tables = {
-        RAW_TABLE: parsed.where("line_status != 'rejected'").selectExpr(*LINE_COLUMNS, *EXPORT_COLUMNS),
-        QUARANTINE: parsed.where("line_status = 'rejected'").selectExpr(*LINE_COLUMNS, "line_no", "line_text"),
+        RAW_TABLE: parsed.where("line_status != 'rejected'").selectExpr(*outcome, *EXPORT_COLUMNS),
+        QUARANTINE: parsed.where("line_status = 'rejected'").selectExpr(*outcome, "line_no", "line_text"),
         HEADER_REPORT: unexpected_headers(lines, cleaning.csv_separator, header),
     }
     stored = concurrently(store.spark, {name: partial(store.write_table, name, rows) for name, rows in tables.items()})
     if not stored[HEADER_REPORT].isEmpty():
         log.warning("Some files do not start with the 17 column names; see %s", store.path(HEADER_REPORT))
-    return stored[RAW_TABLE].unionByName(stored[QUARANTINE].selectExpr(*LINE_COLUMNS), allowMissingColumns=True)
+    return stored[RAW_TABLE].unionByName(stored[QUARANTINE].selectExpr(*outcome), allowMissingColumns=True)
 
 
 def account_for_lines(lines: DataFrame, quarantine: DataFrame, clean: DataFrame) -> DataFrame:

@@ -83,7 +83,7 @@ def ingest_csv_exports(
 ) -> DataFrame:
     """Every delivered CSV record as 17 text columns, marked ok, short or rejected."""
     config, store = _run_in(spark, data_dir, output_dir, settings)
-    return ingest_lines(config.inputs.read(spark, "export_lines"), store, settings.cleaning)
+    return ingest_lines(config.inputs.read(spark, "export_lines"), store, settings.cleaning).drop("n_lines")
 
 
 def clean_csv_deliveries(

@@ -24,18 +24,20 @@ from paystrata.segments.model import SegmentModel
 from paystrata.segments.scaling import fill_values
 from paystrata.segments.splits import RATE_INPUTS
 from paystrata.segments.training import train_model
-from paystrata.sources.csv_exports import read_export_lines, usual_header
 from paystrata.sources.schemas import EXPORT_COLUMNS
 from paystrata.sources.storage import Store, records
 
-_SET_ASIDE = {"n_quarantined_lines": ingest.QUARANTINE, "n_unexpected_headers": ingest.HEADER_REPORT}
+_SET_ASIDE = {
+    "n_quarantined_lines": (ingest.QUARANTINE, "coalesce(sum(n_lines), 0)"),
+    "n_unexpected_headers": (ingest.HEADER_REPORT, "count(*)"),
+}
 
 
 def clean_stage(spark: SparkSession, config: RunConfig) -> None:
     """Store the clean table and the quality report of the export.
 
-    CSV is ingested line by line first, so that a broken line is quarantined and counted without harming any other.
-    If the export is given as ``export_lines`` only, each clean row also keeps the file and line that it came from.
+    CSV is ingested first, so that broken records are quarantined and their lines counted. If the export is given as
+    ``export_lines`` only, each line is one record, and each clean row keeps the file and line that it came from.
     """
     store, data = Store(spark, config.output), Dataset(spark, config.inputs, config.settings)
     raw, ingestion = _ingested(data, store)
@@ -48,15 +50,15 @@ def _ingested(data: Dataset, store: Store) -> tuple[DataFrame, dict[str, int]]:
     """The raw rows, and how many lines and headers were set aside on the way."""
     inputs, cleaning = data.inputs, data.settings.cleaning
     if inputs.export_lines and not inputs.raw_transactions:
-        lines, header, carried = data.table("export_lines"), EXPORT_COLUMNS, ingest.LINE_COLUMNS
-    elif inputs.is_csv("raw_transactions") and not cleaning.csv_multiline:
-        lines = read_export_lines(data.spark, inputs.raw_transactions)
-        header, carried = usual_header(lines, cleaning.csv_separator), ()
+        ingest.ingest_lines(data.table("export_lines"), store, cleaning)
+        carried = ingest.LINE_COLUMNS
+    elif inputs.is_csv("raw_transactions"):
+        ingest.ingest_export(inputs.raw_transactions, store, cleaning)
+        carried = ()
     else:
         return data.raw, dict.fromkeys(_SET_ASIDE, 0)
-    ingest.ingest_lines(lines, store, cleaning, header)
-    raw = store.read_table(ingest.RAW_TABLE).select(*EXPORT_COLUMNS, *carried)
-    return raw, {item: store.read_table(table).count() for item, table in _SET_ASIDE.items()}
+    counts = {item: store.read_table(table).selectExpr(count).first()[0] for item, (table, count) in _SET_ASIDE.items()}
+    return store.read_table(ingest.RAW_TABLE).select(*EXPORT_COLUMNS, *carried), counts
 
 
 def enrich_payments(spark: SparkSession, config: RunConfig) -> DataFrame:

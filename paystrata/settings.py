@@ -16,8 +16,10 @@ class Cleaning:
     """How the raw text of an export is read."""
 
     csv_separator: str = ";"
-    # Lets quoted fields hold line breaks. A file is then read by one task, and a broken record fails the run.
-    csv_multiline: bool = False
+    # Whether quoted fields may hold line breaks. If not, a stray quote breaks only its own line.
+    csv_multiline: bool = True
+    # A record that runs on for longer is taken for an unclosed quote, and is quarantined in parts of about this size.
+    csv_max_record_bytes: int = 64 * 2**20
     # Lower-case texts that stand for "no value".
     missing_tokens: tuple[str, ...] = ("", "na", "n/a", "null", "none", "nan", "-", "?")
     payment_methods: tuple[str, ...] = ("balance", "credit_card")

@@ -11,37 +11,35 @@ from pyspark.sql import functions as F
 from paystrata.functions.sql import derive, literal, named
 from paystrata.operators.skew import lookup_join
 from paystrata.settings import DEFAULTS, Cleaning
-from paystrata.sources.schemas import EXPORT_COLUMNS, as_export
+from paystrata.sources.csv_records import read_export_records
+from paystrata.sources.schemas import EXPORT_COLUMNS
 from paystrata.sources.scratch import materialize
 
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 _WITHOUT_CARRIAGE_RETURN = r"if(endswith(line_text, '\r'), left(line_text, length(line_text) - 1), line_text)"
-IS_RECORD = f"line_no != 1 AND trim({_WITHOUT_CARRIAGE_RETURN}) != ''"
+_HAS_TEXT = f"trim({_WITHOUT_CARRIAGE_RETURN}) != ''"
+IS_RECORD = f"line_no != 1 AND {_HAS_TEXT}"
 
 
 def read_csv_export(spark: SparkSession, path: str, cleaning: Cleaning = DEFAULTS.cleaning) -> DataFrame:
     """Export files as the 17 text columns, found by their names, a blank field being the empty string.
 
     A broken record fails the read, as there is nowhere to set it aside; the clean stage quarantines it instead.
-    With ``csv_multiline`` a file is read by one task, and a short record or a differing header fails the read too.
     """
-    if not cleaning.csv_multiline:
-        lines = read_export_lines(spark, path)
-        parsed = parse_export_lines(lines, cleaning.csv_separator, usual_header(lines, cleaning.csv_separator))
-        complaint = "concat('Line ', line_no, ' of ', file_name, ' is broken; the clean stage can set it aside')"
-        return parsed.where(f"isnull(assert_true(line_status != 'rejected', {complaint}))").select(*EXPORT_COLUMNS)
+    lines = read_unparsed_export(spark, path, cleaning)
+    parsed = parse_export_lines(lines, cleaning.csv_separator, usual_header(lines, cleaning.csv_separator))
+    complaint = "concat('Line ', line_no, ' of ', file_name, ' is broken; the clean stage can set it aside')"
+    return parsed.where(f"isnull(assert_true(line_status != 'rejected', {complaint}))").select(*EXPORT_COLUMNS)
 
-    strict = {"mode": "FAILFAST", "unescapedQuoteHandling": "RAISE_ERROR", "columnPruning": False}
-    reader = spark.read.options(header=True, escape='"', enforceSchema=False, multiLine=True, **strict)
-    export = reader.csv(path, sep=cleaning.csv_separator).fillna("")
-    # A quote left open in the last field takes in the rest of the file without upsetting the number of fields.
-    closed = ~F.col(f"`{export.columns[-1]}`").contains("\n")
-    return as_export(export.where(F.assert_true(closed, f"A record in {path} has an unclosed quote").isNull()), path)
+
+def read_unparsed_export(spark: SparkSession, path: str, cleaning: Cleaning = DEFAULTS.cleaning) -> DataFrame:
+    """Whole records or single lines, as ``csv_multiline`` says. The functions below take either as their ``lines``."""
+    return read_export_records(spark, path, cleaning) if cleaning.csv_multiline else read_export_lines(spark, path)
 
 
 def usual_header(lines: DataFrame, separator: str = DEFAULTS.cleaning.csv_separator) -> tuple[str, ...]:
     """The column names that most files begin with. It is a ``ValueError`` if they lack one of the 17."""
-    headers = lines.where("line_no = 1").groupBy(*named(names=_header_names(separator))).count()
+    headers = _as_records(lines).where("is_header").groupBy(*named(names=_header_names(separator))).count()
     usual = headers.orderBy(F.desc("count"), F.expr(f"NOT names <=> {literal(EXPORT_COLUMNS)}"), "names").first()
     names = tuple(usual.names or ()) if usual else EXPORT_COLUMNS
     if absent := [name for name in EXPORT_COLUMNS if name not in names]:
@@ -78,7 +76,8 @@ def parse_export_lines(
     with all columns null, if it has more, an unclosed quote, or text right after a closing quote.
     Spark's CSV reader repairs such lines silently, which is why it is not used here.
     """
-    content = derive(lines.where(IS_RECORD), _record=_WITHOUT_CARRIAGE_RETURN)
+    records = _as_records(lines).where(f"NOT is_header AND (is_cut OR {_HAS_TEXT})")
+    content = derive(records, _record=f"if(is_cut, NULL, {_WITHOUT_CARRIAGE_RETURN})").drop("is_header", "is_cut")
     width = len(header)
     split = derive(
         derive(content, _fields=_fields("_record", separator)),
@@ -94,10 +93,17 @@ def unexpected_headers(
     lines: DataFrame, separator: str = DEFAULTS.cleaning.csv_separator, header: Sequence[str] = EXPORT_COLUMNS
 ) -> DataFrame:
     """The files whose first line is not ``header``, a byte order mark aside."""
-    wrong = lines.where("line_no = 1").where(f"NOT {_header_names(separator)} <=> {literal(header)}")
+    wrong = _as_records(lines).where("is_header").where(f"NOT {_header_names(separator)} <=> {literal(header)}")
     return wrong.selectExpr("file_name", "line_text AS header")
 
 
+def _as_records(lines: DataFrame) -> DataFrame:
+    """Single lines in the shape that ``read_export_records`` gives."""
+    if "is_header" in lines.columns:
+        return lines
+    return derive(lines, n_lines="1L", is_header="line_no = 1", is_cut="false")
+
+
 def _header_names(separator: str) -> str:
     return _fields(f"trim(LEADING {literal(_BYTE_ORDER_MARK)} FROM {_WITHOUT_CARRIAGE_RETURN})", separator)
 

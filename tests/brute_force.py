@@ -28,6 +28,24 @@ def split_csv_line(line: str) -> list[str] | None:
     return None if state == "quoted" else fields
 
 
+def split_csv_records(text: str) -> list[tuple[int, str]]:
+    """The first line number and the text of each record of a file, whose quoted fields may hold line feeds."""
+    found, record, state, first_line = [], "", "start", 1
+    for character in text.removesuffix("\n"):
+        if character == "\n" and state != "quoted":
+            found.append((first_line, record))
+            record, state, first_line = "", "start", first_line + record.count("\n") + 1
+            continue
+        record += character
+        if state == "quoted":
+            state = "closed" if character == '"' else "quoted"
+        elif character == ";":
+            state = "start"
+        else:
+            state = "quoted" if character == '"' and state != "plain" else "plain"
+    return [*found, (first_line, record)] if text else []
+
+
 def side_of_ring(lon: float, lat: float, ring: list[list[float]]) -> str:
     """Inside, outside or on, in exact arithmetic."""
     x, y, crossings = Fraction(lon), Fraction(lat), 0

@@ -32,7 +32,7 @@ from tests.building import column, frame, keyed, payment, pending, records
 
 HEADER = ";".join(EXPORT_COLUMNS)
 RECORD = ";".join(payment().values())
-MULTILINE = DEFAULTS.override({"cleaning": {"csv_multiline": True}})
+BY_LINE = DEFAULTS.override({"cleaning": {"csv_multiline": False}})
 
 
 def test_every_short_line_over_the_special_characters_parses_like_the_plain_parser(spark):
@@ -85,10 +85,10 @@ def test_a_csv_export_is_read_as_written_and_by_column_name(spark, tmp_path):
         writer = csv.DictWriter(export, [*reversed(EXPORT_COLUMNS), "extra"], delimiter=";")
         writer.writeheader()
         writer.writerows(rows)
-    assert records(Inputs(str(tmp_path / "export.csv")).read(spark, "raw_transactions", MULTILINE)) == rows
+    assert records(Inputs(str(tmp_path / "export.csv")).read(spark, "raw_transactions")) == rows
 
 
-@pytest.mark.parametrize("settings", [DEFAULTS, MULTILINE], ids=["by line", "multi-line"])
+@pytest.mark.parametrize("settings", [BY_LINE, DEFAULTS], ids=["by line", "multi-line"])
 @pytest.mark.parametrize("broken", ['t;"x' + ";" * 15, ";" * 16 + '"x', ";" * 17], ids=["quote", "last", "surplus"])
 def test_a_broken_record_fails_a_plain_read_instead_of_being_lost(spark, tmp_path, settings, broken):
     (tmp_path / "export.csv").write_text("\n".join([HEADER, RECORD, broken, RECORD, ""]))
@@ -105,7 +105,7 @@ def test_the_clean_stage_splits_a_csv_file_between_tasks_and_quarantines_its_bro
     (tmp_path / "export.csv").write_text("\r\n".join([";".join(reversed(EXPORT_COLUMNS)), *lines, ""]))
     small_blocks = spark.newSession()
     small_blocks.conf.set("spark.sql.files.maxPartitionBytes", "20000")
-    clean_stage(small_blocks, RunConfig(Inputs(str(tmp_path / "export.csv")), str(tmp_path / "out")))
+    clean_stage(small_blocks, RunConfig(Inputs(str(tmp_path / "export.csv")), str(tmp_path / "out"), settings=BY_LINE))
 
     store = Store(spark, str(tmp_path / "out"))
     clean = store.read_table(outputs.CLEAN)
