@@ -5,9 +5,10 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from paystrata.features.traits import TRAITS, trait_reliability
+from paystrata.functions.sql import literal, stacked
 from paystrata.sources.storage import records
 
 METHODOLOGY_SCHEMA = """attributes array<struct<
@@ -65,6 +66,8 @@ _PROXIES = {
     ),
 }
 _WITHOUT_CONFIDENCE = {"income": "income_proxy_tier", "industry": None}
+# For each attribute that has no proxy, what it would take to estimate it.
+_DATA_NEEDED = {"industry": "An occupation that users state themselves, or salary payments that name the employer."}
 
 
 def feature_metadata(users: DataFrame) -> dict[str, Any]:
@@ -76,6 +79,12 @@ def feature_metadata(users: DataFrame) -> dict[str, Any]:
     return {"n_users": users.count(), "n_features": len(users.columns) - 1, "trait_reliability": traits}
 
 
+def feasibility(spark: SparkSession) -> DataFrame:
+    """The attributes that are left without a proxy: ``attribute``, the ``reason``, and the ``data_needed`` for one."""
+    rows = [map(literal, (name, _PROXIES[name][0], needed)) for name, needed in _DATA_NEEDED.items()]
+    return spark.sql(f"SELECT {stacked(['attribute', 'reason', 'data_needed'], rows)}")
+
+
 def methodology(metadata: Mapping[str, Any], coverage: Iterable[Mapping[str, Any]]) -> dict[str, Any]:
     """The report's section on these unvalidated heuristics, from ``feature_metadata`` and ``proxy_coverage``."""
     shares = {(row["section"], row["item"]): row["share"] for row in coverage}

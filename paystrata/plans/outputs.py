@@ -7,6 +7,7 @@ ENRICHED = "transactions_enriched"
 USERS = "user_features"
 USER_MEASURES = "user_measures"
 DICTIONARY = "feature_dictionary"
+FEASIBILITY = "demographic_feasibility"
 FEATURE_META = "feature_meta.json"
 
 MODEL = "segment_model"

@@ -50,7 +50,14 @@ STAGES = {
         stages.features_stage,
         inputs=("merchant_categories",),
         reads=(outputs.CLEAN,),
-        writes=(outputs.ENRICHED, outputs.USERS, outputs.USER_MEASURES, outputs.DICTIONARY, outputs.FEATURE_META),
+        writes=(
+            outputs.ENRICHED,
+            outputs.USERS,
+            outputs.USER_MEASURES,
+            outputs.DICTIONARY,
+            outputs.FEASIBILITY,
+            outputs.FEATURE_META,
+        ),
     ),
     "segment": Stage(
         stages.segment_stage,

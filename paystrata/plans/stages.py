@@ -11,7 +11,7 @@ from paystrata.cleaning.clean import CLEAN_COLUMNS
 from paystrata.dataset import Dataset
 from paystrata.features import dictionary
 from paystrata.features.behaviour import user_features
-from paystrata.features.methodology import feature_metadata
+from paystrata.features.methodology import feasibility, feature_metadata
 from paystrata.features.payments import enrich
 from paystrata.features.user_table import complete_user_table, user_table_inputs
 from paystrata.operators.concurrency import concurrently
@@ -77,6 +77,7 @@ def features_stage(spark: SparkSession, config: RunConfig) -> None:
     users = store.write_table(outputs.USERS, complete_user_table(measured, settings))
     jobs = {
         "dictionary": partial(dictionary.publish, store, outputs.DICTIONARY, users, settings),
+        "feasibility": partial(store.write_csv, outputs.FEASIBILITY, feasibility(spark), compression="none"),
         "measures": partial(store.write_table, outputs.USER_MEASURES, measured.select("user_id", *RATE_INPUTS)),
         "metadata": lambda: store.write_document(outputs.FEATURE_META, feature_metadata(users)),
     }

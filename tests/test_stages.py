@@ -200,6 +200,12 @@ def test_the_stored_model_reproduces_the_stored_segments(spark, finished_run):
     assert store.read_document(outputs.FEATURE_META)["n_features"] == 97
 
 
+def test_the_attributes_without_a_proxy_are_stored_with_the_data_that_they_need(finished_run):
+    (table,) = Path(finished_run).glob(f"**/{outputs.FEASIBILITY}/*.csv")
+    (row,) = csv.DictReader(table.read_text(encoding="utf-8").splitlines())
+    assert row["attribute"] == "industry" and row["reason"] and "employer" in row["data_needed"]
+
+
 def test_every_section_of_the_report_equals_its_sql_statement(finished_run):
     report = json.loads((finished_run / "out" / outputs.RESULTS).read_text("utf-8"))
     expected = Expected(finished_run, finished_run / "out" / outputs.MODEL)
