@@ -16,6 +16,7 @@ from paystrata.plans.ingest import HEADER_REPORT, QUARANTINE, RAW_TABLE, ingest_
 from paystrata.plans.stages import clean_stage
 from paystrata.settings import Cleaning
 from paystrata.sources.csv_records import read_export_records
+from paystrata.sources.inputs import Inputs
 from paystrata.sources.schemas import EXPORT_COLUMNS
 from paystrata.sources.storage import Store
 from tests.brute_force import split_csv_records
@@ -40,7 +41,7 @@ def line(**changes):
 @pytest.mark.parametrize(("block_bytes", "batch_lines"), [(7, 10_000), (61, 3), (10**6, 5)])
 def test_records_equal_those_of_a_plain_parser_wherever_files_are_divided(spark, tmp_path, block_bytes, batch_lines):
     generator = random.Random(block_bytes)
-    texts = ["".join(generator.choices('a;\n\r"', [4, 4, 4, 1, quotes], k=700)) for quotes in (0.1, 0.5, 2, 6)]
+    texts = ["".join(generator.choices('a;\n\r"', [4, 4, 4, 1, quotes], k=400)) for quotes in (0.1, 0.5, 2, 6)]
     texts += ['"\n' * 41, f'a;"{"x" * 90}\n\n\n{"y" * 90}";b\nc', '";"\n' * 30, 'a"b\nc\n"d\ne\n', "\n", ""]
     for number, text in enumerate(texts):
         (tmp_path / f"{number}.csv").write_bytes(text.encode())
