@@ -55,6 +55,7 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("--config", help="YAML or JSON file whose settings replace the defaults")
     query.add_argument("--save", help="write the result to this new Parquet folder instead of showing its first rows")
     query.add_argument("--output-dir", help="where a storing or streaming job keeps its tables between runs")
+    query.add_argument("--since", metavar="YYYY-MM", help="the first month that a backfill stores")
     query.set_defaults(command=_query)
 
     commands.add_parser("list", help="list the queries").set_defaults(command=_list)
@@ -76,7 +77,10 @@ def _query(options: argparse.Namespace) -> None:
     query = all_queries()[options.name]
     if options.output_dir and "output_dir" not in inspect.signature(query).parameters:
         raise SystemExit(f"{options.name} stores nothing; use --save to keep its result")
-    chosen = {"output_dir": options.output_dir, "settings": options.config and load_settings(options.config)}
+    if options.since and "since" not in inspect.signature(query).parameters:
+        raise SystemExit(f"{options.name} is not a backfill, so --since does not apply")
+    settings = options.config and load_settings(options.config)
+    chosen = {"output_dir": options.output_dir, "since": options.since, "settings": settings}
     result = query(_session(), options.data_dir, **{name: value for name, value in chosen.items() if value})
     if options.save:
         result.write.parquet(options.save)

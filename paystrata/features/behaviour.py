@@ -70,13 +70,13 @@ def user_features(
     will be read more than once. ``keep_anonymous`` adds a row with a null id for the payments without a
     user. ``heavy_users`` is the result of ``heavy_keys``, if the caller has it already.
     """
-    formulas = _formulas_for(columns, settings)
+    formulas = formulas_for(columns, settings)
     measures = measures_for(formulas, settings)
     rows = payments.selectExpr("user_id", *payment_columns(measures, payments.columns))
     summary = summarize_by(rows, "user_id", measures, heavy_users)
 
     # Features that compare a user with the whole table must wait until all users are summarised and stored.
-    overall = _used(OVERALL, formulas)
+    overall = overall_figures(formulas)
     waiting = {name: formula for name, formula in formulas.items() if _used(OVERALL, {name: formula})}
     ready = {name: formula for name, formula in formulas.items() if name not in waiting}
     users = _select(summary, ready | {name: name for name in _used(measures.formulas, waiting | overall)})
@@ -90,10 +90,27 @@ def user_features(
     return _select(users, {name: waiting.get(name, name) for name in formulas})
 
 
+def formulas_for(columns: Iterable[str], settings: Settings) -> dict[str, str]:
+    """Each of the given features as a formula over the measures and the ``overall_figures``."""
+    known = {name: name for name in (*user_measures(settings).formulas, *OVERALL)}
+    for family in (_activity(), _value(), _categories(settings), _places(), _payment(), _quality(), _devices()):
+        known |= family
+    known |= _timing(settings)
+    columns = list(columns)
+    if unknown := [name for name in columns if name not in known]:
+        raise ValueError(f"Unknown user features {unknown}")
+    return {name: known[name] for name in columns}
+
+
+def overall_figures(formulas: Mapping[str, str]) -> dict[str, str]:
+    """The figures of the whole table that ``formulas`` use, as aggregates of the users' measures."""
+    return _used(OVERALL, formulas)
+
+
 def measures_for(columns: Iterable[str], settings: Settings = DEFAULTS) -> Measures:
     """The measures that the given features are computed from."""
-    formulas = _formulas_for(columns, settings)
-    formulas |= _used(OVERALL, formulas)
+    formulas = formulas_for(columns, settings)
+    formulas |= overall_figures(formulas)
     known = user_measures(settings)
     return Measures(_used(known.totals, formulas), _used(known.tallies, formulas), _used(known.medians, formulas))
 
@@ -113,17 +130,6 @@ def _used(definitions: Mapping[str, Any], formulas: Mapping[str, str]) -> dict[s
     return {name: definition for name, definition in definitions.items() if name in words}
 
 
-def _formulas_for(columns: Iterable[str], settings: Settings) -> dict[str, str]:
-    known = {name: name for name in (*user_measures(settings).formulas, *OVERALL)}
-    for family in (_activity(), _value(), _categories(settings), _places(), _payment(), _quality(), _devices()):
-        known |= family
-    known |= _timing(settings)
-    columns = list(columns)
-    if unknown := [name for name in columns if name not in known]:
-        raise ValueError(f"Unknown user features {unknown}")
-    return {name: known[name] for name in columns}
-
-
 def _activity() -> dict[str, str]:
     """Over payments of any status. Burstiness is (sd - mean) / (sd + mean) of the gaps, here times their number."""
     n_gaps, tenure = "greatest(n_dated - 1, 0)", "bigint(datediff(last_date, first_date))"
@@ -206,7 +212,7 @@ def _quality() -> dict[str, str]:
 def _timing(settings: Settings) -> dict[str, str]:
     """The lift compares daily purchases inside and outside the holiday, and is infinite with none outside."""
     holiday_days = settings.calendar.lebaran_days
-    other_days = f"greatest(buying_days - {holiday_days}, 1)"
+    other_days = f"greatest(datediff(last_purchase, first_purchase) + 1 - {holiday_days}, 1)"
     return {
         "weekend_share": ratio("n_on_weekend", "n_valid"),
         "payday_share": ratio("n_around_payday", "n_valid"),

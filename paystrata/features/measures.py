@@ -69,7 +69,8 @@ def user_measures(settings: Settings) -> Measures:
         "n_on_weekend": _count_valid("is_weekend"),
         "n_around_payday": _count_valid("is_payday_window"),
         "n_in_lebaran": _count_valid("is_lebaran_period"),
-        "buying_days": f"datediff(max({_if_valid('transaction_date')}), min({_if_valid('transaction_date')})) + 1",
+        "first_purchase": f"min({_if_valid('transaction_date')})",
+        "last_purchase": f"max({_if_valid('transaction_date')})",
         **{f"n_{name}": _count_valid(one_of("merchant_category_id", codes)) for name, codes in code_sets.items()},
         **{f"n_group_{slug(name)}": _count_valid(f"mcc_group = {literal(name)}") for name in categories.groups},
     }

@@ -20,6 +20,7 @@ from paystrata.operators.moments import correlations, principal_components
 from paystrata.plans.merge import apply_pulls
 from paystrata.profiling.blanks import pending_classes
 from paystrata.segments import labels, profiles, scaling, splits, training
+from paystrata.segments.history import SegmentHistory
 from paystrata.segments.model import SegmentModel
 from paystrata.settings import DEFAULTS, Settings
 from paystrata.sources.scratch import materialize, scratch_folder
@@ -106,6 +107,19 @@ def segment_migration(spark: SparkSession, data_dir: str, settings: Settings = D
     return profiles.segment_migration(model.score(before), model.score(ready["after"]))
 
 
+def backfill_segment_history(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    since: str | None = None,
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
+    """Every user's inputs and segment as of each month's end, stored by month; ``since`` leaves earlier months be."""
+    history = SegmentHistory(spark, output_dir or scratch_folder(spark, "outputs"), settings)
+    model = SegmentModel.load(spark, data_dir, settings.segmentation)
+    return history.backfill(Dataset.in_folder(spark, data_dir, settings).payments(), model, since)
+
+
 def attach_segments(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every payment tagged with its user's segment."""
     payments = Dataset.in_folder(spark, data_dir, settings).payments()
