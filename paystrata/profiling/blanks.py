@@ -18,6 +18,13 @@ from paystrata.operators.quantiles import exact_quantiles
 from paystrata.settings import DEFAULTS, Cleaning
 from paystrata.sources.schemas import EXPORT_COLUMNS
 
+# What is counted as a contradiction in the raw text.
+CONTRADICTIONS = {
+    "n_failed_with_rating": f"transaction_status = 'failed' AND NOT {is_blank('merchant_rating')}",
+    "n_refund_on_failed": "transaction_status = 'failed' AND is_refunded = 'yes'",
+    "n_discount_zero_promo": f"discount_applied = 'yes' AND {one_of('promo_amount', [None, '', '0', '0.0'])}",
+}
+
 _BLANK_STATUS = is_blank("transaction_status")
 _STATUS_GROUPS = ("completed", "failed", "blank")
 
@@ -74,13 +81,7 @@ def users_by_pending_class(raw: DataFrame, cleaning: Cleaning = DEFAULTS.cleanin
 
 def raw_inconsistencies(raw: DataFrame) -> DataFrame:
     """One row counting ratings and refunds on failed payments and discounts without money, text as written."""
-    failed = "transaction_status = 'failed'"
-    rated = f"count_if({failed} AND NOT {is_blank('merchant_rating')})"
-    no_promo = one_of("promo_amount", [None, "", "0", "0.0"])
-    return raw.selectExpr(
-        f"count_if({failed}) AS n_failed",
-        f"{rated} AS n_failed_with_rating",
-        f"try_divide({rated}, count_if({failed})) AS failed_rating_share",
-        f"count_if({failed} AND is_refunded = 'yes') AS n_refund_on_failed",
-        f"count_if(discount_applied = 'yes' AND {no_promo}) AS n_discount_zero_promo",
-    )
+    conditions = {"n_failed": "transaction_status = 'failed'", **CONTRADICTIONS}
+    counts = raw.select(*named(**{name: f"count_if({condition})" for name, condition in conditions.items()}))
+    share = "try_divide(n_failed_with_rating, n_failed) AS failed_rating_share"
+    return counts.selectExpr(*counts.columns[:2], share, *counts.columns[2:])

@@ -7,8 +7,19 @@ from pyspark.sql import DataFrame, SparkSession
 from paystrata.cleaning.flags import flag_duplicates
 from paystrata.cleaning.geography import add_coordinates
 from paystrata.dataset import Dataset
-from paystrata.profiling import blanks, distributions, sketches
+from paystrata.profiling import blank_policies, blanks, claims, distributions, sketches
+from paystrata.segments.model import SegmentModel
 from paystrata.settings import DEFAULTS, Settings
+from paystrata.sources.scratch import scratch_folder
+from paystrata.sources.storage import Store
+
+
+def audit_export_claims(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Which of the configured claims about the raw export hold, and which it contradicts."""
+    store = Store(spark, output_dir or scratch_folder(spark, "outputs"))
+    return claims.audit_claims(Dataset.in_folder(spark, data_dir, settings), store)
 
 
 def daily_volume(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -36,6 +47,12 @@ def user_pending_classes(spark: SparkSession, data_dir: str, settings: Settings
     return blanks.users_by_pending_class(Dataset.in_folder(spark, data_dir, settings).raw, settings.cleaning)
 
 
+def blank_status_impact(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """What keeping, dropping or failing the blank statuses does to users, failure rates and the saved segments."""
+    model = SegmentModel.load(spark, data_dir, settings.segmentation)
+    return blank_policies.blank_status_impact(Dataset.in_folder(spark, data_dir, settings).raw, model, settings)
+
+
 def raw_inconsistency_counts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The contradictions in the untouched export."""
     return blanks.raw_inconsistencies(Dataset.in_folder(spark, data_dir, settings).raw)

@@ -188,6 +188,27 @@ class Analysis:
     map_seed: int = 42
 
 
+@dataclass(frozen=True)
+class Claims:
+    """What the supplier has written about the export. An audit compares each value with the export's own."""
+
+    n_transactions: int = 278_932
+    n_users: int = 24_321
+    n_merchants: int = 6_489
+    n_mcc_categories: int = 21
+    first_date: date = date(2024, 3, 1)
+    last_date: date = date(2024, 5, 31)
+    n_missing: int = 0
+    n_failed_with_rating: int = 14_025
+    n_refund_on_failed: int = 708
+    n_discount_zero_promo: int = 218
+    holiday_lift: float = 2.5
+    n_cities: int = 9
+    n_provinces: int = 6
+    # The lift is a rounded figure; all other claims must hold exactly.
+    holiday_lift_tolerance: float = 0.05
+
+
 @dataclass(frozen=True)
 class Settings:
     cleaning: Cleaning = field(default_factory=Cleaning)
@@ -197,6 +218,7 @@ class Settings:
     proxies: Proxies = field(default_factory=Proxies)
     segmentation: Segmentation = field(default_factory=Segmentation)
     analysis: Analysis = field(default_factory=Analysis)
+    claims: Claims = field(default_factory=Claims)
 
     def override(self, values: Mapping[str, Any]) -> Settings:
         """A copy with the nested ``values`` applied. A misspelt name is an error."""
