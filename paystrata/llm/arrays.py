@@ -25,6 +25,14 @@ def as_text(values: pa.Array) -> pa.StringArray:
     return values.cast(pa.binary()).view(pa.string())
 
 
+def as_unicode(texts: pa.LargeBinaryArray) -> pa.LargeStringArray:
+    """Bytes as text, with a replacement character for each broken UTF-8 sequence."""
+    try:
+        return texts.cast(pa.large_string())
+    except pa.ArrowInvalid:
+        return pa.array([text.decode(errors="replace") for text in texts.to_pylist()], pa.large_string())
+
+
 def chunks(texts: pa.Array | pa.ChunkedArray, chunk_bytes: int = CHUNK_BYTES) -> Iterator[pa.LargeBinaryArray]:
     """``as_bytes`` in one or more slices of whole texts; a slice exceeds ``chunk_bytes`` by its last text at most."""
     values = as_bytes(texts)

@@ -13,6 +13,9 @@ from paystrata.session import set_defaults
 from paystrata.sources.scratch import materialize
 
 RUN_COPIES = 4_096
+# The words of ``text`` as an array, and joined by single spaces.
+WORDS = r"array_remove(split(coalesce(text, ''), '[ \\t-\\r]+'), '')"
+SINGLY_SPACED = r"trim(regexp_replace(coalesce(text, ''), '[ \\t-\\r]{2,}|[\\t-\\r]', ' '))"
 
 # A batch of texts is buffered several times on both sides of a Python call, all of it outside the JVM's heap.
 _SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "6m"}

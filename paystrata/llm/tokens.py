@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from paystrata.llm.arrays import chunks, offsets_of, pack, release_memory, unpack
+from paystrata.llm.arrays import as_unicode, chunks, offsets_of, pack, release_memory, unpack
 from paystrata.llm.frames import text_column
 from paystrata.sources import files
 
@@ -27,16 +27,20 @@ _PIECES_PER_CALL = 200
 _SPACE_LEADS = (*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3)
 
 
+def tokenizer_file(name: str) -> str:
+    """The path of a file in the local folder that ``TOKENIZER_DIR`` names."""
+    if "TOKENIZER_DIR" not in os.environ:
+        raise ValueError("Give the path of a tokenizer file, or set TOKENIZER_DIR")
+    return files.child(f"file://{os.path.abspath(os.environ['TOKENIZER_DIR'])}", name)
+
+
 def broadcast_tokenizer(spark: SparkSession, path: str | None = None) -> Broadcast:
     """Send a tokenizer file, whose size is that of its vocabulary, to the executors.
 
     By default it is ``DEFAULT_TOKENIZER_FILE`` in the local folder that ``TOKENIZER_DIR`` names.
     """
-    if path is None:
-        if "TOKENIZER_DIR" not in os.environ:
-            raise ValueError("Give the path of a tokenizer file, or set TOKENIZER_DIR")
-        path = files.child(f"file://{os.path.abspath(os.environ['TOKENIZER_DIR'])}", DEFAULT_TOKENIZER_FILE)
-    return spark.sparkContext.broadcast({"definition": files.read_text(spark, path)})
+    definition = files.read_text(spark, path or tokenizer_file(DEFAULT_TOKENIZER_FILE))
+    return spark.sparkContext.broadcast({"definition": definition})
 
 
 def worker_encoder(tokenizer: Broadcast) -> Encoder:
@@ -96,7 +100,7 @@ class Encoder:
             if self._by_piece:
                 yield self._encode_by_piece(chunk)
             else:
-                ids = self._call(_decoded(chunk).to_pylist())
+                ids = self._call(as_unicode(chunk).to_pylist())
                 yield ids.offsets.to_numpy(), ids.values.to_numpy()
             release_memory()
 
@@ -126,7 +130,7 @@ class Encoder:
 
     def _encode_pieces(self, pieces: pa.LargeBinaryArray) -> pa.LargeListArray:
         """Pieces that begin at a cut share calls, and the lengths of the tokens tell whose they are."""
-        offsets, data = unpack(_decoded(pieces).view(pa.large_binary()))
+        offsets, data = unpack(as_unicode(pieces).view(pa.large_binary()))
         begins_word = self._begins_word[data.take(offsets[:-1] + 1, mode="clip")] & (np.diff(offsets) > 1)
         joins = (data[offsets[:-1]] == 0x20) & begins_word & (np.arange(len(pieces)) % _PIECES_PER_CALL > 0)
         ids = self._call(pack(offsets[np.append(~joins, True)], data).view(pa.large_string()).to_pylist()).values
@@ -142,14 +146,6 @@ class Encoder:
         self._came_again = np.zeros(len(self._pieces), bool)
 
 
-def _decoded(texts: pa.LargeBinaryArray) -> pa.LargeStringArray:
-    """Bytes as text, with a replacement character for each broken UTF-8 sequence."""
-    try:
-        return texts.cast(pa.large_string())
-    except pa.ArrowInvalid:
-        return pa.array([text.decode(errors="replace") for text in texts.to_pylist()], pa.large_string())
-
-
 def _splits_before_words(parts: dict) -> bool:
     """Whether a tokenizer definition is a byte-level BPE with the standard word pattern and nothing else."""
     splitter, model = parts["pre_tokenizer"] or {}, parts["model"]

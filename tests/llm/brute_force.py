@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
+import base64
 import os
 from collections import Counter, defaultdict
+from functools import cache
+from hashlib import sha256
 from itertools import combinations
 from pathlib import Path
 
+import numpy as np
+import tiktoken
 from tokenizers import Tokenizer
 
+from paystrata.llm.bpe import DEFAULT_RANKS_FILE, SPLIT_PATTERN
 from paystrata.llm.tokens import DEFAULT_TOKENIZER_FILE
 from tests.llm.corpora import lower_ascii, smallest_reachable, words_of
 
@@ -62,3 +68,38 @@ def plain_ids(texts, name=DEFAULT_TOKENIZER_FILE):
     tokenizer = Tokenizer.from_str(definition(name))
     encodings = tokenizer.encode_batch([text or "" for text in texts], add_special_tokens=False)
     return [encoding.ids for encoding in encodings]
+
+
+@cache
+def rank_encoding(name=DEFAULT_RANKS_FILE):
+    ranks = {base64.b64decode(token): int(rank) for token, rank in map(str.split, definition(name).splitlines())}
+    return tiktoken.Encoding(name, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+
+
+def runs_of(words, min_words=6, min_repeats=4):
+    """Every stretch of matches at every distance, if no smaller distance matches all along it."""
+    numbers = {word: number for number, word in enumerate(words)}
+    codes, runs = np.array([numbers[word] for word in words]), []
+    for period in range(1, len(words) // min_repeats + 1):
+        edges = np.flatnonzero(np.diff(codes[period:] == codes[:-period], prepend=False, append=False))
+        starts, ends = edges[::2], edges[1::2] + period
+        long_enough = ends - starts >= max(min_words, min_repeats * period)
+        for start, end in zip(starts[long_enough].tolist(), ends[long_enough].tolist()):
+            if not any(np.array_equal(codes[start + q : end], codes[start : end - q]) for q in range(1, period)):
+                runs.append((start, end - start, period))
+    return sorted(runs, key=lambda run: (run[0], run[2]))
+
+
+def collapsed(words, runs):
+    dropped = {place for start, length, period in runs for place in range(start + period, start + length)}
+    return [word for place, word in enumerate(words) if place not in dropped]
+
+
+def run_summary(doc_id, words):
+    runs = runs_of(words)
+    longest = max(runs, key=lambda run: run[1], default=None)
+    described = (*longest, 1_000 * longest[1] // longest[2]) if longest else (None,) * 4
+    rest = collapsed(words, runs)
+    listed = "".join(f"{start},{length},{period}\n" for start, length, period in runs)
+    digests = (sha256(text.encode()).hexdigest() for text in (listed, " ".join(rest)))
+    return doc_id, len(runs), *described, *digests, len(words), len(words) - len(rest)
