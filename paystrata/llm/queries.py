@@ -3,9 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from paystrata.functions.sql import derive
 from paystrata.llm import recipe
+from paystrata.llm.bpe import BytePairCoder
 from paystrata.llm.embeddings import find_similar_embeddings
+from paystrata.llm.filter_audit import FilterAudit
+from paystrata.llm.frames import SINGLY_SPACED
 from paystrata.llm.lines import remove_duplicate_lines
 from paystrata.llm.minhash import find_near_duplicates
 from paystrata.llm.pii import corpus_key, pseudonymize
@@ -23,8 +28,7 @@ _KEPT_DIGEST = "sha2(coalesce(text, ''), 256) AS kept_sha256"
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to passages of 13 words from earlier ones, and a digest of the rest."""
     remaining = remove_repeated_passages(_documents(spark, data_dir))
-    words = r"trim(regexp_replace(coalesce(text, ''), '[ \\t-\\r]{2,}|[\\t-\\r]', ' '))"
-    return remaining.selectExpr("doc_id", "n_words", "n_removed", f"sha2({words}, 256) AS kept_sha256")
+    return remaining.selectExpr("doc_id", "n_words", "n_removed", f"sha2({SINGLY_SPACED}, 256) AS kept_sha256")
 
 
 def embedding_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,5 +87,21 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.selectExpr("doc_id", f"{recipe.HELD_OUT} AS held_out", "score", predicted)
 
 
+def filter_interactions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """For each language, what each of five filters removes and costs at each step of each of their 120 orders."""
+    audit = FilterAudit.build(_documents(spark, data_dir, "lang"), recipe.audited_filters(), F.col("lang"), output_dir)
+    labels = recipe.read_table(spark, data_dir, "labels")
+    report = audit.report(labels={"good_lost": labels.where("quality = 1"), "toxic_lost": labels.where("toxic = 1")})
+    return derive(report, filter_order="array_join(filter_order, '')")
+
+
+def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of byte-level BPE tokens, and digests of the ids and of the bytes that they decode to."""
+    coder = BytePairCoder.load(spark)
+    coded = coder.decode(coder.encode(_documents(spark, data_dir), packed=True))
+    digests = "sha2(ids, 256) AS ids_sha256", "sha2(decoded, 256) AS decoded_sha256"
+    return coded.selectExpr("doc_id", "n_tokens", *digests)
+
+
 def _documents(spark: SparkSession, data_dir: str, *more_columns: str) -> DataFrame:
     return recipe.read_table(spark, data_dir, "documents").select("doc_id", "text", *more_columns)

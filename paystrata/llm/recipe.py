@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paystrata.llm.classifier import SubwordModel
+from paystrata.llm.filter_audit import LaterCopy
+from paystrata.llm.frames import WORDS
 from paystrata.llm.minhash import find_near_duplicates
 from paystrata.llm.mixing import mix_sources, tempered_weights
 from paystrata.llm.packing import SequenceRules, pack_sequences
@@ -31,6 +33,17 @@ def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     return SubwordModel.fit(docs, training_labels).score(docs)
 
 
+def audited_filters() -> dict[str, Column | LaterCopy]:
+    """Short (A), repetitive (B), shouting (C), marked-up (D) and copied (E) texts. A null text is an empty one."""
+    return {
+        "A": F.expr(f"size({WORDS}) < 200"),
+        "B": F.expr(f"100L * size(array_distinct({WORDS})) < 50L * size({WORDS})"),
+        "C": F.expr("100L * regexp_count(text, '[A-Z]') > 3L * length(text)"),
+        "D": F.col("text").rlike("[#$%&*|]"),
+        "E": LaterCopy(F.expr("coalesce(text, '')")),
+    }
+
+
 def schedule_mixture(docs: DataFrame) -> DataFrame:
     """Add each document's place in a mixture in which sources weigh by the square roots of their sizes."""
     return mix_sources(docs, tempered_weights(docs))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import zlib
 from collections import Counter
+from hashlib import sha256
 from pathlib import Path
 
 import numpy as np
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from paystrata.llm import queries
 from tests.comparing import Expected, assert_same_rows
-from tests.llm.brute_force import BASE_COLUMNS, base_measures, line_dedup, near_dedup, plain_ids
+from tests.llm.brute_force import BASE_COLUMNS, base_measures, line_dedup, near_dedup, plain_ids, rank_encoding
 from tests.llm.corpora import ODD_DOCUMENTS, bag, documents, records, with_clashing_columns, words_of
 
 
@@ -28,7 +29,7 @@ def quality(generated_dir):
     return {row["doc_id"]: row["quality"] for row in stored(generated_dir / "labels.parquet")}
 
 
-@pytest.mark.parametrize("name", ["substring_dedup", "line_dedup", "near_dedup"])
+@pytest.mark.parametrize("name", ["substring_dedup", "line_dedup", "near_dedup", "filter_interactions"])
 def test_query_equals_its_sql_statement(spark, generated_dir, name):
     assert_same_rows(getattr(queries, name)(spark, str(generated_dir)).toArrow(), Expected(generated_dir)[name])
 
@@ -42,6 +43,14 @@ def test_token_shards_hold_the_ids_of_the_tokenizer(spark, generated_dir):
     assert sorted(map(tuple, queries.token_shards(spark, str(generated_dir)).collect())) == wanted
 
 
+def test_the_round_trip_has_the_ids_of_merging_by_rank_and_gives_the_texts_back(spark, generated_dir):
+    wanted = Counter()
+    for doc in stored(generated_dir / "documents.parquet"):
+        ids = np.array(rank_encoding().encode_ordinary(text := doc["text"] or ""), "<u4")
+        wanted[doc["doc_id"], len(ids), sha256(ids).hexdigest(), sha256(text.encode()).hexdigest()] += 1
+    assert Counter(queries.bpe_round_trip(spark, str(generated_dir)).collect()) == wanted
+
+
 def test_near_copies_never_share_a_sequence(spark, tmp_path):
     shared = " ".join(f"w{n}" for n in range(60))
     near = [(doc_id, f"{shared} end{n}", "a") for n, doc_id in enumerate([1, 2, 2, 3, None])]
