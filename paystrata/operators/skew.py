@@ -101,14 +101,20 @@ def with_key_not_in(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
 
 
 def flag_key_in(rows: DataFrame, table: DataFrame, key: str, flag: str) -> DataFrame:
-    """Add ``flag``: whether a row's key occurs in ``table``, which has one row per key. Null keys match.
+    """Add ``flag``: whether a row's key occurs in ``table``; see ``sparse_lookup_join``."""
+    marked = sparse_lookup_join(rows, table.selectExpr(key, "true AS _listed"), key)
+    return marked.selectExpr("* EXCEPT (_listed)", f"_listed IS NOT NULL AS {flag}")
+
+
+def sparse_lookup_join(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """``lookup_join`` with a table that only some of the rows match.
 
     With a large table the rows are read twice, so that all but the candidates of a Bloom filter skip the shuffle.
     """
-    small = _fits_broadcast(table)
-    candidates = rows if small else _bloom_join(rows, table, key, "left_semi")
-    flagged = _marked(candidates, table, key).selectExpr("* EXCEPT (_listed)", f"_listed IS NOT NULL AS {flag}")
-    return flagged if small else flagged.union(derive(_bloom_join(rows, table, key, "left_anti"), **{flag: "false"}))
+    if _fits_broadcast(table):
+        return lookup_join(rows, table, key, broadcast=True)
+    candidates, others = (_bloom_join(rows, table, key, how) for how in ("left_semi", "left_anti"))
+    return lookup_join(candidates, table, key).unionByName(others, allowMissingColumns=True)
 
 
 def _sampled_counts(rows: DataFrame, key: str, heavy_rows: int) -> DataFrame:

@@ -17,7 +17,7 @@ from paystrata.operators.ranks import percentile_ranks, total_before
 from paystrata.operators.sampling import sample_by_key, sample_rows
 from paystrata.profiling.sketches import amount_quantiles
 from tests.building import column, frame, keyed
-from tests.results import plan_of
+from tests.results import most_rows_shuffled, plan_of
 
 
 @pytest.fixture(scope="module")
@@ -47,17 +47,6 @@ def shuffling(spark, monkeypatch):
     return session
 
 
-def most_rows_shuffled(rows):
-    """The rows written by the largest shuffle of a plan that has run."""
-
-    def written(node):
-        own = node.metrics().get("shuffleRecordsWritten")
-        children = (node.children().apply(number) for number in range(node.children().size()))
-        return max([own.get().value() if own.isDefined() else 0, *map(written, children)])
-
-    return written(rows._jdf.queryExecution().executedPlan())
-
-
 def test_heavy_keys_beyond_the_listed_ones_are_spread_and_light_keys_stay_light(shuffling, monkeypatch):
     monkeypatch.setattr(skew, "LISTED_HEAVY_KEYS", 2)
     rows = shuffling.range(0, 6000, 1, 12).selectExpr("id", "if(id % 6 = 5, id + 10, nullif(id % 6, 0)) AS key")
