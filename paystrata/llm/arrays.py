@@ -74,6 +74,11 @@ def from_blob(blob: bytes) -> dict[str, np.ndarray]:
     return dict(np.load(io.BytesIO(blob)))
 
 
+def numbered(values: pa.Array) -> np.ndarray:
+    """The number of each value among the distinct ones, in the order in which they first occur."""
+    return values.dictionary_encode().indices.to_numpy().astype(np.int64)
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paystrata.llm.arrays import as_bytes, as_unicode, chunks, offsets_of, pack, unpack
-from paystrata.llm.frames import text_column, unused_names
+from paystrata.llm.frames import text_column, with_fields
 from paystrata.llm.last_tokens import LastTokens, merge_tables
 from paystrata.llm.tokens import tokenizer_file
 from paystrata.sources import files
@@ -74,7 +74,7 @@ class BytePairCoder:
                 results.append(pa.StructArray.from_arrays(columns, [*names, "n_tokens"]))
             return pa.concat_arrays(results)
 
-        return _with_fields(docs, encode_texts.asNondeterministic()(text_column(docs)))
+        return with_fields(docs, encode_texts.asNondeterministic()(text_column(docs)))
 
     def decode(self, rows: DataFrame) -> DataFrame:
         """Add ``decoded``, the bytes of ``ids``. It is null if they are, or if one is null or not in the vocabulary."""
@@ -113,7 +113,7 @@ class BytePairCoder:
             return pa.StructArray.from_arrays(columns, [*names, "text", "n_tokens", "n_recomputed"])
 
         edits = F.struct(start.cast("bigint").alias("start"), end.cast("bigint").alias("end"), inserted.cast("string"))
-        return _with_fields(encoded, edit_texts.asNondeterministic()(text_column(encoded), *names, edits))
+        return with_fields(encoded, edit_texts.asNondeterministic()(text_column(encoded), *names, edits))
 
     @property
     def _tables(self) -> LastTokens:
@@ -172,12 +172,6 @@ def _schema(id_columns: list[str], packed: bool, *others: str) -> str:
     return ", ".join([*(f"{name} {'binary' if packed else 'array<int>'}" for name in id_columns), *others])
 
 
-def _with_fields(rows: DataFrame, struct: Column) -> DataFrame:
-    (result,) = unused_names(rows, "result")
-    coded = rows.withColumn(result, struct)
-    return coded.withColumns({name: F.col(result)[name] for name in coded.schema[result].dataType.names}).drop(result)
-
-
 def _as_column(offsets: np.ndarray, ids: np.ndarray, packed: bool) -> pa.Array:
     return pack(offsets, ids).cast(pa.binary()) if packed else pa.ListArray.from_arrays(offsets, ids)
 

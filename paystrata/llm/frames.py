@@ -13,7 +13,8 @@ from paystrata.session import set_defaults
 from paystrata.sources.scratch import materialize
 
 RUN_COPIES = 4_096
-# The words of ``text`` as an array, and joined by single spaces.
+# Whether ``text`` has a word, its words as an array, and its words joined by single spaces.
+HAS_WORD = r"text RLIKE '[^ \\t-\\r]'"
 WORDS = r"array_remove(split(coalesce(text, ''), '[ \\t-\\r]+'), '')"
 SINGLY_SPACED = r"trim(regexp_replace(coalesce(text, ''), '[ \\t-\\r]{2,}|[\\t-\\r]', ' '))"
 
@@ -37,6 +38,13 @@ def unused_names(rows: DataFrame, *names: str) -> list[str]:
     return ["_" * (underscores + 1) + name for name in names]
 
 
+def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
+    """Add each field of ``struct`` as a column, in place of any column of that name."""
+    (held,) = unused_names(rows, "fields")
+    widened = rows.withColumn(held, struct)
+    return widened.withColumns({name: F.col(held)[name] for name in widened.schema[held].dataType.names}).drop(held)
+
+
 def count_groups(rows: DataFrame, load: float | None, load_per_group: float) -> int:
     """How many groups to deal ``load`` into: enough to bound each, and up to 16 times more to use idle cores."""
     needed = (load or 0) / load_per_group
@@ -48,18 +56,20 @@ def dealt(n_groups: int | Column, *keys: str | Column) -> Column:
     return F.pmod(F.xxhash64(*keys), n_groups)
 
 
-def in_runs_of_copies(rows: DataFrame, run_copies: int = RUN_COPIES) -> DataFrame:
+def in_runs_of_copies(rows: DataFrame, run_copies: int = RUN_COPIES, **marks: str) -> DataFrame:
     """Equal rows as runs of at most ``run_copies``: one row with their ``n_copies`` and the number of the first.
 
     No hash tells equal rows apart, but ``first_copy`` tells their runs apart, so these can be dealt over groups.
     Only ids are counted, and only the rows of a repeated ``doc_id`` are shuffled, after each task has merged its own.
+    ``marks`` are integer formulas that are computed once for each of those rows, and are 0 for all others.
     """
     repeated = materialize(rows.groupBy("doc_id").count().where("count > 1"), "repeated-ids")
-    single = {"first_copy": "0L", "n_copies": "1L"}
+    single = {"first_copy": "0L", "n_copies": "1L"} | dict.fromkeys(marks, "0L")
     if repeated.isEmpty():
         return derive(rows, **single)
+    counted = with_key_in(rows, repeated, "doc_id").groupBy(rows.columns).count()
     runs = derive(
-        materialize(with_key_in(rows, repeated, "doc_id").groupBy(rows.columns).count(), "repeated-rows"),
+        materialize(derive(counted, **marks), "repeated-rows"),
         first_copy=f"explode(sequence(0, count - 1, {run_copies}))",
         n_copies=f"least(count - first_copy, {run_copies})",
     )

@@ -99,9 +99,8 @@ def _collapse(words: Words, repetition: Repetition) -> pa.StructArray:
 
 def _find_runs(words: Words, repetition: Repetition) -> np.ndarray:
     """The starts, lengths and periods of all runs, in order. A symbol of its own after each text ends every match."""
-    codes = words.take(np.arange(len(words))).dictionary_encode().indices.to_numpy()
     text_numbers = np.arange(len(words.counts))
-    symbols = np.insert(codes, words.first[1:], len(words) + text_numbers)
+    symbols = np.insert(words.codes(), words.first[1:], len(words) + text_numbers)
     forward, backward = CommonExtensions(symbols), CommonExtensions(symbols[::-1])
 
     found = [np.zeros((3, 0), np.int64)]

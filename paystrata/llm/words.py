@@ -7,7 +7,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from paystrata.llm.arrays import offsets_of, pack, ranges, scramble, unpack
+from paystrata.llm.arrays import numbered, offsets_of, pack, ranges, scramble, unpack
 
 _SPACE = pa.scalar(b" ", pa.large_binary())
 _NOTHING = pa.scalar(b"", pa.large_binary())
@@ -53,6 +53,10 @@ class Words:
         runs = pa.LargeListArray.from_arrays(offsets_of(lengths), self.take(ranges(firsts, lengths)))
         return pc.binary_join(runs, _SPACE)
 
+    def codes(self) -> np.ndarray:
+        """A number from 0 for each word, equal exactly for equal words. Unlike a hash it holds only for these texts."""
+        return numbered(self.take(np.arange(len(self))))
+
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word, the same in every task."""
         padded = np.concatenate([self.data, np.zeros(8, np.uint8)])
