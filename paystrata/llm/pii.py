@@ -8,15 +8,19 @@ is shuffled. Names and addresses are not detected, and whoever has the key can u
 
 from __future__ import annotations
 
+import calendar
+import ipaddress
 import math
-import re
 import string
+import unicodedata
 from collections.abc import Callable, Iterator, Sequence
-from datetime import date
+from hashlib import sha256
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,19 +31,24 @@ from paystrata.llm.frames import text_column, unused_names
 MIN_KEY_BYTES = 16
 
 _OPENS, _CLOSES = r"(?<![0-9A-Za-z])(?<![0-9][.-])", r"(?![0-9A-Za-z]|[.-][0-9])"
+# Scripts without case often have no spaces either, so a mailbox has letters of one sort and leaves the prose before it.
+_CASED, _UNCASED, _OTHERS = r"\p{Lu}\p{Ll}\p{Lt}\p{M}", r"\p{Lo}\p{Lm}\p{M}", r"\p{N}_.%+\-"
 # What each kind of value looks like. At one place in a text, an earlier kind is tried first.
 _PATTERNS = {
-    "email": r"(?<![\w.%+-])[\w.%+-]{1,64}@(?:[0-9A-Za-z-]{1,63}\.){1,8}[A-Za-z]{2,24}",
-    "secret": r"""(?i:password|passwd|secret|token|api[_-]?key)["']?[ ]?
-        (?: =[ ]?["']? | :[ ]?["'] | :[ ]?(?=\S{0,64}[0-9]) )
-        (?P<assigned>[!#-&(-+\--:=?-~]{6,512})
-        | (?<![0-9A-Za-z])(?:AKIA|ASIA|gh[pousr]_|sk_live_|xox[abp]-)(?P<issued>[0-9A-Za-z][0-9A-Za-z-]{15,255})""",
+    "email": rf"""(?:(?<![{_CASED}{_OTHERS}])[{_CASED}{_OTHERS}]++ | (?<![{_UNCASED}{_OTHERS}])[{_UNCASED}{_OTHERS}]++)
+        @(?:[{_CASED}{_UNCASED}\p{{N}}-]++\.)+(?:[{_CASED}]{{2,}}|[{_UNCASED}]{{2,}})""",
+    # After a bare colon, as in prose, only a word with a digit or of over 64 characters counts.
+    "secret": rf"""(?i:password|passwd|secret|token|api[_-]?key)["']?[ ]?
+        (?: [=:][ ]?(?: "(?P<value>[^"]{{6,}}+)(?=") | '(?P<value>[^']{{6,}}+)(?=') )
+          | (?: =[ ]?["']? | :[ ]?["'] | :[ ]?(?=[^\s0-9]{{0,64}}+\S) )(?P<value>[!#-&(-+\--:=?-~{_CASED}]{{6,}}) )
+        | (?<![0-9A-Za-z])(?:AKIA|ASIA|gh[pousr]_|sk_live_|xox[abp]-)(?P<value>[0-9A-Za-z][0-9A-Za-z_-]{{15,}})""",
     "iban": rf"""{_OPENS}[A-Z]{{2}}[0-9]{{2}}
         (?: [0-9A-Z]{{11,30}} | (?:[ ][0-9A-Z]{{4}}){{2,7}}(?:[ ][0-9]{{1,3}})? ){_CLOSES}""",
     "card": rf"""{_OPENS}(?:[0-9]{{13,19}}|[0-9]{{4}}(?:[ -][0-9]{{4}}){{3}}|[0-9]{{4}}[ -][0-9]{{6}}[ -][0-9]{{4,5}})
         {_CLOSES}""",
     "ssn": rf"{_OPENS}[0-9]{{3}}-[0-9]{{2}}-[0-9]{{4}}{_CLOSES}",
-    "ip": rf"{_OPENS}(?:(?:0|[1-9][0-9]{{0,2}})\.){{3}}(?:0|[1-9][0-9]{{0,2}})(?![0-9A-Za-z]|\.[0-9])",
+    "ip": rf"""{_OPENS}(?: (?:(?:0|[1-9][0-9]{{0,2}})\.){{3}}(?:0|[1-9][0-9]{{0,2}})
+        | [23Ff][0-9A-Fa-f]{{3}}(?:::?[0-9A-Fa-f]{{1,4}}){{1,7}}(?:::)? )(?![0-9A-Za-z]|\.[0-9])""",
     "date": rf"""{_OPENS}(?:[0-9]{{4}}[-/][0-9]{{2}}[-/][0-9]{{2}}(?:(?=T[0-9])|{_CLOSES})
         | [0-9]{{1,2}}[./-][0-9]{{1,2}}[./-][0-9]{{4}}{_CLOSES})""",
     "phone": rf"""{_OPENS}(?:
@@ -48,13 +57,18 @@ _PATTERNS = {
 }
 KINDS = tuple(_PATTERNS)
 
-_FLAGS = re.VERBOSE | re.ASCII
-_BY_KIND = {kind: re.compile(pattern, _FLAGS) for kind, pattern in _PATTERNS.items()}
-_ANY_KIND = re.compile("|".join(f"(?:{pattern})" for pattern in _PATTERNS.values()), _FLAGS)
+_BY_KIND = {kind: regex.compile(pattern, regex.VERBOSE) for kind, pattern in _PATTERNS.items()}
+_ANY_KIND = regex.compile("|".join(f"(?:{pattern})" for pattern in _PATTERNS.values()), regex.VERBOSE)
 # Every value contains one of these, so the few lines that do are found first, by a much faster matcher.
-_CLUE = r"[0-9@]|(?i:passw|secret|token|api[_-]?key)|AKIA|ASIA|gh[pousr]_|sk_live_|xox[abp]-"
+_CLUE = r"[0-9@]|(?i:passw|secret|token|api[_-]?key|f[a-f]{3}:)|AKIA|ASIA|gh[pousr]_|sk_live_|xox[abp]-"
 _ALPHABETS = (string.digits, string.ascii_lowercase, string.ascii_uppercase)
-_FIRST_DAY, _LAST_DAY = date(1900, 1, 1).toordinal(), date(2099, 12, 31).toordinal()
+_YEARS = range(1900, 2100)
+# The smaller and the larger of the two numbers beside a year. The leap day comes last, as fewer years have it.
+_LEAP_DAY = (2, 29)
+_MONTH_DAYS = {month: calendar.monthrange(2001, month)[1] for month in range(1, 13)}
+_NUMBER_PAIRS = [*((month, day) for month, last in _MONTH_DAYS.items() for day in range(month, last + 1)), _LEAP_DAY]
+# A longer value is permuted in pieces, so that the work grows only in proportion to its length.
+_PIECE_DIGITS = 64
 _SSN_AREAS = [area for area in range(1, 900) if area != 666]
 
 # Takes a tweak, a number and how many numbers there are, and gives another of them.
@@ -65,11 +79,12 @@ def pseudonymize(docs: DataFrame, key: bytes, reverse: bool = False) -> DataFram
     """Replace the values in ``text``, and count them in ``n_email``, ``n_phone`` and so on for each of ``KINDS``.
 
     Cards must pass the Luhn check and IBANs theirs; dates must exist, from 1900 to 2099; IP addresses and social
-    security numbers must be in range. What fails, and all other text, stays byte for byte. Dates with the year last
-    are read day first where possible, and written so. ``reverse`` gives back the values that a key replaced.
+    security numbers must be in range. What fails, and all other text, stays byte for byte. A date keeps its layout:
+    day first, month first, or readable both ways. Addresses may be in any script, and IP addresses of version 4 or 6.
+    ``reverse`` gives back the text that a key replaced.
 
     All rows and other columns are kept, and ids play no part. A null or empty text stays so, with counts of 0.
-    Texts of any length are searched whole.
+    Texts of any length are searched whole, and values of any length are replaced to their end.
     """
     if len(key) < MIN_KEY_BYTES:
         raise ValueError(f"The key needs at least {MIN_KEY_BYTES} bytes")
@@ -97,24 +112,24 @@ def corpus_key(docs: DataFrame) -> bytes:
 
 
 def _replace_all(texts: pa.LargeBinaryArray, move: _Move) -> list[pa.Array | np.ndarray]:
-    """The new texts and the counts per kind. Lines are read as Latin-1, which keeps any other bytes as they are."""
+    """The new texts and the counts per kind. Bytes that are not UTF-8 stay as they are."""
     split = pc.split_pattern(texts, "\n")
     has_clue = pc.match_substring_regex(split.values, _CLUE)
     rows = split.value_parent_indices().filter(has_clue).to_pylist()
     counts, rewritten = np.zeros((len(KINDS), len(texts)), np.int64), []
     for row, line in zip(rows, split.values.filter(has_clue).to_pylist()):
-        line, parts, done = line.decode("latin-1"), [], 0
+        line, parts, done = line.decode(errors="surrogateescape"), [], 0
         for kind, found, pseudonym in _values(line, move):
             counts[KINDS.index(kind), row] += 1
             parts += [line[done : found.start()], pseudonym]
             done = found.end()
-        rewritten.append("".join([*parts, line[done:]]).encode("latin-1"))
+        rewritten.append("".join([*parts, line[done:]]).encode(errors="surrogateescape"))
     lines = pc.replace_with_mask(split.values, has_clue, pa.array(rewritten, pa.large_binary()))
     joined = pc.binary_join(pa.ListArray.from_arrays(split.offsets, lines), pa.scalar(b"\n", pa.large_binary()))
     return [as_text(joined), *counts]
 
 
-def _values(line: str, move: _Move) -> Iterator[tuple[str, re.Match, str]]:
+def _values(line: str, move: _Move) -> Iterator[tuple[str, regex.Match, str]]:
     """The kind, place and pseudonym of each valid value, from left to right."""
     position = 0
     while candidate := _ANY_KIND.search(line, position):
@@ -127,22 +142,50 @@ def _values(line: str, move: _Move) -> Iterator[tuple[str, re.Match, str]]:
 
 
 def _move_digits(tweak: str, digits: Sequence[int], bases: Sequence[int], move: _Move) -> list[int]:
-    """Permute a number that is written in mixed bases."""
-    number = 0
-    for digit, base in zip(digits, bases):
-        number = number * base + digit
-    number, moved = move(tweak, number, math.prod(bases)), []
-    for base in reversed(bases):
-        number, digit = divmod(number, base)
-        moved.append(digit)
-    return moved[::-1]
+    """Permute a number that is written in mixed bases. The permutation of each piece depends on all pieces before."""
+    moved: list[int] = []
+    for piece in batched(zip(digits, bases), _PIECE_DIGITS):
+        old = 0
+        for digit, base in piece:
+            old = old * base + digit
+        new = move(tweak, old, math.prod(base for _, base in piece))
+        # The two numbers in order of size are the same on the way back.
+        tweak, backwards = sha256(f"{tweak} {sorted((old, new))}".encode()).hexdigest(), []
+        for _, base in reversed(piece):
+            new, digit = divmod(new, base)
+            backwards.append(digit)
+        moved += reversed(backwards)
+    return moved
+
+
+def _move_within(tweak: str, text: str, places: Sequence[str], move: _Move) -> str:
+    """Permute a text among those that have a character of the given alphabet in each place."""
+    digits = _move_digits(tweak, list(map(str.index, places, text)), list(map(len, places)), move)
+    return "".join(alphabet[digit] for alphabet, digit in zip(places, digits))
 
 
 def _move_characters(tweak: str, text: str, move: _Move, alphabets: Sequence[str] = _ALPHABETS) -> str:
-    """Permute a text among those with the same alphabet in each place; characters of no alphabet stay."""
-    places = [next((alphabet for alphabet in alphabets if character in alphabet), character) for character in text]
-    digits = _move_digits(tweak, list(map(str.index, places, text)), list(map(len, places)), move)
-    return "".join(alphabet[digit] for alphabet, digit in zip(places, digits))
+    """``_move_within`` the alphabet of each character; punctuation stays."""
+    known = {character: alphabet for alphabet in alphabets for character in alphabet}
+    known |= {character: _characters_like(character) for character in set(text) - known.keys()}
+    return _move_within(tweak, text, [known[character] for character in text], move)
+
+
+def _characters_like(character: str) -> str:
+    """The letters, marks or digits of the same kind among the 128 code points around it, mostly of its script."""
+
+    def kind(other: str) -> tuple[str, bool]:
+        return unicodedata.category(other), other.upper() != other == _folded(other.upper())
+
+    first = ord(character) & ~127
+    alike = (other for other in map(chr, range(first, first + 128)) if kind(other) == kind(character))
+    return "".join(alike) if unicodedata.category(character)[0] in "LMN" else character
+
+
+def _folded(character: str) -> str:
+    """A letter in lower case, if that is one letter from which it can be restored."""
+    lower = character.lower()
+    return lower if len(lower) == 1 and lower.upper() == character else character
 
 
 def _bare(value: str) -> str:
@@ -154,22 +197,23 @@ def _punctuated(characters: str, like: str) -> str:
     return "".join(next(supply) if character.isalnum() else character for character in like)
 
 
-def _email(found: re.Match, move: _Move) -> str | None:
+def _email(found: regex.Match, move: _Move) -> str | None:
     """Everything but the top-level domain changes. Addresses at one domain stay at one domain."""
-    mailbox, domain = found[0].lower().split("@")
+    mailbox, domain = "".join(map(_folded, found[0])).split("@")
     host, _, top_level = domain.rpartition(".")
     moved = f"{_move_characters('mailbox', mailbox, move)}@{_move_characters('host', host, move)}.{top_level}"
-    return "".join(new.upper() if old.isupper() else new for old, new in zip(found[0], moved)) if _bare(host) else None
+    cased = (new if old == _folded(old) else new.upper() for old, new in zip(found[0], moved))
+    return "".join(cased) if _bare(host) else None
 
 
-def _secret(found: re.Match, move: _Move) -> str | None:
+def _secret(found: regex.Match, move: _Move) -> str | None:
     """The name or the issuer's prefix stays, and hexadecimal stays hexadecimal."""
-    value = found["assigned"] or found["issued"]
+    value = found["value"]
     alphabets = [string.digits, *(part for letters in _ALPHABETS[1:] for part in (letters[:6], letters[6:]))]
     return found[0].removesuffix(value) + _move_characters("secret", value, move, alphabets) if _bare(value) else None
 
 
-def _iban(found: re.Match, move: _Move) -> str | None:
+def _iban(found: regex.Match, move: _Move) -> str | None:
     def with_check_digits(country: str, account: str) -> str:
         remainder = int("".join(str(int(character, 36)) for character in f"{account}{country}00")) % 97
         return f"{country}{98 - remainder:02d}{account}"
@@ -180,7 +224,7 @@ def _iban(found: re.Match, move: _Move) -> str | None:
     return _punctuated(with_check_digits(iban[:2], _move_characters(f"iban {iban[:2]}", iban[4:], move)), found[0])
 
 
-def _card(found: re.Match, move: _Move) -> str | None:
+def _card(found: regex.Match, move: _Move) -> str | None:
     """The first digit, which names the card network, stays."""
 
     def with_check_digit(body: str) -> str:
@@ -193,7 +237,7 @@ def _card(found: re.Match, move: _Move) -> str | None:
     return _punctuated(with_check_digit(card[0] + _move_characters(f"card {card[0]}", card[1:-1], move)), found[0])
 
 
-def _ssn(found: re.Match, move: _Move) -> str | None:
+def _ssn(found: regex.Match, move: _Move) -> str | None:
     area, group, serial = map(int, found[0].split("-"))
     if area not in _SSN_AREAS or not group or not serial:
         return None
@@ -201,28 +245,59 @@ def _ssn(found: re.Match, move: _Move) -> str | None:
     return f"{_SSN_AREAS[digits[0]]:03d}-{digits[1] + 1:02d}-{digits[2] + 1:04d}"
 
 
-def _ip(found: re.Match, move: _Move) -> str | None:
+def _ip(found: regex.Match, move: _Move) -> str | None:
+    if ":" in found[0]:
+        return _ip_version_6(found[0], move)
     octets = [int(octet) for octet in found[0].split(".")]
     return ".".join(map(str, _move_digits("ip", octets, [256] * 4, move))) if max(octets) < 256 else None
 
 
-def _date(found: re.Match, move: _Move) -> str | None:
-    first, separator, second, other_separator, third = re.split(r"([./-])", found[0])
-    year, month, day = map(int, (first, second, third) if len(first) == 4 else (third, second, first))
-    if len(first) < 4 and month > 12:
-        day, month = month, day
+def _ip_version_6(address: str, move: _Move) -> str | None:
+    """The first digit, which tells the address's scope, stays. So do leading zeros, which a short form leaves out."""
     try:
-        number = date(year, month, day).toordinal()
+        ipaddress.IPv6Address(address)
     except ValueError:
         return None
-    if separator != other_separator or not _FIRST_DAY <= number <= _LAST_DAY:
+    alphabets = {
+        place: "abcdef" if address[place].isalpha() else string.digits[place == group.start() :]
+        for group in regex.finditer("[^0:][^:]*", address)
+        for place in range(max(group.start(), 1), group.end())
+    }
+    significant = "".join(address[place] for place in alphabets).lower()
+    moved = dict(zip(alphabets, _move_within("ip 6", significant, list(alphabets.values()), move)))
+    return "".join(moved.get(n, old).upper() if old.isupper() else moved.get(n, old) for n, old in enumerate(address))
+
+
+def _date(found: regex.Match, move: _Move) -> str | None:
+    """Day and month are moved as a pair that keeps its order, its widths and which of the two could be a month.
+
+    So neither has to be told from the other, and a day gets the same pseudonym in every layout and by either reading.
+    """
+
+    def shape(low: int, high: int) -> tuple[bool, ...]:
+        return low < 10, high < 10, high <= 12, low == high
+
+    def years_with(pair: tuple[int, int]) -> list[int]:
+        return [year for year in _YEARS if pair != _LEAP_DAY or calendar.isleap(year)]
+
+    first, separator, second, other_separator, third = regex.split(r"([./-])", found[0])
+    year_first = len(first) == 4
+    year, *written = (first, second, third) if year_first else (third, first, second)
+    one, other = map(int, written)
+    pair = min(one, other), max(one, other)
+    exists = pair in _NUMBER_PAIRS and int(year) in years_with(pair) and not (year_first and one > 12)
+    if separator != other_separator or not exists:
         return None
-    moved = date.fromordinal(_FIRST_DAY + move("date", number - _FIRST_DAY, _LAST_DAY - _FIRST_DAY + 1))
-    parts = (moved.year, moved.month, moved.day) if len(first) == 4 else (moved.day, moved.month, moved.year)
-    return separator.join(str(part).zfill(min(len(first), len(second))) for part in parts)
+    alike = [candidate for candidate in _NUMBER_PAIRS if shape(*candidate) == shape(*pair)]
+    n_dates = (len(alike) - 1) * len(_YEARS) + len(years_with(alike[-1]))
+    number = move("date", alike.index(pair) * len(_YEARS) + years_with(pair).index(int(year)), n_dates)
+    pair = alike[number // len(_YEARS)]
+    year = str(years_with(pair)[number % len(_YEARS)])
+    parts = [str(new).zfill(len(old)) for new, old in zip(sorted(pair, reverse=one > other), written)]
+    return separator.join([year, *parts] if year_first else [*parts, year])
 
 
-def _phone(found: re.Match, move: _Move) -> str:
+def _phone(found: regex.Match, move: _Move) -> str:
     """The country code stays. A North American area code or exchange that may be dialled stays one that may."""
     national = found["north"] or found["national"]
     prefix, digits = found[0].removesuffix(national), _bare(national)
@@ -231,8 +306,7 @@ def _phone(found: re.Match, move: _Move) -> str:
         ("01" if digit in "01" else "23456789") if north_american and place in (0, 3) else string.digits
         for place, digit in enumerate(digits)
     ]
-    moved = _move_digits("phone", list(map(str.index, places, digits)), list(map(len, places)), move)
-    return prefix + _punctuated("".join(alphabet[digit] for alphabet, digit in zip(places, moved)), national)
+    return prefix + _punctuated(_move_within("phone", digits, places, move), national)
 
 
 _FORMATS = {
