@@ -2,14 +2,16 @@
 
 A document longer than a sequence is cut into full sequences and a remainder, and no other document is cut
 (Ding et al., 2024). The pieces are dealt by hash into shards of bounded size, which spreads a dominant source or
-cluster evenly; copies of one row go round the shards in turn. Each shard is packed by one task.
+cluster evenly; copies of one row go round the shards in turn. Where the documents' order matters, the shards are
+instead its consecutive stretches. Each shard is packed by one task, which takes the pieces by decreasing number of
+duplicate conflicts and then by decreasing length.
 """
 
 from __future__ import annotations
 
 import math
 from collections import Counter, defaultdict
-from collections.abc import Collection, Iterable
+from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass
 from itertools import groupby
 
@@ -18,12 +20,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from paystrata.functions.sql import derive
 from paystrata.llm.frames import dealt, in_runs_of_copies, with_each_copy
+from paystrata.operators.ranks import total_before
 from paystrata.sources.scratch import materialize
 
 SHARD_PIECES = 20_000
+STRETCH_PIECES = 1_000
 
-_LARGE_CLUSTER = 16
 _PIECE_COLUMNS = ("doc_id", "source", "cluster", "piece", "token_start", "n_tokens")
 _RESULT = """doc_id bigint, source string, cluster bigint, piece bigint, token_start bigint, n_tokens bigint,
     sequence_id bigint, sequence_offset bigint, sequence_tokens bigint"""
@@ -58,43 +62,83 @@ def pack_sequences(
     source is a source of its own. Rows that share an id or lack one are packed like any others. Ties are broken by
     the pieces' values, so the result does not depend on the order or partitioning of the rows.
     """
-    columns = [F.col("doc_id").cast("bigint"), F.col("source").cast("string"), F.col("n_tokens").cast("bigint")]
-    cluster = (F.lit(None) if cluster is None else cluster).cast("bigint").alias("cluster")
-    sized = materialize(docs.select(*columns, cluster), "lengths").where("n_tokens > 0")
-    last_piece = f"(n_tokens - 1) DIV {rules.capacity}"
-    n_shards = math.ceil((sized.selectExpr(f"sum({last_piece} + 1)").first()[0] or 1) / shard_pieces)
-    numbered = with_each_copy(in_runs_of_copies(sized))
-    pieces = numbered.selectExpr("*", f"explode(sequence(0, {last_piece})) AS piece").selectExpr(
-        *_PIECE_COLUMNS[:4],
-        f"piece * {rules.capacity} AS token_start",
-        f"least(n_tokens - piece * {rules.capacity}, {rules.capacity}) AS n_tokens",
-        "copy",
-    )
+    sized = _stored_lengths(docs, rules, cluster)
+    n_shards = math.ceil((sized.selectExpr("sum(n_pieces)").first()[0] or 1) / shard_pieces)
 
     def pack_shard(shard: pa.Table) -> pa.Table:
-        shard = _in_packing_order(shard)
-        sizes, clusters, sources = (shard[name].to_pylist() for name in ("n_tokens", "cluster", "source"))
-        bins, offsets = np.array(list(best_fit(sizes, sources, clusters, rules))).T
-        placement = {
-            "sequence_id": bins * n_shards + shard["shard"][0].as_py(),
-            "sequence_offset": offsets,
-            "sequence_tokens": np.bincount(bins, sizes).astype(np.int64)[bins],
-        }
-        return pa.table({name: shard[name] for name in _PIECE_COLUMNS} | placement)
+        pieces, bins, offsets = _packed(shard, rules)
+        return _placed(pieces, bins, bins * n_shards + shard["shard"][0].as_py(), offsets)
 
+    pieces = _in_pieces(with_each_copy(in_runs_of_copies(sized)), rules)
     first_shard = dealt(n_shards, "doc_id", "piece", "cluster", "n_tokens")
-    shards = pieces.withColumn("shard", (first_shard + F.col("copy")) % n_shards).drop("copy")
+    shards = pieces.select(*_PIECE_COLUMNS, ((first_shard + F.col("copy")) % n_shards).alias("shard"))
     return shards.groupBy("shard").applyInArrow(pack_shard, _RESULT)
 
 
+def pack_in_order(
+    docs: DataFrame,
+    order: Sequence[Column],
+    rules: SequenceRules = SequenceRules(),
+    cluster: Column | None = None,
+    stretch_pieces: int = STRETCH_PIECES,
+) -> DataFrame:
+    """``pack_sequences``, with sequences that follow the documents' ``order``, whose columns are never null.
+
+    Every ``stretch_pieces`` consecutive pieces are packed by themselves, and their sequences are numbered by the mean
+    place of their tokens. So the sequences up to any id hold a prefix of the pieces, give or take part of one stretch.
+    Shorter stretches keep the order more closely, and longer ones fill the sequences better.
+    """
+    keys = {f"order_{number}": column for number, column in enumerate(order)}
+
+    def pack_stretch(stretch: pa.Table) -> pa.Table:
+        pieces, bins, offsets = _packed(stretch, rules)
+        sizes, turns = pieces["n_tokens"].to_numpy(), pieces["turn"].to_numpy()
+        mean_turns = np.bincount(bins, sizes * (turns - turns.min())) / np.bincount(bins, sizes)
+        return _placed(pieces, bins, turns.min() + np.argsort(np.argsort(mean_turns, kind="stable"))[bins], offsets)
+
+    counted = total_before(_stored_lengths(docs, rules, cluster, **keys), list(keys), "n_pieces", "n_before")
+    turns = derive(_in_pieces(counted, rules), turn="n_before + piece")
+    stretches = turns.selectExpr(*_PIECE_COLUMNS, "turn", f"turn DIV {stretch_pieces} AS stretch")
+    return stretches.groupBy("stretch").applyInArrow(pack_stretch, _RESULT)
+
+
+def _stored_lengths(docs: DataFrame, rules: SequenceRules, cluster: Column | None, **more: Column) -> DataFrame:
+    columns = [F.col("doc_id").cast("bigint"), F.col("source").cast("string"), F.col("n_tokens").cast("bigint")]
+    more["cluster"] = (F.lit(None) if cluster is None else cluster).cast("bigint")
+    stored = materialize(docs.select(*columns, *(column.alias(name) for name, column in more.items())), "lengths")
+    return derive(stored.where("n_tokens > 0"), n_pieces=f"(n_tokens - 1) DIV {rules.capacity} + 1")
+
+
+def _in_pieces(sized: DataFrame, rules: SequenceRules) -> DataFrame:
+    start = f"piece * {rules.capacity}"
+    pieces = derive(sized, piece="explode(sequence(0, n_pieces - 1))")
+    return derive(pieces, token_start=start, n_tokens=f"least(n_tokens - {start}, {rules.capacity})")
+
+
+def _packed(shard: pa.Table, rules: SequenceRules) -> tuple[pa.Table, np.ndarray, np.ndarray]:
+    """The pieces in packing order, with their bins and offsets."""
+    pieces = _in_packing_order(shard)
+    columns = (pieces[name].to_pylist() for name in ("n_tokens", "source", "cluster"))
+    return pieces, *np.array(list(best_fit(*columns, rules))).T
+
+
+def _placed(pieces: pa.Table, bins: np.ndarray, sequence_ids: np.ndarray, offsets: np.ndarray) -> pa.Table:
+    in_use = np.bincount(bins, pieces["n_tokens"].to_numpy()).astype(np.int64)[bins]
+    placement = {"sequence_id": sequence_ids, "sequence_offset": offsets, "sequence_tokens": in_use}
+    return pa.table({name: pieces[name] for name in _PIECE_COLUMNS} | placement)
+
+
 def _in_packing_order(pieces: pa.Table) -> pa.Table:
-    """Largest first, but after the pieces of large clusters, which need a bin each that others can then fill."""
-    clusters = pieces["cluster"].to_pylist()
-    copies = Counter(clusters)
-    crowded = [cluster is not None and copies[cluster] >= _LARGE_CLUSTER for cluster in clusters]
+    """Most conflicts first, as those pieces need a bin each that others can then fill, and next the longest.
+
+    The pieces of a cluster stay together, at the place of the longest of them.
+    """
     ties = [(name, "ascending") for name in ("cluster", "source", "doc_id", "piece")]
-    ranked = pieces.append_column("crowded", pa.array(crowded))
-    return ranked.sort_by([("crowded", "descending"), ("n_tokens", "descending"), *ties])
+    by_length = pieces.sort_by([("n_tokens", "descending"), *ties])
+    clusters = defaultdict(list)
+    for place, cluster in enumerate(by_length["cluster"].to_pylist()):
+        clusters[(place,) if cluster is None else cluster].append(place)
+    return by_length.take([place for members in sorted(clusters.values(), key=len, reverse=True) for place in members])
 
 
 @dataclass(slots=True)

@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from paystrata.llm.packing import SequenceRules, best_fit, pack_sequences
+from paystrata.llm.packing import SequenceRules, best_fit, pack_in_order, pack_sequences
 from tests.llm.corpora import bag, records, with_clashing_columns
 
 RULES = SequenceRules(capacity=100, max_sources=3, separate_sources=[("a", "b")])
@@ -57,5 +57,26 @@ def test_every_token_is_placed_once_within_the_rules_whatever_the_row_order(spar
     assert bag(packed(rows[::-1]), *found[0]) == bag(found, *found[0])
 
 
+def test_clusters_of_any_size_go_first_the_larger_before_the_smaller(spark):
+    rows = [(0, "a", 80, None), *((doc_id, "a", 9, 1) for doc_id in (1, 2)), *((n, "a", 5, 2) for n in range(3, 19))]
+    found = records(pack_sequences(spark.createDataFrame(rows, SCHEMA), RULES, F.col("copy_of")))
+    assert set(bag(found, "cluster", "sequence_offset")) == {(2, 0), (1, 5), (None, 14)}
+
+
+def test_sequences_follow_the_order_of_the_documents_to_within_a_stretch(spark):
+    generator = random.Random(1)
+    rows = [(doc_id, generator.choice("acde"), generator.randrange(1, 160), doc_id % 400) for doc_id in range(3_000)]
+    docs = spark.createDataFrame(rows[::-1], SCHEMA)
+    found = records(pack_in_order(docs, [F.col("doc_id")], RULES, F.col("copy_of"), stretch_pieces=200))
+    turns = {piece: turn for turn, piece in enumerate(sorted(bag(found, "doc_id", "piece")))}
+    assert len(turns) == len(found) == sum(-(-row[2] // 100) for row in rows)
+
+    sequences = defaultdict(list)
+    for place, piece in enumerate(sorted(found, key=lambda piece: piece["sequence_id"])):
+        assert turns[piece["doc_id"], piece["piece"]] // 200 == place // 200
+        sequences[piece["sequence_id"]].append((piece["n_tokens"], piece["source"], piece["cluster"]))
+    assert all(map(allowed, sequences.values())) and sum(row[2] for row in rows) > 95 * len(sequences)
+
+
 def test_no_documents(spark):
     assert pack_sequences(spark.createDataFrame([], SCHEMA)).count() == 0
