@@ -2,37 +2,47 @@
 
 The schedule is the one in which the jobs, most urgent first, each take the first free slot from their release.
 Which slots a set of jobs fills does not depend on their order, and follows from running totals. So the slots are
-divided between the more and the less urgent half of the jobs, again and again, until every group is small.
+divided among sixteen classes of urgency, again and again, until every group is small: six times for ten billion jobs.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame
 
 from paystrata.functions.sql import derive, named
 from paystrata.operators.ranks import total_before
-from paystrata.sources.scratch import materialize
+from paystrata.sources.scratch import materialize, materialized
 
 GROUP_BITS = 10
+CLASS_BITS = 4
 SPAN_SLOTS = 16_384
 
 _EARLIER = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
 
 def earliest_deadline_first(jobs: DataFrame, ties: Sequence[str]) -> DataFrame:
-    """Add each job's ``slot``: every slot takes, of the jobs whose ``release`` has come, the earliest ``deadline``.
+    """Store each job with a ``slot``. A slot takes, of the jobs whose ``release`` has come, the first ``deadline``.
 
     ``ties`` are never null, and order the jobs of one deadline. A slot stays empty only if no job is waiting.
     """
-    ranked = materialize(total_before(materialize(jobs, "jobs"), ["deadline", *ties], "1", "turn"), "ranked-jobs")
-    slots = materialize(_busy_slots(ranked), "slots")
-    for bit in reversed(range(GROUP_BITS, (ranked.count() - 1).bit_length())):
-        slots = materialize(_halved(slots, ranked, bit), "slots")
-
-    groups = ranked.groupBy(*named(node=f"shiftright(turn, {GROUP_BITS})"))
-    queues = groups.agg(*named(queue=f"sort_array(collect_list(struct(turn, {', '.join(jobs.columns)})))"))
+    with ExitStack() as tables:
+        stored = tables.enter_context(materialized(jobs, "jobs"))
+        ranked = tables.enter_context(materialized(total_before(stored, ["deadline", *ties], "1", "turn"), "turns"))
+        slots, earlier_round = _busy_slots(ranked), ExitStack()
+        for bits in range((ranked.count() - 1).bit_length(), GROUP_BITS, -CLASS_BITS):
+            this_round = tables.enter_context(ExitStack())
+            offered = this_round.enter_context(materialized(slots, "slots"))
+            earlier_round.close()
+            slots, earlier_round = _divided(offered, ranked, bits, max(bits - CLASS_BITS, GROUP_BITS)), this_round
+        return materialize(_taken_in_turn(slots, ranked), "timetable")
+
+
+def _taken_in_turn(slots: DataFrame, jobs: DataFrame) -> DataFrame:
+    groups = jobs.groupBy(*named(node=f"shiftright(turn, {GROUP_BITS})"))
+    queues = groups.agg(*named(queue=f"sort_array(collect_list(struct(turn, {', '.join(jobs.drop('turn').columns)})))"))
     offers = slots.groupBy("node").agg(*named(offered="collect_list(time)"))
     step = """aggregate(array(array_min(filter(state.free, free -> free >= job.release))), state, (was, slot) ->
         named_struct('free', array_remove(was.free, slot), 'taken', array_append(was.taken, slot)))"""
@@ -44,35 +54,49 @@ def earliest_deadline_first(jobs: DataFrame, ties: Sequence[str]) -> DataFrame:
 
 def _busy_slots(jobs: DataFrame) -> DataFrame:
     """The ``time`` of every slot that some job fills, all in group ``node`` 0."""
-    arrivals = jobs.selectExpr("0L AS node", "release AS time", "1L AS change")
+    arrivals = jobs.selectExpr("0L AS node", "release AS time")
     # The slots that have stayed empty so far are the largest lead that time has had over the released jobs.
-    totals = _running(arrivals, "time + change", -1)
-    empty = "greatest(level, record)"
-    return totals.selectExpr("node", f"explode(sequence(total - change + {empty}, total - 1 + {empty})) AS time")
+    totals = _running(arrivals, ["1"], "time + change_0", -1)
+    empty = "greatest(level_0, record_0)"
+    return totals.selectExpr("node", f"explode(sequence(total_0 - change_0 + {empty}, total_0 - 1 + {empty})) AS time")
+
+
+def _divided(slots: DataFrame, jobs: DataFrame, bits: int, bits_left: int) -> DataFrame:
+    """From groups of ``2 ** bits`` turns to smaller ones. A slot goes to the most urgent class with a waiting job.
 
+    That is the number of the sets of the most urgent one, two, three... classes that would leave it empty.
+    """
+    n_classes = 1 << bits - bits_left
+    urgency = f"shiftright(turn, {bits_left}) % {n_classes} AS urgency"
+    arrivals = jobs.selectExpr(f"shiftright(turn, {bits}) AS node", "2 * release AS time", urgency)
+    changes = [f"coalesce(-int(urgency <= {last}), 1)" for last in range(n_classes - 1)]
+    totals = _running(arrivals.union(slots.selectExpr("node", "2 * time + 1", "NULL")), changes, "0", 1)
+    n_idle = " + ".join(f"int(level_{number} > record_{number})" for number in range(len(changes)))
+    return totals.where("time % 2 = 1").selectExpr(f"{n_classes} * node + {n_idle} AS node", "time DIV 2 AS time")
 
-def _halved(slots: DataFrame, jobs: DataFrame, bit: int) -> DataFrame:
-    """Give each slot of a group to its urgent half if one of those jobs is waiting, and else to the other half."""
-    urgent = jobs.where(f"getbit(turn, {bit}) = 0")
-    arrivals = urgent.selectExpr(f"shiftright(turn, {bit + 1}) AS node", "2 * release AS time", "-1L AS change")
-    totals = _running(arrivals.union(slots.selectExpr("node", "2 * time + 1", "1L")), "0", 1)
-    return totals.where("change > 0").selectExpr("2 * node + int(level > record) AS node", "time DIV 2 AS time")
 
+def _running(events: DataFrame, changes: Sequence[str], base: str, sign: int) -> DataFrame:
+    """Per ``node`` and ``time``, and numbered for each of ``changes``: its sum ``change``, its running ``total``, a
+    ``level`` of ``base + sign * total``, and the ``record`` of the earlier levels and 0.
 
-def _running(events: DataFrame, base: str, sign: int) -> DataFrame:
-    """Per ``node`` and ``time``: the running ``total`` of ``change``, a ``level`` of ``base + sign * total``, and the
-    ``record`` of the earlier levels and 0. A task sorts one span of time, and gets the earlier ones as summaries.
+    A task sorts one span of time, and gets the earlier ones as summaries.
     """
-    moments = events.groupBy("node", "time").agg(*named(change="sum(change)"))
+
+    def each(**formulas: str) -> dict[str, str]:
+        return {f"{name}_{n}": formulas[name].replace("#", str(n)) for name in formulas for n in range(len(changes))}
+
+    sums = {f"change_{number}": f"sum({change})" for number, change in enumerate(changes)}
+    moments = derive(events.groupBy("node", "time").agg(*named(**sums)), span=f"time DIV {SPAN_SLOTS}")
     inside, across = "PARTITION BY node, span ORDER BY time", "PARTITION BY node ORDER BY span"
-    local = derive(derive(moments, span=f"time DIV {SPAN_SLOTS}"), total=f"sum(change) OVER ({inside})")
-    local = derive(derive(local, level=f"{base} + {sign} * total"), record=f"max(level) OVER ({inside} {_EARLIER})")
-    spans = local.groupBy("node", "span").agg(*named(net="sum(change)", peak="max(level)"))
-    spans = derive(spans, before=f"sum(net) OVER ({across}) - net")
-    spans = derive(spans, carried=f"max(peak + {sign} * before) OVER ({across} {_EARLIER})")
-    return derive(
-        local.join(spans, ["node", "span"]),
-        total="total + before",
-        level=f"level + {sign} * before",
-        record=f"greatest(record + {sign} * before, carried, 0)",
+    local = derive(moments, **each(total=f"sum(change_#) OVER ({inside})"))
+    local = derive(local, **each(level=f"{base} + {sign} * total_#"))
+    spans = local.groupBy("node", "span").agg(*named(**each(net="sum(change_#)", peak="max(level_#)")))
+    spans = derive(spans, **each(before=f"sum(net_#) OVER ({across}) - net_#"))
+    spans = derive(spans, **each(carried=f"max(peak_# + {sign} * before_#) OVER ({across} {_EARLIER})"))
+    local = derive(local, **each(record=f"max(level_#) OVER ({inside} {_EARLIER})"))
+    whole = each(
+        total="total_# + before_#",
+        level=f"level_# + {sign} * before_#",
+        record=f"greatest(record_# + {sign} * before_#, carried_#, 0)",
     )
+    return derive(local.join(spans, ["node", "span"]), **whole)

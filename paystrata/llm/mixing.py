@@ -3,98 +3,90 @@
 Each source's documents are laid end to end in a seeded random order and cut into blocks of equal size. With
 weight ``w``, block ``j`` (from 0) is released at slot ``floor(j / w)`` and must run before slot ``ceil((j + 1) / w)``.
 Each slot takes the released block with the earliest deadline. No deadline is missed, so after any number of slots
-every source is less than one block away from its share.
+every source is less than one block away from its share. A document stands where its first block does, so counted in
+whole documents a source may also be ahead by its longest one.
 
-Weights are whole numbers of slots per period and the schedule repeats with that period. Listed weights have a short
-one, which is worked out once, and every block finds its slot by arithmetic. A table of weights may have any number
-of sources and any period, so all its blocks are scheduled. No step puts a whole source into one task.
+There may be any number of sources. The schedule is made from ids and sizes alone, the documents are shuffled once,
+and no step puts a whole source or id into one task.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paystrata.functions.sql import derive, literal, named
+from paystrata.functions.sql import derive, literal, named, one_of, stacked
 from paystrata.llm.deadlines import earliest_deadline_first
-from paystrata.llm.frames import unused_names
+from paystrata.llm.frames import in_runs_of_copies, unused_names, with_each_copy, with_fields
+from paystrata.operators.skew import lookup_join
 from paystrata.sources.scratch import materialize
 
-# As a key of the weights: all sources that are not named, and rows without a source, as one stream.
+# As a key of listed weights: all sources that are not named, and rows without a source, as one stream.
 OTHERS = None
 BLOCK_BYTES = 8_192
-MAX_PERIOD = 10_000
 # What tempered weights add up to, so that making them whole numbers loses no more than a double does.
 WHOLE_WEIGHT = 10**15
 
+Weights = Mapping[str | None, int] | DataFrame
+
 _RANGES_PER_PARTITION = 8
 _MAX_RANGE_BITS = 18
 _RUN_BLOCKS = 8_192
-_UNUSABLE = "Weights must be whole numbers that are not negative, and blocks need a size"
+_STRETCHES_PER_CELL = 16
+_UNUSABLE = "Weights must be whole numbers that are not negative, name each source once, and not all be 0"
 # A key that is never null, and sorts the rows without a source last.
 _OWN_STREAM = "coalesce(concat('=', string(source)), '~')"
+# What tells all rows apart, and orders those of a stream.
+_ROW_KEY = ["draw", "ticket", "copy"]
 
 
 def mix_sources(
-    docs: DataFrame,
-    weights: Mapping[str | None, int] | DataFrame,
-    block_size: int = BLOCK_BYTES,
-    size: Column | None = None,
-    seed: int = 0,
+    docs: DataFrame, weights: Weights, block_size: int = BLOCK_BYTES, size: Column | None = None, seed: int = 0
 ) -> DataFrame:
     """Give every row its place in the mixture of the values of ``source``.
 
-    ``weights`` are relative, such as percentages, and refer to ``size``, by default the bytes of ``text``. Adds the
-    ``target_weight`` of the row's source, the ``block`` in which the row begins, that block's ``release``,
+    ``weights`` are relative, such as percentages, and refer to ``size``, by default the bytes of ``text``. They are
+    listed, or a table with one row of ``source, weight`` per source, in which null stands for the rows without one.
+    Adds the ``target_weight`` of the row's source, the ``block`` in which the row begins, that block's ``release``,
     ``deadline`` and ``slot``, the row's ``position`` in the mixed stream, and ``selected``. The mixture ends at the
     first slot whose source has run out; the rows before it are selected and have the target shares. Later rows are
     the surplus, and their positions continue the schedule with gaps.
 
-    As a table, ``weights`` has one row of ``source, weight`` per source; a null stands for the rows without a source.
-    The mixture is the same, but the surplus may then also take the slots of sources that have run out.
-
     A source without a weight has null places and is not selected. A null or empty text has size 1, and a long one
-    fills as many of its source's blocks as it needs. Rows that share an id or lack one are placed like any others.
-    All rows and columns are kept, and the result does not depend on their order or partitioning.
+    fills as many of its source's blocks as it needs. Rows that share an id or lack one are placed like any others,
+    by a hash of all their values. All rows and columns are kept, and the result does not depend on their order or
+    partitioning.
     """
-    if isinstance(weights, DataFrame):
-        return _mix_by_table(docs, weights, block_size, size, seed)
-    if block_size < 1 or any(weight < 0 or weight != int(weight) for weight in weights.values()):
-        raise ValueError(_UNUSABLE)
-    sources = sorted((source for source in weights if weights[source]), key=lambda name: (name is OTHERS, name))
-    divisor = math.gcd(*(int(weights[source]) for source in sources))
-    quotas = [int(weights[source]) // divisor for source in sources]
-    period = sum(quotas)
-    if not 0 < period <= MAX_PERIOD:
-        raise ValueError(f"In lowest terms, the weights must add up to between 1 and {MAX_PERIOD}")
-
-    stream, begin, slots = working = unused_names(docs, "stream", "begin", "slots")
-    numbers = _stream_numbers(dict.fromkeys(weights, -1) | {name: number for number, name in enumerate(sources)})
-    laid, totals = _laid_end_to_end(docs.withColumn(stream, numbers), stream, begin, size, seed)
-    timetable = materialize(_timetable(docs, quotas).toDF(stream, slots), "mixture-period")
-
-    def slot_of(block: str) -> str:
-        return f"({block}) DIV size({slots}) * {period} + {slots}[int(({block}) % size({slots}))]"
-
-    supply = timetable.join(totals, stream, "left")
-    n_blocks = f"(coalesce(total, 0) + {block_size - 1}) DIV {block_size}"
-    end = supply.selectExpr(f"min({slot_of(n_blocks)})").first()[0]
-    offset = F.expr(f"if({slots} IS NULL, NULL, {begin})")
-    placed = laid.join(F.broadcast(timetable), stream, "left").withColumn(begin, offset)
-    block, quota = f"({begin} DIV {block_size})", f"array_size({slots})"
-    outputs = {
-        "target_weight": f"{quota} / {period}",
-        "block": block,
-        "release": f"{block} * {period} DIV {quota}",
-        "deadline": f"(({block} + 1) * {period} + {quota} - 1) DIV {quota}",
-        "slot": slot_of(block),
-        "position": f"({slot_of(block)}) * {block_size} + {begin} % {block_size}",
-        "selected": f"coalesce({slot_of(block)} < {end}, false)",
-    }
-    return placed.withColumns({name: F.expr(formula) for name, formula in outputs.items()}).drop(*working)
+    rows, places = _scheduled(docs, weights, block_size, size, seed)
+    (place,) = unused_names(docs, "place")
+    placed = rows.join(places.drop("stream"), _ROW_KEY).select("row.*", F.col("place").alias(place))
+    return with_fields(placed, F.col(place)).drop(place)
+
+
+def mixture(
+    docs: DataFrame, weights: Weights, block_size: int = BLOCK_BYTES, size: Column | None = None, seed: int = 0
+) -> DataFrame:
+    """The rows that ``mix_sources`` selects, as they were given, in the order of their positions.
+
+    A source's positions rise with its draws, so a small table of the draws at which the mixture is cut into stretches
+    sends each row straight to its own. Only if very many sources make that too large to broadcast do rows move twice.
+    """
+    rows, places = _scheduled(docs, weights, block_size, size, seed)
+    places = materialize(places.where("place.selected").select("stream", *_ROW_KEY, "place.position"), "mixture")
+    n_stretches = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    stretch_size = (places.selectExpr("max(position)").first()[0] or 0) // n_stretches + 1
+    cell = f"concat(shiftright(draw, {63 - (n_stretches // _STRETCHES_PER_CELL).bit_length()}), stream)"
+    ends = places.groupBy(*named(cell=cell, stretch=f"int(position DIV {stretch_size})")).agg(*named(draw="max(draw)"))
+    cuts = materialize(ends.groupBy("cell").agg(*named(cuts="sort_array(collect_list(struct(draw, stretch)))")), "cuts")
+
+    both = derive(rows.drop("length").unionByName(places, allowMissingColumns=True), cell=cell)
+    stretch = "get(filter(cuts, cut -> cut.draw >= draw), 0).stretch AS stretch"
+    routed = lookup_join(both, cuts, "cell").selectExpr(stretch, *_ROW_KEY, "position", "row").dropna(subset="stretch")
+    own_position = f"min(position) OVER (PARTITION BY stretch, {', '.join(_ROW_KEY)})"
+    placed = derive(routed.repartitionById(n_stretches, "stretch"), position=own_position)
+    return placed.where("row IS NOT NULL AND position IS NOT NULL").sortWithinPartitions("position").select("row.*")
 
 
 def tempered_weights(
@@ -128,41 +120,53 @@ def tempered_weights(
     return sizes.join(kinds.selectExpr("blocks", weight), "blocks").select("source", "weight")
 
 
-def _mix_by_table(docs: DataFrame, weights: DataFrame, block_size: int, size: Column | None, seed: int) -> DataFrame:
-    quotas = materialize(weights.selectExpr(f"{_OWN_STREAM} AS stream", "weight"), "mixture-weights")
-    period, n_unusable, n_repeated = quotas.selectExpr(
-        "sum(bigint(weight))", "count_if(weight < 0 OR weight != bigint(weight))", "count(*) - count(DISTINCT stream)"
-    ).first()
-    if block_size < 1 or n_unusable:
-        raise ValueError(_UNUSABLE)
-    if n_repeated or period == 0:
-        raise ValueError("Weights must name each source once, and cannot all be 0")
+def _scheduled(
+    docs: DataFrame, weights: Weights, block_size: int, size: Column | None, seed: int
+) -> tuple[DataFrame, DataFrame]:
+    """Each ``row`` and each ``place``, both with a ``stream`` and the ``_ROW_KEY``."""
+    if block_size < 1:
+        raise ValueError("Blocks need a size")
+    stream, quotas, period = _streams(docs, weights)
+    sized = docs.select(
+        *named(doc_id="bigint(doc_id)", stream=stream), _size(size).alias("length"), F.struct("*").alias("row")
+    )
+    runs = in_runs_of_copies(sized, twin="xxhash64(string(row))", ticket="monotonically_increasing_id() + 1")
+    rows = derive(with_each_copy(runs), draw=f"xxhash64({seed}L, doc_id, twin, copy)").drop("doc_id", "twin")
 
-    stream, begin, block, place = working = unused_names(docs, "stream", "begin", "block", "place")
-    laid, totals = _laid_end_to_end(derive(docs, **{stream: _OWN_STREAM}), stream, begin, size, seed)
-    supply = quotas.where("weight > 0").join(totals.toDF("stream", "total"), "stream", "left")
+    laid, totals = _laid_end_to_end(materialize(rows.drop("row"), "mixture-sizes"))
     n_blocks = f"(coalesce(total, 0) + {block_size - 1}) DIV {block_size} AS n_blocks"
-    supply = supply.selectExpr("stream", "bigint(weight) AS quota", n_blocks)
-    timetable = materialize(_block_timetable(supply, period or 1), "mixture-blocks")
+    timetable = _block_timetable(quotas.join(totals, "stream", "left").selectExpr("stream", "quota", n_blocks), period)
     end = timetable.where("block = n_blocks").selectExpr("min(slot)").first()[0]
+    place = named(
+        target_weight=f"quota / {period}",
+        block="if(slot IS NULL, NULL, block)",
+        release="release",
+        deadline="deadline",
+        slot="slot",
+        position=f"slot * {block_size} + begin % {block_size}",
+        selected=f"coalesce(slot < {literal(end)}, false)",
+    )
+    placed = derive(laid, block=f"begin DIV {block_size}").join(timetable, ["stream", "block"], "left")
+    return rows, placed.select("stream", *_ROW_KEY, F.struct(*place).alias("place"))
 
-    places = timetable.selectExpr("stream", "block", "struct(quota, release, deadline, slot)")
-    blocked = derive(laid, **{block: f"{begin} DIV {block_size}"})
-    placed = blocked.join(places.toDF(stream, block, place), [stream, block], "left")
-    outputs = {
-        "target_weight": f"{place}.quota / {period or 1}",
-        "block": f"if({place} IS NULL, NULL, {block})",
-        "release": f"{place}.release",
-        "deadline": f"{place}.deadline",
-        "slot": f"{place}.slot",
-        "position": f"{place}.slot * {block_size} + {begin} % {block_size}",
-        "selected": f"coalesce({place}.slot < {literal(end)}, false)",
-    }
-    return placed.withColumns({name: F.expr(formula) for name, formula in outputs.items()}).drop(*working)
+
+def _streams(docs: DataFrame, weights: Weights) -> tuple[str, DataFrame, int]:
+    """The formula of a row's stream, the ``quota`` of slots of each ``stream`` that has any, and their sum."""
+    stream = _OWN_STREAM
+    if not isinstance(weights, DataFrame):
+        stream = f"if({one_of('string(source)', weights)}, {_OWN_STREAM}, '~')"
+        listed = [(f"string({literal(source)})", literal(weight)) for source, weight in weights.items()]
+        weights = docs.sparkSession.sql(f"SELECT {stacked(['source', 'weight'], listed or [('NULL', '0')])}")
+    quotas = materialize(weights.selectExpr(f"{_OWN_STREAM} AS stream", "weight"), "mixture-weights")
+    n_unusable = "count_if(weight < 0 OR weight != bigint(weight)) + count(*) - count(DISTINCT stream)"
+    period, n_unusable = quotas.selectExpr("sum(bigint(weight))", n_unusable).first()
+    if n_unusable or period == 0:
+        raise ValueError(_UNUSABLE)
+    return stream, quotas.where("weight > 0").selectExpr("stream", "bigint(weight) AS quota"), period or 1
 
 
 def _block_timetable(supply: DataFrame, period: int) -> DataFrame:
-    """The slot of each stream's ``n_blocks`` blocks, and of one more, at which the stream has run out."""
+    """The stored slot of each stream's ``n_blocks`` blocks, and of one more, at which the stream has run out."""
     runs = derive(supply, start=f"explode(sequence(0L, n_blocks, {_RUN_BLOCKS}))")
     n_parts = int(supply.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     each_block = f"explode(sequence(start, least(start + {_RUN_BLOCKS - 1}, n_blocks)))"
@@ -172,48 +176,18 @@ def _block_timetable(supply: DataFrame, period: int) -> DataFrame:
     return earliest_deadline_first(derive(blocks, release=release, deadline=deadline), ["stream"])
 
 
-def _laid_end_to_end(
-    docs: DataFrame, stream: str, begin: str, size: Column | None, seed: int
-) -> tuple[DataFrame, DataFrame]:
-    """``docs`` with the offset ``begin`` of each row in its ``stream``, and the ``total`` size of each stream."""
-    length, draw, part, before = working = unused_names(docs, "length", "draw", "part", "before")
-    n_parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")) * _RANGES_PER_PARTITION
-    rows = docs.withColumns(
-        {length: _size(size), draw: F.expr(f"xxhash64({seed}L, coalesce(bigint(doc_id), xxhash64(text)))")}
-    ).withColumn(part, F.shiftright(draw, 64 - min(n_parts.bit_length(), _MAX_RANGE_BITS)))
+def _laid_end_to_end(sizes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``sizes`` with the offset ``begin`` of each row in its ``stream``, and the ``total`` size of each stream."""
+    n_parts = int(sizes.sparkSession.conf.get("spark.sql.shuffle.partitions")) * _RANGES_PER_PARTITION
+    rows = derive(sizes, part=f"shiftright(draw, {64 - min(n_parts.bit_length(), _MAX_RANGE_BITS)})")
 
     # A row's offset is the size of the earlier ranges of draws plus that of the earlier rows in its own range.
-    totals = materialize(rows.groupBy(stream, part).agg(*named(total=f"sum({length})")), "mixture-ranges")
-    earlier = f"sum(total) OVER (PARTITION BY {stream} ORDER BY {part}) - total"
-    inside = f"sum({length}) OVER (PARTITION BY {stream}, {part} ORDER BY {draw}, {length} ROWS UNBOUNDED PRECEDING)"
-    ranged = derive(rows, **{begin: f"{inside} - {length}"}).join(
-        totals.selectExpr(stream, part, f"{earlier} AS {before}"), [stream, part]
-    )
-    laid = ranged.withColumn(begin, F.expr(f"{before} + {begin}")).drop(*working)
-    return laid, totals.groupBy(stream).agg(*named(total="sum(total)"))
+    totals = materialize(rows.groupBy("stream", "part").agg(*named(total="sum(length)")), "mixture-ranges")
+    earlier = derive(totals, before="sum(total) OVER (PARTITION BY stream ORDER BY part) - total")
+    inside = f"sum(length) OVER (PARTITION BY stream, part ORDER BY {', '.join(_ROW_KEY)} ROWS UNBOUNDED PRECEDING)"
+    ranged = derive(rows, inside=f"{inside} - length").join(earlier, ["stream", "part"])
+    return derive(ranged, begin="before + inside"), totals.groupBy("stream").agg(*named(total="sum(total)"))
 
 
 def _size(size: Column | None) -> Column:
     return F.greatest((F.octet_length("text") if size is None else size).cast("bigint"), F.lit(1))
-
-
-def _stream_numbers(numbers: dict[str | None, int]) -> Column:
-    """The number of each row's source, or else that of ``OTHERS``; -1 is no stream."""
-    by_name = {source: number for source, number in numbers.items() if source is not OTHERS}
-    listed = f"try_element_at({literal(by_name)}, string(source))" if by_name else "NULL"
-    # A literal would let the optimizer turn the joins on the stream into nested loops.
-    return F.expr(f"coalesce({listed}, {numbers.get(OTHERS, -1)} + pmod(hash(source), 1))")
-
-
-def _timetable(docs: DataFrame, quotas: list[int]) -> DataFrame:
-    """One row per stream, with the slots of one period that earliest-deadline-first gives it."""
-    period, shares = sum(quotas), literal(quotas)
-    deadlines = f"""zip_with(state.done, {shares}, (done, quota) ->
-        if(done * {period} DIV quota <= slot, ((done + 1) * {period} + quota - 1) DIV quota, NULL))"""
-    step = f"""aggregate(array(int(array_position({deadlines}, array_min({deadlines}))) - 1), state, (was, chosen) ->
-        named_struct('done', transform(was.done, (done, stream) -> done + int(stream = chosen)),
-            'order', array_append(was.order, chosen)))"""
-    start = f"named_struct('done', array_repeat(0, {len(quotas)}), 'order', cast(array() AS array<int>))"
-    order = f"aggregate(sequence(0, {period - 1}), {start}, (state, slot) -> {step}, state -> state.order)"
-    turns = docs.sparkSession.range(0, 1, 1, 1).selectExpr(f"posexplode_outer({order}) AS (slot, stream)")
-    return turns.groupBy("stream").agg(*named(slots="sort_array(collect_list(slot))"))

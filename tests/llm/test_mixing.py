@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import math
 import random
+import re
 from collections import Counter
 from fractions import Fraction
 
@@ -9,7 +10,7 @@ import pyarrow as pa
 import pytest
 
 from paystrata.llm import deadlines, recipe
-from paystrata.llm.mixing import BLOCK_BYTES, OTHERS, mix_sources, tempered_weights
+from paystrata.llm.mixing import BLOCK_BYTES, OTHERS, mix_sources, mixture, tempered_weights
 from tests.llm.corpora import (
     ODD_DOCUMENTS,
     assert_clashing_columns_survive,
@@ -39,9 +40,34 @@ def test_every_prefix_is_less_than_one_block_from_the_weights(spark, weights):
     assert served["a"] == 300
 
 
+def test_weights_may_have_any_period(spark):
+    docs = sourced(spark, [(1, "x" * 10_000, "a"), (2, "x" * 10_000, "a"), (3, "x", "b"), (4, "x", "b"), (5, "x", "b")])
+    found = records(mix_sources(docs, {"a": 10_000, "b": 1}, block_size=1).where("selected"))
+    assert sorted(bag(found, "slot", "source")) == [(0, "a"), (10_000, "b"), (10_001, "a"), (20_001, "b")]
+
+
+def test_the_mixture_is_the_selected_rows_in_order_after_one_shuffle(spark):
+    generator, weights = random.Random(0), {"a": 3, "b": 2, OTHERS: 1}
+    rows = [(n if n % 3 else 7, "x" * generator.randrange(900), generator.choice([*"aabc", None])) for n in range(900)]
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "17")
+    docs = sourced(session, rows + rows[:1] * 60)
+    ordered = mixture(docs, weights, block_size=256)
+    assert len(re.findall("(?<!Broadcast)Exchange", plan_of(ordered))) == 1
+    found = ordered.collect()
+    assert found == mix_sources(docs, weights, 256).where("selected").orderBy("position").select(docs.columns).collect()
+
+    served = Counter()
+    for row in found:
+        served[row.source if row.source in weights else OTHERS] += len(row.text)
+        assert all(abs(served[name] - served.total() * weight / 6) < 256 + 900 for name, weight in weights.items())
+    assert sum(row.source == "b" for row in found) == docs.where("source = 'b'").count()
+
+
 def test_documents_of_any_length_tile_their_source_whatever_the_partitioning(spark):
     generator = random.Random(0)
     rows = [(doc_id, "x" * generator.randrange(1, 400), generator.choice("aab")) for doc_id in range(600)]
+    rows += [(doc_id, letter * 9, "a") for doc_id in (5, None) for letter in "pqrs"]
     mixed = mix_sources(sourced(spark, rows), {"a": 1, "b": 1}, block_size=256)
     found = records(mixed)
     for source in "ab":
@@ -53,7 +79,7 @@ def test_documents_of_any_length_tile_their_source_whatever_the_partitioning(spa
     assert abs(sizes[0] - sizes[1]) < 2 * 256 + 400 and sizes[1] == offset
 
     reordered = mix_sources(sourced(spark, rows[::-1]).repartition(5), {"b": 7, "a": 7}, block_size=256)
-    assert bag(records(reordered), "doc_id", "position") == bag(found, "doc_id", "position")
+    assert bag(records(reordered), "doc_id", "text", "position") == bag(found, "doc_id", "text", "position")
     assert not any(word in plan_of(mixed) for word in ("Python", "Pandas", "Arrow", "NestedLoop", "SinglePartition"))
 
 
@@ -65,7 +91,8 @@ def test_odd_rows_are_placed_and_unlisted_sources_pool_or_stay_out(spark):
     assert len({row["position"] for row in pooled if row["source"] != "banned"}) == 3 * len(ODD_DOCUMENTS)
     assert {(row["slot"], row["selected"]) for row in pooled if row["source"] == "banned"} == {(None, False)}
     assert_clashing_columns_survive(pooled)
-    assert all(row["selected"] == (row["source"] == "a") for row in records(mix_sources(docs, {"a": 1})))
+    only_a = records(mix_sources(docs, spark.sql("SELECT 'a' AS source, 1 AS weight")))
+    assert len(only_a) == len(rows) and all(row["selected"] == (row["source"] == "a") for row in only_a)
 
 
 def test_tempered_weights_shrink_large_sources_and_limit_the_boost_of_small_ones(spark):
@@ -92,7 +119,7 @@ def test_every_source_of_a_long_tail_keeps_to_a_weight_of_its_own(spark):
 
 
 def test_a_table_of_weights_gives_the_mixture_of_the_same_weights_listed(spark, monkeypatch):
-    monkeypatch.setattr(deadlines, "GROUP_BITS", 5)
+    monkeypatch.setattr(deadlines, "GROUP_BITS", 4)
     monkeypatch.setattr(deadlines, "SPAN_SLOTS", 23)
     generator = random.Random(0)
     weights = {"a": 89, "b": 31, **dict.fromkeys("cdef", 7), "g": 2, "absent": 1, "banned": 0, None: 3}
@@ -124,7 +151,7 @@ def test_no_documents(spark):
     assert mix_sources(sourced(spark, []), tempered_weights(sourced(spark, []))).count() == 0
 
 
-@pytest.mark.parametrize("weights", [{}, {"a": 0}, {"a": -1, "b": 2}, {"a": 0.5}, {"a": 10_000, "b": 1}])
+@pytest.mark.parametrize("weights", [{}, {"a": 0}, {"a": -1, "b": 2}, {"a": 0.5}])
 def test_unusable_weights_are_refused(spark, weights):
     with pytest.raises(ValueError, match="eights"):
         mix_sources(sourced(spark, []), weights)
