@@ -1,38 +1,30 @@
 """Line deduplication against an index that documents can join and leave.
 
-A line's key is the line without white space at its ends and with A to Z in lower case, held as a 128-bit BLAKE2
-digest. A key that two documents have belongs to the one with the smaller id, and the others lose those lines.
+A line's key is the line without white space at its ends and with A to Z in lower case, held as 128 bits of its
+SHA-256. A key that two documents have belongs to the one with the smaller id, and the others lose those lines.
 Texts are never changed in place, so deleting a document from the index gives its lines to the next holder.
 
 Exact tables record which documents refer to each key and how many they are. In front of them, each shard of the
 keys has a cuckoo filter that holds a key once while one document has it and twice while several do. It takes a
-few bytes per key, and spares new and unshared lines, which are most, the join with the exact table.
+few bytes per key, and spares new and unshared lines, which are most, the join with the exact table. Only the filters
+are Python's work; texts stay in the JVM.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
-from hashlib import blake2b
+from string import ascii_lowercase, ascii_uppercase, whitespace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paystrata.functions.sql import derive, named
-from paystrata.llm.arrays import as_bytes, as_text, chunks, unpack
+from paystrata.functions.sql import derive, literal, named
+from paystrata.llm.arrays import as_bytes, unpack
 from paystrata.llm.cuckoo import CuckooFilter
-from paystrata.llm.frames import (
-    count_groups,
-    dealt,
-    ids_and_texts,
-    oversized_groups,
-    text_column,
-    unused_names,
-    with_piece_counts,
-)
-from paystrata.operators.skew import lookup_join, with_key_in
+from paystrata.llm.frames import count_groups, dealt, oversized_groups, unused_names, with_piece_counts
+from paystrata.operators.skew import lookup_join, sparse_lookup_join, with_key_in
 from paystrata.sources import files
 from paystrata.sources.scratch import materialize, materialized
 from paystrata.sources.storage import Store
@@ -42,12 +34,17 @@ KEYS_PER_SHARD = 250_000
 
 _TABLES = ("references", "counts", "filters")
 _FILTERS = "shard bigint, filter binary"
+_DIGEST = "sha256"
+_LINES = r"split(coalesce(string(text), ''), '\n')"
+_UPPER_TO_LOWER = f"'{ascii_uppercase}', '{ascii_lowercase}'"
+# Tells the different texts of one id apart, so that no list of lost lines is longer than a text.
+_VERSION = "xxhash64(string(text))"
 
 
 def remove_duplicate_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
     """Index ``docs`` and deduplicate them against one another; see ``LineIndex.deduplicate``."""
-    index = LineIndex.build(docs, min_chars)
-    return _without_lines(docs, index.surplus(index.references), min_chars)
+    with materialized(_keyed_lines(docs, min_chars), "lines") as lines:
+        return _without_lines(docs, LineIndex._of(lines, min_chars).surplus(lines))
 
 
 @dataclass(frozen=True)
@@ -61,22 +58,21 @@ class LineIndex:
     references: DataFrame
     counts: DataFrame
     filters: DataFrame
+    n_keys: int
     n_shards: int
     min_chars: int
 
     @classmethod
     def build(cls, docs: DataFrame, min_chars: int = MIN_CHARS, n_shards: int | None = None) -> LineIndex:
-        """Index the keys of at least ``min_chars`` code points. Give ``n_shards`` if the index will grow a lot."""
-        references = materialize(_references(docs, min_chars).distinct(), "line-references")
-        counts = materialize(_counted(references), "line-counts")
-        n_shards = n_shards or count_groups(counts, counts.count(), KEYS_PER_SHARD)
-        filters = materialize(_new_filters(counts.withColumn("shard", dealt(n_shards, "key"))), "line-filters")
-        return cls(references, counts, filters, n_shards, min_chars)
+        """Index the keys of at least ``min_chars`` code points, by default in as many shards as they need."""
+        return cls._of(_keyed_lines(docs, min_chars), min_chars, n_shards)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> LineIndex:
         store = Store(spark, folder)
         parameters = store.read_document("index.json")
+        if parameters.pop("digest", None) != _DIGEST:
+            raise ValueError(f"The index at {folder} has keys of another kind; build it anew")
         return cls(*map(store.read_table, _TABLES), **parameters)
 
     def save(self, folder: str) -> LineIndex:
@@ -86,12 +82,13 @@ class LineIndex:
             raise FileExistsError(f"{folder} is not empty")
         for name in _TABLES:
             store.write_table(name, getattr(self, name))
-        store.write_document("index.json", {"n_shards": self.n_shards, "min_chars": self.min_chars})
+        parameters = {"n_keys": self.n_keys, "n_shards": self.n_shards, "min_chars": self.min_chars}
+        store.write_document("index.json", {"digest": _DIGEST, **parameters})
         return self.load(store.spark, folder)
 
     def insert(self, docs: DataFrame) -> LineIndex:
         """The index with the lines of ``docs`` added. Inserting a document again changes nothing."""
-        with materialized(_references(docs, self.min_chars).distinct(), "line-references") as offered:
+        with materialized(_references(_keyed_lines(docs, self.min_chars)), "line-references") as offered:
             held = with_key_in(self.references, offered.select("doc_id").distinct(), "doc_id")
             added = materialize(offered.join(held, ["key", "doc_id"], "left_anti"), "line-references")
         with materialized(self._screened(added.select("key").distinct(), copies=1), "line-keys") as maybe_known:
@@ -114,16 +111,17 @@ class LineIndex:
         Adds ``n_lines``, counted before, and ``n_dropped``, and keeps every row and all other columns. Insert new
         documents first. A null text stays null and, like an empty one, counts as one line. Lines that repeat only
         within a document stay. A row without an id is left as it is and owns nothing. Rows that share an id are
-        one document, so a repeated row is no duplicate of itself.
+        one document, so a repeated row is no duplicate of itself. Texts and lines of any length are taken whole, and
+        most texts that lose nothing are not shuffled.
         """
-        with materialized(_references(docs, self.min_chars), "line-references") as references:
-            return _without_lines(docs, self.surplus(references), self.min_chars)
+        with materialized(_keyed_lines(docs, self.min_chars), "lines") as lines:
+            return _without_lines(docs, self.surplus(lines))
 
     def surplus(self, references: DataFrame) -> DataFrame:
-        """Those of the stored ``key, doc_id`` rows whose key is shared and belongs to another document."""
+        """Those stored rows of a ``key`` and ``doc_id`` whose key is shared and belongs to another document."""
         candidates = materialize(self._screened(references, copies=2), "line-candidates")
         owners = self.counts.where("n_docs > 1").select("key", "owner")
-        return lookup_join(candidates, owners, "key").where("doc_id != owner").select("key", "doc_id")
+        return lookup_join(candidates, owners, "key").where("doc_id != owner").drop("owner")
 
     def _screened(self, rows: DataFrame, copies: int) -> DataFrame:
         """The rows whose key its filter holds ``copies`` times. A shard with too many rows is probed in pieces."""
@@ -135,19 +133,26 @@ class LineIndex:
             held = CuckooFilter(filters["filter"][0].as_py()).count(_hashes(probes["key"]))
             return probes.select(columns).filter(held >= copies)
 
-        sharded = rows.withColumn("shard", dealt(self.n_shards, "key"))
+        sharded = rows.withColumns({"shard": dealt(self.n_shards, "key"), "origin": F.spark_partition_id()})
         crowded = oversized_groups(sharded, "shard", f"count(*) / {2 * KEYS_PER_SHARD}")
-        probes = with_piece_counts(sharded, crowded, "shard").withColumn("piece", dealt(F.col("n_pieces"), *columns))
+        piece = dealt(F.col("n_pieces"), *columns, "origin")
+        probes = with_piece_counts(sharded, crowded, "shard").withColumn("piece", piece).drop("origin")
         filters = derive(with_piece_counts(self.filters, crowded, "shard"), piece="explode(sequence(0, n_pieces - 1))")
         pieces = probes.groupBy("shard", "piece").cogroup(filters.groupBy("shard", "piece"))
         return pieces.applyInArrow(probe, rows.schema)
 
     def _changed(self, references: DataFrame, changes: DataFrame) -> LineIndex:
-        """Apply ``key, n_before, n_docs, owner`` rows. A filter that overflows is rebuilt from the exact counts."""
+        """Apply ``key, n_before, n_docs, owner`` rows. A filter that overflows is rebuilt from the exact counts.
+
+        Once the shards hold twice the keys that they should, all are built anew, in a greater number.
+        """
         shard = dealt(self.n_shards, "key").alias("shard")
         changes = materialize(changes.select("key", "n_before", "n_docs", "owner", shard), "line-changes")
         current = changes.where("n_docs > 0").select(self.counts.columns)
         counts = self.counts.join(changes.select("key"), "key", "left_anti").union(current)
+        n_keys = self.n_keys + changes.selectExpr("count_if(n_before = 0) - count_if(n_docs = 0)").first()[0]
+        if n_keys > 2 * self.n_shards * KEYS_PER_SHARD:
+            return self._with_new_filters(references, counts, n_keys, None, self.min_chars)
 
         touched = changes.select("shard").distinct()
         by_shard = changes.groupBy("shard").cogroup(with_key_in(self.filters, touched, "shard").groupBy("shard"))
@@ -155,30 +160,35 @@ class LineIndex:
             rebuilt = _new_filters(with_key_in(counts.select("*", shard), updated.where("filter IS NULL"), "shard"))
             renewed = materialize(updated.where("filter IS NOT NULL").union(rebuilt), "line-filters")
         filters = self.filters.join(renewed.select("shard"), "shard", "left_anti").union(renewed)
-        return replace(self, references=references, counts=counts, filters=filters)
+        return replace(self, references=references, counts=counts, filters=filters, n_keys=n_keys)
 
+    @classmethod
+    def _of(cls, lines: DataFrame, min_chars: int, n_shards: int | None = None) -> LineIndex:
+        references = materialize(_references(lines), "line-references")
+        counts = materialize(_counted(references), "line-counts")
+        return cls._with_new_filters(references, counts, counts.count(), n_shards, min_chars)
+
+    @classmethod
+    def _with_new_filters(
+        cls, references: DataFrame, counts: DataFrame, n_keys: int, n_shards: int | None, min_chars: int
+    ) -> LineIndex:
+        n_shards = n_shards or count_groups(counts, n_keys, KEYS_PER_SHARD)
+        filters = materialize(_new_filters(counts.withColumn("shard", dealt(n_shards, "key"))), "line-filters")
+        return cls(references, counts, filters, n_keys, n_shards, min_chars)
 
-def _line_key(line: bytes, min_chars: int) -> bytes | None:
-    key = line.strip().lower()
-    if len(key) < 4 * min_chars and len(key.decode(errors="replace")) < min_chars:
-        return None
-    return blake2b(key, digest_size=16).digest()
 
+def _keyed_lines(docs: DataFrame, min_chars: int) -> DataFrame:
+    """``key, doc_id, version, line_no`` for each line that is long enough."""
+    texts = docs.selectExpr("bigint(doc_id) AS doc_id", f"{_VERSION} AS version", "text").where("doc_id IS NOT NULL")
+    lines = texts.selectExpr("doc_id", "version", f"posexplode({_LINES}) AS (line_no, line)")
+    stripped = derive(lines, line=f"btrim(line, {literal(whitespace)})").where(f"length(line) >= {min_chars}")
+    # On ASCII the two agree, and lower is many times faster.
+    lowered = f"if(octet_length(line) = length(line), lower(line), translate(line, {_UPPER_TO_LOWER}))"
+    return stripped.selectExpr(f"unhex(left(sha2({lowered}, 256), 32)) AS key", "doc_id", "version", "line_no")
 
-def _references(docs: DataFrame, min_chars: int) -> DataFrame:
-    def list_keys(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            done = 0
-            for chunk in chunks(batch["text"], 2**22):
-                keys, rows = [], []
-                for row, text in enumerate(chunk.to_pylist(), done):
-                    keys += {_line_key(line, min_chars) for line in text.split(b"\n")} - {None}
-                    rows += [row] * (len(keys) - len(rows))
-                done += len(chunk)
-                doc_ids = batch["doc_id"].take(pa.array(rows, pa.int64()))
-                yield pa.record_batch({"key": pa.array(keys, pa.binary()), "doc_id": doc_ids})
 
-    return ids_and_texts(docs).where("doc_id IS NOT NULL").mapInArrow(list_keys, "key binary, doc_id bigint")
+def _references(lines: DataFrame) -> DataFrame:
+    return lines.select("key", "doc_id").distinct()
 
 
 def _counted(references: DataFrame) -> DataFrame:
@@ -215,24 +225,18 @@ def _updated_filter(changes: pa.Table, filters: pa.Table) -> pa.Table:
     return _filter_row(changes, cuckoo if cuckoo.add(np.repeat(hashes, np.maximum(gained, 0))) else None)
 
 
-def _without_lines(docs: DataFrame, surplus: DataFrame, min_chars: int) -> DataFrame:
-    @F.arrow_udf("text string, n_lines bigint, n_dropped bigint")
-    def drop_lines(texts: pa.Array, lost_keys: pa.Array) -> pa.Array:
-        remaining, n_lines, n_kept = [], [], []
-        for text, lost in zip(texts.cast(pa.large_binary()), lost_keys.to_pylist()):
-            lines, lost = (text.as_py() or b"").split(b"\n"), set(lost or ())
-            kept = [line for line in lines if _line_key(line, min_chars) not in lost] if lost else lines
-            remaining.append(b"\n".join(kept) if text.is_valid else None)
-            n_lines.append(len(lines))
-            n_kept.append(len(kept))
-        n_lines, n_kept = np.array(n_lines, np.int64), np.array(n_kept, np.int64)
-        columns = [as_text(pa.array(remaining, pa.binary())), n_lines, n_lines - n_kept]
-        return pa.StructArray.from_arrays(columns, ["text", "n_lines", "n_dropped"])
-
-    loser, lost, result = unused_names(docs, "loser", "lost", "result")
-    losses = surplus.groupBy(F.col("doc_id").alias(loser)).agg(F.collect_list("key").alias(lost))
-    joined = docs.join(losses, F.col("doc_id") == F.col(loser), "left")
-    # Marked so that a filter on the result does not repeat the call, in a second Python worker per task.
-    cleaned = joined.withColumn(result, drop_lines.asNondeterministic()(text_column(docs), lost))
-    outputs = {name: F.col(result)[name] for name in ("text", "n_lines", "n_dropped")}
-    return cleaned.withColumns(outputs).drop(loser, lost, result)
+def _without_lines(docs: DataFrame, surplus: DataFrame) -> DataFrame:
+    losers = surplus.groupBy(*named(loser="concat(doc_id, ' ', version)"))
+    losses = materialize(losers.agg(*named(lost="collect_set(line_no)")), "line-losses")
+    rows = docs.select(*named(loser=f"concat(bigint(doc_id), ' ', {_VERSION})"), F.struct("*").alias("row"))
+    (lost,) = unused_names(docs, "lost")
+    joined = sparse_lookup_join(rows, losses, "loser").select("row.*", F.col("lost").alias(lost))
+    # The outer lambda only names the lines, which would otherwise be split once for each that is kept.
+    kept = f"transform(array_except(sequence(0, size(all_lines) - 1), {lost}), number -> all_lines[number])"
+    rest = rf"transform(array({_LINES}), all_lines -> array_join({kept}, '\n'))[0]"
+    outputs = {
+        "text": f"if({lost} IS NULL, string(text), {rest})",
+        "n_lines": f"bigint(size({_LINES}))",
+        "n_dropped": f"coalesce(array_size({lost}), 0L)",
+    }
+    return joined.withColumns({name: F.expr(formula) for name, formula in outputs.items()}).drop(lost)

@@ -7,6 +7,7 @@ import numpy as np
 from paystrata.llm import lines
 from paystrata.llm.cuckoo import CuckooFilter
 from paystrata.llm.lines import LineIndex, remove_duplicate_lines
+from paystrata.operators import skew
 from tests.llm.brute_force import line_dedup
 from tests.llm.corpora import (
     ODD_DOCUMENTS,
@@ -16,7 +17,7 @@ from tests.llm.corpora import (
     records,
     with_clashing_columns,
 )
-from tests.results import plan_of
+from tests.results import most_rows_shuffled, plan_of
 
 COLUMNS = ("doc_id", "text", "n_lines", "n_dropped")
 
@@ -53,9 +54,23 @@ def test_insertions_and_deletions_equal_indexing_the_remaining_documents(spark,
     assert sorted(index.counts.collect()) == sorted(LineIndex.build(documents(spark, remaining)).counts.collect())
 
 
-def test_a_filter_on_the_result_does_not_send_the_texts_to_python_twice(spark):
-    remaining = remove_duplicate_lines(documents(spark, corpus(range(20)))).where("n_dropped = 0 OR text != ''")
-    assert plan_of(remaining).count("ArrowEvalPython") == 1
+def test_an_index_that_outgrows_its_shards_gets_more(spark, monkeypatch):
+    monkeypatch.setattr(lines, "KEYS_PER_SHARD", 50)
+    rows = corpus(range(300))
+    index = LineIndex.build(documents(spark, rows[:5]), n_shards=1).insert(documents(spark, rows))
+    assert index.n_keys == index.counts.count() <= 50 * index.n_shards == 50 * index.filters.count()
+    assert bag(records(index.deduplicate(documents(spark, rows))), *COLUMNS) == line_dedup(rows)
+
+
+def test_texts_stay_in_the_jvm_and_only_those_that_lose_a_line_are_shuffled(spark, monkeypatch):
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", 0)
+    rows = [*corpus(range(20)), *((doc_id, f"nothing shared in {doc_id}") for doc_id in range(20, 2_000))]
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    remaining = remove_duplicate_lines(documents(session, rows))
+    assert bag(records(remaining), *COLUMNS) == line_dedup(rows)
+    assert "Python" not in plan_of(remaining) and 0 < most_rows_shuffled(remaining) < 100
 
 
 def test_no_documents(spark):
