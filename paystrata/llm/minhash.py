@@ -1,8 +1,9 @@
 """Near-duplicate documents by b-bit MinHash (Li and König, 2010) and a multi-index Hamming join.
 
-Documents with equal shingle sets are represented by one of them. The Hamming join connects every pair of
+Documents with the same words in the same order are represented by one. The Hamming join connects every pair of
 representatives whose signatures are within its distance threshold, and inside the neighbourhoods that this forms,
-links are confirmed on the full sets. Only the documents of a neighbourhood send more than their signature.
+links are confirmed on the full sets, by the words themselves and not by their hashes. Only the documents of a
+neighbourhood send more than their signature.
 
 No link is false. A true link is missed only if its signatures are too far apart by chance: with the default
 index, 2 in 10,000 pairs at a similarity of exactly 0.75, and under 1 in a million at 0.8.
@@ -14,18 +15,18 @@ from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
+from hashlib import blake2b
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paystrata.functions.sql import named
-from paystrata.llm.arrays import chunks, offsets_of, pack, ranges, run_starts, scramble, sums_between, unpack
+from paystrata.llm.arrays import chunks, numbered, offsets_of, pack, ranges, run_starts, scramble, sums_between
 from paystrata.llm.components import connected_components
-from paystrata.llm.frames import ids_and_texts, in_runs_of_copies
+from paystrata.llm.frames import HAS_WORD, ids_and_texts, in_runs_of_copies
 from paystrata.llm.hamming import SYMBOL, MultiIndex, hamming_components
 from paystrata.llm.linking import PIECE_ROWS, link_within_groups
 from paystrata.llm.words import Words, lower_ascii, window_hashes
@@ -37,8 +38,8 @@ from paystrata.sources.scratch import materialize, materialized
 class Similarity:
     """When two documents are near copies: their sets of shingles have at least this Jaccard similarity.
 
-    A shingle is ``shingle_words`` consecutive words, with A to Z in lower case, and is identified by a 64-bit
-    hash. A shorter text is one shingle. ``index`` must tolerate well over ``1 - threshold`` differing symbols.
+    A shingle is ``shingle_words`` consecutive words, with A to Z in lower case. A shorter text is one
+    shingle. ``index`` must tolerate well over ``1 - threshold`` differing symbols.
     """
 
     shingle_words: int = 5
@@ -68,49 +69,50 @@ def find_near_duplicates(
     )
 
 
-def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """The rows that ``find_near_duplicates`` keeps, with all their columns. Most of them are not shuffled."""
-    _, components = _components(ids_and_texts(docs), similarity, PIECE_ROWS)
+def drop_near_duplicates(
+    docs: DataFrame, similarity: Similarity = Similarity(), other_texts: DataFrame | None = None
+) -> DataFrame:
+    """The rows that ``find_near_duplicates`` keeps, with all their columns. Most of them are not shuffled.
+
+    ``other_texts`` has further versions of some of these documents, through which they link as well.
+    """
+    texts = ids_and_texts(docs) if other_texts is None else ids_and_texts(docs).union(ids_and_texts(other_texts))
+    _, components = _components(texts, similarity, PIECE_ROWS)
     rows = docs.select(F.col("doc_id").cast("bigint").alias("node"), F.struct("*").alias("row"))
     return with_key_not_in(rows, components, "node").select("row.*")
 
 
 def _components(docs: DataFrame, similarity: Similarity, piece_rows: int) -> tuple[DataFrame, DataFrame]:
     """The stored sketch of every row, and the component of every document that is not the first of its own."""
-    schema = "doc_id bigint, n_shingles bigint, set_digest binary, signature binary"
+    schema = "doc_id bigint, n_shingles bigint, digest binary, signature binary"
     sketches = materialize(docs.mapInArrow(lambda batches: _sketch(batches, similarity), schema), "sketches")
     linkable = sketches.where("doc_id IS NOT NULL AND n_shingles > 0")
-    distinct = linkable.groupBy("set_digest").agg(
+    distinct = linkable.groupBy("digest").agg(
         *named(node="min(doc_id)", signature="first(signature)", n_copies="count(*)")
     )
     with materialized(distinct, "signatures") as signatures:
         nearby = hamming_components(signatures, similarity.index, piece_rows)
         confirmed = _confirm(docs, nearby, similarity, piece_rows)
-        originals = signatures.where("n_copies > 1").select("set_digest", "node")
-        copies = lookup_join(linkable.select("doc_id", "set_digest"), originals, "set_digest")
+        originals = signatures.where("n_copies > 1").select("digest", "node")
+        copies = lookup_join(linkable.select("doc_id", "digest"), originals, "digest")
         return sketches, connected_components(copies.select("doc_id", "node").union(confirmed))
 
 
 def _confirm(docs: DataFrame, nearby: DataFrame, similarity: Similarity, piece_rows: int) -> DataFrame:
-    @F.arrow_udf("binary")
-    def shingle_set(texts: pa.Array) -> pa.Array:
-        sets = [pack(*_shingle_sets(chunk, similarity.shingle_words)) for chunk in chunks(texts)]
-        return pa.concat_arrays(sets).cast(pa.binary())
-
     firsts = nearby.selectExpr("component AS node", "component").distinct()
     neighbours = materialize(nearby.union(firsts).toDF("doc_id", "group"), "neighbours")
     distinct = in_runs_of_copies(with_key_in(docs, neighbours, "doc_id")).where("first_copy = 0")
-    texts = distinct.join(neighbours, "doc_id")
-    members = texts.select("group", F.col("doc_id").alias("node"), shingle_set("text").alias("payload"))
+    texts = distinct.where(HAS_WORD).join(neighbours, "doc_id")
+    members = texts.select("group", *named(node="doc_id", payload="binary(text)"))
     threshold = Fraction(similarity.threshold).limit_denominator(10**6)
-    return link_within_groups(members, partial(_set_comparer, threshold=threshold), piece_rows)
+    comparer = partial(_set_comparer, width=similarity.shingle_words, threshold=threshold)
+    return link_within_groups(members, comparer, piece_rows)
 
 
-def _shingle_sets(texts: pa.LargeBinaryArray, width: int) -> tuple[np.ndarray, np.ndarray]:
+def _hashed_sets(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The sorted, distinct shingle hashes of all texts in a row, after the offsets at which each text's begin."""
-    words = Words(lower_ascii(texts))
     hashes = words.hashes()
-    counts = np.maximum(words.counts - width + 1, words.counts > 0)
+    counts = _count_windows(words, width)
     by_first_word = np.zeros(len(words), np.uint64)
     full = window_hashes(hashes, width)
     by_first_word[: len(full)] = full
@@ -125,6 +127,24 @@ def _shingle_sets(texts: pa.LargeBinaryArray, width: int) -> tuple[np.ndarray, n
     return np.searchsorted(distinct, offsets), shingles[distinct]
 
 
+def _exact_sets(texts: pa.LargeBinaryArray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """``_hashed_sets``, with numbers that hold only among these texts and that no two different shingles share."""
+    words = Words(lower_ascii(texts))
+    counts, text_numbers = _count_windows(words, width), np.arange(len(texts))
+    padded = np.insert(words.codes() + 1, np.repeat(words.first[1:], width - 1), 0)
+    starts = ranges(words.first[:-1] + (width - 1) * text_numbers, counts)
+    shingles = padded[starts]
+    for step in range(1, width):
+        shingles = numbered(pa.array(shingles << 32 | padded[starts + step]))
+    held = np.sort(np.repeat(text_numbers, counts) << 32 | shingles)
+    distinct = run_starts(held)
+    return np.searchsorted(distinct, offsets_of(counts)), held[distinct] & 0xFFFFFFFF
+
+
+def _count_windows(words: Words, width: int) -> np.ndarray:
+    return np.maximum(words.counts - width + 1, words.counts > 0)
+
+
 def _signatures(offsets: np.ndarray, shingles: np.ndarray, n_symbols: int) -> np.ndarray:
     """One row per set: the low bits of its smallest hash under each of ``n_symbols`` odd multipliers."""
     filled = np.flatnonzero(np.diff(offsets))
@@ -140,26 +160,31 @@ def _sketch(batches: Iterable[pa.RecordBatch], similarity: Similarity) -> Iterat
     for batch in batches:
         sizes, digests, signatures = [], [], []
         for chunk in chunks(batch["text"]):
-            offsets, shingles = _shingle_sets(chunk, similarity.shingle_words)
+            words, width = Words(lower_ascii(chunk)), similarity.shingle_words
+            offsets, shingles = _hashed_sets(words, width)
             sizes.append(np.diff(offsets))
-            digests += [xxhash.xxh3_128_digest(shingles[first:end]) for first, end in pairwise(offsets.tolist())]
+            # Only where a hash comes twice can it stand for two shingles.
+            repeating = sizes[-1] < _count_windows(words, width)
+            sizes[-1][repeating] = np.diff(_exact_sets(chunk.filter(repeating), width)[0])
+            spelled = words.phrases(words.first[:-1], words.counts).to_pylist()
+            digests += [blake2b(text, digest_size=16).digest() for text in spelled]
             signatures.append(_signatures(offsets, shingles, similarity.index.n_symbols))
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"],
                 "n_shingles": np.concatenate(sizes),
-                "set_digest": pa.array(digests, pa.binary()),
+                "digest": pa.array(digests, pa.binary()),
                 "signature": pack(np.arange(batch.num_rows + 1), np.concatenate(signatures)).cast(pa.binary()),
             }
         )
 
 
-def _set_comparer(sets: pa.LargeBinaryArray, threshold: Fraction) -> Callable[[int, np.ndarray], np.ndarray]:
+def _set_comparer(
+    texts: pa.LargeBinaryArray, width: int, threshold: Fraction
+) -> Callable[[int, np.ndarray], np.ndarray]:
     """Exact Jaccard tests within a tile. Shingles that only one of its sets has count towards sizes alone."""
-    offsets, data = unpack(sets)
-    offsets //= 8
-    sizes = np.diff(offsets)
-    _, codes, holders = np.unique(data.view(np.uint64), return_inverse=True, return_counts=True)
+    offsets, codes = _exact_sets(texts, width)
+    sizes, holders = np.diff(offsets), np.bincount(codes)
     is_shared = holders[codes] > 1
     codes, n_shared = codes[is_shared], sums_between(is_shared, offsets)
     firsts = offsets_of(n_shared)

@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paystrata.llm.arrays import as_text, chunks, covered, offsets_of, scramble, sums_between
+from paystrata.llm.arrays import as_text, chunks, covered, numbered, offsets_of, scramble, sums_between
 from paystrata.llm.frames import text_column, unused_names
 from paystrata.llm.words import Words, window_hashes
 
@@ -128,7 +128,7 @@ def _judge(texts: pa.LargeBinaryArray, rules: QualityRules) -> pa.StructArray:
         sums_between(per_line, first_lines)
         for per_line in (words.counts, chars, symbols, is_repeat, *failures, chars * failed)
     )
-    n_repeat_words = _repeated_words(words.hashes(), n_words, rules.repeat_window)
+    n_repeat_words = _repeated_words(words, n_words, rules.repeat_window)
     remaining = pa.LargeListArray.from_arrays(offsets_of(~failed)[first_lines], lines.filter(~failed))
     cleaned = as_text(pc.binary_join(remaining, pa.scalar(b"\n", pa.large_binary())))
     columns = [cleaned, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, *losses]
@@ -158,13 +158,16 @@ def _failed_lines(
     return navigation, boilerplate, unfinished | cluttered
 
 
-def _repeated_words(hashes: np.ndarray, n_words: np.ndarray, width: int) -> np.ndarray:
-    """Per document, the words inside windows that occur in it more than once, going by 64-bit hashes."""
+def _repeated_words(words: Words, n_words: np.ndarray, width: int) -> np.ndarray:
+    """Per document, the words inside windows that occur in it more than once. Hashes only propose them."""
     first_words = offsets_of(n_words)
     doc_of = np.repeat(np.arange(len(n_words)), n_words)
-    windows = window_hashes(hashes + scramble(doc_of), width)
+    windows = window_hashes(words.hashes() + scramble(doc_of), width)
     starts = np.flatnonzero(doc_of[: len(windows)] == doc_of[width - 1 :])
     starts = starts[np.argsort(windows[starts])]
     twins = np.flatnonzero(windows[starts[1:]] == windows[starts[:-1]])
-    repeated = starts[np.concatenate([twins, twins + 1])]
-    return sums_between(covered(len(hashes), repeated, repeated + width), first_words)
+    proposed = starts[np.union1d(twins, twins + 1)]
+    spelled = numbered(words.phrases(proposed, np.full(len(proposed), width)))
+    kinds = numbered(pa.array(doc_of[proposed] << 32 | spelled))
+    repeated = proposed[np.bincount(kinds)[kinds] > 1]
+    return sums_between(covered(len(words), repeated, repeated + width), first_words)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections import Counter, defaultdict
 from functools import cache
 from hashlib import sha256
@@ -15,6 +16,7 @@ import tiktoken
 from tokenizers import Tokenizer
 
 from paystrata.llm.bpe import DEFAULT_RANKS_FILE, SPLIT_PATTERN
+from paystrata.llm.quality_rules import BOILERPLATE_PHRASES
 from paystrata.llm.tokens import DEFAULT_TOKENIZER_FILE
 from tests.llm.corpora import lower_ascii, smallest_reachable, words_of
 
@@ -60,6 +62,23 @@ def base_measures(doc_id, text):
     return doc_id, len(words), sum(map(len, words)), n_symbols, len(lines) - len(set(lines)), len(repeated), failed
 
 
+def line_verdict(text):
+    """The lines that pass the default rules, and whether the document is kept."""
+
+    def fails(line):
+        words, sentence_end = words_of(line), r"""[.!?…。！？؟।]["'”’»)\]]*"""
+        separators = len(re.findall(r"\||\s[>»›•·/]\s", line))
+        marks = sum(map(line.count, "#*$%&|<>!"))
+        finished = re.search(rf"{sentence_end}\s*$", line) or len(words) >= 10 and re.search(rf"{sentence_end}\s", line)
+        is_menu = separators > 1 and len(words) - separators <= 4 * (separators + 1)
+        is_boilerplate = len(words) <= 30 and any(phrase in line.lower() for phrase in BOILERPLATE_PHRASES)
+        return words and (is_menu or is_boilerplate or not finished or marks > max(2, 0.1 * len("".join(words))))
+
+    rest = "\n".join(line for line in (text or "").split("\n") if not fails(line))
+    before, after = (len("".join(words_of(each))) for each in (text, rest))
+    return rest, not base_measures(None, text)[-1] and 2 * after >= before
+
+
 def definition(name=DEFAULT_TOKENIZER_FILE):
     return (Path(os.environ["TOKENIZER_DIR"]) / name).read_text(encoding="utf-8")
 

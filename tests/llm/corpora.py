@@ -32,6 +32,8 @@ ODD_DOCUMENTS: list[Document] = [
     (9_008, LONG_TEXT),
     (9_009, f"A new beginning\n{LONG_TEXT}"),
 ]
+# Two words, made up for the tests, that have the same 64-bit hash.
+COLLIDING_WORDS = ("s~g\x7f8{e", "^\x02\x1d\x00\x7f\x01.b")
 # Names that operators use for working columns, and names that need quoting.
 CLASHING_COLUMNS = ("key", "group", "node", "row", "shard", "total", "_result", "__result", "_stream", "_salt", "a.b c")
 

@@ -11,8 +11,10 @@ import pytest
 from paystrata.llm.components import connected_components
 from paystrata.llm.hamming import SYMBOL, MultiIndex, hamming_components
 from paystrata.llm.minhash import Similarity, drop_near_duplicates, find_near_duplicates
+from paystrata.llm.words import Words
 from tests.llm.brute_force import near_dedup
 from tests.llm.corpora import (
+    COLLIDING_WORDS,
     ODD_DOCUMENTS,
     assert_clashing_columns_survive,
     bag,
@@ -90,3 +92,11 @@ def test_components_over_many_buckets_of_chains_and_a_hub(spark):
     table = spark.createDataFrame([*links, (None, 1), (7, 7)], "one bigint, other bigint").repartition(4)
     wanted = {node: root for node, root in smallest_reachable(nodes, links).items() if node != root}
     assert sorted(map(tuple, connected_components(table, links_per_task=150).collect())) == sorted(wanted.items())
+
+
+def test_words_with_the_same_hash_are_neither_linked_nor_counted_as_one(spark):
+    one, other = COLLIDING_WORDS
+    assert len(set(Words(pa.array(COLLIDING_WORDS, pa.large_binary())).hashes())) == 1
+    rows = [(1, one), (2, other), (3, f"{one} " * 5 + f"{other} " * 5), (4, "a b " * 4), (5, "A b " * 9)]
+    found = bag(records(find_near_duplicates(documents(spark, rows))), *COLUMNS)
+    assert found == near_dedup(rows) and found[3, 6, 3, True] == found[5, 2, 4, False] == 1

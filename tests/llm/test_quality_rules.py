@@ -1,11 +1,13 @@
 from __future__ import annotations
 
 import random
+import re
 from collections import Counter
 
 from paystrata.llm.quality_rules import clean_lines
-from tests.llm.brute_force import BASE_COLUMNS, base_measures
+from tests.llm.brute_force import BASE_COLUMNS, base_measures, line_verdict
 from tests.llm.corpora import (
+    COLLIDING_WORDS,
     ODD_DOCUMENTS,
     assert_clashing_columns_survive,
     bag,
@@ -22,7 +24,7 @@ def test_base_measures_equal_brute_force_on_random_and_odd_rows(spark):
     generator = random.Random(0)
     parts = ["a ", "a ", "é# ", "a\n", "a\n", "\n", " \t", "<|>\r\n"]
     rows = [(doc_id, "".join(generator.choices(parts, k=generator.randrange(80)))) for doc_id in range(400)]
-    rows += ODD_DOCUMENTS
+    rows += [*ODD_DOCUMENTS, (400, " ".join(word for word in COLLIDING_WORDS for _ in range(8)))]
     found = records(clean_lines(with_clashing_columns(documents(spark, rows))))
     assert bag(found, *BASE_COLUMNS) == Counter(base_measures(*row) for row in rows)
     assert not any(row["kept"] and row["base_failed"] for row in found)
@@ -44,5 +46,16 @@ def test_failing_lines_go_and_a_document_that_loses_too_much_is_rejected(spark):
     assert gutted["lost_chars"] == len("".join(words_of(" ".join(furniture))))
 
 
+def test_line_rules_and_verdicts_equal_a_plain_version(spark):
+    generator = random.Random(1)
+    parts = ["word ", "été ", "end. ", "so?” ", ".\n", "\n", "| ", " > ", "#!", "Click HERE "]
+    weights = [30, 5, 2, 1, 3, 2, 3, 1, 1, 0.5]
+    texts = ("".join(generator.choices(parts, weights, k=generator.randrange(120))) for _ in range(500))
+    rows = [(doc_id, re.sub("word", lambda found: f"w{found.start()}", text)) for doc_id, text in enumerate(texts)]
+    found = records(clean_lines(documents(spark, rows)))
+    assert bag(found, "doc_id", "text", "kept") == Counter((doc_id, *line_verdict(text)) for doc_id, text in rows)
+    assert 100 < sum(row["kept"] for row in found) < 400
+
+
 def test_no_documents(spark):
     assert clean_lines(documents(spark, [])).collect() == []
