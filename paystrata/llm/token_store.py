@@ -1,7 +1,7 @@
 """Writing a corpus as compressed token ids from which single documents can be read, and reading it.
 
 A store is a folder of seekable shards and a Parquet ``manifest`` that lists them in order. Tasks write the shards
-through PyArrow, so the folder must be on a file system that it supports, such as HDFS, S3, GCS or a shared mount.
+through PyArrow, so the folder must be on HDFS, S3, GCS, Azure or a shared mount, named as Spark names it.
 A shard gets its name only when it is whole, a task that runs again writes the same shards again, and the manifest
 is written last, so a store that has one is complete.
 """
@@ -20,8 +20,10 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from paystrata.functions.sql import derive
 from paystrata.llm.arrays import offsets_of, pack, run_starts
 from paystrata.llm.frames import count_groups, ids_and_texts
+from paystrata.llm.locations import arrow_uri
 from paystrata.llm.seekable import ShardReader, ShardWriter
 from paystrata.llm.tokens import Encoder, broadcast_tokenizer, worker_encoder
 from paystrata.operators.ranks import total_before
@@ -58,14 +60,16 @@ def write_tokens(
     last id, and ``start``, the number of ids in the shards before it. A shard is closed once it has ``shard_tokens``.
 
     A null or empty text is ``end_id`` alone. Every row is stored: those without an id come first, and those that
-    share one are ordered by text. Other columns are ignored, and no rows give a store without shards.
+    share one are ordered by the ``xxhash64`` of their text, which spreads them over tasks. Other columns are ignored,
+    and no rows give a store without shards.
     """
     spark = docs.sparkSession
+    location = _location(spark, folder)
     if not 0 <= end_id < 2**31:
         raise ValueError("end_id must be a token id")
     if files.list_names(spark, folder):
         raise FileExistsError(f"{folder} is not empty")
-    tokenizer, location = broadcast_tokenizer(spark, tokenizer_path), files.uri(spark, folder)
+    tokenizer = broadcast_tokenizer(spark, tokenizer_path)
 
     def write_shards(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         batches = iter(batches)
@@ -80,7 +84,9 @@ def write_tokens(
             summary = (name, len(shard.doc_ids), shard.n_tokens, shard.doc_ids[0], shard.doc_ids[-1])
             yield pa.record_batch([[value] for value in summary], schema=_SHARD)
 
-    ordered = ids_and_texts(docs).repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    # Equal rows can stand in for each other, so even they may be parted, by where they come from.
+    keyed = derive(ids_and_texts(docs), version="xxhash64(text)", origin="spark_partition_id()")
+    ordered = keyed.repartitionByRange("doc_id", "version", "origin").sortWithinPartitions("doc_id", "version", "text")
     with materialized(ordered.mapInArrow(write_shards, from_arrow_schema(_SHARD)), "shards") as shards:
         return Store(spark, folder).write_table("manifest", total_before(shards, ["file"], "n_tokens", "start"))
 
@@ -93,7 +99,7 @@ def read_tokens(
     ``start`` counts the ids of all earlier documents. ``ids`` is an array, or with ``packed`` the bytes of
     little-endian 32-bit integers. Only the frames of the wanted documents are read, and a damaged one fails the job.
     """
-    location = files.uri(spark, folder)
+    location = _location(spark, folder)
     wanted = None if doc_ids is None else np.array(sorted(doc_ids), np.int64)
 
     def read_shards(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -109,6 +115,12 @@ def read_tokens(
     return manifest.repartitionByRange(n_tasks, "file").mapInArrow(read_shards, schema)
 
 
+def _location(spark: SparkSession, folder: str) -> str:
+    if location := arrow_uri(files.uri(spark, folder)):
+        return location
+    raise ValueError(f"Token shards cannot be on the file system of {folder}, as PyArrow does not support it")
+
+
 def _encoded(batches: Iterable[pa.RecordBatch], encoder: Encoder, end_id: int) -> Iterator[tuple[int, np.ndarray]]:
     for batch in batches:
         doc_ids = iter(batch["doc_id"].to_pylist())

@@ -11,9 +11,12 @@ from pyspark.sql import GroupedData
 
 from paystrata.llm.classifier import SubwordModel, Training
 from paystrata.llm.frames import in_runs_of_copies, with_each_copy
+from paystrata.llm.lines import remove_duplicate_lines
 from paystrata.llm.minhash import find_near_duplicates
+from paystrata.llm.mixing import OTHERS, mixture
 from paystrata.llm.packing import SequenceRules, pack_sequences
 from paystrata.llm.substrings import remove_repeated_passages
+from paystrata.llm.token_store import write_tokens
 from tests.llm.corpora import bag, documents, random_words, records
 
 
@@ -76,6 +79,25 @@ def test_near_copies_are_confirmed_in_bounded_tiles(spark, limit_groups, monkeyp
     assert bag(found, "doc_id", "component_id") == {(1, 1): 1, (2, 1): 1_200, (3, 1): 1}
 
 
+def test_the_mixture_and_the_token_shards_spread_the_rows_of_one_id_over_tasks(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    columns = ("if(id % 3 = 0, NULL, 1L) AS doc_id", "string(if(id % 3 = 1, 1000, id)) AS text", "'a' AS source")
+    docs = session.range(1_000, 7_000, numPartitions=12).selectExpr(*columns)
+    tasks = Counter(mixture(docs, {OTHERS: 1}, block_size=64).selectExpr("spark_partition_id()").collect())
+    assert tasks.total() == 6_000 and max(tasks.values()) < 1_000
+    shards = [row.n_docs for row in write_tokens(docs, str(tmp_path), end_id=2).collect()]
+    assert sum(shards) == 6_000 and max(shards) < 1_300
+
+
+def test_lost_lines_are_listed_for_each_text_and_not_for_each_id(spark):
+    lines = texts(300)
+    rows = [(1, "\n".join(lines)), *((2, f"{line}\nshort") for line in lines), *[(2, lines[0])] * 300]
+    remaining = remove_duplicate_lines(documents(spark, rows))
+    assert bag(records(remaining.where("doc_id = 2")), "text", "n_dropped") == {("short", 1): 300, ("", 1): 300}
+    assert spark.read.parquet(*remaining.inputFiles()).selectExpr("max(size(lost))").first()[0] == 1
+
+
 def test_a_repeated_id_is_one_training_example(spark):
     rows = list(enumerate(texts(6)))
     labels = spark.createDataFrame([(doc_id, doc_id % 2) for doc_id, _ in rows], "doc_id bigint, label int")

@@ -7,8 +7,10 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pytest
+import xxhash
 import zstandard
 
+from paystrata.llm.locations import arrow_uri
 from paystrata.llm.seekable import CorruptShardError, ShardReader, ShardWriter
 from paystrata.llm.token_store import read_tokens, write_tokens
 from paystrata.llm.tokens import DEFAULT_TOKENIZER_FILE, Encoder, with_token_counts
@@ -27,13 +29,17 @@ def test_encoder_equals_the_tokenizer_on_whole_texts(name):
         assert [ids[first:end].tolist() for first, end in pairwise(offsets)] == plain_ids(texts, name)
 
 
+def text_hash(text):
+    return 42 if text is None else int.from_bytes(xxhash.xxh64_digest(text.encode(), seed=42), signed=True)
+
+
 def test_round_trip_of_odd_rows_over_many_shards(spark, tmp_path):
     generator, folder = random.Random(1), tmp_path / "a store"
     rows = [(doc_id, " ".join(random_words(generator, 30))) for doc_id in generator.sample(range(500), 200)]
     rows += ODD_DOCUMENTS
     manifest = write_tokens(with_clashing_columns(documents(spark, rows)), str(folder), end_id=2, shard_tokens=1_000)
 
-    rows.sort(key=lambda row: (row[0] is not None, row[0], row[1] is not None, row[1]))
+    rows.sort(key=lambda row: (row[0] is not None, row[0], text_hash(row[1])))
     wanted, stream = [], []
     for (doc_id, _), ids in zip(rows, plain_ids([text for _, text in rows])):
         wanted.append({"doc_id": doc_id, "start": len(stream), "n_tokens": len(ids) + 1, "ids": [*ids, 2]})
@@ -53,6 +59,15 @@ def test_round_trip_of_odd_rows_over_many_shards(spark, tmp_path):
         write_tokens(documents(spark, []), str(folder), end_id=2)
 
 
+def test_folders_may_be_named_as_spark_names_them_and_others_are_refused_at_once(spark, monkeypatch):
+    assert arrow_uri("s3a://bucket/a%20b/tokens") == "s3://bucket/a%20b/tokens"
+    assert arrow_uri("wasbs://box@account.blob.core.windows.net/t") == "abfss://box@account.dfs.core.windows.net/t"
+    assert arrow_uri("file:/mnt/shared") == "file:///mnt/shared"
+    monkeypatch.setattr("paystrata.sources.files.uri", lambda _, folder: folder)
+    with pytest.raises(ValueError, match="PyArrow does not support"):
+        write_tokens(spark.sql("SELECT 1 AS doc_id, raise_error('read') AS text"), "viewfs://cluster/tokens", end_id=2)
+
+
 def test_no_documents(spark, tmp_path):
     write_tokens(documents(spark, []), str(tmp_path), end_id=2)
     assert read_tokens(spark, str(tmp_path)).count() == 0
