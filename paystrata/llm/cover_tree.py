@@ -5,6 +5,7 @@ Distances are angles, so two vectors reach a cosine threshold exactly if they ar
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass, fields
 from functools import cached_property
 
@@ -20,6 +21,8 @@ _BUCKET_POINTS = 32
 _ROWS_PER_PRODUCT = 256
 _BORDERLINE = 1e-12
 
+_NodeSets = list[tuple[np.ndarray, np.ndarray]]
+
 
 def directions(vectors: np.ndarray) -> np.ndarray:
     """Finite, non-zero vectors at unit length, in double precision."""
@@ -50,18 +53,20 @@ class CoverTree:
     child_nodes: np.ndarray
 
     @classmethod
-    def build(cls, ids: np.ndarray, weights: np.ndarray, vectors: np.ndarray) -> CoverTree:
+    def build(cls, ids: np.ndarray, weights: np.ndarray, vectors: np.ndarray, own: np.ndarray | float = 0) -> CoverTree:
+        """A point with a radius of its ``own`` is the centre of a subtree that is held elsewhere."""
         points, order, n = directions(vectors), np.argsort(ids, kind="stable"), len(ids)
         runs = [(point, 1) for point in range(n)] + [(0, n)]
-        radii, children = [0.0] * n, [[point] for point in range(n)]
+        own, radii, children = np.broadcast_to(own, n), [], [[point] for point in range(n)]
         while len(children) < len(runs):
             first, size = runs[len(children)]
             members = order[first : first + size]
-            radii.append(float(angles(points[members] @ points[members[0]]).max()))
-            if size <= _BUCKET_POINTS or radii[-1] < 4 * ANGLE_SLACK:
+            apart = angles(points[members] @ points[members[0]])
+            radii.append((apart + own[members]).max())
+            if size <= _BUCKET_POINTS or apart.max() < 4 * ANGLE_SLACK:
                 children.append(list(range(first, first + size)))
                 continue
-            level_radius = np.pi / 2 ** np.floor(np.log2(np.pi / (radii[-1] - ANGLE_SLACK)))
+            level_radius = np.pi / 2 ** np.floor(np.log2(np.pi / (apart.max() - ANGLE_SLACK)))
             parents = _cover(points[members], level_radius / 2)
             members[:] = members[np.lexsort((parents != np.arange(size), parents))]
             children.append([])
@@ -71,7 +76,7 @@ class CoverTree:
                 if child_size > 1:
                     runs.append((child_first, child_size))
         links = offsets_of([len(nodes) for nodes in children]), np.concatenate(children)
-        return cls(ids[order], weights[order], vectors[order], *np.array(runs).T, np.array(radii), *links)
+        return cls(ids[order], weights[order], vectors[order], *np.array(runs).T, np.append(own[order], radii), *links)
 
     @classmethod
     def from_bytes(cls, packed: bytes) -> CoverTree:
@@ -98,6 +103,23 @@ class CoverTree:
         firsts = self.child_offsets[nodes]
         return self.child_nodes[ranges(firsts, self.child_offsets[nodes + 1] - firsts)]
 
+    def subtrees(self, max_radius: float) -> np.ndarray:
+        """The highest nodes of at most that radius, in the order of their points, each of which is in exactly one."""
+        nodes = self.root
+        while (wide := self.radius[nodes] > max_radius).any():
+            nodes = np.concatenate([nodes[~wide], self.children(nodes[wide])])
+        return nodes[np.argsort(self.first[nodes])]
+
+
+def points_in_reach(left: CoverTree, right: CoverTree, reach: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """In bounded batches, the pairs of points whose own radii leave it open that they have members within ``reach``."""
+    pending = [(left.root, right.root)]
+    for ours, theirs, cosines in _compared(left, right, reach, pending):
+        possible = angles(cosines) - left.radius[ours] - right.radius[theirs] - ANGLE_SLACK <= reach
+        single = (ours < len(left.ids)) & (theirs < len(right.ids))
+        yield ours[possible & single], theirs[possible & single]
+        pending += _one_level_down(left, right, ours[possible & ~single], theirs[possible & ~single])
+
 
 class DualTraversal:
     """All pairs of a point of ``left`` and a point of ``right`` with a cosine of at least ``threshold``.
@@ -116,22 +138,14 @@ class DualTraversal:
         self._n_linked = 0
 
         pending = [(left.root, right.root)]
-        while pending:
-            ours, theirs = pending.pop()
-            centres = right.points[right.first[theirs]].T
-            for first in range(0, len(ours), _ROWS_PER_PRODUCT):
-                pending += self._visit(ours[first : first + _ROWS_PER_PRODUCT], theirs, centres)
+        for compared in _compared(left, right, self._reach, pending):
+            pending += self._decide(*compared)
         self._record()
         self.n_links = np.cumsum(self._link_steps)[:-1]
 
-    def _visit(self, ours: np.ndarray, theirs: np.ndarray, centres: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
-        """Decide what the bounds can for two sets of nodes, and return the sets to compare on the next level."""
+    def _decide(self, ours: np.ndarray, theirs: np.ndarray, cosines: np.ndarray) -> _NodeSets:
+        """Decide what the bounds can for these pairs of nodes, and return the sets to compare on the next level."""
         left, right = self._left, self._right
-        cosines = left.points[left.first[ours]] @ centres
-        widest = self._reach + left.radius[ours] + right.radius[theirs].max() + ANGLE_SLACK
-        near = np.flatnonzero(cosines >= np.where(widest < np.pi, np.cos(widest), -np.inf)[:, None])
-        ours, theirs, cosines = ours[near // len(theirs)], theirs[near % len(theirs)], cosines.ravel()[near]
-
         apart, spread = angles(cosines), left.radius[ours] + right.radius[theirs] + ANGLE_SLACK
         single = (ours < len(left.ids)) & (theirs < len(right.ids))
         borderline = single & (np.abs(cosines - self._threshold) < _BORDERLINE)
@@ -144,12 +158,7 @@ class DualTraversal:
             self._record()
 
         undecided = ~single & ~whole & (apart - spread <= self._reach)
-        ours, theirs = ours[undecided], theirs[undecided]
-        firsts = run_starts(ours)
-        return [
-            (left.children(ours[first : first + 1]), right.children(partners))
-            for first, partners in zip(firsts, np.split(theirs, firsts[1:]))
-        ]
+        return _one_level_down(left, right, ours[undecided], theirs[undecided])
 
     def _record(self) -> None:
         """Fold the linked pairs of nodes into the counts and components, which keeps memory bounded."""
@@ -167,6 +176,27 @@ class DualTraversal:
         self.labels = merge_labels(merge_labels(self.labels, followers - 1, followers), *np.split(firsts, 2))
 
 
+def _compared(left: CoverTree, right: CoverTree, reach: float, pending: _NodeSets) -> Iterator[tuple[np.ndarray, ...]]:
+    """The near pairs of nodes and their cosines, until the caller has stopped adding to the ``pending`` sets."""
+    while pending:
+        all_ours, theirs = pending.pop()
+        centres = right.points[right.first[theirs]].T
+        for first in range(0, len(all_ours), _ROWS_PER_PRODUCT):
+            ours = all_ours[first : first + _ROWS_PER_PRODUCT]
+            cosines = left.points[left.first[ours]] @ centres
+            widest = reach + left.radius[ours] + right.radius[theirs].max() + ANGLE_SLACK
+            near = np.flatnonzero(cosines >= np.where(widest < np.pi, np.cos(widest), -np.inf)[:, None])
+            yield ours[near // len(theirs)], theirs[near % len(theirs)], cosines.ravel()[near]
+
+
+def _one_level_down(left: CoverTree, right: CoverTree, ours: np.ndarray, theirs: np.ndarray) -> _NodeSets:
+    firsts = run_starts(ours)
+    return [
+        (left.children(ours[first : first + 1]), right.children(partners))
+        for first, partners in zip(firsts, np.split(theirs, firsts[1:]))
+    ]
+
+
 def _cover(points: np.ndarray, radius: float) -> np.ndarray:
     """Each point's nearest centre. In order, a point is a centre unless an earlier centre is within ``radius``."""
     centres = np.zeros(0, np.int64)

@@ -1,36 +1,49 @@
 """Exact near-duplicate embeddings by dual traversal of cover trees.
 
 Equal vectors become one weighted point. The top of the tree is a bounded set of far-apart centres: each point
-joins its nearest, in an inner cell if it is within half the threshold angle and else in an outer one. Cells are
-cut into blocks of bounded size, and each block holds the lower levels as a tree of its own. Pairs of cells are
-dropped or linked whole by their covering radii, and only the blocks of undecided pairs meet in tasks.
+joins its nearest, in an inner cell if it is within half the threshold angle and else in an outer one. Pairs of cells
+are dropped or linked whole by their covering radii. A cell is cut into bounded blocks of neighbouring points, each
+with a tree of its own, in which its inner links are found.
 
-The work follows the geometry. Clustered vectors and masses of near copies take close to linear time. Vectors
-spread evenly over many dimensions defeat every exact bound, and then all pairs of blocks meet, as matrix products.
+Between the two lie the crowns: trees over the centres and radii of the blocks' tight subtrees. The crowns of undecided
+cells meet, and a subtree is sent to another block only if its own radius leaves a link there possible.
+
+The work follows the geometry. For clustered vectors it is linear in the points, plus the square of the number of
+clusters. Vectors spread evenly over many dimensions defeat every exact bound, and then all pairs of crowns meet, as
+matrix products. Even so little is shuffled, as tasks read the stored crowns by their keys.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from contextlib import ExitStack
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
-from paystrata.functions.sql import derive, named
+from paystrata.functions.sql import derive, named, one_of
+from paystrata.llm.arrays import offsets_of
 from paystrata.llm.components import connected_components
-from paystrata.llm.cover_tree import ANGLE_SLACK, CoverTree, DualTraversal, angles, directions
-from paystrata.llm.frames import count_groups, dealt
+from paystrata.llm.cover_tree import ANGLE_SLACK, CoverTree, DualTraversal, angles, directions, points_in_reach
+from paystrata.llm.frames import count_groups, dealt, oversized_groups, with_piece_counts
+from paystrata.llm.locations import arrow_uri
+from paystrata.operators.ranks import total_before
 from paystrata.operators.skew import lookup_join
-from paystrata.sources.scratch import materialize, materialized
+from paystrata.sources import files
+from paystrata.sources.scratch import materialize, materialized, temporary_folder
+from paystrata.sources.storage import Store
 
 BLOCK_POINTS = 8_192
 MAX_CENTRES = 1_024
 
 _SAMPLES_PER_CENTRE = 8
+_HYPERPLANES = 62
+_MEETINGS_PER_TASK = 16
 _FINDINGS = "node bigint, n_links bigint, partner bigint"
 # Not-a-number sorts above infinity, so one comparison rules out both.
 _USABLE = """array_size(array_compact(vector)) = array_size(vector) AND (array_min(vector) < 0 OR array_max(vector) > 0)
@@ -76,13 +89,12 @@ def _search(points: DataFrame, threshold: float, block_points: int) -> DataFrame
     """Stored rows whose ``n_links`` add up to each node's linked weight, its own included, and that span the links."""
     spark, reach = points.sparkSession, math.acos(threshold)
     centres = _top_centres(points, block_points, reach)
-    with materialized(_in_cells(points, centres, reach), "cells") as placed:
+    with ExitStack() as stored:
+        placed = stored.enter_context(materialized(_in_cells(points, centres, reach), "cells"))
         # A nearly empty inner cell would meet as many blocks as a full one, so it joins the outer cell around it.
         sparse = placed.groupBy("cell").agg(*named(is_sparse=f"count(*) < {block_points // 16}"))
         members = derive(placed.join(F.broadcast(sparse), "cell"), cell="cell | int(is_sparse)")
-        sizes = named(
-            radius="max(angle)", weight="sum(weight)", leader="min(node)", n_blocks=f"ceil(count(*) / {block_points})"
-        )
+        sizes = named(radius="max(angle)", weight="sum(weight)", leader="min(node)", count="count(*)")
         cells = members.groupBy("cell", "width", "centre").agg(*sizes).toArrow()
         whole, undecided = _compare_cells(cells, centres, reach)
 
@@ -90,12 +102,14 @@ def _search(points: DataFrame, threshold: float, block_points: int) -> DataFrame
         by_cell = members.join(F.broadcast(gains), "cell").select("node", "n_links", "partner")
         between_cells = spark.createDataFrame(whole).selectExpr("own_leader AS node", "0L AS n_links", "leader")
 
-        block_counts = F.broadcast(spark.createDataFrame(cells.select(["cell", "n_blocks"])))
-        blocks = members.join(block_counts, "cell").withColumn("block", dealt(F.col("n_blocks"), "node"))
-        built = blocks.groupBy("cell", "block").applyInArrow(_build_tree, "cell bigint, block bigint, tree binary")
-        with materialized(built, "trees") as trees:
-            by_block = _traverse(trees, undecided, threshold)
-            return materialize(by_block.union(by_cell).union(between_cells), "findings")
+        blocks = _in_blocks(members, cells, "sides", block_points).groupBy("cell", "block")
+        trees = stored.enter_context(materialized(_trees_of(blocks, "cell"), "trees"))
+        subtrees = stored.enter_context(materialized(_subtrees(trees, points, reach / 2), "subtrees"))
+        visits = _visits(subtrees.where("node = subtree"), undecided, reach, block_points)
+        inside = undecided.filter(pc.field("cell") == pc.field("other_cell"))["cell"].to_pylist()
+        alone = trees.where(one_of("cell", inside)).selectExpr("tree", "NULL AS guests")
+        visited = trees.join(_guests(subtrees.join(visits, "subtree"), block_points), "home").select("tree", "guests")
+        return materialize(_traverse(visited.union(alone), threshold).union(by_cell).union(between_cells), "findings")
 
 
 def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -133,13 +147,17 @@ def _centres_of(centres: dict[int, np.ndarray], width: int) -> np.ndarray:
 
 
 def _in_cells(points: DataFrame, centres: dict[int, np.ndarray], reach: float) -> DataFrame:
-    @F.arrow_udf("centre bigint, angle double")
+    """Add the ``cell``, and the ``sides`` of fixed random hyperplanes, in whose order neighbours stay together."""
+
+    @F.arrow_udf("centre bigint, angle double, sides bigint")
     def nearest_centre(vectors: pa.Array) -> pa.Array:
-        nearest, apart = np.zeros(len(vectors), np.int64), np.zeros(len(vectors))
+        (nearest, sides), apart = np.zeros((2, len(vectors)), np.int64), np.zeros(len(vectors))
         for width, positions, units in _by_width(vectors):
             cosines = units @ _centres_of(centres, width).T
             nearest[positions], apart[positions] = cosines.argmax(axis=1), angles(cosines.max(axis=1))
-        return pa.StructArray.from_arrays([nearest, apart], ["centre", "angle"])
+            normals = np.random.default_rng(0).normal(size=(width, _HYPERPLANES))
+            sides[positions] = (units @ normals > 0) @ (1 << np.arange(_HYPERPLANES))
+        return pa.StructArray.from_arrays([nearest, apart, sides], ["centre", "angle", "sides"])
 
     placed = points.withColumn("place", nearest_centre("vector")).select(*points.columns, "place.*")
     cell = f"2 * (bigint(array_size(vector)) * {MAX_CENTRES} + centre) + int(angle > {reach / 2 - 2 * ANGLE_SLACK}D)"
@@ -159,33 +177,113 @@ def _compare_cells(cells: pa.Table, centres: dict[int, np.ndarray], reach: float
     ours, theirs = map(cells.take, np.nonzero(is_whole))
     whole = {"cell": ours["cell"], "own_leader": ours["leader"], "leader": theirs["leader"], "weight": theirs["weight"]}
     ours, theirs = map(cells.take, np.nonzero(np.triu(~is_whole & (apart - spread <= reach))))
-    undecided = {"cell": ours["cell"], "n": ours["n_blocks"], "other_cell": theirs["cell"], "m": theirs["n_blocks"]}
-    return pa.table(whole), pa.table(undecided)
-
-
-def _build_tree(block: pa.Table) -> pa.Table:
-    tree = CoverTree.build(block["node"].to_numpy(), block["weight"].to_numpy(), _matrix(block["vector"]))
-    return pa.table({"cell": block["cell"][:1], "block": block["block"][:1], "tree": [tree.to_bytes()]})
+    return pa.table(whole), pa.table({"cell": ours["cell"], "other_cell": theirs["cell"]})
 
 
-def _traverse(trees: DataFrame, cell_pairs: pa.Table, threshold: float) -> DataFrame:
-    def traverse(meeting: pa.Table) -> pa.Table:
-        both = [CoverTree.from_bytes(tree) for tree in meeting["tree"].to_pylist()]
-        found = DualTraversal(both[0], both[-1], threshold)
-        ids = np.concatenate([both[0].ids, both[-1].ids])
-        # A block that meets itself is both sides, and its points are reported once.
-        reported = np.flatnonzero(found.n_links[: sum(len(tree.ids) for tree in both)])
-        return pa.table({"node": ids, "n_links": found.n_links, "partner": ids[found.labels]}).take(reported)
-
-    n_meetings = int(cell_pairs["n"].to_numpy() @ cell_pairs["m"].to_numpy())
-    rows = derive(trees.sparkSession.createDataFrame(cell_pairs), block="explode(sequence(0, n - 1))")
-    meetings = derive(
-        rows.repartition(count_groups(rows, n_meetings, 100_000), "cell", "block"),
-        other_block="explode(sequence(if(cell = other_cell, block, 0), m - 1))",
-    )
-    guests = meetings.selectExpr(
-        "concat_ws(' ', cell, block, other_cell, other_block) AS meeting",
-        "inline(array_distinct(array(struct(cell, block), struct(other_cell AS cell, other_block AS block))))",
-    )
-    seated = guests.join(trees, ["cell", "block"]).select("meeting", "tree")
-    return seated.groupBy("meeting").applyInArrow(traverse, _FINDINGS)
+def _in_blocks(rows: DataFrame, cells: pa.Table, order: str, size: int) -> DataFrame:
+    """Add ``block``, which cuts each cell evenly, in ``order``, into bounded parts. ``cells`` has their ``count``."""
+    counts = cells.select(["cell", "count"]).sort_by("cell")
+    firsts = counts.append_column("first", pa.array(offsets_of(counts["count"].to_numpy())[:-1]))
+    ranked = total_before(rows, ["cell", order, "node"], "1", "n_before")
+    placed = ranked.join(F.broadcast(rows.sparkSession.createDataFrame(firsts)), "cell")
+    return derive(placed, block=f"(n_before - first) * ceil(count / {size}) DIV count")
+
+
+def _each_row(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    return (batch[place : place + 1].to_pylist()[0] for batch in batches for place in range(batch.num_rows))
+
+
+def _trees_of(groups: GroupedData, key: str) -> DataFrame:
+    """``key``, the smallest node as the tree's ``home``, and the ``tree`` of each group of points."""
+
+    def build(points: pa.Table) -> pa.Table:
+        tree = CoverTree.build(points["node"].to_numpy(), points["weight"].to_numpy(), _matrix(points["vector"]))
+        return pa.table({key: points[key][:1], "home": [tree.ids.min()], "tree": [tree.to_bytes()]})
+
+    return groups.applyInArrow(build, f"{key} bigint, home bigint, tree binary")
+
+
+def _subtrees(trees: DataFrame, points: DataFrame, max_radius: float) -> DataFrame:
+    """The points again, each with its block's ``home``, the centre of its ``subtree`` and that one's ``radius``."""
+
+    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in _each_row(batches):
+            tree = CoverTree.from_bytes(block["tree"])
+            tight = tree.subtrees(max_radius)
+            holders, (n_points, width) = np.repeat(tight, tree.size[tight]), tree.vectors.shape
+            columns = {name: np.full(n_points, block[name]) for name in ("cell", "home")}
+            columns |= {"subtree": tree.ids[tree.first[holders]], "radius": tree.radius[holders]}
+            vectors = pa.ListArray.from_arrays(np.arange(n_points + 1) * width, tree.vectors.ravel())
+            yield pa.record_batch(columns | {"node": tree.ids, "weight": tree.weights, "vector": vectors})
+
+    point = f"node bigint, weight bigint, vector {dict(points.dtypes)['vector']}"
+    return trees.mapInArrow(cut, f"cell bigint, home bigint, subtree bigint, radius double, {point}")
+
+
+def _build_crown(centres: pa.Table) -> pa.Table:
+    """A crown counts no links, so its points carry their blocks' homes in the place of weights."""
+    nodes, homes, radii = (centres[name].to_numpy() for name in ("node", "home", "radius"))
+    crown = CoverTree.build(nodes, homes, _matrix(centres["vector"]), radii)
+    return pa.table({"crown": centres["crown"][:1], "tree": [crown.to_bytes()]})
+
+
+def _visits(centres: DataFrame, cell_pairs: pa.Table, reach: float, crown_points: int) -> DataFrame:
+    """The stored pairs of a ``subtree`` and a ``host`` block that may hold a partner. Of two blocks, one hosts."""
+    spark, cells = centres.sparkSession, centres.groupBy("cell").count().toArrow()
+    placed = derive(_in_blocks(centres, cells, "home", crown_points), crown="concat(cell, '_', block)")
+    with temporary_folder(spark, "crowns") as folder:
+        built = placed.groupBy("crown").applyInArrow(_build_crown, "crown string, tree binary")
+        crowns = Store(spark, folder).write_table("crowns", built, partition_by=["crown"])
+        location = arrow_uri(files.uri(spark, folder))
+
+        def load(meeting: dict, side: str) -> CoverTree:
+            if location is None:
+                return CoverTree.from_bytes(meeting[f"{side}_tree"])
+            return CoverTree.from_bytes(pq.read_table(f"{location}/crowns/crown={meeting[side]}")["tree"][0].as_py())
+
+        def meet(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for meeting in _each_row(batches):
+                left, right = load(meeting, "ours"), load(meeting, "theirs")
+                for ours, theirs in points_in_reach(left, right, reach):
+                    our_homes, their_homes = left.weights[ours], right.weights[theirs]
+                    guests = np.where(our_homes > their_homes, left.ids[ours], right.ids[theirs])
+                    found = pa.table({"subtree": guests, "host": np.minimum(our_homes, their_homes)})
+                    if (apart := our_homes != their_homes).any():
+                        yield from found.filter(apart).group_by(found.column_names, False).aggregate([]).to_batches()
+
+        meetings = _meetings(spark, cells, cell_pairs, crown_points)
+        for side in () if location else ("ours", "theirs"):
+            meetings = meetings.join(crowns.toDF(side, f"{side}_tree"), side)
+        return materialize(meetings.mapInArrow(meet, "subtree bigint, host bigint").distinct(), "visits")
+
+
+def _meetings(spark: SparkSession, cells: pa.Table, cell_pairs: pa.Table, crown_points: int) -> DataFrame:
+    """The keys of all pairs of crowns of the given pairs of cells, dealt over tasks."""
+    n_crowns = -(-cells["count"].to_numpy() // crown_points)
+    n, m = (n_crowns[pc.index_in(cell, cells["cell"].combine_chunks()).to_numpy()] for cell in cell_pairs.columns)
+    pairs = spark.createDataFrame(cell_pairs.append_column("n", [n]).append_column("m", [m]))
+    n_tasks = min(count_groups(pairs, n @ m, _MEETINGS_PER_TASK), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    rows = derive(pairs, block="explode(sequence(0, n - 1))").repartition(n_tasks)
+    meetings = derive(rows, other_block="explode(sequence(if(cell = other_cell, block, 0), m - 1))")
+    keys = named(ours="concat(cell, '_', block)", theirs="concat(other_cell, '_', other_block)")
+    return meetings.select(*keys).repartition(n_tasks)
+
+
+def _guests(travellers: DataFrame, block_points: int) -> DataFrame:
+    """For the ``home`` of each visited block, the points sent there as trees of ``guests`` of bounded size."""
+    crowded = oversized_groups(travellers, "host", f"count(*) / {block_points}")
+    parties = with_piece_counts(travellers, crowded, "host").withColumn("party", dealt(F.col("n_pieces"), "node"))
+    return _trees_of(parties.groupBy("host", "party"), "host").selectExpr("host AS home", "tree AS guests")
+
+
+def _traverse(meetings: DataFrame, threshold: float) -> DataFrame:
+    def traverse(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for meeting in _each_row(batches):
+            both = [CoverTree.from_bytes(tree) for tree in meeting.values() if tree]
+            found = DualTraversal(both[0], both[-1], threshold)
+            ids = np.concatenate([both[0].ids, both[-1].ids])
+            # A block without guests meets itself, and its points are reported once.
+            reported = np.flatnonzero(found.n_links[: sum(len(tree.ids) for tree in both)])
+            yield pa.record_batch({"node": ids, "n_links": found.n_links, "partner": ids[found.labels]}).take(reported)
+
+    return meetings.mapInArrow(traverse, _FINDINGS)

@@ -6,7 +6,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from paystrata.llm.cover_tree import CoverTree, DualTraversal, angles
+from paystrata.llm import embeddings
+from paystrata.llm.cover_tree import CoverTree, DualTraversal, angles, directions
 from paystrata.llm.embeddings import find_similar_embeddings
 from tests.llm.corpora import bag, records, smallest_reachable, with_clashing_columns
 
@@ -53,7 +54,10 @@ def test_children_partition_their_parent_and_radii_cover_their_points():
 
 
 @pytest.mark.parametrize("width", [3, 32])
-def test_links_and_components_equal_brute_force_over_many_blocks(spark, width):
+def test_links_and_components_equal_brute_force_over_many_blocks(spark, monkeypatch, width):
+    if width == 3:
+        # As if PyArrow could not open the checkpoint folder, so that the crowns go through a join.
+        monkeypatch.setattr(embeddings, "arrow_uri", lambda _: None)
     vectors = clustered(width, width, 600).astype(np.float32)
     ids = np.random.default_rng(0).permutation(600)
     linked = cosines(vectors, vectors) >= 0.9
@@ -63,6 +67,23 @@ def test_links_and_components_equal_brute_force_over_many_blocks(spark, width):
     assert bag(records(found), *COLUMNS) == wanted
 
 
+def test_tight_clusters_stay_in_their_blocks(spark, monkeypatch):
+    generator, clusters = np.random.default_rng(0), np.arange(100_000) % 1_000
+    centres = generator.normal(size=(1_000, 64))
+    vectors = (centres[clusters] + 0.03 * generator.normal(size=(100_000, 64))).astype(np.float32)
+    # By the triangle inequality, exactly the members of a cluster are linked.
+    widest = angles((directions(vectors) * directions(centres)[clusters]).sum(axis=1)).max()
+    assert 2 * widest < np.arccos(0.9) < angles(np.triu(cosines(centres, centres), 1).max()) - 2 * widest
+
+    guests, n_sent = embeddings._guests, []
+    monkeypatch.setattr(embeddings, "_guests", lambda sent, size: n_sent.append(sent.count()) or guests(sent, size))
+    column = pa.ListArray.from_arrays(np.arange(100_001) * 64, vectors.ravel())
+    rows = spark.createDataFrame(pa.table({"vec_id": np.arange(100_000), "embedding": column}))
+    found = find_similar_embeddings(rows).toArrow().sort_by("vec_id")
+    assert set(found["n_links"].to_pylist()) == {99} and found["component_id"].to_pylist() == clusters.tolist()
+    assert n_sent[0] < 15_000, n_sent
+
+
 def test_odd_vectors_and_a_cosine_of_exactly_the_threshold(spark):
     unusable = [None, [], [0.0, -0.0], [0.0, 0.0], [1.0, None], [1.0, np.nan], [1.0, np.inf], [1.0, np.inf], [-np.inf]]
     rows = [
