@@ -5,9 +5,10 @@ from collections import Counter
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from paystrata.llm.classifier import SubwordModel, Training
+from paystrata.llm.classifier import SubwordModel, Training, _bags, _descend
 from tests.llm.corpora import (
     ODD_DOCUMENTS,
     assert_clashing_columns_survive,
@@ -15,6 +16,7 @@ from tests.llm.corpora import (
     documents,
     records,
     with_clashing_columns,
+    words_of,
 )
 
 TRAINING = Training(bucket_bits=16)
@@ -47,6 +49,42 @@ def test_subwords_classify_documents_of_unseen_words(spark, model):
     assert np.mean([(row.score > 0.5) == row.doc_id % 2 for row in scored]) > 0.97
 
 
+def bags(texts, training=TRAINING):
+    return list(_bags(pa.array(texts), training))
+
+
+def test_features_are_the_words_their_pairs_and_their_character_ngrams():
+    def plain(text):
+        words = words_of(text)
+        grams = [f" {word} "[start : start + n] for word in words for n in (3, 4) for start in range(len(word) + 3 - n)]
+        return Counter([*((word,) for word in words), *zip(words, words[1:]), *grams])
+
+    texts = ["the other theme\tis the ether", "naïve 日本語 a the\nother naïveté"]
+    found = [dict(zip(*bag)) for bag in bags(texts, Training(bucket_bits=30))]
+    wanted = [{feature: n / counts.total() for feature, n in counts.items()} for counts in map(plain, texts)]
+    # Buckets have no names, so features are told by their shares in both texts.
+    shares = [sorted([bag.get(key, 0) for bag in both] for key in both[0] | both[1]) for both in (found, wanted)]
+    np.testing.assert_allclose(*shares, rtol=1e-6)
+
+
+def test_a_step_follows_the_gradient_and_a_score_is_the_softmax_of_the_mean_vector(spark, model):
+    def probability(embeddings, output, bias, buckets, shares):
+        odds = np.exp(shares @ embeddings[buckets].astype(float) @ output + bias)
+        return odds[1] / odds.sum()
+
+    rows = corpus(range(2_000, 2_010))
+    wanted = [probability(model.embeddings, model.output, model.bias, *bag) for bag in bags([text for _, text in rows])]
+    assert [row.score for row in model.score(documents(spark, rows)).collect()] == pytest.approx(wanted, abs=1e-5)
+
+    (bag,), one_step = bags(["an example"]), replace(TRAINING, epochs=1, min_steps=1)
+    start, stepped = _descend([], one_step), _descend([(*bag, 1)], one_step)
+    nudged = start["embeddings"].copy()
+    nudged[bag[0][0], 3] = 1e-3
+    slope = np.log(probability(nudged, start["output"], start["bias"], *bag) / 0.5) / 1e-3
+    rate = one_step.learning_rate / (bag[1] @ bag[1])
+    assert stepped["embeddings"][bag[0][0], 3] == pytest.approx(rate * slope, rel=1e-3)
+
+
 def test_odd_rows_get_scores_that_depend_on_their_text_alone(spark, model, tmp_path):
     found = records(model.score(with_clashing_columns(documents(spark, ODD_DOCUMENTS))))
     assert bag(found, "doc_id", "text") == Counter(ODD_DOCUMENTS) and all(0 <= row["score"] <= 1 for row in found)
