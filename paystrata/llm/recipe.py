@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paystrata.llm.classifier import SubwordModel
 from paystrata.llm.filter_audit import LaterCopy
-from paystrata.llm.frames import WORDS
-from paystrata.llm.minhash import find_near_duplicates
-from paystrata.llm.mixing import mix_sources, tempered_weights
-from paystrata.llm.packing import SequenceRules, pack_sequences
+from paystrata.llm.frames import HAS_WORD, WORDS, ids_and_texts
+from paystrata.llm.minhash import drop_near_duplicates, find_near_duplicates
+from paystrata.llm.mixing import mix_sources, mixture, tempered_weights
+from paystrata.llm.packing import SequenceRules, pack_in_order, pack_sequences
 from paystrata.llm.tokens import with_token_counts
-from paystrata.operators.skew import lookup_join
+from paystrata.operators.skew import lookup_join, with_key_in
 from paystrata.sources import files
 from paystrata.sources.scratch import materialize
 
@@ -49,19 +50,43 @@ def schedule_mixture(docs: DataFrame) -> DataFrame:
     return mix_sources(docs, tempered_weights(docs))
 
 
+def mix_documents(docs: DataFrame) -> DataFrame:
+    """The documents that ``schedule_mixture`` selects, in its order."""
+    return mixture(docs, tempered_weights(docs))
+
+
+def drop_near_copies(docs: DataFrame, originals: DataFrame) -> DataFrame:
+    """Keep the first of each group of documents that are near copies now, or were so as ``originals``.
+
+    A step that removes shared lines takes them from the later copy, which hides the likeness and leaves its scraps.
+    """
+    columns = ("bigint(doc_id) AS doc_id", "xxhash64(string(text)) AS version")
+    versions = docs.selectExpr(*columns, "true AS is_left").union(originals.selectExpr(*columns, "false"))
+    compared = versions.groupBy("doc_id").agg(*named(has_changed="bool_or(is_left) AND min(version) < max(version)"))
+    changed = materialize(compared.where("has_changed AND doc_id IS NOT NULL").select("doc_id"), "changed-ids")
+    earlier_texts = with_key_in(ids_and_texts(originals), changed, "doc_id")
+    return drop_near_duplicates(docs, other_texts=materialize(earlier_texts, "earlier-texts"))
+
+
 def pack_documents(docs: DataFrame) -> DataFrame:
-    """Pack by token counts; documents with the same text never share a sequence."""
-    return pack_sequences(with_token_counts(docs), SEQUENCE_RULES, cluster=F.xxhash64("text"))
+    """Pack by token counts, in the order in which the rows were stored. Equal texts never share a sequence."""
+    try:
+        stored = docs.metadataColumn("_metadata")
+        order = {"name_length": F.length(stored["file_name"]), "name": stored["file_name"], "row": stored["row_index"]}
+    except AnalysisException:
+        order = {"row": F.monotonically_increasing_id()}
+    numbered = docs.select("doc_id", "source", "text", *(column.alias(name) for name, column in order.items()))
+    return pack_in_order(with_token_counts(numbered), list(map(F.col, order)), SEQUENCE_RULES, F.xxhash64("text"))
 
 
 def pack_near_copies_apart(docs: DataFrame) -> DataFrame:
-    """``pack_documents`` for a corpus that still has near copies; these never share a sequence either."""
+    """Pack by token counts, in any order, a corpus that still has near copies; these never share a sequence."""
     # A row without an id takes a large one from its text, so that it too is compared with the others.
     node = f"coalesce(bigint(doc_id), shiftrightunsigned(xxhash64(text), 2) + {2**62})"
     groups = find_near_duplicates(docs.selectExpr(f"{node} AS doc_id", "text")).where("NOT kept")
     groups = materialize(groups.selectExpr("doc_id AS node", "component_id").distinct(), "near-copies")
     # Texts without a word link with nothing, but equal ones are copies all the same.
-    wordless = r"if(text RLIKE '[^ \\t-\\r]', NULL, xxhash64(text)) AS wordless"
+    wordless = f"if({HAS_WORD}, NULL, xxhash64(text)) AS wordless"
     sized = with_token_counts(docs).selectExpr("doc_id", "source", "n_tokens", f"{node} AS node", wordless)
     clustered = lookup_join(materialize(sized, "token-counts"), groups, "node")
     return pack_sequences(clustered, SEQUENCE_RULES, cluster=F.coalesce("wordless", "component_id", "node"))

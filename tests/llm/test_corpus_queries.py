@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import random
 import zlib
 from collections import Counter
 from hashlib import sha256
+from itertools import takewhile
 from pathlib import Path
 
 import numpy as np
@@ -15,9 +17,29 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from paystrata.llm import queries
+from paystrata.llm.packing import STRETCH_PIECES
 from tests.comparing import Expected, assert_same_rows
-from tests.llm.brute_force import BASE_COLUMNS, base_measures, line_dedup, near_dedup, plain_ids, rank_encoding
-from tests.llm.corpora import ODD_DOCUMENTS, bag, documents, records, with_clashing_columns, words_of
+from tests.llm.brute_force import (
+    BASE_COLUMNS,
+    base_measures,
+    line_dedup,
+    line_verdict,
+    near_dedup,
+    plain_ids,
+    rank_encoding,
+)
+from tests.llm.corpora import (
+    ODD_DOCUMENTS,
+    bag,
+    documents,
+    random_words,
+    records,
+    smallest_reachable,
+    with_clashing_columns,
+    words_of,
+)
+
+DOCUMENTS, EMBEDDINGS = "documents.parquet", "embeddings.parquet"
 
 
 def stored(path: Path) -> list[dict]:
@@ -34,6 +56,27 @@ def test_query_equals_its_sql_statement(spark, generated_dir, name):
     assert_same_rows(getattr(queries, name)(spark, str(generated_dir)).toArrow(), Expected(generated_dir)[name])
 
 
+def test_embedding_links_equal_the_full_cosine_matrix(spark, generated_dir):
+    ids, vectors = map(np.array, zip(*((r["vec_id"], r["embedding"]) for r in stored(generated_dir / EMBEDDINGS))))
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    linked = units @ units.T >= 0.9
+    component = smallest_reachable(ids.tolist(), ids[np.argwhere(linked)].tolist())
+    wanted = Counter((i, n - 1, component[i], component[i] == i) for i, n in zip(ids.tolist(), linked.sum(axis=1)))
+    assert Counter(queries.embedding_dedup(spark, str(generated_dir)).collect()) == wanted
+
+
+def test_the_source_mixture_keeps_to_its_weights_in_whole_documents(spark, generated_dir):
+    sizes = {doc["doc_id"]: len((doc["text"] or "").encode()) or 1 for doc in stored(generated_dir / DOCUMENTS)}
+    found = sorted(records(queries.source_mixture(spark, str(generated_dir))), key=lambda row: row["position"])
+    assert Counter(row["doc_id"] for row in found) == Counter(sizes.keys())
+    assert all(row["release"] <= row["slot"] < row["deadline"] for row in found)
+    weights, served = {row["source"]: row["target_weight"] for row in found}, Counter()
+    for row in takewhile(lambda row: row["selected"], found):
+        served[row["source"]] += sizes[row["doc_id"]]
+        assert max(abs(served[name] - weights[name] * served.total()) for name in weights) < 8_192 + max(sizes.values())
+    assert sum(weights.values()) == pytest.approx(1) and served.total() > sum(sizes.values()) / 2
+
+
 def test_token_shards_hold_the_ids_of_the_tokenizer(spark, generated_dir):
     docs = sorted(stored(generated_dir / "documents.parquet"), key=lambda row: row["doc_id"])
     wanted, start = [], 0
@@ -69,6 +112,9 @@ def test_quality_rules_agree_with_the_labels(spark, generated_dir, quality):
     found = records(queries.quality_verdicts(spark, str(generated_dir)))
     docs = stored(generated_dir / "documents.parquet")
     assert bag(found, *BASE_COLUMNS) == Counter(base_measures(doc["doc_id"], doc["text"]) for doc in docs)
+    verdicts = ((doc["doc_id"], *line_verdict(doc["text"])) for doc in docs)
+    wanted = Counter((doc_id, sha256(rest.encode()).hexdigest(), kept) for doc_id, rest, kept in verdicts)
+    assert bag(found, "doc_id", "kept_sha256", "kept") == wanted
     judged = [row for row in found if quality.get(row["doc_id"]) is not None and not row["base_failed"]]
     assert np.mean([row["kept"] == quality[row["doc_id"]] for row in judged]) > 0.98
 
@@ -98,7 +144,8 @@ def test_each_pipeline_stage_acts_on_all_that_the_one_before_kept(spark, generat
     deduplicated = line_dedup(filtered.items())
     assert without_lines == {doc_id: text for doc_id, text, _, lost in deduplicated if words_of(text) or not lost}
     assert all(row["n_chars"] == (row["text"] and len(row["text"])) for row in tables[1] if row["text"] != "")
-    firsts = [doc_id for doc_id, *_, kept in near_dedup(without_lines.items()) if kept]
+    both_texts = {*without_lines.items(), *((doc_id, filtered[doc_id]) for doc_id in without_lines)}
+    firsts = [doc_id for doc_id, *_, kept in near_dedup(both_texts) if kept]
     assert distinct == {doc_id: without_lines[doc_id] for doc_id in firsts}
     assert mixed.items() < distinct.items() and len(mixed) > len(distinct) / 2
 
@@ -106,6 +153,10 @@ def test_each_pipeline_stage_acts_on_all_that_the_one_before_kept(spark, generat
     for piece in pieces:
         placed[piece["doc_id"]] += piece["n_tokens"]
     assert placed == {doc_id: len(ids) + 1 for doc_id, ids in zip(mixed, plain_ids(mixed.values()))}
+    places = {doc_id: place for place, doc_id in enumerate(mixed)}
+    in_order = [piece["sequence_id"] for piece in sorted(pieces, key=lambda row: (places[row["doc_id"]], row["piece"]))]
+    assert all(number // STRETCH_PIECES == turn // STRETCH_PIECES for turn, number in enumerate(in_order))
+    assert np.corrcoef(in_order, range(len(in_order)))[0, 1] > 0.5
 
 
 @pytest.mark.parametrize("rows", [ODD_DOCUMENTS, []], ids=["odd", "empty"])
@@ -122,3 +173,29 @@ def test_pipeline_passes_odd_rows_and_columns_through(spark, tmp_path, rows):
     assert all(row[name] == "mine" for row in mixed.to_pylist() for name in outputs)
     near_copies = {9_005, 9_007, 2**62}
     assert {piece["doc_id"] for piece in pieces} == {doc_id for doc_id, _ in rows} - near_copies
+
+
+def test_every_stage_decides_among_odd_rows_with_labels_and_several_sources(spark, tmp_path):
+    generator = random.Random(0)
+
+    def prose():
+        return "\n".join(" ".join(random_words(generator, 30)) for _ in range(20))
+
+    sources = ["large"] * 80 + ["small"] * 20 + [None] * 20
+    good = [(doc_id, prose(), source) for doc_id, source in enumerate(sources)]
+    junk = [(doc_id, f"$$ BUY ## NOW !! {doc_id} " * 9, "large") for doc_id in (*range(200, 260), None)]
+    near_copy = (300, f"{good[0][1]}\nv1 v2 v3 v4", "large")
+    odd = [near_copy, (301, good[1][1], "small"), good[2], (None, prose(), "small"), (302, None, None), (303, "", None)]
+    documents(spark, good + junk + odd, source=pa.string()).write.parquet(str(tmp_path / DOCUMENTS))
+    labels = [*((row[0], 1) for row in good), *((row[0], 0) for row in junk), (302, None)]
+    spark.createDataFrame(labels, "doc_id bigint, quality int").write.parquet(str(tmp_path / "labels.parquet"))
+
+    pieces = records(corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "out")))
+    tables = (stored(tmp_path / "out" / name) for name, _ in corpus_pipeline.STAGES[:-1])
+    filtered, without_lines, distinct, mixed = (bag(table, "doc_id", "text", "source") for table in tables)
+    assert Counter(good + odd[:4]) <= filtered <= Counter(good + odd)
+    assert filtered - without_lines == Counter(odd[:2])
+    assert without_lines - distinct == {(300, "v1 v2 v3 v4", "large"): 1}
+    surplus = Counter(source for *_, source in (distinct - mixed).elements())
+    assert mixed < distinct and surplus["large"] > 30 and surplus.total() - surplus["large"] < 5
+    assert Counter(piece["doc_id"] for piece in pieces if not piece["piece"]) == Counter(r[0] for r in mixed.elements())
