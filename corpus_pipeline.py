@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage reads all that the one before it kept, from Parquet, so a lost executor costs part of one stage at most.
-Every stage but the last returns the columns that it was given. Odd rows are treated as each operator describes.
+Every stage but the last returns the columns that it was given, whatever their names. All take texts of any length
+whole, and give no rows for no rows.
 """
 
 from __future__ import annotations
@@ -12,9 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paystrata.llm import recipe
-from paystrata.llm.frames import unused_names
+from paystrata.llm.frames import HAS_WORD, unused_names
 from paystrata.llm.lines import remove_duplicate_lines
-from paystrata.llm.minhash import drop_near_duplicates
 from paystrata.sources.scratch import scratch_folder
 from paystrata.sources.storage import Store
 
@@ -22,14 +22,22 @@ _READ_BY_OPERATORS = ("doc_id", "text", "source")
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a classifier, trained on the folder's ``labels``, rejects."""
+    """Drop the documents that a classifier, trained on the folder's ``labels``, rejects.
+
+    Only the text is scored, so equal texts share their fate, with or without an id. A null text is judged as an
+    empty one. Without any usable label all documents stay.
+    """
     scored = recipe.score_quality(_shielded(docs), recipe.read_table(spark, sf_dir, "labels"))
     return _restored(scored.where(F.col("score") >= recipe.MIN_QUALITY_SCORE), docs)
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that an earlier document has, and the documents that this leaves without a word."""
-    cleaned = remove_duplicate_lines(_shielded(docs)).where(r"n_dropped = 0 OR text RLIKE '[^ \\t-\\r]'")
+    """Remove the lines that an earlier document has, and the documents that this leaves without a word.
+
+    Null and wordless texts stay, as they lose nothing, and so do rows without an id. Rows that share an id take no
+    lines from each other.
+    """
+    cleaned = remove_duplicate_lines(_shielded(docs)).where(f"n_dropped = 0 OR {HAS_WORD}")
     restored = _restored(cleaned, docs)
     if "n_chars" not in docs.columns:
         return restored
@@ -37,17 +45,28 @@ def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near copies."""
-    return drop_near_duplicates(docs)
+    """Keep the first document of each group of near copies, by their texts now or in the folder's ``documents``.
+
+    The smallest id stays, with all its rows. Null and wordless texts and rows without an id are nobody's copies.
+    """
+    return recipe.drop_near_copies(docs, recipe.read_table(spark, sf_dir, "documents"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents of the mixture, in its order; the surplus of the large sources goes."""
-    return _restored(recipe.schedule_mixture(_shielded(docs)).where("selected").orderBy("position"), docs)
+    """Keep the documents of the mixture, in its order; the surplus of the large sources goes.
+
+    The rows without a source are a source of their own. A null or empty text counts as one byte, and rows that are
+    repeated or lack an id are placed like any others.
+    """
+    return recipe.mix_documents(docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every piece of every document in a training sequence."""
+    """Place every piece of every document in a training sequence; by their ids, these follow the mixture.
+
+    A null or empty text is the end token alone, and a long one fills several sequences. Every row is placed, with or
+    without an id or source, and equal texts go to different sequences.
+    """
     return recipe.pack_documents(docs)
 
 
