@@ -2,7 +2,7 @@
 
 The schedule is the one in which the jobs, most urgent first, each take the first free slot from their release.
 Which slots a set of jobs fills does not depend on their order, and follows from running totals. So the slots are
-divided among sixteen classes of urgency, again and again, until every group is small: six times for ten billion jobs.
+divided among sixteen classes of urgency, again and again, until every group is small: seven times for ten billion jobs.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from paystrata.functions.sql import derive, named
 from paystrata.operators.ranks import total_before
 from paystrata.sources.scratch import materialize, materialized
 
-GROUP_BITS = 10
+GROUP_BITS = 7
 CLASS_BITS = 4
 SPAN_SLOTS = 16_384
 
