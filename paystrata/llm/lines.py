@@ -13,7 +13,7 @@ are Python's work; texts stay in the JVM.
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
-from string import ascii_lowercase, ascii_uppercase, whitespace
+from string import whitespace
 
 import numpy as np
 import pyarrow as pa
@@ -36,7 +36,6 @@ _TABLES = ("references", "counts", "filters")
 _FILTERS = "shard bigint, filter binary"
 _DIGEST = "sha256"
 _LINES = r"split(coalesce(string(text), ''), '\n')"
-_UPPER_TO_LOWER = f"'{ascii_uppercase}', '{ascii_lowercase}'"
 # Tells the different texts of one id apart, so that no list of lost lines is longer than a text.
 _VERSION = "xxhash64(string(text))"
 
@@ -182,8 +181,9 @@ def _keyed_lines(docs: DataFrame, min_chars: int) -> DataFrame:
     texts = docs.selectExpr("bigint(doc_id) AS doc_id", f"{_VERSION} AS version", "text").where("doc_id IS NOT NULL")
     lines = texts.selectExpr("doc_id", "version", f"posexplode({_LINES}) AS (line_no, line)")
     stripped = derive(lines, line=f"btrim(line, {literal(whitespace)})").where(f"length(line) >= {min_chars}")
-    # On ASCII the two agree, and lower is many times faster.
-    lowered = f"if(octet_length(line) = length(line), lower(line), translate(line, {_UPPER_TO_LOWER}))"
+    # Read as Latin-1, UTF-8 has no capitals but A to Z and some lead bytes, which the bytes after them still tell
+    # apart. This is four times as fast as translate.
+    lowered = "lower(if(octet_length(line) = length(line), line, decode(binary(line), 'ISO-8859-1')))"
     return stripped.selectExpr(f"unhex(left(sha2({lowered}, 256), 32)) AS key", "doc_id", "version", "line_no")
 
 

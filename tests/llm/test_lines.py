@@ -41,6 +41,12 @@ def test_result_equals_brute_force_on_odd_rows_and_crowded_shards(spark, monkeyp
     assert_clashing_columns_survive(found)
 
 
+def test_no_two_characters_but_the_cases_of_a_to_z_give_the_same_key(spark):
+    characters = [chr(point) for point in (*range(0x21, 0xD800), *range(0xE000, 0x110000, 61))]
+    keyed = lines._keyed_lines(documents(spark, [(1, "\n".join(f"é{each}À" for each in characters))]), min_chars=1)
+    assert keyed.select("key").distinct().count() == len(characters) - 26
+
+
 def test_insertions_and_deletions_equal_indexing_the_remaining_documents(spark, tmp_path):
     few, many, late = corpus(range(100, 110)), corpus(range(300), 1)[::-2], corpus(range(400, 410), 2)
     many = [row for row in many if not 100 <= row[0] < 110]
