@@ -171,7 +171,7 @@ def test_pipeline_passes_odd_rows_and_columns_through(spark, tmp_path, rows):
     mixed = pq.read_table(tmp_path / "out" / "source_mixing")
     assert mixed.column_names == docs.columns
     assert all(row[name] == "mine" for row in mixed.to_pylist() for name in outputs)
-    near_copies = {9_005, 9_007, 2**62}
+    near_copies = {9_005, 9_007, 9_009, 2**62}
     assert {piece["doc_id"] for piece in pieces} == {doc_id for doc_id, _ in rows} - near_copies
 
 
