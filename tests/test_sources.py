@@ -85,7 +85,7 @@ def test_a_csv_export_is_read_as_written_and_by_column_name(spark, tmp_path):
         writer = csv.DictWriter(export, [*reversed(EXPORT_COLUMNS), "extra"], delimiter=";")
         writer.writeheader()
         writer.writerows(rows)
-    assert records(Inputs(str(tmp_path / "export.csv")).read(spark, "raw_transactions")) == rows
+    assert records(Inputs(str(tmp_path / "export.csv")).read(spark, "raw_transactions").orderBy("user_id")) == rows
 
 
 @pytest.mark.parametrize("settings", [BY_LINE, DEFAULTS], ids=["by line", "multi-line"])
