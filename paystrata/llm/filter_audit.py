@@ -142,7 +142,7 @@ class FilterAudit:
             longer = f"prefix + {bits[name]}L"
             needed = {prefix % (2 * bits[name]) for prefix in prefixes}
             passing = survivors.where(one_of(longer, needed)).join(table, "row_id", "left_anti")
-            survivors = survivors.union(materialize(derive(passing, prefix=longer), "survivors"))
+            survivors = materialize(survivors.union(derive(passing, prefix=longer)), "survivors")
 
         removals = [derive(failures.join(contested, "row_id", "left_anti"), prefix=f"{_ANY_PREFIX}L")]
         for name, table in self.failing.items():
