@@ -41,8 +41,7 @@ class BytePairCoder:
     result, and no rows give no rows.
     """
 
-    vocabulary: Broadcast
-    splitter: regex.Pattern
+    in_tasks: _TaskCoder
 
     @classmethod
     def load(cls, spark: SparkSession, path: str | None = None, pattern: str = SPLIT_PATTERN) -> BytePairCoder:
@@ -55,7 +54,7 @@ class BytePairCoder:
             raise ValueError("The split pattern must not have capturing groups")
         lines = map(str.split, files.read_text(spark, path or tokenizer_file(DEFAULT_RANKS_FILE)).splitlines())
         ranks = {base64.b64decode(token): int(rank) for token, rank in filter(None, lines)}
-        return cls(spark.sparkContext.broadcast({"tables": merge_tables(ranks)}), splitter)
+        return cls(_TaskCoder(spark.sparkContext.broadcast({"tables": merge_tables(ranks)}), splitter))
 
     def encode(self, docs: DataFrame, packed: bool = False, editable: bool = False) -> DataFrame:
         """Add the ``ids`` of every whole ``text``, however long, and ``n_tokens``. There are no special tokens.
@@ -63,13 +62,13 @@ class BytePairCoder:
         A null text has no ids, like an empty one, and broken UTF-8 is encoded as replacement characters. Of two equal
         merges the left one goes first. ``editable`` adds ``last_tokens``, an id per byte, for ``append`` and ``edit``.
         """
-        names = ["ids", "last_tokens"] if editable else ["ids"]
+        coder, names = self.in_tasks, ["ids", "last_tokens"] if editable else ["ids"]
 
         @F.arrow_udf(_schema(names, packed, "n_tokens bigint"))
         def encode_texts(texts: pa.Array) -> pa.Array:
             results = []
             for chunk in chunks(texts, _CHUNK_BYTES):
-                lists = self._encode(chunk, editable)
+                lists = coder.encode(chunk, editable)
                 columns = [*(_as_column(*numbers, packed) for numbers in lists), np.diff(lists[0][0])]
                 results.append(pa.StructArray.from_arrays(columns, [*names, "n_tokens"]))
             return pa.concat_arrays(results)
@@ -78,11 +77,12 @@ class BytePairCoder:
 
     def decode(self, rows: DataFrame) -> DataFrame:
         """Add ``decoded``, the bytes of ``ids``. It is null if they are, or if one is null or not in the vocabulary."""
+        coder = self.in_tasks
 
         @F.arrow_udf("binary")
         def decode_ids(column: pa.Array) -> pa.Array:
             offsets, ids = _as_numbers(column)
-            tokens = pa.array(self._tables.tokens, pa.binary())
+            tokens = pa.array(coder.tables.tokens, pa.binary())
             spelled = tokens.take(pa.array(ids, mask=(ids < 0) | (ids >= len(tokens))))
             return pc.binary_join(pa.ListArray.from_arrays(offsets, spelled, mask=column.is_null()), pa.scalar(b""))
 
@@ -99,14 +99,14 @@ class BytePairCoder:
         ``n_recomputed`` counts the table entries that this took. Null texts are empty and null positions 0. Positions
         outside a text move to its nearest end, and an ``end`` before ``start`` removes nothing.
         """
-        packed, names = dict(encoded.dtypes)["ids"] == "binary", ["ids", "last_tokens"]
+        coder, packed, names = self.in_tasks, dict(encoded.dtypes)["ids"] == "binary", ["ids", "last_tokens"]
 
         @F.arrow_udf(_schema(names, packed, "text string", "n_tokens bigint", "n_recomputed bigint"))
         def edit_texts(texts: pa.Array, ids: pa.Array, last: pa.Array, edits: pa.Array) -> pa.Array:
             old_texts, insertions = (as_unicode(as_bytes(each)).to_pylist() for each in (texts, edits.field(2)))
             old_lists = [np.split(values, offsets[1:-1]) for offsets, values in map(_as_numbers, (ids, last))]
             spans = (edits.field(side).fill_null(0).to_pylist() for side in (0, 1))
-            new_texts, *lists, n_recomputed = zip(*map(self._edit, old_texts, *old_lists, *spans, insertions))
+            new_texts, *lists, n_recomputed = zip(*map(coder.edit, old_texts, *old_lists, *spans, insertions))
             sizes = [np.array([len(values) for values in column]) for column in lists]
             columns = [_as_column(offsets_of(n), np.concatenate(column), packed) for n, column in zip(sizes, lists)]
             columns += [pa.array(new_texts), sizes[0], pa.array(n_recomputed)]
@@ -115,15 +115,23 @@ class BytePairCoder:
         edits = F.struct(start.cast("bigint").alias("start"), end.cast("bigint").alias("end"), inserted.cast("string"))
         return with_fields(encoded, edit_texts.asNondeterministic()(text_column(encoded), *names, edits))
 
+
+@dataclass(frozen=True)
+class _TaskCoder:
+    """The part of a coder that tasks carry with them. It needs nothing of the library outside this package."""
+
+    vocabulary: Broadcast
+    splitter: regex.Pattern
+
     @property
-    def _tables(self) -> LastTokens:
+    def tables(self) -> LastTokens:
         """Built once by each Python worker."""
         held = self.vocabulary.value
         if "built" not in held:
             held["built"] = LastTokens(**held["tables"])
         return held["built"]
 
-    def _encode(self, texts: pa.LargeBinaryArray, editable: bool) -> list[tuple[np.ndarray, np.ndarray]]:
+    def encode(self, texts: pa.LargeBinaryArray, editable: bool) -> list[tuple[np.ndarray, np.ndarray]]:
         """Each text's offsets in the ids and the ids, and if they are to be editable the same for the tables."""
         matches = [self.splitter.findall(text) for text in as_unicode(texts).to_pylist()]
         pieces = pa.array(matches, pa.large_list(pa.large_binary()))
@@ -136,13 +144,13 @@ class BytePairCoder:
             spread = pa.LargeListArray.from_arrays(piece_offsets, values.astype("<i4")).take(in_texts)
             return spread.offsets.to_numpy()[pieces.offsets.to_numpy()], spread.values.to_numpy()
 
-        last = self._tables.fill(offsets, data)
-        chosen = self._tables.token_ends(offsets, last)
+        last = self.tables.fill(offsets, data)
+        chosen = self.tables.token_ends(offsets, last)
         return [by_text(offsets_of(chosen)[offsets], last[chosen]), *([by_text(offsets, last)] if editable else [])]
 
-    def _edit(self, text: str, ids: np.ndarray, last: np.ndarray, start: int, end: int, inserted: str) -> tuple:
+    def edit(self, text: str, ids: np.ndarray, last: np.ndarray, start: int, end: int, inserted: str) -> tuple:
         """Split only the words around the edit anew. A piece that begins as an old one did keeps its first entries."""
-        tables, start = self._tables, min(max(start, 0), len(text))
+        tables, start = self.tables, min(max(start, 0), len(text))
         end = min(max(end, start), len(text))
         before, after = _LAST_WORD_END.search(text, 0, start), _NEXT_WORD_END.search(text, end)
         low, high = before.end() if before else 0, after.end() if after else len(text)

@@ -3,11 +3,14 @@ from __future__ import annotations
 import base64
 import os
 import random
+import subprocess
+import sys
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from paystrata.llm.bpe import BytePairCoder
@@ -93,6 +96,11 @@ def test_a_change_recomputes_only_what_follows_it_in_its_word(spark, coder):
     assert [row.n_recomputed for row in coder.edit(encoded, F.lit(9_995), F.lit(9_996), F.lit("x")).collect()] == [3, 5]
 
 
+def test_executors_can_load_the_coder_without_having_the_library(coder):
+    program = "import pickle, sys; sys.modules['paystrata'] = None; pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-c", program], input=cloudpickle.dumps(type(coder.in_tasks)), check=True)
+
+
 def test_a_vocabulary_that_merges_cannot_have_made_is_refused(spark, tmp_path):
     single_bytes = {bytes([byte]): byte for byte in range(256)}
     with pytest.raises(ValueError, match="not a merge"):
