@@ -16,15 +16,16 @@ from pyspark.sql import DataFrame, SparkSession
 from paystrata.functions.sql import derive
 from paystrata.sources import files
 
-MIN_BUCKET_ROWS = 2**16
+# About 10 MB of payments. Smaller files would cost more to open than a lookup saves.
+MIN_BUCKET_ROWS = 2**18
 
 # Beyond so many buckets, their number and their size both grow with the square root of the rows.
-_SMALL_BUCKETS = 1_024
+_SMALL_BUCKETS = 4_096
 _BUCKET_NAME = re.compile(r"bucket_of_(\d+)=(\d+)")
 
 
 def count_buckets(n_rows: int) -> int:
-    """16 for two million rows, and 131,072 for three trillion."""
+    """4 for two million rows, and 131,072 for three trillion."""
     smallest_possible = max(n_rows // MIN_BUCKET_ROWS, 1)
     return 2 ** (min(smallest_possible, math.isqrt(smallest_possible * _SMALL_BUCKETS)).bit_length() - 1)
 

@@ -46,8 +46,8 @@ def only_buckets_of(spark, folder, keys):
 
 
 def test_buckets_grow_in_number_first_and_then_in_size_as_well():
-    counts = [buckets.count_buckets(n_rows) for n_rows in (0, 131_071, 131_072, 2 * 10**6, 3 * 10**8, 3 * 10**12)]
-    assert counts == [1, 1, 2, 16, 2_048, 131_072]
+    counts = [buckets.count_buckets(n_rows) for n_rows in (0, 524_287, 524_288, 2 * 10**6, 3 * 10**8, 3 * 10**12)]
+    assert counts == [1, 1, 2, 4, 1_024, 131_072]
 
 
 def test_buckets_are_sorted_and_a_dominant_key_is_written_by_several_tasks(spark, tmp_path):
