@@ -16,7 +16,7 @@ from paystrata.functions.sql import literal
 from paystrata.plans import outputs, stages
 from paystrata.plans.config import RunConfig
 from paystrata.segments.model import CENTRES_TABLE, SCALING_TABLE
-from paystrata.session import tune
+from paystrata.session import release_finished_work, tune
 from paystrata.sources import files
 from paystrata.sources.storage import Store
 
@@ -171,4 +171,5 @@ def _run(spark: SparkSession, config: RunConfig, name: str) -> None:
         STAGES[name].run(spark, config)
     except Exception as error:
         raise StageError(f"Stage {name} failed: {error}") from error
+    release_finished_work(spark)
     log.info("Stage %s finished in %.1f s", name, time.monotonic() - started)

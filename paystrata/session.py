@@ -1,7 +1,8 @@
-"""The session settings that the library's entry points choose where the user has not."""
+"""The session settings that the library's entry points choose where the user has not, and the upkeep of long runs."""
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -22,3 +23,13 @@ def set_defaults(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
     for name in unset:
         spark.conf.set(name, settings[name])
     return unset
+
+
+def release_finished_work(spark: SparkSession) -> None:
+    """Let Spark drop the plans, broadcasts and shuffle files that no DataFrame refers to any more.
+
+    Its cleaner learns of them only when the driver collects garbage, which it otherwise forces every half hour. So
+    a run of several stages would hold the memory and the executors' disk of all of them at once.
+    """
+    gc.collect()
+    spark._jvm.System.gc()
