@@ -4,19 +4,36 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+from paystrata.session import release_finished_work
+
 Key = TypeVar("Key")
 Result = TypeVar("Result")
 
 MAX_CONCURRENT_JOBS = 8
+MAX_LARGE_JOBS = 3
 
 
-def concurrently(spark: SparkSession, jobs: Mapping[Key, Callable[[], Result]]) -> dict[Key, Result]:
+def concurrently(
+    spark: SparkSession, jobs: Mapping[Key, Callable[[], Result]], at_once: int = MAX_CONCURRENT_JOBS
+) -> dict[Key, Result]:
     """The results of ``jobs``, which inherit the caller's job group and pool. The first failure is raised."""
-    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         running = {key: pool.submit(inheritable_thread_target(spark)(job)) for key, job in jobs.items()}
         return {key: future.result() for key, future in running.items()}
+
+
+def few_at_a_time(spark: SparkSession, jobs: Mapping[Key, Callable[[], Result]]) -> dict[Key, Result]:
+    """``concurrently`` for jobs of many queries each. The driver's memory does not grow with their number."""
+
+    def run(job: Callable[[], Result]) -> Result:
+        result = job()
+        release_finished_work(spark)
+        return result
+
+    return concurrently(spark, {key: partial(run, job) for key, job in jobs.items()}, MAX_LARGE_JOBS)

@@ -13,7 +13,7 @@ from paystrata.analysis import categories, cities, devices, loyalty, merchants,
 from paystrata.features.methodology import methodology
 from paystrata.features.population import population_summary, proxy_coverage
 from paystrata.functions.sql import named
-from paystrata.operators.concurrency import concurrently
+from paystrata.operators.concurrency import few_at_a_time
 from paystrata.operators.subtotals import in_one_pass
 from paystrata.plans import outputs
 from paystrata.profiling.distributions import DAY_TOTALS, compare_days, map_sample
@@ -65,7 +65,7 @@ def build_report(store: Store, settings: Settings) -> dict[str, Any]:
     """
     tables = _Tables(store, settings, *map(store.read_table, (outputs.ENRICHED, outputs.USERS, outputs.SEGMENTS)))
     report: Sections = {"segments": store.read_document(outputs.SEGMENT_PROFILES)}
-    for sections in concurrently(store.spark, {part: partial(part, tables) for part in _PARTS}).values():
+    for sections in few_at_a_time(store.spark, {part: partial(part, tables) for part in _PARTS}).values():
         for question, results in sections.items():
             report.setdefault(question, {}).update(results)
     (audit,) = records(store.scan_document(outputs.QUALITY_REPORT, _AUDIT_HEADLINES))
