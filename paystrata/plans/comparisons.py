@@ -10,22 +10,19 @@ from pyspark.sql import DataFrame, SparkSession
 from paystrata.analysis.queries import merchant_promo_source, payment_comparison
 from paystrata.cleaning.audit import report_figures
 from paystrata.cleaning.queries import enrich_geo
-from paystrata.dataset import Dataset
 from paystrata.functions.sql import literal, stacked
 from paystrata.operators.concurrency import concurrently
 from paystrata.plans import outputs
 from paystrata.plans.config import RunConfig
-from paystrata.plans.merge import merged_export, pulls_without_id
 from paystrata.plans.report import HEADLINES_SCHEMA
 from paystrata.plans.runner import run_stages
 from paystrata.profiling.queries import daily_volume
 from paystrata.segments.queries import segment_profiles
 from paystrata.settings import Settings
+from paystrata.sources.files import child
 from paystrata.sources.storage import Store
 
 RESTATED = "restated"
-MERGED_EXPORT = "merged_export"
-UNMERGED_PULLS = "pulls_without_id"
 
 _HOLIDAY_ITEMS = ("holiday_daily_mean", "other_daily_mean", "holiday_lift")
 _RESULTS_SCHEMA = f"""{HEADLINES_SCHEMA},
@@ -44,20 +41,14 @@ def restate(spark: SparkSession, config: RunConfig) -> DataFrame:
     """Redo all outputs with the later pulls merged in; returns ``section, item, value_before, value_after``.
 
     The outputs of the first export stay in ``config.output``, where only unfinished or stale stages are run. The
-    restated ones go to its folder ``restated``, with the merged export and the pulled rows that have no id. Flags,
-    ranks and baselines depend on the whole table, so every stage runs again there. Give a ``saved_model`` to keep
-    the segments comparable.
+    restated ones go to its folder ``restated``, with the winning pulled records and the pulled rows that have no id.
+    Only those records are cleaned and located; all other clean rows are taken over. Ranks and baselines depend on the
+    whole table, so the later stages run again. Give a ``saved_model`` to keep the segments comparable.
     """
-    data, restated = Dataset(spark, config.inputs, config.settings), Store(spark, f"{config.output}/{RESTATED}")
-
-    def after_pulls() -> DataFrame:
-        pulls, cleaning = data.table("later_pulls"), config.settings.cleaning
-        restated.write_table(UNMERGED_PULLS, pulls_without_id(pulls, cleaning))
-        restated.write_table(MERGED_EXPORT, merged_export(data.raw, pulls, cleaning))
-        inputs = replace(config.inputs, raw_transactions=restated.path(MERGED_EXPORT))
-        return _reported_figures(spark, replace(config, inputs=inputs, output=restated.folder))
-
-    jobs = {"value_before": partial(_reported_figures, spark, config), "value_after": after_pulls}
+    run_stages(spark, config, only="clean", resume=True)
+    restated = replace(config, output=child(config.output, RESTATED), restates=config.output)
+    sides = {"value_before": config, "value_after": restated}
+    jobs = {name: partial(_reported_figures, spark, side) for name, side in sides.items()}
     return _side_by_side(**concurrently(spark, jobs))
 
 

@@ -13,12 +13,17 @@ from paystrata.sources.inputs import Inputs
 
 @dataclass(frozen=True)
 class RunConfig:
-    """With a ``saved_model`` folder, the segment stage applies that model instead of learning a new one."""
+    """With a ``saved_model`` folder, the segment stage applies that model instead of learning a new one.
+
+    ``restates`` is the output folder of a run on the same inputs and settings. The clean stage then starts from that
+    run's clean table, and cleans only what the later pulls bring.
+    """
 
     inputs: Inputs
     output: str
     saved_model: str | None = None
     settings: Settings = DEFAULTS
+    restates: str | None = None
 
 
 def load_settings(path: str | Path, base: Settings = DEFAULTS) -> Settings:

@@ -8,6 +8,7 @@ makes the result the same in whatever order, grouping or repetition the pulls ar
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,15 +46,29 @@ def apply_pulls(raw: DataFrame, pulls: DataFrame, cleaning: Cleaning = DEFAULTS.
     return with_key_not_in(exported, newest, "transaction_id").union(newest)
 
 
-def merged_export(raw: DataFrame, pulls: DataFrame, cleaning: Cleaning = DEFAULTS.cleaning) -> DataFrame:
-    """The export as it would have been written after ``pulls``: every row keeps its raw text, to be judged anew."""
-    exported, pulled = (derive(rows, payment_id=_standard_id(cleaning)) for rows in (raw, pulls))
+def newest_records(pulls: DataFrame, cleaning: Cleaning = DEFAULTS.cleaning) -> DataFrame:
+    """The winning version of each pulled id in its raw text, with the standardized id as ``payment_id``."""
+    pulled = derive(pulls, payment_id=_standard_id(cleaning)).where("payment_id IS NOT NULL")
     record = f"max_by(struct({', '.join(EXPORT_COLUMNS)}), {_VERSION})"
-    winners = pulled.where("payment_id IS NOT NULL").groupBy("payment_id").agg(*named(newest=record))
-    newest = materialize(winners.select("newest.*", "payment_id"), "versions")
+    return pulled.groupBy("payment_id").agg(*named(newest=record)).select("newest.*", "payment_id")
+
+
+def merged_export(raw: DataFrame, newest: DataFrame, cleaning: Cleaning = DEFAULTS.cleaning) -> DataFrame:
+    """The export as it would have been written with the stored ``newest_records``; every row keeps its raw text."""
+    exported = derive(raw.select(*EXPORT_COLUMNS), payment_id=_standard_id(cleaning))
     return with_key_not_in(exported, newest, "payment_id").unionByName(newest).drop("payment_id")
 
 
+def merged_clean_table(clean: DataFrame, newest: DataFrame, cleaner: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The clean table of the ``merged_export``, for which only the stored ``newest_records`` pass the ``cleaner``.
+
+    A clean row depends on no rows but those of its own id. A pull replaces all of these, so the others stay right.
+    Columns that say which delivered line a row came from are null for a pulled one.
+    """
+    untouched = with_key_not_in(clean, newest.selectExpr("payment_id AS transaction_id"), "transaction_id")
+    return untouched.unionByName(cleaner(newest.drop("payment_id")), allowMissingColumns=True)
+
+
 def pulls_without_id(pulls: DataFrame, cleaning: Cleaning = DEFAULTS.cleaning) -> DataFrame:
     """The pulled rows that cannot be merged, each resent row once."""
     return pulls.where(f"isnull({_standard_id(cleaning)})").distinct()

@@ -2,6 +2,8 @@
 
 CLEAN = "transactions_clean"
 QUALITY_REPORT = "data_quality_report.json"
+PULLED = "pulled_records"
+UNMERGED_PULLS = "pulls_without_id"
 
 ENRICHED = "transactions_enriched"
 USERS = "user_features"

@@ -6,7 +6,7 @@ import hashlib
 import logging
 import time
 from collections.abc import Callable, Collection
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 from json import JSONDecodeError
 
@@ -92,6 +92,8 @@ def run_stages(spark: SparkSession, config: RunConfig, only: str | None = None,
     tune(spark)
     store = Store(spark, config.output)
     finished = _finished_stages(store)
+    if config.restates:
+        _check_restated_run(spark, replace(config, output=config.restates, restates=None))
 
     ran = []
     for position, (name, stage) in enumerate(STAGES.items()):
@@ -146,11 +148,19 @@ def _finished_stages(store: Store) -> dict[str, str]:
 def _fingerprint(spark: SparkSession, config: RunConfig, name: str) -> str:
     """A hash of the configuration and of the sizes and times of the files that a stage takes from outside."""
     paths = [path for table in STAGES[name].inputs if (path := getattr(config.inputs, table))]
+    if name == "clean" and config.restates:
+        paths.append(config.inputs.path("later_pulls"))
     if name == "segment" and config.saved_model:
         paths += [files.child(config.saved_model, table) for table in _MODEL_TABLES]
     return hashlib.sha256(repr((config, files.signature(spark, paths))).encode()).hexdigest()
 
 
+def _check_restated_run(spark: SparkSession, earlier: RunConfig) -> None:
+    store = Store(spark, earlier.output)
+    if _finished_stages(store).get("clean") != _fingerprint(spark, earlier, "clean") or not store.has(outputs.CLEAN):
+        raise StageError(f"{store.path(outputs.CLEAN)} is missing or from another export; rerun its clean stage first")
+
+
 def _check_inputs(store: Store, name: str, finished: Collection[str]) -> None:
     for needed in STAGES[name].reads:
         if not store.has(needed):

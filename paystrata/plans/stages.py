@@ -15,7 +15,7 @@ from paystrata.features.methodology import feasibility, feature_metadata
 from paystrata.features.payments import enrich
 from paystrata.features.user_table import complete_user_table, user_table_inputs
 from paystrata.operators.concurrency import concurrently
-from paystrata.plans import ingest, outputs
+from paystrata.plans import ingest, merge, outputs
 from paystrata.plans.config import RunConfig
 from paystrata.plans.report import build_report
 from paystrata.segments import profiles
@@ -24,6 +24,7 @@ from paystrata.segments.model import SegmentModel
 from paystrata.segments.scaling import fill_values
 from paystrata.segments.splits import RATE_INPUTS
 from paystrata.segments.training import train_model
+from paystrata.sources.inputs import Inputs
 from paystrata.sources.schemas import EXPORT_COLUMNS
 from paystrata.sources.storage import Store, records
 
@@ -38,29 +39,45 @@ def clean_stage(spark: SparkSession, config: RunConfig) -> None:
 
     CSV is ingested first, so that broken records are quarantined and their lines counted. If the export is given as
     ``export_lines`` only, each line is one record, and each clean row keeps the file and line that it came from.
+    A run that ``restates`` another takes that one's ingested and clean rows, and cleans only the later pulls.
     """
     store, data = Store(spark, config.output), Dataset(spark, config.inputs, config.settings)
-    raw, ingestion = _ingested(data, store)
-    clean = store.write_table(outputs.CLEAN, data.clean(raw))
-    report = quality_report(raw, clean, config.settings.cleaning)
+    cleaning = config.settings.cleaning
+    if config.restates:
+        earlier, pulls = Store(spark, config.restates), data.table("later_pulls")
+        store.write_table(outputs.UNMERGED_PULLS, merge.pulls_without_id(pulls, cleaning))
+        newest = store.write_table(outputs.PULLED, merge.newest_records(pulls, cleaning))
+        exported, ingestion = _ingested(data, earlier)
+        raw = merge.merged_export(exported, newest, cleaning)
+        clean = merge.merged_clean_table(earlier.read_table(outputs.CLEAN), newest, data.clean)
+    else:
+        _ingest(data, store)
+        raw, ingestion = _ingested(data, store)
+        clean = data.clean(raw)
+    report = quality_report(raw, store.write_table(outputs.CLEAN, clean), cleaning)
     store.write_document(outputs.QUALITY_REPORT, {"ingestion": ingestion, **report})
 
 
+def _ingest(data: Dataset, store: Store) -> None:
+    if _has_only_lines(data.inputs):
+        ingest.ingest_lines(data.table("export_lines"), store, data.settings.cleaning)
+    elif data.inputs.is_csv("raw_transactions"):
+        ingest.ingest_export(data.inputs.raw_transactions, store, data.settings.cleaning)
+
+
 def _ingested(data: Dataset, store: Store) -> tuple[DataFrame, dict[str, int]]:
     """The raw rows, and how many lines and headers were set aside on the way."""
-    inputs, cleaning = data.inputs, data.settings.cleaning
-    if inputs.export_lines and not inputs.raw_transactions:
-        ingest.ingest_lines(data.table("export_lines"), store, cleaning)
-        carried = ingest.LINE_COLUMNS
-    elif inputs.is_csv("raw_transactions"):
-        ingest.ingest_export(inputs.raw_transactions, store, cleaning)
-        carried = ()
-    else:
+    carried = ingest.LINE_COLUMNS if _has_only_lines(data.inputs) else ()
+    if not carried and not data.inputs.is_csv("raw_transactions"):
         return data.raw, dict.fromkeys(_SET_ASIDE, 0)
     counts = {item: store.read_table(table).selectExpr(count).first()[0] for item, (table, count) in _SET_ASIDE.items()}
     return store.read_table(ingest.RAW_TABLE).select(*EXPORT_COLUMNS, *carried), counts
 
 
+def _has_only_lines(inputs: Inputs) -> bool:
+    return bool(inputs.export_lines) and not inputs.raw_transactions
+
+
 def enrich_payments(spark: SparkSession, config: RunConfig) -> DataFrame:
     """Store the enriched table, partitioned by month, and return it."""
     store = Store(spark, config.output)
