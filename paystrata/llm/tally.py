@@ -4,36 +4,49 @@ The rows come in groups of bounded size. Each group counts its own keys and send
 that own them, so even a key on every row reaches its shard only once per group. A shard adds the counts up
 and answers each group with those of its keys that repeat. Keys travel as 32 bits within their shard: a few
 different keys are counted as one, but equal keys are never counted apart.
+
+With very many shards a message would hold hardly more than one key, and a frequent key's shard would hear from every
+group. Relays then stand in between. Each adds up what one block of groups has for one band of shards, and asks in
+their place, which divides both numbers of messages by about the square root of the shards. The answers are the same.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from paystrata.llm.arrays import offsets_of, run_starts, scramble, sums_between
 from paystrata.llm.frames import count_groups
 
 KEYS_PER_SHARD = 1_000_000
+# Groups write to at most so many shards themselves, and to more through relays.
+DIRECT_SHARDS = 16_384
 
 _MESSAGE = "asker bigint, shard bigint, keys array<int>, counts array<int>, marks array<int>"
+_BUNDLE = "asker bigint, relay bigint, shards array<int>, keys array<int>, counts array<int>, marks array<int>"
+
+# Codes, with a count and a mark for each or for all.
+_Entries = tuple[np.ndarray, np.ndarray | int, np.ndarray | int]
 
 
 class Tally:
-    """The answers to one group."""
+    """The answers to one group: the count and the summed marks of each of its codes that repeats."""
 
-    def __init__(self, answers: pa.Table, n_shards: int):
-        answers = answers.sort_by("shard")
-        lengths, keys, self._counts, self._marks = _read(answers)
-        self._codes = np.repeat(answers["shard"].to_numpy(), lengths) << 32 | keys
+    def __init__(self, codes: np.ndarray, counts: np.ndarray, marks: np.ndarray, n_shards: int):
+        order = np.argsort(codes, kind="stable")
+        self._codes, self._counts, self._marks = codes[order], counts[order], marks[order]
         self._n_shards = n_shards
 
     def look_up(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """How often each of the group's ``keys`` occurs in the table and, if it repeats, the sum of its marks."""
-        codes = _codes(keys, self._n_shards)
+        return self.look_up_codes(_codes(keys, self._n_shards))
+
+    def look_up_codes(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         found = np.searchsorted(self._codes, codes)
         found[np.append(self._codes, -1)[found] != codes] = -1
         return np.append(self._counts, 1)[found], np.append(self._marks, 0)[found]
@@ -53,30 +66,58 @@ def apply_with_tally(
     """
     n_shards = count_groups(rows, n_keys, KEYS_PER_SHARD)
 
-    def ask(group: pa.Table) -> pa.Table:
+    def entries_of(group: pa.Table) -> _Entries:
         keys, marks = keys_of(group)
-        codes, _, counts, marks = _add_up(_codes(keys, n_shards), 1, marks)
-        firsts = run_starts(codes >> 32)
-        askers = np.full(len(firsts), group["group"][0].as_py())
-        return _write(askers, codes[firsts] >> 32, np.append(firsts, len(codes)), codes, counts, marks)
+        return _codes(keys, n_shards), 1, marks
 
-    def answer(questions: pa.Table) -> pa.Table:
-        lengths, keys, counts, marks = _read(questions)
-        _, entry, counts, marks = _add_up(keys, counts, marks)
-        repeats = counts[entry] > 1
-        lengths = sums_between(repeats, offsets_of(lengths))
-        askers, shards = (questions[name].to_numpy() for name in ("asker", "shard"))
-        entry = entry[repeats]
-        answers = _write(askers, shards, offsets_of(lengths), keys[repeats], counts[entry], marks[entry])
-        return answers.filter(lengths > 0)
+    if n_shards <= DIRECT_SHARDS:
+        answers = _ask_shards(rows, "group", entries_of)
+    else:
+        answers = _ask_relays(rows, entries_of, n_shards)
 
     def use(group: pa.Table, answers: pa.Table) -> pa.Table:
-        return apply(group, Tally(answers, n_shards))
+        return apply(group, Tally(*_entries(answers), n_shards))
 
-    answers = rows.groupBy("group").applyInArrow(ask, _MESSAGE).groupBy("shard").applyInArrow(answer, _MESSAGE)
     return rows.groupBy("group").cogroup(answers.groupBy("asker")).applyInArrow(use, schema)
 
 
+def _ask_shards(rows: DataFrame, asker: str, entries_of: Callable[[pa.Table], _Entries]) -> DataFrame:
+    """The messages that tell each value of the column ``asker`` which of its entries repeat."""
+
+    def ask(group: pa.Table) -> pa.Table:
+        codes, _, counts, marks = _add_up(*entries_of(group))
+        firsts = run_starts(codes >> 32)
+        address = {"asker": np.full(len(firsts), group[asker][0].as_py()), "shard": codes[firsts] >> 32}
+        return _write(address, np.append(firsts, len(codes)), codes, counts, marks)
+
+    def answer(questions: pa.Table) -> pa.Table:
+        keys = _flat(questions, "keys")
+        _, entry, counts, marks = _add_up(keys, _flat(questions, "counts"), _flat(questions, "marks"))
+        return _replies(questions, "shard", keys, counts[entry], marks[entry])
+
+    return rows.groupBy(asker).applyInArrow(ask, _MESSAGE).groupBy("shard").applyInArrow(answer, _MESSAGE)
+
+
+def _ask_relays(rows: DataFrame, entries_of: Callable[[pa.Table], _Entries], n_shards: int) -> DataFrame:
+    """``_ask_shards`` in two steps. A block has as many groups as there are bands, so a relay has a group's load."""
+    n_bands = math.isqrt(n_shards)
+
+    def bundle(group: pa.Table) -> pa.Table:
+        codes, _, counts, marks = _add_up(*entries_of(group))
+        asker, bands = group["group"][0].as_py(), (codes >> 32) * n_bands // n_shards
+        firsts = run_starts(bands)
+        address = {"asker": np.full(len(firsts), asker), "relay": asker // n_bands * n_bands + bands[firsts]}
+        return _write(address, np.append(firsts, len(codes)), codes, counts, marks)
+
+    def hand_back(questions: pa.Table, answers: pa.Table) -> pa.Table:
+        codes = _entries(questions)[0]
+        return _replies(questions, "relay", codes, *Tally(*_entries(answers), n_shards).look_up_codes(codes))
+
+    bundles = rows.groupBy("group").applyInArrow(bundle, _BUNDLE)
+    answers = _ask_shards(bundles, "relay", _entries)
+    return bundles.groupBy("relay").cogroup(answers.groupBy("asker")).applyInArrow(hand_back, _BUNDLE)
+
+
 def _codes(keys: np.ndarray, n_shards: int) -> np.ndarray:
     """The shard of each key in the high half, and 32 other bits of it in the low half."""
     mixed = scramble(keys)
@@ -95,12 +136,36 @@ def _add_up(keys: np.ndarray, counts: np.ndarray | int, marks: np.ndarray | int)
     return keys[order[firsts]], place, np.minimum(counts, 2**32 - 1), marks
 
 
-def _write(askers: np.ndarray, shards: np.ndarray, offsets: np.ndarray, *columns: np.ndarray) -> pa.Table:
-    lists = (pa.ListArray.from_arrays(offsets.astype(np.int32), column.astype(np.int32)) for column in columns)
-    return pa.table([askers, shards, *lists], names=["asker", "shard", "keys", "counts", "marks"])
+def _replies(questions: pa.Table, asked: str, codes: np.ndarray, counts: np.ndarray, marks: np.ndarray) -> pa.Table:
+    """Each of ``questions`` with the totals of those of its ``codes`` that repeat, if it has any."""
+    repeats = counts > 1
+    lengths = sums_between(repeats, offsets_of(_lengths(questions)))
+    address = {name: questions[name].to_numpy() for name in ("asker", asked)}
+    return _write(address, offsets_of(lengths), codes[repeats], counts[repeats], marks[repeats]).filter(lengths > 0)
+
+
+def _write(
+    address: dict[str, np.ndarray], offsets: np.ndarray, codes: np.ndarray, counts: np.ndarray, marks: np.ndarray
+) -> pa.Table:
+    """Messages, or bundles if the address names no shard; these carry the shard of each key."""
+    shards = {} if "shard" in address else {"shards": codes >> 32}
+    columns, offsets = shards | {"keys": codes, "counts": counts, "marks": marks}, offsets.astype(np.int32)
+    lists = {name: pa.ListArray.from_arrays(offsets, values.astype(np.int32)) for name, values in columns.items()}
+    return pa.table(address | lists)
+
+
+def _entries(messages: pa.Table) -> _Entries:
+    """All codes, counts and marks of messages or bundles."""
+    if "shard" in messages.column_names:
+        shards = np.repeat(messages["shard"].to_numpy(), _lengths(messages))
+    else:
+        shards = _flat(messages, "shards").astype(np.int64)
+    return shards << 32 | _flat(messages, "keys"), _flat(messages, "counts"), _flat(messages, "marks")
+
+
+def _lengths(messages: pa.Table) -> np.ndarray:
+    return pc.list_value_length(messages["keys"]).to_numpy()
 
 
-def _read(messages: pa.Table) -> tuple[np.ndarray, ...]:
-    """The number of keys in each message, and all keys, counts and marks."""
-    lists = [messages[name].combine_chunks() for name in ("keys", "counts", "marks")]
-    return lists[0].value_lengths().to_numpy(), *(column.flatten().to_numpy().view(np.uint32) for column in lists)
+def _flat(messages: pa.Table, name: str) -> np.ndarray:
+    return messages[name].combine_chunks().flatten().to_numpy().view(np.uint32)

@@ -5,6 +5,7 @@ from collections import Counter
 
 import pytest
 
+from paystrata.llm import tally
 from paystrata.llm.substrings import remove_repeated_passages
 from tests.llm.corpora import ODD_DOCUMENTS, documents, random_words, records, with_clashing_columns, words_of
 
@@ -59,6 +60,13 @@ def test_spans_equal_a_comparison_of_all_windows(spark, width, vocabulary, frequ
     assert outcome(result) == brute_force(rows, width)
 
 
+def test_spans_are_the_same_when_anchors_are_counted_through_relays(spark, monkeypatch):
+    monkeypatch.setattr(tally, "KEYS_PER_SHARD", 100)
+    monkeypatch.setattr(tally, "DIRECT_SHARDS", 1)
+    rows = patchwork(1, 5_000)
+    assert outcome(remove_repeated_passages(documents(spark, rows), block_bytes=4_000)) == brute_force(rows, 13)
+
+
 def test_a_match_across_the_end_of_a_greedy_factor_is_found_and_the_layout_stays(spark):
     rows = [(1, "a b c d e"), (2, "d e f g"), (3, "x\n\na b c\td e f g\n y  z")]
     last = max(records(remove_repeated_passages(documents(spark, rows), 4)), key=lambda row: row["doc_id"])
