@@ -7,6 +7,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, IntegerType, LongType, StringType
 
 from paystrata.functions.sql import derive, named, one_of
 from paystrata.sources.files import input_bytes
@@ -22,6 +23,9 @@ BROADCAST_BYTES = 32 * 1024**2
 _HITS_OF_A_HEAVY_KEY = 100
 # The fixed size of a broadcast Bloom filter, in 64-bit words. With 20 million keys it lets 5% of others through.
 _BLOOM_WORDS = 2**21
+# Equal values of one of these types have the same hash.
+_HASHED_TYPES = (IntegerType(), LongType(), StringType(), BinaryType())
+_KEY_HASH = "xxhash64({})"
 
 
 def heavy_keys(rows: DataFrame, key: str, heavy_rows: int = HEAVY_ROWS) -> list[Any]:
@@ -62,6 +66,8 @@ def lookup_join(
     if broadcast is None:
         broadcast = _fits_broadcast(table)
     if broadcast:
+        if rows.select(key).schema[0].dataType == table.schema["_lookup_key"].dataType in _HASHED_TYPES:
+            same_key = _same_by_hash(key, "_lookup_key")
         return rows.join(F.broadcast(table), F.expr(same_key), "left").drop("_lookup_key")
 
     heavy = [] if rows.isStreaming else heavy_keys(rows, key, heavy_rows)
@@ -126,6 +132,16 @@ def _fits_broadcast(table: DataFrame) -> bool:
     return input_bytes(table) <= BROADCAST_BYTES
 
 
+def _same_by_hash(one: str, other: str) -> str:
+    """``one <=> other`` as a join on one long, whose matches are then confirmed.
+
+    Spark indexes a broadcast on one long in about the space of its rows. Any other key, and a null-safe one is a pair,
+    takes at least a memory page of up to 64 MB on the driver and on every executor, however few its rows.
+    """
+    confirmed = f"coalesce({one} = {other}, {one} IS NULL AND {other} IS NULL)"
+    return f"{_KEY_HASH.format(one)} = {_KEY_HASH.format(other)} AND {confirmed}"
+
+
 def _marked(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
     return lookup_join(rows, table.selectExpr(key, "true AS _listed"), key)
 

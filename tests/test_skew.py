@@ -206,3 +206,37 @@ def test_a_keyed_sample_is_uniform_and_ignores_row_order(spark):
     drawn, again = (set(column(sample_by_key(table, "id", 1000, 1), "id")) for table in (rows, rows.repartition(3)))
     assert drawn == again and len(drawn) == 1000
     assert statistics.mean(drawn) == pytest.approx(10_000, abs=700)
+
+
+def broadcast_bytes(plan):
+    """The memory that the broadcasts of an executed plan take."""
+    own = plan.metrics().apply("dataSize").value() if plan.nodeName() == "BroadcastExchange" else 0
+    return own + sum(broadcast_bytes(plan.children().apply(place)) for place in range(plan.children().size()))
+
+
+@pytest.mark.parametrize("kind", ["bigint({})", "int({})", "string({})", "binary(string({}))"])
+def test_a_small_lookup_table_takes_little_memory_and_matches_null_keys(spark, kind):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    key = f"{kind.format('nullif(id % 10, 3)')} AS key"
+    rows, table = session.range(30).selectExpr("id", key), session.range(7).selectExpr(key, "id AS found")
+    joined = skew.lookup_join(rows, table, "key").select("id", "found")
+    assert sorted(joined.collect()) == [(n, n % 10 if n % 10 < 7 else None) for n in range(30)]
+    assert 0 < broadcast_bytes(joined._jdf.queryExecution().executedPlan()) < 2 * 1024**2
+
+
+def test_a_lookup_tells_apart_keys_with_the_same_hash(spark, monkeypatch):
+    monkeypatch.setattr(skew, "_KEY_HASH", "bigint(coalesce(length({}), 0) % 2)")
+    rows = frame(spark, "key string", [("a",), ("b",), ("c",), ("",), ("dd",), (None,)])
+    table = frame(spark, "key string, found bigint", [("a", 1), ("b", 2), ("", 3), (None, 4)])
+    joined = skew.lookup_join(rows, table, "key", broadcast=True).collect()
+    assert len(joined) == 6 and dict(joined) == {"a": 1, "b": 2, "c": None, "": 3, "dd": None, None: 4}
+
+
+@pytest.mark.parametrize(
+    ("wanted", "listed"), [("7", "7L"), ("7L", "7D"), ("'a' COLLATE UTF8_LCASE", "'A' COLLATE UTF8_LCASE")]
+)
+def test_a_lookup_matches_equal_keys_that_are_stored_differently(spark, wanted, listed):
+    rows = spark.sql(f"SELECT explode(array({wanted})) AS key")
+    table = spark.sql(f"SELECT explode(array({listed})) AS key, true AS found")
+    assert skew.lookup_join(rows, table, "key", broadcast=True).first().found
