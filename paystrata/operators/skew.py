@@ -148,7 +148,9 @@ def _marked(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
 
 def _bloom_join(rows: DataFrame, table: DataFrame, key: str, how: str) -> DataFrame:
     """A join that matches every key of ``table`` and a few others. Each key sets three bits of one word."""
-    word = f"(xxhash64({key}) & {_BLOOM_WORDS - 1})"
-    bits = " | ".join(f"shiftleft(1L, int(shiftright(xxhash64({key}), {shift}) & 63))" for shift in (40, 48, 56))
+    wider_type = rows.select(key).union(table.select(key)).schema[0].dataType
+    hashed = _KEY_HASH.format(f"cast({key} AS {wider_type.simpleString()})")
+    word = f"({hashed} & {_BLOOM_WORDS - 1})"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright({hashed}, {shift}) & 63))" for shift in (40, 48, 56))
     words = table.groupBy(*named(_word=word)).agg(*named(_bits=f"bit_or({bits})"))
     return rows.join(F.broadcast(words), F.expr(f"{word} = _word AND (({bits}) & ~_bits) = 0"), how)

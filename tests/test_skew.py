@@ -240,3 +240,11 @@ def test_a_lookup_matches_equal_keys_that_are_stored_differently(spark, wanted,
     rows = spark.sql(f"SELECT explode(array({wanted})) AS key")
     table = spark.sql(f"SELECT explode(array({listed})) AS key, true AS found")
     assert skew.lookup_join(rows, table, "key", broadcast=True).first().found
+
+
+@pytest.mark.parametrize(("wanted", "listed"), [("int", "bigint"), ("bigint", "int"), ("bigint", "double")])
+def test_a_large_table_of_keys_is_matched_whatever_their_widths(shuffling, wanted, listed):
+    rows = shuffling.range(40).selectExpr(f"{wanted}(id) AS key")
+    table = shuffling.range(0, 40, 2).selectExpr(f"{listed}(id) AS key")
+    assert sorted(column(skew.with_key_in(rows, table, "key"), "key")) == list(range(0, 40, 2))
+    assert sorted(column(skew.with_key_not_in(rows, table, "key"), "key")) == list(range(1, 40, 2))
