@@ -7,30 +7,43 @@ from dataclasses import astuple
 from pyspark.sql import DataFrame, SparkSession
 
 from paystrata.functions.sql import derive, finite, literal
+from paystrata.operators.ranks import total_before
+from paystrata.operators.skew import lookup_join
 from paystrata.settings import BoundaryProperties
+from paystrata.sources.scratch import materialize
 
-_FEATURE_COLLECTION = "features array<struct<properties: map<string, string>, geometry: string>>"
+_FEATURE = "struct<properties: map<string, string>, geometry: string>"
 _POLYGON = "array<array<array<double>>>"
+_FILE_AND_BLOCK = ("_metadata.file_path AS file_name", "_metadata.file_block_start AS block")
+# White space, and the record separator that RFC 8142 puts before each feature.
+_AROUND_A_FEATURE = " \t\r\x1e"
 
 
 def read_feature_collection(
     spark: SparkSession, path: str, properties: BoundaryProperties = BoundaryProperties()
 ) -> DataFrame:
-    """A FeatureCollection file in the layout of the ``admin_boundaries`` table, numbered from 0.
+    """FeatureCollection files in the layout of the ``admin_boundaries`` table, numbered from 0 in order of their names.
 
-    It is a ``ValueError`` if the file has features and none of them has one of the ``properties``.
+    One task parses each file, once; for very large boundaries see ``read_feature_lines``. It is a ``ValueError`` if
+    there are features and none of them has one of the ``properties``.
     """
-    document = spark.read.schema(_FEATURE_COLLECTION).json(path, multiLine=True, mode="FAILFAST")
-    features, names = document.selectExpr("posexplode(features) AS (position, feature)"), astuple(properties)
-    occurs = (f"bool_or(map_contains_key(feature.properties, {literal(name)}) <=> true)" for name in names)
-    if absent := [name for name, found in zip(names, features.selectExpr(*occurs).first()) if found is False]:
-        raise ValueError(f"No feature in {path} has the properties {absent}")
-    columns = zip(names, ("name_1", "name_2", "type_2"))
-    return features.selectExpr(
-        "bigint(position) AS feature_idx",
-        *(f"feature.properties[{literal(name)}] AS {column}" for name, column in columns),
-        "feature.geometry AS geometry_json",
-    )
+    documents = spark.read.schema(f"features array<{_FEATURE}>").json(path, multiLine=True, mode="FAILFAST")
+    features = documents.selectExpr(*_FILE_AND_BLOCK, "posexplode(features) AS (position, feature)")
+    return _as_boundaries(features, path, properties)
+
+
+def read_feature_lines(
+    spark: SparkSession, path: str, properties: BoundaryProperties = BoundaryProperties()
+) -> DataFrame:
+    """``read_feature_collection`` for files with one Feature per line, each of which many tasks read.
+
+    Empty lines are skipped, and a line that is not JSON fails the read.
+    """
+    trimmed = f"btrim(value, {literal(_AROUND_A_FEATURE)}) AS feature"
+    text = spark.read.text(path, lineSep="\n")
+    lines = text.selectExpr(*_FILE_AND_BLOCK, "monotonically_increasing_id() AS position", trimmed)
+    parsed = f"from_json(feature, '{_FEATURE}', map('mode', 'FAILFAST'))"
+    return _as_boundaries(derive(lines.where("feature != ''"), feature=parsed), path, properties)
 
 
 def parse_geometry(boundaries: DataFrame) -> DataFrame:
@@ -46,3 +59,20 @@ def parse_geometry(boundaries: DataFrame) -> DataFrame:
     has_both = f"isnotnull({finite('get(spot, 0) + get(spot, 1)')})"
     readable = f"forall(flatten(flatten(polygons)), spot -> {has_both})"
     return derive(derive(boundaries, polygons=parsed), polygons=f"if({readable}, polygons, array())")
+
+
+def _as_boundaries(features: DataFrame, path: str, properties: BoundaryProperties) -> DataFrame:
+    """Features are numbered by their places in the files alone, so the shapes are never sorted."""
+    stored = materialize(derive(features, feature_id="monotonically_increasing_id()"), "features")
+    names = astuple(properties)
+    occurs = (f"bool_or(map_contains_key(feature.properties, {literal(name)}) <=> true)" for name in names)
+    if absent := [name for name, found in zip(names, stored.selectExpr(*occurs).first()) if found is False]:
+        raise ValueError(f"No feature in {path} has the properties {absent}")
+    places = total_before(stored.drop("feature"), ["file_name", "block", "position"], "1", "feature_idx")
+    numbers = materialize(places.select("feature_id", "feature_idx"), "feature-numbers")
+    columns = zip(names, ("name_1", "name_2", "type_2"))
+    return lookup_join(stored, numbers, "feature_id").selectExpr(
+        "feature_idx",
+        *(f"feature.properties[{literal(name)}] AS {column}" for name, column in columns),
+        "feature.geometry AS geometry_json",
+    )

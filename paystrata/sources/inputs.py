@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from paystrata.settings import DEFAULTS, Settings
 from paystrata.sources import files
 from paystrata.sources.csv_exports import read_csv_export, read_export_lines
-from paystrata.sources.geojson import read_feature_collection
+from paystrata.sources.geojson import read_feature_collection, read_feature_lines
 from paystrata.sources.schemas import INPUT_TABLES, as_export
 
 # Without one of these there is simply nothing to look up.
@@ -22,7 +22,8 @@ class Inputs:
     """The path or glob of each input table.
 
     A path ending in ``.csv`` or ``.csv.gz`` is read as CSV with a header, boundaries ending in ``.json`` or
-    ``.geojson`` as a FeatureCollection, and anything else as Parquet.
+    ``.geojson`` as a FeatureCollection, those in ``.geojsonl`` or ``.geojsons`` as one Feature per line, and anything
+    else as Parquet.
     """
 
     raw_transactions: str | None = None
@@ -63,6 +64,8 @@ class Inputs:
             return as_export(spark.read.parquet(path), path)
         if name == "admin_boundaries" and path.endswith((".json", ".geojson")):
             return read_feature_collection(spark, path, settings.geography.boundary_properties)
+        if name == "admin_boundaries" and path.endswith((".geojsonl", ".geojsons")):
+            return read_feature_lines(spark, path, settings.geography.boundary_properties)
         if name == "export_lines" and self.is_csv(name):
             return read_export_lines(spark, path)
         if self.is_csv(name):
