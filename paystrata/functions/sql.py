@@ -29,6 +29,8 @@ def literal(value: Any) -> str:
         return f"{float(value)!r}D" if math.isfinite(value) else f"double('{value}')"
     if isinstance(value, str):
         return f"'{value.translate(_ESCAPES)}'"
+    if isinstance(value, (bytes, bytearray)):
+        return f"X'{value.hex()}'"
     if isinstance(value, date):
         return f"DATE '{value.isoformat()}'"
     if isinstance(value, Mapping):

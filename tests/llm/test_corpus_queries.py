@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import zlib
 from collections import Counter
+from functools import partial
 from hashlib import sha256
 from itertools import takewhile
 from pathlib import Path
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from paystrata.llm import queries
 from paystrata.llm.packing import STRETCH_PIECES
+from paystrata.operators import skew
 from tests.comparing import Expected, assert_same_rows
 from tests.llm.brute_force import (
     BASE_COLUMNS,
@@ -199,3 +201,10 @@ def test_every_stage_decides_among_odd_rows_with_labels_and_several_sources(spar
     surplus = Counter(source for *_, source in (distinct - mixed).elements())
     assert mixed < distinct and surplus["large"] > 30 and surplus.total() - surplus["large"] < 5
     assert Counter(piece["doc_id"] for piece in pieces if not piece["piece"]) == Counter(r[0] for r in mixed.elements())
+
+
+def test_the_line_stage_takes_a_footer_too_common_for_one_task(spark, monkeypatch):
+    monkeypatch.setattr("paystrata.llm.lines.lookup_join", partial(skew.lookup_join, broadcast=False, heavy_rows=50))
+    docs = documents(spark, [(doc_id, f"page number {doc_id}\nAll rights reserved") for doc_id in range(200)])
+    kept = dict(corpus_pipeline.deduplicate_lines(spark, docs, "").collect())
+    assert kept == {n: f"page number {n}" for n in range(1, 200)} | {0: "page number 0\nAll rights reserved"}
