@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import random
+from functools import partial
 
 import numpy as np
 
@@ -79,6 +80,13 @@ def test_texts_stay_in_the_jvm_and_only_those_that_lose_a_line_are_shuffled(spar
     assert "Python" not in plan_of(remaining) and 0 < most_rows_shuffled(remaining) < 100
 
 
+def test_very_common_lines_are_looked_up_in_an_index_too_large_to_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(lines, "lookup_join", partial(skew.lookup_join, heavy_rows=50))
+    rows = [*corpus(range(300)), *ODD_DOCUMENTS]
+    assert bag(records(remove_duplicate_lines(documents(spark, rows))), *COLUMNS) == line_dedup(rows)
+
+
 def test_no_documents(spark):
     assert remove_duplicate_lines(documents(spark, [])).count() == 0
 
