@@ -10,11 +10,14 @@ from pyspark.sql import SparkSession
 # The JVM never compiles a method of over 8,000 bytes, and by default Spark fuses the parsing of all 17
 # columns into one. With this limit it generates small methods for such a stage, which run many times faster.
 _WIDE_ROWS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+# By default a task sorts all its rows before a partitioned write, in memory or on disk. With a file open for each
+# month or bucket it streams them, and sorts only what is left once it has met this many.
+_OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
 
 
 def tune(spark: SparkSession) -> None:
     """Prepare a session for wide rows. Call it yourself if you use the DataFrame functions directly."""
-    set_defaults(spark, _WIDE_ROWS)
+    set_defaults(spark, _WIDE_ROWS | _OPEN_FILES)
 
 
 def set_defaults(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
