@@ -32,7 +32,7 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
 
     def contracted(links: DataFrame, *keys: str) -> DataFrame:
         buckets = links.withColumn("bucket", dealt(n_buckets, *keys)).groupBy("bucket")
-        return materialize(buckets.applyInArrow(_stars, _LINKS), "components")
+        return materialize(buckets.applyInArrow(as_stars, _LINKS), "components")
 
     stars = contracted(pairs, "one", "other")
     while n_buckets > 1:
@@ -56,7 +56,7 @@ def merge_labels(labels: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.
     return labels
 
 
-def _stars(links: pa.Table) -> pa.Table:
+def as_stars(links: pa.Table) -> pa.Table:
     """Links with the same components: from every other node to the smallest one that it can reach here."""
     nodes, ends = np.unique(np.concatenate([links[0].to_numpy(), links[1].to_numpy()]), return_inverse=True)
     smallest = nodes[merge_labels(np.arange(len(nodes)), *np.split(ends, 2))]

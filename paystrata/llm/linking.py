@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 
 from paystrata.functions.sql import derive, named
 from paystrata.llm.arrays import as_bytes, run_starts
-from paystrata.llm.components import connected_components
+from paystrata.llm.components import as_stars, connected_components
 from paystrata.llm.frames import count_groups, dealt, oversized_groups, with_piece_counts
 from paystrata.operators.skew import lookup_join
 from paystrata.sources.scratch import materialize, materialized
@@ -53,7 +53,10 @@ def link_within_groups(members: DataFrame, comparer: Comparer, piece_rows: int =
 
 
 def _remaining_tiles(members: DataFrame, components: DataFrame, load: str) -> DataFrame:
-    """Tiles in which each member outside the main component of its group meets every other member."""
+    """Tiles in which each member outside the main component of its group meets every other member.
+
+    A member goes by the name of its component, so that the tiles do not report again the links that are known.
+    """
     labelled = derive(members.join(components, "node", "left"), component="coalesce(component, node)")
     parts = labelled.groupBy("group", "component").agg(*named(load=load))
     split = parts.groupBy("group").agg(
@@ -70,11 +73,15 @@ def _remaining_tiles(members: DataFrame, components: DataFrame, load: str) -> Da
         piece="if(component = main, n_stray + pmod(draw, n_main), pmod(draw, n_stray))",
         partner="explode(sequence(0, n_stray + if(component = main, 0, n_main) - 1))",
     )
-    return derive(pieces.where("piece != partner"), tile="greatest(piece, partner) * n_stray + least(piece, partner)")
+    tile = "greatest(piece, partner) * n_stray + least(piece, partner)"
+    return derive(pieces.where("piece != partner"), tile=tile, node="component")
 
 
 def _search(tiles: DataFrame, comparer: Comparer) -> DataFrame:
-    """Links that span the related members of each tile. Most tiles are tiny, so many go into one Python call."""
+    """Links that span the related members of each tile. Most tiles are tiny, so many go into one Python call.
+
+    Near copies meet in many tiles of a call, which merges their links into one per node.
+    """
 
     def search(batch: pa.Table) -> pa.Table:
         batch = batch.sort_by([("group", "ascending"), ("tile", "ascending"), ("node", "ascending")])
@@ -84,8 +91,7 @@ def _search(tiles: DataFrame, comparer: Comparer) -> DataFrame:
         for first, end in pairwise([*firsts.tolist(), len(nodes)]):
             if end - first > 1:
                 roots[first:end] = nodes[first + _roots(end - first, comparer(payloads[first:end]))]
-        links = pa.table({"node": nodes, "component": roots}).filter(nodes != roots)
-        return links.group_by(links.column_names, use_threads=False).aggregate([])
+        return as_stars(pa.table({"node": nodes, "component": roots}).filter(nodes != roots))
 
     n_batches = count_groups(tiles, tiles.selectExpr("sum(size)").first()[0], 2 * PIECE_BYTES)
     n_tasks = min(n_batches, int(tiles.sparkSession.conf.get("spark.sql.shuffle.partitions")))

@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from paystrata.llm import linking
 from paystrata.llm.components import connected_components
 from paystrata.llm.hamming import SYMBOL, MultiIndex, hamming_components
 from paystrata.llm.minhash import Similarity, drop_near_duplicates, find_near_duplicates
@@ -85,6 +86,24 @@ def test_hamming_join_finds_every_pair_within_the_distance_and_no_other(spark):
     assert index.max_distance == 11 and dict(found.collect()) == {100 + node: node for node in range(50)}
 
 
+def test_links_are_not_repeated_for_every_tile_in_which_near_copies_meet(spark, monkeypatch):
+    search, n_links = linking._search, []
+
+    def counted_search(tiles, comparer):
+        n_links.append((links := search(tiles, comparer)).count())
+        return links
+
+    def equal_payloads(payloads):
+        values = np.array(payloads.to_pylist())
+        return lambda one, others: values[others] == values[one]
+
+    monkeypatch.setattr(linking, "_search", counted_search)
+    columns = "explode(sequence(1L, 6L)) AS group", "id AS node", "binary(string(greatest(id, 299))) AS payload"
+    found = linking.link_within_groups(spark.range(400).selectExpr(*columns), equal_payloads, piece_rows=40)
+    assert dict(found.collect()) == dict.fromkeys(range(1, 300), 0)
+    assert sum(n_links) < 400
+
+
 def test_components_over_many_buckets_of_chains_and_a_hub(spark):
     nodes = random.Random(3).sample(range(10_000), 600)
     links = [*pairwise(nodes[:120]), *((max(nodes[120:400]), node) for node in nodes[120:400])]
