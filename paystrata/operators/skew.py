@@ -52,14 +52,20 @@ def split_heavy(
 
 
 def lookup_join(
-    rows: DataFrame, table: DataFrame, key: str, broadcast: bool | None = None, heavy_rows: int = HEAVY_ROWS
+    rows: DataFrame,
+    table: DataFrame,
+    key: str,
+    broadcast: bool | None = None,
+    heavy_rows: int = HEAVY_ROWS,
+    chosen_from: DataFrame | None = None,
 ) -> DataFrame:
     """Add the columns of ``table``, which has one row per ``key``, to all ``rows``. Null keys match.
 
     A small table is broadcast and ``rows`` do not move. Its size is taken from the files behind it,
     unless the caller has measured it and decides ``broadcast``. Otherwise both sides are shuffled, and
     the rows of heavy keys are salted over all reducers. The salt is the input partition, because it
-    separates identical copies and is the same when a lost task runs again.
+    separates identical copies and is the same when a lost task runs again. If ``rows`` are costly to
+    compute, heavy keys can be sought among the rows that they were ``chosen_from``.
     """
     table = table.withColumnRenamed(key, "_lookup_key")
     same_key = f"{key} <=> _lookup_key"
@@ -70,7 +76,8 @@ def lookup_join(
             same_key = _same_by_hash(key, "_lookup_key")
         return rows.join(F.broadcast(table), F.expr(same_key), "left").drop("_lookup_key")
 
-    heavy = [] if rows.isStreaming else heavy_keys(rows, key, heavy_rows)
+    sampled = rows if chosen_from is None else chosen_from
+    heavy = [] if rows.isStreaming else heavy_keys(sampled, key, heavy_rows)
     if not heavy:
         return rows.join(table, F.expr(same_key), "left").drop("_lookup_key")
 
@@ -78,7 +85,7 @@ def lookup_join(
     other_salts = "1"
     if len(heavy) == LISTED_HEAVY_KEYS:
         # An unlisted key is smaller than every listed one, so far fewer salts bring it down to a task's share.
-        unlisted = materialize(_sampled_counts(rows, key, heavy_rows), "heavy")
+        unlisted = materialize(_sampled_counts(sampled, key, heavy_rows), "heavy")
         other_salts = f"if(_bits IS NULL, 1, {n_salts // LISTED_HEAVY_KEYS + 4})"
         rows = _bloom_join(rows, unlisted, key, "left")
         table = _bloom_join(table, unlisted.withColumnRenamed(key, "_lookup_key"), "_lookup_key", "left")
@@ -98,7 +105,8 @@ def with_key_in(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
     If the table is too large to broadcast, only the rows that pass a Bloom filter of its keys are shuffled.
     """
     candidates = rows if _fits_broadcast(table) else _bloom_join(rows, table, key, "left_semi")
-    return _marked(candidates, table, key).where("_listed").drop("_listed")
+    marked = lookup_join(candidates, table.selectExpr(key, "true AS _listed"), key, chosen_from=rows)
+    return marked.where("_listed").drop("_listed")
 
 
 def with_key_not_in(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
@@ -120,7 +128,7 @@ def sparse_lookup_join(rows: DataFrame, table: DataFrame, key: str) -> DataFrame
     if _fits_broadcast(table):
         return lookup_join(rows, table, key, broadcast=True)
     candidates, others = (_bloom_join(rows, table, key, how) for how in ("left_semi", "left_anti"))
-    return lookup_join(candidates, table, key).unionByName(others, allowMissingColumns=True)
+    return lookup_join(candidates, table, key, chosen_from=rows).unionByName(others, allowMissingColumns=True)
 
 
 def _sampled_counts(rows: DataFrame, key: str, heavy_rows: int) -> DataFrame:
@@ -142,10 +150,6 @@ def _same_by_hash(one: str, other: str) -> str:
     return f"{_KEY_HASH.format(one)} = {_KEY_HASH.format(other)} AND {confirmed}"
 
 
-def _marked(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
-    return lookup_join(rows, table.selectExpr(key, "true AS _listed"), key)
-
-
 def _bloom_join(rows: DataFrame, table: DataFrame, key: str, how: str) -> DataFrame:
     """A join that matches every key of ``table`` and a few others. Each key sets three bits of one word."""
     wider_type = rows.select(key).union(table.select(key)).schema[0].dataType

@@ -28,6 +28,11 @@ def set_defaults(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
     return unset
 
 
+def keeps_files_open(spark: SparkSession) -> bool:
+    """Whether a partitioned write takes its rows in the order in which they come."""
+    return all(int(spark.conf.get(name)) > 0 for name in _OPEN_FILES)
+
+
 def release_finished_work(spark: SparkSession) -> None:
     """Let Spark drop the plans, broadcasts and shuffle files that no DataFrame refers to any more.
 

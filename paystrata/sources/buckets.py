@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from paystrata.functions.sql import derive
+from paystrata.session import keeps_files_open
 from paystrata.sources import files
 
 # About 10 MB of payments. Smaller files would cost more to open than a lookup saves.
@@ -37,7 +38,9 @@ def write_buckets(rows: DataFrame, folder: str, column: str, n_buckets: int) ->
         return
     bucket = f"bucket_of_{n_buckets}"
     placed = derive(rows, **{bucket: _bucket(column, n_buckets)}).hint("rebalance", bucket)
-    files.replacing_writer(placed.sortWithinPartitions(bucket, column)).parquet(folder, partitionBy=bucket)
+    # Spark sorts fast only by the first column, and a task's rows mostly share their bucket.
+    order = [column] if keeps_files_open(rows.sparkSession) else [bucket, column]
+    files.replacing_writer(placed.sortWithinPartitions(*order)).parquet(folder, partitionBy=bucket)
 
 
 def paths_holding(wanted: DataFrame, column: str, folders: Sequence[str]) -> list[list[str]]:

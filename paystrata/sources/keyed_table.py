@@ -94,8 +94,11 @@ class KeyedTable:
 
         If the table is bucketed by its key, only the buckets of the changed keys are read.
         """
-        newest = self._newest(self._written(after, until))
-        removed = derive(self.read(after, among=newest.select(self._looked_up_by).distinct()), change="'removed'")
+        written = self._written(after, until)
+        # One version has each key once.
+        newest = written if until - after == 1 else self._newest(written)
+        wanted = newest.select(self.key) if self._looked_up_by == self.key else newest.select(self.bucket_by).distinct()
+        removed = derive(self.read(after, among=wanted), change="'removed'")
         if self._looked_up_by != self.key:
             removed = with_key_in(removed, newest, self.key)
         return removed.union(derive(newest.where("NOT _deleted"), change="'added'").selectExpr(*removed.columns))

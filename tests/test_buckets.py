@@ -16,11 +16,12 @@ from paystrata.features.behaviour import user_features
 from paystrata.features.payments import add_purchase_features
 from paystrata.plans.merge import PaymentStore, apply_pulls
 from paystrata.plans.refresh import REFRESHED_FEATURES, UserStore
+from paystrata.session import tune
 from paystrata.sources import buckets
 from paystrata.sources.keyed_table import KeyedTable
 from tests.building import column, frame, payment, pending, pull, raw, records
 from tests.comparing import assert_same_records, assert_same_rows
-from tests.results import Results
+from tests.results import Results, plan_of
 
 EXPORT = [pending(transaction_id=f"t{n}", user_id=f"u{n % 640}") for n in range(1_280)]
 
@@ -81,6 +82,25 @@ def test_a_lookup_equals_a_filter_in_every_version_and_across_layouts(spark, tmp
         assert (removed, added) == (versions[after] - versions[until], versions[until] - versions[after])
 
 
+@pytest.mark.parametrize("n_buckets", [4, 64])
+def test_buckets_stay_sorted_when_a_task_writes_several_at_once(spark, tmp_path, n_buckets):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "1")
+    tune(session)
+    buckets.write_buckets(session.range(9_000).selectExpr("string(hash(id)) AS key"), str(tmp_path), "key", n_buckets)
+    stored = [pq.read_table(path)["key"].to_pylist() for path in tmp_path.glob("*/*.parquet")]
+    assert all(keys == sorted(keys) for keys in stored) and sum(map(len, stored)) == 9_000
+
+
+def test_the_differences_of_one_version_need_no_shuffle_of_its_rows(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "id", bucket_by="id")
+    table.create(spark.range(3).selectExpr("id", "0 AS value"))
+    table.upsert(spark.range(2, 4).selectExpr("id", "1 AS value"))
+    found = table.differences(0, 1)
+    assert "hashpartitioning" not in plan_of(found)
+    assert sorted(found.collect()) == [(2, 0, "removed"), (2, 1, "added"), (3, 1, "added")]
+
+
 def test_a_key_of_an_empty_bucket_finds_nothing(spark, tmp_path, small_buckets):
     table = KeyedTable(spark, str(tmp_path), "id", bucket_by="id")
     table.create(spark.range(5_000).selectExpr("1L AS id"))
