@@ -33,10 +33,25 @@ def squared_distances(block: np.ndarray, centres: np.ndarray) -> np.ndarray:
 
 def cluster_sums(block: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """Per centre, over the points nearest to it: their coordinate sums, their number and their inertia."""
-    distances = squared_distances(block, centres)
-    nearest = distances.argmin(axis=0)
-    terms = [*block, np.ones(len(nearest)), distances.min(axis=0)]
-    return np.column_stack([np.bincount(nearest, term, len(centres)) for term in terms])
+    members = _memberships(block, centres)
+    offsets = centres.T @ members
+    offsets -= block
+    return np.column_stack([members @ block.T, members.sum(axis=1), members @ np.einsum("ij,ij->j", offsets, offsets)])
+
+
+def _memberships(block: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """One row per centre, with 1 for the points nearest to it; the first centre wins a tie.
+
+    A matrix product ranks the centres. Distances are taken only for points at which its rounding could matter.
+    """
+    lengths = np.square(centres).sum(axis=1, keepdims=True)
+    scores = -2.0 * centres @ block
+    scores += lengths
+    rounding = 1e-14 * len(block) * (lengths.max() + np.einsum("ij,ij->j", block, block))
+    members = (scores <= scores.min(axis=0) + rounding).astype(float)
+    if len(close := np.flatnonzero(members.sum(axis=0) != 1)):
+        members[:, close] = np.eye(len(centres))[:, squared_distances(block[:, close], centres).argmin(axis=0)]
+    return members
 
 
 def moved_centres(centres: np.ndarray, sums: np.ndarray) -> np.ndarray:

@@ -10,6 +10,7 @@ import pytest
 from paystrata.operators import kmeans
 from paystrata.operators.moments import correlations, principal_components
 from paystrata.operators.silhouette import sampled_silhouettes
+from paystrata.operators.vectors import cluster_sums, squared_distances
 from paystrata.segments.labels import LABEL_INPUTS, label_segments
 from paystrata.segments.model import SegmentModel
 from paystrata.segments.scaling import InputScaling, Scaling
@@ -203,3 +204,20 @@ def test_names_are_given_in_order_and_without_replacement(spark, means, wanted):
     users = frame(spark, schema, [(segment, *values) for segment, values in enumerate(means)])
     named = keyed(label_segments(users, dict.fromkeys(LABEL_INPUTS, 0.0)), "segment_id")
     assert [named[segment]["segment_label"].split()[0] for segment in range(len(means))] == wanted
+
+
+@pytest.mark.parametrize(("origin", "most_measured"), [(0.0, 10), (1e9, 1_001)], ids=["standardised", "far out"])
+def test_points_are_assigned_exactly_and_only_close_calls_are_measured(monkeypatch, origin, most_measured):
+    centres = origin + np.array([[1.0, 0.0], [-1.0, 0.0], [0.0, 3.0]])
+    block = origin + np.c_[np.random.default_rng(0).normal(size=(2, 1_000)), [0.0, 0.0]]
+    distances, measured = squared_distances(block, centres), []
+
+    def counted(points, others):
+        measured.append(points.shape[1])
+        return squared_distances(points, others)
+
+    monkeypatch.setattr("paystrata.operators.vectors.squared_distances", counted)
+    terms = [*block, np.ones(1_001), distances.min(axis=0)]
+    wanted = np.column_stack([np.bincount(distances.argmin(axis=0), term) for term in terms])
+    np.testing.assert_allclose(cluster_sums(block, centres), wanted, rtol=1e-12)
+    assert sum(measured) <= most_measured
