@@ -54,7 +54,7 @@ def clean_stage(spark: SparkSession, config: RunConfig) -> None:
         _ingest(data, store)
         raw, ingestion = _ingested(data, store)
         clean = data.clean(raw)
-    report = quality_report(raw, store.write_table(outputs.CLEAN, clean), cleaning)
+    report = quality_report(raw, store.write_table(outputs.CLEAN, clean, compact=True), cleaning)
     store.write_document(outputs.QUALITY_REPORT, {"ingestion": ingestion, **report})
 
 
@@ -83,7 +83,7 @@ def enrich_payments(spark: SparkSession, config: RunConfig) -> DataFrame:
     store = Store(spark, config.output)
     categories = config.inputs.read(spark, "merchant_categories")
     enriched = enrich(store.read_table(outputs.CLEAN).select(*CLEAN_COLUMNS), categories, config.settings)
-    return store.write_table(outputs.ENRICHED, enriched, partition_by=["year_month"])
+    return store.write_table(outputs.ENRICHED, enriched, partition_by=["year_month"], compact=True)
 
 
 def features_stage(spark: SparkSession, config: RunConfig) -> None:
@@ -91,7 +91,7 @@ def features_stage(spark: SparkSession, config: RunConfig) -> None:
     store, settings = Store(spark, config.output), config.settings
     columns = user_table_inputs(settings) + RATE_INPUTS
     measured = user_features(enrich_payments(spark, config), columns, settings, stored=True)
-    users = store.write_table(outputs.USERS, complete_user_table(measured, settings))
+    users = store.write_table(outputs.USERS, complete_user_table(measured, settings), compact=True)
     jobs = {
         "dictionary": partial(dictionary.publish, store, outputs.DICTIONARY, users, settings),
         "feasibility": partial(store.write_csv, outputs.FEASIBILITY, feasibility(spark), compression="none"),

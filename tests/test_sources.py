@@ -283,3 +283,12 @@ def test_small_upserts_never_rewrite_the_snapshot_and_empty_ones_make_no_version
     assert table.changes(after=25, until=30).count() == 5
     changed = {step % 20: step for step in range(12, 31)}
     assert dict(table.read().collect()) == {key: changed.get(key, 0) for key in range(1000) if key != 11}
+
+
+@pytest.mark.parametrize(("chosen", "suffix"), [(None, ".zstd.parquet"), ("gzip", ".gz.parquet")])
+def test_a_compact_table_takes_zstandard_unless_the_session_names_a_codec(spark, tmp_path, chosen, suffix):
+    session = spark.newSession()
+    if chosen:
+        session.conf.set("spark.sql.parquet.compression.codec", chosen)
+    stored = Store(session, str(tmp_path)).write_table("table", session.range(50), compact=True)
+    assert stored.count() == 50 and all(name.endswith(suffix) for name in stored.inputFiles())
