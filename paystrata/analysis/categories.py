@@ -3,19 +3,29 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from paystrata.functions.sql import derive, named
 from paystrata.settings import DEFAULTS, Settings
 
 
-def category_performance(payments: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def purchases_by_buyer(payments: DataFrame) -> DataFrame:
+    """The ``count`` of purchases per ``user_id`` and ``mcc_group``."""
+    return payments.where("is_valid_purchase").groupBy("user_id", "mcc_group").count()
+
+
+def category_performance(
+    payments: DataFrame, settings: Settings = DEFAULTS, bought: DataFrame | None = None
+) -> DataFrame:
     """Purchases, revenue, buyers, growth and holiday lift per category group.
 
     ``n_transactions`` counts only purchases that have an id. Growth and lift are null where either of
-    the periods that they compare has no purchase. The windows see one row per group.
+    the periods that they compare has no purchase. The windows see one row per group. ``bought`` is
+    the result of ``purchases_by_buyer``, if the caller has it already; the payments are then not shuffled.
     """
     early_month, late_month = settings.analysis.growth_months
     holiday_days = settings.calendar.lebaran_days
+    buyers = {"n_users": "count(DISTINCT user_id)"} if bought is None else {}
     groups = (
         payments.where("is_valid_purchase")
         .groupBy("mcc_group")
@@ -23,7 +33,7 @@ def category_performance(payments: DataFrame, settings: Settings = DEFAULTS) ->
             *named(
                 n_transactions="count(transaction_id)",
                 gmv="coalesce(sum(net_amount), 0D)",
-                n_users="count(DISTINCT user_id)",
+                **buyers,
                 n_early=f"count_if(month(transaction_date) = {early_month})",
                 n_late=f"count_if(month(transaction_date) = {late_month})",
                 n_in="count_if(is_lebaran_period)",
@@ -33,6 +43,9 @@ def category_performance(payments: DataFrame, settings: Settings = DEFAULTS) ->
             )
         )
     )
+    if bought is not None:
+        counted = bought.groupBy(*named(_group="mcc_group")).agg(*named(n_users="count(user_id)"))
+        groups = groups.join(counted, F.expr("mcc_group <=> _group"))
     other_days = f"datediff(max(last_date) OVER (), min(first_date) OVER ()) + 1 - {holiday_days}"
     return derive(groups, other_days=other_days).selectExpr(
         "mcc_group",

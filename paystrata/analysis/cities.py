@@ -36,8 +36,12 @@ def repeat_rate_by_city(visits: DataFrame) -> DataFrame:
 
 def cohort_retention_by_city(visits: DataFrame) -> DataFrame:
     """Of the cohort month's buyers, the share who bought again in the later months, by their usual city."""
-    cohorts = _buyers(visits).where("in_cohort").groupBy("city")
-    counts = cohorts.agg(*named(n_cohort="count(*)", n_retained="count_if(came_back)"))
+    return compare_cohorts(buyer_totals(visits))
+
+
+def compare_cohorts(totals: DataFrame) -> DataFrame:
+    """``cohort_retention_by_city`` from the ``buyer_totals``."""
+    counts = totals.where("n_cohort > 0").select("city", "n_cohort", "n_retained")
     return derive(counts, retention_rate="n_retained / n_cohort")
 
 
@@ -46,8 +50,24 @@ def never_promo_by_city(visits: DataFrame) -> DataFrame:
 
     A high share may mean that promos are unavailable, unknown or unwanted there; payments cannot tell which.
     """
-    counts = _buyers(visits).groupBy("city").agg(*named(n_users="count(*)", n_never="count_if(NOT used_promo)"))
-    return derive(counts, never_promo_share="n_never / n_users")
+    return compare_promo_use(buyer_totals(visits))
+
+
+def compare_promo_use(totals: DataFrame) -> DataFrame:
+    """``never_promo_by_city`` from the ``buyer_totals``."""
+    return derive(totals.select("city", "n_users", "n_never"), never_promo_share="n_never / n_users")
+
+
+def buyer_totals(visits: DataFrame) -> DataFrame:
+    """One row per city, with the counts behind retention and promo use among those who usually buy there."""
+    return _buyers(visits).groupBy("city").agg(
+        *named(
+            n_users="count(*)",
+            n_never="count_if(NOT used_promo)",
+            n_cohort="count_if(in_cohort)",
+            n_retained="count_if(in_cohort AND came_back)",
+        )
+    )
 
 
 def repeat_city_test(repeat_rates: DataFrame, analysis: Analysis = DEFAULTS.analysis) -> DataFrame:

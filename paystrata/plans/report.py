@@ -108,12 +108,15 @@ def _days_methods_and_ratings(tables: _Tables) -> Sections:
 
 def _cities(tables: _Tables) -> Sections:
     analysis = tables.settings.analysis
-    with materialized(cities.city_visits(tables.payments, analysis), "visits") as visits:
-        repeat_rates, never_promo = cities.repeat_rate_by_city(visits), cities.never_promo_by_city(visits)
+    with (
+        materialized(cities.city_visits(tables.payments, analysis), "visits") as visits,
+        materialized(cities.buyer_totals(visits), "buyers") as buyers,
+    ):
+        repeat_rates, never_promo = cities.repeat_rate_by_city(visits), cities.compare_promo_use(buyers)
         return {
             "retention": {
                 "repeat_rate_by_city": _all(repeat_rates),
-                "cohort_retention_by_city": _all(cities.cohort_retention_by_city(visits)),
+                "cohort_retention_by_city": _all(cities.compare_cohorts(buyers)),
                 "city_test": _one(cities.repeat_city_test(repeat_rates, analysis)),
             },
             "promos": {
@@ -134,8 +137,9 @@ def _merchants(tables: _Tables) -> Sections:
 
 
 def _categories(tables: _Tables) -> Sections:
-    performance = _all(categories.category_performance(tables.payments, tables.settings))
-    by_segment = _all(splits.top_categories(tables.payments, tables.segments))
+    with materialized(categories.purchases_by_buyer(tables.payments), "bought") as bought:
+        performance = _all(categories.category_performance(tables.payments, tables.settings, bought))
+        by_segment = _all(splits.rank_categories(bought, tables.segments))
     return {"categories": {"performance": performance, "by_segment": by_segment}}
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from paystrata.analysis.categories import purchases_by_buyer
 from paystrata.analysis.loyalty import LOYALTY_GROUP
 from paystrata.functions.sql import derive, literal, named, stacked
 
@@ -34,8 +35,13 @@ def top_categories(payments: DataFrame, user_segments: DataFrame, top_n: int = 2
 
     Purchases are counted per user before the join, so a user has a few rows in it however much they buy.
     """
-    bought = payments.where("is_valid_purchase").groupBy("user_id", "mcc_group").count().join(user_segments, "user_id")
-    counts = bought.groupBy("segment_label", "mcc_group").agg(*named(n_transactions="sum(count)"))
+    return rank_categories(purchases_by_buyer(payments), user_segments, top_n)
+
+
+def rank_categories(bought: DataFrame, user_segments: DataFrame, top_n: int = 2) -> DataFrame:
+    """``top_categories`` from the ``purchases_by_buyer``."""
+    labelled = bought.join(user_segments, "user_id")
+    counts = labelled.groupBy("segment_label", "mcc_group").agg(*named(n_transactions="sum(count)"))
     return counts.selectExpr(
         "segment_label",
         "row_number() OVER (PARTITION BY segment_label ORDER BY n_transactions DESC, mcc_group) AS group_rank",
