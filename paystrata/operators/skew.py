@@ -7,7 +7,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, IntegerType, LongType, StringType
+from pyspark.sql.types import BinaryType, BooleanType, IntegerType, LongType, NumericType, StringType
 
 from paystrata.functions.sql import derive, named, one_of
 from paystrata.sources.files import input_bytes
@@ -17,12 +17,16 @@ from paystrata.sources.scratch import materialize
 HEAVY_ROWS = 100_000
 # So many of the heaviest keys are listed on the driver. Any others are told by a Bloom filter.
 LISTED_HEAVY_KEYS = 2_000
-# A table is broadcast only if all the files behind it add up to no more than this.
+# A table is broadcast only if neither the files behind it nor its rows in memory add up to more than this.
 BROADCAST_BYTES = 32 * 1024**2
 
+# Files of up to this share of the limit are broadcast without a pass that measures their rows.
+_UNMEASURED_SHARE = 1 / 32
 _HITS_OF_A_HEAVY_KEY = 100
 # The fixed size of a broadcast Bloom filter, in 64-bit words. With 20 million keys it lets 5% of others through.
 _BLOOM_WORDS = 2**21
+# As a row of its own, a broadcast word would take ten times its size.
+_BLOOM_WORDS_PER_ROW = 16
 # Equal values of one of these types have the same hash.
 _HASHED_TYPES = (IntegerType(), LongType(), StringType(), BinaryType())
 _KEY_HASH = "xxhash64({})"
@@ -48,7 +52,7 @@ def split_heavy(
         return rows.where(f"NOT {is_heavy}"), rows.where(is_heavy)
     marked = _bloom_join(rows, materialize(_sampled_counts(rows, key, heavy_rows), "heavy"), key, "left")
     is_heavy = f"({is_heavy} OR _bits IS NOT NULL)"
-    return marked.where(f"NOT {is_heavy}").drop("_word", "_bits"), marked.where(is_heavy).drop("_word", "_bits")
+    return marked.where(f"NOT {is_heavy}").drop("_block", "_bits"), marked.where(is_heavy).drop("_block", "_bits")
 
 
 def lookup_join(
@@ -61,7 +65,7 @@ def lookup_join(
 ) -> DataFrame:
     """Add the columns of ``table``, which has one row per ``key``, to all ``rows``. Null keys match.
 
-    A small table is broadcast and ``rows`` do not move. Its size is taken from the files behind it,
+    A small table is broadcast and ``rows`` do not move. Its size is taken from its files and its rows,
     unless the caller has measured it and decides ``broadcast``. Otherwise both sides are shuffled, and
     the rows of heavy keys are salted over all reducers. The salt is the input partition, because it
     separates identical copies and is the same when a lost task runs again. If ``rows`` are costly to
@@ -93,8 +97,8 @@ def lookup_join(
     def salts(column: str) -> str:
         return f"if({one_of(column, heavy)}, {n_salts}, {other_salts})"
 
-    salted = derive(rows, _salt=f"spark_partition_id() % {salts(key)}").drop("_word", "_bits")
-    copies = derive(table, _lookup_salt=f"explode(sequence(0, {salts('_lookup_key')} - 1))").drop("_word", "_bits")
+    salted = derive(rows, _salt=f"spark_partition_id() % {salts(key)}").drop("_block", "_bits")
+    copies = derive(table, _lookup_salt=f"explode(sequence(0, {salts('_lookup_key')} - 1))").drop("_block", "_bits")
     joined = salted.join(copies, F.expr(f"{same_key} AND _salt = _lookup_salt"), "left")
     return joined.drop("_lookup_key", "_salt", "_lookup_salt")
 
@@ -104,9 +108,10 @@ def with_key_in(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
 
     If the table is too large to broadcast, only the rows that pass a Bloom filter of its keys are shuffled.
     """
-    candidates = rows if _fits_broadcast(table) else _bloom_join(rows, table, key, "left_semi")
-    marked = lookup_join(candidates, table.selectExpr(key, "true AS _listed"), key, chosen_from=rows)
-    return marked.where("_listed").drop("_listed")
+    listed = table.selectExpr(key, "true AS _listed")
+    broadcast = _fits_broadcast(listed)
+    candidates = rows if broadcast else _bloom_join(rows, table, key, "left_semi")
+    return lookup_join(candidates, listed, key, broadcast, chosen_from=rows).where("_listed").drop("_listed")
 
 
 def with_key_not_in(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
@@ -128,7 +133,8 @@ def sparse_lookup_join(rows: DataFrame, table: DataFrame, key: str) -> DataFrame
     if _fits_broadcast(table):
         return lookup_join(rows, table, key, broadcast=True)
     candidates, others = (_bloom_join(rows, table, key, how) for how in ("left_semi", "left_anti"))
-    return lookup_join(candidates, table, key, chosen_from=rows).unionByName(others, allowMissingColumns=True)
+    matched = lookup_join(candidates, table, key, broadcast=False, chosen_from=rows)
+    return matched.unionByName(others, allowMissingColumns=True)
 
 
 def _sampled_counts(rows: DataFrame, key: str, heavy_rows: int) -> DataFrame:
@@ -137,7 +143,21 @@ def _sampled_counts(rows: DataFrame, key: str, heavy_rows: int) -> DataFrame:
 
 
 def _fits_broadcast(table: DataFrame) -> bool:
-    return input_bytes(table) <= BROADCAST_BYTES
+    """Files alone do not tell, since a row can take ten times more in memory than compressed."""
+    stored = input_bytes(table)
+    if stored > BROADCAST_BYTES:
+        return False
+    return stored <= BROADCAST_BYTES * _UNMEASURED_SHARE or _memory_bytes(table) <= BROADCAST_BYTES
+
+
+def _memory_bytes(table: DataFrame) -> int:
+    """An estimate: a header per row, a word per value, and the text of each value whose size varies."""
+    names = [f"_{place}" for place in range(len(table.columns))]
+    sizes = [
+        "8" if isinstance(field.dataType, (NumericType, BooleanType)) else f"16 + nvl(octet_length(string({name})), 0)"
+        for name, field in zip(names, table.schema)
+    ]
+    return table.toDF(*names).selectExpr(f"coalesce(sum(32L + {' + '.join(sizes)}), 0)").first()[0]
 
 
 def _same_by_hash(one: str, other: str) -> str:
@@ -155,6 +175,9 @@ def _bloom_join(rows: DataFrame, table: DataFrame, key: str, how: str) -> DataFr
     wider_type = rows.select(key).union(table.select(key)).schema[0].dataType
     hashed = _KEY_HASH.format(f"cast({key} AS {wider_type.simpleString()})")
     word = f"({hashed} & {_BLOOM_WORDS - 1})"
+    block, place = f"{word} DIV {_BLOOM_WORDS_PER_ROW}", f"int({word} % {_BLOOM_WORDS_PER_ROW})"
     bits = " | ".join(f"shiftleft(1L, int(shiftright({hashed}, {shift}) & 63))" for shift in (40, 48, 56))
-    words = table.groupBy(*named(_word=word)).agg(*named(_bits=f"bit_or({bits})"))
-    return rows.join(F.broadcast(words), F.expr(f"{word} = _word AND (({bits}) & ~_bits) = 0"), how)
+    words = ", ".join(f"bit_or(if(place = {each}, bits, 0L))" for each in range(_BLOOM_WORDS_PER_ROW))
+    keys = table.select(*named(_block=block, place=place, bits=bits))
+    blocks = keys.repartition("_block").groupBy("_block").agg(*named(_bits=f"array({words})"))
+    return rows.join(F.broadcast(blocks), F.expr(f"{block} = _block AND (({bits}) & ~_bits[{place}]) = 0"), how)

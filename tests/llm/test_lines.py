@@ -87,6 +87,16 @@ def test_very_common_lines_are_looked_up_in_an_index_too_large_to_broadcast(spar
     assert bag(records(remove_duplicate_lines(documents(spark, rows))), *COLUMNS) == line_dedup(rows)
 
 
+def test_lost_lines_that_are_small_only_when_compressed_are_not_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", 100_000)
+    rows = [(doc_id, "\n".join(["On every page"] * 200)) for doc_id in range(300)]
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    remaining = remove_duplicate_lines(documents(session, rows))
+    assert bag(records(remaining), *COLUMNS) == line_dedup(rows)
+    assert not [step for step in plan_of(remaining).splitlines() if "BroadcastHashJoin" in step and "LeftOuter" in step]
+
+
 def test_no_documents(spark):
     assert remove_duplicate_lines(documents(spark, [])).count() == 0
 

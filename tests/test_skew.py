@@ -248,3 +248,14 @@ def test_a_large_table_of_keys_is_matched_whatever_their_widths(shuffling, wante
     table = shuffling.range(0, 40, 2).selectExpr(f"{listed}(id) AS key")
     assert sorted(column(skew.with_key_in(rows, table, "key"), "key")) == list(range(0, 40, 2))
     assert sorted(column(skew.with_key_not_in(rows, table, "key"), "key")) == list(range(1, 40, 2))
+
+
+def test_a_bloom_filter_takes_little_more_memory_than_its_words(spark, monkeypatch):
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(skew, "_BLOOM_WORDS", 2**17)
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    members = skew.with_key_in(session.range(-50, 50), session.range(300_000), "id")
+    assert sorted(members.collect()) == [(n,) for n in range(50)]
+    assert 0 < broadcast_bytes(members._jdf.queryExecution().executedPlan()) < 3 * 8 * 2**17
