@@ -21,10 +21,12 @@ def trimmed(text: str, usual: Collection[str] = ()) -> str:
     """``text`` without leading and trailing Unicode white space.
 
     Trimming is slow and rarely needed, so it is skipped for text that is exactly one of the ``usual``
-    values or, if none are given, starts and ends with a visible ASCII character.
+    values or, if none are given, is empty or starts and ends with a visible ASCII character. The end is
+    told by the last byte, because Spark walks through the whole text to find its last character.
     """
-    visible_ends = " AND ".join(f"{end} >= '!' AND {end} < '~'" for end in (text, f"substr({text}, -1)"))
-    return f"if({one_of(text, usual) if usual else visible_ends}, {text}, btrim({text}, {literal(WHITE_SPACE)}))"
+    last = f"substr(binary({text}), -1)"
+    unpadded = f"{text} = '' OR {text} >= '!' AND {text} < '~' AND {last} >= X'21' AND {last} < X'7E'"
+    return f"if({one_of(text, usual) if usual else unpadded}, {text}, btrim({text}, {literal(WHITE_SPACE)}))"
 
 
 def is_token(text: str, tokens: Collection[str]) -> str:

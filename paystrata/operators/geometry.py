@@ -75,6 +75,7 @@ class ChainMatcher:
         lon, lat = self._degrees = tuple(np.ascontiguousarray(as_columns(chains[axis]).T) for axis in ("xs", "ys"))
         # A ray to the east can meet a chain from anywhere at its height between it and its ring's west end.
         self._rays = _Grid(np.asarray(chains["ring_west"]), lon.max(axis=1), lat.min(axis=1), lat.max(axis=1))
+        self._west_of_chain = lon.min(axis=1)
         x, y = self._metres = _mercator(lon, lat)
         pad = reach_m + 2 * MILLIMETRE
         self._reach = _Grid(x.min(axis=1) - pad, x.max(axis=1) + pad, y.min(axis=1) - pad, y.max(axis=1) + pad)
@@ -100,11 +101,7 @@ class ChainMatcher:
         """A point is inside a ring if it is on none of its edges and a ray to the east crosses an odd number."""
         lowest, n_rings = np.full(len(lon), _NO_FEATURE), len(self._rings)
         for point, chain in self._rays.pairs(lon, lat):
-            x1, x2, y1, y2 = _edges_seen_from(lon[point], lat[point], self._degrees, chain)
-            turn = x1 * y2 - x2 * y1
-            crossings = (((y1 > 0) != (y2 > 0)) & ((turn > 0) == (y2 > 0))).sum(axis=1)
-            touches = ((turn == 0) & (x1 * x2 + y1 * y2 <= 0)).any(axis=1)
-
+            crossings, touches = self._cast_rays(lon[point], lat[point], chain)
             met, of_chain = np.unique(point * n_rings + self._ring_of_chain[chain], return_inverse=True)
             odd, touched = np.bincount(of_chain, crossings) % 2 == 1, np.bincount(of_chain, touches) > 0
             point, ring = np.divmod(met, n_rings)
@@ -113,6 +110,21 @@ class ChainMatcher:
             np.minimum.at(lowest, point[inside], self._rings[ring[inside], 0])
         return lowest
 
+    def _cast_rays(self, lon: np.ndarray, lat: np.ndarray, chain: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Whether each point's ray crosses its chain an odd number of times, and whether the point is on the chain.
+
+        A chain wholly to the east is crossed an odd number of times if its ends lie on different sides of the ray.
+        So edges are looked at only for the chains above or below the point.
+        """
+        heights = self._degrees[1]
+        odd, touches = (heights[chain, 0] > lat) != (heights[chain, -1] > lat), np.zeros(len(chain), bool)
+        near = np.flatnonzero(self._west_of_chain[chain] <= lon)
+        x1, x2, y1, y2 = _edges_seen_from(lon[near], lat[near], self._degrees, chain[near])
+        turn = x1 * y2 - x2 * y1
+        odd[near] = (((y1 > 0) != (y2 > 0)) & ((turn > 0) == (y2 > 0))).sum(axis=1) % 2 == 1
+        touches[near] = ((turn == 0) & (x1 * x2 + y1 * y2 <= 0)).any(axis=1)
+        return odd, touches
+
     def _nearest(self, x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         lowest, best = np.full(len(x), _NO_FEATURE), np.full(len(x), np.inf)
         for point, chain in self._reach.pairs(x, y):

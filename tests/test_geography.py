@@ -14,6 +14,7 @@ from hypothesis import strategies as st
 from paystrata.cleaning import geography
 from paystrata.cleaning.standardize import standardize
 from paystrata.dataset import Dataset
+from paystrata.operators import geometry
 from paystrata.operators.geometry import ChainMatcher
 from paystrata.operators.spatial import PolygonIndex
 from paystrata.sources.geojson import parse_geometry
@@ -169,3 +170,18 @@ def test_without_boundaries_the_whole_table_is_placed_at_the_nearest_centre(spar
         "far": ("P", "Kota South", "Kota", "centroid_fallback", None, False),
         "nowhere": (None, None, None, "unmatched", None, True),
     }
+
+
+def test_a_point_far_from_the_outline_is_placed_without_looking_at_its_edges(monkeypatch):
+    sides = [tuple(zip(*ends)) for ends in pairwise([(0.0, 0.0), (4.0, 0.0), (4.0, 4.0), (0.0, 4.0), (0.0, 0.0)])]
+    ring = {"feature_idx": 1, "polygon_no": 0, "ring_no": 0, "ring_west": 0.0}
+    matcher = ChainMatcher(pa.Table.from_pylist([ring | {"xs": xs, "ys": ys} for xs, ys in sides]), 50_000)
+    looked_at, edges_seen_from = [], geometry._edges_seen_from
+
+    def counted(x, y, vertices, chain):
+        looked_at.extend(chain)
+        return edges_seen_from(x, y, vertices, chain)
+
+    monkeypatch.setattr(geometry, "_edges_seen_from", counted)
+    found = matcher.match(pa.array([1.0, 3.0]), pa.array([2.0, 1.0]))
+    assert found.field("containing_idx").to_pylist() == [1, 1] and not looked_at
